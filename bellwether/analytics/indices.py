@@ -41,7 +41,7 @@ def composite_index(fact: DataFrame, dim: DataFrame) -> DataFrame:
     return (
         with_source(with_change_moments(monthly_changes(passed_rows(fact))), dim)
         .groupBy("source", month_start(F.col("month")).alias("month_start"))
-        .agg(F.count("*").alias("n_series"), F.avg(F.col("change") / F.col("spread")).alias("mean_change"))
+        .agg(F.count("*").alias("n_series"), F.avg(F.col("change") / F.col("deviation")).alias("mean_change"))
         .withColumn("index_level", 100 + F.sum("mean_change").over(so_far))
     )
 

@@ -65,13 +65,12 @@ def heavy_series(feed: DataFrame, share: float = 0.005) -> DataFrame:
     """Every series with at least `share` of the feed's rows, and none with under half of that."""
     # The sketch errs by less than four rows in `tracked`, far inside the quarter share allowed for below.
     tracked, most = round(40 / share), round(2 / share)
+    # The constant group keeps tasks without rows from merging nothing, which Spark can't do.
     merged = (
         feed.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("group"))
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(series_id, {tracked})").alias("sketch"))
+        .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
     )
-    return (
-        merged.where(F.col("total_rows") > 0)
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (series_id, approx_rows)", "total_rows")
-        .where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
-    )
+    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (series_id, approx_rows)", "total_rows")
+    return top.where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from bellwether.functions import metrics
 from bellwether.functions.dates import month_number
 from bellwether.rules import DEFAULT_RULES, Rules
+from bellwether.session import spread
 
 MIN_MONTHLY_CHANGES = 24
 
@@ -69,15 +70,15 @@ def monthly_changes(rows: DataFrame) -> DataFrame:
 
 
 def with_change_moments(changes: DataFrame, min_changes: int = MIN_MONTHLY_CHANGES) -> DataFrame:
-    """Keep series with enough changes, not all equal, and add their `mean` and sample deviation `spread`."""
+    """Keep series with enough changes, not all equal, and add their `mean` and sample `deviation`."""
     series = whole_series()
     varies = F.min("change").over(series) < F.max("change").over(series)
     moments = {
         "mean": F.avg("change").over(series),
-        "spread": F.stddev_samp("change").over(series),
+        "deviation": F.stddev_samp("change").over(series),
         "kept": varies & (F.count("*").over(series) >= min_changes),
     }
-    return changes.withColumns(moments).where(F.col("kept") & (F.col("spread") > 0)).drop("kept")
+    return changes.withColumns(moments).where(F.col("kept") & (F.col("deviation") > 0)).drop("kept")
 
 
 def per_series(rows: DataFrame, order: str, kernel: Callable[..., dict], schema: str) -> DataFrame:
@@ -97,7 +98,4 @@ def per_series(rows: DataFrame, order: str, kernel: Callable[..., dict], schema:
         arrays = [pa.array(np.asanyarray(columns[field.name]), field.type) for field in list(arrow_schema)[1:]]
         return pa.table([pa.repeat(table["series_id"][0], len(arrays[0])), *arrays], schema=arrow_schema)
 
-    # A fixed partition count keeps Spark from merging partitions that are small in bytes but slow to compute.
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, "series_id").groupBy("series_id").applyInArrow(run, result)
+    return spread(rows, "series_id").groupBy("series_id").applyInArrow(run, result)

@@ -45,3 +45,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def spread(frame: DataFrame, *key: str) -> DataFrame:
+    """Partition by `key` over all cores, for work that is slow however few its bytes.
+
+    Adaptive execution merges small partitions unless their number is given.
+    """
+    spark = frame.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(tasks, *key)

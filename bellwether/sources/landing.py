@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellwether.functions import keys
-from bellwether.session import run_folder
+from bellwether.session import run_folder, spread
 from bellwether.sources.files import Folder
 from bellwether.sources.tables import KEEP_OLD_FILES, empty_frame, read_table
 
@@ -73,10 +73,8 @@ class LandingFolder:
     def put(self, files: DataFrame) -> int:
         """Store rows under their unique keys, replacing those files and no others. Returns the count."""
         uri = self.root.uri
-        # The time goes into file operations, not bytes, so every core gets a share however small the input.
-        tasks = self.spark.sparkContext.defaultParallelism
-        spread = files.select("object_key", "body").repartition(tasks, "object_key")
-        written = spread.mapInArrow(lambda batches: _put_files(uri, batches), "files long")
+        shares = spread(files.select("object_key", "body"), "object_key")
+        written = shares.mapInArrow(lambda batches: _put_files(uri, batches), "files long")
         return written.agg(F.sum("files")).first()[0] or 0
 
     def days(self) -> list[date]:

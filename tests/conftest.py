@@ -4,6 +4,9 @@ import time
 import pytest
 
 from bellwether.session import SHARED_FOLDER_SETTING, build_session
+from bellwether.sources.warehouse import Warehouse
+from tests.helpers import write_tables
+from tests.odd_data import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +44,18 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def large_dir(data_root) -> str:
     return f"{data_root}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"), series_buckets=2)
