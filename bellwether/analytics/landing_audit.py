@@ -10,7 +10,7 @@ from bellwether.sources.documents import BROKEN, PAYLOAD, read_files, summary_cl
 def file_audit(files: DataFrame) -> DataFrame:
     """Every file's kind and, for payloads, whether its name, folder and declared count fit its body."""
     is_payload = F.col("kind") == PAYLOAD
-    named = F.when(is_payload, keys.name_series_id(F.col("object_key")))
+    named = F.when(is_payload, F.expr(keys.name_series_id()))
     listed = F.array_size("observations")
     return read_files(files).select(
         "object_key",
@@ -30,7 +30,7 @@ def summary_reconciliation(files: DataFrame) -> DataFrame:
     claimed = summary_claims(files).groupBy("object_key").agg(
         F.max("records").alias("claimed_records"), F.count("*").alias("claims")
     )
-    found = read_files(files.where(~keys.is_summary(F.col("object_key")))).select(
+    found = read_files(files.where(f"NOT {keys.is_summary()}")).select(
         "object_key", "kind", F.array_size("observations").alias("listed_records")
     )
     outcome = (

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellwether.functions import metrics
-from bellwether.operators.hot_keys import value_runs, with_previous_time
-from bellwether.operators.observations import readings, usable
+from bellwether.operators.hot_keys import HOT_ROWS, hot_keys, sliced_value_runs, value_runs, with_previous_time
+from bellwether.operators.observations import last_entries, readings, usable
 from bellwether.operators.series import with_gap
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import CAPTURE_KEY, FACT_KEY
@@ -25,9 +25,18 @@ def _in_capture_order():
     return F.struct("captured_ts", "obs_index", "value")
 
 
-def version_history(feed: DataFrame) -> DataFrame:
-    """Every version of every observation and when it was valid. A return to an old value is a new version."""
-    return value_runs(readings(feed), FACT_KEY, "captured_ts", "value").select(
+def version_history(feed: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Every version of every observation and when it was valid. A return to an old value is a new version.
+
+    Ordinary series need a single shuffle. Only those with over `hot_rows` rows are cut into time slices.
+    """
+    hot = hot_keys(feed, "series_id", hot_rows)
+    is_hot = F.col("series_id").isin(hot)
+    ordinary = last_entries(usable(feed.where(~is_hot)).repartition(*FACT_KEY))
+    runs = value_runs(ordinary, FACT_KEY, "captured_ts", "value")
+    if hot:
+        runs = runs.unionByName(sliced_value_runs(readings(feed.where(is_hot)), FACT_KEY, "captured_ts", "value"))
+    return runs.select(
         *FACT_KEY,
         F.col("run").cast("int").alias("version"),
         "value",

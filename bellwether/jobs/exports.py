@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bellwether.functions import keys
 from bellwether.functions.dates import utc_day
 from bellwether.jobs.ingest import PAYLOAD_COLUMNS, envelope
-from bellwether.operators.observations import OK, usable, validated
+from bellwether.operators.observations import usable, validated
 from bellwether.schemas import CAPTURE_KEY, FACT_KEY
 from bellwether.session import checkpoint
 from bellwether.sources.documents import listed_observations, read_files
@@ -20,12 +20,12 @@ def write_table(rows: DataFrame, path: str, *split_by: str) -> DataFrame:
 
 def compact_landing(files: DataFrame, path: str) -> DataFrame:
     """Flatten the payloads in day folders into one table split by day, a row per delivered observation."""
-    key = F.col("object_key")
-    documents = read_files(files.where(~keys.is_summary(key) & keys.folder_date(key).isNotNull()))
+    documents = read_files(files.where(keys.is_loadable()))
     # Gathering documents rather than observations by day shuffles each header once instead of once per row.
     payloads = documents.where(F.size("observations") > 0).drop("kind", "record_count")
     flat = listed_observations(payloads.hint("rebalance", "folder_date"))
-    return write_table(flat.select(key, "obs_index", *flat.drop("object_key", "obs_index").columns), path, "folder_date")
+    flat = flat.selectExpr("object_key", "obs_index", "* EXCEPT (object_key, obs_index)")
+    return write_table(flat, path, "folder_date")
 
 
 def clean_feed(feed: DataFrame, path: str) -> DataFrame:
@@ -33,10 +33,10 @@ def clean_feed(feed: DataFrame, path: str) -> DataFrame:
 
     Quarantined rows keep their original text beside the reason in `status`.
     """
-    rejected = F.col("status") != OK
+    rejected = ~F.col("is_usable")
     columns = {name: F.when(rejected, F.col(name)) for name in ("date_text", "value_text")}
     columns["table"] = F.when(rejected, "quarantine").otherwise("clean")
-    return write_table(validated(feed).withColumns(columns), path, "table")
+    return write_table(validated(feed).withColumns(columns).drop("is_usable"), path, "table")
 
 
 def captured_payloads(feed: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -51,8 +51,7 @@ def payload_files(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     successes = read_responses(responses).where("succeeded").withColumn("day", utc_day("run_ts"))
     last = first_per_key(successes, ["series_id", "day"], [F.desc("run_ts"), F.desc("request_id")])
     payloads = envelope(last.select("series_id", F.col("run_ts").alias("captured_ts"), "observations"), catalog)
-    key = keys.payload_key(F.col("series_id"), F.col("captured_date"))
-    return payloads.select(key.alias("object_key"), F.col("payload_json").alias("body"))
+    return payloads.selectExpr(f"{keys.payload_key('series_id', 'captured_date')} AS object_key", "payload_json AS body")
 
 
 def run_summaries(responses: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def run_summaries(responses: DataFrame) -> DataFrame:
         "series_id",
         F.lit("success").alias("status"),
         F.size("observations").alias("records"),
-        keys.payload_key(F.col("series_id"), utc_day("run_ts")).alias("s3_key"),
+        F.expr(keys.payload_key("series_id", "run_date")).alias("s3_key"),
     )
     failed = F.struct("series_id", F.coalesce("error_text", F.lit(UNREADABLE)).alias("error"))
 
@@ -71,14 +70,15 @@ def run_summaries(responses: DataFrame) -> DataFrame:
 
     return (
         read_responses(responses)
-        .groupBy("run_ts")
+        .withColumn("run_date", utc_day("run_ts"))
+        .groupBy("run_ts", "run_date")
         .agg(
             in_request_order(succeeded, landed).alias("series_results"),
             in_request_order(~succeeded, failed).alias("failed_series"),
         )
         .select(
             "run_ts",
-            utc_day("run_ts").alias("run_date"),
+            "run_date",
             (F.size("series_results") + F.size("failed_series")).alias("total_series"),
             F.size("series_results").alias("successful"),
             F.size("failed_series").alias("failed"),
@@ -90,12 +90,10 @@ def run_summaries(responses: DataFrame) -> DataFrame:
 
 def summary_files(summaries: DataFrame) -> DataFrame:
     """Each run's summary as a file in its day's folder."""
-    body = _json(
-        F.col("run_date").cast("string").alias("pipeline_run_date"),
-        utc_text("run_ts").alias("pipeline_run_ts"),
-        *summaries.drop("run_ts", "run_date").columns,
-    )
-    return summaries.select(keys.summary_key(F.col("run_ts")).alias("object_key"), body.alias("body"))
+    day = F.col("run_date").cast("string").alias("pipeline_run_date")
+    body = _json(day, "pipeline_run_ts", *summaries.drop("run_ts", "run_date").columns)
+    key = F.expr(keys.summary_key("run_date", "pipeline_run_ts"))
+    return summaries.withColumn("pipeline_run_ts", utc_text("run_ts")).select(key.alias("object_key"), body.alias("body"))
 
 
 def ingest(responses: DataFrame, catalog: DataFrame, landing: LandingFolder) -> int:

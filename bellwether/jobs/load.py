@@ -7,15 +7,17 @@ anywhere before that commit has changed nothing.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellwether.functions import keys, metrics
 from bellwether.functions.dates import utc_day
-from bellwether.operators.observations import OK, usable, validated
+from bellwether.operators.observations import usable, validated
 from bellwether.operators.upsert import upsert_in_order
 from bellwether.schemas import FACT_KEY
+from bellwether.session import concurrently
 from bellwether.sources.documents import BROKEN, PAYLOAD, listed_observations, read_files
 from bellwether.sources.landing import Landing
 from bellwether.sources.stored import BROKEN_FILES, FACT, QUALITY_LOG
@@ -37,11 +39,9 @@ class LoadTotals:
 
 def deliveries(files: DataFrame) -> DataFrame:
     """A validated row per observation of the non-summary files in day folders; at least one row per file."""
-    key = F.col("object_key")
-    loadable = files.where(~keys.is_summary(key) & keys.folder_date(key).isNotNull())
-    return validated(listed_observations(read_files(loadable))).select(
-        key.alias("source_key"),
-        F.col("folder_date").alias("run_date"),
+    return validated(listed_observations(read_files(files.where(keys.is_loadable())))).selectExpr(
+        "object_key AS source_key",
+        "folder_date AS run_date",
         "kind",
         "series_id",
         "captured_date",
@@ -49,7 +49,7 @@ def deliveries(files: DataFrame) -> DataFrame:
         "obs_index",
         "observation_date",
         "value",
-        (F.col("status") == OK).alias("is_usable"),
+        "is_usable",
     )
 
 
@@ -65,35 +65,31 @@ def quality_scores(counts: DataFrame) -> DataFrame:
 def quality_rows(delivered: DataFrame) -> DataFrame:
     """One quality log row per payload, listed under the id in its file name."""
     counts = (
-        delivered.where(F.col("kind") == PAYLOAD)
+        delivered.where(f"kind = '{PAYLOAD}'")
         .groupBy("run_date", "source_key")
-        .agg(
-            F.count("obs_index").cast("int").alias("total_records"),
-            F.count_if("is_usable").cast("int").alias("passed_records"),
-        )
+        .agg(F.expr("int(count(obs_index)) AS total_records"), F.expr("int(count_if(is_usable)) AS passed_records"))
     )
-    stamps = {"run_ts": F.current_timestamp(), "series_id": keys.name_series_id(F.col("source_key"))}
-    return quality_scores(counts).withColumns(stamps).select(QUALITY_LOG.columns)
+    stamps = ("current_timestamp() AS run_ts", f"{keys.name_series_id('source_key')} AS series_id")
+    return quality_scores(counts).selectExpr("*", *stamps).selectExpr(*QUALITY_LOG.columns)
 
 
 def broken_files(delivered: DataFrame) -> DataFrame:
-    return delivered.where(F.col("kind") == BROKEN).select("run_date", F.col("source_key").alias("object_key"))
+    return delivered.where(f"kind = '{BROKEN}'").selectExpr("run_date", "source_key AS object_key")
 
 
 def delivery_counts() -> list[Column]:
     """Aggregates over `deliveries` for the file and observation counts of `LoadTotals`."""
-    opens_file = F.coalesce("obs_index", F.lit(0)) == 0
     return [
-        F.count_if(opens_file & (F.col("kind") == PAYLOAD)).alias("payload_files"),
-        F.count_if(F.col("kind") == BROKEN).alias("broken_files"),
-        F.count_if("is_usable").alias("total_inserted"),
-        (F.count("obs_index") - F.count_if("is_usable")).alias("total_skipped"),
+        F.expr(f"count_if(kind = '{PAYLOAD}' AND coalesce(obs_index, 0) = 0) AS payload_files"),
+        F.expr(f"count_if(kind = '{BROKEN}') AS broken_files"),
+        F.expr("count_if(is_usable) AS total_inserted"),
+        F.expr("count(obs_index) - count_if(is_usable) AS total_skipped"),
     ]
 
 
 def _count_and_locate(transaction: Transaction, rows: DataFrame, counts: list[Column]) -> tuple[dict, list[str]]:
     """The counts, and the fact partitions that the usable rows touch, from a single pass."""
-    touched = F.collect_set(F.when(F.col("is_usable"), transaction.base.partition_of(FACT)))
+    touched = F.expr(f"collect_set({transaction.base.partition_of(FACT)}) FILTER (WHERE is_usable)")
     found = rows.agg(touched.alias("partitions"), *counts).first().asDict()
     return found, found.pop("partitions")
 
@@ -106,15 +102,13 @@ def stage_days(transaction: Transaction, landing: Landing, days: Sequence[date])
     delivered = deliveries(landing.read(days)).persist()
     try:
         counts, partitions = _count_and_locate(transaction, delivered, delivery_counts())
-        transaction.merge(
-            FACT,
-            delivered.where("is_usable"),
-            lambda fact, writes: upsert_in_order(fact, writes, ("source_key", "obs_index")),
-            partitions,
+        upsert = partial(upsert_in_order, order=("source_key", "obs_index"))
+        concurrently(
+            delivered.sparkSession,
+            lambda: transaction.merge(FACT, delivered.where("is_usable"), upsert, partitions),
+            lambda: transaction.append(QUALITY_LOG, quality_rows(delivered)),
+            lambda: transaction.append(BROKEN_FILES, broken_files(delivered)),
         )
-        transaction.append(QUALITY_LOG, quality_rows(delivered))
-        if counts["broken_files"]:
-            transaction.append(BROKEN_FILES, broken_files(delivered))
     finally:
         delivered.unpersist()
     loaded = {*transaction.base.progress.get(LOADED_DAYS, []), *(day.isoformat() for day in days)}
@@ -150,16 +144,11 @@ def catch_up(warehouse: Warehouse, landing: Landing, days_per_commit: int = 7) -
 def backfill(warehouse: Warehouse, feed: DataFrame) -> dict[str, int]:
     """Replay the capture feed into the fact table in capture order. Returns the applied and skipped counts."""
     transaction = warehouse.begin()
-    checked = validated(feed).withColumn("is_usable", F.col("status") == OK)
     tallies = [F.count_if("is_usable").alias("applied"), F.count_if(~F.col("is_usable")).alias("skipped")]
-    counts, partitions = _count_and_locate(transaction, checked, tallies)
+    counts, partitions = _count_and_locate(transaction, validated(feed), tallies)
     stamps = {"captured_date": utc_day("captured_ts"), "source_key": F.lit(None).cast("string")}
-    transaction.merge(
-        FACT,
-        usable(feed).withColumns(stamps),
-        lambda fact, writes: upsert_in_order(fact, writes, ("captured_ts", "obs_index")),
-        partitions,
-    )
+    upsert = partial(upsert_in_order, order=("captured_ts", "obs_index"))
+    transaction.merge(FACT, usable(feed).withColumns(stamps), upsert, partitions)
     transaction.commit()
     return counts
 
@@ -167,7 +156,7 @@ def backfill(warehouse: Warehouse, feed: DataFrame) -> dict[str, int]:
 def daily_totals(files: DataFrame, fact: DataFrame) -> DataFrame:
     """The `LoadTotals` of every day folder, were they loaded into `fact` oldest first. Writes nothing."""
     # A key adds a row on the first day that brings it. Stored keys have no day, which sorts first.
-    days = files.select(keys.folder_date(F.col("object_key")).alias("run_date")).distinct()
+    days = files.selectExpr(f"{keys.folder_date()} AS run_date").distinct()
     per_key = (
         deliveries(files)
         .withColumns({name: F.when(F.col("is_usable"), F.col(name)) for name in FACT_KEY})

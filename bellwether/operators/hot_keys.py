@@ -10,9 +10,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellwether.functions.dates import MICROS_PER_MINUTE, time_slot
+from bellwether.session import checkpoint
 
 SALTS = 1024
 
+HOT_ROWS = 250_000
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_ROWS) -> list:
+    """The values of `key` with more than `min_rows` rows, from one pass over that column.
+
+    If there are over `MAX_HOT_KEYS`, the largest are returned, and no other holds a 10,000th of the rows.
+    """
+    large = rows.groupBy(key).count().where(F.col("count") > min_rows)
+    return [row[key] for row in large.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+
 
 def _sliced(rows: DataFrame, time: str) -> DataFrame:
     # With one row per key and instant, both a minute and the number of minutes in a key are bounded.
@@ -36,30 +49,33 @@ def value_runs(rows: DataFrame, key: Sequence[str], time: str, value: str) -> Da
     """Collapse each key's consecutive equal values into runs. Rows must be unique by key and time.
 
     Returns the key, `run` (from 1), `value`, `start`, `end` (the next run's start, null for the last
-    run) and `length`.
+    run) and `length`. Each key goes through one task; `sliced_value_runs` is for keys too large for that.
     """
-    in_slice = Window.partitionBy(*key, "slice").orderBy(time)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pieces = (
-        _sliced(rows, time)
-        .withColumns(
-            {
-                "opens": ~F.col(value).eqNullSafe(F.lag(value).over(in_slice)),
-                "position": F.row_number().over(in_slice),
-                "size": F.count("*").over(whole_slice),
-            }
-        )
+    in_order = Window.partitionBy(*key).orderBy(time)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.col("position")
+    marks = {
+        "opens": ~F.col(value).eqNullSafe(F.lag(value).over(in_order)),
+        "position": F.row_number().over(in_order),
+        "size": F.count("*").over(whole_key),
+    }
+    return (
+        rows.withColumns(marks)
         .where("opens")
         .select(
             *key,
-            "slice",
+            F.row_number().over(in_order).cast("long").alias("run"),
             value,
             F.col(time).alias("start"),
-            F.lead(time).over(in_slice).alias("end"),
-            (F.coalesce(F.lead("position").over(in_slice), F.col("size") + 1) - F.col("position")).alias("length"),
-            F.row_number().over(in_slice).alias("place"),
+            F.lead(time).over(in_order).alias("end"),
+            (F.coalesce(F.lead(position).over(in_order), F.col("size") + 1) - position).alias("length"),
         )
     )
+
+
+def sliced_value_runs(rows: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
+    """`value_runs` for keys of any size, at the price of a checkpoint and two more shuffles."""
+    pieces = checkpoint(value_runs(_sliced(rows, time), [*key, "slice"], time, value)).withColumnRenamed("run", "place")
     is_first, is_last = F.col("place") == 1, F.col("end").isNull()
 
     # Only a slice's first and last piece can continue in another slice.

@@ -6,34 +6,38 @@ from pyspark.sql import functions as F
 from bellwether.functions import parsing
 from bellwether.schemas import CAPTURE_KEY
 
-OK = "ok"
-
 
 def validated(delivered: DataFrame) -> DataFrame:
-    """Add `observation_date` and `value` (null where unreadable) and a `status` to every row."""
-    date_text, value_text = F.col("date_text"), F.col("value_text")
-    status = (
-        F.when(parsing.is_missing(value_text), "missing")
-        .when(F.col("value").isNull(), "not_numeric")
-        .when(F.col("observation_date").isNull(), "bad_date")
-        .otherwise(OK)
-    )
-    typed = {"observation_date": parsing.parse_date(date_text), "value": parsing.parse_number(value_text)}
-    return delivered.withColumns(typed).withColumn("status", status)
+    """Add `observation_date` and `value` (null where unreadable), `is_usable`, and a `status` that says why."""
+    status = f"""
+        CASE WHEN {parsing.is_missing("value_text")} THEN 'missing'
+             WHEN value IS NULL THEN 'not_numeric'
+             WHEN observation_date IS NULL THEN 'bad_date'
+             ELSE 'ok' END"""
+    return delivered.selectExpr(
+        "*", f"{parsing.parse_date('date_text')} AS observation_date", f"{parsing.parse_number('value_text')} AS value"
+    ).selectExpr("*", "observation_date IS NOT NULL AND value IS NOT NULL AS is_usable", f"{status} AS status")
 
 
 def usable(delivered: DataFrame) -> DataFrame:
     """The rows with a valid date and a numeric value, typed. Each pattern is matched once per row."""
-    date_text, value_text = F.col("date_text"), F.col("value_text")
     return (
-        delivered.where(date_text.rlike(parsing.DATE_PATTERN) & value_text.rlike(parsing.NUMBER_PATTERN))
-        .withColumns({"observation_date": date_text.try_cast("date"), "value": parsing.cast_number(value_text)})
-        .where(F.col("observation_date").isNotNull())
-        .drop("date_text", "value_text")
+        delivered.where(f"{parsing.looks_like_date('date_text')} AND {parsing.is_number('value_text')}")
+        .selectExpr(
+            "* EXCEPT (date_text, value_text)",
+            "try_cast(date_text AS DATE) AS observation_date",
+            f"{parsing.cast_number('value_text')} AS value",
+        )
+        .where("observation_date IS NOT NULL")
     )
 
 
+def last_entries(observations: DataFrame) -> DataFrame:
+    """One reading per capture and date from `usable` rows: the last one listed. Copies collapse before a shuffle."""
+    return observations.groupBy(*CAPTURE_KEY, "observation_date").agg(F.max_by("value", "obs_index").alias("value"))
+
+
 def readings(feed: DataFrame) -> DataFrame:
-    """What each capture says about each date: its last usable entry. Copies collapse before the shuffle."""
-    last_entry = F.max_by("value", "obs_index").alias("value")
-    return usable(feed).groupBy(*CAPTURE_KEY, "observation_date").agg(last_entry)
+    """What each capture of the feed says about each date."""
+    # Joins downstream would add these tests to some branches only, and the branches would stop sharing a scan.
+    return last_entries(usable(feed.where("series_id IS NOT NULL AND captured_ts IS NOT NULL")))

@@ -35,15 +35,13 @@ def _last_writes(writes: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _apply(fact: DataFrame, last_writes: DataFrame, applies: Column) -> DataFrame:
-    previous = F.coalesce("replaced", "value")
-    revised = F.coalesce(previous != F.col("new.value"), F.lit(False))
-    is_stored = F.col("captured_ts").isNotNull()
-    return fact.join(last_writes, list(FACT_KEY), "full").select(
+def _apply(fact: DataFrame, last_writes: DataFrame, applies: str) -> DataFrame:
+    revised = "coalesce(coalesce(replaced, value) <> new.value, false)"
+    return fact.join(last_writes, list(FACT_KEY), "full").selectExpr(
         *FACT_KEY,
-        *[F.when(applies, F.col("new")[name]).otherwise(F.col(name)).alias(name) for name in _WRITTEN],
-        F.when(applies, revised).otherwise(F.col("is_revised")).alias("is_revised"),
-        F.when(is_stored, F.col("quality_flag")).otherwise(PASSED).alias("quality_flag"),
+        *[f"if({applies}, new.{name}, {name}) AS {name}" for name in _WRITTEN],
+        f"if({applies}, {revised}, is_revised) AS is_revised",
+        f"if(captured_ts IS NULL, '{PASSED}', quality_flag) AS quality_flag",
     )
 
 
@@ -54,11 +52,11 @@ def upsert_in_order(fact: DataFrame, writes: DataFrame, order: Sequence[str]) ->
     value just before it, so an equal reload resets the flag. New keys are PASSED; stored keys keep
     their quality flag.
     """
-    return _apply(fact, _last_writes(writes, order), F.col("new").isNotNull())
+    return _apply(fact, _last_writes(writes, order), "new IS NOT NULL")
 
 
 def upsert_newest(fact: DataFrame, writes: DataFrame) -> DataFrame:
     """Like `upsert_in_order`, but the newest capture wins whenever it arrives; then the greatest file key."""
-    newer = F.struct("new.captured_ts", "new.source_key") >= F.struct("captured_ts", "source_key")
+    newer = "(new.captured_ts, new.source_key) >= (captured_ts, source_key)"
     last_writes = _last_writes(writes, ("captured_ts", "source_key", "obs_index"))
-    return _apply(fact, last_writes, F.col("new").isNotNull() & newer)
+    return _apply(fact, last_writes, f"new IS NOT NULL AND {newer}")

@@ -1,7 +1,7 @@
 """Unique and not-null tests. A failing test is a row in a report; it stops nothing."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bellwether.plans.build import Layers
 from bellwether.plans.models import MODELS, Model
 from bellwether.schemas import CAPTURE_KEY
+from bellwether.session import concurrently
 
 # The input columns that are expected never to be null.
 NOT_NULL_TESTS = {
@@ -56,12 +57,14 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def run_not_null_tests(tables: dict[str, DataFrame], failures_path: str) -> DataFrame:
     """Report on `NOT_NULL_TESTS`; failing rows go to `<failures_path>/<table>/column_name=<column>`."""
-    reports = []
-    for name, rows in tables.items():
+
+    def run(name: str, rows: DataFrame) -> DataFrame:
         columns = NOT_NULL_TESTS[name]
         null_rows(rows, columns).write.partitionBy("column_name").parquet(f"{failures_path}/{name}")
-        reports.append(null_counts(rows, columns).select(F.lit(name).alias("table_name"), "*"))
-    return reduce(DataFrame.unionByName, reports)
+        return null_counts(rows, columns).select(F.lit(name).alias("table_name"), "*")
+
+    spark = next(iter(tables.values())).sparkSession
+    return reduce(DataFrame.unionByName, concurrently(spark, *[partial(run, *table) for table in tables.items()]))
 
 
 def _model_report(model: Model, rows: DataFrame) -> DataFrame:

@@ -2,25 +2,47 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# These change how work is split, never its result.
+TUNING = {
+    # Landed files are a few kilobytes, and observations compress to a few bytes each but are costly to parse.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Split a skewed join even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without `master`, spark-submit chooses it."""
     builder = SparkSession.builder.appName("bellwether").config(map=DEFAULT_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+@cache
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply `TUNING` to a session, once, leaving alone whatever its owner has set."""
+    # A stream of small files would otherwise start one task per file just to look at it.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism}
+    for setting, value in (TUNING | listing).items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,3 +77,10 @@ def spread(frame: DataFrame, *key: str) -> DataFrame:
     spark = frame.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return frame.repartition(tasks, *key)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions side by side, so that small jobs fill the gaps in a large one. Waits for all."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

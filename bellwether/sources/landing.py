@@ -14,11 +14,11 @@ from operator import or_
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellwether.functions import keys
-from bellwether.session import run_folder, spread
+from bellwether.session import run_folder, spread, tuned
 from bellwether.sources.files import Folder
 from bellwether.sources.tables import KEEP_OLD_FILES, empty_frame, read_table
 
@@ -37,8 +37,8 @@ def _file_name(key: str) -> str:
     return _UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found.group()):02X}", key)
 
 
-def _unescaped(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def _unescaped(text: str) -> str:
+    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
 
 
 def _put_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +66,7 @@ class LandingFolder:
     """Landed files under a root folder, one file per key."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = tuned(spark)
         self.root = Folder(spark, root)
         self.root.create()
 
@@ -112,12 +112,12 @@ class LandingFolder:
         if not names:
             return empty_frame(self.spark, FILE_SCHEMA)
         found = self.spark.createDataFrame(pa.table({"name": names}))
-        return found.select(_unescaped(F.col("name")).alias("object_key"), F.lit("").alias("body"))
+        return found.selectExpr(f"{_unescaped('name')} AS object_key", "'' AS body")
 
     def _keyed(self, texts: DataFrame) -> DataFrame:
-        path = _unescaped(F.regexp_replace("_metadata.file_path", r"\A[\w+.-]+:(//[^/]*)?", ""))
-        name = F.substr(path, F.lit(len(self.root.plain_path.rstrip("/")) + 2))
-        return texts.select(_unescaped(name).alias("object_key"), F.col("value").alias("body"))
+        path = _unescaped(r"regexp_replace(_metadata.file_path, r'\A[\w+.-]+:(//[^/]*)?', '')")
+        names = texts.selectExpr(f"substr({path}, {len(self.root.plain_path.rstrip('/')) + 2}) AS name", "value")
+        return names.selectExpr(f"{_unescaped('name')} AS object_key", "value AS body")
 
 
 class LandingTable:
@@ -128,7 +128,7 @@ class LandingTable:
 
     def days(self) -> list[date]:
         """The days that have a folder, oldest first."""
-        days = self.files.select(keys.folder_date(F.col("object_key"))).distinct().collect()
+        days = self.files.selectExpr(keys.folder_date()).distinct().collect()
         return sorted(day for (day,) in days if day)
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:

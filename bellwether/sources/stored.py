@@ -1,10 +1,11 @@
 """The warehouse's own tables, and how to start a warehouse from existing data."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bellwether.schemas import FACT_KEY, INPUT_SCHEMAS
-from bellwether.session import run_folder
+from bellwether.session import concurrently, run_folder
 from bellwether.sources.files import Folder
 from bellwether.sources.tables import read_table, table_path
 from bellwether.sources.warehouse import Table, Warehouse, buckets_for
@@ -25,9 +26,12 @@ BROKEN_FILES = Table("broken_files", "run_date date, object_key string", ("objec
 def import_tables(warehouse: Warehouse, sources: dict[Table, DataFrame]) -> None:
     """Copy existing data into the warehouse in one commit. Columns that a source lacks start as null."""
     transaction = warehouse.begin()
-    for table, rows in sources.items():
-        absent = {name: F.lit(None).cast("string") for name in table.columns if name not in rows.columns}
-        transaction.replace(table, rows.withColumns(absent))
+
+    def copy(table: Table, rows: DataFrame) -> None:
+        absent = [f"string(NULL) AS {name}" for name in table.columns if name not in rows.columns]
+        transaction.replace(table, rows.selectExpr("*", *absent))
+
+    concurrently(warehouse.spark, *[partial(copy, table, rows) for table, rows in sources.items()])
     transaction.commit()
 
 

@@ -1,10 +1,9 @@
 """Read the input tables: `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bellwether.schemas import INPUT_SCHEMAS
+from bellwether.session import tuned
 
 # By default a file stream ignores files a week older than the newest it has seen; late ones must count.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
@@ -15,7 +14,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return tuned(spark).read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -24,12 +23,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """The table as a stream of its files, those that arrive later included."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(**KEEP_OLD_FILES)
+    reader = tuned(spark).readStream.schema(INPUT_SCHEMAS[name]).options(**KEEP_OLD_FILES)
     # A file stream insists on a folder unless the path is a pattern.
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{table_path(data_dir, name)}*")
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimiser knows to be empty, so joins and unions with it fall away."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(1).select(columns).limit(0)
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")

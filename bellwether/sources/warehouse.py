@@ -11,10 +11,10 @@ import math
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bellwether.sources.files import Folder
@@ -41,7 +41,7 @@ class Table:
     period: str = "'all'"
     bucketed: bool = True
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
@@ -81,12 +81,13 @@ class Snapshot:
         folders = self.folders(table)
         return self.root / f"{table.name}/{'{' + ','.join(folders) + '}' if folders else 'empty'}"
 
-    def partition_of(self, table: Table) -> Column:
-        bucket = F.pmod(F.xxhash64("series_id"), F.lit(self.series_buckets)) if table.bucketed else F.lit(0)
-        return F.concat_ws("-", F.expr(table.period).cast("string"), bucket.cast("string"))
+    def partition_of(self, table: Table) -> str:
+        """The name of a row's partition, as SQL."""
+        bucket = f"pmod(xxhash64(series_id), {self.series_buckets})" if table.bucketed else "0"
+        return f"concat_ws('-', string({table.period}), string({bucket}))"
 
     def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
-        return [name for (name,) in rows.select(self.partition_of(table)).distinct().collect()]
+        return [name for (name,) in rows.selectExpr(self.partition_of(table)).distinct().collect()]
 
     def partitions_changed_since(self, earlier: "Snapshot", table: Table) -> list[str]:
         then, now = earlier.tables.get(table.name, {}), self.tables.get(table.name, {})
@@ -147,7 +148,10 @@ class Warehouse:
 
 
 class Transaction:
-    """Changes to any number of tables. Only `staged` shows them until `commit` is called."""
+    """Changes to any number of tables. Only `staged` shows them until `commit` is called.
+
+    Different tables may be staged from different threads.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
@@ -186,7 +190,7 @@ class Transaction:
         folder = f"{table.name}/{write}"
         # The rebalance hint gathers small partitions into few files and splits large ones over many tasks.
         (
-            rows.select(*table.columns, self.staged.partition_of(table).alias("part"))
+            rows.selectExpr(*table.columns, f"{self.staged.partition_of(table)} AS part")
             .hint("rebalance", "part")
             .sortWithinPartitions("part", *table.key)
             .write.partitionBy("part")

@@ -1,10 +1,10 @@
 """Load payload files as they land."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bellwether.jobs.load import broken_files, deliveries, quality_rows
 from bellwether.operators.upsert import upsert_newest
+from bellwether.session import concurrently
 from bellwether.sources.landing import LandingFolder
 from bellwether.sources.stored import BROKEN_FILES, FACT, QUALITY_LOG
 from bellwether.sources.warehouse import Transaction
@@ -20,10 +20,16 @@ def landing_load(landing: LandingFolder, files_per_batch: int = 100_000) -> Stre
     def apply(transaction: Transaction, delivered: DataFrame) -> None:
         delivered.persist()
         try:
-            transaction.merge(FACT, delivered.where(F.col("is_usable")), upsert_newest)
-            transaction.append(QUALITY_LOG, quality_rows(delivered))
+            usable = delivered.where("is_usable")
+            touched = transaction.base.partitions_of(FACT, usable)
             broken = broken_files(delivered.unionByName(deliveries(landing.empty_files())))
-            transaction.append(BROKEN_FILES, broken.join(transaction.base.read(BROKEN_FILES), "object_key", "left_anti"))
+            unreported = broken.join(transaction.base.read(BROKEN_FILES), "object_key", "left_anti")
+            concurrently(
+                landing.spark,
+                lambda: transaction.merge(FACT, usable, upsert_newest, touched),
+                lambda: transaction.append(QUALITY_LOG, quality_rows(delivered)),
+                lambda: transaction.append(BROKEN_FILES, unreported),
+            )
         finally:
             delivered.unpersist()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bellwether.functions.dates import MICROS_PER_SECOND, time_slot, utc_day, utc_midnight
 from bellwether.jobs.load import quality_scores
 from bellwether.operators.metadata import with_source
-from bellwether.operators.observations import OK, validated
+from bellwether.operators.observations import validated
 from bellwether.operators.series import along_series, up_to_here
 from bellwether.operators.upsert import replace_by_key
 from bellwether.schemas import CAPTURE_KEY
@@ -46,7 +46,7 @@ def quality_windows(feed: DataFrame) -> StreamJob:
     counts = (
         validated(feed)
         .groupBy("series_id", utc_day("captured_ts").alias("captured_date"))
-        .agg(F.count("*").alias("total_records"), F.count_if(F.col("status") == OK).alias("passed_records"))
+        .agg(F.count("*").alias("total_records"), F.count_if("is_usable").alias("passed_records"))
     )
 
     def apply(transaction: Transaction, updated: DataFrame) -> None:
