@@ -22,15 +22,15 @@ def latest_readings(fact: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_
         .withColumn("history_share", F.avg(at_or_below).over(whole_series()))
         .where(F.col("next_date").isNull())
         .join(catalog, "series_id", "left")
-        .selectExpr(
+        .select(
             "series_id",
             "series_name",
             "observation_date",
             "current_value",
             "yoy_change_pct",
             "mom_change_pct",
-            f"{metrics.trend_direction('mom_change_pct')} AS trend_direction",
-            f"{metrics.value_status('current_value', 'rolling_12mo_avg', rules)} AS value_status",
+            metrics.trend_direction("mom_change_pct").alias("trend_direction"),
+            metrics.value_status("current_value", "rolling_12mo_avg", rules).alias("value_status"),
             "history_share",
         )
     )
@@ -38,21 +38,20 @@ def latest_readings(fact: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_
 
 def top_movers(fact: DataFrame, places: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each month's strongest year-over-year risers and fallers, judged by their last row in the month."""
-    contenders = (
-        last_in_month(yoy_changes(fact, rules))
-        .where(F.col("yoy_change_pct") != 0)
-        .withColumns(
-            {"month_start": month_start(F.col("month")), "direction": F.expr(metrics.trend_direction("yoy_change_pct"))}
-        )
-    )
-    ranked = first_per_key(contenders, ["month_start", "direction"], [F.abs("yoy_change_pct").desc(), "series_id"], places)
-    return ranked.select("month_start", "direction", "place", "series_id", "observation_date", "yoy_change_pct")
+    contest = {"month_start": month_start(F.col("month")), "direction": metrics.trend_direction("yoy_change_pct")}
+    contenders = last_in_month(yoy_changes(fact, rules)).where(F.col("yoy_change_pct") != 0).withColumns(contest)
+    ranked = first_per_key(contenders, list(contest), [F.abs("yoy_change_pct").desc(), "series_id"], places)
+    return ranked.select(*contest, "place", "series_id", "observation_date", "yoy_change_pct")
 
 
 def diffusion_index(fact: DataFrame, dim: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per source and month, the percentage of series that rose, with the flat ones counting half."""
-    trends = last_in_month(yoy_changes(fact, rules)).selectExpr(
-        "series_id", "month", f"{metrics.trend_direction('mom_change_pct')} AS trend"
+    # A change too large to be shown still has a direction.
+    unrounded = F.try_divide(F.col("current_value") - F.col("value_1mo_ago"), "value_1mo_ago")
+    trends = (
+        last_in_month(yoy_changes(fact, rules))
+        .withColumn("change", F.coalesce("mom_change_pct", unrounded))
+        .select("series_id", "month", metrics.trend_direction("change").alias("trend"))
     )
     counts = [F.count_if(F.col("trend") == trend).alias(f"n_{trend.lower()}") for trend in ("UP", "DOWN", "FLAT")]
     up, down, flat = F.col("n_up"), F.col("n_down"), F.col("n_flat")

@@ -1,4 +1,4 @@
-"""Series made comparable: a common base, composites per source, and leads over the national rate."""
+"""Series made comparable: a common base, and composites per source."""
 
 from datetime import date
 
@@ -7,15 +7,7 @@ from pyspark.sql import functions as F
 
 from bellwether.functions.dates import month_start
 from bellwether.operators.metadata import with_source
-from bellwether.operators.series import (
-    MIN_MONTHLY_CHANGES,
-    monthly_changes,
-    passed_rows,
-    up_to_here,
-    whole_series,
-    with_change_moments,
-)
-from bellwether.rules import DEFAULT_RULES, Rules
+from bellwether.operators.series import monthly_changes, passed_rows, up_to_here, whole_series, with_change_moments
 
 BASE_DATE = date(2020, 1, 1)
 
@@ -44,25 +36,3 @@ def composite_index(fact: DataFrame, dim: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_series"), F.avg(F.col("change") / F.col("deviation")).alias("mean_change"))
         .withColumn("index_level", 100 + F.sum("mean_change").over(so_far))
     )
-
-
-def lead_lag_correlation(fact: DataFrame, max_lead: int = 6, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each series' monthly changes correlated with the focus series' changes `lead_months` later."""
-    changes = monthly_changes(passed_rows(fact))
-    # One row per calendar month and lead, which bounds the broadcast.
-    national = (
-        changes.where(F.col("series_id") == rules.focus_series)
-        .withColumn("lead_months", F.explode(F.sequence(F.lit(-max_lead), F.lit(max_lead))))
-        .select((F.col("month") - F.col("lead_months")).alias("month"), "lead_months", F.col("change").alias("national"))
-    )
-    # `corr` fails on a constant side under ANSI rules; these moments give exactly zero there instead.
-    spreads = F.stddev_pop("change") * F.stddev_pop("national")
-    return (
-        changes.join(F.broadcast(national), "month")
-        .groupBy("series_id", "lead_months")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.try_divide(F.covar_pop("change", "national"), spreads).alias("correlation"),
-        )
-        .where(F.col("n_pairs") >= MIN_MONTHLY_CHANGES)
-    )

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellwether.functions.dates import month_number, month_start
-from bellwether.functions.metrics import IS_PASSED
+from bellwether.functions.metrics import is_passed
 from bellwether.operators.hot_keys import with_group_totals
 from bellwether.operators.metadata import only_series, series_with_frequency
 from bellwether.operators.series import along_series, passed_rows, up_to_here
+from bellwether.rules import FREQUENCIES
+from bellwether.session import checkpoint
+
+# The least and greatest usual spacing, in days, of each of the `FREQUENCIES`.
+_SPACINGS = ((1, 4), (5, 10), (28, 31), (89, 92), (365, 366))
 
 
 def coverage(catalog: DataFrame, dim: DataFrame, fact: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def coverage(catalog: DataFrame, dim: DataFrame, fact: DataFrame) -> DataFrame:
 
 def profile(fact: DataFrame) -> DataFrame:
     """Row counts of every series, and the extent, spread and exact median of its passed rows."""
-    value, day = F.when(F.expr(IS_PASSED), F.col("value")), F.when(F.expr(IS_PASSED), F.col("observation_date"))
+    value, day = F.when(is_passed(), F.col("value")), F.when(is_passed(), F.col("observation_date"))
     return fact.groupBy("series_id").agg(
         F.count("*").alias("stored_rows"),
         F.count_if("is_revised").alias("revised_rows"),
@@ -54,29 +59,57 @@ def profile(fact: DataFrame) -> DataFrame:
     )
 
 
-def freshness(fact: DataFrame, stale_after_steps: int = 3) -> DataFrame:
-    """How far each series lags the newest capture day, against the median spacing of its own dates."""
-    today = fact.select(F.max("captured_date")).scalar()
+def _spacing(fact: DataFrame) -> DataFrame:
+    """Each series' `last_date` and `usual_step_days`, the lower median of the days between its passed rows."""
     step = F.datediff("observation_date", F.lag("observation_date").over(along_series()))
+    usual_step = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY step)").cast("int")
     return (
         passed_rows(fact)
         .withColumn("step", step)
         .groupBy("series_id")
-        .agg(
-            F.max("observation_date").alias("last_date"),
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY step)").cast("int").alias("usual_step_days"),
-        )
+        .agg(F.max("observation_date").alias("last_date"), usual_step.alias("usual_step_days"))
+    )
+
+
+def freshness(fact: DataFrame, stale_after_steps: int = 3) -> DataFrame:
+    """How far each series lags the newest capture day, against the median spacing of its own dates."""
+    today = fact.select(F.max("captured_date")).scalar()
+    return (
+        _spacing(fact)
         .select("series_id", "last_date", F.datediff(today, "last_date").alias("days_behind"), "usual_step_days")
         .withColumn("is_stale", F.col("days_behind") > stale_after_steps * F.col("usual_step_days"))
     )
 
 
+def frequency_audit(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """The frequency that each series' dates show against the (least) one that its metadata declares."""
+    step, inferred, declared = F.col("usual_step_days"), F.col("inferred_frequency"), F.col("declared_frequency")
+    by_spacing = F.coalesce(*[F.when(step.between(*days), name) for name, days in zip(FREQUENCIES, _SPACINGS)])
+    declarations = dim.groupBy("series_id").agg(
+        F.min("frequency").alias("declared_frequency"), F.max("frequency").alias("also_declared")
+    )
+    verdict = (
+        F.when(declared.isNull(), "undeclared")
+        .when(declared != F.col("also_declared"), "conflicting")
+        .when(inferred.isNull(), "irregular")
+        .when(declared == inferred, "ok")
+        .when(F.lower(F.trim(declared)) == F.lower(inferred), "misspelt")
+        .otherwise("wrong")
+    )
+    return (
+        _spacing(fact)
+        .withColumn("inferred_frequency", by_spacing)
+        .join(declarations, "series_id", "left")
+        .select("series_id", step, inferred, declared, verdict.alias("verdict"))
+    )
+
+
 def monthly_gaps(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Runs of months in which a monthly series has no passed row, and how many rows staging dropped there."""
     months = (
         only_series(fact, series_with_frequency(dim, "monthly"))
         .groupBy("series_id", month_number("observation_date").alias("month"))
-        .agg(F.count("*").alias("stored"), (F.count_if(F.expr(IS_PASSED)) > 0).alias("is_present"))
+        .agg(F.count("*").alias("stored"), (F.count_if(is_passed()) > 0).alias("is_present"))
     )
     dropped = F.sum(F.when(F.col("is_present"), 0).otherwise(F.col("stored"))).over(up_to_here("month"))
     by_month = along_series("month")
@@ -109,14 +142,14 @@ def duplicates(fact: DataFrame, min_observations: int = 12) -> DataFrame:
     # Adding zero turns -0.0 into 0.0, so that equal numbers have equal bytes.
     pair = ("observation_date", (F.col("value") + 0.0).alias("value"))
     pairs = fact.where(F.col("value").isNotNull()).select("series_id", *pair)
-    checksums = (
+    checksums = checkpoint(
         pairs.groupBy("series_id")
         .agg(F.bit_xor(F.xxhash64("observation_date", "value")).alias("checksum"), F.count("*").alias("size"))
         .where(F.col("size") >= min_observations)
     )
     suspects = with_group_totals(checksums, ["checksum", "size"], "series_id", alike=(F.sum, F.lit(1)))
     history = F.sort_array(F.collect_list(F.struct(F.unix_date("observation_date"), "value")))
-    digests = (
+    digests = checkpoint(
         only_series(pairs, suspects.where(F.col("alike") > 1))
         .groupBy("series_id")
         .agg(F.sha2(history.cast("string"), 256).alias("digest"), F.count("*").alias("n_observations"))

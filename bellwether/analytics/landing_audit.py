@@ -10,7 +10,7 @@ from bellwether.sources.documents import BROKEN, PAYLOAD, read_files, summary_cl
 def file_audit(files: DataFrame) -> DataFrame:
     """Every file's kind and, for payloads, whether its name, folder and declared count fit its body."""
     is_payload = F.col("kind") == PAYLOAD
-    named = F.when(is_payload, F.expr(keys.name_series_id()))
+    named = F.when(is_payload, keys.name_series_id(F.col("object_key")))
     listed = F.array_size("observations")
     return read_files(files).select(
         "object_key",
@@ -27,12 +27,13 @@ def file_audit(files: DataFrame) -> DataFrame:
 
 def summary_reconciliation(files: DataFrame) -> DataFrame:
     """For every key that a summary names or a data file has: was it lost, broken, unlisted or miscounted?"""
-    claimed = summary_claims(files).groupBy("object_key").agg(
-        F.max("records").alias("claimed_records"), F.count("*").alias("claims")
-    )
-    found = read_files(files.where(f"NOT {keys.is_summary()}")).select(
-        "object_key", "kind", F.array_size("observations").alias("listed_records")
+    claimed = (
+        summary_claims(files)
+        .groupBy("object_key")
+        .agg(F.max("records").alias("claimed_records"), F.count("*").alias("claims"))
     )
+    data_files = read_files(files.where(~keys.is_summary(F.col("object_key"))))
+    found = data_files.select("object_key", "kind", F.array_size("observations").alias("listed_records"))
     outcome = (
         F.when(F.col("kind").isNull(), "lost")
         .when(F.col("kind") == BROKEN, "broken")

@@ -24,10 +24,11 @@ def daily_scorecard(log: DataFrame, trailing_days: int = 7) -> DataFrame:
     calendar = Window.orderBy("run_date")
     last_idle_day = F.coalesce(F.date_sub(F.lead("run_date").over(calendar), 1), "run_date")
     ran = F.col("day") == F.col("run_date")
+    zero_when_idle = [F.when(ran, F.col(name)).otherwise(0).alias(name) for name in counts]
     filled = (
         days.withColumn("until", last_idle_day)
         .withColumn("day", F.explode(F.sequence("run_date", "until")))
-        .select(F.col("day").alias("run_date"), *[F.when(ran, F.col(name)).otherwise(0).alias(name) for name in counts])
+        .select(F.col("day").alias("run_date"), *zero_when_idle)
     )
     week = calendar.rowsBetween(1 - trailing_days, 0)
 

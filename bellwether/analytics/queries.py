@@ -12,6 +12,7 @@ from bellwether.analytics import (
     resampling,
     revisions,
     sketches,
+    timing,
 )
 from bellwether.jobs.exports import export_csv, write_table
 from bellwether.operators.series import passed_rows
@@ -56,6 +57,11 @@ def series_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.freshness(read_table(spark, data_dir, FACT))
 
 
+def frequency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' declared frequency, checked against the spacing of its dates."""
+    return inventory.frequency_audit(*read_tables(spark, data_dir, FACT, DIM))
+
+
 def monthly_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing months of monthly series, which shift the models' row-based comparisons."""
     return inventory.monthly_gaps(*read_tables(spark, data_dir, FACT, DIM))
@@ -86,6 +92,16 @@ def revision_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_statistics(read_table(spark, data_dir, FEED))
 
 
+def transient_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that were wrong in a single capture, which are delivery glitches rather than revisions."""
+    return revisions.transient_values(revisions.version_history(read_table(spark, data_dir, FEED)))
+
+
+def release_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each series takes to publish a new observation, which tells when polling it is worthwhile."""
+    return revisions.release_lags(read_table(spark, data_dir, FEED))
+
+
 def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each capture added, changed and dropped since the series' previous one."""
     return revisions.capture_changes(read_table(spark, data_dir, FEED))
@@ -111,6 +127,11 @@ def regime_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.breadth(*read_tables(spark, data_dir, FACT, DIM))
 
 
+def regime_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The odds that a jobless rate in one regime is in each regime a month later."""
+    return regimes.transitions(*read_tables(spark, data_dir, FACT, DIM))
+
+
 def regime_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passed observation with the national regime in force on its date."""
     fact = read_table(spark, data_dir, FACT)
@@ -174,7 +195,17 @@ def rebased_index_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which series move before or after the national jobless rate."""
-    return indices.lead_lag_correlation(read_table(spark, data_dir, FACT))
+    return timing.lead_lag_correlation(read_table(spark, data_dir, FACT))
+
+
+def granger_causality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which series help to predict the national jobless rate's next change, beyond its own last one."""
+    return timing.granger_tests(read_table(spark, data_dir, FACT))
+
+
+def turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' alternating cyclical peaks and troughs, with the length and size of the phases between."""
+    return timing.turning_points(read_table(spark, data_dir, FACT))
 
 
 def composite_index(spark: SparkSession, data_dir: str) -> DataFrame:

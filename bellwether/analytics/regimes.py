@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellwether.functions import metrics
@@ -11,21 +11,26 @@ from bellwether.operators.metadata import downturns, jobless_series, only_series
 from bellwether.operators.series import along_series, last_in_month, passed_rows, up_to_here, whole_series, with_gap
 from bellwether.rules import DEFAULT_RULES, REGIMES, Rules
 from bellwether.schemas import FACT_KEY
+from bellwether.session import broadcast_if_small
 
 
 def _with_regime(rows: DataFrame, rules: Rules) -> DataFrame:
-    return with_gap(rows, rules).withColumn("economic_regime", F.expr(metrics.regime("gap", rules)))
+    return with_gap(rows, rules).withColumn("economic_regime", metrics.regime("gap", rules))
+
+
+def _jobless_regimes(fact: DataFrame, dim: DataFrame, rules: Rules) -> DataFrame:
+    return _with_regime(only_series(passed_rows(fact), jobless_series(dim)), rules)
 
 
 def signal_by_series(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The gap, signal and regime of every passed row of every series."""
-    return _with_regime(passed_rows(fact), rules).selectExpr(
+    return _with_regime(passed_rows(fact), rules).select(
         *FACT_KEY,
         "value",
-        "short_mean AS avg_3",
-        "year_low AS min_12",
-        f"{metrics.two_decimals('gap')} AS sahm_rule_value",
-        f"{metrics.signal('gap', rules)} AS recession_signal",
+        F.col("short_mean").alias("avg_3"),
+        F.col("year_low").alias("min_12"),
+        metrics.two_decimals("gap").alias("sahm_rule_value"),
+        metrics.signal("gap", rules).alias("recession_signal"),
         "economic_regime",
     )
 
@@ -35,7 +40,7 @@ def episodes(fact: DataFrame, dim: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     regime = F.col("economic_regime")
     opens = ~regime.eqNullSafe(F.lag(regime).over(along_series()))
     stretches = (
-        _with_regime(only_series(passed_rows(fact), jobless_series(dim)), rules)
+        _jobless_regimes(fact, dim, rules)
         .withColumn("episode", F.count_if(opens).over(up_to_here()))
         .groupBy("series_id", "episode", regime)
         .agg(
@@ -63,13 +68,29 @@ def breadth(fact: DataFrame, dim: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     names = ("n_signal", "n_elevated", "n_watch", "n_normal")
     counts = [F.count_if(F.col("economic_regime") == regime).alias(name) for regime, name in zip(REGIMES, names)]
     return (
-        last_in_month(_with_regime(only_series(passed_rows(fact), jobless_series(dim)), rules))
+        last_in_month(_jobless_regimes(fact, dim, rules))
         .groupBy(month_start(F.col("month")).alias("month_start"))
         .agg(F.count("*").alias("n_series"), *counts)
         .withColumn("signal_share", F.col("n_signal") / F.col("n_series"))
     )
 
 
+def transitions(fact: DataFrame, dim: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How often a jobless-rate series that ended a month in one regime ended the next month in each regime."""
+    previous = {
+        "from_regime": F.lag("economic_regime").over(along_series()),
+        "follows": F.lag("month").over(along_series()) == F.col("month") - 1,
+    }
+    return (
+        last_in_month(_jobless_regimes(fact, dim, rules))
+        .withColumns(previous)
+        .where("follows")
+        .groupBy("from_regime", F.col("economic_regime").alias("to_regime"))
+        .agg(F.count("*").alias("n_months"))
+        .withColumn("probability", F.col("n_months") / F.sum("n_months").over(Window.partitionBy("from_regime")))
+    )
+
+
 def with_national_regime(rows: DataFrame, fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the focus series' regime in force on each row's `observation_date`, and the `regime_date` it is from.
 
@@ -84,7 +105,8 @@ def with_national_regime(rows: DataFrame, fact: DataFrame, rules: Rules = DEFAUL
         .select(F.explode(F.sequence("regime_date", "last_day")).alias("day"), "regime_date", "economic_regime")
     )
     newest = national.select(F.max("observation_date")).scalar()
-    return rows.withColumn("day", F.least("observation_date", newest)).join(F.broadcast(calendar), "day", "left").drop("day")
+    on_calendar = rows.withColumn("day", F.least("observation_date", newest))
+    return on_calendar.join(broadcast_if_small(calendar), "day", "left").drop("day")
 
 
 def backtest(fact: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -93,7 +115,7 @@ def backtest(fact: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULES) -
     actual = F.col("in_downturn")
     decimals = max(-Decimal(str(threshold)).as_tuple().exponent for threshold in rules.regime_thresholds)
 
-    def tally(threshold: float):
+    def tally(threshold: float) -> Column:
         fired = F.col("gap") >= threshold
         return F.struct(
             F.lit(Decimal(str(threshold))).cast(f"decimal({decimals + 1}, {decimals})").alias("threshold"),

@@ -24,25 +24,24 @@ def calendar_changes(fact: DataFrame, grace_days: int = 7, rules: Rules = DEFAUL
     by_day = along_series("padded_day")
     # Padding stretches a span of real days by less than a factor of two, plus the end of February.
     year_before = by_day.rangeBetween(-_PADDED_YEAR - 2 * grace_days - 4, -_PADDED_YEAR)
+    earlier = {
+        "near_date": F.last(day).over(year_before),
+        "near_value": F.last("value").over(year_before),
+        "row_lag_date": F.lag(day, rules.year_rows).over(by_day),
+    }
     in_reach = F.datediff(F.add_months(day, -12), "near_date") <= grace_days
     return (
         passed_rows(fact)
         .withColumn("padded_day", F.year(day) * _PADDED_YEAR + F.month(day) * 31 + F.dayofmonth(day))
-        .withColumns(
-            {
-                "near_date": F.last(day).over(year_before),
-                "near_value": F.last("value").over(year_before),
-                "row_lag_date": F.lag(day, rules.year_rows).over(by_day),
-            }
-        )
+        .withColumns(earlier)
         .withColumns({f"base_{name}": F.when(in_reach, F.col(f"near_{name}")) for name in ("date", "value")})
-        .selectExpr(
+        .select(
             *FACT_KEY,
             "value",
             "base_date",
             "base_value",
-            f"{metrics.pct_change('value', 'base_value')} AS yoy_change_pct",
-            "coalesce(base_date = row_lag_date, false) AS row_lag_agrees",
+            metrics.pct_change("value", "base_value").alias("yoy_change_pct"),
+            F.coalesce(F.col("base_date") == F.col("row_lag_date"), F.lit(False)).alias("row_lag_agrees"),
         )
     )
 
@@ -118,14 +117,17 @@ def seasonal_adjustment(fact: DataFrame) -> DataFrame:
     outer, inner = by_month.rangeBetween(-6, 6), by_month.rangeBetween(-5, 5)
     trend = F.when(F.count("*").over(outer) == 13, (F.sum("value").over(outer) + F.sum("value").over(inner)) / 24)
     season = Window.partitionBy("series_id", F.col("month") % 12)
-    once = F.when(F.col("month") == F.col("first_of_season"), F.col("effect"))
+    of_season = {
+        "effect": F.avg(F.col("value") - F.col("trend")).over(season),
+        "is_first_of_season": F.col("month") == F.min("month").over(season),
+    }
+    once = F.when(F.col("is_first_of_season"), F.col("effect"))
     centred = F.when(F.count(once).over(whole_series()) == 12, F.col("effect") - F.avg(once).over(whole_series()))
     return (
         last_in_month(passed_rows(fact))
         .withColumn("trend", trend)
-        .withColumns(
-            {"effect": F.avg(F.col("value") - F.col("trend")).over(season), "first_of_season": F.min("month").over(season)}
-        )
-        .select("series_id", month_start(F.col("month")).alias("month_start"), "value", "trend", centred.alias("seasonal"))
+        .withColumns(of_season)
+        .withColumns({"month_start": month_start(F.col("month")), "seasonal": centred})
+        .select("series_id", "month_start", "value", "trend", "seasonal")
         .withColumn("adjusted", F.col("value") - F.col("seasonal"))
     )

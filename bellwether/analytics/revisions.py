@@ -7,20 +7,21 @@ one task. A single capture is bounded: it has one reading per calendar day at mo
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellwether.functions import metrics
+from bellwether.functions.dates import utc_day
 from bellwether.operators.hot_keys import HOT_ROWS, hot_keys, sliced_value_runs, value_runs, with_previous_time
 from bellwether.operators.observations import last_entries, readings, usable
-from bellwether.operators.series import with_gap
+from bellwether.operators.series import whole_series, with_gap
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import CAPTURE_KEY, FACT_KEY
 
 BACKTEST_CUT_OFFS = tuple(datetime(2025, month, 1, tzinfo=UTC) for month in (8, 10, 12))
 
 
-def _in_capture_order():
+def _in_capture_order() -> Column:
     """Compares rows by capture order, and carries the value along."""
     return F.struct("captured_ts", "obs_index", "value")
 
@@ -46,6 +47,62 @@ def version_history(feed: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     )
 
 
+def transient_values(history: DataFrame) -> DataFrame:
+    """Versions in a `version_history` that a single capture showed before the earlier value came back.
+
+    These are delivery glitches rather than revisions. Each version is sent to its two neighbours by number,
+    so an observation with very many versions is not gathered in one task.
+    """
+    step = F.col("step")
+
+    def of_version(offset: int, name: str) -> Column:
+        return F.max(F.when(step == offset, F.col(name)))
+
+    was_revised = (F.col("version") > 1) | F.col("valid_to").isNotNull()
+    return (
+        history.where(was_revised)
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .where((step != 0) | (F.col("n_captures") == 1))
+        .groupBy(*FACT_KEY, (F.col("version") - step).alias("middle"))
+        .agg(
+            of_version(0, "valid_from").alias("captured_ts"),
+            of_version(0, "value").alias("transient_value"),
+            of_version(-1, "value").alias("earlier_value"),
+            of_version(1, "value").alias("settled_value"),
+            of_version(1, "valid_from").alias("corrected_ts"),
+        )
+        .where(F.col("captured_ts").isNotNull() & (F.col("earlier_value") == F.col("settled_value")))
+        .drop("middle", "earlier_value")
+    )
+
+
+def release_lags(feed: DataFrame) -> DataFrame:
+    """Per series, how many days after its date a new observation first shows up in a capture.
+
+    Dates in the series' first usable capture were published earlier, and those that show up after a later
+    date are filled-in holes. Neither counts as a release.
+    """
+    first_seen, lag = F.col("first_seen"), F.col("lag_days")
+    from_here_on = whole_series().orderBy(F.desc("observation_date"))
+    is_new = first_seen > F.min(first_seen).over(whole_series())
+    is_in_turn = first_seen == F.min(first_seen).over(from_here_on)
+    return (
+        usable(feed)
+        .groupBy(*FACT_KEY)
+        .agg(F.min("captured_ts").alias("first_seen"))
+        .withColumn("lag_days", F.when(is_new & is_in_turn, F.datediff(utc_day(first_seen), "observation_date")))
+        .where(lag.isNotNull())
+        .groupBy("series_id")
+        .agg(
+            F.count("*").alias("n_releases"),
+            F.min(lag).alias("min_lag_days"),
+            F.median(lag).alias("median_lag_days"),
+            F.max(lag).alias("max_lag_days"),
+            F.max(first_seen).alias("last_release_ts"),
+        )
+    )
+
+
 def known_at(feed: DataFrame, cut_offs: Sequence[datetime] = BACKTEST_CUT_OFFS) -> DataFrame:
     """The newest capture's value of each observation, among the rows that had landed before each cut-off."""
     known = [
@@ -91,34 +148,31 @@ def revision_statistics(feed: DataFrame) -> DataFrame:
 def capture_changes(feed: DataFrame) -> DataFrame:
     """Each capture against its series' previous one: dates added, changed, unchanged and dropped."""
     pairs = F.collect_list(F.struct("observation_date", "value"))
-    contents = readings(feed).groupBy(*CAPTURE_KEY).agg(F.map_from_entries(pairs).alias("content"))
-    earlier = contents.toDF("series_id", "previous_ts", "previous")
+    # The contents are as large as the feed, so they are never to be broadcast.
+    contents = readings(feed).groupBy(*CAPTURE_KEY).agg(F.map_from_entries(pairs).alias("content")).hint("merge")
     captures = with_previous_time(feed.select(*CAPTURE_KEY).distinct(), ["series_id"], "captured_ts", "previous_ts")
 
-    def change(_, now, before):
-        return (
-            F.when(before.isNull(), "added")
-            .when(now.isNull(), "dropped")
-            .when(now == before, "unchanged")
-            .otherwise("changed")
-        )
-
-    def count(name: str):
-        return F.size(F.filter("changes", lambda item: item == name)).cast("long").alias(name)
+    def size(collection: Column) -> Column:
+        return F.when(collection.isNotNull(), F.size(collection)).otherwise(0).cast("long")
 
-    nothing = F.create_map().cast("map<date, double>")
-    changes = F.map_zip_with(F.coalesce("content", nothing), F.coalesce("previous", nothing), change)
+    # An entry per date of either capture: whether the values are equal, or null if only one has the date.
+    comparisons = F.map_values(F.map_zip_with("content", "previous", lambda _, now, before: now == before))
+    equal = F.col("equal")
+    shared = F.col("changed") + F.col("unchanged")
     return (
-        captures.join(contents, list(CAPTURE_KEY), "left")
-        .join(earlier, ["series_id", "previous_ts"], "left")
-        .withColumn("changes", F.map_values(changes))
-        .select(*CAPTURE_KEY, "previous_ts", *map(count, ("added", "changed", "unchanged", "dropped")))
+        captures.join(contents.toDF("series_id", "previous_ts", "previous"), ["series_id", "previous_ts"], "left")
+        .join(contents, list(CAPTURE_KEY), "left")
+        .withColumn("equal", comparisons)
+        .withColumn("changed", size(equal) - size(F.array_remove(equal, False)))
+        .withColumn("unchanged", size(equal) - size(F.array_remove(equal, True)))
+        .withColumns({"added": size(F.col("content")) - shared, "dropped": size(F.col("previous")) - shared})
+        .select(*CAPTURE_KEY, "previous_ts", "added", "changed", "unchanged", "dropped")
     )
 
 
 def realtime_regimes(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The regime that each capture showed for its newest date, and that date's regime after all revisions."""
-    values = readings(feed)
+    values, regime = readings(feed), metrics.regime("gap", rules)
     newest_first = F.sort_array(F.collect_list(F.struct("observation_date", "value")), asc=False)
     at_the_time = (
         values.groupBy(*CAPTURE_KEY)
@@ -126,11 +180,11 @@ def realtime_regimes(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
             F.max("observation_date").alias("observation_date"),
             F.reverse(F.slice(newest_first, 1, rules.year_rows))["value"].alias("recent"),
         )
-        .withColumn("gap", F.expr(metrics.list_gap("recent", rules)))
-        .select(*CAPTURE_KEY, "observation_date", F.expr(metrics.regime("gap", rules)).alias("realtime_regime"))
+        .withColumn("gap", metrics.list_gap("recent", rules))
+        .select(*CAPTURE_KEY, "observation_date", regime.alias("realtime_regime"))
     )
     final = values.groupBy(*FACT_KEY).agg(F.max_by("value", "captured_ts").alias("value"))
-    in_hindsight = with_gap(final, rules).select(*FACT_KEY, F.expr(metrics.regime("gap", rules)).alias("revised_regime"))
+    in_hindsight = with_gap(final, rules).select(*FACT_KEY, regime.alias("revised_regime"))
     return at_the_time.join(in_hindsight, list(FACT_KEY)).select(
         *at_the_time.columns,
         "revised_regime",

@@ -1,17 +1,19 @@
-WITH captures AS (
-    SELECT series_id, captured_ts, max(observation_date) AS observation_date, list(value ORDER BY observation_date DESC) AS seen
-    FROM ${feed_readings} GROUP BY ALL
-), final AS (
-    SELECT series_id, observation_date,
-           list_reverse(list(value) OVER (PARTITION BY series_id ORDER BY observation_date ROWS 11 PRECEDING)) AS revised
-    FROM ${current_readings}
+WITH at_the_time AS (
+    WITH histories AS (
+        SELECT series_id, captured_ts, max(observation_date) AS observation_date,
+               list_reverse(list(value ORDER BY observation_date DESC)[1:12]) AS last_12
+        FROM ${feed_readings}
+        GROUP BY ALL
+    )
+    SELECT * FROM ${graded_histories}
+), in_hindsight AS (
+    WITH histories AS (
+        SELECT series_id, observation_date,
+               list(value) OVER (PARTITION BY series_id ORDER BY observation_date ROWS 11 PRECEDING) AS last_12
+        FROM ${current_readings}
+    )
+    SELECT * FROM ${graded_histories}
 )
-SELECT series_id, captured_ts, observation_date,
-       CASE WHEN seen_gap >= 0.5 THEN 'RECESSION SIGNAL' WHEN seen_gap >= 0.3 THEN 'ELEVATED RISK'
-            WHEN seen_gap >= 0.1 THEN 'WATCH' ELSE 'NORMAL' END AS realtime_regime,
-       CASE WHEN final_gap >= 0.5 THEN 'RECESSION SIGNAL' WHEN final_gap >= 0.3 THEN 'ELEVATED RISK'
-            WHEN final_gap >= 0.1 THEN 'WATCH' ELSE 'NORMAL' END AS revised_regime,
-       realtime_regime <> revised_regime AS regime_changed
-FROM (SELECT *, list_reduce(list_reverse(seen[1:3]), lambda total, item: total + item) / len(seen[1:3]) - list_min(seen[1:12]) AS seen_gap,
-             list_reduce(list_reverse(revised[1:3]), lambda total, item: total + item) / len(revised[1:3]) - list_min(revised[1:12]) AS final_gap
-      FROM captures JOIN final USING (series_id, observation_date))
+SELECT series_id, captured_ts, observation_date, t.economic_regime AS realtime_regime,
+       h.economic_regime AS revised_regime, realtime_regime <> revised_regime AS regime_changed
+FROM at_the_time t JOIN in_hindsight h USING (series_id, observation_date)

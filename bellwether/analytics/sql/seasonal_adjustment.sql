@@ -1,9 +1,11 @@
-WITH months AS ${month_values}, trends AS (
-    SELECT m.series_id, m.month_start, m.value,
-           if(count(*) = 13, sum(n.value / if(abs(date_diff('month', m.month_start, n.month_start)) = 6, 24, 12)), NULL) AS trend
+WITH months AS ${month_values}, spans AS (
+    SELECT m.*, n.value / if(abs(date_diff('month', m.month_start, n.month_start)) = 6, 24, 12) AS share
     FROM months m JOIN months n ON n.series_id = m.series_id
          AND n.month_start BETWEEN m.month_start - INTERVAL 6 MONTH AND m.month_start + INTERVAL 6 MONTH
-    GROUP BY m.series_id, m.month_start, m.value
+), trends AS (
+    SELECT series_id, month_start, value, if(count(*) = 13, sum(share), NULL) AS trend
+    FROM spans
+    GROUP BY series_id, month_start, value
 ), effects AS (
     SELECT series_id, season, if(count(effect) OVER s = 12, effect - avg(effect) OVER s, NULL) AS seasonal
     FROM (SELECT series_id, month(month_start) AS season, avg(value - trend) AS effect FROM trends GROUP BY ALL)

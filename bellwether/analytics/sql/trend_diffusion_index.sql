@@ -1,4 +1,10 @@
-SELECT coalesce(source, 'UNKNOWN') AS source, month_start, count(*) FILTER (trend_direction = 'UP') AS n_up,
-       count(*) FILTER (trend_direction = 'DOWN') AS n_down, count(*) FILTER (trend_direction = 'FLAT') AS n_flat,
+WITH months AS (
+    SELECT series_id, month_start, coalesce(mom_change_pct, monthly_change, 0) AS change
+    FROM ${trailing_figures}
+    WHERE ends_month
+)
+SELECT coalesce(source, 'UNKNOWN') AS source, month_start, count(*) FILTER (change > 0) AS n_up,
+       count(*) FILTER (change < 0) AS n_down, count(*) FILTER (change = 0) AS n_flat,
        100 * (n_up + n_flat / 2) / count(*) AS diffusion_index
-FROM ${trailing_figures} LEFT JOIN ${series_sources} USING (series_id) WHERE ends_month GROUP BY 1, 2
+FROM months LEFT JOIN ${series_sources} USING (series_id)
+GROUP BY 1, 2

@@ -1,0 +1,22 @@
+WITH candidates AS (
+    SELECT *, CASE WHEN value > max(value) OVER earlier AND value >= max(value) OVER later THEN 'peak'
+                   WHEN value < min(value) OVER earlier AND value <= min(value) OVER later THEN 'trough' END AS turn
+    FROM ${month_values}
+    WINDOW w AS (PARTITION BY series_id ORDER BY month_start),
+           earlier AS (w RANGE BETWEEN INTERVAL 5 MONTH PRECEDING AND INTERVAL 1 MONTH PRECEDING),
+           later AS (w RANGE BETWEEN INTERVAL 1 MONTH FOLLOWING AND INTERVAL 5 MONTH FOLLOWING)
+    QUALIFY turn IS NOT NULL
+), stretches AS (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY month_start)
+              - row_number() OVER (PARTITION BY series_id, turn ORDER BY month_start) AS stretch
+    FROM candidates
+), kept AS (
+    SELECT * FROM stretches
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY series_id, turn, stretch ORDER BY if(turn = 'peak', -value, value), month_start)
+)
+SELECT series_id, month_start, turn, value,
+       CAST(date_diff('month', lag(month_start) OVER w, month_start) AS INT) AS phase_months,
+       value - lag(value) OVER w AS phase_change
+FROM kept
+WINDOW w AS (PARTITION BY series_id ORDER BY month_start)

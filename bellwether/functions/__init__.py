@@ -1,5 +1 @@
-"""Row-level expressions: parsing delivered text, landing keys, calendar arithmetic and indicator formulas.
-
-Except in `dates`, they take and give Spark SQL text. One formula then serves both the catalog views, which
-are stored as SQL, and DataFrame code (through `expr`, `selectExpr` and `where`).
-"""
+"""Row-level expressions: parsing delivered text, landing keys, calendar arithmetic and indicator formulas."""

@@ -49,3 +49,13 @@ def month_number_of(day: date) -> int:
 def month_start(number: Column) -> Column:
     """The first day of the month that `month_number` numbered."""
     return F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1))
+
+
+def quarter_number(day: Column | str) -> Column:
+    """Quarters since year 0, so that consecutive calendar quarters differ by one."""
+    return F.year(day) * 4 + F.quarter(day) - 1
+
+
+def quarter_start(number: Column) -> Column:
+    """The first day of the quarter that `quarter_number` numbered."""
+    return month_start(number * 3)

@@ -2,6 +2,10 @@
 
 from datetime import date
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from bellwether.functions.dates import utc_day, utc_text
 from bellwether.functions.parsing import parse_date
 
 LANDING_PREFIX = "raw"
@@ -12,35 +16,37 @@ def day_prefix(day: date) -> str:
     return f"{LANDING_PREFIX}/{day.isoformat().replace('-', '/')}/"
 
 
-def _key(day: str, stem: str) -> str:
-    return f"'{LANDING_PREFIX}/' || translate(string({day}), '-', '/') || '/' || {stem} || '.json'"
+def _key(day: Column, *name_parts: Column) -> Column:
+    folder = F.translate(day.cast("string"), "-", "/")
+    return F.concat(F.lit(f"{LANDING_PREFIX}/"), folder, F.lit("/"), F.concat_ws("_", *name_parts), F.lit(".json"))
 
 
-def payload_key(series_id: str, day: str) -> str:
+def payload_key(series_id: Column, day: Column) -> Column:
     """One key per series and day, so that landing the series again that day replaces its payload."""
-    return _key(day, f"{series_id} || '_' || string({day})")
+    return _key(day, series_id, day.cast("string"))
 
 
-def summary_key(day: str, started: str) -> str:
-    """One key per run, named by its start in ISO 8601, so that a day keeps the summaries of all its runs."""
-    return _key(day, f"'{SUMMARY_MARKER}_' || translate(substring_index({started}, '+', 1), 'T:.', '_')")
+def summary_key(run_ts: Column) -> Column:
+    """One key per run, named by its start, so that a day keeps the summaries of all its runs."""
+    stamp = F.translate(F.substring_index(utc_text(run_ts), "+", 1), "T:.", "_")
+    return _key(utc_day(run_ts), F.lit(SUMMARY_MARKER), stamp)
 
 
-def is_summary(key: str = "object_key") -> str:
-    return f"contains({key}, '{SUMMARY_MARKER}')"
+def is_summary(key: Column) -> Column:
+    return key.contains(SUMMARY_MARKER)
 
 
-def folder_date(key: str = "object_key") -> str:
+def folder_date(key: Column) -> Column:
     """The day whose folder holds the key at any depth; null outside day folders."""
-    folder = rf"regexp_extract({key}, r'\A{LANDING_PREFIX}/(\d{{4}}/\d\d/\d\d)/', 1)"
-    return parse_date(f"translate({folder}, '/', '-')")
+    folder = F.regexp_extract(key, rf"\A{LANDING_PREFIX}/(\d{{4}}/\d\d/\d\d)/", 1)
+    return parse_date(F.translate(folder, "/", "-"))
 
 
-def is_loadable(key: str = "object_key") -> str:
+def is_loadable(key: Column) -> Column:
     """Whether a load looks at the file: it lies in a day folder and is not a summary."""
-    return f"NOT {is_summary(key)} AND {folder_date(key)} IS NOT NULL"
+    return ~is_summary(key) & folder_date(key).isNotNull()
 
 
-def name_series_id(key: str = "object_key") -> str:
+def name_series_id(key: Column) -> Column:
     """The file name up to its first underscore: the id under which the quality log lists a file."""
-    return f"substring_index(substring_index({key}, '/', -1), '_', 1)"
+    return F.substring_index(F.substring_index(key, "/", -1), "_", 1)

@@ -1,80 +1,63 @@
-"""The indicator formulas."""
+"""The indicator and quality measures. Each takes the names of its input columns."""
 
-from bellwether.rules import DEFAULT_RULES, PASSED, QUALITY_BAR, REGIMES, WARNING, Rules
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-IS_PASSED = f"value IS NOT NULL AND quality_flag = '{PASSED}'"
+from bellwether.functions import formulas
+from bellwether.rules import DEFAULT_RULES, PASSED, QUALITY_BAR, WARNING, Rules
 
-_ALONG_SERIES = "PARTITION BY series_id ORDER BY observation_date"
 
+def is_passed() -> Column:
+    """Whether a stored observation has a value and passed quality."""
+    return F.expr(formulas.IS_PASSED)
 
-def quoted(text: str) -> str:
-    """`text` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
+def two_decimals(number: str) -> Column:
+    """`number` as decimal(18,2), halves away from zero; null on overflow."""
+    return F.expr(formulas.two_decimals(number))
 
-def rows_back(value: str, rows: int) -> str:
-    """The series' value `rows` rows earlier."""
-    return f"lag({value}, {rows}) OVER ({_ALONG_SERIES})"
 
-
-def trailing(aggregate: str, value: str, rows: int) -> str:
-    """An aggregate over the series' last `rows` rows, this one included and fewer at the start."""
-    return f"{aggregate}({value}) OVER ({_ALONG_SERIES} ROWS {rows - 1} PRECEDING)"
-
-
-def two_decimals(number: str) -> str:
-    """Round to nine decimals, which removes binary noise, and then to two; halves go away from zero.
-
-    Overflow gives null. Spark casts a double to a decimal by way of text, so numbers of ordinary size get
-    the same result from arithmetic, ten times as fast.
-    """
-    cents = f"bigint(({number}) * 100 + sign({number}) * 0.50000005D)"
-    return (
-        f"if(abs({number}) < 1e4, CAST(CAST({cents} AS DECIMAL(15, 0)) * 0.01 AS DECIMAL(18, 2)), "
-        f"try_cast(try_cast({number} AS DECIMAL(27, 9)) AS DECIMAL(18, 2)))"
-    )
-
-
-def pct_change(value: str, base: str) -> str:
+def pct_change(value: str, base: str) -> Column:
     """The change from `base` in percent, to two decimals; null where the base is null or zero."""
-    return two_decimals(f"try_divide({value} - {base}, {base}) * 100")
+    return F.expr(formulas.pct_change(value, base))
 
 
-def signal(gap: str, rules: Rules = DEFAULT_RULES) -> str:
+def signal(gap: str, rules: Rules = DEFAULT_RULES) -> Column:
     """Whether the unrounded gap reaches the recession threshold."""
-    return f"coalesce({gap} >= {rules.signal_threshold}D, false)"
+    return F.expr(formulas.signal(gap, rules))
 
 
-def regime(gap: str, rules: Rules = DEFAULT_RULES) -> str:
+def regime(gap: str, rules: Rules = DEFAULT_RULES) -> Column:
     """The most severe regime whose threshold the unrounded gap reaches."""
-    steps = (f"WHEN {gap} >= {floor}D THEN '{name}'" for floor, name in zip(rules.regime_thresholds, REGIMES))
-    return f"CASE {' '.join(steps)} ELSE '{REGIMES[-1]}' END"
+    return F.expr(formulas.regime(gap, rules))
+
+
+def list_gap(values: str, rules: Rules = DEFAULT_RULES) -> Column:
+    """The recession gap of an array that holds a series' last `year_rows` values or fewer, oldest first."""
+    count = F.least(F.size(values), F.lit(rules.short_rows))
+    total = F.aggregate(F.slice(values, -count, count), F.lit(0.0), lambda so_far, value: so_far + value)
+    return total / count - F.array_min(values)
 
 
-def trend_direction(change: str) -> str:
+def trend_direction(change: str) -> Column:
     """The sign of a rounded change in words; no change and no known change are both flat."""
-    return f"CASE sign({change}) WHEN 1 THEN 'UP' WHEN -1 THEN 'DOWN' ELSE 'FLAT' END"
+    return F.when(F.col(change) > 0, "UP").when(F.col(change) < 0, "DOWN").otherwise("FLAT")
 
 
-def value_status(value: str, mean: str, rules: Rules = DEFAULT_RULES) -> str:
+def value_status(value: str, mean: str, rules: Rules = DEFAULT_RULES) -> Column:
     """Where a value lies against the band around its rolling mean."""
     return (
-        f"CASE WHEN {value} > {mean} * {rules.upper_band}D THEN 'ABOVE_AVERAGE' "
-        f"WHEN {value} < {mean} * {rules.lower_band}D THEN 'BELOW_AVERAGE' ELSE 'NORMAL' END"
+        F.when(F.col(value) > F.col(mean) * rules.upper_band, "ABOVE_AVERAGE")
+        .when(F.col(value) < F.col(mean) * rules.lower_band, "BELOW_AVERAGE")
+        .otherwise("NORMAL")
     )
 
 
-def list_gap(values: str, rules: Rules = DEFAULT_RULES) -> str:
-    """The recession gap of an array that holds a series' last `year_rows` values or fewer, oldest first."""
-    count = f"least(size({values}), {rules.short_rows})"
-    total = f"aggregate(slice({values}, -{count}, {count}), 0D, (so_far, item) -> so_far + item)"
-    return f"{total} / {count} - array_min({values})"
-
-
-def quality_score(passed: str, total: str) -> str:
+def quality_score(passed: str, total: str) -> Column:
     """The usable share of a delivery in percent, to two decimals with halves to even; 0 if it is empty."""
-    return f"coalesce(bround(try_divide({passed}, {total}) * 100, 2), 0D)"
+    return F.coalesce(F.bround(F.try_divide(passed, total) * 100, 2), F.lit(0.0))
 
 
-def quality_status(score: str) -> str:
-    return f"if({score} >= {QUALITY_BAR}, '{PASSED}', '{WARNING}')"
+def quality_status(score: str) -> Column:
+    """Whether the rounded score clears the quality bar."""
+    return F.when(F.col(score) >= QUALITY_BAR, PASSED).otherwise(WARNING)

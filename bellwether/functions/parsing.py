@@ -4,44 +4,50 @@ Spark's casts are too generous on their own (they accept `2025-03`, `4.2d` and `
 sits behind a pattern. The patterns do not backtrack, which keeps very long junk cheap.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# What the provider sends, besides null, to say that a date has no value.
+MISSING_MARKERS = (".", "")
+
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _INSTANT = rf"{_DAY}T\d\d:\d\d(?::\d\d(?:\.\d++)?)?(?:Z|[+-]\d\d(?::?\d\d)?)"
 _NUMBER = r"\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:infinity|inf|nan))\s*+"
 
 
-def _matches(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'\A{pattern}\z'"
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
 
 
-def looks_like_date(text: str) -> str:
+def looks_like_date(text: Column) -> Column:
     """Whether `text` has the form yyyy-MM-dd; the cast still decides whether that day exists."""
     return _matches(text, _DAY)
 
 
-def is_number(text: str) -> str:
+def is_number(text: Column) -> Column:
     """Whether `text` is a number in plain decimal or exponent form, outer white space aside."""
     return _matches(text, _NUMBER)
 
 
-def is_missing(text: str) -> str:
+def is_missing(text: Column) -> Column:
     """Whether the provider said "no value", as opposed to sending an unreadable one."""
-    return f"({text} IS NULL OR {text} IN ('', '.'))"
+    return text.isNull() | text.isin(*MISSING_MARKERS)
 
 
-def cast_number(text: str) -> str:
+def cast_number(text: Column) -> Column:
     """The double for text that `is_number`. Of those, only a signed nan defeats the cast."""
-    return f"coalesce(try_cast({text} AS DOUBLE), double('NaN'))"
+    return F.coalesce(text.try_cast("double"), F.lit(float("nan")))
 
 
-def parse_number(text: str) -> str:
-    return f"if({is_number(text)}, {cast_number(text)}, NULL)"
+def parse_number(text: Column) -> Column:
+    return F.when(is_number(text), cast_number(text))
 
 
-def parse_date(text: str) -> str:
-    return f"if({looks_like_date(text)}, try_cast({text} AS DATE), NULL)"
+def parse_date(text: Column) -> Column:
+    return F.when(looks_like_date(text), text.try_cast("date"))
 
 
-def parse_instant(text: str) -> str:
+def parse_instant(text: Column) -> Column:
     """The instant that `text` spells in ISO 8601 with an offset."""
-    with_seconds = rf"regexp_replace({text}, r'(T\d\d:\d\d)(?!:)', '$1:00')"
-    return f"if({_matches(text, _INSTANT)}, try_cast({with_seconds} AS TIMESTAMP), NULL)"
+    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
+    return F.when(_matches(text, _INSTANT), with_seconds.try_cast("timestamp"))

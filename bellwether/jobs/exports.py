@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bellwether.functions import keys
-from bellwether.functions.dates import utc_day
 from bellwether.jobs.ingest import PAYLOAD_COLUMNS, envelope
 from bellwether.operators.observations import usable, validated
 from bellwether.schemas import CAPTURE_KEY, FACT_KEY
 from bellwether.session import checkpoint
-from bellwether.sources.documents import listed_observations, read_files
+from bellwether.sources.documents import listed_observations, loadable_documents
+
+# Quotes doubled as spreadsheets expect them, and text left untrimmed.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_table(rows: DataFrame, path: str, *split_by: str) -> DataFrame:
@@ -20,15 +21,23 @@ def write_table(rows: DataFrame, path: str, *split_by: str) -> DataFrame:
 
 def compact_landing(files: DataFrame, path: str) -> DataFrame:
     """Flatten the payloads in day folders into one table split by day, a row per delivered observation."""
-    documents = read_files(files.where(keys.is_loadable()))
+    payloads = loadable_documents(files).where(F.array_size("observations") > 0)
     # Gathering documents rather than observations by day shuffles each header once instead of once per row.
-    payloads = documents.where(F.size("observations") > 0).drop("kind", "record_count")
-    flat = listed_observations(payloads.hint("rebalance", "folder_date"))
-    flat = flat.selectExpr("object_key", "obs_index", "* EXCEPT (object_key, obs_index)")
+    flat = listed_observations(payloads.hint("rebalance", "folder_date")).select(
+        "object_key",
+        "obs_index",
+        "folder_date",
+        "series_id",
+        "series_name",
+        "captured_date",
+        "captured_ts",
+        "date_text",
+        "value_text",
+    )
     return write_table(flat, path, "folder_date")
 
 
-def clean_feed(feed: DataFrame, path: str) -> DataFrame:
+def split_feed(feed: DataFrame, path: str) -> DataFrame:
     """Validate the feed in one pass, into the tables `<path>/table=clean` and `<path>/table=quarantine`.
 
     Quarantined rows keep their original text beside the reason in `status`.
@@ -40,21 +49,20 @@ def clean_feed(feed: DataFrame, path: str) -> DataFrame:
 
 
 def captured_payloads(feed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The feed's captures as payloads. Copies are dropped first, so a list is as long as its response was."""
+    """The feed's captures as payloads. Copies collapse before the shuffle, so a list is as long as its response."""
     entry = F.struct(F.col("date_text").alias("date"), F.col("value_text").alias("value"))
-    listed = F.sort_array(F.collect_list(F.struct("obs_index", entry.alias("entry"))))["entry"]
-    entries = feed.drop("landed_ts").distinct()
-    return envelope(entries.groupBy(*CAPTURE_KEY).agg(listed.alias("observations")), catalog)
+    listed = F.sort_array(F.collect_set(F.struct("obs_index", entry.alias("entry"))))["entry"]
+    return envelope(feed.groupBy(*CAPTURE_KEY).agg(listed.alias("observations")), catalog)
 
 
 def export_payloads(feed: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
     """Write every capture as one line of JSON, in a folder per capture day."""
     payloads = captured_payloads(feed, catalog)
-    lines = payloads.select(utc_day("captured_ts").alias("day"), "payload_json").hint("rebalance", "day")
+    lines = payloads.select(F.col("captured_date").alias("day"), "payload_json").hint("rebalance", "day")
     lines.write.partitionBy("day").text(path)
     written = feed.sparkSession.read.text(path, recursiveFileLookup=True)
     document = F.from_json("value", payloads.select(*PAYLOAD_COLUMNS).schema)
-    return written.select(F.inline(F.array(document)), F.col("value").alias("payload_json"))
+    return written.select(F.inline_outer(F.array(document)), F.col("value").alias("payload_json"))
 
 
 def all_observations(fact: DataFrame, feed: DataFrame) -> DataFrame:
@@ -65,7 +73,7 @@ def all_observations(fact: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write CSV with a header, quoted the way spreadsheets expect and with text left untrimmed."""
+    """Write CSV with a header. The rows are computed once, for both the files and the caller."""
     rows = checkpoint(rows)
-    rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    rows.write.csv(path, **CSV_OPTIONS)
     return rows

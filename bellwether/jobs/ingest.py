@@ -3,6 +3,8 @@
 The requests themselves are made elsewhere. A failed one is just a row here, so it cannot stop a run.
 """
 
+import logging
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +14,8 @@ from bellwether.functions import keys
 from bellwether.functions.dates import utc_day, utc_text
 from bellwether.operators.hot_keys import with_group_totals
 from bellwether.operators.upsert import first_per_key
-from bellwether.session import checkpoint
+from bellwether.schemas import FACT_KEY
+from bellwether.session import cached, checkpoint
 from bellwether.sources.documents import read_responses
 from bellwether.sources.landing import LandingFolder
 
@@ -24,11 +27,22 @@ UNREADABLE = "unreadable response"
 
 PAYLOAD_COLUMNS = ("series_id", "series_name", "captured_date", "captured_ts", "record_count", "observations")
 
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class IngestTotals:
+    """The files that an ingestion landed."""
+
+    payload_files: int
+    summary_files: int
+
 
 def request_window(fact: DataFrame, start: date = WINDOW_START, rows: int = WINDOW_ROWS) -> DataFrame:
     """Each series' newest `rows` observations since `start`; `recency` is 1 for the newest."""
-    recent = fact.where(F.col("observation_date") >= start).select("series_id", "observation_date", "value")
-    return first_per_key(recent, ["series_id"], [F.desc("observation_date")], rows).withColumnRenamed("place", "recency")
+    recent = fact.where(F.col("observation_date") >= start).select(*FACT_KEY, "value")
+    newest = first_per_key(recent, ["series_id"], [F.desc("observation_date")], rows)
+    return newest.withColumnRenamed("place", "recency")
 
 
 def _json(*fields: Column | str) -> Column:
@@ -46,22 +60,26 @@ def envelope(captures: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def payload_files(responses: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One file per series and UTC day, from the day's last successful response."""
-    successes = read_responses(responses).where("succeeded").withColumn("day", utc_day("run_ts"))
+def payload_files(outcomes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One file per series and UTC day, from the day's last success among the `read_responses` outcomes."""
+    successes = outcomes.where("succeeded").withColumn("day", utc_day("run_ts"))
     last = first_per_key(successes, ["series_id", "day"], [F.desc("run_ts"), F.desc("request_id")])
     payloads = envelope(last.select("series_id", F.col("run_ts").alias("captured_ts"), "observations"), catalog)
-    return payloads.selectExpr(f"{keys.payload_key('series_id', 'captured_date')} AS object_key", "payload_json AS body")
+    key = keys.payload_key(F.col("series_id"), F.col("captured_date"))
+    return payloads.select(key.alias("object_key"), F.col("payload_json").alias("body"))
 
 
-def run_summaries(responses: DataFrame) -> DataFrame:
-    """One row per run: how many series were asked for, and the landed and failed ones in request order."""
+def run_summaries(outcomes: DataFrame) -> DataFrame:
+    """One row per run: how many series were asked for, and the landed and failed ones in request order.
+
+    A summary is one document, so it must fit in a task. Only its short entries are gathered, never the bodies.
+    """
     succeeded = F.col("succeeded")
     landed = F.struct(
         "series_id",
         F.lit("success").alias("status"),
         F.size("observations").alias("records"),
-        F.expr(keys.payload_key("series_id", "run_date")).alias("s3_key"),
+        keys.payload_key(F.col("series_id"), F.col("run_date")).alias("s3_key"),
     )
     failed = F.struct("series_id", F.coalesce("error_text", F.lit(UNREADABLE)).alias("error"))
 
@@ -69,36 +87,38 @@ def run_summaries(responses: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list(F.when(wanted, F.struct("request_id", entry.alias("entry")))))["entry"]
 
     return (
-        read_responses(responses)
-        .withColumn("run_date", utc_day("run_ts"))
+        outcomes.withColumn("run_date", utc_day("run_ts"))
         .groupBy("run_ts", "run_date")
         .agg(
+            F.count("*").cast("int").alias("total_series"),
+            F.count_if(succeeded).cast("int").alias("successful"),
+            F.count_if(~succeeded).cast("int").alias("failed"),
             in_request_order(succeeded, landed).alias("series_results"),
             in_request_order(~succeeded, failed).alias("failed_series"),
         )
-        .select(
-            "run_ts",
-            "run_date",
-            (F.size("series_results") + F.size("failed_series")).alias("total_series"),
-            F.size("series_results").alias("successful"),
-            F.size("failed_series").alias("failed"),
-            "series_results",
-            "failed_series",
-        )
     )
 
 
 def summary_files(summaries: DataFrame) -> DataFrame:
     """Each run's summary as a file in its day's folder."""
-    day = F.col("run_date").cast("string").alias("pipeline_run_date")
-    body = _json(day, "pipeline_run_ts", *summaries.drop("run_ts", "run_date").columns)
-    key = F.expr(keys.summary_key("run_date", "pipeline_run_ts"))
-    return summaries.withColumn("pipeline_run_ts", utc_text("run_ts")).select(key.alias("object_key"), body.alias("body"))
+    body = _json(
+        F.col("run_date").cast("string").alias("pipeline_run_date"),
+        utc_text("run_ts").alias("pipeline_run_ts"),
+        *summaries.drop("run_ts", "run_date").columns,
+    )
+    return summaries.select(keys.summary_key(F.col("run_ts")).alias("object_key"), body.alias("body"))
+
 
+def ingest(responses: DataFrame, catalog: DataFrame, landing: LandingFolder) -> IngestTotals:
+    """Land payloads and run summaries, replacing only files of the same key.
 
-def ingest(responses: DataFrame, catalog: DataFrame, landing: LandingFolder) -> int:
-    """Land payloads and run summaries, replacing only files of the same key. Returns the files written."""
-    return landing.put(payload_files(responses, catalog).unionByName(summary_files(run_summaries(responses))))
+    The summaries go last, so that none ever names a payload that has not landed.
+    """
+    with cached(read_responses(responses)) as outcomes:
+        payloads = landing.put(payload_files(outcomes, catalog))
+        summaries = landing.put(summary_files(run_summaries(outcomes)))
+    _log.info("landed %d payloads and %d run summaries", payloads, summaries)
+    return IngestTotals(payloads, summaries)
 
 
 def run_days(responses: DataFrame) -> list[date]:

@@ -4,7 +4,8 @@ All three change in one commit, together with the record of which days are loade
 anywhere before that commit has changed nothing.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -17,14 +18,16 @@ from bellwether.functions.dates import utc_day
 from bellwether.operators.observations import usable, validated
 from bellwether.operators.upsert import upsert_in_order
 from bellwether.schemas import FACT_KEY
-from bellwether.session import concurrently
-from bellwether.sources.documents import BROKEN, PAYLOAD, listed_observations, read_files
+from bellwether.session import cached, concurrently
+from bellwether.sources.documents import BROKEN, PAYLOAD, listed_observations, loadable_documents
 from bellwether.sources.landing import Landing
 from bellwether.sources.stored import BROKEN_FILES, FACT, QUALITY_LOG
 from bellwether.sources.warehouse import Transaction, Warehouse
 
 LOADED_DAYS = "loaded_days"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadTotals:
@@ -37,11 +40,19 @@ class LoadTotals:
     fact_rows: int
 
 
+@dataclass(frozen=True)
+class BackfillTotals:
+    """The feed rows that a backfill applied, and those it skipped for a bad date or value."""
+
+    applied: int
+    skipped: int
+
+
 def deliveries(files: DataFrame) -> DataFrame:
     """A validated row per observation of the non-summary files in day folders; at least one row per file."""
-    return validated(listed_observations(read_files(files.where(keys.is_loadable())))).selectExpr(
-        "object_key AS source_key",
-        "folder_date AS run_date",
+    return validated(listed_observations(loadable_documents(files))).select(
+        F.col("object_key").alias("source_key"),
+        F.col("folder_date").alias("run_date"),
         "kind",
         "series_id",
         "captured_date",
@@ -55,72 +66,88 @@ def deliveries(files: DataFrame) -> DataFrame:
 
 def quality_scores(counts: DataFrame) -> DataFrame:
     """Add `failed_records`, `quality_score` and `status` to `total_records` and `passed_records`."""
-    return counts.selectExpr(
-        "*",
-        "total_records - passed_records AS failed_records",
-        f"{metrics.quality_score('passed_records', 'total_records')} AS quality_score",
-    ).withColumn("status", F.expr(metrics.quality_status("quality_score")))
+    scores = {
+        "failed_records": F.col("total_records") - F.col("passed_records"),
+        "quality_score": metrics.quality_score("passed_records", "total_records"),
+    }
+    return counts.withColumns(scores).withColumn("status", metrics.quality_status("quality_score"))
 
 
 def quality_rows(delivered: DataFrame) -> DataFrame:
     """One quality log row per payload, listed under the id in its file name."""
     counts = (
-        delivered.where(f"kind = '{PAYLOAD}'")
+        delivered.where(F.col("kind") == PAYLOAD)
         .groupBy("run_date", "source_key")
-        .agg(F.expr("int(count(obs_index)) AS total_records"), F.expr("int(count_if(is_usable)) AS passed_records"))
+        .agg(
+            F.count("obs_index").cast("int").alias("total_records"),
+            F.count_if("is_usable").cast("int").alias("passed_records"),
+        )
     )
-    stamps = ("current_timestamp() AS run_ts", f"{keys.name_series_id('source_key')} AS series_id")
-    return quality_scores(counts).selectExpr("*", *stamps).selectExpr(*QUALITY_LOG.columns)
+    stamps = {"run_ts": F.current_timestamp(), "series_id": keys.name_series_id(F.col("source_key"))}
+    return quality_scores(counts).withColumns(stamps).select(QUALITY_LOG.columns)
 
 
 def broken_files(delivered: DataFrame) -> DataFrame:
-    return delivered.where(f"kind = '{BROKEN}'").selectExpr("run_date", "source_key AS object_key")
+    return delivered.where(F.col("kind") == BROKEN).select("run_date", F.col("source_key").alias("object_key"))
 
 
-def delivery_counts() -> list[Column]:
+def _delivery_counts() -> dict[str, Column]:
     """Aggregates over `deliveries` for the file and observation counts of `LoadTotals`."""
-    return [
-        F.expr(f"count_if(kind = '{PAYLOAD}' AND coalesce(obs_index, 0) = 0) AS payload_files"),
-        F.expr(f"count_if(kind = '{BROKEN}') AS broken_files"),
-        F.expr("count_if(is_usable) AS total_inserted"),
-        F.expr("count(obs_index) - count_if(is_usable) AS total_skipped"),
-    ]
-
-
-def _count_and_locate(transaction: Transaction, rows: DataFrame, counts: list[Column]) -> tuple[dict, list[str]]:
+    opens_file = F.coalesce("obs_index", F.lit(0)) == 0
+    return {
+        "payload_files": F.count_if((F.col("kind") == PAYLOAD) & opens_file),
+        "broken_files": F.count_if(F.col("kind") == BROKEN),
+        "total_inserted": F.count_if("is_usable"),
+        "total_skipped": F.count("obs_index") - F.count_if("is_usable"),
+    }
+
+
+def _count_and_locate(
+    transaction: Transaction, rows: DataFrame, counts: dict[str, Column]
+) -> tuple[dict[str, int], list[str]]:
     """The counts, and the fact partitions that the usable rows touch, from a single pass."""
-    touched = F.expr(f"collect_set({transaction.base.partition_of(FACT)}) FILTER (WHERE is_usable)")
-    found = rows.agg(touched.alias("partitions"), *counts).first().asDict()
-    return found, found.pop("partitions")
+    touched = F.collect_set(F.when(F.col("is_usable"), transaction.base.partition_of(FACT)))
+    partitions, *found = rows.agg(touched, *counts.values()).first()
+    return dict(zip(counts, found)), partitions
+
+
+def stage_deliveries(
+    transaction: Transaction, delivered: DataFrame, upsert: Callable[[DataFrame, DataFrame], DataFrame]
+) -> dict[str, int]:
+    """Stage the upsert, the quality rows and the broken files, parsing each file once. Returns the counts."""
+    with cached(delivered):
+        counts, partitions = _count_and_locate(transaction, delivered, _delivery_counts())
+        writes = delivered.where("is_usable")
+        steps = [
+            lambda: transaction.rewrite(FACT, partitions, lambda stored: upsert(stored, writes), by_series=True),
+            lambda: transaction.append(QUALITY_LOG, quality_rows(delivered)),
+        ]
+        if counts["broken_files"]:
+            _log.warning("%d broken files are not loaded; see the table %s", counts["broken_files"], BROKEN_FILES.name)
+            steps.append(lambda: transaction.append(BROKEN_FILES, broken_files(delivered)))
+        concurrently(delivered.sparkSession, *steps)
+    return counts
 
 
-def stage_days(transaction: Transaction, landing: Landing, days: Sequence[date]) -> LoadTotals:
+def stage_days(transaction: Transaction, landing: Landing, days: Sequence[date]) -> dict[str, int]:
     """Do all the work of loading `days` but leave it uncommitted.
 
     Files apply in key order, which is oldest day first, and their observations in list order.
     """
-    delivered = deliveries(landing.read(days)).persist()
-    try:
-        counts, partitions = _count_and_locate(transaction, delivered, delivery_counts())
-        upsert = partial(upsert_in_order, order=("source_key", "obs_index"))
-        concurrently(
-            delivered.sparkSession,
-            lambda: transaction.merge(FACT, delivered.where("is_usable"), upsert, partitions),
-            lambda: transaction.append(QUALITY_LOG, quality_rows(delivered)),
-            lambda: transaction.append(BROKEN_FILES, broken_files(delivered)),
-        )
-    finally:
-        delivered.unpersist()
+    in_file_order = partial(upsert_in_order, order=("source_key", "obs_index"))
+    counts = stage_deliveries(transaction, deliveries(landing.read(days)), in_file_order)
     loaded = {*transaction.base.progress.get(LOADED_DAYS, []), *(day.isoformat() for day in days)}
     transaction.progress[LOADED_DAYS] = sorted(loaded)
-    return LoadTotals(**counts, fact_rows=transaction.staged.read(FACT).count())
+    return counts
 
 
 def load_days(warehouse: Warehouse, landing: Landing, days: Sequence[date]) -> LoadTotals:
     """Load several days in one pass, with the same result as loading them one after another."""
     transaction = warehouse.begin()
-    totals = stage_days(transaction, landing, days)
+    counts = stage_days(transaction, landing, days)
+    totals = LoadTotals(**counts, fact_rows=transaction.staged.read(FACT).count())
     transaction.commit()
+    _log.info("loaded %s: %s", ", ".join(day.isoformat() for day in days), totals)
     return totals
 
 
@@ -129,48 +156,57 @@ def load_day(warehouse: Warehouse, landing: Landing, run_date: date) -> LoadTota
     return load_days(warehouse, landing, [run_date])
 
 
-def pending_days(warehouse: Warehouse, landing: Landing) -> list[date]:
+def pending_days(warehouse: Warehouse, landing: Landing, through: date = date.max) -> list[date]:
+    """The landed days up to `through` that no commit has loaded, oldest first."""
     loaded = set(warehouse.snapshot().progress.get(LOADED_DAYS, []))
-    return [day for day in landing.days() if day.isoformat() not in loaded]
+    return [day for day in landing.days() if day <= through and day.isoformat() not in loaded]
 
 
-def catch_up(warehouse: Warehouse, landing: Landing, days_per_commit: int = 7) -> list[LoadTotals]:
-    """Load the landed days that are not committed yet, oldest first. Safe to stop and start at any time."""
-    days = pending_days(warehouse, landing)
+def catch_up(
+    warehouse: Warehouse, landing: Landing, through: date = date.max, days_per_commit: int = 7
+) -> list[LoadTotals]:
+    """Load the `pending_days`. Safe to stop and start at any time.
+
+    A loaded day is not looked at again, so leave out with `through` a day on which files are still landing.
+    """
+    days = pending_days(warehouse, landing, through)
     starts = range(0, len(days), days_per_commit)
     return [load_days(warehouse, landing, days[start : start + days_per_commit]) for start in starts]
 
 
-def backfill(warehouse: Warehouse, feed: DataFrame) -> dict[str, int]:
-    """Replay the capture feed into the fact table in capture order. Returns the applied and skipped counts."""
+def backfill(warehouse: Warehouse, feed: DataFrame) -> BackfillTotals:
+    """Replay the capture feed into the fact table in capture order, in one commit."""
     transaction = warehouse.begin()
-    tallies = [F.count_if("is_usable").alias("applied"), F.count_if(~F.col("is_usable")).alias("skipped")]
+    tallies = {"applied": F.count_if("is_usable"), "skipped": F.count_if(~F.col("is_usable"))}
     counts, partitions = _count_and_locate(transaction, validated(feed), tallies)
     stamps = {"captured_date": utc_day("captured_ts"), "source_key": F.lit(None).cast("string")}
-    upsert = partial(upsert_in_order, order=("captured_ts", "obs_index"))
-    transaction.merge(FACT, usable(feed).withColumns(stamps), upsert, partitions)
+    replay = partial(upsert_in_order, writes=usable(feed).withColumns(stamps), order=("captured_ts", "obs_index"))
+    transaction.rewrite(FACT, partitions, replay, by_series=True)
     transaction.commit()
-    return counts
+    totals = BackfillTotals(**counts)
+    _log.info("backfilled: %s", totals)
+    return totals
 
 
 def daily_totals(files: DataFrame, fact: DataFrame) -> DataFrame:
     """The `LoadTotals` of every day folder, were they loaded into `fact` oldest first. Writes nothing."""
-    # A key adds a row on the first day that brings it. Stored keys have no day, which sorts first.
-    days = files.selectExpr(f"{keys.folder_date()} AS run_date").distinct()
-    per_key = (
+    counts = _delivery_counts()
+    all_days = files.select(keys.folder_date(F.col("object_key")).alias("run_date"))
+    per_key_and_day = (
         deliveries(files)
         .withColumns({name: F.when(F.col("is_usable"), F.col(name)) for name in FACT_KEY})
         .unionByName(fact.select(*FACT_KEY), allowMissingColumns=True)
-        .unionByName(days, allowMissingColumns=True)
+        .unionByName(all_days, allowMissingColumns=True)
         .groupBy(*FACT_KEY, "run_date")
-        .agg(*delivery_counts())
+        .agg(*[count.alias(name) for name, count in counts.items()])
     )
-    counts = per_key.drop(*FACT_KEY, "run_date").columns
+    # A key adds a row on the first day that brings it. Stored keys have no day, which sorts first.
     arrival = F.row_number().over(Window.partitionBy(*FACT_KEY).orderBy("run_date"))
-    return (
-        per_key.withColumn("is_new", F.col("series_id").isNotNull() & (arrival == 1))
+    per_day = (
+        per_key_and_day.withColumn("is_new", F.col("series_id").isNotNull() & (arrival == 1))
         .groupBy("run_date")
         .agg(*[F.sum(name).alias(name) for name in counts], F.count_if("is_new").alias("new_rows"))
-        .select("run_date", *counts, F.sum("new_rows").over(Window.orderBy("run_date")).alias("fact_rows"))
-        .where(F.col("run_date").isNotNull())
     )
+    # The running total sees one row per calendar day.
+    fact_rows = F.sum("new_rows").over(Window.orderBy("run_date"))
+    return per_day.select("run_date", *counts, fact_rows.alias("fact_rows")).where(F.col("run_date").isNotNull())

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from bellwether.jobs import exports, ingest, load
 from bellwether.jobs.cycle import run_cycle
 from bellwether.jobs.dimension import merge_catalog
+from bellwether.jobs.flags import hold_decimal_slips
+from bellwether.plans.build import working_layers
 from bellwether.plans.models import DASHBOARD
-from bellwether.plans.queries import working_layers
 from bellwether.schemas import CAPTURE_KEY
 from bellwether.session import checkpoint, run_folder
-from bellwether.sources.documents import PAYLOAD, read_files
+from bellwether.sources.documents import PAYLOAD, loadable_documents, read_responses
 from bellwether.sources.landing import LandingFolder, landing_table, restore_landing
-from bellwether.sources.stored import DIM, FACT, QUALITY_LOG, stored_fact, working_warehouse
+from bellwether.sources.stored import DIM, FACT, QUALITY_LOG, stored_fact, working_site, working_warehouse
 from bellwether.sources.tables import read_table, read_tables
 from bellwether.sources.warehouse import Warehouse
 
@@ -24,12 +25,14 @@ def ingest_land_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the provider's responses, and list the payloads that the landing area then holds."""
     landing = LandingFolder(spark, run_folder(spark, "landing"))
     ingest.ingest(*read_tables(spark, data_dir, "fetch_responses", "series_catalog"), landing)
-    return read_files(landing.read()).where(F.col("kind") == PAYLOAD).select("object_key", *ingest.PAYLOAD_COLUMNS)
+    payloads = loadable_documents(landing.read()).where(F.col("kind") == PAYLOAD)
+    return payloads.select("object_key", *ingest.PAYLOAD_COLUMNS)
 
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each ingestion run's summary into its day's folder, and return the summaries."""
-    summaries = checkpoint(ingest.run_summaries(read_table(spark, data_dir, "fetch_responses")))
+    outcomes = read_responses(read_table(spark, data_dir, "fetch_responses"))
+    summaries = checkpoint(ingest.run_summaries(outcomes))
     LandingFolder(spark, run_folder(spark, "landing")).put(ingest.summary_files(summaries))
     return summaries
 
@@ -46,7 +49,7 @@ def latest_n_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load once for each landed day, from JSON files, and return the fact table."""
-    landing, warehouse = restore_landing(spark, data_dir), working_warehouse(spark, data_dir, "load", FACT)
+    landing, warehouse = working_site(spark, data_dir, FACT)
     for day in landing.days():
         load.load_day(warehouse, landing, day)
     return stored_fact(warehouse)
@@ -54,7 +57,7 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_load_quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every landed payload, append the scores to the quality log, and return the log."""
-    landing, warehouse = restore_landing(spark, data_dir), working_warehouse(spark, data_dir, "load", QUALITY_LOG)
+    landing, warehouse = working_site(spark, data_dir, QUALITY_LOG)
     transaction = warehouse.begin()
     transaction.append(QUALITY_LOG, load.quality_rows(load.deliveries(landing.read(landing.days()))))
     transaction.commit()
@@ -77,7 +80,10 @@ def daily_load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop in the middle of a day, restart from what is stored, and return the fact table."""
+    """A recovery drill: stop in the middle of a day, restart from what is stored, and return the fact table.
+
+    The stop comes at the worst moment: the day's rows are written, but not yet committed.
+    """
     landing, warehouse = landing_table(spark, data_dir), working_warehouse(spark, data_dir, "load", FACT)
     days = landing.days()
     halfway = len(days) // 2
@@ -110,6 +116,11 @@ def dim_series_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_catalog(warehouse, read_table(spark, data_dir, "series_catalog"))
 
 
+def flag_decimal_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stored values with a misplaced decimal point, flag them so that the models skip them, and list them."""
+    return hold_decimal_slips(working_warehouse(spark, data_dir, "flags", FACT))
+
+
 def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the landing area's JSON files into one flat table split by day."""
     landing = restore_landing(spark, data_dir)
@@ -118,7 +129,7 @@ def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into a clean and a quarantine table, and return every row's verdict."""
-    checked = exports.clean_feed(read_table(spark, data_dir, "raw_observations"), run_folder(spark, "checked"))
+    checked = exports.split_feed(read_table(spark, data_dir, "raw_observations"), run_folder(spark, "checked"))
     return checked.select(*CAPTURE_KEY, "obs_index", "observation_date", "value", "status")
 
 

@@ -1,12 +1,2 @@
-WITH writes AS (
-    SELECT *, lag(value) OVER in_turn AS replaced, lead(value) OVER in_turn IS NULL AS is_last
-    FROM ${landed_writes}
-    WINDOW in_turn AS (PARTITION BY series_id, observation_date ORDER BY object_key, obs_index)
-)
-SELECT series_id, observation_date, w.value, w.captured_date, w.captured_ts,
-       coalesce(coalesce(w.replaced, f.value) <> w.value, false) AS is_revised,
-       CASE WHEN f.captured_ts IS NULL THEN 'PASSED' ELSE f.quality_flag END AS quality_flag
-FROM writes w LEFT JOIN fact_observations f USING (series_id, observation_date)
-WHERE w.is_last
-UNION ALL
-SELECT f.* FROM fact_observations f ANTI JOIN writes USING (series_id, observation_date)
+WITH writes AS (SELECT *, (object_key, obs_index) AS turn FROM ${landed_writes})
+SELECT * FROM ${fact_after_writes}

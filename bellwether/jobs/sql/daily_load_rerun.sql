@@ -1,13 +1,8 @@
-WITH writes AS (
-    SELECT *, lag(value) OVER in_turn AS replaced, lead(value) OVER in_turn IS NULL AS is_last
-    FROM (SELECT *, 1 AS run FROM ${landed_writes}
-          UNION ALL SELECT *, 2 FROM ${landed_writes} WHERE folder_date = (SELECT max(folder_date) FROM ${landed_documents}))
-    WINDOW in_turn AS (PARTITION BY series_id, observation_date ORDER BY run, object_key, obs_index)
+WITH landed AS ${landed_writes}, runs AS (
+    SELECT *, 1 AS run FROM landed
+    UNION ALL
+    SELECT *, 2 FROM landed WHERE folder_date = (SELECT max(folder_date) FROM ${landed_documents})
+), writes AS (
+    SELECT *, (run, object_key, obs_index) AS turn FROM runs
 )
-SELECT series_id, observation_date, w.value, w.captured_date, w.captured_ts,
-       coalesce(coalesce(w.replaced, f.value) <> w.value, false) AS is_revised,
-       CASE WHEN f.captured_ts IS NULL THEN 'PASSED' ELSE f.quality_flag END AS quality_flag
-FROM writes w LEFT JOIN fact_observations f USING (series_id, observation_date)
-WHERE w.is_last
-UNION ALL
-SELECT f.* FROM fact_observations f ANTI JOIN writes USING (series_id, observation_date)
+SELECT * FROM ${fact_after_writes}

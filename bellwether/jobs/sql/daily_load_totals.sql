@@ -6,6 +6,7 @@ WITH writes AS ${landed_writes}, days AS (
     SELECT *, (SELECT count(*) FROM writes WHERE folder_date = run_date) AS total_inserted FROM days
 )
 SELECT run_date, payload_files, broken_files, total_inserted, listed - total_inserted AS total_skipped,
-       (SELECT count(*) FROM (SELECT series_id, observation_date FROM fact_observations
-                              UNION SELECT series_id, observation_date FROM writes WHERE folder_date <= run_date)) AS fact_rows
+       (SELECT count(*)
+        FROM (SELECT series_id, observation_date FROM fact_observations
+              UNION SELECT series_id, observation_date FROM writes WHERE folder_date <= run_date)) AS fact_rows
 FROM counted

@@ -1,20 +1,11 @@
 -- The fact table once the provider's responses are landed and loaded.
-WITH writes AS (
-    SELECT *, lag(value) OVER in_turn AS replaced, lead(value) OVER in_turn IS NULL AS is_last
-    FROM (SELECT *,
-                 CASE WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d') AND date_text NOT LIKE '0000%'
-                      THEN try_cast(date_text AS DATE) END AS observation_date,
-                 CASE WHEN regexp_full_match(value_text, '[ \t\n\v\f\r]*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity|nan))[ \t\n\v\f\r]*')
-                      THEN try_cast(regexp_replace(value_text, '[ \t\n\v\f\r]', '', 'g') AS DOUBLE) END AS value
-          FROM (SELECT *, unnest(observations).date AS date_text, unnest(observations).value AS value_text,
-                       generate_subscripts(observations, 1) AS place FROM ${ingest_land_payloads}))
+WITH entries AS (
+    SELECT *, unnest(observations).date AS date_text, unnest(observations).value AS value_text,
+           generate_subscripts(observations, 1) AS place
+    FROM ${ingest_land_payloads}
+), writes AS (
+    SELECT *, (captured_date, place) AS turn
+    FROM ${typed_entries}
     WHERE observation_date IS NOT NULL AND value IS NOT NULL
-    WINDOW in_turn AS (PARTITION BY series_id, observation_date ORDER BY captured_date, place)
 )
-SELECT series_id, observation_date, w.value, w.captured_date, w.captured_ts,
-       coalesce(coalesce(w.replaced, f.value) <> w.value, false) AS is_revised,
-       CASE WHEN f.captured_ts IS NULL THEN 'PASSED' ELSE f.quality_flag END AS quality_flag
-FROM writes w LEFT JOIN fact_observations f USING (series_id, observation_date)
-WHERE w.is_last
-UNION ALL
-SELECT f.* FROM fact_observations f ANTI JOIN writes USING (series_id, observation_date)
+SELECT * FROM ${fact_after_writes}

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellwether.learning.linear import clipped, fit_probability
@@ -13,6 +13,8 @@ from bellwether.schemas import FACT_KEY
 
 SCORE_FROM = date(2020, 1, 1)
 
+_RISE_SPANS = (1, 2, 3, 6, 12)
+
 
 def _score_later_rows(examples: DataFrame, features: list[str], label: str, score_from: date) -> DataFrame:
     is_early = F.col("observation_date") < score_from
@@ -25,39 +27,42 @@ def downturn_probabilities(fact: DataFrame, labels: DataFrame, score_from: date
 
     No feature looks ahead. Each is clipped, so that a misplaced decimal point can't dominate the fit.
     """
-    value = F.col("value")
-    features = {f"rise_{rows}": clipped(value - F.lag(value, rows).over(along_series()), rows**0.5) for rows in (1, 2, 3, 6, 12)}
-    features["gap_size"] = clipped(F.col("gap"), 3.0)
+
+    def rise(rows: int) -> Column:
+        return clipped(F.col("value") - F.lag("value", rows).over(along_series()), rows**0.5)
+
+    features = {f"rise_{rows}": rise(rows) for rows in _RISE_SPANS} | {"gap_size": clipped(F.col("gap"), 3.0)}
     rows = with_gap(with_downturn_flag(only_series(passed_rows(fact), labels), labels))
     return _score_later_rows(rows.withColumns(features), list(features), "in_downturn", score_from)
 
 
+def _neighbour(rows_back: int) -> Column:
+    """The value that many rows back or ahead. At a series' ends, a row further along the other side stands in."""
+    stand_in = -rows_back - (2 if rows_back > 0 else -2)
+    return F.coalesce(*[F.lag("value", rows).over(along_series()) for rows in (rows_back, stand_in)], "value")
+
+
 def fault_probabilities(fact: DataFrame, score_from: date = SCORE_FROM) -> DataFrame:
     """The probability that an analyst would flag a value FAILED, from how it stands out among its neighbours.
 
     The neighbours are taken whatever their flags, so a flag never leaks into another row's score.
     """
     value, usual, step = F.col("value"), F.col("usual"), F.col("usual_step")
-
-    def neighbour(offset: int):
-        # At either end of a series, a row further along the other side stands in.
-        stand_in = -offset - (2 if offset > 0 else -2)
-        return F.coalesce(*[F.lag(value, rows).over(along_series()) for rows in (offset, stand_in)], value)
-
-    around = {f"near_{place}": neighbour(offset) for place, offset in enumerate((1, -1, 2, -2))}
-    middle = (sum(map(F.col, around)) - F.greatest(*around) - F.least(*around)) / 2
+    around = {"before": _neighbour(1), "after": _neighbour(-1), "earlier": _neighbour(2), "later": _neighbour(-2)}
+    median = (sum(map(F.col, around)) - F.greatest(*around) - F.least(*around)) / 2
+    nearest = F.least(*[F.abs(value - F.col(name)) for name in around])
     decades = F.abs(F.log10(F.try_divide(F.abs(value) + step / 100, F.abs(usual) + step / 100)))
     features = {
         "decades_off": clipped(decades, 2.0),
         "near_one_decade": clipped(F.exp(-F.pow((decades - 1) / 0.2, 2)), 1.0),
         "steps_off": clipped(F.log1p(F.try_divide(F.abs(value - usual), step)), 6.0),
-        "spike": clipped(F.log1p(F.try_divide(F.least(*[F.abs(value - F.col(name)) for name in around]), step)), 6.0),
+        "spike": clipped(F.log1p(F.try_divide(nearest, step)), 6.0),
     }
     examples = (
         fact.where(value.isNotNull())
         .withColumns(around)
-        .withColumn("usual", middle)
-        .withColumn("usual_step", F.expm1(F.avg(F.log1p(F.abs(value - F.col("near_0")))).over(whole_series())))
+        .withColumn("usual", median)
+        .withColumn("usual_step", F.expm1(F.avg(F.log1p(F.abs(value - F.col("before")))).over(whole_series())))
         .where(F.col("quality_flag").isin(PASSED, FAILED))
         .withColumns(features | {"is_failed": F.col("quality_flag") == FAILED})
     )

@@ -40,6 +40,7 @@ def hodrick_prescott(values: np.ndarray, stiffness: float) -> np.ndarray:
     size = len(values)
     if size < 3:
         return values
+    # The matrix is symmetric with five diagonals. Two spare entries let the elimination run off the end.
     weights = np.full(size - 2, stiffness)
     diagonal = (1 + np.convolve(weights, [1, 4, 1])).tolist() + [0.0, 0.0]
     beside = np.convolve(weights, [-2, -2]).tolist() + [0.0, 0.0]
@@ -53,7 +54,8 @@ def hodrick_prescott(values: np.ndarray, stiffness: float) -> np.ndarray:
         solution[row + 1] -= near * solution[row]
         solution[row + 2] -= far * solution[row]
     for row in reversed(range(size)):
-        solution[row] = (solution[row] - beside[row] * solution[row + 1] - beyond[row] * solution[row + 2]) / diagonal[row]
+        known = beside[row] * solution[row + 1] + beyond[row] * solution[row + 2]
+        solution[row] = (solution[row] - known) / diagonal[row]
     return np.array(solution[:size])
 
 

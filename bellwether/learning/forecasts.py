@@ -12,6 +12,8 @@ from bellwether.schemas import FACT_KEY
 TEST_FROM = date(2024, 1, 1)
 
 _LAGS = (1, 2, 3)
+_POOLED_LAGS = (1, 2, 3, 4, 12, 13, 24, 36)
+_OWN_LAGS = (1, 2, 4, 12, 24)
 
 
 def _determinant(rows: list[list[Column]]) -> Column:
@@ -19,49 +21,56 @@ def _determinant(rows: list[list[Column]]) -> Column:
     return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
 
-def autoregressive_forecast(fact: DataFrame, steps: int = 3, min_rows: int = 36, ridge: float = 0.001) -> DataFrame:
-    """Fit a ridge AR(3) model to each series' centred changes and continue the series for `steps` rows.
+def _product_name(lag: int, other_lag: int) -> str:
+    return f"product_{min(lag, other_lag)}_{max(lag, other_lag)}"
 
-    The normal equations are sums per series, and Cramer's rule solves them, so no row leaves the JVM.
-    """
+
+def _lag_products(fact: DataFrame, min_rows: int) -> DataFrame:
+    """A row per series that can be fitted: its last values, and the sums of products of its lagged changes."""
     day, change = F.col("observation_date"), F.col("change")
     centred = (
         passed_rows(fact)
         .withColumn("change", F.col("value") - F.lag("value").over(along_series()))
         .withColumn("drift", F.avg(change).over(whole_series()))
-        .withColumn("c0", change - F.col("drift"))
-        .withColumns({f"c{lag}": F.lag("c0", lag).over(along_series()) for lag in _LAGS})
+        .withColumn("lag_0", change - F.col("drift"))
+        .withColumns({f"lag_{lag}": F.lag("lag_0", lag).over(along_series()) for lag in _LAGS})
     )
-    # Dividing by the total sum of squares keeps the determinants within range at any unit.
-    total = F.sum(F.col("c0") * F.col("c0"))
-    products = [
-        F.try_divide(F.sum(F.when(F.col("c3").isNotNull(), F.col(f"c{row}") * F.col(f"c{column}"))), total).alias(f"p{row}{column}")
-        for row in (0, *_LAGS)
-        for column in _LAGS
-        if row <= column
-    ]
-    sums = (
-        centred.groupBy("series_id")
-        .agg(
-            ((F.count("*") >= min_rows) & (F.min(change) < F.max(change))).alias("is_kept"),
-            F.max(day).alias("last_date"),
-            F.max("drift").alias("drift"),
-            *[F.max_by(name, day).alias(name) for name in ("value", "c0", "c1", "c2")],
-            *products,
-        )
-        .where("is_kept")
+
+    def product(lag: int, other_lag: int) -> Column:
+        has_all_lags = F.col(f"lag_{_LAGS[-1]}").isNotNull()
+        total = F.sum(F.when(has_all_lags, F.col(f"lag_{lag}") * F.col(f"lag_{other_lag}")))
+        # Dividing by the sum of all squares keeps the determinants within range at any unit.
+        return F.try_divide(total, F.sum(F.col("lag_0") * F.col("lag_0"))).alias(_product_name(lag, other_lag))
+
+    sums = centred.groupBy("series_id").agg(
+        ((F.count("*") >= min_rows) & (F.min(change) < F.max(change))).alias("is_kept"),
+        F.max(day).alias("last_date"),
+        *[F.max_by(name, day).alias(name) for name in ("value", "drift", "lag_0", "lag_1", "lag_2")],
+        *[product(lag, other_lag) for other_lag in _LAGS for lag in range(other_lag + 1)],
     )
-    normal = [[F.col(f"p{min(row, column)}{max(row, column)}") + ridge * (row == column) for column in _LAGS] for row in _LAGS]
-    target = [F.col(f"p0{lag}") for lag in _LAGS]
+    return sums.where("is_kept")
+
+
+def autoregressive_forecast(fact: DataFrame, steps: int = 3, min_rows: int = 36, ridge: float = 0.001) -> DataFrame:
+    """Fit a ridge AR(3) model to each series' centred changes and continue the series for `steps` rows.
+
+    The normal equations are sums per series, and Cramer's rule solves them, so no row leaves the JVM.
+    """
+    normal = [[F.col(_product_name(row, column)) + ridge * (row == column) for column in _LAGS] for row in _LAGS]
+    target = [F.col(_product_name(0, lag)) for lag in _LAGS]
     weights = {
         f"a{lag}": _determinant([*normal[: lag - 1], target, *normal[lag:]]) / _determinant(normal) for lag in _LAGS
     }
-    ahead, recent, level, forecasts = sums.withColumns(weights), ["c0", "c1", "c2"], F.col("value"), []
+    fitted = _lag_products(fact, min_rows).withColumns(weights)
+
+    recent, level, forecasts = ["lag_0", "lag_1", "lag_2"], F.col("value"), []
     for step in range(1, steps + 1):
-        ahead = ahead.withColumn(f"next{step}", sum(F.col(weight) * F.col(name) for weight, name in zip(weights, recent)))
-        recent, level = [f"next{step}", *recent[:2]], level + F.col("drift") + F.col(f"next{step}")
+        ahead = f"ahead_{step}"
+        fitted = fitted.withColumn(ahead, sum(F.col(weight) * F.col(name) for weight, name in zip(weights, recent)))
+        recent, level = [ahead, *recent[:-1]], level + F.col("drift") + F.col(ahead)
         forecasts.append(F.struct(F.lit(step).alias("step"), level.alias("forecast")))
-    return ahead.select("*", F.inline(F.array(*forecasts))).select("series_id", "step", "last_date", *weights, "forecast")
+    per_step = fitted.select("*", F.inline(F.array(*forecasts)))
+    return per_step.select("series_id", "step", "last_date", *weights, "forecast")
 
 
 def pooled_backtest(fact: DataFrame, test_from: date = TEST_FROM, min_rows: int = 24) -> DataFrame:
@@ -78,17 +87,16 @@ def pooled_backtest(fact: DataFrame, test_from: date = TEST_FROM, min_rows: int
         agreement = F.sum(move * F.col(lag)).over(so_far) / (F.sum(F.col(lag) * F.col(lag)).over(so_far) + 10)
         return F.coalesce(agreement, F.lit(0.0)) * F.col(lag)
 
-    lags = {f"lag_{rows}": F.lag(move, rows, 0.0).over(along_series()) for rows in (1, 2, 3, 4, 12, 13, 24, 36)}
-    own = {f"own_{rows}": trusted(f"lag_{rows}") for rows in (1, 2, 4, 12, 24)}
+    lags = {f"lag_{rows}": F.lag(move, rows, 0.0).over(along_series()) for rows in _POOLED_LAGS}
+    own = {f"own_{rows}": trusted(f"lag_{rows}") for rows in _OWN_LAGS}
+    of_series = {
+        "scale": F.avg(F.when(is_training, F.abs(change))).over(whole_series()),
+        "training_rows": F.count_if(is_training).over(whole_series()),
+    }
     rows = (
         passed_rows(fact)
         .withColumn("naive", F.lag("value").over(along_series()))
-        .withColumns(
-            {
-                "scale": F.avg(F.when(is_training, F.abs(change))).over(whole_series()),
-                "training_rows": F.count_if(is_training).over(whole_series()),
-            }
-        )
+        .withColumns(of_series)
         .where((F.col("training_rows") >= min_rows) & (F.col("scale") > 0) & F.col("naive").isNotNull())
         .withColumn("move", clipped(change / F.col("scale"), 3.0))
         .withColumns(lags)

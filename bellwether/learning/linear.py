@@ -1,30 +1,38 @@
 """Fit a linear model with MLlib and hand it back as a column expression, which scores inside generated code."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bellwether.session import checkpoint
+
 _RIDGE = 1e-4
 
 
 def clipped(number: Column, limit: float) -> Column:
     """`number` held within plus or minus `limit`; 0 where it is unknown."""
-    return F.greatest(F.least(F.coalesce(F.nanvl(number, F.lit(None)), F.lit(0.0)), F.lit(limit)), F.lit(-limit))
-
-
-def _linear_term(estimator, training: DataFrame, features: Sequence[str], label: Column) -> Column:
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
-    examples.persist()
-    try:
-        if examples.count() == 0:
-            return F.lit(0.0)
-        model = estimator.fit(examples)
-    finally:
-        examples.unpersist()
+    known = F.coalesce(F.nanvl(number, F.lit(None)), F.lit(0.0))
+    return F.greatest(F.least(known, F.lit(limit)), F.lit(-limit))
+
+
+def _linear_term(
+    estimator: Estimator,
+    training: DataFrame,
+    features: Sequence[str],
+    label: Column,
+    for_constant_label: Callable[[float, int], float],
+) -> Column:
+    """The fitted sum of features. If all labels are equal, it follows from that label and their number."""
+    examples = checkpoint(training.select(*features, label.cast("double").alias("label")))
+    lowest, highest, count = examples.agg(F.min("label"), F.max("label"), F.count("*")).first()
+    if lowest == highest:
+        return F.lit(for_constant_label(lowest or 0.0, count))
+    model = estimator.fit(examples.select(array_to_vector(F.array(*features)).alias("features"), "label"))
     # Rounding hides the last-digit noise that the order of partial sums leaves, so that reruns agree.
     terms = (F.col(name) * round(float(weight), 7) for name, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(round(model.intercept, 7)))
@@ -32,10 +40,16 @@ def _linear_term(estimator, training: DataFrame, features: Sequence[str], label:
 
 def fit_regression(training: DataFrame, features: Sequence[str], label: Column) -> Column:
     """The least-squares prediction of `label`; 0 if there is nothing to learn from."""
-    return _linear_term(LinearRegression(solver="normal", regParam=_RIDGE), training, features, label)
+    estimator = LinearRegression(solver="normal", regParam=_RIDGE)
+    return _linear_term(estimator, training, features, label, lambda only_label, _: only_label)
 
 
 def fit_probability(training: DataFrame, features: Sequence[str], label: Column) -> Column:
-    """The logistic probability of a boolean `label`; one half if there is nothing to learn from."""
-    estimator = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=40, tol=1e-5)
-    return 1 / (1 + F.exp(-_linear_term(estimator, training, features, label)))
+    """The logistic probability of a boolean `label`. With one class or none, it is Laplace's estimate."""
+
+    def log_odds(only_label: float, count: int) -> float:
+        return math.copysign(math.log(count + 1), only_label - 0.5)
+
+    # With this few features, Newton's method settles in a handful of passes where gradient steps take dozens.
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, maxIter=10, tol=1e-2)
+    return 1 / (1 + F.exp(-_linear_term(estimator, training, features, label, log_odds)))

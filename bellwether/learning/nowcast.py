@@ -6,20 +6,21 @@ is then replayed day by day: every arrival moves its quarter's factors, and with
 No series is ever paired with another, so the work grows with the number of series, not its square.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bellwether.functions.dates import month_number, month_number_of, month_start, utc_day
+from bellwether.functions.dates import month_number_of, quarter_number, quarter_start, utc_day
 from bellwether.learning.factors import leading_factors
 from bellwether.learning.linear import clipped
 from bellwether.operators.metadata import only_series, series_with_frequency
 from bellwether.operators.observations import usable
 from bellwether.operators.series import along_series, passed_rows, whole_series
 from bellwether.schemas import FACT_KEY
-from bellwether.session import checkpoint
+from bellwether.session import broadcast_if_small, checkpoint
 from bellwether.sources.tables import empty_frame
 
 SCHEMA = (
@@ -32,170 +33,219 @@ _CLIP = 3.0
 # In quarters of evidence: how firmly a quarterly series' response to each factor is pulled towards zero.
 _SHRINKAGE = 20.0
 
+# What turns a series' levels into standardised growth and back.
+_MOMENTS = ("series_id", "is_positive", "drift", "deviation")
 
-def _quarter(day: Column | str) -> Column:
-    return F.floor(month_number(day) / 3).cast("int")
+
+@dataclass(frozen=True)
+class _Replay:
+    """The days for which nowcasts are made: from the last load to the last arrival."""
+
+    first_day: date
+    last_day: date
+
+    @property
+    def first_quarter(self) -> int:
+        return month_number_of(self.first_day) // 3
+
+    def clamped(self, day: Column | str) -> Column:
+        return F.greatest(day, F.lit(self.first_day))
+
+    def carried_forward(self, rows: DataFrame, by_day: WindowSpec) -> DataFrame:
+        """Repeat each row for every `day` until the next row of its window."""
+        until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(self.last_day))
+        return rows.withColumn("until", until).withColumn("day", F.explode(F.sequence("day", "until"))).drop("until")
+
+
+@dataclass(frozen=True)
+class _PastFactors:
+    """`values` has a row for each of the training `quarters` and a column for each name in `strengths`."""
+
+    values: DataFrame
+    strengths: dict[str, float]
+    quarters: int
+
+    @staticmethod
+    def projection(name: str) -> Column:
+        return F.coalesce(F.sum(F.col("score") * F.col(name)), F.lit(0.0))
 
 
 def _growth(level: Column, before: Column) -> Column:
     return F.when(F.col("is_positive"), F.log(level) - F.log(before)).otherwise(level - before)
 
 
-def _known_values(fact: DataFrame, feed: DataFrame, first_day: date) -> DataFrame:
+def _score() -> Column:
+    standardised = F.try_divide(F.col("growth") - F.col("drift"), "deviation")
+    return F.when(F.col("growth").isNotNull(), clipped(standardised, _CLIP))
+
+
+def _known_values(fact: DataFrame, feed: DataFrame, replay: _Replay) -> DataFrame:
     """Each observation's value on the days when it changed, and the value `before`; stored rows come first."""
-    arrival = F.greatest(utc_day("landed_ts"), F.lit(first_day))
-    stored = passed_rows(fact).withColumn("day", F.date_sub(F.lit(first_day), 1))
-    key = Window.partitionBy(*FACT_KEY).orderBy("day")
+    stored = passed_rows(fact).withColumn("day", F.date_sub(F.lit(replay.first_day), 1))
+    # However often a date is captured, this window sees one row for each day of arrival.
+    by_day = Window.partitionBy(*FACT_KEY).orderBy("day")
     return (
         usable(feed)
-        .groupBy(*FACT_KEY, arrival.alias("day"))
+        .groupBy(*FACT_KEY, replay.clamped(utc_day("landed_ts")).alias("day"))
         .agg(F.max(F.struct("captured_ts", "obs_index", "value")).alias("reading"))
         .unionByName(stored, allowMissingColumns=True)
-        .withColumn("value", F.coalesce(F.max("reading").over(key)["value"], "value"))
-        .withColumn("before", F.lag("value").over(key))
+        .withColumn("value", F.coalesce(F.max("reading").over(by_day)["value"], "value"))
+        .withColumn("before", F.lag("value").over(by_day))
         .where(~F.col("value").eqNullSafe(F.col("before")))
-        .select("series_id", _quarter("observation_date").alias("quarter"), "day", "value", "before")
+        .select("series_id", quarter_number("observation_date").alias("quarter"), "day", "value", "before")
     )
 
 
 def _quarter_levels(values: DataFrame) -> DataFrame:
     """Each series' mean `level` per quarter, on every day that changed it."""
     so_far = Window.partitionBy("series_id", "quarter").orderBy("day")
+    level = F.sum("added").over(so_far) / F.sum("new_dates").over(so_far)
     return (
         values.groupBy("series_id", "quarter", "day")
         .agg(
             F.sum(F.col("value") - F.coalesce("before", F.lit(0.0))).alias("added"),
             F.count_if(F.col("before").isNull()).alias("new_dates"),
         )
-        .select("series_id", "quarter", "day", (F.sum("added").over(so_far) / F.sum("new_dates").over(so_far)).alias("level"))
+        .select("series_id", "quarter", "day", level.alias("level"))
     )
 
 
-def _training_scores(history: DataFrame) -> DataFrame:
-    """Standardised growth per series and quarter, beside the series' `drift` and `deviation`."""
+def _training_scores(levels: DataFrame, replay: _Replay) -> DataFrame:
+    """Standardised growth in the stored, finished quarters, beside the series' `drift` and `deviation`."""
     series, by_quarter, growth = whole_series(), along_series("quarter"), F.col("growth")
     follows = F.lag("quarter").over(by_quarter) == F.col("quarter") - 1
     # The median and its typical distance ignore the odd misplaced decimal point.
     return (
-        history.withColumn("is_positive", F.min("level").over(series) > 0)
+        levels.where((F.col("day") < replay.first_day) & (F.col("quarter") < replay.first_quarter))
+        .withColumn("is_positive", F.min("level").over(series) > 0)
         .withColumn("growth", F.when(follows, _growth(F.col("level"), F.lag("level").over(by_quarter))))
         .where(growth.isNotNull())
-        .withColumn("drift", F.median(growth).over(series))
+        .withColumns({"drift": F.median(growth).over(series), "quarters": F.count("*").over(series)})
         .withColumn("deviation", F.percentile(F.abs(growth - F.col("drift")), 0.68).over(series))
-        .withColumn("quarters", F.count("*").over(series))
         .where((F.col("quarters") >= _MIN_QUARTERS) & (F.col("deviation") > 0))
-        .withColumn("score", clipped((growth - F.col("drift")) / F.col("deviation"), _CLIP))
+        .select(*_MOMENTS, "quarter", _score().alias("score"))
     )
 
 
-def _daily_factors(levels: DataFrame, loadings: DataFrame, names: list[str], first_day: date, last_day: date) -> DataFrame:
+def _past_factors(indicators: DataFrame, count: int) -> _PastFactors:
+    found = leading_factors(indicators.select("series_id", F.col("quarter").alias("period"), "score"), count)
+    strengths = {f"factor_{place}": strength for place, strength in enumerate(found.strengths) if strength > 1e-9}
+    values = pa.table({"quarter": found.periods} | dict(zip(strengths, found.directions.T)))
+    return _PastFactors(indicators.sparkSession.createDataFrame(values), strengths, len(found.periods))
+
+
+def _loadings(indicators: DataFrame, past: _PastFactors) -> DataFrame:
+    """The weight of each indicator's score in each factor."""
+    weights = [(past.projection(name) / strength).alias(name) for name, strength in past.strengths.items()]
+    return indicators.join(past.values, "quarter").groupBy(*_MOMENTS).agg(F.count("*").alias("quarters"), *weights)
+
+
+def _bridges(targets: DataFrame, past: _PastFactors) -> DataFrame:
+    """Each quarterly series' response `on_` each factor, and the variance that they leave `unexplained`."""
+    # The factors are orthogonal, so each response can be estimated on its own.
+    responses = {
+        name: past.projection(name) / (F.coalesce(F.sum(F.col(name) ** 2), F.lit(0.0)) + _SHRINKAGE / past.quarters)
+        for name in past.strengths
+    }
+    explained = sum((response * past.projection(name) for name, response in responses.items()), F.lit(0.0))
+    unexplained = F.greatest((F.sum(F.col("score") ** 2) - explained) / F.count("*"), F.lit(0.0))
+    return (
+        targets.join(past.values, "quarter", "left")
+        .groupBy(*_MOMENTS)
+        .agg(unexplained.alias("unexplained"), *[response.alias(f"on_{name}") for name, response in responses.items()])
+    )
+
+
+def _daily_factors(levels: DataFrame, loadings: DataFrame, names: list[str], replay: _Replay) -> DataFrame:
     """Every factor per quarter and day, from what was known that day. Indicators not yet in count as average."""
+    # A level enters the growth of its own quarter and, as the base, that of the next.
     roles = F.posexplode(F.array(F.col("quarter"), F.col("quarter") + 1)).alias("is_base", "target")
     known = Window.partitionBy("series_id", "target").orderBy("day")
     latest = [F.max_by("level", F.when(F.col("is_base") == role, F.col("day"))).over(known) for role in (0, 1)]
     score, earlier = F.col("score"), F.lag("score").over(known)
+    changes = {
+        "move": F.coalesce(score, F.lit(0.0)) - F.coalesce(earlier, F.lit(0.0)),
+        "joined": score.isNotNull().cast("int") - earlier.isNotNull().cast("int"),
+    }
+    factor_moves = [F.sum(F.col("move") * F.col(name)).alias(name) for name in names]
     moves = (
         levels.select("*", roles)
         .join(loadings, "series_id")
         .withColumn("growth", _growth(*latest))
-        .withColumn("score", F.when(F.col("growth").isNotNull(), clipped((F.col("growth") - F.col("drift")) / F.col("deviation"), _CLIP)))
-        .withColumn("move", F.coalesce(score, F.lit(0.0)) - F.coalesce(earlier, F.lit(0.0)))
-        .withColumn("joined", score.isNotNull().cast("int") - earlier.isNotNull().cast("int"))
-        .groupBy(F.col("target").alias("quarter"), F.greatest("day", F.lit(first_day)).alias("day"))
-        .agg(F.sum("joined").alias("indicators_reporting"), *[F.sum(F.col("move") * F.col(name)).alias(name) for name in names])
+        .withColumn("score", _score())
+        .withColumns(changes)
+        .groupBy(F.col("target").alias("quarter"), replay.clamped("day").alias("day"))
+        .agg(F.sum("joined").alias("indicators_reporting"), *factor_moves)
     )
     by_day = Window.partitionBy("quarter").orderBy("day")
-    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last_day))
     totals = {name: F.sum(name).over(by_day) for name in ("indicators_reporting", *names)}
-    return moves.withColumns(totals | {"until": until}).withColumn("day", F.explode(F.sequence("day", "until"))).drop("until")
+    return replay.carried_forward(moves.withColumns(totals), by_day)
 
 
-def _open_quarters(levels: DataFrame, first_day: date, last_day: date, max_quarters: int) -> DataFrame:
+def _open_quarters(levels: DataFrame, replay: _Replay, max_quarters: int) -> DataFrame:
     """Per series and day, the quarters after its `last` published one up to that day's own."""
-    by_day = along_series("day")
-    newest = F.max(F.struct("quarter", "changed", "level"))
-    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last_day))
-    behind = _quarter("day") - F.col("last.quarter")
-    return (
-        levels.withColumns({"changed": F.col("day"), "day": F.greatest("day", F.lit(first_day))})
+    by_day, own_quarter, last_quarter = along_series("day"), quarter_number("day"), F.col("last.quarter")
+    published = (
+        levels.withColumns({"changed": F.col("day"), "day": replay.clamped("day")})
         .groupBy("series_id", "day")
-        .agg(newest.alias("last"))
-        .withColumns({"last": F.max("last").over(by_day), "until": until})
-        .withColumn("day", F.explode(F.sequence("day", "until")))
-        .where(behind.between(1, max_quarters))
-        .select("series_id", "day", "last", F.explode(F.sequence(F.col("last.quarter") + 1, _quarter("day"))).alias("quarter"))
+        .agg(F.max(F.struct("quarter", "changed", "level")).alias("last"))
+        .withColumn("last", F.max("last").over(by_day))
     )
-
-
-def nowcasts(fact: DataFrame, feed: DataFrame, dim: DataFrame, factors: int = 6, max_quarters: int = 4) -> DataFrame:
-    """Each quarterly series' unpublished quarters, estimated afresh for every day from the last load on.
-
-    A day's rows use only the captures that had landed by its end. A series that is more than
-    `max_quarters` behind counts as discontinued, and one with under two years of history as unknown.
-    """
-    spark = fact.sparkSession
-    stamps = fact.select(F.col("captured_date").alias("stored")).unionByName(
-        feed.select(utc_day("landed_ts").alias("landed")), allowMissingColumns=True
+    return (
+        replay.carried_forward(published, by_day)
+        .where((own_quarter - last_quarter).between(1, max_quarters))
+        .select("series_id", "day", "last", F.explode(F.sequence(last_quarter + 1, own_quarter)).alias("quarter"))
     )
-    first_day, last_day = stamps.agg(F.max("stored"), F.greatest(F.max("stored"), F.max("landed"))).first()
-    if first_day is None:
-        return empty_frame(spark, SCHEMA)
-    first_open = month_number_of(first_day) // 3
-    recent = F.col("quarter") >= first_open - _TRAINING_QUARTERS
-    levels = checkpoint(_quarter_levels(_known_values(fact, feed, first_day).where(recent)))
-    scores = checkpoint(_training_scores(levels.where((F.col("day") < first_day) & (F.col("quarter") < first_open))))
 
-    targets = series_with_frequency(dim, "quarterly")
-    indicators = only_series(scores, series_with_frequency(dim, "daily", "weekly", "monthly")).join(targets, "series_id", "left_anti")
-    found = leading_factors(indicators.select("series_id", F.col("quarter").alias("period"), "score"), factors)
-    strengths = {f"factor_{place}": strength for place, strength in enumerate(found.strengths) if strength > 1e-9}
-    # One row per training quarter.
-    past = F.broadcast(spark.createDataFrame(pa.table({"quarter": found.periods} | dict(zip(strengths, found.directions.T)))))
-    moments = ("series_id", "is_positive", "drift", "deviation")
-    projections = {name: F.coalesce(F.sum(F.col("score") * F.col(name)), F.lit(0.0)) for name in strengths}
-    loadings = (
-        indicators.join(past, "quarter")
-        .groupBy(*moments)
-        .agg(F.count("*").alias("quarters"), *[(projections[name] / strength).alias(name) for name, strength in strengths.items()])
-    )
-    # The factors are orthogonal, so each response can be estimated on its own.
-    responses = {
-        name: projections[name] / (F.coalesce(F.sum(F.col(name) ** 2), F.lit(0.0)) + _SHRINKAGE / len(found.periods))
-        for name in strengths
-    }
-    explained = sum((responses[name] * projections[name] for name in strengths), F.lit(0.0))
-    bridges = (
-        only_series(scores, targets)
-        .join(past, "quarter", "left")
-        .groupBy(*moments)
-        .agg(
-            F.greatest((F.sum(F.col("score") ** 2) - explained) / F.count("*"), F.lit(0.0)).alias("unexplained"),
-            *[response.alias(f"on_{name}") for name, response in responses.items()],
-        )
-    )
 
-    # At most `max_quarters` plus the feed's own quarters for each calendar day.
-    current = levels.where(F.col("quarter") >= first_open - max_quarters)
-    daily = F.broadcast(_daily_factors(current, loadings, list(strengths), first_day, last_day))
-    surprise = sum((F.col(f"on_{name}") * F.coalesce(name, F.lit(0.0)) for name in strengths), F.lit(0.0))
-    growth = F.sum(F.col("drift") + F.col("deviation") * surprise).over(Window.partitionBy("series_id", "day").orderBy("quarter"))
+def _estimates(quarters: DataFrame, names: list[str]) -> DataFrame:
+    """Grow each last published value through the open `quarters`, which have their bridge and factors."""
     last, is_positive = F.col("last.level"), F.col("is_positive")
+    surprise = sum((F.col(f"on_{name}") * F.coalesce(name, F.lit(0.0)) for name in names), F.lit(0.0))
+    so_far = Window.partitionBy("series_id", "day").orderBy("quarter")
     error = F.col("deviation") * F.sqrt(F.col("unexplained") * (F.col("quarter") - F.col("last.quarter")))
     return (
-        _open_quarters(only_series(current, targets), first_day, last_day, max_quarters)
-        .join(bridges, "series_id")
-        .join(daily, ["quarter", "day"], "left")
-        .withColumn("growth", growth)
+        quarters.withColumn("growth", F.sum(F.col("drift") + F.col("deviation") * surprise).over(so_far))
         .withColumn("nowcast", F.when(is_positive, last * F.exp("growth")).otherwise(last + F.col("growth")))
         .select(
             "series_id",
             F.col("day").alias("as_of_date"),
-            month_start(F.col("quarter") * 3).alias("quarter_start"),
-            (F.col("quarter") == _quarter("day")).alias("is_current_quarter"),
-            month_start(F.col("last.quarter") * 3).alias("last_published"),
+            quarter_start(F.col("quarter")).alias("quarter_start"),
+            (F.col("quarter") == quarter_number("day")).alias("is_current_quarter"),
+            quarter_start(F.col("last.quarter")).alias("last_published"),
             last.alias("last_value"),
             "nowcast",
             F.when(is_positive, error * F.abs("nowcast")).otherwise(error).alias("standard_error"),
             F.coalesce("indicators_reporting", F.lit(0)).alias("indicators_reporting"),
         )
     )
+
+
+def nowcasts(fact: DataFrame, feed: DataFrame, dim: DataFrame, factors: int = 6, max_quarters: int = 4) -> DataFrame:
+    """Each quarterly series' unpublished quarters, estimated afresh for every day from the last load on.
+
+    A day's rows use only the captures that had landed by its end. A series that is more than
+    `max_quarters` behind counts as discontinued, and one with under two years of history as unknown.
+    """
+    loads, arrivals = fact.select("captured_date"), feed.select(utc_day("landed_ts").alias("landed_date"))
+    span = (F.max("captured_date"), F.greatest(F.max("captured_date"), F.max("landed_date")))
+    replay = _Replay(*loads.unionByName(arrivals, allowMissingColumns=True).agg(*span).first())
+    if replay.first_day is None:
+        return empty_frame(fact.sparkSession, SCHEMA)
+
+    quarters_back = replay.first_quarter - F.col("quarter")
+    levels = checkpoint(_quarter_levels(_known_values(fact, feed, replay).where(quarters_back <= _TRAINING_QUARTERS)))
+    scores = checkpoint(_training_scores(levels, replay))
+    targets = series_with_frequency(dim, "quarterly")
+    faster = series_with_frequency(dim, "daily", "weekly", "monthly").join(targets, "series_id", "left_anti")
+    indicators = only_series(scores, faster)
+    past = _past_factors(indicators, factors)
+
+    current, names = levels.where(quarters_back <= max_quarters), list(past.strengths)
+    daily_factors = broadcast_if_small(_daily_factors(current, _loadings(indicators, past), names, replay))
+    quarters = (
+        _open_quarters(only_series(current, targets), replay, max_quarters)
+        .join(_bridges(only_series(scores, targets), past), "series_id")
+        .join(daily_factors, ["quarter", "day"], "left")
+    )
+    return _estimates(quarters, names)

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bellwether.learning import breaks, classifiers, factors, filters, forecasts, nowcast, seasonal, similarity, switching
+from bellwether.learning import (
+    breaks,
+    classifiers,
+    factors,
+    filters,
+    forecasts,
+    nowcast,
+    seasonal,
+    similarity,
+    switching,
+)
 from bellwether.sources.tables import read_table, read_tables
 
 FACT, DIM = "fact_observations", "dim_series"

@@ -18,9 +18,12 @@ from bellwether.operators.series import last_in_month, passed_rows, per_series
 CONFIDENCE_LEVELS = (80, 95)
 
 _LEVEL_GAINS = (0.1, 0.3, 0.5, 0.7, 0.85, 1.0)
-# Gain and damping of the trend, and gain of the seasons; None leaves the component out.
-_TRENDS = (None, (0.02, 0.99), (0.15, 0.9), (0.4, 0.8))
-_SEASONS = (None, 0.0, 0.1)
+# Whether there is a trend, its gain and its damping.
+_TRENDS = ((False, 0.0, 0.0), (True, 0.02, 0.99), (True, 0.15, 0.9), (True, 0.4, 0.8))
+# Whether there are seasons, and their gain.
+_SEASONS = ((False, 0.0), (True, 0.0), (True, 0.1))
+_MODEL_FIELDS = "is_log, level_gain, has_trend, slope_gain, damping, has_season, season_gain"
+
 _SPIKE_STEPS = 8.0
 
 
@@ -45,81 +48,96 @@ def _seasonal_shape(values: np.ndarray, period: int) -> np.ndarray:
     return shape - shape.mean()
 
 
-def choose_and_forecast(values: np.ndarray, period: int) -> dict:
-    """Forecast the `period` steps after `values`, which are evenly spaced and NaN where unknown."""
-    values = _without_spikes(values)
-    known = np.isfinite(values)
-    count = known.sum()
-    scales = [values, np.log(values)] if values[known].min() > 0 else [values]
-    trends = _TRENDS if count >= 10 else _TRENDS[:1]
-    seasons = _SEASONS if period > 1 and count >= 3 * period else _SEASONS[:1]
-    grid = list(product(range(len(scales)), _LEVEL_GAINS, trends, seasons))
-    is_log, alpha, beta, phi, gamma, has_trend, has_season = (
-        np.array(column)
-        for column in zip(*[(log, a, *(t or (0.0, 0.0)), s or 0.0, t is not None, s is not None) for log, a, t, s in grid])
-    )
+def _candidates(known_values: np.ndarray, period: int) -> np.recarray:
+    """The models that a series has enough values for."""
+    logs = (0, 1) if known_values.min() > 0 else (0,)
+    trends = _TRENDS if len(known_values) >= 10 else _TRENDS[:1]
+    seasons = _SEASONS if period > 1 and len(known_values) >= 3 * period else _SEASONS[:1]
+    grid = [(log, gain, *trend, *season) for log, gain, trend, season in product(logs, _LEVEL_GAINS, trends, seasons)]
+    return np.rec.fromrecords(grid, names=_MODEL_FIELDS)
+
 
+def _run_all(values: np.ndarray, models: np.recarray, period: int) -> tuple[np.ndarray, ...]:
+    """Every model's final level, slope and seasons, and its one-step errors; a column per model."""
+    is_log, level_gain, _, slope_gain, damping, has_season, season_gain = (models[name] for name in models.dtype.names)
+    scales = [values, np.log(values)] if is_log.any() else [values]
     series = np.stack(scales, axis=1)[:, is_log]
     season = np.stack([_seasonal_shape(scale, period) for scale in scales], axis=1)[:, is_log] * has_season
-    level, slope, errors = series[0] - season[0], np.zeros(len(grid)), np.zeros(series.shape)
-    for time in range(1, len(series)):
-        slope *= phi
+    level, slope, errors = series[0] - season[0], np.zeros(len(models)), []
+    for time, is_known in enumerate(np.isfinite(values[1:]), start=1):
+        slope *= damping
         level += slope
-        if known[time]:
-            error = errors[time] = series[time] - level - season[time % period]
-            level += alpha * error
-            slope += beta * error
-            season[time % period] += gamma * error
+        if is_known:
+            error = series[time] - level - season[time % period]
+            level += level_gain * error
+            slope += slope_gain * error
+            season[time % period] += season_gain * error
+            errors.append(error)
+    return level, slope, season, np.array(errors or [np.zeros(len(models))])
+
+
+def _describe(model: np.record) -> str:
+    parts = ["level", *["trend"] * int(model.has_trend), *["season"] * int(model.has_season)]
+    return "+".join(parts) + (" (log)" if model.is_log else "")
+
+
+def choose_and_forecast(values: np.ndarray, period: int) -> dict:
+    """Forecast the `period` steps after `values`, which are evenly spaced and NaN where unknown."""
+    values = _without_spikes(values)
+    known = values[np.isfinite(values)]
+    models, count = _candidates(known, period), len(known)
+    level, slope, season, errors = _run_all(values, models, period)
 
     # One-off level jumps are capped, so that they neither choose the model nor set the intervals.
-    sizes = np.abs(errors[known][1:]) if count > 1 else np.zeros((1, len(grid)))
+    sizes = np.abs(errors)
     variance = np.mean(np.minimum(sizes, 4 * np.quantile(sizes, 0.9, axis=0)) ** 2, axis=0)
-    parameters = 2 + 2 * has_trend + period * has_season
-    jacobian = 2 * is_log * scales[-1][known][1:].sum()
-    criterion = (count - 1) * np.log(variance + 1e-300) + jacobian + 2 * parameters * count / np.maximum(count - parameters - 1, 1)
-    best = criterion.argmin()
-
-    horizon = np.arange(1, period + 1)
-    damped = np.cumsum(phi[best] ** horizon)
-    path = level[best] + damped * slope[best] + season[(len(series) - 1 + horizon) % period, best]
-    echoes = np.concatenate([[1.0], (alpha[best] + beta[best] * damped[:-1]) ** 2])
+    parameters = 2 + 2 * models.has_trend + period * models.has_season
+    penalty = 2 * parameters * count / np.maximum(count - parameters - 1, 1)
+    change_of_scale = 2 * models.is_log * np.log(known[1:]).sum() if models.is_log.any() else 0.0
+    best = np.argmin((count - 1) * np.log(variance + 1e-300) + change_of_scale + penalty)
+
+    model, horizon = models[best], np.arange(1, period + 1)
+    damped = np.cumsum(model.damping**horizon)
+    path = level[best] + damped * slope[best] + season[(len(values) - 1 + horizon) % period, best]
+    echoes = np.concatenate([[1.0], (model.level_gain + model.slope_gain * damped[:-1]) ** 2])
     deviation = np.sqrt(variance[best] * np.cumsum(echoes) * count / max(count - parameters[best], 1))
-    restore = np.exp if is_log[best] else np.asarray
-    name = "level" + "+trend" * int(has_trend[best]) + "+season" * int(has_season[best]) + " (log)" * int(is_log[best])
-    result = {"horizon": horizon, "model": [name] * period, "forecast": restore(path)}
+    restore = np.exp if model.is_log else np.asarray
+    result = {"horizon": horizon, "model": [_describe(model)] * period, "forecast": restore(path)}
     for percent in CONFIDENCE_LEVELS:
         margin = NormalDist().inv_cdf(0.5 + percent / 200) * deviation
-        for side, bound in (("lower", path - margin), ("upper", path + margin)):
-            result[f"{side}_{percent}"] = np.ma.masked_array(restore(bound), mask=count < 3)
+        result[f"lower_{percent}"] = np.ma.masked_array(restore(path - margin), mask=count < 3)
+        result[f"upper_{percent}"] = np.ma.masked_array(restore(path + margin), mask=count < 3)
     return result
 
 
+def _forecast_series(month: np.ndarray, value: np.ndarray, listed_step: np.ndarray) -> dict:
+    month, value = month[np.isfinite(value)], value[np.isfinite(value)]
+    if len(month) == 0:
+        return {}
+    spacing = np.median(np.diff(month)) if len(month) > 2 else listed_step[0]
+    step = max(months for months in (1, 3, 12) if months <= spacing)
+    places = month // step - month[0] // step
+    calendar = np.full(places[-1] + 1, np.nan)
+    calendar[places] = value
+    result = choose_and_forecast(calendar, 12 // step)
+    return result | {"month": (month[-1] // step + result["horizon"]) * step, "step_months": [step] * (12 // step)}
+
+
 def seasonal_forecasts(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """A year of forecasts with prediction intervals for every series, in monthly, quarterly or yearly steps.
 
     Daily and weekly series are forecast at month ends. The step follows from a series' own dates, since
     the listed frequency may be wrong; that decides only for series too short to tell, which get no intervals.
     """
-
-    def forecast(month, value, listed_step):
-        month, value = month[np.isfinite(value)], value[np.isfinite(value)]
-        if len(month) == 0:
-            return {}
-        spacing = np.median(np.diff(month)) if len(month) > 2 else listed_step[0]
-        step = 12 if spacing >= 12 else 3 if spacing >= 3 else 1
-        places = month // step - month[0] // step
-        calendar = np.full(places[-1] + 1, np.nan)
-        calendar[places] = value
-        result = choose_and_forecast(calendar, 12 // step)
-        return result | {"month": (month[-1] // step + result["horizon"]) * step, "step_months": [step] * (12 // step)}
-
-    listed = series_with_frequency(dim, "quarterly").withColumn("listed_step", F.lit(3))
-    listed = listed.unionByName(series_with_frequency(dim, "annual").withColumn("listed_step", F.lit(12)))
+    quarterly = series_with_frequency(dim, "quarterly").withColumn("step", F.lit(3))
+    annual = series_with_frequency(dim, "annual").withColumn("step", F.lit(12))
+    listed = quarterly.unionByName(annual).groupBy("series_id").agg(F.min("step").alias("step"))
     months = (
         last_in_month(passed_rows(fact))
-        .join(listed.groupBy("series_id").agg(F.min("listed_step").alias("listed_step")), "series_id", "left")
-        .select("series_id", "month", "value", F.coalesce("listed_step", F.lit(1)).alias("listed_step"))
+        .join(listed, "series_id", "left")
+        .select("series_id", "month", "value", F.coalesce("step", F.lit(1)).alias("listed_step"))
     )
-    bounds = "".join(f", lower_{percent} double, upper_{percent} double" for percent in CONFIDENCE_LEVELS)
-    forecasts = per_series(months, "month", forecast, f"month int, horizon int, step_months int, model string, forecast double{bounds}")
+    bounds = ", ".join(f"lower_{percent} double, upper_{percent} double" for percent in CONFIDENCE_LEVELS)
+    schema = f"month int, horizon int, step_months int, model string, forecast double, {bounds}"
+    forecasts = per_series(months, "month", _forecast_series, schema)
     return forecasts.withColumn("month", month_start(F.col("month"))).withColumnRenamed("month", "period_start")

@@ -21,7 +21,7 @@ from bellwether.operators.components import least_connected
 from bellwether.operators.hot_keys import with_group_totals
 from bellwether.operators.series import monthly_changes, passed_rows, with_change_moments
 from bellwether.operators.tiles import TILE_ROWS, Matches, as_matrix, match_in_cells
-from bellwether.session import checkpoint
+from bellwether.session import broadcast_if_small, checkpoint
 from bellwether.sources.tables import empty_frame
 
 FIRST_MONTH, LAST_MONTH = date(2020, 1, 1), date(2024, 12, 1)
@@ -108,10 +108,12 @@ def _with_pivot_cells(vectors: DataFrame, pivots: np.ndarray, threshold: float)
             cells = _as_lists(np.nonzero(visits)[1], visits.sum(axis=1))
             yield batch.append_column("home", pa.array(home)).append_column("cells", cells)
 
-    return vectors.mapInArrow(place, "series_id string, vector array<double>, copies long, home long, cells array<long>")
+    schema = "series_id string, vector array<double>, copies long, home long, cells array<long>"
+    return vectors.mapInArrow(place, schema)
 
 
 def _least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of `size` rows, the least row that the links from `left` to `right` connect it to."""
     least = np.arange(size)
     while not np.array_equal(least[left], least[right]):
         np.minimum.at(least, np.maximum(least[left], least[right]), np.minimum(least[left], least[right]))
@@ -134,8 +136,25 @@ def _summarise_links(found: Matches) -> pa.Table:
     links = np.bincount(probe, copies[member], rows.num_rows) + np.bincount(member, copies[probe], rows.num_rows)
     linked = np.flatnonzero(links)
     reached = _least_reachable(rows.num_rows, probe, member)[linked]
-    ids = rows["series_id"]
-    return pa.table({"series_id": ids.take(linked), "reaches": ids.take(reached), "links": links[linked].astype(np.int64)})
+    ids, counts = rows["series_id"], links[linked].astype(np.int64)
+    return pa.table({"series_id": ids.take(linked), "reaches": ids.take(reached), "links": counts})
+
+
+def _links_and_roots(originals: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Each linked vector's number of `links`, copies counted, and its group's `root` unless it is that root."""
+    wanted = min(max(originals.count() // (4 * tile_rows), _MIN_PIVOTS), _MAX_PIVOTS)
+    # Any pivots give the same result; these only decide how the work is divided.
+    pivots = originals.orderBy(F.xxhash64("series_id"), "series_id").limit(wanted).toArrow()["vector"]
+    if len(pivots) == 0:
+        return empty_frame(originals.sparkSession, "series_id string, links long, root string")
+
+    placed = checkpoint(_with_pivot_cells(originals, as_matrix(pivots), threshold))
+    visits = placed.select("series_id", "home", F.explode("cells").alias("cell"))
+    placements = visits.select("series_id", "cell", (F.col("cell") == F.col("home")).alias("is_member"))
+    schema = "series_id string, reaches string, links long"
+    forest = checkpoint(match_in_cells(placed, placements, threshold, _summarise_links, schema, tile_rows))
+    roots = least_connected(forest.select("series_id", "reaches")).toDF("series_id", "root")
+    return forest.groupBy("series_id").agg(F.sum("links").alias("links")).join(roots, "series_id", "left")
 
 
 def lockstep_groups(vectors: DataFrame, threshold: float = LOCKSTEP, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -150,23 +169,11 @@ def lockstep_groups(vectors: DataFrame, threshold: float = LOCKSTEP, tile_rows:
         with_group_totals(digests, ["digest"], "series_id", original=(F.min, "series_id"), copies=(F.sum, F.lit(1)))
     )
     originals = series.where(F.col("series_id") == F.col("original")).select("series_id", "vector", "copies")
-    wanted = min(max(originals.count() // (4 * tile_rows), _MIN_PIVOTS), _MAX_PIVOTS)
-    pivots = originals.orderBy(F.xxhash64("series_id"), "series_id").limit(wanted).toArrow()["vector"]
-    if len(pivots) == 0:
-        return empty_frame(vectors.sparkSession, "series_id string, group_id string, group_size long, n_links long")
-
-    placed = checkpoint(_with_pivot_cells(originals, as_matrix(pivots), threshold))
-    placements = placed.select("series_id", "home", F.explode("cells").alias("cell"))
-    placements = placements.select("series_id", "cell", (F.col("cell") == F.col("home")).alias("is_member"))
-    schema = "series_id string, reaches string, links long"
-    forest = checkpoint(match_in_cells(placed, placements, threshold, _summarise_links, schema, tile_rows))
-    roots = least_connected(forest.select("series_id", "reaches")).toDF("series_id", "root")
-    links = forest.groupBy("series_id").agg(F.sum("links").alias("links"))
+    linked = _links_and_roots(originals, threshold, tile_rows)
 
     # Only originals have links and roots. Their copies take these over as group totals.
-    known = series.select("series_id", "original", "copies").join(links.join(roots, "series_id", "left"), "series_id", "left")
     shared = with_group_totals(
-        known,
+        series.select("series_id", "original", "copies").join(linked, "series_id", "left"),
         ["original"],
         "series_id",
         group_id=(F.min, F.coalesce("root", "original")),
@@ -184,10 +191,14 @@ def families(vectors: DataFrame, count: int = 8) -> DataFrame:
     if size == 0:
         return empty_frame(vectors.sparkSession, "series_id string, cluster int, distance double")
     # A layout that depends on the data alone makes the seeded start, and so the grouping, repeatable.
-    points = vectors.repartition(math.ceil(size / _CLUSTERING_ROWS_PER_TASK), "series_id").sortWithinPartitions("series_id")
-    points = points.withColumn("features", array_to_vector(F.col("vector")))
+    points = (
+        vectors.repartition(math.ceil(size / _CLUSTERING_ROWS_PER_TASK), "series_id")
+        .sortWithinPartitions("series_id")
+        .withColumn("features", array_to_vector(F.col("vector")))
+    )
     assigned = KMeans(k=count, seed=_SEED, maxIter=100, predictionCol="cluster").fit(points).transform(points)
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     squares = F.zip_with("vector", "mean", lambda entry, mean: (entry - mean) * (entry - mean))
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    return assigned.join(F.broadcast(means), "cluster").select("series_id", "cluster", distance.alias("distance"))
+    with_means = assigned.join(broadcast_if_small(means), "cluster")
+    return with_means.select("series_id", "cluster", distance.alias("distance"))

@@ -1,7 +1,7 @@
-"""Ordered and whole-group computations for keys that may hold any share of the rows.
+"""Windows, group totals and joins for keys that may hold any share of the rows.
 
-A plain window sends all of a key's rows to one task. These operators cut each key into slices, work on
-the slices in parallel, and pass only a row or two per slice through the step that sees the whole key.
+A plain window or join sends all of a key's rows to one task. These operators cut each key into slices,
+work on the slices in parallel, and pass only a row or two per slice through the step that sees the whole key.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellwether.functions.dates import MICROS_PER_MINUTE, time_slot
-from bellwether.session import checkpoint
+from bellwether.session import checkpoint, spread
 
 SALTS = 1024
 
@@ -23,8 +23,36 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_ROWS) -> list:
 
     If there are over `MAX_HOT_KEYS`, the largest are returned, and no other holds a 10,000th of the rows.
     """
-    large = rows.groupBy(key).count().where(F.col("count") > min_rows)
-    return [row[key] for row in large.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    large = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > min_rows)
+    return [row[key] for row in large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
+def left_join_repeats(rows: DataFrame, lookup: DataFrame, key: str, max_repeats: int = 100) -> DataFrame:
+    """A left join with a `lookup` whose keys may repeat any number of times, each repeat multiplying rows.
+
+    Adaptive execution cannot split the right side of a left join, nor foresee how much a join will emit.
+    So the lookup rows of keys with over `max_repeats` are dealt out over salts, and only those keys' `rows`
+    are copied to each salt in use. Without such keys this is the plain join.
+    """
+    hot = hot_keys(lookup, key, max_repeats)
+    if not hot:
+        return rows.join(lookup, key, "left")
+    is_hot = F.isnotnull(key) & F.col(key).isin(hot)
+    copies, hand = F.col("count"), F.col("hand")
+    # Equal rows hash alike, so they are counted and the count is dealt out.
+    dealt = (
+        lookup.where(is_hot)
+        .groupBy(lookup.columns)
+        .count()
+        .withColumn("hand", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(SALTS)).cast("int") - 1)))
+        .withColumn("salt", F.pmod(F.xxhash64(*lookup.columns, hand), F.lit(SALTS)))
+        .withColumn("share", F.ceil((copies - hand) / SALTS))
+    )
+    copied = rows.where(is_hot).join(dealt.select(key, "salt").distinct(), key)
+    matched = spread(copied, key, "salt").join(dealt, [key, "salt"])
+    repeated = matched.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "share")))
+    ordinary = rows.where(~is_hot).join(lookup.where(~is_hot), key, "left")
+    return ordinary.unionByName(repeated.select(ordinary.columns))
 
 
 def _sliced(rows: DataFrame, time: str) -> DataFrame:

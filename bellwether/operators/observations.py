@@ -9,26 +9,26 @@ from bellwether.schemas import CAPTURE_KEY
 
 def validated(delivered: DataFrame) -> DataFrame:
     """Add `observation_date` and `value` (null where unreadable), `is_usable`, and a `status` that says why."""
-    status = f"""
-        CASE WHEN {parsing.is_missing("value_text")} THEN 'missing'
-             WHEN value IS NULL THEN 'not_numeric'
-             WHEN observation_date IS NULL THEN 'bad_date'
-             ELSE 'ok' END"""
-    return delivered.selectExpr(
-        "*", f"{parsing.parse_date('date_text')} AS observation_date", f"{parsing.parse_number('value_text')} AS value"
-    ).selectExpr("*", "observation_date IS NOT NULL AND value IS NOT NULL AS is_usable", f"{status} AS status")
+    day, value, value_text = F.col("observation_date"), F.col("value"), F.col("value_text")
+    typed = {"observation_date": parsing.parse_date(F.col("date_text")), "value": parsing.parse_number(value_text)}
+    status = (
+        F.when(parsing.is_missing(value_text), "missing")
+        .when(value.isNull(), "not_numeric")
+        .when(day.isNull(), "bad_date")
+        .otherwise("ok")
+    )
+    verdicts = {"is_usable": day.isNotNull() & value.isNotNull(), "status": status}
+    return delivered.withColumns(typed).withColumns(verdicts)
 
 
 def usable(delivered: DataFrame) -> DataFrame:
     """The rows with a valid date and a numeric value, typed. Each pattern is matched once per row."""
+    date_text, value_text = F.col("date_text"), F.col("value_text")
     return (
-        delivered.where(f"{parsing.looks_like_date('date_text')} AND {parsing.is_number('value_text')}")
-        .selectExpr(
-            "* EXCEPT (date_text, value_text)",
-            "try_cast(date_text AS DATE) AS observation_date",
-            f"{parsing.cast_number('value_text')} AS value",
-        )
-        .where("observation_date IS NOT NULL")
+        delivered.where(parsing.looks_like_date(date_text) & parsing.is_number(value_text))
+        .withColumns({"observation_date": date_text.try_cast("date"), "value": parsing.cast_number(value_text)})
+        .where(F.col("observation_date").isNotNull())
+        .drop("date_text", "value_text")
     )
 
 
@@ -40,4 +40,4 @@ def last_entries(observations: DataFrame) -> DataFrame:
 def readings(feed: DataFrame) -> DataFrame:
     """What each capture of the feed says about each date."""
     # Joins downstream would add these tests to some branches only, and the branches would stop sharing a scan.
-    return last_entries(usable(feed.where("series_id IS NOT NULL AND captured_ts IS NOT NULL")))
+    return last_entries(usable(feed.where(F.isnotnull("series_id") & F.isnotnull("captured_ts"))))

@@ -1,15 +1,15 @@
 """Operators along a stored series.
 
 These partition by series. That is safe at any table size, because the fact table's key allows a series
-one row per calendar day: a century of daily data is 36,525 rows. The table grows by having more series.
-The capture feed has no such bound; see `hot_keys` for it.
+one row per calendar day: a century of daily data is 36,525 rows, and every day that the load accepts makes
+3.7 million. The table grows by having more series. The capture feed has no such bound; see `hot_keys`.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,30 +22,35 @@ from bellwether.session import spread
 MIN_MONTHLY_CHANGES = 24
 
 
-def whole_series():
+def whole_series() -> WindowSpec:
     return Window.partitionBy("series_id")
 
 
-def along_series(order: str = "observation_date"):
+def along_series(order: str = "observation_date") -> WindowSpec:
     return whole_series().orderBy(order)
 
 
-def up_to_here(order: str = "observation_date"):
+def up_to_here(order: str = "observation_date") -> WindowSpec:
     return along_series(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def trailing(rows: int) -> WindowSpec:
+    """The series' last `rows` rows, this one included and fewer at the start."""
+    return along_series().rowsBetween(1 - rows, Window.currentRow)
+
+
 def passed_rows(fact: DataFrame) -> DataFrame:
     """`series_id`, `observation_date` and `value` of the rows that have a value and passed quality."""
-    return fact.where(metrics.IS_PASSED).select("series_id", "observation_date", "value")
+    return fact.where(metrics.is_passed()).select("series_id", "observation_date", "value")
 
 
 def with_gap(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the recession `gap`: the short mean (`short_mean`) above the year's lowest value (`year_low`)."""
-    return rows.selectExpr(
-        "*",
-        f"{metrics.trailing('avg', 'value', rules.short_rows)} AS short_mean",
-        f"{metrics.trailing('min', 'value', rules.year_rows)} AS year_low",
-    ).withColumn("gap", F.col("short_mean") - F.col("year_low"))
+    figures = {
+        "short_mean": F.avg("value").over(trailing(rules.short_rows)),
+        "year_low": F.min("value").over(trailing(rules.year_rows)),
+    }
+    return rows.withColumns(figures).withColumn("gap", F.col("short_mean") - F.col("year_low"))
 
 
 def last_in_month(rows: DataFrame) -> DataFrame:

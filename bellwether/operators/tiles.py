@@ -41,7 +41,9 @@ def _tile_rows(placements: DataFrame, tile_rows: int) -> DataFrame:
         placements, ["cell"], "series_id", probes=(F.sum, F.lit(1)), members=(F.sum, F.col("is_member").cast("int"))
     )
     is_probe = F.col("is_probe")
-    own, other = (F.ceil(F.when(side, F.col("probes")).otherwise(F.col("members")) / tile_rows) for side in (is_probe, ~is_probe))
+    probe_chunks, member_chunks = F.ceil(F.col("probes") / tile_rows), F.ceil(F.col("members") / tile_rows)
+    own = F.when(is_probe, probe_chunks).otherwise(member_chunks)
+    other = F.when(is_probe, member_chunks).otherwise(probe_chunks)
     chunk = F.pmod(F.xxhash64("series_id", "cell"), own)
     return (
         sized.where((F.col("probes") > 1) & (F.col("members") > 0))

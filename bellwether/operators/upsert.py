@@ -1,4 +1,4 @@
-"""Keyed upserts as joins. A key written a million times reaches the shuffle at most twice per task."""
+"""Keyed upserts. A key written a million times reaches the shuffle at most twice per task."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from bellwether.rules import PASSED
 from bellwether.schemas import FACT_KEY
 
-# The columns that a write sets; `source_key` names the landed file that it came from.
-_WRITTEN = ("value", "captured_date", "captured_ts", "source_key")
+# A key's last write has place 1 and the write before it place 2. Nothing earlier matters but the stored row.
+_STORED_PLACE = 3
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
@@ -23,26 +23,27 @@ def replace_by_key(stored: DataFrame, changes: DataFrame, key: Sequence[str]) ->
     return stored.join(changes.select(*key), list(key), "left_anti").unionByName(changes.select(stored.columns))
 
 
-def _last_writes(writes: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each key's last write as `new`, with the value of the write before it, if any, as `replaced`."""
-    latest_first = [F.desc(column) for column in order]
-    before = F.lead("value").over(Window.partitionBy(*FACT_KEY).orderBy(*latest_first))
-    return (
-        first_per_key(writes, FACT_KEY, latest_first, 2)
-        .withColumn("replaced", before)
-        .where(F.col("place") == 1)
-        .select(*FACT_KEY, F.struct(*_WRITTEN).alias("new"), "replaced")
-    )
-
+def _upsert(fact: DataFrame, writes: DataFrame, order: Sequence[str], precedence: Sequence[Column]) -> DataFrame:
+    """Keep each key's first version by `precedence`, out of its stored row and its last two writes in `order`.
 
-def _apply(fact: DataFrame, last_writes: DataFrame, applies: str) -> DataFrame:
-    revised = "coalesce(coalesce(replaced, value) <> new.value, false)"
-    return fact.join(last_writes, list(FACT_KEY), "full").selectExpr(
-        *FACT_KEY,
-        *[f"if({applies}, new.{name}, {name}) AS {name}" for name in _WRITTEN],
-        f"if({applies}, {revised}, is_revised) AS is_revised",
-        f"if(captured_ts IS NULL, '{PASSED}', quality_flag) AS quality_flag",
+    The stored rows are shuffled once, by series, which is also how the table is laid out on disk.
+    """
+    last_writes = (
+        first_per_key(writes, FACT_KEY, [F.desc(name) for name in order], 2)
+        .withColumns({"is_revised": F.lit(False), "quality_flag": F.lit(PASSED)})
+        .select(*fact.columns, "place")
     )
+    versions = fact.withColumn("place", F.lit(_STORED_PLACE)).unionByName(last_writes).repartition("series_id")
+
+    ranked = Window.partitionBy(*FACT_KEY).orderBy(*precedence)
+    all_versions = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    revises = (F.col("place") != _STORED_PLACE) & (F.lead("value").over(ranked) != F.col("value"))
+    outcome = {
+        "is_revised": F.when(revises, True).otherwise(F.col("is_revised")),
+        "quality_flag": F.max_by("quality_flag", "place").over(all_versions),
+        "wins": F.lag("place").over(ranked).isNull(),
+    }
+    return versions.withColumns(outcome).where("wins").select(fact.columns)
 
 
 def upsert_in_order(fact: DataFrame, writes: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -52,11 +53,10 @@ def upsert_in_order(fact: DataFrame, writes: DataFrame, order: Sequence[str]) ->
     value just before it, so an equal reload resets the flag. New keys are PASSED; stored keys keep
     their quality flag.
     """
-    return _apply(fact, _last_writes(writes, order), "new IS NOT NULL")
+    return _upsert(fact, writes, order, [F.asc("place")])
 
 
 def upsert_newest(fact: DataFrame, writes: DataFrame) -> DataFrame:
     """Like `upsert_in_order`, but the newest capture wins whenever it arrives; then the greatest file key."""
-    newer = "(new.captured_ts, new.source_key) >= (captured_ts, source_key)"
-    last_writes = _last_writes(writes, ("captured_ts", "source_key", "obs_index"))
-    return _apply(fact, last_writes, f"new IS NOT NULL AND {newer}")
+    newest_first = [F.desc("captured_ts"), F.desc_nulls_last("source_key"), F.asc("place")]
+    return _upsert(fact, writes, ("captured_ts", "source_key", "obs_index"), newest_first)

@@ -1,19 +1,23 @@
 """Publish the models in the Spark catalog, one database per layer."""
 
-from collections.abc import Sequence
+import posixpath
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from bellwether.functions.metrics import quoted
-from bellwether.plans.models import MODELS, Model
+from bellwether.functions.formulas import quoted
+from bellwether.plans.models import CHANGES, DASHBOARD, DASHBOARD_TABLE, RECESSION, VIEWS, Model, View, dashboard_rows
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import INPUT_SCHEMAS
-from bellwether.sources.stored import DIM, FACT
+from bellwether.session import tuned
+from bellwether.sources.files import Folder
+from bellwether.sources.stored import DIM, FACT, working_warehouse
+from bellwether.sources.tables import read_table, table_path
 from bellwether.sources.warehouse import Table, Warehouse
 
 SOURCE_LAYER = "raw"
 
-# The warehouse version whose fact and metadata the stored dashboard reflects.
+# The progress entry that tells which warehouse version, and which rules, the stored dashboard reflects.
 DASHBOARD_BASIS = "dashboard_basis"
 
 
@@ -24,7 +28,7 @@ class Layers:
     """
 
     def __init__(self, warehouse: Warehouse, prefix: str = ""):
-        self.spark = warehouse.spark
+        self.spark = tuned(warehouse.spark)
         self.warehouse = warehouse
         self.prefix = prefix
 
@@ -34,10 +38,6 @@ class Layers:
     def read(self, model: Model) -> DataFrame:
         return self.spark.table(self.name(model.layer, model.name))
 
-    def _create_database(self, layer: str) -> None:
-        location = quoted(self.warehouse.root / f"_layers/{layer}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{layer}` LOCATION {location}")
-
     def publish_view(self, layer: str, name: str, sql: str) -> None:
         self._create_database(layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} AS {sql}")
@@ -51,35 +51,50 @@ class Layers:
             options = "OPTIONS (recursiveFileLookup 'true')"
             self.spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet {options} LOCATION {quoted(location)}")
 
-    def publish_stored(self, layer: str, table: Table) -> None:
-        self.publish_table(layer, table.name, table.schema, self.warehouse.snapshot().location(table))
+    def _create_database(self, layer: str) -> None:
+        location = quoted(self.warehouse.root / f"_layers/{layer}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{layer}` LOCATION {location}")
+
+
+def working_layers(spark: SparkSession, data_dir: str, *tables: Table) -> Layers:
+    """Layers over a working warehouse, named after it so that they never replace anyone's models."""
+    warehouse = working_warehouse(spark, data_dir, "models", *tables)
+    return Layers(warehouse, prefix=f"{posixpath.basename(warehouse.root.path)}_")
+
+
+def publish_views(layers: Layers, fact_location: str, rules: Rules = DEFAULT_RULES, up_to: View = VIEWS[-1]) -> None:
+    """Create or replace the staging and intermediate views over the fact table at `fact_location`."""
+    # A catalog would take a relative path as relative to the database.
+    absolute = Folder(layers.spark, fact_location).path
+    layers.publish_table(SOURCE_LAYER, FACT.name, INPUT_SCHEMAS[FACT.name], absolute)
+    source = layers.name(SOURCE_LAYER, FACT.name)
+    for view in VIEWS[: VIEWS.index(up_to) + 1]:
+        layers.publish_view(view.layer, view.name, view.sql(rules).format(source=source))
+        source = layers.name(view.layer, view.name)
 
 
-def build_models(
-    layers: Layers,
-    sources: dict[str, str] | None = None,
-    models: Sequence[Model] = MODELS,
-    rules: Rules = DEFAULT_RULES,
-) -> None:
-    """Create or replace `models`, which must be in dependency order.
+def publish_dashboard(layers: Layers) -> None:
+    """Point the mart's table at the dashboard as last committed."""
+    location = layers.warehouse.snapshot().location(DASHBOARD_TABLE)
+    layers.publish_table(DASHBOARD.layer, DASHBOARD.name, DASHBOARD_TABLE.schema, location)
 
-    `sources` maps input tables to Parquet locations. Without it the models read the warehouse's own
-    fact table and metadata, and the dashboard can later be refreshed incrementally.
+
+def build_models(layers: Layers, data_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> None:
+    """Create or replace all models in dependency order. Readers keep the old dashboard until the new is whole.
+
+    The models read the tables of `data_dir` if it is given. Otherwise they read the warehouse's own fact
+    table and metadata, and the dashboard can later be refreshed incrementally.
     """
     transaction = layers.warehouse.begin()
-    transaction.progress[DASHBOARD_BASIS] = None if sources else transaction.base.version
-    sources = sources or {table.name: transaction.base.location(table) for table in (FACT, DIM)}
-
-    names = {}
-    for name, location in sources.items():
-        layers.publish_table(SOURCE_LAYER, name, INPUT_SCHEMAS[name], location)
-        names[name] = layers.name(SOURCE_LAYER, name)
-    for model in models:
-        sql = model.sql(rules).format_map(names)
-        if model.stored_as:
-            transaction.replace(model.stored_as, layers.spark.sql(sql))
-            transaction.commit()
-            layers.publish_stored(model.layer, model.stored_as)
-        else:
-            layers.publish_view(model.layer, model.name, sql)
-        names[model.name] = layers.name(model.layer, model.name)
+    if data_dir is None:
+        fact_location, dim = transaction.base.location(FACT), transaction.base.read(DIM)
+        transaction.progress[DASHBOARD_BASIS] = {"version": transaction.base.version, "rules": asdict(rules)}
+    else:
+        fact_location, dim = table_path(data_dir, FACT.name), read_table(layers.spark, data_dir, DIM.name)
+        transaction.progress[DASHBOARD_BASIS] = None
+
+    publish_views(layers, fact_location, rules)
+    rows = dashboard_rows(layers.read(CHANGES), dim, layers.read(RECESSION), rules)
+    transaction.replace(DASHBOARD_TABLE, rows, by_series=True)
+    transaction.commit()
+    publish_dashboard(layers)

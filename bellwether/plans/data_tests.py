@@ -1,4 +1,4 @@
-"""Unique and not-null tests. A failing test is a row in a report; it stops nothing."""
+"""Unique, not-null and accepted-values tests. A failing test is a row in a report; it stops nothing."""
 
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bellwether.plans.build import Layers
 from bellwether.plans.models import MODELS, Model
+from bellwether.rules import FAILED, FREQUENCIES, PASSED, REVIEW, WARNING
 from bellwether.schemas import CAPTURE_KEY
 from bellwether.session import concurrently
 
@@ -19,6 +20,13 @@ NOT_NULL_TESTS = {
     "raw_observations": ("date_text", "value_text"),
 }
 
+# The only spellings that each table's column is expected to hold.
+ACCEPTED_VALUES = {
+    ("fact_observations", "quality_flag"): (PASSED, FAILED, REVIEW),
+    ("dim_series", "frequency"): FREQUENCIES,
+    ("quality_run_log", "status"): (PASSED, WARNING),
+}
+
 
 def _status() -> Column:
     return F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status")
@@ -67,6 +75,31 @@ def run_not_null_tests(tables: dict[str, DataFrame], failures_path: str) -> Data
     return reduce(DataFrame.unionByName, concurrently(spark, *[partial(run, *table) for table in tables.items()]))
 
 
+def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
+    """Each other `value` of `column` with its `n_records`. Nulls pass.
+
+    `probably_means` is the accepted value that it equals but for case and outer spaces, if there is one.
+    """
+    spellings = F.create_map(*[F.lit(text) for value in accepted for text in (value.lower(), value)])
+    return (
+        rows.where(~F.col(column).isin(*accepted))
+        .groupBy(F.col(column).alias("value"))
+        .agg(F.count("*").alias("n_records"))
+        .withColumn("probably_means", F.try_element_at(spellings, F.lower(F.trim("value"))))
+    )
+
+
+def run_accepted_values_tests(tables: dict[str, DataFrame]) -> DataFrame:
+    """The values that fail `ACCEPTED_VALUES`; no rows means a pass."""
+    reports = (
+        unaccepted_values(tables[table], column, accepted).select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*"
+        )
+        for (table, column), accepted in ACCEPTED_VALUES.items()
+    )
+    return reduce(DataFrame.unionByName, reports)
+
+
 def _model_report(model: Model, rows: DataFrame) -> DataFrame:
     per_key = rows.groupBy(*model.key).agg(
         F.count("*").alias("rows"), F.count_if(F.col(model.required).isNull()).alias("nulls")

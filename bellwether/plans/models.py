@@ -1,97 +1,97 @@
 """The four models: staging, two intermediate views and the dashboard mart.
 
-Each is defined once, as SQL with `{placeholders}` for its inputs. `build` fills these with catalog names
-to create real views; the functions at the end fill them with DataFrames.
+The views are SQL, because that is how a catalog stores them; each reads the one before it. The functions
+at the end apply the same SQL to DataFrames, for use without a catalog.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bellwether.functions import metrics
+from bellwether.functions import formulas, metrics
+from bellwether.operators.hot_keys import left_join_repeats
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import FACT_KEY
+from bellwether.session import broadcast_if_small, concurrently
 from bellwether.sources.stored import BY_DECADE
 from bellwether.sources.warehouse import Table
 
+_CALENDAR_FIELDS = ", ".join(f"{part}(observation_date) AS obs_{part}" for part in ("year", "month", "quarter"))
+_ALONG_SERIES = "PARTITION BY series_id ORDER BY observation_date"
+
 
 @dataclass(frozen=True)
 class Model:
-    """A named query. It is a view unless `stored_as` is set; `key` and `required` drive its data tests."""
+    """A model's place in the catalog. Its data tests expect `key` to be unique and `required` to be filled."""
 
     name: str
     layer: str
-    inputs: tuple[str, ...]
-    sql: Callable[[Rules], str]
     key: tuple[str, ...]
     required: str
-    stored_as: Table | None = None
 
-    def frame(self, *inputs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-        return inputs[0].sparkSession.sql(self.sql(rules), **dict(zip(self.inputs, inputs, strict=True)))
+
+@dataclass(frozen=True)
+class View(Model):
+    """A model that is stored as its query. `sql` gives that query, with `{source}` for what it reads."""
+
+    sql: Callable[[Rules], str]
+
+    def over(self, source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+        return source.sparkSession.sql(self.sql(rules), source=source)
+
+
+def _trailing(rows: int) -> str:
+    return f"{_ALONG_SERIES} ROWS {rows - 1} PRECEDING"
 
 
 def _staging_sql(rules: Rules) -> str:
     return f"""
         SELECT series_id, observation_date, value AS observation_value,
-               captured_date, captured_ts, is_revised, quality_flag,
-               year(observation_date) AS obs_year,
-               month(observation_date) AS obs_month,
-               quarter(observation_date) AS obs_quarter
-        FROM {{fact_observations}}
-        WHERE {metrics.IS_PASSED}"""
+               captured_date, captured_ts, is_revised, quality_flag, {_CALENDAR_FIELDS}
+        FROM {{source}}
+        WHERE {formulas.IS_PASSED}"""
 
 
 def _changes_sql(rules: Rules) -> str:
-    # The calendar columns are derived again above the window, so that they stay out of the shuffle.
-    value = "observation_value"
+    # The calendar fields are derived again above the window, so that they stay out of the shuffle.
     return f"""
-        SELECT *,
-               year(observation_date) AS obs_year,
-               month(observation_date) AS obs_month,
-               quarter(observation_date) AS obs_quarter,
-               {metrics.pct_change("current_value", "value_1yr_ago")} AS yoy_change_pct,
-               {metrics.pct_change("current_value", "value_1mo_ago")} AS mom_change_pct
-        FROM (SELECT series_id, observation_date, {value} AS current_value,
-                     {metrics.rows_back(value, rules.year_rows)} AS value_1yr_ago,
-                     {metrics.rows_back(value, 1)} AS value_1mo_ago,
-                     {metrics.trailing("avg", value, rules.year_rows)} AS rolling_12mo_avg,
-                     {metrics.trailing("avg", value, rules.short_rows)} AS rolling_3mo_avg
-              FROM {{staging_observations}})"""
+        SELECT *, {_CALENDAR_FIELDS},
+               {formulas.pct_change("current_value", "value_1yr_ago")} AS yoy_change_pct,
+               {formulas.pct_change("current_value", "value_1mo_ago")} AS mom_change_pct
+        FROM (SELECT series_id, observation_date, observation_value AS current_value,
+                     lag(observation_value, {rules.year_rows}) OVER ({_ALONG_SERIES}) AS value_1yr_ago,
+                     lag(observation_value) OVER ({_ALONG_SERIES}) AS value_1mo_ago,
+                     avg(observation_value) OVER ({_trailing(rules.year_rows)}) AS rolling_12mo_avg,
+                     avg(observation_value) OVER ({_trailing(rules.short_rows)}) AS rolling_3mo_avg
+              FROM {{source}})"""
 
 
 def _recession_sql(rules: Rules) -> str:
     gap = "unrate_3mo_avg - unrate_12mo_min"
     return f"""
         SELECT *,
-               {metrics.two_decimals(gap)} AS sahm_rule_value,
-               {metrics.signal(gap, rules)} AS recession_signal,
-               {metrics.regime(gap, rules)} AS economic_regime
+               {formulas.two_decimals(gap)} AS sahm_rule_value,
+               {formulas.signal(gap, rules)} AS recession_signal,
+               {formulas.regime(gap, rules)} AS economic_regime
         FROM (SELECT observation_date, current_value AS unrate, rolling_3mo_avg AS unrate_3mo_avg,
-                     {metrics.trailing("min", "current_value", rules.year_rows)} AS unrate_12mo_min
-              FROM {{yoy_changes}}
-              WHERE series_id = {metrics.quoted(rules.focus_series)})"""
+                     min(current_value) OVER ({_trailing(rules.year_rows)}) AS unrate_12mo_min
+              FROM {{source}}
+              WHERE series_id = {formulas.quoted(rules.focus_series)})"""
 
 
-def _dashboard_sql(rules: Rules) -> str:
-    # One series has at most a row per day, which bounds the broadcast. The metadata grows, so it gets no hint.
-    return f"""
-        SELECT /*+ BROADCAST(national) */
-               series_id, series_name, frequency, units, source, observation_date,
-               current_value, value_1yr_ago, value_1mo_ago, yoy_change_pct, mom_change_pct,
-               rolling_12mo_avg, rolling_3mo_avg, obs_year, obs_month, obs_quarter,
-               sahm_rule_value, recession_signal, economic_regime,
-               {metrics.trend_direction("mom_change_pct")} AS trend_direction,
-               {metrics.value_status("current_value", "rolling_12mo_avg", rules)} AS value_status
-        FROM {{yoy_changes}}
-        LEFT JOIN {{dim_series}} USING (series_id)
-        LEFT JOIN (SELECT {metrics.quoted(rules.focus_series)} AS series_id, *
-                   FROM {{recession_indicator}}) AS national USING (series_id, observation_date)"""
+STAGING = View("staging_observations", "staging", FACT_KEY, "observation_value", _staging_sql)
+CHANGES = View("yoy_changes", "intermediate", FACT_KEY, "current_value", _changes_sql)
+RECESSION = View("recession_indicator", "intermediate", ("observation_date",), "unrate", _recession_sql)
+DASHBOARD = Model("economic_dashboard", "mart", FACT_KEY, "series_name")
 
+# In dependency order: each model comes after those it reads.
+VIEWS = (STAGING, CHANGES, RECESSION)
+MODELS = (*VIEWS, DASHBOARD)
 
 DASHBOARD_TABLE = Table(
-    "economic_dashboard",
+    DASHBOARD.name,
     "series_id string, series_name string, frequency string, units string, source string, observation_date date, "
     "current_value double, value_1yr_ago double, value_1mo_ago double, yoy_change_pct decimal(18,2), "
     "mom_change_pct decimal(18,2), rolling_12mo_avg double, rolling_3mo_avg double, obs_year int, obs_month int, "
@@ -101,41 +101,41 @@ DASHBOARD_TABLE = Table(
     BY_DECADE,
 )
 
-STAGING = Model("staging_observations", "staging", ("fact_observations",), _staging_sql, FACT_KEY, "observation_value")
-CHANGES = Model("yoy_changes", "intermediate", (STAGING.name,), _changes_sql, FACT_KEY, "current_value")
-RECESSION = Model(
-    "recession_indicator", "intermediate", (CHANGES.name,), _recession_sql, ("observation_date",), "unrate"
-)
-DASHBOARD = Model(
-    "economic_dashboard",
-    "mart",
-    (CHANGES.name, "dim_series", RECESSION.name),
-    _dashboard_sql,
-    FACT_KEY,
-    "series_name",
-    DASHBOARD_TABLE,
-)
 
-# In dependency order: each model comes after those it reads.
-MODELS = (STAGING, CHANGES, RECESSION, DASHBOARD)
+def dashboard_rows(changes: DataFrame, dim: DataFrame, recession: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rows of `yoy_changes` with their metadata, trend and status, and for the focus series its regime.
+
+    A series without metadata keeps its rows, and one that is listed twice has them twice. The metadata
+    join reuses the windows' partitioning by series, so the observations are shuffled only once.
+    """
+    described, regimes = concurrently(
+        changes.sparkSession,
+        lambda: left_join_repeats(changes, dim, "series_id"),
+        lambda: broadcast_if_small(recession.withColumn("series_id", F.lit(rules.focus_series))),
+    )
+    labels = {
+        "trend_direction": metrics.trend_direction("mom_change_pct"),
+        "value_status": metrics.value_status("current_value", "rolling_12mo_avg", rules),
+    }
+    return described.join(regimes, list(FACT_KEY), "left").withColumns(labels).select(DASHBOARD_TABLE.columns)
 
 
 def staging_observations(fact: DataFrame) -> DataFrame:
     """Stored observations that have a value and passed quality, with calendar fields."""
-    return STAGING.frame(fact)
+    return STAGING.over(fact)
 
 
 def yoy_changes(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Earlier values, percentage changes and rolling means. "A year" is 12 rows, whatever the frequency."""
-    return CHANGES.frame(staging_observations(fact), rules=rules)
+    return CHANGES.over(staging_observations(fact), rules)
 
 
 def recession_indicator(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The focus series' recession gap, signal and regime. Only the shown gap is rounded, not the tested one."""
-    return RECESSION.frame(yoy_changes(fact, rules), rules=rules)
+    return RECESSION.over(yoy_changes(fact, rules), rules)
 
 
 def economic_dashboard(fact: DataFrame, dim: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The wide table: changes, metadata, trend and status for all series, and the regime for the focus one."""
     changes = yoy_changes(fact, rules)
-    return DASHBOARD.frame(changes, dim, RECESSION.frame(changes, rules=rules), rules=rules)
+    return dashboard_rows(changes, dim, RECESSION.over(changes, rules), rules)

@@ -1,67 +1,59 @@
 """Entry points that build and test the models over the tables of a data folder."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 
-from bellwether.jobs.load import load_days
+from bellwether.jobs.load import catch_up
 from bellwether.plans import data_tests
-from bellwether.plans.build import Layers, build_models
-from bellwether.plans.models import CHANGES, DASHBOARD, MODELS, RECESSION, STAGING, Model
+from bellwether.plans.build import build_models, publish_views, working_layers
+from bellwether.plans.models import CHANGES, DASHBOARD, RECESSION, STAGING, View
 from bellwether.plans.refresh import refresh_dashboard
 from bellwether.schemas import FACT_KEY
 from bellwether.session import run_folder
 from bellwether.sources.landing import landing_table
-from bellwether.sources.stored import DIM, FACT, working_warehouse
+from bellwether.sources.stored import DIM, FACT
 from bellwether.sources.tables import read_table, table_path
-from bellwether.sources.warehouse import Table
-
 
-def working_layers(spark: SparkSession, data_dir: str, *tables: Table) -> Layers:
-    """Layers over a working warehouse, named after it so that they never replace anyone's models."""
-    warehouse = working_warehouse(spark, data_dir, "models", *tables)
-    return Layers(warehouse, prefix=f"{posixpath.basename(warehouse.root.path)}_")
 
-
-def _build_up_to(spark: SparkSession, data_dir: str, last: Model) -> Layers:
-    models = MODELS[: MODELS.index(last) + 1]
-    inputs = {name for model in models for name in model.inputs} - {model.name for model in models}
+def _published(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
     layers = working_layers(spark, data_dir)
-    build_models(layers, {name: table_path(data_dir, name) for name in inputs}, models)
-    return layers
+    publish_views(layers, table_path(data_dir, FACT.name), up_to=view)
+    return layers.read(view)
 
 
 def staging_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view: observations that passed quality, with calendar fields."""
-    return _build_up_to(spark, data_dir, STAGING).read(STAGING)
+    return _published(spark, data_dir, STAGING)
 
 
 def yoy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intermediate view of year-ago and month-ago values, percentage changes and rolling means."""
-    return _build_up_to(spark, data_dir, CHANGES).read(CHANGES)
+    return _published(spark, data_dir, CHANGES)
 
 
 def recession_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intermediate view of the national jobless rate's recession signal and regime."""
-    return _build_up_to(spark, data_dir, RECESSION).read(RECESSION)
+    return _published(spark, data_dir, RECESSION)
 
 
 def economic_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard table as stored in the mart layer: all metrics per series and date."""
-    return _build_up_to(spark, data_dir, DASHBOARD).read(DASHBOARD)
+    layers = working_layers(spark, data_dir)
+    build_models(layers, data_dir)
+    return layers.read(DASHBOARD)
 
 
 def model_build_with_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models and report their unique and not-null tests."""
-    return data_tests.run_model_tests(_build_up_to(spark, data_dir, DASHBOARD))
+    layers = working_layers(spark, data_dir)
+    build_models(layers, data_dir)
+    return data_tests.run_model_tests(layers)
 
 
 def dashboard_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dashboard, load the landed files, and merge and list only the rows that the load reaches."""
     layers = working_layers(spark, data_dir, FACT, DIM)
     build_models(layers)
-    landing = landing_table(spark, data_dir)
-    load_days(layers.warehouse, landing, landing.days())
+    catch_up(layers.warehouse, landing_table(spark, data_dir))
     measures = ("current_value", "yoy_change_pct", "mom_change_pct", "rolling_12mo_avg", "rolling_3mo_avg")
     return refresh_dashboard(layers).select(*FACT_KEY, "change_type", *measures)
 
@@ -75,3 +67,9 @@ def data_test_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared not-null tests on the inputs, with their failing rows kept in the shared folder."""
     tables = {name: read_table(spark, data_dir, name) for name in data_tests.NOT_NULL_TESTS}
     return data_tests.run_not_null_tests(tables, run_folder(spark, "null_rows"))
+
+
+def data_test_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags, statuses and frequencies outside their vocabularies, which exact comparisons silently miss."""
+    tables = {name: read_table(spark, data_dir, name) for name, _ in data_tests.ACCEPTED_VALUES}
+    return data_tests.run_accepted_values_tests(tables)

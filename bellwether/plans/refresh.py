@@ -1,14 +1,18 @@
 """Bring the stored dashboard up to date with the fact table without rebuilding it."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellwether.operators.metadata import only_series
 from bellwether.operators.series import along_series, passed_rows
-from bellwether.plans import models
-from bellwether.plans.build import DASHBOARD_BASIS, SOURCE_LAYER, Layers
+from bellwether.plans.build import DASHBOARD_BASIS, Layers, publish_dashboard, publish_views
+from bellwether.plans.models import DASHBOARD_TABLE, dashboard_rows, recession_indicator, yoy_changes
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import FACT_KEY
+from bellwether.session import checkpoint
 from bellwether.sources.stored import BY_DECADE, DIM, FACT
 from bellwether.sources.warehouse import Table
 
@@ -23,61 +27,73 @@ LAST_REFRESH = Table(
 )
 
 
-def changed_series(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:
+class RebuildNeededError(RuntimeError):
+    """The stored dashboard cannot be brought up to date row by row."""
+
+
+def _old_and_new(dashboard: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per key, the value that the dashboard shows and the one it should show; null where there is none."""
+    old = dashboard.select(*FACT_KEY, F.col("current_value").alias("old_value"))
+    new = passed_rows(fact).withColumnRenamed("value", "new_value")
+    both = old.unionByName(new, allowMissingColumns=True)
+    return both.groupBy(*FACT_KEY).agg(F.max("old_value").alias("old_value"), F.max("new_value").alias("new_value"))
+
+
+def changed_series(dashboard: DataFrame, fact: DataFrame) -> DataFrame:
     """The series with a passed row that was added, removed or given another value."""
-    old = passed_rows(old_fact).withColumnRenamed("value", "old_value")
-    both = passed_rows(new_fact).join(old, list(FACT_KEY), "full")
-    return both.where(~F.col("value").eqNullSafe(F.col("old_value"))).select("series_id")
+    differs = ~F.col("new_value").eqNullSafe(F.col("old_value"))
+    return _old_and_new(dashboard, fact).where(differs).select("series_id").distinct()
 
 
-def affected_rows(old_fact: DataFrame, new_fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The new `yoy_changes` rows whose inputs differ from before, each with its `change_type`.
+def affected_keys(dashboard: DataFrame, fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The keys whose dashboard rows are out of date, each with its `change_type`.
 
     A dashboard row depends on its own value and the year of values before it, and on nothing else.
     """
-    inputs = F.array(*[F.lag("current_value", back).over(along_series()) for back in range(rules.year_rows + 1)])
-    old = models.yoy_changes(old_fact, rules).select(*FACT_KEY, inputs.alias("old_inputs"))
-    new = models.yoy_changes(new_fact, rules).withColumn("new_inputs", inputs)
-    old_inputs, new_inputs = F.col("old_inputs"), F.col("new_inputs")
-    change_type = F.when(old_inputs.isNull(), "insert").when(new_inputs.isNull(), "delete").otherwise("update")
-    return (
-        new.join(old, list(FACT_KEY), "full")
-        .where(~new_inputs.eqNullSafe(old_inputs))
-        .withColumn("change_type", change_type)
-        .drop("old_inputs", "new_inputs")
+
+    def earlier(name: str, rows: int) -> Column:
+        return F.expr(f"lag({name}, {rows}) IGNORE NULLS").over(along_series())
+
+    old, new = F.col("old_value"), F.col("new_value")
+    year = range(1, rules.year_rows + 1)
+    is_current = reduce(
+        and_, (earlier("old_value", rows).eqNullSafe(earlier("new_value", rows)) for rows in year), old == new
     )
+    change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(~is_current, "update")
+    keys = _old_and_new(dashboard, fact).select(*FACT_KEY, change_type.alias("change_type"))
+    return keys.where(F.col("change_type").isNotNull())
 
 
-def refresh_dashboard(layers: Layers, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Merge the rows that the loads since the last build or refresh reach, and return those rows.
+def refresh_dashboard(layers: Layers) -> DataFrame:
+    """Merge the rows that the changes since the last build or refresh reach, and return those rows.
 
     Only the fact partitions that were rewritten are compared, only the series that changed are
-    recomputed, and only the dashboard partitions that hold affected rows are rewritten. `rules` must be
-    those of the build.
+    recomputed, and only the dashboard partitions that hold affected rows are rewritten.
     """
     transaction = layers.warehouse.begin()
     now, basis = transaction.base, transaction.base.progress.get(DASHBOARD_BASIS)
     if basis is None:
-        raise ValueError("the dashboard has not been built from this warehouse's tables; build it first")
-    then = layers.warehouse.snapshot(basis)
+        raise RebuildNeededError("the dashboard has not been built from this warehouse's tables")
+    then, rules = layers.warehouse.snapshot(basis["version"]), Rules(**basis["rules"])
     if now.partitions_changed_since(then, DIM):
-        raise ValueError("the series metadata has changed since the dashboard was built; build it again")
+        raise RebuildNeededError("the series metadata has changed since the dashboard was built")
 
     rewritten = now.partitions_changed_since(then, FACT)
-    series = changed_series(then.read(FACT, rewritten), now.read(FACT, rewritten))
-    affected = affected_rows(only_series(then.read(FACT), series), only_series(now.read(FACT), series), rules)
-    transaction.replace(LAST_REFRESH, affected)
-    affected = transaction.staged.read(LAST_REFRESH)
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        recession = models.recession_indicator(now.read(FACT), rules)
-        present = changes.where(F.col("change_type") != "delete")
-        fresh = models.DASHBOARD.frame(present, now.read(DIM), recession, rules=rules)
-        return stored.join(changes, list(FACT_KEY), "left_anti").unionByName(fresh)
+    series = checkpoint(changed_series(now.read(DASHBOARD_TABLE, rewritten), now.read(FACT, rewritten)))
+    histories = only_series(now.read(FACT), series)
+    keys = affected_keys(only_series(now.read(DASHBOARD_TABLE), series), histories, rules)
+    transaction.replace(LAST_REFRESH, keys.join(yoy_changes(histories, rules), list(FACT_KEY), "left"))
 
-    transaction.merge(models.DASHBOARD_TABLE, affected, merge, transaction.staged.tables[LAST_REFRESH.name])
-    transaction.progress[DASHBOARD_BASIS] = now.version
+    affected = transaction.staged.read(LAST_REFRESH)
+    present = affected.where(F.col("change_type") != "delete")
+    fresh = dashboard_rows(present, now.read(DIM), recession_indicator(now.read(FACT), rules), rules)
+    transaction.rewrite(
+        DASHBOARD_TABLE,
+        transaction.staged.partitions(LAST_REFRESH),
+        lambda stored: stored.join(affected, list(FACT_KEY), "left_anti").unionByName(fresh),
+    )
+    transaction.progress[DASHBOARD_BASIS] = basis | {"version": now.version}
     transaction.commit()
-    layers.publish_table(SOURCE_LAYER, FACT.name, FACT.schema, now.location(FACT))
-    layers.publish_stored(models.DASHBOARD.layer, models.DASHBOARD_TABLE)
+    publish_views(layers, now.location(FACT), rules)
+    publish_dashboard(layers)
     return affected

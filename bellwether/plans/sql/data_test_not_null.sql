@@ -1,13 +1,16 @@
-SELECT *, if(failures = 0, 'pass', 'fail') AS status
-FROM (
-    SELECT 'fact_observations' AS table_name, 'value' AS column_name, count(*) AS total_rows, count(*) - count(value) AS failures FROM fact_observations
-    UNION ALL SELECT 'fact_observations', 'is_revised', count(*), count(*) - count(is_revised) FROM fact_observations
-    UNION ALL SELECT 'fact_observations', 'quality_flag', count(*), count(*) - count(quality_flag) FROM fact_observations
-    UNION ALL SELECT 'dim_series', 'series_id', count(*), count(*) - count(series_id) FROM dim_series
-    UNION ALL SELECT 'dim_series', 'series_name', count(*), count(*) - count(series_name) FROM dim_series
-    UNION ALL SELECT 'dim_series', 'frequency', count(*), count(*) - count(frequency) FROM dim_series
-    UNION ALL SELECT 'dim_series', 'units', count(*), count(*) - count(units) FROM dim_series
-    UNION ALL SELECT 'dim_series', 'source', count(*), count(*) - count(source) FROM dim_series
-    UNION ALL SELECT 'raw_observations', 'date_text', count(*), count(*) - count(date_text) FROM raw_observations
-    UNION ALL SELECT 'raw_observations', 'value_text', count(*), count(*) - count(value_text) FROM raw_observations
+WITH tables AS (
+    SELECT 'fact_observations' AS table_name, count(*) AS total_rows,
+           MAP {'value': count(value), 'is_revised': count(is_revised), 'quality_flag': count(quality_flag)} AS filled
+    FROM fact_observations
+    UNION ALL
+    SELECT 'dim_series', count(*),
+           MAP {'series_id': count(series_id), 'series_name': count(series_name), 'frequency': count(frequency),
+                'units': count(units), 'source': count(source)}
+    FROM dim_series
+    UNION ALL
+    SELECT 'raw_observations', count(*), MAP {'date_text': count(date_text), 'value_text': count(value_text)}
+    FROM raw_observations
 )
+SELECT table_name, test.key AS column_name, total_rows, total_rows - test.value AS failures,
+       if(failures = 0, 'pass', 'fail') AS status
+FROM (SELECT *, unnest(map_entries(filled)) AS test FROM tables)

@@ -1,8 +1,8 @@
 WITH models(model, layer) AS (
     VALUES ('staging_observations', 'staging'), ('yoy_changes', 'intermediate'),
            ('recession_indicator', 'intermediate'), ('economic_dashboard', 'mart')
-), built AS (
-    SELECT 'staging_observations' AS model, series_id, observation_date, observation_value IS NULL AS is_null FROM ${staging_observations}
+), built(model, series_id, observation_date, is_null) AS (
+    SELECT 'staging_observations', series_id, observation_date, observation_value IS NULL FROM ${staging_observations}
     UNION ALL SELECT 'yoy_changes', series_id, observation_date, current_value IS NULL FROM ${yoy_changes}
     UNION ALL SELECT 'recession_indicator', '', observation_date, unrate IS NULL FROM ${recession_indicator}
     UNION ALL SELECT 'economic_dashboard', series_id, observation_date, series_name IS NULL FROM ${economic_dashboard}

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 # Quality flags of stored rows, and the statuses of a scored delivery.
 PASSED = "PASSED"
 FAILED = "FAILED"
+REVIEW = "REVIEW"
 WARNING = "WARNING"
 QUALITY_BAR = 99
 
@@ -12,6 +13,9 @@ QUALITY_BAR = 99
 JOBLESS_UNITS = "Percent of Labor Force"
 UNKNOWN_SOURCE = "UNKNOWN"
 
+# How often a series can be published, as the metadata spells it.
+FREQUENCIES = ("Daily", "Weekly", "Monthly", "Quarterly", "Annual")
+
 # Regime labels from the most to the least severe.
 REGIMES = ("RECESSION SIGNAL", "ELEVATED RISK", "WATCH", "NORMAL")
 

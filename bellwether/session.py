@@ -1,21 +1,29 @@
-"""Session set-up, and the shared folder in which jobs keep checkpoints and working tables."""
+"""Session set-up, the shared folder for checkpoints and working tables, and small execution helpers."""
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Some tens of megabytes, for the narrow rows that are broadcast here.
+MAX_BROADCAST_ROWS = 500_000
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Loads and streams run the same plans again and again, so compiled code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # These change how work is split, never its result.
@@ -31,7 +39,9 @@ TUNING = {
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without `master`, spark-submit chooses it."""
     builder = SparkSession.builder.appName("bellwether").config(map=DEFAULT_SETTINGS | (settings or {}))
-    return tuned((builder.master(master) if master else builder).getOrCreate())
+    if master:
+        builder = builder.master(master)
+    return tuned(builder.getOrCreate())
 
 
 @cache
@@ -45,6 +55,10 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -69,14 +83,28 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` for the actions inside the block. Its lineage stays, so lost partitions are recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute and count a join side, and mark it for broadcast if it is small. Otherwise the join shuffles."""
+    frame = checkpoint(frame)
+    return F.broadcast(frame) if frame.count() <= max_rows else frame.hint("merge")
+
+
 def spread(frame: DataFrame, *key: str) -> DataFrame:
     """Partition by `key` over all cores, for work that is slow however few its bytes.
 
     Adaptive execution merges small partitions unless their number is given.
     """
     spark = frame.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(tasks, *key)
+    return frame.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -1,6 +1,7 @@
 """Read provider responses, payloads and run summaries from JSON text, each with a declared schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from bellwether.functions import keys
 from bellwether.functions.parsing import parse_date, parse_instant
@@ -16,24 +17,30 @@ PAYLOAD_SCHEMA = (
 )
 SUMMARY_SCHEMA = "struct<series_results: array<struct<records: string, s3_key: string>>>"
 
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
-)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
-def _with_document(frame: DataFrame, body: str, schema: str) -> DataFrame:
+def _with_document(frame: DataFrame, body: Column, schema: str) -> DataFrame:
     """Add `document`: the body if it is exactly one JSON object that fits `schema`, else null."""
     # Spark stops reading after the first JSON value. Inside a list, trailing text is an error.
-    wrapped = f"""'{{"items":[' || {body} || ']}}'"""
-    parsed = f"from_json({wrapped}, 'items array<{schema}>, corrupt string', {_STRICT_JSON})"
+    wrapped = F.concat(F.lit('{"items":['), body, F.lit("]}"))
+    parsed = F.from_json(wrapped, f"items array<{schema}>, corrupt string", _STRICT_JSON)
+    is_whole = F.col("corrupt").isNull() & (F.array_size("items") == 1)
     # Going through a generator stops the optimiser from copying the parse into every later filter.
-    return frame.selectExpr("*", f"inline_outer(array({parsed}))").selectExpr(
-        "* EXCEPT (items, corrupt)", "if(corrupt IS NULL AND array_size(items) = 1, items[0], NULL) AS document"
-    )
+    opened = frame.select("*", F.inline_outer(F.array(parsed)))
+    return opened.select(*frame.columns, F.when(is_whole, F.get("items", 0)).alias("document"))
+
 
+def _is_object_list(entries: Column) -> Column:
+    return entries.isNotNull() & F.forall(entries, lambda entry: entry.isNotNull())
 
-def _is_object_list(entries: str) -> str:
-    return f"coalesce(forall({entries}, entry -> entry IS NOT NULL), false)"
+
+def _typed(field: Column, json_type: str, sql_type: str) -> Column:
+    return F.when(F.schema_of_variant(field) == json_type, field.try_cast(sql_type))
 
 
 def read_responses(responses: DataFrame) -> DataFrame:
@@ -42,14 +49,15 @@ def read_responses(responses: DataFrame) -> DataFrame:
     A response succeeds if its status is below 400 and its body is a JSON object whose `observations`
     is a list of objects or is absent, which means an empty list.
     """
-    observations = f"""
-        CASE WHEN {_is_object_list("document.observations")} THEN document.observations
-             WHEN document IS NOT NULL AND NOT array_contains(json_object_keys(body), 'observations')
-             THEN CAST(array() AS {OBSERVATION_LIST}) END"""
+    answer = F.when(F.col("http_status") < 400, F.col("body"))
+    listed = F.col("document.observations")
+    is_absent = F.col("document").isNotNull() & ~F.array_contains(F.json_object_keys("body"), "observations")
+    observations = F.when(_is_object_list(listed), listed).when(is_absent, F.array().cast(OBSERVATION_LIST))
     return (
-        _with_document(responses, "if(http_status < 400, body, NULL)", RESPONSE_SCHEMA)
-        .selectExpr("* EXCEPT (body, document)", f"{observations} AS observations")
-        .selectExpr("*", "observations IS NOT NULL AS succeeded")
+        _with_document(responses, answer, RESPONSE_SCHEMA)
+        .withColumn("observations", observations)
+        .withColumn("succeeded", F.col("observations").isNotNull())
+        .drop("body", "document")
     )
 
 
@@ -59,48 +67,54 @@ def read_files(files: DataFrame) -> DataFrame:
     A summary is known by its key. A payload is a JSON object with a textual `series_id`, a valid
     `captured_date` and `captured_ts`, and a list of objects as `observations`. All else is broken.
     """
-
-    def typed(field: str, json_type: str, sql_type: str) -> str:
-        return f"if(schema_of_variant(document.{field}) = '{json_type}', try_cast(document.{field} AS {sql_type}), NULL)"
-
+    key = F.col("object_key")
     fields = {
-        "series_id": typed("series_id", "STRING", "STRING"),
-        "series_name": "document.series_name",
-        "captured_date": parse_date("document.captured_date"),
-        "captured_ts": parse_instant("document.captured_ts"),
-        "record_count": typed("record_count", "BIGINT", "INT"),
-        "observations": "document.observations",
+        "series_id": _typed(F.col("document.series_id"), "STRING", "string"),
+        "series_name": F.col("document.series_name"),
+        "captured_date": parse_date(F.col("document.captured_date")),
+        "captured_ts": parse_instant(F.col("document.captured_ts")),
+        "record_count": _typed(F.col("document.record_count"), "BIGINT", "int"),
+        "observations": F.col("document.observations"),
     }
-    kind = f"""
-        CASE WHEN {keys.is_summary()} THEN '{SUMMARY}'
-             WHEN series_id IS NOT NULL AND captured_date IS NOT NULL AND captured_ts IS NOT NULL
-                  AND {_is_object_list("observations")} THEN '{PAYLOAD}'
-             ELSE '{BROKEN}' END"""
+    is_complete = (
+        F.isnotnull("series_id")
+        & F.isnotnull("captured_date")
+        & F.isnotnull("captured_ts")
+        & _is_object_list(F.col("observations"))
+    )
+    is_payload = F.col("kind") == PAYLOAD
     return (
-        _with_document(files, f"if({keys.is_summary()}, NULL, body)", PAYLOAD_SCHEMA)
-        .selectExpr("object_key", *[f"{field} AS {name}" for name, field in fields.items()])
-        .selectExpr("*", f"{kind} AS kind")
-        .selectExpr(
-            "object_key",
-            f"{keys.folder_date()} AS folder_date",
+        _with_document(files, F.when(~keys.is_summary(key), F.col("body")), PAYLOAD_SCHEMA)
+        .withColumns(fields)
+        .withColumn("kind", F.when(keys.is_summary(key), SUMMARY).when(is_complete, PAYLOAD).otherwise(BROKEN))
+        .select(
+            key,
+            keys.folder_date(key).alias("folder_date"),
             "kind",
-            *[f"if(kind = '{PAYLOAD}', {name}, NULL) AS {name}" for name in fields],
+            *[F.when(is_payload, F.col(name)).alias(name) for name in fields],
         )
     )
 
 
+def loadable_documents(files: DataFrame) -> DataFrame:
+    """`read_files` for what a load looks at. Summaries and files outside day folders are not even parsed."""
+    return read_files(files.where(keys.is_loadable(F.col("object_key"))))
+
+
 def listed_observations(documents: DataFrame) -> DataFrame:
     """A row per entry of `observations`; a document without entries keeps one row with null `obs_index`."""
-    return documents.selectExpr("*", "posexplode_outer(observations) AS (obs_index, entry)").selectExpr(
-        "* EXCEPT (observations, entry)", "entry.date AS date_text", "entry.value AS value_text"
-    )
+    header = [name for name in documents.columns if name != "observations"]
+    entries = documents.select(*header, F.posexplode_outer("observations").alias("obs_index", "entry"))
+    texts = (F.col("entry.date").alias("date_text"), F.col("entry.value").alias("value_text"))
+    return entries.select(*header, "obs_index", *texts)
 
 
 def summary_claims(files: DataFrame) -> DataFrame:
     """What the readable summaries say was landed: `object_key` and `records`, a row per entry."""
+    summaries = files.where(keys.is_summary(F.col("object_key")))
     return (
-        _with_document(files.where(keys.is_summary()), "body", SUMMARY_SCHEMA)
-        .selectExpr("inline(document.series_results)")
-        .where("s3_key IS NOT NULL")
-        .selectExpr("s3_key AS object_key", "try_cast(records AS INT) AS records")
+        _with_document(summaries, F.col("body"), SUMMARY_SCHEMA)
+        .select(F.inline("document.series_results"))
+        .where(F.col("s3_key").isNotNull())
+        .select(F.col("s3_key").alias("object_key"), F.col("records").try_cast("int").alias("records"))
     )

@@ -9,12 +9,11 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import date
-from functools import reduce
-from operator import or_
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellwether.functions import keys
@@ -24,9 +23,10 @@ from bellwether.sources.tables import KEEP_OLD_FILES, empty_frame, read_table
 
 FILE_SCHEMA = "object_key string, body string"
 
+_WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 # What a key may hold but a path may not: hidden or relative names, empty names and reserved characters.
 _UNSAFE_IN_PATH = re.compile(r"[%:\\\x00-\x1f]|(?:^|(?<=/))[._/]|/\Z")
-_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 
 
 def _open_store(uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -37,8 +37,8 @@ def _file_name(key: str) -> str:
     return _UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found.group()):02X}", key)
 
 
-def _unescaped(text: str) -> str:
-    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def _put_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,10 +71,12 @@ class LandingFolder:
         self.root.create()
 
     def put(self, files: DataFrame) -> int:
-        """Store rows under their unique keys, replacing those files and no others. Returns the count."""
-        uri = self.root.uri
+        """Store rows under their unique keys, replacing those files and no others. Returns the count.
+
+        The executors write the files themselves, since Spark's writers cannot be told a file's name.
+        """
         shares = spread(files.select("object_key", "body"), "object_key")
-        written = shares.mapInArrow(lambda batches: _put_files(uri, batches), "files long")
+        written = shares.mapInArrow(partial(_put_files, self.root.uri), "files long")
         return written.agg(F.sum("files")).first()[0] or 0
 
     def days(self) -> list[date]:
@@ -89,16 +91,19 @@ class LandingFolder:
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The files of the given days, or all files. Other days' folders are not even listed."""
-        folders = [""] if days is None else list(filter(self.root.exists, map(keys.day_prefix, set(days))))
+        folders = [""] if days is None else [keys.day_prefix(day) for day in set(days)]
+        folders = [folder for folder in folders if self.root.exists(folder)]
         if not folders:
             return empty_frame(self.spark, FILE_SCHEMA)
-        texts = self.spark.read.options(**_WHOLE_FILES).text([self.root / name for name in folders], True)
-        return self._keyed(texts).unionByName(self.empty_files(folders))
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        files = reader.load([self.root / folder for folder in folders])
+        return self._keyed(files).unionByName(self.empty_files(folders))
 
-    def stream(self, files_per_batch: int = 100_000) -> DataFrame:
-        """Every non-empty file once, as it appears in a day folder."""
-        reader = self.spark.readStream.options(**_WHOLE_FILES, **KEEP_OLD_FILES)
-        return self._keyed(reader.option("maxFilesPerTrigger", files_per_batch).text(self.root.path, True))
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """Every non-empty file once, when its key first appears."""
+        reader = self.spark.readStream.format("binaryFile").schema(_WHOLE_FILE_SCHEMA)
+        reader = reader.options(recursiveFileLookup="true", maxFilesPerTrigger=files_per_batch, **KEEP_OLD_FILES)
+        return self._keyed(reader.load(self.root.path))
 
     def empty_files(self, folders: Sequence[str] = ("",)) -> DataFrame:
         """Files of length zero. Spark's readers pass over them, but they have to be reported as broken."""
@@ -112,12 +117,12 @@ class LandingFolder:
         if not names:
             return empty_frame(self.spark, FILE_SCHEMA)
         found = self.spark.createDataFrame(pa.table({"name": names}))
-        return found.selectExpr(f"{_unescaped('name')} AS object_key", "'' AS body")
+        return found.select(_unescaped(F.col("name")).alias("object_key"), F.lit("").alias("body"))
 
-    def _keyed(self, texts: DataFrame) -> DataFrame:
-        path = _unescaped(r"regexp_replace(_metadata.file_path, r'\A[\w+.-]+:(//[^/]*)?', '')")
-        names = texts.selectExpr(f"substr({path}, {len(self.root.plain_path.rstrip('/')) + 2}) AS name", "value")
-        return names.selectExpr(f"{_unescaped('name')} AS object_key", "value AS body")
+    def _keyed(self, files: DataFrame) -> DataFrame:
+        plain_path = F.regexp_replace("path", r"\A[\w+.-]+:(//[^/]*)?", "")
+        name = F.substr(plain_path, F.lit(len(self.root.plain_path.rstrip("/")) + 2))
+        return files.select(_unescaped(name).alias("object_key"), F.col("content").cast("string").alias("body"))
 
 
 class LandingTable:
@@ -128,15 +133,19 @@ class LandingTable:
 
     def days(self) -> list[date]:
         """The days that have a folder, oldest first."""
-        days = self.files.selectExpr(keys.folder_date()).distinct().collect()
+        days = self.files.select(keys.folder_date(F.col("object_key"))).distinct().collect()
         return sorted(day for (day,) in days if day)
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The files of the given days, or all files. The key prefixes are pushed down to the scan."""
+        """The files of the given days, or all files. The range of their keys is pushed down to the scan."""
         if days is None:
             return self.files
-        in_folder = (F.col("object_key").startswith(keys.day_prefix(day)) for day in days)
-        return self.files.where(reduce(or_, in_folder, F.lit(False)))
+        if not days:
+            return empty_frame(self.files.sparkSession, FILE_SCHEMA)
+        key = F.col("object_key")
+        prefixes = sorted(keys.day_prefix(day) for day in days)
+        in_range = key.between(prefixes[0], prefixes[-1]) | key.startswith(prefixes[-1])
+        return self.files.where(in_range & F.substring(key, 1, len(prefixes[0])).isin(prefixes))
 
 
 Landing = LandingFolder | LandingTable
@@ -147,7 +156,7 @@ def landing_table(spark: SparkSession, data_dir: str) -> LandingTable:
 
 
 def restore_landing(spark: SparkSession, data_dir: str) -> LandingFolder:
-    """Unpack the landing table of `data_dir` into a new tree of files in the shared folder."""
+    """Unpack the landing table of `data_dir`, unchanged, into a new tree of files in the shared folder."""
     landing = LandingFolder(spark, run_folder(spark, "landing"))
     landing.put(landing_table(spark, data_dir).read())
     return landing

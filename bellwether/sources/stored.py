@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from bellwether.schemas import FACT_KEY, INPUT_SCHEMAS
 from bellwether.session import concurrently, run_folder
 from bellwether.sources.files import Folder
-from bellwether.sources.tables import read_table, table_path
+from bellwether.sources.landing import LandingFolder, restore_landing
+from bellwether.sources.tables import empty_frame, read_table, table_path
 from bellwether.sources.warehouse import Table, Warehouse, buckets_for
 
-# Deliveries cover recent years, so a load leaves the earlier decades alone.
-BY_DECADE = "year(observation_date) div 10 * 10"
+# Deliveries cover recent years, so a load leaves the earlier decades alone. Few series reach back beyond
+# 2000, so those years share the first partition.
+BY_DECADE = "greatest(year(observation_date) div 10 * 10, 2000)"
 BY_CAPTURE_MONTH = "trunc(date_from_unix_date(int(unix_seconds(captured_ts) div 86400)), 'month')"
 
 # `source_key` is the landed file that last wrote the row; it is null for rows from anywhere else.
@@ -28,22 +30,37 @@ def import_tables(warehouse: Warehouse, sources: dict[Table, DataFrame]) -> None
     transaction = warehouse.begin()
 
     def copy(table: Table, rows: DataFrame) -> None:
-        absent = [f"string(NULL) AS {name}" for name in table.columns if name not in rows.columns]
-        transaction.replace(table, rows.selectExpr("*", *absent))
+        all_columns = empty_frame(warehouse.spark, table.schema)
+        transaction.replace(table, all_columns.unionByName(rows, allowMissingColumns=True))
 
     concurrently(warehouse.spark, *[partial(copy, table, rows) for table, rows in sources.items()])
     transaction.commit()
 
 
-def working_warehouse(spark: SparkSession, data_dir: str, name: str, *tables: Table) -> Warehouse:
-    """A new warehouse in the shared folder, sized for the fact table of `data_dir`, with copies of `tables`."""
-    buckets = buckets_for(Folder(spark, data_dir).size(table_path(".", FACT.name)))
-    warehouse = Warehouse(spark, run_folder(spark, name), buckets)
+def new_warehouse(spark: SparkSession, root: str, data_dir: str, *tables: Table) -> Warehouse:
+    """Start a warehouse at `root`, sized for the fact table of `data_dir`, with copies of its `tables`."""
+    fact_bytes = Folder(spark, str(data_dir)).size(table_path(".", FACT.name))
+    warehouse = Warehouse(spark, root, buckets_for(fact_bytes))
+    if warehouse.snapshot().version:
+        raise FileExistsError(f"there is a warehouse at {root} already")
     if tables:
         import_tables(warehouse, {table: read_table(spark, data_dir, table.name) for table in tables})
     return warehouse
 
 
+def working_warehouse(spark: SparkSession, data_dir: str, name: str, *tables: Table) -> Warehouse:
+    """A `new_warehouse` in the shared folder, for a run that must leave `data_dir` as it is."""
+    return new_warehouse(spark, run_folder(spark, name), data_dir, *tables)
+
+
+def working_site(spark: SparkSession, data_dir: str, *tables: Table) -> tuple[LandingFolder, Warehouse]:
+    """Working copies of both the landed files and the `tables` of `data_dir`."""
+    landing, warehouse = concurrently(
+        spark, lambda: restore_landing(spark, data_dir), lambda: working_warehouse(spark, data_dir, "load", *tables)
+    )
+    return landing, warehouse
+
+
 def stored_fact(warehouse: Warehouse) -> DataFrame:
     """The current fact table without its provenance column."""
     return warehouse.read(FACT).drop("source_key")

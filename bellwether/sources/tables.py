@@ -24,10 +24,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """The table as a stream of its files, those that arrive later included."""
     reader = tuned(spark).readStream.schema(INPUT_SCHEMAS[name]).options(**KEEP_OLD_FILES)
-    # A file stream insists on a folder unless the path is a pattern.
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{table_path(data_dir, name)}*")
+    # A file stream insists on a folder unless the path is a pattern; this one has a single alternative.
+    pattern = table_path(data_dir, "{" + name + "}")
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimiser knows to be empty, so joins and unions with it fall away."""
-    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) WHERE false")

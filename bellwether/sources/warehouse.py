@@ -1,28 +1,32 @@
-"""Partitioned Parquet tables that change together or not at all.
+"""Safe updates of plain Parquet tables: write new folders, then switch a pointer.
 
-Plain Parquet has no MERGE and no atomic overwrite. So a job writes the partitions it changes to new
-folders and then publishes one small numbered file that names the current folders of every table, along
-with the job's progress. Readers follow the newest such file. A job that dies leaves only folders that
-nobody reads, and nothing is ever overwritten or deleted.
+Parquet has no MERGE and no atomic overwrite. So a job writes the partitions it changes to new folders,
+with Spark's own writer, and then publishes one small numbered file that names the current folders of every
+table, along with the job's progress. Readers follow the newest such file. A job that dies leaves only
+folders that nobody reads, and nothing is ever overwritten or deleted.
 """
 
 import json
-import math
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bellwether.session import shuffle_partitions
 from bellwether.sources.files import Folder
 from bellwether.sources.tables import empty_frame
 
 BYTES_PER_BUCKET = 64 << 30
 MAX_BUCKETS = 1024
 
+# A table's partitions, each with the ids of the writes that hold its rows.
+Partitions = dict[str, list[str]]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed a table after this one read it. Nothing was committed; run the job again."""
@@ -47,51 +51,69 @@ class Table:
 
 
 def buckets_for(size_in_bytes: int) -> int:
-    """A bucket count at which a stray old observation makes a load rewrite only a small part of a table."""
-    return min(max(math.ceil(size_in_bytes / BYTES_PER_BUCKET), 1), MAX_BUCKETS)
+    """A power of two of buckets at which a stray old observation makes a load rewrite little of a table."""
+    buckets = 1
+    while buckets < MAX_BUCKETS and buckets * BYTES_PER_BUCKET < size_in_bytes:
+        buckets *= 2
+    return buckets
+
 
+def _folders(partitions: Partitions) -> list[str]:
+    return [f"{write}/part={name}" for name, writes in sorted(partitions.items()) for write in writes]
 
-@dataclass
+
+@dataclass(frozen=True)
 class Snapshot:
-    """All tables as one commit left them. `tables` maps table and partition to the writes that hold it."""
+    """All tables as one commit left them."""
 
     spark: SparkSession
     root: Folder
     version: int
     series_buckets: int
-    tables: dict[str, dict[str, list[str]]]
+    tables: dict[str, Partitions]
     progress: dict[str, Any]
 
     def has(self, table: Table) -> bool:
         return table.name in self.tables
 
-    def folders(self, table: Table, partitions: Iterable[str] | None = None) -> list[str]:
-        stored = self.tables.get(table.name, {})
-        wanted = stored if partitions is None else set(partitions) & set(stored)
-        return [f"{write}/part={partition}" for partition in sorted(wanted) for write in stored[partition]]
+    def partitions(self, table: Table) -> Partitions:
+        return self.tables.get(table.name, {})
 
-    def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
-        paths = [self.root / f"{table.name}/{folder}" for folder in self.folders(table, partitions)]
-        if not paths:
+    def read(self, table: Table, only: Iterable[str] | None = None) -> DataFrame:
+        """The table, or `only` some of its partitions. A table that was never written is empty."""
+        stored = self.partitions(table)
+        wanted = stored if only is None else {name: stored[name] for name in only if name in stored}
+        if not wanted:
             return empty_frame(self.spark, table.schema)
+        paths = [self.root / f"{table.name}/{folder}" for folder in _folders(wanted)]
         return self.spark.read.schema(table.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
     def location(self, table: Table) -> str:
         """One path pattern for the table's current folders, as a catalog entry needs it."""
-        folders = self.folders(table)
-        return self.root / f"{table.name}/{'{' + ','.join(folders) + '}' if folders else 'empty'}"
-
-    def partition_of(self, table: Table) -> str:
-        """The name of a row's partition, as SQL."""
-        bucket = f"pmod(xxhash64(series_id), {self.series_buckets})" if table.bucketed else "0"
-        return f"concat_ws('-', string({table.period}), string({bucket}))"
-
-    def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
-        return [name for (name,) in rows.selectExpr(self.partition_of(table)).distinct().collect()]
+        folders = _folders(self.partitions(table))
+        pattern = "{" + ",".join(folders) + "}" if folders else "empty"
+        return self.root / f"{table.name}/{pattern}"
+
+    def partition_of(self, table: Table) -> Column:
+        """The name of a row's partition. Buckets use the hash that Spark shuffles by."""
+        bucket = F.pmod(F.hash("series_id"), F.lit(self.series_buckets)) if table.bucketed else F.lit(0)
+        return F.concat_ws("-", F.expr(table.period).cast("string"), bucket.cast("string"))
+
+    def partitions_near(self, table: Table, rows: DataFrame) -> list[str]:
+        """The partitions that may hold the keys of `rows`."""
+        stored = self.partitions(table)
+        # Finding them takes a pass over the rows, which pays only if there are some to be spared.
+        if len(stored) < 2:
+            return list(stored)
+        return [name for (name,) in rows.select(self.partition_of(table)).distinct().collect()]
+
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The part of the table that may hold the keys of `rows`."""
+        return self.read(table, self.partitions_near(table, rows))
 
     def partitions_changed_since(self, earlier: "Snapshot", table: Table) -> list[str]:
-        then, now = earlier.tables.get(table.name, {}), self.tables.get(table.name, {})
-        return [partition for partition in then | now if then.get(partition) != now.get(partition)]
+        then, now = earlier.partitions(table), self.partitions(table)
+        return [name for name in then | now if then.get(name) != now.get(name)]
 
 
 class Warehouse:
@@ -102,14 +124,10 @@ class Warehouse:
         self.root = Folder(spark, root)
         self._series_buckets = series_buckets
 
-    @staticmethod
-    def _commit_name(version: int) -> str:
-        return f"_commits/{version:012d}.json"
-
     def snapshot(self, version: int | None = None) -> Snapshot:
-        """The newest state, or the state after an earlier commit."""
-        name = self.root.last("_commits/[0-9]*.json") if version is None else self._commit_name(version)
-        if name is None:
+        """The newest state, or the state after an earlier commit; version 0 is the empty warehouse."""
+        name = self.root.last("_commits/[0-9]*.json") if version is None else _commit_name(version)
+        if name is None or version == 0:
             return Snapshot(self.spark, self.root, 0, self._series_buckets, {}, {})
         return Snapshot(self.spark, self.root, **json.loads(self.root.read_text(name)))
 
@@ -125,89 +143,93 @@ class Warehouse:
         transaction.replace(table, rows)
         transaction.commit()
 
-    def publish(self, latest: Snapshot, tables: dict, progress: dict) -> bool:
-        """Write the commit that follows `latest`. False if another job got there first."""
-        commit = {
-            "version": latest.version + 1,
-            "series_buckets": latest.series_buckets,
-            "tables": latest.tables | tables,
-            "progress": latest.progress | progress,
-        }
-        return self.root.publish_text(self._commit_name(commit["version"]), json.dumps(commit))
+    def compact(self, table: Table) -> None:
+        """Rewrite the partitions that appends have scattered over several folders."""
+        transaction = self.begin()
+        scattered = [name for name, writes in transaction.base.partitions(table).items() if len(writes) > 1]
+        if scattered:
+            transaction.rewrite(table, scattered, lambda stored: stored)
+            transaction.commit()
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest commit doesn't name: earlier versions, and failed or running writes."""
         tables = self.snapshot().tables
-        used = {
-            f"{name}/{write}/part={partition}"
-            for name, partitions in tables.items()
-            for partition, writes in partitions.items()
-            for write in writes
-        }
+        used = {f"{name}/{folder}" for name, partitions in tables.items() for folder in _folders(partitions)}
         return [self.root / folder for folder in self.root.subfolders("*/*/part=*") if folder not in used]
 
 
 class Transaction:
     """Changes to any number of tables. Only `staged` shows them until `commit` is called.
 
-    Different tables may be staged from different threads.
+    Different tables may be staged from different threads. Pass `by_series` where the rows were last
+    shuffled by `series_id`: they can then be written without another shuffle.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self.base = warehouse.snapshot()
-        self.staged = Snapshot(**vars(self.base) | {"tables": dict(self.base.tables)})
         self.progress: dict[str, Any] = {}
-        self._changed: set[str] = set()
+        self._changed: dict[str, Partitions] = {}
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        self._stage(table, {}, rows)
+    @property
+    def staged(self) -> Snapshot:
+        return replace(self.base, tables=self.base.tables | self._changed)
+
+    def replace(self, table: Table, rows: DataFrame, by_series: bool = False) -> None:
+        self._stage(table, {}, rows, by_series)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._stage(table, self.staged.tables.get(table.name, {}), rows)
+        self._stage(table, self.staged.partitions(table), rows, by_series=False)
 
-    def merge(
+    def rewrite(
         self,
         table: Table,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        partitions: Iterable[str] | None = None,
+        partitions: Iterable[str],
+        update: Callable[[DataFrame], DataFrame],
+        by_series: bool = False,
     ) -> None:
-        """Replace the partitions that `changes` touch by `combine(their stored rows, changes)`.
-
-        The others are neither read nor written. Finding the partitions costs a pass over `changes`,
-        which a caller who knows them can save.
-        """
-        stored = self.staged.tables.get(table.name, {})
-        if partitions is None:
-            partitions = stored if len(stored) < 2 else self.staged.partitions_of(table, changes)
+        """Replace `partitions` by `update(their stored rows)`. The others are neither read nor written."""
         touched = set(partitions)
-        kept = {partition: writes for partition, writes in stored.items() if partition not in touched}
-        self._stage(table, kept, combine(self.staged.read(table, touched), changes))
+        kept = {name: writes for name, writes in self.staged.partitions(table).items() if name not in touched}
+        self._stage(table, kept, update(self.staged.read(table, touched)), by_series)
 
-    def _stage(self, table: Table, kept: dict[str, list[str]], rows: DataFrame) -> None:
-        write = uuid.uuid4().hex[:16]
+    def merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that `changes` touch as `combine(their stored rows, changes)`."""
+        self.rewrite(table, self.staged.partitions_near(table, changes), lambda stored: combine(stored, changes))
+
+    def _stage(self, table: Table, kept: Partitions, rows: DataFrame, by_series: bool) -> None:
+        base, write = self.base, uuid.uuid4().hex[:16]
         folder = f"{table.name}/{write}"
-        # The rebalance hint gathers small partitions into few files and splits large ones over many tasks.
-        (
-            rows.selectExpr(*table.columns, f"{self.staged.partition_of(table)} AS part")
-            .hint("rebalance", "part")
-            .sortWithinPartitions("part", *table.key)
-            .write.partitionBy("part")
-            .parquet(self.staged.root / folder)
-        )
-        written = [name.rpartition("=")[2] for name in self.staged.root.subfolders(f"{folder}/part=*")]
-        self.staged.tables[table.name] = kept | {name: [*kept.get(name, []), write] for name in written}
-        self._changed.add(table.name)
+        rows = rows.select(*table.columns, base.partition_of(table).alias("part"))
+        one_bucket_per_task = by_series and shuffle_partitions(base.spark) % base.series_buckets == 0
+        if not one_bucket_per_task:
+            # This gathers small partitions into few files and splits large ones over many tasks.
+            rows = rows.hint("rebalance", "part")
+        rows.sortWithinPartitions("part", *table.key).write.partitionBy("part").parquet(base.root / folder)
+        written = [name.rpartition("=")[2] for name in base.root.subfolders(f"{folder}/part=*")]
+        self._changed[table.name] = kept | {name: [*kept.get(name, []), write] for name in written}
 
     def commit(self) -> None:
         """Publish the staged tables and `progress`. Jobs that write different tables don't block each other."""
-        tables = {name: self.staged.tables[name] for name in self._changed}
         latest = self.base
-        while not self._warehouse.publish(latest, tables, self.progress):
+        while not self._publish_after(latest):
             tried, latest = latest, self._warehouse.snapshot()
             if latest.version == tried.version:
-                raise OSError(f"cannot publish a commit under {self._warehouse.root.path}")
-            clashes = [name for name in tables if latest.tables.get(name) != self.base.tables.get(name)]
+                raise OSError(f"cannot publish a commit under {latest.root.path}")
+            clashes = [name for name in self._changed if latest.tables.get(name) != self.base.tables.get(name)]
             if clashes or latest.series_buckets != self.base.series_buckets:
                 raise ConcurrentWriteError(f"changed by another job: {', '.join(clashes) or 'the layout'}")
+
+    def _publish_after(self, latest: Snapshot) -> bool:
+        """Write the commit that follows `latest`. False if another job got there first."""
+        commit = {
+            "version": latest.version + 1,
+            "series_buckets": latest.series_buckets,
+            "tables": latest.tables | self._changed,
+            "progress": latest.progress | self.progress,
+        }
+        return latest.root.publish_text(_commit_name(commit["version"]), json.dumps(commit))
+
+
+def _commit_name(version: int) -> str:
+    return f"_commits/{version:012d}.json"

@@ -1,7 +1,3 @@
 -- The capture feed with its texts typed, null where unreadable.
-SELECT *, CAST(timezone('UTC', captured_ts) AS DATE) AS captured_date,
-       CASE WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d') AND date_text NOT LIKE '0000%'
-            THEN try_cast(date_text AS DATE) END AS observation_date,
-       CASE WHEN regexp_full_match(value_text, '[ \t\n\v\f\r]*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity|nan))[ \t\n\v\f\r]*')
-            THEN try_cast(regexp_replace(value_text, '[ \t\n\v\f\r]', '', 'g') AS DOUBLE) END AS value
-FROM raw_observations
+WITH entries AS (SELECT *, CAST(timezone('UTC', captured_ts) AS DATE) AS captured_date FROM raw_observations)
+SELECT * FROM ${typed_entries}

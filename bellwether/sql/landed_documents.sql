@@ -14,8 +14,12 @@ WITH parsed AS (
                    ELSE 'broken' END AS kind
     FROM parsed
 )
-SELECT object_key, folder_date, kind, doc, payload ->> 'series_id' AS series_id, payload ->> 'series_name' AS series_name,
-       CAST(payload ->> 'captured_date' AS DATE) AS captured_date, CAST(payload ->> 'captured_ts' AS TIMESTAMPTZ) AS captured_ts,
-       try_cast(payload ->> 'record_count' AS INT) AS record_count, json_extract(payload, '$.observations[*]') AS entries,
+SELECT object_key, folder_date, kind, doc,
+       payload ->> 'series_id' AS series_id,
+       payload ->> 'series_name' AS series_name,
+       CAST(payload ->> 'captured_date' AS DATE) AS captured_date,
+       CAST(payload ->> 'captured_ts' AS TIMESTAMPTZ) AS captured_ts,
+       try_cast(payload ->> 'record_count' AS INT) AS record_count,
+       json_extract(payload, '$.observations[*]') AS entries,
        split_part(string_split(object_key, '/')[-1], '_', 1) AS name_series_id
 FROM (SELECT *, CASE WHEN kind = 'payload' THEN doc END AS payload FROM kinds)

@@ -15,9 +15,10 @@ from bellwether.operators.series import passed_rows
 from bellwether.operators.upsert import first_per_key
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import CAPTURE_KEY, FACT_KEY
+from bellwether.session import cached
 from bellwether.sources.stored import BY_CAPTURE_MONTH, BY_DECADE
 from bellwether.sources.warehouse import Table, Transaction, Warehouse
-from bellwether.streaming.runner import StreamJob, fold
+from bellwether.streaming.runner import StreamJob
 
 CLEAN_FEED = Table(
     "clean_feed",
@@ -54,11 +55,9 @@ def clean_feed(feed: DataFrame) -> StreamJob:
     """
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        rows = batch.select(CLEAN_FEED.columns).distinct()
-        if transaction.base.has(CLEAN_FEED):
-            seen = transaction.base.read(CLEAN_FEED, transaction.base.partitions_of(CLEAN_FEED, batch))
-            rows = rows.join(seen, list(CLEAN_FEED.key), "left_anti")
-        transaction.append(CLEAN_FEED, rows)
+        key = list(CLEAN_FEED.key)
+        seen = transaction.base.read_near(CLEAN_FEED, batch)
+        transaction.append(CLEAN_FEED, batch.dropDuplicates(key).join(seen, key, "left_anti"))
 
     return StreamJob(CLEAN_FEED, usable(feed), apply)
 
@@ -90,18 +89,17 @@ def latest_values(feed: DataFrame) -> StreamJob:
     newest, previous = _from_end(1), _from_end(2)
     columns = {name: newest[name] for name in ("observation_date", "value", "captured_ts")}
     columns |= {"previous_date": previous["observation_date"], "previous_value": previous["value"]}
-    change = F.expr(metrics.pct_change("value", "previous_value"))
+    change = metrics.pct_change("value", "previous_value")
     return _board(LATEST_VALUES, feed, 2, lambda rows: rows.withColumns(columns).withColumn("mom_change_pct", change))
 
 
 def _signals(recent: DataFrame, rules: Rules) -> DataFrame:
-    return recent.withColumn("gap", F.expr(metrics.list_gap("recent.value", rules))).withColumns(
-        {
-            "observation_date": _from_end(1)["observation_date"],
-            "sahm_rule_value": F.expr(metrics.two_decimals("gap")),
-            "economic_regime": F.expr(metrics.regime("gap", rules)),
-        }
-    )
+    figures = {
+        "observation_date": _from_end(1)["observation_date"],
+        "sahm_rule_value": metrics.two_decimals("gap"),
+        "economic_regime": metrics.regime("gap", rules),
+    }
+    return recent.withColumn("gap", metrics.list_gap("recent.value", rules)).withColumns(figures)
 
 
 def seed_signals(warehouse: Warehouse, fact: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
@@ -129,7 +127,8 @@ def revision_alerts(feed: DataFrame, fact: DataFrame, tolerance: float = 0.01) -
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         # Joining here rather than in the stream lets adaptive execution split a flooded key.
         alerts = batch.join(stored, list(FACT_KEY)).where(moved & (F.col("first_captured_ts") > F.col("stored_ts")))
-        fold(transaction, ALERTS, earliest(alerts), earliest)
+        with cached(earliest(alerts)) as raised:
+            transaction.merge(ALERTS, raised, lambda known, new: earliest(known.unionByName(new)))
 
     arriving = usable(feed).withColumnsRenamed({"value": "new_value", "captured_ts": "first_captured_ts"})
     return StreamJob(ALERTS, arriving.select(*ALERTS.key, "first_captured_ts"), apply)

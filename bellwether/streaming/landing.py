@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from bellwether.jobs.load import broken_files, deliveries, quality_rows
+from bellwether.jobs.load import deliveries, stage_deliveries
 from bellwether.operators.upsert import upsert_newest
-from bellwether.session import concurrently
 from bellwether.sources.landing import LandingFolder
-from bellwether.sources.stored import BROKEN_FILES, FACT, QUALITY_LOG
+from bellwether.sources.stored import BROKEN_FILES, FACT
 from bellwether.sources.warehouse import Transaction
 from bellwether.streaming.runner import StreamJob
 
@@ -15,22 +14,11 @@ def landing_load(landing: LandingFolder, files_per_batch: int = 100_000) -> Stre
     """Upsert the fact table, log each payload's quality once, and report broken files.
 
     Unlike in the daily load, the newest capture wins, so the order in which files arrive doesn't matter.
+    A stream reads each key once: a payload that is later replaced under the same key needs a daily load.
     """
 
-    def apply(transaction: Transaction, delivered: DataFrame) -> None:
-        delivered.persist()
-        try:
-            usable = delivered.where("is_usable")
-            touched = transaction.base.partitions_of(FACT, usable)
-            broken = broken_files(delivered.unionByName(deliveries(landing.empty_files())))
-            unreported = broken.join(transaction.base.read(BROKEN_FILES), "object_key", "left_anti")
-            concurrently(
-                landing.spark,
-                lambda: transaction.merge(FACT, usable, upsert_newest, touched),
-                lambda: transaction.append(QUALITY_LOG, quality_rows(delivered)),
-                lambda: transaction.append(BROKEN_FILES, unreported),
-            )
-        finally:
-            delivered.unpersist()
+    def apply(transaction: Transaction, files: DataFrame) -> None:
+        unreported = landing.empty_files().join(transaction.base.read(BROKEN_FILES), "object_key", "left_anti")
+        stage_deliveries(transaction, deliveries(files.unionByName(unreported)), upsert_newest)
 
-    return StreamJob(FACT, deliveries(landing.stream(files_per_batch)), apply)
+    return StreamJob(FACT, landing.stream(files_per_batch), apply)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellwether.functions.dates import MICROS_PER_SECOND, time_slot, utc_day, utc_midnight
@@ -12,9 +12,10 @@ from bellwether.operators.observations import validated
 from bellwether.operators.series import along_series, up_to_here
 from bellwether.operators.upsert import replace_by_key
 from bellwether.schemas import CAPTURE_KEY
+from bellwether.session import cached, concurrently
 from bellwether.sources.stored import BY_CAPTURE_MONTH
 from bellwether.sources.warehouse import Table, Transaction
-from bellwether.streaming.runner import StreamJob, fold
+from bellwether.streaming.runner import StreamJob
 
 QUALITY = Table(
     "feed_quality",
@@ -50,23 +51,20 @@ def quality_windows(feed: DataFrame) -> StreamJob:
     )
 
     def apply(transaction: Transaction, updated: DataFrame) -> None:
-        updated.persist()
-        try:
+        with cached(updated):
             transaction.merge(QUALITY, updated, lambda stored, new: replace_by_key(stored, new, QUALITY.key))
-        finally:
-            updated.unpersist()
 
     return StreamJob(QUALITY, quality_scores(counts), apply, output_mode="update")
 
 
-def _spanned(intervals: DataFrame, *group) -> DataFrame:
+def _spanned(intervals: DataFrame, group: Column | str) -> DataFrame:
     totals = [
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("n_captures").alias("n_captures"),
         F.sum("n_rows").alias("n_rows"),
     ]
-    return intervals.groupBy("series_id", *group).agg(*totals).select(SESSIONS.columns)
+    return intervals.groupBy("series_id", group).agg(*totals).select(SESSIONS.columns)
 
 
 def merge_sessions(intervals: DataFrame, gap: timedelta) -> DataFrame:
@@ -83,23 +81,31 @@ def merge_sessions(intervals: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def capture_sessions(feed: DataFrame, gap: timedelta = timedelta(minutes=30)) -> StreamJob:
-    """Each series' captures grouped into bursts. A late capture may join two stored sessions into one."""
+    """Each series' captures grouped into bursts. A late capture may join two stored sessions into one.
+
+    A capture's rows may arrive in several batches. The table of seen captures makes it count only once.
+    """
+    is_new = F.col("is_seen").isNull()
+
+    def extend(sessions: DataFrame, captures: DataFrame) -> DataFrame:
+        instants = captures.select(
+            "series_id",
+            F.col("captured_ts").alias("session_start"),
+            F.col("captured_ts").alias("session_end"),
+            is_new.cast("long").alias("n_captures"),
+            "n_rows",
+        )
+        return merge_sessions(sessions.unionByName(instants), gap)
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        captures = batch.groupBy(*CAPTURE_KEY).agg(F.count("*").alias("n_rows")).persist()
-        try:
-            seen = transaction.base.read(SEEN_CAPTURES, transaction.base.partitions_of(SEEN_CAPTURES, captures))
+        with cached(batch.groupBy(*CAPTURE_KEY).agg(F.count("*").alias("n_rows"))) as captures:
+            seen = transaction.base.read_near(SEEN_CAPTURES, captures)
             marked = captures.join(seen.withColumn("is_seen", F.lit(True)), list(CAPTURE_KEY), "left")
-            is_new = F.col("is_seen").isNull()
-            points = marked.withColumns(
-                {"session_start": F.col("captured_ts"), "session_end": F.col("captured_ts"), "n_captures": is_new.cast("long")}
-            )
-            transaction.merge(
-                SESSIONS, points.select(SESSIONS.columns), lambda stored, new: merge_sessions(stored.unionByName(new), gap)
+            concurrently(
+                batch.sparkSession,
+                lambda: transaction.merge(SESSIONS, marked, extend),
+                lambda: transaction.append(SEEN_CAPTURES, marked.where(is_new)),
             )
-            transaction.append(SEEN_CAPTURES, marked.where(is_new))
-        finally:
-            captures.unpersist()
 
     return StreamJob(SESSIONS, feed.select(*CAPTURE_KEY), apply)
 

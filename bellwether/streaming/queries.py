@@ -6,8 +6,7 @@ Each call starts a new warehouse in the shared folder. To keep a stream running
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bellwether.sources.landing import restore_landing
-from bellwether.sources.stored import FACT, working_warehouse
+from bellwether.sources.stored import FACT, working_site, working_warehouse
 from bellwether.sources.tables import read_table, stream_table
 from bellwether.streaming import boards, monitors
 from bellwether.streaming.landing import landing_load
@@ -24,8 +23,8 @@ def _run(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
 
 def stream_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files as a stream, the newest capture winning, and return the fact table."""
-    warehouse = working_warehouse(spark, data_dir, "stream_load", FACT)
-    return landing_load(restore_landing(spark, data_dir)).catch_up(warehouse).drop("source_key")
+    landing, warehouse = working_site(spark, data_dir, FACT)
+    return landing_load(landing).catch_up(warehouse).drop("source_key")
 
 
 def stream_dedup_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +62,5 @@ def stream_capture_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delivery_lag_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery volume and lateness per source over a sliding week."""
-    return _run(spark, data_dir, monitors.delivery_lag(_feed(spark, data_dir), read_table(spark, data_dir, "dim_series")))
+    dim = read_table(spark, data_dir, "dim_series")
+    return _run(spark, data_dir, monitors.delivery_lag(_feed(spark, data_dir), dim))

@@ -56,16 +56,3 @@ class StreamJob:
         """Process everything that has arrived, and return the output table."""
         self.start(warehouse).awaitTermination()
         return warehouse.read(self.output)
-
-
-def fold(
-    transaction: Transaction, table: Table, summary: DataFrame, reduce: Callable[[DataFrame], DataFrame]
-) -> list[str]:
-    """Merge a batch's `summary` into `table` with `reduce(stored rows + summary)`; returns the touched partitions."""
-    summary = summary.select(table.columns).persist()
-    try:
-        partitions = transaction.staged.partitions_of(table, summary)
-        transaction.merge(table, summary, lambda stored, new: reduce(stored.unionByName(new)), partitions)
-    finally:
-        summary.unpersist()
-    return partitions

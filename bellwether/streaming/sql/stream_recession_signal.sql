@@ -1,8 +1,7 @@
 WITH histories AS (
-    SELECT series_id, max(observation_date) AS observation_date, list(coalesce(c.value, p.value) ORDER BY observation_date DESC) AS known
-    FROM ${current_readings} c FULL JOIN ${passed_rows} p USING (series_id, observation_date) GROUP BY series_id
+    SELECT series_id, max(observation_date) AS observation_date,
+           list_reverse(list(coalesce(c.value, p.value) ORDER BY observation_date DESC)[1:12]) AS last_12
+    FROM ${current_readings} c FULL JOIN ${passed_rows} p USING (series_id, observation_date)
+    GROUP BY series_id
 )
-SELECT series_id, observation_date, try_cast(round(try_cast(gap AS DECIMAL(38, 9)), 2) AS DECIMAL(18, 2)) AS sahm_rule_value,
-       CASE WHEN gap >= 0.5 THEN 'RECESSION SIGNAL' WHEN gap >= 0.3 THEN 'ELEVATED RISK'
-            WHEN gap >= 0.1 THEN 'WATCH' ELSE 'NORMAL' END AS economic_regime
-FROM (SELECT *, list_reduce(list_reverse(known[1:3]), lambda total, item: total + item) / len(known[1:3]) - list_min(known[1:12]) AS gap FROM histories)
+SELECT series_id, observation_date, sahm_rule_value, economic_regime FROM ${graded_histories}
