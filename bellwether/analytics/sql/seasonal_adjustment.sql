@@ -1,9 +1,9 @@
 WITH months AS ${month_values}, spans AS (
-    SELECT m.*, n.value / if(abs(date_diff('month', m.month_start, n.month_start)) = 6, 24, 12) AS share
+    SELECT m.*, n.value * if(abs(date_diff('month', m.month_start, n.month_start)) = 6, 1, 2) AS weighted
     FROM months m JOIN months n ON n.series_id = m.series_id
          AND n.month_start BETWEEN m.month_start - INTERVAL 6 MONTH AND m.month_start + INTERVAL 6 MONTH
 ), trends AS (
-    SELECT series_id, month_start, value, if(count(*) = 13, sum(share), NULL) AS trend
+    SELECT series_id, month_start, value, if(count(*) = 13, sum(weighted) / 24, NULL) AS trend
     FROM spans
     GROUP BY series_id, month_start, value
 ), effects AS (

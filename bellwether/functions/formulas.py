@@ -4,14 +4,16 @@ A view is stored as SQL, so these cannot be column objects. `metrics` wraps them
 keeps every formula in one place.
 """
 
+import re
+
 from bellwether.rules import PASSED, REGIMES, Rules
 
 IS_PASSED = f"value IS NOT NULL AND quality_flag = '{PASSED}'"
 
 
 def quoted(text: str) -> str:
-    """`text` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`text` as a SQL string literal. Braces are escaped too, so that they can't pass for a placeholder."""
+    return "'" + re.sub(r"['\\{}]", lambda found: f"\\u{ord(found.group()):04X}", text) + "'"
 
 
 def two_decimals(number: str) -> str:

@@ -30,8 +30,12 @@ SCHEMA = (
 
 _TRAINING_QUARTERS, _MIN_QUARTERS = 60, 8
 _CLIP = 3.0
-# In quarters of evidence: how firmly a quarterly series' response to each factor is pulled towards zero.
+# In quarters of evidence: how firmly a series' response to each factor is pulled towards that of all series.
 _SHRINKAGE = 20.0
+# In indicators of evidence: how firmly a quarter is taken to be as calm as usual.
+_CALM_PRIOR = 10.0
+# The share of a series' unexplained growth that carries over into its next quarter.
+_PERSISTENCE = 0.2
 
 # What turns a series' levels into standardised growth and back.
 _MOMENTS = ("series_id", "is_positive", "drift", "deviation")
@@ -142,70 +146,94 @@ def _loadings(indicators: DataFrame, past: _PastFactors) -> DataFrame:
 
 def _bridges(targets: DataFrame, past: _PastFactors) -> DataFrame:
     """Each quarterly series' response `on_` each factor, and the variance that they leave `unexplained`."""
+
+    def evidence(name: str) -> Column:
+        return F.coalesce(F.sum(F.col(name) ** 2), F.lit(0.0))
+
     # The factors are orthogonal, so each response can be estimated on its own.
-    responses = {
-        name: past.projection(name) / (F.coalesce(F.sum(F.col(name) ** 2), F.lit(0.0)) + _SHRINKAGE / past.quarters)
-        for name in past.strengths
-    }
-    explained = sum((response * past.projection(name) for name, response in responses.items()), F.lit(0.0))
-    unexplained = F.greatest((F.sum(F.col("score") ** 2) - explained) / F.count("*"), F.lit(0.0))
+    history, square = targets.join(past.values, "quarter", "left"), F.col("score") ** 2
+    pooled = [F.coalesce(F.try_divide(past.projection(name), evidence(name)), F.lit(0.0)) for name in past.strengths]
+    usual_square, *usual_responses = history.agg(F.avg(square), *pooled).first()
+    pull = _SHRINKAGE / max(past.quarters, 1)
+
+    responses, misfit = [], F.sum(square)
+    for name, usual in zip(past.strengths, usual_responses):
+        response = (past.projection(name) + pull * usual) / (evidence(name) + pull)
+        responses.append(response.alias(f"on_{name}"))
+        misfit += response * (response * evidence(name) - 2 * past.projection(name))
+    unexplained = F.greatest(misfit / F.count("*"), F.lit(0.0))
+    bridges = history.groupBy(*_MOMENTS).agg(unexplained.alias("unexplained"), *responses)
+    return bridges.withColumn("usual_square", F.lit(usual_square or 1.0))
+
+
+def _daily_scores(levels: DataFrame, series: DataFrame) -> DataFrame:
+    """Each quarter's `level` and `score` on the days that changed them, beside the columns of its `series`."""
+    # A level enters the growth of its own quarter and, as the base, that of the next.
+    roles = F.posexplode(F.array(F.col("quarter"), F.col("quarter") + 1)).alias("is_base", "quarter")
+    known = Window.partitionBy("series_id", "quarter").orderBy("day")
+    level, base = (F.max_by("level", F.when(F.col("is_base") == role, F.col("day"))).over(known) for role in (0, 1))
     return (
-        targets.join(past.values, "quarter", "left")
-        .groupBy(*_MOMENTS)
-        .agg(unexplained.alias("unexplained"), *[response.alias(f"on_{name}") for name, response in responses.items()])
+        levels.select("series_id", "day", "level", roles)
+        .select("series_id", "quarter", "day", level.alias("level"), base.alias("base"))
+        .where(F.col("level").isNotNull())
+        .join(series, "series_id")
+        .withColumn("growth", _growth(F.col("level"), F.col("base")))
+        .withColumn("score", _score())
     )
 
 
-def _daily_factors(levels: DataFrame, loadings: DataFrame, names: list[str], replay: _Replay) -> DataFrame:
-    """Every factor per quarter and day, from what was known that day. Indicators not yet in count as average."""
-    # A level enters the growth of its own quarter and, as the base, that of the next.
-    roles = F.posexplode(F.array(F.col("quarter"), F.col("quarter") + 1)).alias("is_base", "target")
-    known = Window.partitionBy("series_id", "target").orderBy("day")
-    latest = [F.max_by("level", F.when(F.col("is_base") == role, F.col("day"))).over(known) for role in (0, 1)]
+def _daily_factors(indicators: DataFrame, names: list[str], replay: _Replay) -> DataFrame:
+    """Every factor per quarter and day, from the indicators' daily scores. Those not yet in count as average."""
+    known = Window.partitionBy("series_id", "quarter").orderBy("day")
     score, earlier = F.col("score"), F.lag("score").over(known)
     changes = {
         "move": F.coalesce(score, F.lit(0.0)) - F.coalesce(earlier, F.lit(0.0)),
+        "added_square": F.coalesce(score * score, F.lit(0.0)) - F.coalesce(earlier * earlier, F.lit(0.0)),
         "joined": score.isNotNull().cast("int") - earlier.isNotNull().cast("int"),
     }
     factor_moves = [F.sum(F.col("move") * F.col(name)).alias(name) for name in names]
     moves = (
-        levels.select("*", roles)
-        .join(loadings, "series_id")
-        .withColumn("growth", _growth(*latest))
-        .withColumn("score", _score())
-        .withColumns(changes)
-        .groupBy(F.col("target").alias("quarter"), replay.clamped("day").alias("day"))
-        .agg(F.sum("joined").alias("indicators_reporting"), *factor_moves)
+        indicators.withColumns(changes)
+        .groupBy("quarter", replay.clamped("day").alias("day"))
+        .agg(F.sum("joined").alias("indicators_reporting"), F.sum("added_square").alias("squares"), *factor_moves)
     )
     by_day = Window.partitionBy("quarter").orderBy("day")
-    totals = {name: F.sum(name).over(by_day) for name in ("indicators_reporting", *names)}
+    totals = {name: F.sum(name).over(by_day) for name in ("indicators_reporting", "squares", *names)}
     return replay.carried_forward(moves.withColumns(totals), by_day)
 
 
-def _open_quarters(levels: DataFrame, replay: _Replay, max_quarters: int) -> DataFrame:
-    """Per series and day, the quarters after its `last` published one up to that day's own."""
+def _quarters_since_release(targets: DataFrame, replay: _Replay, max_quarters: int) -> DataFrame:
+    """Per series and day, the quarters from its `last` published one up to that day's own."""
     by_day, own_quarter, last_quarter = along_series("day"), quarter_number("day"), F.col("last.quarter")
     published = (
-        levels.withColumns({"changed": F.col("day"), "day": replay.clamped("day")})
+        targets.withColumns({"changed": F.col("day"), "day": replay.clamped("day")})
         .groupBy("series_id", "day")
-        .agg(F.max(F.struct("quarter", "changed", "level")).alias("last"))
+        .agg(F.max(F.struct("quarter", "changed", "level", "score")).alias("last"))
         .withColumn("last", F.max("last").over(by_day))
     )
     return (
         replay.carried_forward(published, by_day)
         .where((own_quarter - last_quarter).between(1, max_quarters))
-        .select("series_id", "day", "last", F.explode(F.sequence(last_quarter + 1, own_quarter)).alias("quarter"))
+        .select("series_id", "day", "last", F.explode(F.sequence(last_quarter, own_quarter)).alias("quarter"))
     )
 
 
 def _estimates(quarters: DataFrame, names: list[str]) -> DataFrame:
-    """Grow each last published value through the open `quarters`, which have their bridge and factors."""
-    last, is_positive = F.col("last.level"), F.col("is_positive")
-    surprise = sum((F.col(f"on_{name}") * F.coalesce(name, F.lit(0.0)) for name in names), F.lit(0.0))
+    """Grow each last published value through the later `quarters`, which have their bridge and factors."""
+    last, is_positive, ahead = F.col("last.level"), F.col("is_positive"), F.col("quarter") - F.col("last.quarter")
     so_far = Window.partitionBy("series_id", "day").orderBy("quarter")
-    error = F.col("deviation") * F.sqrt(F.col("unexplained") * (F.col("quarter") - F.col("last.quarter")))
+    explained = sum((F.col(f"on_{name}") * F.coalesce(name, F.lit(0.0)) for name in names), F.lit(0.0))
+    residual = F.coalesce(F.col("last.score") - F.first(explained).over(so_far), F.lit(0.0))
+    score = explained + F.pow(_PERSISTENCE, ahead) * F.col("residual")
+
+    # Errors are wider in quarters in which the indicators themselves are far from their usual growth.
+    reporting = F.coalesce("indicators_reporting", F.lit(0))
+    turbulence = (F.coalesce("squares", F.lit(0.0)) / F.col("usual_square") + _CALM_PRIOR) / (reporting + _CALM_PRIOR)
+    error = F.col("deviation") * F.sqrt(F.col("unexplained") * turbulence * ahead)
     return (
-        quarters.withColumn("growth", F.sum(F.col("drift") + F.col("deviation") * surprise).over(so_far))
+        quarters.withColumn("residual", residual)
+        .where(ahead > 0)
+        .withColumn("growth", F.sum(F.col("drift") + F.col("deviation") * score).over(so_far))
         .withColumn("nowcast", F.when(is_positive, last * F.exp("growth")).otherwise(last + F.col("growth")))
         .select(
             "series_id",
@@ -216,12 +244,12 @@ def _estimates(quarters: DataFrame, names: list[str]) -> DataFrame:
             last.alias("last_value"),
             "nowcast",
             F.when(is_positive, error * F.abs("nowcast")).otherwise(error).alias("standard_error"),
-            F.coalesce("indicators_reporting", F.lit(0)).alias("indicators_reporting"),
+            reporting.alias("indicators_reporting"),
         )
     )
 
 
-def nowcasts(fact: DataFrame, feed: DataFrame, dim: DataFrame, factors: int = 6, max_quarters: int = 4) -> DataFrame:
+def nowcasts(fact: DataFrame, feed: DataFrame, dim: DataFrame, factors: int = 3, max_quarters: int = 4) -> DataFrame:
     """Each quarterly series' unpublished quarters, estimated afresh for every day from the last load on.
 
     A day's rows use only the captures that had landed by its end. A series that is more than
@@ -241,11 +269,12 @@ def nowcasts(fact: DataFrame, feed: DataFrame, dim: DataFrame, factors: int = 6,
     indicators = only_series(scores, faster)
     past = _past_factors(indicators, factors)
 
-    current, names = levels.where(quarters_back <= max_quarters), list(past.strengths)
-    daily_factors = broadcast_if_small(_daily_factors(current, _loadings(indicators, past), names, replay))
+    current, names = levels.where(quarters_back <= max_quarters + 1), list(past.strengths)
+    bridges = _bridges(only_series(scores, targets), past)
+    daily_factors = _daily_factors(_daily_scores(current, _loadings(indicators, past)), names, replay)
     quarters = (
-        _open_quarters(only_series(current, targets), replay, max_quarters)
-        .join(_bridges(only_series(scores, targets), past), "series_id")
-        .join(daily_factors, ["quarter", "day"], "left")
+        _quarters_since_release(_daily_scores(only_series(current, targets), bridges), replay, max_quarters)
+        .join(bridges, "series_id")
+        .join(broadcast_if_small(daily_factors), ["quarter", "day"], "left")
     )
     return _estimates(quarters, names)

@@ -6,7 +6,7 @@ work on the slices in parallel, and pass only a row or two per slice through the
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bellwether.functions.dates import MICROS_PER_MINUTE, time_slot
@@ -73,6 +73,10 @@ def with_previous_time(rows: DataFrame, key: Sequence[str], time: str, name: str
     return sliced.join(carried, [*key, "slice"]).select(*rows.columns, F.coalesce(inside, "carried").alias(name))
 
 
+def _opens_run(value: str, in_order: WindowSpec) -> Column:
+    return (F.row_number().over(in_order) == 1) | ~F.col(value).eqNullSafe(F.lag(value).over(in_order))
+
+
 def value_runs(rows: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
     """Collapse each key's consecutive equal values into runs. Rows must be unique by key and time.
 
@@ -83,7 +87,7 @@ def value_runs(rows: DataFrame, key: Sequence[str], time: str, value: str) -> Da
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     position = F.col("position")
     marks = {
-        "opens": ~F.col(value).eqNullSafe(F.lag(value).over(in_order)),
+        "opens": _opens_run(value, in_order),
         "position": F.row_number().over(in_order),
         "size": F.count("*").over(whole_key),
     }
@@ -108,17 +112,12 @@ def sliced_value_runs(rows: DataFrame, key: Sequence[str], time: str, value: str
 
     # Only a slice's first and last piece can continue in another slice.
     along_key = Window.partitionBy(*key).orderBy("start")
-    differs = ~F.col(value).eqNullSafe(F.lag(value).over(along_key))
-    edges = (
-        pieces.where(is_first | is_last)
-        .withColumn("opened", F.when(is_first, differs.cast("int")).otherwise(F.col("place") - 1))
-        .withColumns(
-            {
-                "run": F.sum("opened").over(along_key.rowsBetween(Window.unboundedPreceding, 0)),
-                "next_start": F.coalesce("end", F.lead("start").over(along_key)),
-            }
-        )
-    )
+    opened = F.when(is_first, _opens_run(value, along_key).cast("int")).otherwise(F.col("place") - 1)
+    across_slices = {
+        "run": F.sum("opened").over(along_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "next_start": F.coalesce("end", F.lead("start").over(along_key)),
+    }
+    edges = pieces.where(is_first | is_last).withColumn("opened", opened).withColumns(across_slices)
     joined_up = edges.groupBy(*key, "run").agg(
         F.min_by(value, "start").alias(value),
         F.min("start").alias("start"),

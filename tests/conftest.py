@@ -1,9 +1,12 @@
 import os
 import time
+import uuid
 
 import pytest
 
+from bellwether.plans.build import Layers
 from bellwether.session import SHARED_FOLDER_SETTING, build_session
+from bellwether.sources.landing import LandingFolder
 from bellwether.sources.warehouse import Warehouse
 from tests.helpers import write_tables
 from tests.odd_data import odd_tables
@@ -59,3 +62,13 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), series_buckets=2)
+
+
+@pytest.fixture
+def layers(warehouse) -> Layers:
+    return Layers(warehouse, prefix=f"test_{uuid.uuid4().hex}_")
+
+
+@pytest.fixture
+def landing(spark, tmp_path) -> LandingFolder:
+    return LandingFolder(spark, str(tmp_path / "landing"))

@@ -1,14 +1,16 @@
 """Build small tables, run plain SQL, and compare results."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +46,32 @@ def frame(spark, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def fact_frame(spark, **series) -> DataFrame:
+    """A fact table of monthly series from 2020 on, given as `series_id=values`."""
+    rows = [row for series_id, values in series.items() for row in monthly_fact(series_id, values)]
+    return frame(spark, rows, "fact_observations")
+
+
+def column_of(result: DataFrame, name: str, *order: str) -> list:
+    """One column's values, by `order` or else by date."""
+    return result.orderBy(*order or ["observation_date"]).toArrow()[name].to_pylist()
+
+
+def evaluate(spark, expression: Column, schema: str, rows) -> list:
+    """The value of `expression` for each of `rows`, in their order."""
+    return frame(spark, rows, schema).select(expression).toArrow().column(0).to_pylist()
+
+
+@contextmanager
+def setting(spark, name: str, value: str):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_tables(folder: Path, **tables) -> str:
     """A data folder with the given rows; the other input tables are empty."""
     for name in INPUT_SCHEMAS:
@@ -60,6 +88,15 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_frame(data_dir: str, name: str, *order: str) -> pd.DataFrame:
+    """The result of a plain SQL statement, as input for a brute-force version."""
+    return run_sql(data_dir, plain_sql(name)).to_pandas().sort_values(list(order), ignore_index=True)
+
+
+def pandas_of(result: DataFrame, *order: str) -> pd.DataFrame:
+    return result.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that rounding errors don't disturb."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -92,3 +129,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, name: str, absolute: float = 1e-9) -> None:
     assert_same_rows(actual, run_sql(data_dir, plain_sql(name)), absolute)
+
+
+def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
+    """The chance that a positive row outscores a negative one, ties counting half."""
+    positives = labels.sum()
+    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))

@@ -7,7 +7,8 @@ from datetime import date, timedelta
 from tests.helpers import at, fact_row, month, monthly_fact
 
 ODD_IDS = ("UNRATE", "unrate", "A_B", "_LEAD", ".dot", "sp ace", "100%", "a:b", "é\U0001f4c8", "～", "q'uo\"te", "a+b")
-VALUE_TEXTS = ("1.5", "1.50", "2", "-0.0", "0", " 3.25\t", "4.", ".5", "1e2", ".", "", None, " .", "4.2d", "0x1p3", "1,2")
+NUMBER_TEXTS = ("1.5", "1.50", "2", "-0.0", "0", " 3.25\t", "4.", ".5", "1e2")
+VALUE_TEXTS = (*NUMBER_TEXTS, ".", "", None, " .", "4.2d", "0x1p3", "1,2")
 DATE_TEXTS = ("2025-03-01", "2025-04-01", "2025-05-01", "2025-06-01", "1999-12-31", "2025-02-30", "2025-03", "", None)
 FLAGS = ("PASSED",) * 12 + ("FAILED", "passed", "PASSED ", None)
 
@@ -41,11 +42,17 @@ def _fact(rng: random.Random) -> list[tuple]:
             level = round(level + rng.choice((-0.3, -0.1, 0, 0, 0.1, 0.2, 0.4)), 1)
             value = rng.choice((level,) * 30 + (None, 0, -level, level * 10))
             if rng.random() > 0.05:
-                rows.append(fact_row(series_id, month(index, 2019), value, rng.choice(FLAGS), rng.choice((True, False, None))))
+                flag, revised = rng.choice(FLAGS), rng.choice((True, False, None))
+                rows.append(fact_row(series_id, month(index, 2019), value, flag, revised))
+    # An unbroken stretch, for the measures that need years of consecutive months.
+    for series_id in ODD_IDS[:4]:
+        rows += monthly_fact(series_id, [round(rng.gauss(5, 0.3), 1) for _ in range(36)], first_year=2015)
+    rows += monthly_fact("STEADY", range(36), first_year=2015)
     days = (date(2023, 2, 20) + timedelta(offset) for offset in range(760))
     rows += [fact_row("DAILY", day, rng.randrange(1, 9)) for day in days if rng.random() > 0.6]
     rows += monthly_fact("FLAT", [7] * 40) + monthly_fact("HUGE", [1e-12, 1e12, -1e12, 1e-12] * 4)
-    rows += monthly_fact("TWIN1", range(14)) + monthly_fact("TWIN2", [-0.0, *range(1, 14)]) + monthly_fact("LONGER", range(15))
+    rows += monthly_fact("TWIN1", range(14)) + monthly_fact("TWIN2", [-0.0, *range(1, 14)])
+    rows += monthly_fact("LONGER", range(15))
     return rows + [fact_row("ONCE", date(1969, 12, 31), 1), fact_row("NEVER", month(0), None)]
 
 
@@ -70,7 +77,8 @@ def _landing(rng: random.Random) -> list[tuple]:
             files[f"{folder}/{series_id}_{day}.json"] = payload(series_id, f"{day}T06:00:00.000001", _entries(rng))
         files[f"{folder}/UNRATE_{day}.retry.json"] = payload("UNRATE", f"{day}T06:00:00.000001", _entries(rng))
         files[f"{folder}/resent/old/A_B.json"] = payload("A_B", "2025-05-02T06:00:00", _entries(rng), record_count=None)
-        claims = [{"s3_key": key, "records": rng.randrange(9)} for key in (*list(files)[-6:], f"{folder}/lost.json", None)]
+        claimed = (*list(files)[-6:], f"{folder}/lost.json", None)
+        claims = [{"s3_key": key, "records": rng.randrange(9)} for key in claimed]
         files[f"{folder}/pipeline_summary_{day}.json"] = json.dumps({"series_results": claims})
     whole = payload("X", "2025-07-01T06:00:00", good)
     broken = ["", " ", "null", "[]", f"[{whole}]", whole[:-9], whole + "}", whole.replace('"', "'")] + [
@@ -88,7 +96,8 @@ def _landing(rng: random.Random) -> list[tuple]:
         )
     ]
     files |= {f"raw/2025/07/01/broken{place}_.json": body for place, body in enumerate(broken)}
-    files["raw/2025/07/01/noname"] = payload("ZONE", "2025-07-01T00:00:00", good, captured_ts="2025-07-01T01:30:00+05:30")
+    with_offset = "2025-07-01T01:30:00+05:30"
+    files["raw/2025/07/01/noname"] = payload("ZONE", "2025-07-01T00:00:00", good, captured_ts=with_offset)
     files["raw/2025/07/01/bare_.json"] = payload("BARE", "2025-07-01T06:00:00", [("2025-05-01", 4.25), (2024, 7)])
     files["raw/2025/07/02/pipeline_summary_cut.json"] = '{"series_results": [{"s3_key": "raw/x", "records": 1}'
     files |= {"raw/tmp/X_1.json": whole, "raw/2025/02/30/X_1.json": whole, "elsewhere/../X_1.json": whole}
@@ -102,7 +111,8 @@ def _responses(rng: random.Random) -> list[tuple]:
     for request_id in rng.sample(range(1000), 90):
         body = response(_entries(rng)) if rng.random() < 0.6 else rng.choice(odd)
         status = rng.choice((200, 200, 200, 399, 400, None))
-        rows.append((request_id, rng.choice(runs), rng.choice((*ODD_IDS, "NEW")), status, rng.choice((None, "boom")), body))
+        run_ts, series_id = rng.choice(runs), rng.choice((*ODD_IDS, "NEW"))
+        rows.append((request_id, run_ts, series_id, status, rng.choice((None, "boom")), body))
     return rows
 
 
@@ -115,13 +125,13 @@ def _quality_log(rng: random.Random) -> list[tuple]:
                 total = 0 if offset == 20 else 4
                 status = "PASSED" if passed == total == 4 else "WARNING"
                 stamp = at(f"{day}T0{rng.randrange(2)}:00:00")
-                rows.append((day, stamp, series_id, total, min(passed, total), total - min(passed, total), passed * 25.0, status))
+                passed = min(passed, total)
+                rows.append((day, stamp, series_id, total, passed, total - passed, passed * 25.0, status))
     return rows
 
 
-def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    rng = random.Random(seed)
-    dim = [
+def _metadata(rng: random.Random) -> list[tuple]:
+    rows = [
         (
             rng.choice((*ODD_IDS, "DAILY", "FLAT", "UNRATE ", None)),
             rng.choice(("Name", "name", "", None)),
@@ -131,17 +141,27 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         )
         for _ in range(30)
     ]
-    labels = [
-        (rng.choice((*ODD_IDS[:5], "ABSENT")), month(start, 2019), rng.choice((None, *[month(start + rng.randrange(-1, 9), 2019)] * 5)))
-        for start in rng.choices(range(2, 70, 4), k=30)
-    ]
+    return rows + rows[:3] + [("ONCE", f"Name {index % 7}", None, None, None) for index in range(150)]
+
+
+def _labels(rng: random.Random) -> list[tuple]:
+    rows = []
+    for start in rng.choices(range(2, 70, 4), k=30):
+        end = month(start + rng.randrange(-1, 9), 2019) if rng.random() > 0.15 else None
+        rows.append((rng.choice((*ODD_IDS[:5], "ABSENT")), month(start, 2019), end))
+    return rows
+
+
+def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
+    rng = random.Random(seed)
+    tracked = (*ODD_IDS[1:], "UNASKED")
     return {
-        "series_catalog": [(series_id, rng.choice(("Name", 'A "quoted"\nname'))) for series_id in (*ODD_IDS[1:], "UNASKED")],
+        "series_catalog": [(series_id, rng.choice(("Name", 'A "quoted"\nname'))) for series_id in tracked],
         "fetch_responses": _responses(rng),
         "landing_files": _landing(rng),
         "raw_observations": _feed(rng),
         "fact_observations": _fact(rng),
-        "dim_series": dim + dim[:3],
+        "dim_series": _metadata(rng),
         "quality_run_log": _quality_log(rng),
-        "downturn_labels": labels,
+        "downturn_labels": _labels(rng),
     }
