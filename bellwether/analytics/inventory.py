@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bellwether.functions.dates import month_number, month_start
 from bellwether.functions.metrics import is_passed
+from bellwether.functions.parsing import respelt
 from bellwether.operators.hot_keys import with_group_totals
 from bellwether.operators.metadata import only_series, series_with_frequency
 from bellwether.operators.series import along_series, passed_rows, up_to_here
@@ -93,7 +94,7 @@ def frequency_audit(fact: DataFrame, dim: DataFrame) -> DataFrame:
         .when(declared != F.col("also_declared"), "conflicting")
         .when(inferred.isNull(), "irregular")
         .when(declared == inferred, "ok")
-        .when(F.lower(F.trim(declared)) == F.lower(inferred), "misspelt")
+        .when(respelt(declared, FREQUENCIES) == inferred, "misspelt")
         .otherwise("wrong")
     )
     return (

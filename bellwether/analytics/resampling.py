@@ -48,9 +48,10 @@ def calendar_changes(fact: DataFrame, grace_days: int = 7, rules: Rules = DEFAUL
 
 def period_figures(fact: DataFrame) -> DataFrame:
     """Count, mean, range, open and close of every series per month, quarter and year."""
-    # The rows are read once, into monthly sums and extremes from which the longer periods follow exactly.
+    # The longer periods follow exactly from monthly sums and extremes. One shuffle by series serves both steps.
     months = (
         passed_rows(fact)
+        .repartition("series_id")
         .groupBy("series_id", F.trunc("observation_date", "month").alias("month"))
         .agg(
             F.count("*").alias("rows"),

@@ -124,7 +124,7 @@ def known_at(feed: DataFrame, cut_offs: Sequence[datetime] = BACKTEST_CUT_OFFS)
 
 def revision_statistics(feed: DataFrame) -> DataFrame:
     """Per series, how its dates' latest readings differ from their first."""
-    earliest = F.min(F.struct("captured_ts", (-F.col("obs_index")).alias("from_end"), "value"))
+    earliest = F.min(F.struct("captured_ts", F.bitwise_not("obs_index").alias("from_end"), "value"))
     revision, size = F.col("revision"), F.abs("revision")
     return (
         usable(feed)

@@ -4,6 +4,9 @@ Spark's casts are too generous on their own (they accept `2025-03`, `4.2d` and `
 sits behind a pattern. The patterns do not backtrack, which keeps very long junk cheap.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +37,16 @@ def is_missing(text: Column) -> Column:
     return text.isNull() | text.isin(*MISSING_MARKERS)
 
 
+def spells(text: Column, *words: str) -> Column:
+    """Whether `text` is one of `words`, but for ASCII case and outer spaces."""
+    return _matches(text, f" *+(?i:{'|'.join(map(re.escape, words))}) *+")
+
+
+def respelt(text: Column, words: Sequence[str]) -> Column:
+    """The one of `words` that `text` spells, if any."""
+    return F.coalesce(*[F.when(spells(text, word), word) for word in words])
+
+
 def cast_number(text: Column) -> Column:
     """The double for text that `is_number`. Of those, only a signed nan defeats the cast."""
     return F.coalesce(text.try_cast("double"), F.lit(float("nan")))

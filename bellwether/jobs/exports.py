@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bellwether.jobs.ingest import PAYLOAD_COLUMNS, envelope
 from bellwether.operators.observations import usable, validated
 from bellwether.schemas import CAPTURE_KEY, FACT_KEY
-from bellwether.session import checkpoint
+from bellwether.session import checkpoint, gathered_for_writing
 from bellwether.sources.documents import listed_observations, loadable_documents
 
 # Quotes doubled as spreadsheets expect them, and text left untrimmed.
@@ -23,7 +23,7 @@ def compact_landing(files: DataFrame, path: str) -> DataFrame:
     """Flatten the payloads in day folders into one table split by day, a row per delivered observation."""
     payloads = loadable_documents(files).where(F.array_size("observations") > 0)
     # Gathering documents rather than observations by day shuffles each header once instead of once per row.
-    flat = listed_observations(payloads.hint("rebalance", "folder_date")).select(
+    flat = listed_observations(gathered_for_writing(payloads, "folder_date", ["object_key"])).select(
         "object_key",
         "obs_index",
         "folder_date",
@@ -58,8 +58,9 @@ def captured_payloads(feed: DataFrame, catalog: DataFrame) -> DataFrame:
 def export_payloads(feed: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
     """Write every capture as one line of JSON, in a folder per capture day."""
     payloads = captured_payloads(feed, catalog)
-    lines = payloads.select(F.col("captured_date").alias("day"), "payload_json").hint("rebalance", "day")
-    lines.write.partitionBy("day").text(path)
+    lines = payloads.select(F.col("captured_date").alias("day"), "payload_json")
+    # There are many days, so each can be one file; adaptive execution splits those that are too large.
+    lines.hint("rebalance", "day").write.partitionBy("day").text(path)
     written = feed.sparkSession.read.text(path, recursiveFileLookup=True)
     document = F.from_json("value", payloads.select(*PAYLOAD_COLUMNS).schema)
     return written.select(F.inline_outer(F.array(document)), F.col("value").alias("payload_json"))

@@ -105,10 +105,11 @@ def _delivery_counts() -> dict[str, Column]:
 def _count_and_locate(
     transaction: Transaction, rows: DataFrame, counts: dict[str, Column]
 ) -> tuple[dict[str, int], list[str]]:
-    """The counts, and the fact partitions that the usable rows touch, from a single pass."""
-    touched = F.collect_set(F.when(F.col("is_usable"), transaction.base.partition_of(FACT)))
-    partitions, *found = rows.agg(touched, *counts.values()).first()
-    return dict(zip(counts, found)), partitions
+    """The counts, and the fact partitions that the usable rows touch, from one pass with a row per partition."""
+    partition = F.when(F.col("is_usable"), transaction.base.partition_of(FACT)).alias("partition")
+    found = rows.groupBy(partition).agg(*[count.alias(name) for name, count in counts.items()]).collect()
+    totals = {name: sum(row[name] for row in found) for name in counts}
+    return totals, [row.partition for row in found if row.partition]
 
 
 def stage_deliveries(
@@ -119,7 +120,7 @@ def stage_deliveries(
         counts, partitions = _count_and_locate(transaction, delivered, _delivery_counts())
         writes = delivered.where("is_usable")
         steps = [
-            lambda: transaction.rewrite(FACT, partitions, lambda stored: upsert(stored, writes), by_series=True),
+            lambda: transaction.rewrite(FACT, partitions, lambda stored: upsert(stored, writes), shuffled=True),
             lambda: transaction.append(QUALITY_LOG, quality_rows(delivered)),
         ]
         if counts["broken_files"]:
@@ -181,7 +182,7 @@ def backfill(warehouse: Warehouse, feed: DataFrame) -> BackfillTotals:
     counts, partitions = _count_and_locate(transaction, validated(feed), tallies)
     stamps = {"captured_date": utc_day("captured_ts"), "source_key": F.lit(None).cast("string")}
     replay = partial(upsert_in_order, writes=usable(feed).withColumns(stamps), order=("captured_ts", "obs_index"))
-    transaction.rewrite(FACT, partitions, replay, by_series=True)
+    transaction.rewrite(FACT, partitions, replay, shuffled=True)
     transaction.commit()
     totals = BackfillTotals(**counts)
     _log.info("backfilled: %s", totals)

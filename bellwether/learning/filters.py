@@ -28,7 +28,7 @@ def exponential_smoothing(fact: DataFrame, level_gain: float = 0.5, slope_gain:
 
     def smooth(observation_date, value):
         level, slope = holt_states(value, level_gain, slope_gain).T
-        forecast = np.ma.masked_array(np.roll(level + slope, 1), mask=np.arange(len(value)) == 0)
+        forecast = np.concatenate([[np.nan], (level + slope)[:-1]])
         return dict(observation_date=observation_date, value=value, forecast=forecast, level=level, slope=slope)
 
     schema = "observation_date date, value double, forecast double, level double, slope double"

@@ -1,7 +1,6 @@
 """Fit a linear model with MLlib and hand it back as a column expression, which scores inside generated code."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
@@ -9,9 +8,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bellwether.session import checkpoint
+from bellwether.session import cached, checkpoint
 
 _RIDGE = 1e-4
+_GRID = 0.1
 
 
 def clipped(number: Column, limit: float) -> Column:
@@ -20,19 +20,8 @@ def clipped(number: Column, limit: float) -> Column:
     return F.greatest(F.least(known, F.lit(limit)), F.lit(-limit))
 
 
-def _linear_term(
-    estimator: Estimator,
-    training: DataFrame,
-    features: Sequence[str],
-    label: Column,
-    for_constant_label: Callable[[float, int], float],
-) -> Column:
-    """The fitted sum of features. If all labels are equal, it follows from that label and their number."""
-    examples = checkpoint(training.select(*features, label.cast("double").alias("label")))
-    lowest, highest, count = examples.agg(F.min("label"), F.max("label"), F.count("*")).first()
-    if lowest == highest:
-        return F.lit(for_constant_label(lowest or 0.0, count))
-    model = estimator.fit(examples.select(array_to_vector(F.array(*features)).alias("features"), "label"))
+def _fitted_sum(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Column:
+    model = estimator.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
     # Rounding hides the last-digit noise that the order of partial sums leaves, so that reruns agree.
     terms = (F.col(name) * round(float(weight), 7) for name, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(round(model.intercept, 7)))
@@ -40,16 +29,24 @@ def _linear_term(
 
 def fit_regression(training: DataFrame, features: Sequence[str], label: Column) -> Column:
     """The least-squares prediction of `label`; 0 if there is nothing to learn from."""
-    estimator = LinearRegression(solver="normal", regParam=_RIDGE)
-    return _linear_term(estimator, training, features, label, lambda only_label, _: only_label)
+    with cached(training.select(*features, label.alias("label"))) as examples:
+        lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+        if lowest == highest:
+            return F.lit(lowest or 0.0)
+        return _fitted_sum(LinearRegression(solver="normal", regParam=_RIDGE), examples, features)
 
 
 def fit_probability(training: DataFrame, features: Sequence[str], label: Column) -> Column:
-    """The logistic probability of a boolean `label`. With one class or none, it is Laplace's estimate."""
-
-    def log_odds(only_label: float, count: int) -> float:
-        return math.copysign(math.log(count + 1), only_label - 0.5)
-
+    """The logistic probability of a boolean `label`. With one class or none, it is Laplace's estimate.
+
+    The rows are read once, into counts on a grid of the features, which should therefore be `clipped`.
+    All passes of the fit then run over those counts.
+    """
+    cells = [(F.rint(F.col(name) / _GRID) * _GRID).alias(name) for name in features]
+    counts = checkpoint(training.groupBy(*cells, label.cast("double").alias("label")).count())
+    classes = dict(counts.groupBy("label").sum("count").collect())
+    if len(classes) < 2:
+        return F.lit((classes.get(1.0, 0) + 1) / (sum(classes.values()) + 2))
     # With this few features, Newton's method settles in a handful of passes where gradient steps take dozens.
-    estimator = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, maxIter=10, tol=1e-2)
-    return 1 / (1 + F.exp(-_linear_term(estimator, training, features, label, log_odds)))
+    newton = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=_RIDGE, maxIter=15, tol=1e-2)
+    return 1 / (1 + F.exp(-_fitted_sum(newton, counts, features)))

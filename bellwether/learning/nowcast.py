@@ -20,7 +20,7 @@ from bellwether.operators.metadata import only_series, series_with_frequency
 from bellwether.operators.observations import usable
 from bellwether.operators.series import along_series, passed_rows, whole_series
 from bellwether.schemas import FACT_KEY
-from bellwether.session import broadcast_if_small, checkpoint
+from bellwether.session import broadcast_if_small, checkpoint, spread
 from bellwether.sources.tables import empty_frame
 
 SCHEMA = (
@@ -206,7 +206,8 @@ def _quarters_since_release(targets: DataFrame, replay: _Replay, max_quarters: i
     """Per series and day, the quarters from its `last` published one up to that day's own."""
     by_day, own_quarter, last_quarter = along_series("day"), quarter_number("day"), F.col("last.quarter")
     published = (
-        targets.withColumns({"changed": F.col("day"), "day": replay.clamped("day")})
+        spread(targets, "series_id")
+        .withColumns({"changed": F.col("day"), "day": replay.clamped("day")})
         .groupBy("series_id", "day")
         .agg(F.max(F.struct("quarter", "changed", "level", "score")).alias("last"))
         .withColumn("last", F.max("last").over(by_day))

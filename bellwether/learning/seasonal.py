@@ -104,9 +104,8 @@ def choose_and_forecast(values: np.ndarray, period: int) -> dict:
     restore = np.exp if model.is_log else np.asarray
     result = {"horizon": horizon, "model": [_describe(model)] * period, "forecast": restore(path)}
     for percent in CONFIDENCE_LEVELS:
-        margin = NormalDist().inv_cdf(0.5 + percent / 200) * deviation
-        result[f"lower_{percent}"] = np.ma.masked_array(restore(path - margin), mask=count < 3)
-        result[f"upper_{percent}"] = np.ma.masked_array(restore(path + margin), mask=count < 3)
+        margin = NormalDist().inv_cdf(0.5 + percent / 200) * deviation if count >= 3 else np.nan
+        result[f"lower_{percent}"], result[f"upper_{percent}"] = restore(path - margin), restore(path + margin)
     return result
 
 

@@ -14,7 +14,8 @@ from bellwether.session import checkpoint, spread
 
 SALTS = 1024
 
-HOT_ROWS = 250_000
+# About as many narrow rows as fill one shuffle partition.
+HOT_ROWS = 2_000_000
 MAX_HOT_KEYS = 10_000
 
 

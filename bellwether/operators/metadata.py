@@ -7,6 +7,7 @@ measured size allows it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bellwether.functions.parsing import spells
 from bellwether.operators.series import along_series
 from bellwether.rules import JOBLESS_UNITS, UNKNOWN_SOURCE
 
@@ -23,8 +24,8 @@ def jobless_series(dim: DataFrame) -> DataFrame:
 
 
 def series_with_frequency(dim: DataFrame, *frequencies: str) -> DataFrame:
-    """Series listed with one of the lower-case `frequencies`, ignoring ASCII case and outer spaces."""
-    return dim.where(F.col("frequency").rlike(rf"(?i)\A *(?:{'|'.join(frequencies)}) *\z")).select("series_id")
+    """Series listed with one of `frequencies`, ignoring ASCII case and outer spaces."""
+    return dim.where(spells(F.col("frequency"), *frequencies)).select("series_id")
 
 
 def with_source(rows: DataFrame, dim: DataFrame) -> DataFrame:

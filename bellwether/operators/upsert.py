@@ -19,7 +19,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 
 def replace_by_key(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`changes`, which must be unique by `key`, plus the stored rows of all other keys."""
+    """`changes`, plus the stored rows of all other keys."""
     return stored.join(changes.select(*key), list(key), "left_anti").unionByName(changes.select(stored.columns))
 
 

@@ -95,6 +95,6 @@ def build_models(layers: Layers, data_dir: str | None = None, rules: Rules = DEF
 
     publish_views(layers, fact_location, rules)
     rows = dashboard_rows(layers.read(CHANGES), dim, layers.read(RECESSION), rules)
-    transaction.replace(DASHBOARD_TABLE, rows, by_series=True)
+    transaction.replace(DASHBOARD_TABLE, rows, shuffled=True)
     transaction.commit()
     publish_dashboard(layers)

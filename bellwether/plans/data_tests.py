@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bellwether.functions.parsing import respelt
 from bellwether.plans.build import Layers
 from bellwether.plans.models import MODELS, Model
 from bellwether.rules import FAILED, FREQUENCIES, PASSED, REVIEW, WARNING
@@ -80,12 +81,11 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) ->
 
     `probably_means` is the accepted value that it equals but for case and outer spaces, if there is one.
     """
-    spellings = F.create_map(*[F.lit(text) for value in accepted for text in (value.lower(), value)])
     return (
         rows.where(~F.col(column).isin(*accepted))
         .groupBy(F.col(column).alias("value"))
         .agg(F.count("*").alias("n_records"))
-        .withColumn("probably_means", F.try_element_at(spellings, F.lower(F.trim("value"))))
+        .withColumn("probably_means", respelt(F.col("value"), accepted))
     )
 
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
@@ -16,6 +16,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Some tens of megabytes, for the narrow rows that are broadcast here.
 MAX_BROADCAST_ROWS = 500_000
 
+WRITERS_PER_FOLDER = 8
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -107,6 +109,16 @@ def spread(frame: DataFrame, *key: str) -> DataFrame:
     return frame.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *key)
 
 
+def gathered_for_writing(frame: DataFrame, folder: str, together: Sequence[str]) -> DataFrame:
+    """Shuffle so that each value of `folder` gets few files, but neither one task nor an oversized file.
+
+    A folder's rows are dealt to a few writers by the columns `together`. Adaptive execution then merges
+    the writers that have little and splits those that have too much.
+    """
+    writer = F.pmod(F.xxhash64(*together), F.lit(WRITERS_PER_FOLDER))
+    return frame.withColumn("writer", writer).hint("rebalance", folder, "writer").drop("writer")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions side by side, so that small jobs fill the gaps in a large one. Waits for all."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

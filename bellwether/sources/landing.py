@@ -26,7 +26,9 @@ FILE_SCHEMA = "object_key string, body string"
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # What a key may hold but a path may not: hidden or relative names, empty names and reserved characters.
-_UNSAFE_IN_PATH = re.compile(r"[%:\\\x00-\x1f]|(?:^|(?<=/))[._/]|/\Z")
+_UNSAFE_IN_PATH = re.compile(r"[%:\\\x00-\x1f]|(?:^|(?<=/))[._/]|[/_]\Z")
+# A name that is too long for a file system is cut into nested folders, with this mark at each cut.
+_MAX_NAME_BYTES, _CONTINUED = 255, "%/%"
 
 
 def _open_store(uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -34,11 +36,18 @@ def _open_store(uri: str) -> tuple[arrow_fs.FileSystem, str]:
 
 
 def _file_name(key: str) -> str:
-    return _UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found.group()):02X}", key)
+    """The key itself, unless it has to be escaped or cut to be a valid and visible path."""
+    names = _UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found.group()):02X}", key).split("/")
+    return "/".join(
+        name if len(name.encode()) <= _MAX_NAME_BYTES else _CONTINUED.join(re.findall(".{1,60}", name))
+        for name in names
+    )
 
 
-def _unescaped(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def _object_key(file_name: Column) -> Column:
+    """The reverse of `_file_name`."""
+    joined = F.replace(file_name, F.lit(_CONTINUED), F.lit(""))
+    return F.coalesce(F.try_url_decode(F.replace(joined, F.lit("+"), F.lit("%2B"))), file_name).alias("object_key")
 
 
 def _put_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,12 +126,12 @@ class LandingFolder:
         if not names:
             return empty_frame(self.spark, FILE_SCHEMA)
         found = self.spark.createDataFrame(pa.table({"name": names}))
-        return found.select(_unescaped(F.col("name")).alias("object_key"), F.lit("").alias("body"))
+        return found.select(_object_key(F.col("name")), F.lit("").alias("body"))
 
     def _keyed(self, files: DataFrame) -> DataFrame:
         plain_path = F.regexp_replace("path", r"\A[\w+.-]+:(//[^/]*)?", "")
         name = F.substr(plain_path, F.lit(len(self.root.plain_path.rstrip("/")) + 2))
-        return files.select(_unescaped(name).alias("object_key"), F.col("content").cast("string").alias("body"))
+        return files.select(_object_key(name), F.col("content").cast("string").alias("body"))
 
 
 class LandingTable:

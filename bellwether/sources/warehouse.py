@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bellwether.session import shuffle_partitions
+from bellwether.session import gathered_for_writing, shuffle_partitions
 from bellwether.sources.files import Folder
 from bellwether.sources.tables import empty_frame
 
@@ -161,8 +161,8 @@ class Warehouse:
 class Transaction:
     """Changes to any number of tables. Only `staged` shows them until `commit` is called.
 
-    Different tables may be staged from different threads. Pass `by_series` where the rows were last
-    shuffled by `series_id`: they can then be written without another shuffle.
+    Different tables may be staged from different threads. Pass `shuffled` for rows that come straight from
+    a shuffle, which for a bucketed table must be by `series_id`: they are then written without another one.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -175,36 +175,36 @@ class Transaction:
     def staged(self) -> Snapshot:
         return replace(self.base, tables=self.base.tables | self._changed)
 
-    def replace(self, table: Table, rows: DataFrame, by_series: bool = False) -> None:
-        self._stage(table, {}, rows, by_series)
+    def replace(self, table: Table, rows: DataFrame, shuffled: bool = False) -> None:
+        self._stage(table, {}, rows, shuffled)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self._stage(table, self.staged.partitions(table), rows, by_series=False)
+    def append(self, table: Table, rows: DataFrame, shuffled: bool = False) -> None:
+        self._stage(table, self.staged.partitions(table), rows, shuffled)
 
     def rewrite(
         self,
         table: Table,
         partitions: Iterable[str],
         update: Callable[[DataFrame], DataFrame],
-        by_series: bool = False,
+        shuffled: bool = False,
     ) -> None:
         """Replace `partitions` by `update(their stored rows)`. The others are neither read nor written."""
         touched = set(partitions)
         kept = {name: writes for name, writes in self.staged.partitions(table).items() if name not in touched}
-        self._stage(table, kept, update(self.staged.read(table, touched)), by_series)
+        self._stage(table, kept, update(self.staged.read(table, touched)), shuffled)
 
     def merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `changes` touch as `combine(their stored rows, changes)`."""
         self.rewrite(table, self.staged.partitions_near(table, changes), lambda stored: combine(stored, changes))
 
-    def _stage(self, table: Table, kept: Partitions, rows: DataFrame, by_series: bool) -> None:
+    def _stage(self, table: Table, kept: Partitions, rows: DataFrame, shuffled: bool) -> None:
         base, write = self.base, uuid.uuid4().hex[:16]
         folder = f"{table.name}/{write}"
         rows = rows.select(*table.columns, base.partition_of(table).alias("part"))
-        one_bucket_per_task = by_series and shuffle_partitions(base.spark) % base.series_buckets == 0
+        buckets = base.series_buckets if table.bucketed else 1
+        one_bucket_per_task = shuffled and shuffle_partitions(base.spark) % buckets == 0
         if not one_bucket_per_task:
-            # This gathers small partitions into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", "part")
+            rows = gathered_for_writing(rows, "part", table.key[:-1] or table.key)
         rows.sortWithinPartitions("part", *table.key).write.partitionBy("part").parquet(base.root / folder)
         written = [name.rpartition("=")[2] for name in base.root.subfolders(f"{folder}/part=*")]
         self._changed[table.name] = kept | {name: [*kept.get(name, []), write] for name in written}

@@ -25,6 +25,7 @@ CLEAN_FEED = Table(
     "series_id string, captured_ts timestamp, obs_index int, observation_date date, value double, landed_ts timestamp",
     (*CAPTURE_KEY, "obs_index"),
     BY_CAPTURE_MONTH,
+    bucketed=False,
 )
 ALERTS = Table(
     "revision_alerts",
@@ -57,7 +58,7 @@ def clean_feed(feed: DataFrame) -> StreamJob:
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         key = list(CLEAN_FEED.key)
         seen = transaction.base.read_near(CLEAN_FEED, batch)
-        transaction.append(CLEAN_FEED, batch.dropDuplicates(key).join(seen, key, "left_anti"))
+        transaction.append(CLEAN_FEED, batch.dropDuplicates(key).join(seen, key, "left_anti"), shuffled=True)
 
     return StreamJob(CLEAN_FEED, usable(feed), apply)
 

@@ -1,6 +1,7 @@
 """A small data folder full of awkward rows. Everything in it, the corrupted text included, is made up for tests."""
 
 import json
+import math
 import random
 from datetime import date, timedelta
 
@@ -165,3 +166,23 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "quality_run_log": _quality_log(rng),
         "downturn_labels": _labels(rng),
     }
+
+
+def extreme_tables() -> dict[str, list[tuple]]:
+    """`odd_tables` plus values at the edges of their types, for which results are open but no job may fail."""
+    rng, tables = random.Random(11), odd_tables()
+    captured = at("2025-07-15T06:00:00")
+    for name, extreme in (("NAN", math.nan), ("INF", math.inf), ("VAST", -1.7e308), ("TINY", 5e-324), ("", 3.0)):
+        walk = [extreme if index % 17 == 5 else rng.gauss(5, 1) for index in range(125)]
+        scaled = [extreme * rng.random() for _ in range(125)]
+        for series_id, values in ((name, walk), (f"ALL/{name}" * 60, scaled)):
+            tables["fact_observations"] += monthly_fact(series_id, values, first_year=2015)
+            tables["dim_series"] += [(series_id, None, "Monthly", "Percent of Labor Force", "")]
+            tables["downturn_labels"] += [(series_id, month(20, 2015), month(30, 2015)), (series_id, date.max, None)]
+            tables["raw_observations"] += [(series_id, captured, -(2**31), "2025-05-01", str(extreme), captured)]
+            answer = response([("2025-05-01", str(extreme)), ("0001-01-01", "1"), ("9999-12-31", "2")])
+            tables["fetch_responses"] += [(-len(tables["fetch_responses"]), captured, series_id, -1, None, answer)]
+    ancient = (date(1, 1, 1), date(1582, 10, 10), date(1899, 12, 31), date(9999, 12, 31))
+    tables["fact_observations"] += [fact_row("AGES", day, day.year) for day in ancient]
+    tables["dim_series"] += [("AGES", None, "Quarterly", "Percent of Labor Force", None)]
+    return tables

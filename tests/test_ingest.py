@@ -26,6 +26,7 @@ def test_any_key_and_body_come_back_as_they_were_put(spark, tmp_path):
     landing = LandingFolder(spark, str(tmp_path / "a b%20+c" / "landing"))
     keys = [f"raw/2025/07/01/{name}.json" for name in (*ODD_IDS, "a%20b", "a*[b]{c}?", "x.gz", "a\\b", "a\nb", "k=v/x")]
     keys += ["../outside", "/absolute", "raw//twice", "raw/2025/07/01/_sub/.hidden", "raw/2025/07/01/", "x.json.gz"]
+    keys += ["raw/" + "._%\U0001f4c8" * 100, "raw/half._COPYING_"]
     files = [(key, f" {key}\r\n") for key in keys] + [("raw/2025/07/01/empty", ""), ("_empty", "")]
     assert landing.put(frame(spark, files, FILE_SCHEMA)) == len(files)
     assert rows_of(landing.read()) == sorted(files)

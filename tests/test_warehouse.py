@@ -1,5 +1,6 @@
 """Stored tables change whole or not at all, and only where they have to."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bellwether.operators.upsert import replace_by_key
+from bellwether.session import WRITERS_PER_FOLDER
 from bellwether.sources.stored import new_warehouse
 from bellwether.sources.warehouse import ConcurrentWriteError, Table, Warehouse, buckets_for
 from tests.helpers import frame, rows_of, setting
@@ -78,16 +80,17 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(spark, warehouse):
     assert len(warehouse.unused_folders()) == 3
 
 
-@pytest.mark.parametrize(("shuffle_partitions", "files"), [("8", 8), ("7", 4)])
-def test_rows_partitioned_by_series_do_not_scatter_over_buckets(spark, tmp_path, shuffle_partitions, files):
+@pytest.mark.parametrize(("tasks", "files_per_bucket"), [(8, 8 // 4), (31, WRITERS_PER_FOLDER)])
+def test_rows_partitioned_by_series_do_not_scatter_over_buckets(spark, tmp_path, tasks, files_per_bucket):
     warehouse = Warehouse(spark, str(tmp_path), series_buckets=4)
     many = rows(spark, *[(f"S{number}", 2020, number) for number in range(400)])
     with (
-        setting(spark, "spark.sql.shuffle.partitions", shuffle_partitions),
+        setting(spark, "spark.sql.shuffle.partitions", str(tasks)),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
     ):
-        warehouse.begin().replace(YEARLY, many.repartition("series_id"), by_series=True)
-    assert len(list(Path(tmp_path).rglob("*.parquet"))) == files
+        warehouse.begin().replace(YEARLY, many.repartition("series_id"), shuffled=True)
+    files = Counter(path.parent for path in Path(tmp_path).rglob("*.parquet"))
+    assert len(files) == 4 and all(1 < count <= files_per_bucket for count in files.values())
 
 
 def test_buckets_grow_with_the_table():
