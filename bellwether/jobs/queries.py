@@ -82,7 +82,8 @@ def daily_load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop in the middle of a day, restart from what is stored, and return the fact table.
 
-    The stop comes at the worst moment: the day's rows are written, but not yet committed.
+    The stop comes at the worst moment: the day's rows are written, but not yet committed. A second restart
+    must then find nothing left to do.
     """
     landing, warehouse = landing_table(spark, data_dir), working_warehouse(spark, data_dir, "load", FACT)
     days = landing.days()
@@ -90,9 +91,9 @@ def daily_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     load.load_days(warehouse, landing, days[:halfway])
     load.stage_days(warehouse.begin(), landing, days[halfway : halfway + 1])
 
-    restarted = Warehouse(spark, warehouse.root.path)
-    load.catch_up(restarted, landing)
-    return stored_fact(restarted)
+    for _ in range(2):
+        load.catch_up(Warehouse(spark, warehouse.root.path), landing)
+    return stored_fact(warehouse)
 
 
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,7 +196,9 @@ def families(vectors: DataFrame, count: int = 8) -> DataFrame:
         .sortWithinPartitions("series_id")
         .withColumn("features", array_to_vector(F.col("vector")))
     )
-    assigned = KMeans(k=count, seed=_SEED, maxIter=100, predictionCol="cluster").fit(points).transform(points)
+    # The default block solver fails when there are fewer distinct vectors than clusters.
+    k_means = KMeans(k=count, seed=_SEED, maxIter=100, solver="row", predictionCol="cluster")
+    assigned = k_means.fit(points).transform(points)
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     squares = F.zip_with("vector", "mean", lambda entry, mean: (entry - mean) * (entry - mean))
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)

@@ -76,15 +76,18 @@ def monthly_changes(rows: DataFrame) -> DataFrame:
 
 
 def with_change_moments(changes: DataFrame, min_changes: int = MIN_MONTHLY_CHANGES) -> DataFrame:
-    """Keep series with enough changes, not all equal, and add their `mean` and sample `deviation`."""
-    series = whole_series()
+    """Keep series with enough changes, not all equal, and add their `mean` and sample `deviation`.
+
+    A series with a NaN or infinite change is left out, since it would spoil every figure taken across series.
+    """
+    series, deviation = whole_series(), F.col("deviation")
     varies = F.min("change").over(series) < F.max("change").over(series)
     moments = {
         "mean": F.avg("change").over(series),
         "deviation": F.stddev_samp("change").over(series),
         "kept": varies & (F.count("*").over(series) >= min_changes),
     }
-    return changes.withColumns(moments).where(F.col("kept") & (F.col("deviation") > 0)).drop("kept")
+    return changes.withColumns(moments).where(F.col("kept") & (deviation > 0) & (deviation < np.inf)).drop("kept")
 
 
 def _series_ends(rows: pa.Table) -> list[int]:

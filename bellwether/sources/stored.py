@@ -14,7 +14,6 @@ from bellwether.sources.warehouse import Table, Warehouse, buckets_for
 # Deliveries cover recent years, so a load leaves the earlier decades alone. Few series reach back beyond
 # 2000, so those years share the first partition.
 BY_DECADE = "greatest(year(observation_date) div 10 * 10, 2000)"
-BY_CAPTURE_MONTH = "trunc(date_from_unix_date(int(unix_seconds(captured_ts) div 86400)), 'month')"
 
 # `source_key` is the landed file that last wrote the row; it is null for rows from anywhere else.
 FACT = Table("fact_observations", f"{INPUT_SCHEMAS['fact_observations']}, source_key string", FACT_KEY, BY_DECADE)
@@ -25,6 +24,11 @@ QUALITY_LOG = Table(
 BROKEN_FILES = Table("broken_files", "run_date date, object_key string", ("object_key",), bucketed=False)
 
 
+def by_utc_month(instant: str) -> str:
+    """The period of a table that is split by the month of a timestamp column."""
+    return f"trunc(date_from_unix_date(int(unix_seconds({instant}) div 86400)), 'month')"
+
+
 def import_tables(warehouse: Warehouse, sources: dict[Table, DataFrame]) -> None:
     """Copy existing data into the warehouse in one commit. Columns that a source lacks start as null."""
     transaction = warehouse.begin()

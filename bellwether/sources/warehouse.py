@@ -107,6 +107,12 @@ class Snapshot:
             return list(stored)
         return [name for (name,) in rows.select(self.partition_of(table)).distinct().collect()]
 
+    def partitions_from(self, table: Table, rows: DataFrame) -> list[str]:
+        """The partitions of the earliest period among `rows` and of all later periods."""
+        periods = {name: name.rpartition("-")[0] for name in self.partitions(table)}
+        first = min((name.rpartition("-")[0] for name in self.partitions_near(table, rows)), default=None)
+        return [name for name, period in periods.items() if first is not None and period >= first]
+
     def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """The part of the table that may hold the keys of `rows`."""
         return self.read(table, self.partitions_near(table, rows))

@@ -16,7 +16,7 @@ from bellwether.operators.upsert import first_per_key
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import CAPTURE_KEY, FACT_KEY
 from bellwether.session import cached
-from bellwether.sources.stored import BY_CAPTURE_MONTH, BY_DECADE
+from bellwether.sources.stored import BY_DECADE, by_utc_month
 from bellwether.sources.warehouse import Table, Transaction, Warehouse
 from bellwether.streaming.runner import StreamJob
 
@@ -24,7 +24,7 @@ CLEAN_FEED = Table(
     "clean_feed",
     "series_id string, captured_ts timestamp, obs_index int, observation_date date, value double, landed_ts timestamp",
     (*CAPTURE_KEY, "obs_index"),
-    BY_CAPTURE_MONTH,
+    by_utc_month("captured_ts"),
     bucketed=False,
 )
 ALERTS = Table(

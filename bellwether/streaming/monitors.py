@@ -1,6 +1,7 @@
 """Streams that watch the feed itself: its quality, its bursts and its delays."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from bellwether.operators.series import along_series, up_to_here
 from bellwether.operators.upsert import replace_by_key
 from bellwether.schemas import CAPTURE_KEY
 from bellwether.session import cached, concurrently
-from bellwether.sources.stored import BY_CAPTURE_MONTH
+from bellwether.sources.stored import by_utc_month
 from bellwether.sources.warehouse import Table, Transaction
 from bellwether.streaming.runner import StreamJob
 
@@ -24,11 +25,15 @@ QUALITY = Table(
     ("series_id", "captured_date"),
     "trunc(captured_date, 'month')",
 )
-SEEN_CAPTURES = Table("seen_captures", "series_id string, captured_ts timestamp", CAPTURE_KEY, BY_CAPTURE_MONTH)
+SEEN_CAPTURES = Table(
+    "seen_captures", "series_id string, captured_ts timestamp", CAPTURE_KEY, by_utc_month("captured_ts"), bucketed=False
+)
 SESSIONS = Table(
     "capture_sessions",
     "series_id string, session_start timestamp, session_end timestamp, n_captures bigint, n_rows bigint",
-    ("series_id", "session_start"),
+    ("series_id", "session_end"),
+    by_utc_month("session_end"),
+    bucketed=False,
 )
 DELIVERY_LAG = Table(
     "delivery_lag",
@@ -84,6 +89,7 @@ def capture_sessions(feed: DataFrame, gap: timedelta = timedelta(minutes=30)) ->
     """Each series' captures grouped into bursts. A late capture may join two stored sessions into one.
 
     A capture's rows may arrive in several batches. The table of seen captures makes it count only once.
+    Sessions that ended more than `gap` before a batch's oldest capture cannot change, and are not read.
     """
     is_new = F.col("is_seen").isNull()
 
@@ -101,9 +107,11 @@ def capture_sessions(feed: DataFrame, gap: timedelta = timedelta(minutes=30)) ->
         with cached(batch.groupBy(*CAPTURE_KEY).agg(F.count("*").alias("n_rows"))) as captures:
             seen = transaction.base.read_near(SEEN_CAPTURES, captures)
             marked = captures.join(seen.withColumn("is_seen", F.lit(True)), list(CAPTURE_KEY), "left")
+            reach = captures.select((F.col("captured_ts") - F.lit(gap)).alias("session_end"))
+            open_months = transaction.base.partitions_from(SESSIONS, reach)
             concurrently(
                 batch.sparkSession,
-                lambda: transaction.merge(SESSIONS, marked, extend),
+                lambda: transaction.rewrite(SESSIONS, open_months, partial(extend, captures=marked), shuffled=True),
                 lambda: transaction.append(SEEN_CAPTURES, marked.where(is_new)),
             )
 

@@ -9,7 +9,7 @@ from bellwether.session import SHARED_FOLDER_SETTING, build_session
 from bellwether.sources.landing import LandingFolder
 from bellwether.sources.warehouse import Warehouse
 from tests.helpers import write_tables
-from tests.odd_data import odd_tables
+from tests.odd_data import extreme_tables, odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +54,11 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,6 +1,7 @@
 """Every query from end to end: against its plain SQL, on ordinary, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +19,7 @@ PARTLY_STATED = {
 }
 STATED = [name for name in QUERIES if has_plain_sql(name) or name in PARTLY_STATED]
 UNSTATED = [name for name in QUERIES if name not in STATED]
+ACROSS_SERIES = ["composite_index", "common_factor", "series_clusters", "quality_flag_classifier"]
 
 
 @pytest.fixture(scope="module")
@@ -47,8 +49,16 @@ def test_query_equals_its_plain_sql(request, results, name, folder):
     assert expected.num_rows > 0 or folder == "empty_dir"
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", UNSTATED)
+@pytest.mark.parametrize("folder", ["extreme_dir"])
+@pytest.mark.parametrize("name", ["end_to_end_refresh", "upsert_observations", "stream_recession_signal"])
+def test_extreme_values_dates_and_ids_pass_through_the_jobs(extreme_dir, results, name, folder):
+    assert_same_rows(results[name, folder].result(), run_sql(extreme_dir, plain_sql(name)))
+
+
+@pytest.mark.parametrize(
+    ("name", "folder"),
+    [*product(UNSTATED, ["tiny_dir", "odd_dir", "empty_dir"]), *product(ACROSS_SERIES, ["extreme_dir"])],
+)
 def test_estimates_stay_finite_on_awkward_tables(results, name, folder):
     numbers = [column for column in results[name, folder].result().columns if pa.types.is_floating(column.type)]
     assert all(pc.all(pc.is_finite(column), min_count=0).as_py() for column in numbers)

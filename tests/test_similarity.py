@@ -81,3 +81,10 @@ def test_only_series_that_move_in_all_months_of_the_span_are_compared(spark):
     fact = fact_frame(spark, FULL=[1, 2, 4, 3], GAP=[1, None, 4, 3], STEADY=[1, 2, 3, 4], LATE=[None, 2, 4, 3])
     ((series_id, vector),) = rows_of(similarity.movement_vectors(fact, month(1), month(3)))
     assert (series_id, vector) == ("FULL", pytest.approx(unit_rows(np.array([[1.0, 2.0, -1.0]]))[0]))
+
+
+@pytest.mark.parametrize("shapes", [1, 3])
+def test_fewer_shapes_than_families_each_get_their_own(spark, shapes):
+    copies = [(f"S{number}", np.eye(3)[number % shapes].tolist()) for number in range(12)]
+    found = pandas_of(similarity.families(frame(spark, copies, VECTORS)), "series_id")
+    assert (len(found), found.cluster.nunique(), found.distance.max()) == (12, shapes, 0)
