@@ -1,6 +1,6 @@
 """Approximate figures from mergeable sketches, which keep fixed memory and shuffle no rows.
 
-Sketches are merged in two steps, so that no task has to take in one from every map task.
+The large ones are merged in two steps, so that no task has to take in one from every map task.
 """
 
 from collections.abc import Sequence

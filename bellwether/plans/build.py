@@ -6,7 +6,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from bellwether.functions.formulas import quoted
-from bellwether.plans.models import CHANGES, DASHBOARD, DASHBOARD_TABLE, RECESSION, VIEWS, Model, View, dashboard_rows
+from bellwether.plans.models import DASHBOARD, DASHBOARD_TABLE, VIEWS, Model, View, whole_dashboard
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import INPUT_SCHEMAS
 from bellwether.session import tuned
@@ -94,7 +94,7 @@ def build_models(layers: Layers, data_dir: str | None = None, rules: Rules = DEF
         transaction.progress[DASHBOARD_BASIS] = None
 
     publish_views(layers, fact_location, rules)
-    rows = dashboard_rows(layers.read(CHANGES), dim, layers.read(RECESSION), rules)
-    transaction.replace(DASHBOARD_TABLE, rows, shuffled=True)
+    staging, changes, recession = map(layers.read, VIEWS)
+    transaction.replace(DASHBOARD_TABLE, whole_dashboard(staging, changes, recession, dim, rules), shuffled=True)
     transaction.commit()
     publish_dashboard(layers)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellwether.functions import formulas, metrics
-from bellwether.operators.hot_keys import left_join_repeats
+from bellwether.operators.hot_keys import hot_keys, left_join_repeats
+from bellwether.operators.long_series import LONG_SERIES_ROWS, by_decades
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import FACT_KEY
 from bellwether.session import broadcast_if_small, concurrently
@@ -120,6 +121,27 @@ def dashboard_rows(changes: DataFrame, dim: DataFrame, recession: DataFrame, rul
     return described.join(regimes, list(FACT_KEY), "left").withColumns(labels).select(DASHBOARD_TABLE.columns)
 
 
+def whole_dashboard(
+    staging: DataFrame,
+    changes: DataFrame,
+    recession: DataFrame,
+    dim: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    long_rows: int = LONG_SERIES_ROWS,
+) -> DataFrame:
+    """The `dashboard_rows` of all series. Any series with over `long_rows` rows is spread over many tasks."""
+    rows, long_series = concurrently(
+        staging.sparkSession,
+        lambda: dashboard_rows(changes, dim, recession, rules),
+        lambda: hot_keys(staging, "series_id", long_rows),
+    )
+    if not long_series:
+        return rows
+    is_long = F.col("series_id").isin(long_series)
+    in_pieces = by_decades(staging.where(is_long), lambda pieces: CHANGES.over(pieces, rules), rules.year_rows)
+    return rows.where(~is_long).unionByName(dashboard_rows(in_pieces, dim.where(is_long), recession, rules))
+
+
 def staging_observations(fact: DataFrame) -> DataFrame:
     """Stored observations that have a value and passed quality, with calendar fields."""
     return STAGING.over(fact)
@@ -137,5 +159,6 @@ def recession_indicator(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def economic_dashboard(fact: DataFrame, dim: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The wide table: changes, metadata, trend and status for all series, and the regime for the focus one."""
-    changes = yoy_changes(fact, rules)
-    return dashboard_rows(changes, dim, RECESSION.over(changes, rules), rules)
+    staging = staging_observations(fact)
+    changes = CHANGES.over(staging, rules)
+    return whole_dashboard(staging, changes, RECESSION.over(changes, rules), dim, rules)

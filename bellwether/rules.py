@@ -31,6 +31,13 @@ class Rules:
     upper_band: float = 1.05
     lower_band: float = 0.95
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.short_rows <= self.year_rows:
+            raise ValueError("short_rows must lie between 1 and year_rows")
+        thresholds = list(self.regime_thresholds)
+        if len(thresholds) != len(REGIMES) - 1 or thresholds != sorted(thresholds, reverse=True):
+            raise ValueError(f"regime_thresholds must be the falling lower limits of {', '.join(REGIMES[:-1])}")
+
     @property
     def signal_threshold(self) -> float:
         return self.regime_thresholds[0]

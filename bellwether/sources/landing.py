@@ -27,6 +27,7 @@ _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 
 # What a key may hold but a path may not: hidden or relative names, empty names and reserved characters.
 _UNSAFE_IN_PATH = re.compile(r"[%:\\\x00-\x1f]|(?:^|(?<=/))[._/]|[/_]\Z")
+_HIDDEN = re.compile(r"(?:^|/)[._]")
 # A name that is too long for a file system is cut into nested folders, with this mark at each cut.
 _MAX_NAME_BYTES, _CONTINUED = 255, "%/%"
 
@@ -71,6 +72,16 @@ def _put_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield pa.record_batch({"files": [batch.num_rows]})
 
 
+def _list_empty_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = _open_store(uri)
+    for batch in batches:
+        for folder in batch["folder"].to_pylist():
+            entries = store.get_file_info(arrow_fs.FileSelector(f"{root}/{folder}", recursive=True))
+            empty = (entry.path.removeprefix(f"{root}/") for entry in entries if entry.is_file and entry.size == 0)
+            visible = [name for name in empty if not _HIDDEN.search(name)]
+            yield pa.record_batch({"name": pa.array(visible, pa.string())})
+
+
 class LandingFolder:
     """Landed files under a root folder, one file per key."""
 
@@ -100,13 +111,12 @@ class LandingFolder:
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The files of the given days, or all files. Other days' folders are not even listed."""
-        folders = [""] if days is None else [keys.day_prefix(day) for day in set(days)]
-        folders = [folder for folder in folders if self.root.exists(folder)]
+        folders = self._folders(days)
         if not folders:
             return empty_frame(self.spark, FILE_SCHEMA)
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         files = reader.load([self.root / folder for folder in folders])
-        return self._keyed(files).unionByName(self.empty_files(folders))
+        return self._keyed(files).unionByName(self.empty_files(days))
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """Every non-empty file once, when its key first appears."""
@@ -114,20 +124,16 @@ class LandingFolder:
         reader = reader.options(recursiveFileLookup="true", maxFilesPerTrigger=files_per_batch, **KEEP_OLD_FILES)
         return self._keyed(reader.load(self.root.path))
 
-    def empty_files(self, folders: Sequence[str] = ("",)) -> DataFrame:
+    def empty_files(self, days: Sequence[date] | None = None) -> DataFrame:
         """Files of length zero. Spark's readers pass over them, but they have to be reported as broken."""
-        store, root = _open_store(self.root.uri)
-        names = [
-            info.path.removeprefix(f"{root}/")
-            for folder in folders
-            for info in store.get_file_info(arrow_fs.FileSelector(f"{root}/{folder}", recursive=True))
-            if info.is_file and info.size == 0 and not info.base_name.startswith((".", "_"))
-        ]
-        if not names:
-            return empty_frame(self.spark, FILE_SCHEMA)
-        found = self.spark.createDataFrame(pa.table({"name": names}))
+        folders = self.spark.createDataFrame(pa.table({"folder": pa.array(self._folders(days), pa.string())}))
+        found = folders.mapInArrow(partial(_list_empty_files, self.root.uri), "name string")
         return found.select(_object_key(F.col("name")), F.lit("").alias("body"))
 
+    def _folders(self, days: Sequence[date] | None) -> list[str]:
+        folders = [""] if days is None else sorted({keys.day_prefix(day) for day in days})
+        return [folder for folder in folders if self.root.exists(folder)]
+
     def _keyed(self, files: DataFrame) -> DataFrame:
         plain_path = F.regexp_replace("path", r"\A[\w+.-]+:(//[^/]*)?", "")
         name = F.substr(plain_path, F.lit(len(self.root.plain_path.rstrip("/")) + 2))

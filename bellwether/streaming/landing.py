@@ -18,7 +18,8 @@ def landing_load(landing: LandingFolder, files_per_batch: int = 100_000) -> Stre
     """
 
     def apply(transaction: Transaction, files: DataFrame) -> None:
-        unreported = landing.empty_files().join(transaction.base.read(BROKEN_FILES), "object_key", "left_anti")
+        empty = landing.empty_files(landing.days())
+        unreported = empty.join(transaction.base.read(BROKEN_FILES), "object_key", "left_anti")
         stage_deliveries(transaction, deliveries(files.unionByName(unreported)), upsert_newest)
 
     return StreamJob(FACT, landing.stream(files_per_batch), apply)

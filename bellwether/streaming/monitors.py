@@ -24,6 +24,7 @@ QUALITY = Table(
     "quality_score double, status string",
     ("series_id", "captured_date"),
     "trunc(captured_date, 'month')",
+    bucketed=False,
 )
 SEEN_CAPTURES = Table(
     "seen_captures", "series_id string, captured_ts timestamp", CAPTURE_KEY, by_utc_month("captured_ts"), bucketed=False

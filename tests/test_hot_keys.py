@@ -1,7 +1,7 @@
 """The operators for hot keys equal their plain forms, and really do spread a hot key over tasks."""
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import groupby, product
 
 import pytest
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from bellwether.analytics.revisions import version_history
 from bellwether.operators import hot_keys
 from bellwether.operators.components import least_connected
+from bellwether.plans import models
 from bellwether.sources.tables import read_table
-from tests.helpers import STAMP, arrow_table, assert_matches_sql, assert_same_rows, frame, rows_of, setting
+from tests.helpers import STAMP, arrow_table, assert_matches_sql, assert_same_rows, fact_row, frame, rows_of, setting
 
 EVENTS = "key string, time timestamp, value double"
 
@@ -29,7 +30,9 @@ def bursty_events() -> list[tuple]:
 
 
 def largest_share(rows: DataFrame) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    """The largest task's share of the rows. The hash keeps Spark from pruning the work that made them."""
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.max(F.xxhash64(*rows.columns)))
+    sizes = [task["size"] for task in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -79,6 +82,25 @@ def test_a_join_with_repeats_equals_a_plain_left_join_but_spreads_its_output(spa
         assert largest_share(joined) < 0.25
 
 
+def test_long_series_are_cut_up_without_changing_the_dashboard(spark):
+    rng, first_day = random.Random(2), date(1700, 1, 1)
+    # UNRATE has many rows in each decade. The twelve rows before one of SPARSE span decades, some of them empty.
+    sizes = {"UNRATE": 1500, "SPARSE": 70, "SHORT": 20}
+    rows = [
+        fact_row(series_id, first_day + timedelta(offset), round(rng.uniform(3, 9), 1))
+        for series_id, size in sizes.items()
+        for offset in rng.sample(range(118_000), size)
+    ]
+    staging = models.staging_observations(frame(spark, rows, "fact_observations"))
+    changes = models.CHANGES.over(staging)
+    dim = frame(spark, [(series_id, "Name", None, None, None) for series_id in (*sizes, "SPARSE")], "dim_series")
+    inputs = (staging, changes, models.RECESSION.over(changes), dim)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        whole, cut = models.whole_dashboard(*inputs), models.whole_dashboard(*inputs, long_rows=50)
+        assert rows_of(cut) == rows_of(whole)
+        assert largest_share(cut) < 0.3 < 0.9 < largest_share(whole)
+
+
 def test_components_follow_long_chains_and_wide_stars(spark):
     nodes = list(range(120))
     random.Random(5).shuffle(nodes)

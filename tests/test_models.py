@@ -104,3 +104,9 @@ def test_not_null_tests_keep_their_failing_rows(spark, tmp_path):
 def test_a_unique_test_ignores_nulls(spark):
     rows = frame(spark, [(1,), (1,), (2,), (None,), (None,)], "id int")
     assert data_tests.repeated_keys(rows, ["id"]).collect() == [(1, 2)]
+
+
+@pytest.mark.parametrize("nonsense", [{"short_rows": 0}, {"short_rows": 13}, {"regime_thresholds": (0.1, 0.3, 0.5)}])
+def test_contradictory_rules_are_refused(nonsense):
+    with pytest.raises(ValueError):
+        Rules(**nonsense)
