@@ -17,7 +17,7 @@ from bellwether.jobs.dimension import merge_catalog
 from bellwether.jobs.exports import CSV_OPTIONS
 from bellwether.jobs.flags import hold_decimal_slips
 from bellwether.jobs.ingest import ingest
-from bellwether.plans.build import Layers, build_models
+from bellwether.plans.build import Layers, build_models, publish_warehouse
 from bellwether.plans.data_tests import run_model_tests
 from bellwether.plans.models import DASHBOARD_TABLE
 from bellwether.plans.refresh import LAST_REFRESH, refresh_dashboard
@@ -38,6 +38,7 @@ _OPTIONS = {
     "query": dict(choices=QUERIES, metavar="QUERY", help="a name that `list` shows"),
     "table": dict(choices=TABLES),
     "stream": dict(choices=FEED_STREAMS),
+    "statement": dict(help="Spark SQL over the databases raw, staging, intermediate and mart"),
     "--data": dict(required=True, help="the folder of the input tables"),
     "--warehouse": dict(required=True, help="the root folder of the stored tables"),
     "--landing": dict(required=True, help="the root folder of the landed JSON files"),
@@ -62,7 +63,8 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output is None:
         rows.show(truncate=60)
     else:
-        rows.write.save(args.output, args.format, **CSV_OPTIONS if args.format == "csv" else {})
+        options = CSV_OPTIONS if args.format == "csv" else {}
+        rows.write.save(args.output, args.format, **options)
 
 
 def _layers(spark: SparkSession, args: Namespace) -> Layers:
@@ -146,6 +148,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     _deliver(Warehouse(spark, args.warehouse).snapshot(args.version).read(TABLES[args.table]), args)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a SQL statement over the stored tables and the models."""
+    publish_warehouse(_layers(spark, args))
+    _deliver(spark.sql(args.statement), args)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a table's appended folders, and list the folders that no table uses any more."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -173,6 +181,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str]
     "stream-landing": (_stream_landing, "--landing --warehouse --interval"),
     "stream-feed": (_stream_feed, "stream --data --warehouse --interval"),
     "export": (_export, "table --warehouse --version --output --format"),
+    "sql": (_sql, "statement --warehouse --prefix --output --format"),
     "compact": (_compact, "table --warehouse"),
     "query": (_query, "query --data --output --format"),
 }

@@ -11,7 +11,7 @@ from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import INPUT_SCHEMAS
 from bellwether.session import tuned
 from bellwether.sources.files import Folder
-from bellwether.sources.stored import DIM, FACT, working_warehouse
+from bellwether.sources.stored import DIM, FACT, QUALITY_LOG, working_warehouse
 from bellwether.sources.tables import read_table, table_path
 from bellwether.sources.warehouse import Table, Warehouse
 
@@ -79,6 +79,16 @@ def publish_dashboard(layers: Layers) -> None:
     layers.publish_table(DASHBOARD.layer, DASHBOARD.name, DASHBOARD_TABLE.schema, location)
 
 
+def publish_warehouse(layers: Layers) -> None:
+    """Enter the stored tables and the models in the catalog as they are now, without computing anything."""
+    now = layers.warehouse.snapshot()
+    basis = now.progress.get(DASHBOARD_BASIS)
+    publish_views(layers, now.location(FACT), Rules(**basis["rules"]) if basis else DEFAULT_RULES)
+    for table in filter(now.has, (DIM, QUALITY_LOG)):
+        layers.publish_table(SOURCE_LAYER, table.name, table.schema, now.location(table))
+    publish_dashboard(layers)
+
+
 def build_models(layers: Layers, data_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> None:
     """Create or replace all models in dependency order. Readers keep the old dashboard until the new is whole.
 

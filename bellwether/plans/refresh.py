@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bellwether.operators.metadata import only_series
 from bellwether.operators.series import along_series, passed_rows
-from bellwether.plans.build import DASHBOARD_BASIS, Layers, publish_dashboard, publish_views
+from bellwether.plans.build import DASHBOARD_BASIS, Layers, publish_warehouse
 from bellwether.plans.models import DASHBOARD_TABLE, dashboard_rows, recession_indicator, yoy_changes
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import FACT_KEY
@@ -94,6 +94,5 @@ def refresh_dashboard(layers: Layers) -> DataFrame:
     )
     transaction.progress[DASHBOARD_BASIS] = basis | {"version": now.version}
     transaction.commit()
-    publish_views(layers, now.location(FACT), rules)
-    publish_dashboard(layers)
+    publish_warehouse(layers)
     return affected

@@ -7,6 +7,7 @@ folders that nobody reads, and nothing is ever overwritten or deleted.
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
@@ -89,10 +90,13 @@ class Snapshot:
         return self.spark.read.schema(table.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
     def location(self, table: Table) -> str:
-        """One path pattern for the table's current folders, as a catalog entry needs it."""
-        folders = _folders(self.partitions(table))
-        pattern = "{" + ",".join(folders) + "}" if folders else "empty"
-        return self.root / f"{table.name}/{pattern}"
+        """The table as one path, for a catalog entry: a plain folder if one write made it all, else a pattern."""
+        folders = [f"{table.name}/{folder}" for folder in _folders(self.partitions(table))]
+        if not folders:
+            return self.root / f"{table.name}/empty"
+        write = posixpath.dirname(folders[0])
+        is_one_write = set(self.root.subfolders(f"{write}/part=*")) == set(folders)
+        return self.root / (write if is_one_write else "{" + ",".join(folders) + "}")
 
     def partition_of(self, table: Table) -> Column:
         """The name of a row's partition. Buckets use the hash that Spark shuffles by."""
@@ -211,7 +215,10 @@ class Transaction:
         one_bucket_per_task = shuffled and shuffle_partitions(base.spark) % buckets == 0
         if not one_bucket_per_task:
             rows = gathered_for_writing(rows, "part", table.key[:-1] or table.key)
-        rows.sortWithinPartitions("part", *table.key).write.partitionBy("part").parquet(base.root / folder)
+        # Measurements seldom repeat, so a dictionary of them makes the write slower and the files no smaller.
+        no_dictionary = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+        writer = rows.sortWithinPartitions("part", *table.key).write.options(**no_dictionary)
+        writer.partitionBy("part").parquet(base.root / folder)
         written = [name.rpartition("=")[2] for name in base.root.subfolders(f"{folder}/part=*")]
         self._changed[table.name] = kept | {name: [*kept.get(name, []), write] for name in written}
 

@@ -1,6 +1,7 @@
 """The commands, run one after another as a site would run them."""
 
 import json
+import shlex
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +19,7 @@ def command(spark, tiny_dir, tmp_path, capsys):
     options["DATA"] = ["--data", tiny_dir]
 
     def run(line: str, status: int = 0) -> str:
-        assert main([part for word in line.split() for part in options.get(word, [word])], spark) == status
+        assert main([part for word in shlex.split(line) for part in options.get(word, [word])], spark) == status
         return capsys.readouterr().out
 
     return run
@@ -33,6 +34,7 @@ def test_a_day_from_responses_to_an_exported_dashboard(command, tiny_dir, tmp_pa
     assert first["payload_files"] + rest["payload_files"] == landed["payload_files"]
     assert "insert" in command("refresh WAREHOUSE --prefix day_")
     assert "quality_run_log/" in command("compact quality_run_log WAREHOUSE")
+    assert "PASSED" in command("sql 'SELECT DISTINCT status FROM day_raw.quality_run_log' WAREHOUSE --prefix day_")
     command("export economic_dashboard WAREHOUSE OUTPUT")
     assert_same_rows(pq.read_table(tmp_path / "OUTPUT"), run_sql(tiny_dir, plain_sql("end_to_end_refresh")))
 

@@ -35,13 +35,14 @@ def stored(data_dir: str) -> pd.DataFrame:
     return pd.DataFrame(unit_rows(panel.to_numpy()), index=panel.index)
 
 
-@pytest.fixture(scope="module", params=["planted", "stored"])
-def case(request, spark, large_dir):
+@pytest.fixture(scope="module", params=["planted", "small_dir", "large_dir"])
+def case(request, spark):
     """Vectors as a frame, the same worked out in pandas, and a tile size that cuts the planted cells up."""
-    if request.param == "stored":
-        return similarity.movement_vectors(read_table(spark, large_dir, "fact_observations")), stored(large_dir), 2048
-    known = planted()
-    return frame(spark, zip(known.index, known.to_numpy().tolist()), VECTORS), known, 16
+    if request.param == "planted":
+        known = planted()
+        return frame(spark, zip(known.index, known.to_numpy().tolist()), VECTORS), known, 16
+    data_dir = request.getfixturevalue(request.param)
+    return similarity.movement_vectors(read_table(spark, data_dir, "fact_observations")), stored(data_dir), 2048
 
 
 def test_groups_equal_the_closure_of_all_links(case):
