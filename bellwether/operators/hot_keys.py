@@ -139,7 +139,7 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates over each row's whole group, given as `name=(F.sum | F.min | F.max, column)`.
 
-    Groups are salted by `spread_by`, so neither the aggregate nor the join back has a hot key.
+    Groups are salted by `spread_by`, so neither the aggregate nor the join back has a hot key. No key may be null.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     group = Window.partitionBy(*key)

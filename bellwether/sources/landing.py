@@ -1,7 +1,7 @@
 """The landing area, as a tree of JSON files or as a table that holds one such file per row.
 
-Both forms give the same frames (`object_key`, `body`), so every job runs on either. The table form is
-the one to keep history in: it avoids listing and opening millions of small files.
+Both forms give the same frames (`object_key`, `body`), so loads and audits run on either. The table form
+is the faster one for replaying history: it avoids listing and opening millions of small files.
 """
 
 import posixpath

@@ -104,7 +104,7 @@ class Snapshot:
         return F.concat_ws("-", F.expr(table.period).cast("string"), bucket.cast("string"))
 
     def partitions_near(self, table: Table, rows: DataFrame) -> list[str]:
-        """The partitions that may hold the keys of `rows`."""
+        """The names of the partitions that may hold the keys of `rows`; at most one per period and bucket."""
         stored = self.partitions(table)
         # Finding them takes a pass over the rows, which pays only if there are some to be spared.
         if len(stored) < 2:

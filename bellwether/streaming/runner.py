@@ -8,6 +8,7 @@ No stream here has a watermark, because a capture that lands weeks late must sti
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -30,25 +31,16 @@ class StreamJob:
 
     def start(self, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
         """Start or resume. With an `interval` it runs on; without, it stops once it has caught up."""
-
-        def commit_batch(batch: DataFrame, number: int) -> None:
-            transaction = warehouse.begin()
-            committed = transaction.base.progress.get(self.name, -1)
-            if number < committed:
-                raise RuntimeError(f"the checkpoint of {self.name} is older than the warehouse")
-            if number == committed:
-                # Stateful operators upstream still have to see the replayed batch.
-                batch.write.format("noop").mode("append").save()
-                return
-            self.apply(transaction, batch)
-            transaction.progress[self.name] = number
-            transaction.commit()
-
+        folder = f"_streams/{self.name}"
+        committed = warehouse.snapshot().progress.get(self.name)
+        if committed is not None and not warehouse.root.exists(f"{folder}/offsets/{committed}"):
+            raise RuntimeError(f"{warehouse.root / folder} lacks committed batches; resuming would repeat or lose rows")
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.rows.writeStream.foreachBatch(commit_batch)
+            self.rows.writeStream.foreachBatch(partial(self._commit_batch, warehouse))
             .outputMode(self.output_mode)
-            .option("checkpointLocation", warehouse.root / f"_streams/{self.name}")
-            .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
+            .option("checkpointLocation", warehouse.root / folder)
+            .trigger(**trigger)
             .start()
         )
 
@@ -56,3 +48,13 @@ class StreamJob:
         """Process everything that has arrived, and return the output table."""
         self.start(warehouse).awaitTermination()
         return warehouse.read(self.output)
+
+    def _commit_batch(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
+        transaction = warehouse.begin()
+        if number == transaction.base.progress.get(self.name):
+            # Stateful operators upstream still have to see the replayed batch.
+            batch.write.format("noop").mode("append").save()
+            return
+        self.apply(transaction, batch)
+        transaction.progress[self.name] = number
+        transaction.commit()
