@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellwether.functions.dates import month_start
+from bellwether.operators.matrices import as_lists, as_matrix, in_slices
 from bellwether.operators.series import monthly_changes, passed_rows, with_change_moments
-from bellwether.operators.tiles import as_matrix
 from bellwether.session import checkpoint
 
-# The most numbers that a task or the coordinating process holds in one matrix.
+# The most numbers that a task or the coordinating process holds in one matrix, and so the most that are broadcast.
 MATRIX_CELLS = 4_000_000
 _MAX_PASSES = 100
 
@@ -37,16 +37,16 @@ def _gram_times(series: DataFrame, periods: np.ndarray, basis: np.ndarray | None
     shared = series.sparkSession.sparkContext.broadcast(basis)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, step = None, max(cells // size, 1)
-        for part in (batch.slice(start, step) for batch in batches for start in range(0, batch.num_rows, step)):
+        total = None
+        for part in in_slices(batches, max(cells // size, 1)):
             dense = np.zeros((part.num_rows, size))
             owners = np.repeat(np.arange(part.num_rows), pc.list_value_length(part["periods"]))
             dense[owners, np.searchsorted(periods, part["periods"].flatten())] = part["scores"].flatten()
             share = dense.T @ (dense if shared.value is None else dense @ shared.value)
             total = share if total is None else total + share
         if total is not None:
-            offsets = np.arange(0, total.size + 1, total.shape[1], dtype=np.int32)
-            yield pa.record_batch({"row": np.arange(size), "share": pa.ListArray.from_arrays(offsets, total.ravel())})
+            rows = as_lists(total.ravel(), np.full(size, total.shape[1]))
+            yield pa.record_batch({"row": np.arange(size), "share": rows})
 
     shares = series.mapInArrow(add_up, "row long, share array<double>")
     totals = shares.groupBy("row").agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("share")))).alias("total"))

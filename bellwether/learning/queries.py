@@ -8,6 +8,7 @@ from bellwether.learning import (
     factors,
     filters,
     forecasts,
+    lockstep,
     nowcast,
     seasonal,
     similarity,
@@ -45,7 +46,7 @@ def common_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of series that moved almost in lockstep from 2020 to 2024, directly or through others."""
-    return similarity.lockstep_groups(similarity.movement_vectors(read_table(spark, data_dir, FACT)))
+    return lockstep.lockstep_groups(similarity.movement_vectors(read_table(spark, data_dir, FACT)))
 
 
 def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

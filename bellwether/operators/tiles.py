@@ -14,16 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellwether.operators.hot_keys import with_group_totals
+from bellwether.operators.matrices import as_matrix
 from bellwether.session import spread
 
 TILE_ROWS = 2048
 
 
-def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long lists as a matrix with a row for each."""
-    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
-
-
 @dataclass(frozen=True)
 class Matches:
     """One tile's rows in `series_id` order, and the row numbers of the pairs that reach the threshold."""

@@ -127,9 +127,8 @@ def revision_alerts(feed: DataFrame, fact: DataFrame, tolerance: float = 0.01) -
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         # Joining here rather than in the stream lets adaptive execution split a flooded key.
-        alerts = batch.join(stored, list(FACT_KEY)).where(moved & (F.col("first_captured_ts") > F.col("stored_ts")))
-        with cached(earliest(alerts)) as raised:
+        alerts = batch.join(stored, list(FACT_KEY)).where(moved & (F.col("captured_ts") > F.col("stored_ts")))
+        with cached(earliest(alerts.withColumnRenamed("captured_ts", "first_captured_ts"))) as raised:
             transaction.merge(ALERTS, raised, lambda known, new: earliest(known.unionByName(new)))
 
-    arriving = usable(feed).withColumnsRenamed({"value": "new_value", "captured_ts": "first_captured_ts"})
-    return StreamJob(ALERTS, arriving.select(*ALERTS.key, "first_captured_ts"), apply)
+    return StreamJob(ALERTS, usable(feed).select(*FACT_KEY, F.col("value").alias("new_value"), "captured_ts"), apply)

@@ -4,8 +4,10 @@ import json
 from datetime import date
 from pathlib import Path
 
+from pyspark import TaskContext
+
 from bellwether.jobs.ingest import IngestTotals, ingest
-from bellwether.sources.landing import FILE_SCHEMA, LandingFolder, LandingTable
+from bellwether.sources.landing import FILE_SCHEMA, LandingFolder, LandingTable, _put_files
 from tests.helpers import at, frame, rows_of
 from tests.odd_data import ODD_IDS, response
 
@@ -33,6 +35,18 @@ def test_any_key_and_body_come_back_as_they_were_put(spark, tmp_path):
     assert [path.name for path in (tmp_path / "a b%20+c").iterdir()] == ["landing"]
 
 
+def test_tasks_that_die_after_writing_leave_each_file_once(spark, landing, monkeypatch):
+    def dying(uri, batches):
+        yield from _put_files(uri, batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    monkeypatch.setattr("bellwether.sources.landing._put_files", dying)
+    files = [(f"raw/2025/07/01/{number:02d}.json", str(number)) for number in range(30)]
+    assert landing.put(frame(spark, files, FILE_SCHEMA)) == len(files)
+    assert rows_of(landing.read()) == files
+
+
 def test_folder_and_table_agree_on_the_files_of_a_day(spark, landing):
     keys = ["raw/2025/07/01/a", "raw/2025/07/01/sub/b", "raw/2025/07/02/c", "raw/2025/07/03/é", "raw/2025/02/30/e", "f"]
     files = frame(spark, [(key, "body") for key in keys], FILE_SCHEMA)

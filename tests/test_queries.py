@@ -1,7 +1,9 @@
 """Every query from end to end: against its plain SQL, on ordinary, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -64,5 +66,6 @@ def test_estimates_stay_finite_on_awkward_tables(results, name, folder):
     assert all(pc.all(pc.is_finite(column), min_count=0).as_py() for column in numbers)
 
 
-def test_every_query_says_what_it_is_for():
-    assert all(purpose(name).endswith(".") for name in QUERIES)
+def test_the_documentation_lists_every_query_with_its_purpose():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert dict(re.findall(r"\| `(\w+)` \| (.*) \|", listing)) == {name: purpose(name) for name in QUERIES}

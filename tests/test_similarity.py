@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from bellwether.learning import similarity
+from bellwether.learning import lockstep, similarity
 from bellwether.sources.tables import read_table
 from tests.helpers import assert_same_rows, fact_frame, frame, month, pandas_of, rows_of, sql_frame
 
@@ -52,7 +52,7 @@ def test_groups_equal_the_closure_of_all_links(case):
     for _ in range(10):
         reached = reached.astype(float) @ reached > 0
     expected = zip(known.index, known.index[reached.argmax(axis=1)], reached.sum(axis=1), linked.sum(axis=1) - 1)
-    assert rows_of(similarity.lockstep_groups(vectors, tile_rows=tile_rows)) == list(expected)
+    assert rows_of(lockstep.lockstep_groups(vectors, tile_rows=tile_rows)) == list(expected)
 
 
 def test_nearly_all_correlated_pairs_are_found_each_once_and_no_others(case):
