@@ -3,6 +3,7 @@
 import inspect
 import json
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -20,14 +21,14 @@ from bellwether.jobs.ingest import ingest
 from bellwether.plans.build import Layers, build_models, publish_warehouse
 from bellwether.plans.data_tests import run_model_tests
 from bellwether.plans.models import DASHBOARD_TABLE
-from bellwether.plans.refresh import LAST_REFRESH, refresh_dashboard
+from bellwether.plans.refresh import LAST_REFRESH, RebuildNeededError, refresh_dashboard
 from bellwether.queries import QUERIES, purpose
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.session import build_session, checkpoint
 from bellwether.sources.landing import LandingFolder
 from bellwether.sources.stored import BROKEN_FILES, DIM, FACT, QUALITY_LOG, new_warehouse
-from bellwether.sources.tables import read_table, read_tables, stream_table
-from bellwether.sources.warehouse import Warehouse
+from bellwether.sources.tables import read_table, read_tables, stream_table, table_size
+from bellwether.sources.warehouse import ConcurrentWriteError, Warehouse
 from bellwether.streaming.feeds import FEED_STREAMS, STREAM_TABLES
 from bellwether.streaming.landing import landing_load
 
@@ -67,13 +68,25 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.write.save(args.output, args.format, **options)
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The existing warehouse. A mistyped path must not quietly start a second one."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.exists():
+        raise FileNotFoundError(f"there is no warehouse at {args.warehouse}; `init` starts one")
+    return warehouse
+
+
 def _layers(spark: SparkSession, args: Namespace) -> Layers:
-    return Layers(Warehouse(spark, args.warehouse), args.prefix)
+    return Layers(_warehouse(spark, args), args.prefix)
 
 
 def _init(spark: SparkSession, args: Namespace) -> None:
-    """Start a warehouse from an existing fact table, metadata and quality log."""
-    new_warehouse(spark, args.warehouse, args.data, FACT, DIM, QUALITY_LOG)
+    """Start a warehouse with whichever of the fact table, metadata and quality log the data folder has."""
+    present = [table for table in (FACT, DIM, QUALITY_LOG) if table_size(spark, args.data, table.name)]
+    warehouse = new_warehouse(spark, args.warehouse, args.data, *present)
+    if not present:
+        warehouse.begin().commit()
+    print(json.dumps({"imported": [table.name for table in present]}))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -85,28 +98,28 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load one day's landed files, whether or not they were loaded before."""
     run_date = args.run_date or datetime.now(UTC).date()
-    _print_totals(load.load_day(Warehouse(spark, args.warehouse), LandingFolder(spark, args.landing), run_date))
+    _print_totals(load.load_day(_warehouse(spark, args), LandingFolder(spark, args.landing), run_date))
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Load every landed day that is not loaded yet."""
-    _print_totals(*load.catch_up(Warehouse(spark, args.warehouse), LandingFolder(spark, args.landing), args.through))
+    _print_totals(*load.catch_up(_warehouse(spark, args), LandingFolder(spark, args.landing), args.through))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Replay the capture feed into the fact table."""
-    _print_totals(load.backfill(Warehouse(spark, args.warehouse), read_table(spark, args.data, "raw_observations")))
+    _print_totals(load.backfill(_warehouse(spark, args), read_table(spark, args.data, "raw_observations")))
 
 
 def _merge_catalog(spark: SparkSession, args: Namespace) -> None:
     """Collapse repeated ids in the metadata and take over the catalogue's names."""
-    merged = merge_catalog(Warehouse(spark, args.warehouse), read_table(spark, args.data, "series_catalog"))
+    merged = merge_catalog(_warehouse(spark, args), read_table(spark, args.data, "series_catalog"))
     merged.groupBy("action").count().show()
 
 
 def _flag_slips(spark: SparkSession, args: Namespace) -> None:
     """Flag stored values with a misplaced decimal point, so that the models skip them."""
-    _deliver(hold_decimal_slips(Warehouse(spark, args.warehouse)), args)
+    _deliver(hold_decimal_slips(_warehouse(spark, args)), args)
 
 
 def _build(spark: SparkSession, args: Namespace) -> int:
@@ -133,19 +146,19 @@ def _cycle(spark: SparkSession, args: Namespace) -> None:
 def _stream_landing(spark: SparkSession, args: Namespace) -> None:
     """Load payload files as they land; the newest capture wins."""
     job = landing_load(LandingFolder(spark, args.landing))
-    job.start(Warehouse(spark, args.warehouse), args.interval).awaitTermination()
+    job.start(_warehouse(spark, args), args.interval).awaitTermination()
 
 
 def _stream_feed(spark: SparkSession, args: Namespace) -> None:
     """Keep a board or monitor of the capture feed up to date."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     job = FEED_STREAMS[args.stream](stream_table(spark, args.data, "raw_observations"), warehouse)
     job.start(warehouse, args.interval).awaitTermination()
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Show or export a stored table."""
-    _deliver(Warehouse(spark, args.warehouse).snapshot(args.version).read(TABLES[args.table]), args)
+    _deliver(_warehouse(spark, args).snapshot(args.version).read(TABLES[args.table]), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -156,7 +169,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a table's appended folders, and list the folders that no table uses any more."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     warehouse.compact(TABLES[args.table])
     for folder in warehouse.unused_folders():
         print(folder)
@@ -209,4 +222,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("bellwether").setLevel(logging.INFO)
-    return args.run(spark or build_session(args.master), args) or 0
+    try:
+        return args.run(spark or build_session(args.master), args) or 0
+    except (ConcurrentWriteError, FileExistsError, FileNotFoundError, RebuildNeededError) as error:
+        print(f"bellwether {args.command}: {error}", file=sys.stderr)
+        return 1

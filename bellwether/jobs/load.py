@@ -148,13 +148,16 @@ def load_days(warehouse: Warehouse, landing: Landing, days: Sequence[date]) -> L
     counts = stage_days(transaction, landing, days)
     totals = LoadTotals(**counts, fact_rows=transaction.staged.read(FACT).count())
     transaction.commit()
-    _log.info("loaded %s: %s", ", ".join(day.isoformat() for day in days), totals)
+    _log.info("loaded %s: %s", ", ".join(map(str, days)) or "no day", totals)
     return totals
 
 
 def load_day(warehouse: Warehouse, landing: Landing, run_date: date) -> LoadTotals:
-    """Load one day's folder. Loading it again duplicates no facts, recomputes revision flags and logs anew."""
-    return load_days(warehouse, landing, [run_date])
+    """Load one day's folder. Loading it again duplicates no facts, recomputes revision flags and logs anew.
+
+    A day that has no folder yet is not recorded as loaded, so a later `catch_up` still picks it up.
+    """
+    return load_days(warehouse, landing, [day for day in landing.days() if day == run_date])
 
 
 def pending_days(warehouse: Warehouse, landing: Landing, through: date = date.max) -> list[date]:

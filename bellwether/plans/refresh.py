@@ -73,10 +73,10 @@ def refresh_dashboard(layers: Layers) -> DataFrame:
     transaction = layers.warehouse.begin()
     now, basis = transaction.base, transaction.base.progress.get(DASHBOARD_BASIS)
     if basis is None:
-        raise RebuildNeededError("the dashboard has not been built from this warehouse's tables")
+        raise RebuildNeededError("the dashboard has not been built from this warehouse's tables; build it first")
     then, rules = layers.warehouse.snapshot(basis["version"]), Rules(**basis["rules"])
     if now.partitions_changed_since(then, DIM):
-        raise RebuildNeededError("the series metadata has changed since the dashboard was built")
+        raise RebuildNeededError("the series metadata has changed since the dashboard was built; build it again")
 
     rewritten = now.partitions_changed_since(then, FACT)
     series = checkpoint(changed_series(now.read(DASHBOARD_TABLE, rewritten), now.read(FACT, rewritten)))

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bellwether.schemas import FACT_KEY, INPUT_SCHEMAS
 from bellwether.session import concurrently, run_folder
-from bellwether.sources.files import Folder
 from bellwether.sources.landing import LandingFolder, restore_landing
-from bellwether.sources.tables import empty_frame, read_table, table_path
+from bellwether.sources.tables import empty_frame, read_table, table_size
 from bellwether.sources.warehouse import Table, Warehouse, buckets_for
 
 # Deliveries cover recent years, so a load leaves the earlier decades alone. Few series reach back beyond
@@ -43,9 +42,8 @@ def import_tables(warehouse: Warehouse, sources: dict[Table, DataFrame]) -> None
 
 def new_warehouse(spark: SparkSession, root: str, data_dir: str, *tables: Table) -> Warehouse:
     """Start a warehouse at `root`, sized for the fact table of `data_dir`, with copies of its `tables`."""
-    fact_bytes = Folder(spark, str(data_dir)).size(table_path(".", FACT.name))
-    warehouse = Warehouse(spark, root, buckets_for(fact_bytes))
-    if warehouse.snapshot().version:
+    warehouse = Warehouse(spark, root, buckets_for(table_size(spark, data_dir, FACT.name)))
+    if warehouse.exists():
         raise FileExistsError(f"there is a warehouse at {root} already")
     if tables:
         import_tables(warehouse, {table: read_table(spark, data_dir, table.name) for table in tables})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bellwether.schemas import INPUT_SCHEMAS
 from bellwether.session import tuned
+from bellwether.sources.files import Folder
 
 # By default a file stream ignores files a week older than the newest it has seen; late ones must count.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
@@ -13,6 +14,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The table's bytes on disk; 0 if the folder doesn't have it."""
+    return Folder(spark, str(data_dir)).size(f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tuned(spark).read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 

@@ -141,6 +141,10 @@ class Warehouse:
             return Snapshot(self.spark, self.root, 0, self._series_buckets, {}, {})
         return Snapshot(self.spark, self.root, **json.loads(self.root.read_text(name)))
 
+    def exists(self) -> bool:
+        """Whether anything has been committed here."""
+        return self.snapshot().version > 0
+
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 

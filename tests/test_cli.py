@@ -39,13 +39,23 @@ def test_a_day_from_responses_to_an_exported_dashboard(command, tiny_dir, tmp_pa
     assert_same_rows(pq.read_table(tmp_path / "OUTPUT"), run_sql(tiny_dir, plain_sql("end_to_end_refresh")))
 
 
-def test_a_strict_build_fails_on_series_without_metadata(command):
+def test_a_warehouse_is_started_only_on_request_and_only_once(command, tmp_path):
+    command("load LANDING WAREHOUSE", status=1)
+    assert not (tmp_path / "WAREHOUSE").exists()
+    assert json.loads(command(f"init --data {tmp_path} WAREHOUSE")) == {"imported": []}
+    command("init DATA WAREHOUSE", status=1)
+    command("refresh WAREHOUSE", status=1)
+
+
+def test_a_strict_build_fails_on_series_without_metadata(command, tmp_path):
+    command(f"init --data {tmp_path} WAREHOUSE")
     assert json.loads(command("backfill DATA WAREHOUSE"))["applied"] > 0
     assert "fail" in command("build WAREHOUSE --prefix strict_ --strict", status=1)
     assert "inserted" in command("merge-catalog DATA WAREHOUSE")
 
 
-def test_a_stream_catches_up_and_stops(command):
+def test_a_stream_catches_up_and_stops(command, tmp_path):
+    command(f"init --data {tmp_path} WAREHOUSE")
     command("stream-feed latest DATA WAREHOUSE")
     assert "UNRATE" in command("export latest_values WAREHOUSE")
 

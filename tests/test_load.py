@@ -57,6 +57,12 @@ def test_each_day_is_loaded_logged_and_totalled_without_touching_old_decades(war
     assert [name[:4] for name in warehouse.snapshot().partitions_changed_since(before, FACT)] == ["2020"]
 
 
+def test_a_load_that_comes_before_its_files_does_not_hide_them_from_the_catch_up(warehouse, landing, files):
+    load.load_day(warehouse, landing, FIRST_DAY)
+    landing.put(files)
+    assert load.pending_days(warehouse, landing) == [FIRST_DAY, SECOND_DAY]
+
+
 def test_a_rerun_resets_the_revision_flag_and_logs_again(warehouse, files):
     load.catch_up(warehouse, LandingTable(files))
     load.load_day(warehouse, LandingTable(files), SECOND_DAY)
