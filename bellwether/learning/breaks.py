@@ -7,7 +7,8 @@ optimum, and pruning keeps the time close to linear in a series' length.
 import numpy as np
 from pyspark.sql import DataFrame
 
-from bellwether.operators.series import passed_rows, per_series
+from bellwether.operators.recursions import per_series
+from bellwether.operators.series import passed_rows
 
 _PRUNE_ABOVE = 128
 

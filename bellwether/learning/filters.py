@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bellwether.operators.series import passed_rows, per_series
+from bellwether.operators.recursions import per_series
+from bellwether.operators.series import passed_rows
 
 
 def holt_states(values: np.ndarray, level_gain: float, slope_gain: float) -> np.ndarray:

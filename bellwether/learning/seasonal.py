@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from bellwether.functions.dates import month_start
 from bellwether.operators.metadata import series_with_frequency
-from bellwether.operators.series import last_in_month, passed_rows, per_series
+from bellwether.operators.recursions import per_series
+from bellwether.operators.series import last_in_month, passed_rows
 
 CONFIDENCE_LEVELS = (80, 95)
 

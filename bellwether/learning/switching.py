@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from bellwether.functions.dates import month_start
 from bellwether.operators.metadata import jobless_series, only_series
-from bellwether.operators.series import last_in_month, passed_rows, per_series
+from bellwether.operators.recursions import per_series
+from bellwether.operators.series import last_in_month, passed_rows
 
 # Pseudo-observations: the states' mean changes in robust deviations, and the months that each state lasts.
 _PRIOR_MEANS = np.array([0.0, 1.5])

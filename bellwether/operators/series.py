@@ -5,20 +5,14 @@ one row per calendar day: a century of daily data is 36,525 rows, and every day
 3.7 million. The table grows by having more series. The capture feed has no such bound; see `hot_keys`.
 """
 
-from collections.abc import Callable, Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from bellwether.functions import metrics
 from bellwether.functions.dates import month_number
 from bellwether.rules import DEFAULT_RULES, Rules
-from bellwether.session import spread
 
 MIN_MONTHLY_CHANGES = 24
 
@@ -87,48 +81,4 @@ def with_change_moments(changes: DataFrame, min_changes: int = MIN_MONTHLY_CHANG
         "deviation": F.stddev_samp("change").over(series),
         "kept": varies & (F.count("*").over(series) >= min_changes),
     }
-    return changes.withColumns(moments).where(F.col("kept") & (deviation > 0) & (deviation < np.inf)).drop("kept")
-
-
-def _series_ends(rows: pa.Table) -> list[int]:
-    return pc.run_end_encode(rows["series_id"].combine_chunks()).run_ends.to_pylist()
-
-
-def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut sorted batches anew, so that no series is split between two of them."""
-    pending = []
-    for batch in batches:
-        last_start = pc.index(batch["series_id"], batch["series_id"][-1]).as_py()
-        if pending and pending[-1]["series_id"][-1] != batch["series_id"][-1]:
-            yield pa.Table.from_batches([*pending, batch.slice(0, last_start)])
-            pending, batch = [], batch.slice(last_start)
-        pending.append(batch)
-    if pending:
-        yield pa.Table.from_batches(pending)
-
-
-def per_series(rows: DataFrame, order: str, kernel: Callable[..., dict], schema: str) -> DataFrame:
-    """Run a recursion that SQL cannot state on every series.
-
-    `kernel` gets the columns other than `series_id` as NumPy arrays sorted by `order`, and returns the
-    columns of `schema` by name, or none. NaN becomes null. Most series are short, so they cross to Python
-    many at a time in sorted batches, which is several times cheaper than a group each.
-    """
-    result = StructType.fromDDL(f"series_id string, {schema}")
-    arrow_schema = to_arrow_schema(result)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_series(batches):
-            inputs = {name: table[name].to_numpy() for name in table.column_names if name != "series_id"}
-            ends, outputs = _series_ends(table), []
-            for start, end in zip([0, *ends], ends):
-                if output := kernel(**{name: column[start:end] for name, column in inputs.items()}):
-                    size = len(output[arrow_schema.names[1]])
-                    outputs.append(output | {"series_id": np.full(size, start)})
-            if outputs:
-                columns = {name: np.concatenate([output[name] for output in outputs]) for name in arrow_schema.names}
-                ids = table["series_id"].combine_chunks().take(columns.pop("series_id"))
-                arrays = [pa.array(column, from_pandas=True) for column in columns.values()]
-                yield from pa.table([ids, *arrays], names=arrow_schema.names).cast(arrow_schema).to_batches()
-
-    return spread(rows, "series_id").sortWithinPartitions("series_id", order).mapInArrow(run, result)
+    return changes.withColumns(moments).where(F.col("kept") & (deviation > 0) & (deviation < math.inf)).drop("kept")

@@ -1,6 +1,8 @@
 """Small-file and folder access through the session's Hadoop file systems, for metadata only."""
 
+import os
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
@@ -71,7 +73,14 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.exists(target) and self._fs.rename(draft, target):
-            return True
+        published = self._claim(draft, target)
         self._fs.delete(draft, False)
-        return False
+        return published
+
+    def _claim(self, draft, target) -> bool:
+        # HDFS refuses to rename onto an existing file. A mounted disk would overwrite it, but refuses a link.
+        if self._fs.getUri().getScheme() == "file":
+            with suppress(OSError):
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+                return True
+        return not self._fs.exists(target) and self._fs.rename(draft, target)

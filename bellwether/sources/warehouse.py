@@ -6,11 +6,12 @@ table, along with the job's progress. Readers follow the newest such file. A job
 folders that nobody reads, and nothing is ever overwritten or deleted.
 """
 
+import dataclasses
 import json
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
@@ -59,6 +60,14 @@ def buckets_for(size_in_bytes: int) -> int:
     return buckets
 
 
+def _commit_name(version: int) -> str:
+    return f"_commits/{version:012d}.json"
+
+
+def _period(partition: str) -> str:
+    return partition.rpartition("-")[0]
+
+
 def _folders(partitions: Partitions) -> list[str]:
     return [f"{write}/part={name}" for name, writes in sorted(partitions.items()) for write in writes]
 
@@ -113,9 +122,8 @@ class Snapshot:
 
     def partitions_from(self, table: Table, rows: DataFrame) -> list[str]:
         """The partitions of the earliest period among `rows` and of all later periods."""
-        periods = {name: name.rpartition("-")[0] for name in self.partitions(table)}
-        first = min((name.rpartition("-")[0] for name in self.partitions_near(table, rows)), default=None)
-        return [name for name, period in periods.items() if first is not None and period >= first]
+        first = min(map(_period, self.partitions_near(table, rows)), default=None)
+        return [name for name in self.partitions(table) if first is not None and _period(name) >= first]
 
     def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """The part of the table that may hold the keys of `rows`."""
@@ -187,7 +195,7 @@ class Transaction:
 
     @property
     def staged(self) -> Snapshot:
-        return replace(self.base, tables=self.base.tables | self._changed)
+        return dataclasses.replace(self.base, tables=self.base.tables | self._changed)
 
     def replace(self, table: Table, rows: DataFrame, shuffled: bool = False) -> None:
         self._stage(table, {}, rows, shuffled)
@@ -218,6 +226,7 @@ class Transaction:
         buckets = base.series_buckets if table.bucketed else 1
         one_bucket_per_task = shuffled and shuffle_partitions(base.spark) % buckets == 0
         if not one_bucket_per_task:
+            # Rows that differ only in the key's last column, such as a series' dates, compress best in one file.
             rows = gathered_for_writing(rows, "part", table.key[:-1] or table.key)
         # Measurements seldom repeat, so a dictionary of them makes the write slower and the files no smaller.
         no_dictionary = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
@@ -246,7 +255,3 @@ class Transaction:
             "progress": latest.progress | self.progress,
         }
         return latest.root.publish_text(_commit_name(commit["version"]), json.dumps(commit))
-
-
-def _commit_name(version: int) -> str:
-    return f"_commits/{version:012d}.json"

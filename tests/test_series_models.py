@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from bellwether.learning import breaks, filters, forecasts, seasonal, switching
 from bellwether.operators.metadata import with_downturn_flag
+from bellwether.operators.recursions import per_series
 from bellwether.rules import JOBLESS_UNITS
 from bellwether.sources.tables import read_table, read_tables
-from tests.helpers import area_under_roc, fact_frame, fact_row, frame, month, pandas_of, sql_frame
+from tests.helpers import area_under_roc, fact_frame, fact_row, frame, month, pandas_of, setting, sql_frame
 
 
 @pytest.fixture(params=["tiny_dir", "odd_dir"])
@@ -32,6 +33,18 @@ def by_series(result, order: str) -> dict[str, pd.DataFrame]:
     return dict(list(pandas_of(result, order).groupby("series_id")))
 
 
+@pytest.mark.parametrize("batch_rows", ["1", "4", "10000"])
+def test_a_recursion_sees_each_series_whole_and_in_order_however_it_is_batched(spark, batch_rows):
+    def describe(step):
+        return {"seen": ["".join(map(str, step))]} if len(step) != 3 else {}
+
+    sizes = {f"S{number:02d}": 1 + number % 9 for number in range(60)}
+    steps = [(series_id, step) for series_id, size in sizes.items() for step in reversed(range(size))]
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        seen = per_series(frame(spark, steps, "series_id string, step int"), "step", describe, "seen string").collect()
+    assert sorted(seen) == [(series_id, "012345678"[:size]) for series_id, size in sizes.items() if size != 3]
+
+
 def test_smoothing_equals_the_row_by_row_recursion(fact, histories):
     found = by_series(filters.exponential_smoothing(fact), "observation_date")
     assert found.keys() == histories.keys()

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bellwether.operators.upsert import replace_by_key
-from bellwether.session import WRITERS_PER_FOLDER
+from bellwether.session import WRITERS_PER_FOLDER, concurrently
 from bellwether.sources.stored import new_warehouse
 from bellwether.sources.warehouse import ConcurrentWriteError, Table, Warehouse, buckets_for
 from tests.helpers import frame, rows_of, setting
@@ -67,6 +67,15 @@ def test_two_jobs_may_write_different_tables_but_not_the_same(spark, warehouse):
     assert (rows_of(warehouse.read(YEARLY)), rows_of(warehouse.read(OTHER))) == ([("A", 2020, 0)], [("A", 2020, 1)])
 
 
+def test_no_commit_is_lost_when_many_jobs_race(spark, warehouse):
+    jobs = [warehouse.begin() for _ in range(12)]
+    for number, job in enumerate(jobs):
+        job.progress[f"job {number}"] = number
+    concurrently(spark, *[job.commit for job in jobs])
+    assert sorted(warehouse.snapshot().progress.values()) == list(range(12))
+    assert len(list(Path(warehouse.root.plain_path, "_commits").iterdir())) == 12
+
+
 def test_compaction_keeps_the_rows_and_deletes_nothing(spark, warehouse):
     for value in range(3):
         transaction = warehouse.begin()
