@@ -18,7 +18,7 @@ from bellwether.functions.dates import utc_day
 from bellwether.operators.observations import usable, validated
 from bellwether.operators.upsert import upsert_in_order
 from bellwether.schemas import FACT_KEY
-from bellwether.session import cached, checkpoint, concurrently
+from bellwether.session import cached, concurrently
 from bellwether.sources.documents import BROKEN, PAYLOAD, listed_observations, loadable_documents
 from bellwether.sources.landing import Landing
 from bellwether.sources.stored import BROKEN_FILES, FACT, QUALITY_LOG
@@ -193,24 +193,24 @@ def backfill(warehouse: Warehouse, feed: DataFrame) -> BackfillTotals:
 
 
 def daily_totals(files: DataFrame, fact: DataFrame) -> DataFrame:
-    """The `LoadTotals` of every day folder, were they loaded into `fact` oldest first. Changes no table."""
-    counts, day = _delivery_counts(), F.col("run_date")
-    delivered = checkpoint(deliveries(files).select(*FACT_KEY, day, "kind", "obs_index", "is_usable"))
-    read = delivered.groupBy(day).agg(*[count.alias(name) for name, count in counts.items()])
-
-    # A key adds a row on the first day that brings it. Stored keys have no day, which sorts before all days.
-    mentions = delivered.where("is_usable").unionByName(fact.select(*FACT_KEY), allowMissingColumns=True)
-    first_day = F.when(F.bool_and(day.isNotNull()), F.min(day)).alias("run_date")
-    added = mentions.groupBy(*FACT_KEY).agg(first_day).groupBy(day).agg(F.count("*").alias("new_rows"))
-
-    # From here on there is one row per calendar day.
-    folders = files.select(keys.folder_date(F.col("object_key")).alias("run_date")).distinct()
-    per_day = (
-        folders.unionByName(read, allowMissingColumns=True)
-        .unionByName(added, allowMissingColumns=True)
-        .fillna(0)
-        .groupBy(day)
-        .agg(*[F.sum(name).alias(name) for name in (*counts, "new_rows")])
+    """The `LoadTotals` of every day folder, were they loaded into `fact` oldest first. Writes nothing."""
+    counts, day = _delivery_counts(), F.col("day")
+    folders = files.select(keys.folder_date(F.col("object_key")).alias("run_date"))
+    mentions = (
+        deliveries(files)
+        .withColumns({name: F.when(F.col("is_usable"), F.col(name)) for name in FACT_KEY})
+        .unionByName(fact.select(*FACT_KEY), allowMissingColumns=True)
+        .unionByName(folders, allowMissingColumns=True)
+        .withColumn("day", F.col("run_date"))
     )
-    fact_rows = F.sum("new_rows").over(Window.orderBy(day))
-    return per_day.select(day, *counts, fact_rows.alias("fact_rows")).where(day.isNotNull())
+    # One pass gives both each day's counts and the first day that brings each key. Stored keys have no day.
+    days_and_keys = mentions.groupingSets([["run_date"], FACT_KEY], "run_date", *FACT_KEY).agg(
+        F.when(F.bool_and(day.isNotNull()), F.min(day)).alias("first_day"),
+        *[F.when(F.grouping("run_date") == 0, count).alias(name) for name, count in counts.items()],
+    )
+    per_day = days_and_keys.groupBy(F.col("first_day").alias("run_date")).agg(
+        *[F.sum(name).alias(name) for name in counts], F.count("series_id").alias("new_rows")
+    )
+    # The running total sees one row per calendar day, after that of the stored keys.
+    fact_rows = F.sum("new_rows").over(Window.orderBy(F.asc_nulls_first("run_date")))
+    return per_day.select("run_date", *counts, fact_rows.alias("fact_rows")).where(F.col("run_date").isNotNull())
