@@ -22,9 +22,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Loads and streams run the same plans again and again, so compiled code is worth keeping and sharing.
+    # Loads and streams run the same plans again and again, so compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars of its own, and a class loader per session makes compiling twice as slow.
     "spark.sql.artifact.isolation.enabled": "false",
+    # This would record a call site in the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
