@@ -139,13 +139,10 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates over each row's whole group, given as `name=(F.sum | F.min | F.max, column)`.
 
-    Groups are salted by `spread_by`, so neither the aggregate nor the join back has a hot key. No key may be null.
+    Groups are salted by `spread_by`, and a group's totals are copied to the salts that it uses. So neither the
+    aggregate nor the join back has a hot key. No key may be null.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    group = Window.partitionBy(*key)
-    per_salt = (
-        salted.groupBy(*key, "salt")
-        .agg(*[aggregate(column).alias(name) for name, (aggregate, column) in totals.items()])
-        .withColumns({name: aggregate(name).over(group) for name, (aggregate, _) in totals.items()})
-    )
-    return salted.join(per_salt, [*key, "salt"]).drop("salt")
+    aggregates = [aggregate(column).alias(name) for name, (aggregate, column) in totals.items()]
+    per_group = salted.groupBy(*key).agg(*aggregates, F.collect_set("salt").alias("salt"))
+    return salted.join(per_group.withColumn("salt", F.explode("salt")), [*key, "salt"]).drop("salt")
