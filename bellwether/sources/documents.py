@@ -10,12 +10,14 @@ from bellwether.schemas import OBSERVATION_LIST
 PAYLOAD, SUMMARY, BROKEN = "payload", "summary", "broken"
 
 # Scalars are read as text or variant and checked afterwards, so one odd field can't void a document.
-RESPONSE_SCHEMA = f"struct<observations: {OBSERVATION_LIST}>"
-PAYLOAD_SCHEMA = (
-    "struct<series_id: variant, series_name: string, captured_date: string, captured_ts: string, "
-    f"record_count: variant, observations: {OBSERVATION_LIST}>"
+RESPONSE_FIELDS = f"observations: {OBSERVATION_LIST}"
+PAYLOAD_FIELDS = (
+    "series_id: variant, series_name: string, captured_date: string, captured_ts: string, "
+    f"record_count: variant, observations: {OBSERVATION_LIST}"
 )
-SUMMARY_SCHEMA = "struct<series_results: array<struct<records: string, s3_key: string>>>"
+SUMMARY_FIELDS = "series_results: array<struct<records: string, s3_key: string>>"
+
+_BARE_NUMBER = r"""("(?:date|value)"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"""
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -24,15 +26,20 @@ _STRICT_JSON = {
 }
 
 
-def _with_document(frame: DataFrame, body: Column, schema: str) -> DataFrame:
-    """Add `document`: the body if it is exactly one JSON object that fits `schema`, else null."""
-    # Spark stops reading after the first JSON value. Inside a list, trailing text is an error.
-    wrapped = F.concat(F.lit('{"items":['), body, F.lit("]}"))
-    parsed = F.from_json(wrapped, f"items array<{schema}>, corrupt string", _STRICT_JSON)
-    is_whole = F.col("corrupt").isNull() & (F.array_size("items") == 1)
-    # Going through a generator stops the optimiser from copying the parse into every later filter.
+def _with_document(frame: DataFrame, body: Column, fields: str) -> DataFrame:
+    """Add `document`: the body if it is exactly one JSON object that fits `fields`, else null."""
+    # Spark would print a bare number anew, 4.20 as 4.2. In quotes it keeps its text.
+    text = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
+    # Spark stops reading after the first JSON value. So the body goes into a list, between two seals that it
+    # cannot forge, and only a single whole value leaves both of them in their places.
+    seal = F.concat(F.lit('{"seal":'), F.xxhash64(body).cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    parsed = F.from_json(wrapped, f"items array<struct<seal: long, {fields}>>, corrupt string", _STRICT_JSON)
+    is_sealed = (F.get("items", 0).seal == F.xxhash64(body)) & (F.get("items", 2).seal == F.get("items", 0).seal)
+    is_whole = F.col("corrupt").isNull() & (F.array_size("items") == 3) & is_sealed
+    # Going through generators stops the optimiser from copying the parse and the test into every later filter.
     opened = frame.select("*", F.inline_outer(F.array(parsed)))
-    return opened.select(*frame.columns, F.when(is_whole, F.get("items", 0)).alias("document"))
+    return opened.select(*frame.columns, F.explode(F.array(F.when(is_whole, F.get("items", 1)))).alias("document"))
 
 
 def _is_object_list(entries: Column) -> Column:
@@ -54,7 +61,7 @@ def read_responses(responses: DataFrame) -> DataFrame:
     is_absent = F.col("document").isNotNull() & ~F.array_contains(F.json_object_keys("body"), "observations")
     observations = F.when(_is_object_list(listed), listed).when(is_absent, F.array().cast(OBSERVATION_LIST))
     return (
-        _with_document(responses, answer, RESPONSE_SCHEMA)
+        _with_document(responses, answer, RESPONSE_FIELDS)
         .withColumn("observations", observations)
         .withColumn("succeeded", F.col("observations").isNotNull())
         .drop("body", "document")
@@ -84,11 +91,11 @@ def read_files(files: DataFrame) -> DataFrame:
     )
     is_payload = F.col("kind") == PAYLOAD
     return (
-        _with_document(files, F.when(~keys.is_summary(key), F.col("body")), PAYLOAD_SCHEMA)
+        _with_document(files, F.when(~keys.is_summary(key), F.col("body")), PAYLOAD_FIELDS)
         .withColumns(fields)
         .withColumn("kind", F.when(keys.is_summary(key), SUMMARY).when(is_complete, PAYLOAD).otherwise(BROKEN))
         .select(
-            key,
+            *files.drop("body").columns,
             keys.folder_date(key).alias("folder_date"),
             "kind",
             *[F.when(is_payload, F.col(name)).alias(name) for name in fields],
@@ -113,7 +120,7 @@ def summary_claims(files: DataFrame) -> DataFrame:
     """What the readable summaries say was landed: `object_key` and `records`, a row per entry."""
     summaries = files.where(keys.is_summary(F.col("object_key")))
     return (
-        _with_document(summaries, F.col("body"), SUMMARY_SCHEMA)
+        _with_document(summaries, F.col("body"), SUMMARY_FIELDS)
         .select(F.inline("document.series_results"))
         .where(F.col("s3_key").isNotNull())
         .select(F.col("s3_key").alias("object_key"), F.col("records").try_cast("int").alias("records"))

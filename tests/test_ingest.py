@@ -7,9 +7,10 @@ from pathlib import Path
 from pyspark import TaskContext
 
 from bellwether.jobs.ingest import IngestTotals, ingest
+from bellwether.sources.documents import listed_observations, read_files, read_responses
 from bellwether.sources.landing import FILE_SCHEMA, LandingFolder, LandingTable, _put_files
 from tests.helpers import at, frame, rows_of
-from tests.odd_data import ODD_IDS, response
+from tests.odd_data import ODD_IDS, payload, response
 
 MORNING, EVENING = at("2025-07-04T06:00:00.25"), at("2025-07-04T18:00:00")
 
@@ -96,3 +97,23 @@ def test_a_second_run_replaces_only_the_payloads_that_it_fetched(spark, landing)
         "pipeline_summary_2025-07-04_180000000000.json",
     ]
     assert set(first) < set(second)
+
+
+def test_nothing_may_follow_or_precede_a_document(spark):
+    good = payload("A", "2025-07-04T06:00:00", [])
+    bodies = [good + ending for ending in ("]}", "]} junk", ",{}", ",{}]}", '],"items":[{},' + good, " x", ",")]
+    bodies += [f"[{good}]", "", f" {good}\n"]
+    files = read_files(frame(spark, [(str(number), body) for number, body in enumerate(bodies)], FILE_SCHEMA))
+    assert [kind for _, kind in rows_of(files.select("object_key", "kind"))] == ["broken"] * 9 + ["payload"]
+    answers = [(number, MORNING, "A", 200, None, body) for number, body in enumerate(bodies)]
+    assert rows_of(read_responses(frame(spark, answers, "fetch_responses")).where("succeeded").select("request_id")) == [(9,)]
+
+
+def test_a_bare_number_keeps_its_text(spark, landing):
+    texts = ["4.20", "1e3", "12345678.90", "-0"]
+    listed = ", ".join(f'{{"date": 2025.10, "note": "\\"value\\": 1,", "value" :\n{text} }}' for text in texts)
+    body = payload("A", "2025-07-04T06:00:00", []).replace("[]", f"[{listed}]")
+    run(spark, landing, MORNING, ("A", 200, None, body))
+    assert [entry["value"] for entry in on_disk(landing)["A_2025-07-04.json"]["observations"]] == texts
+    scanned = listed_observations(read_files(frame(spark, [("key", body)], FILE_SCHEMA)))
+    assert [row[-2:] for row in scanned.collect()] == [("2025.10", text) for text in texts]
