@@ -19,13 +19,14 @@ def quoted(text: str) -> str:
 def two_decimals(number: str) -> str:
     """Round to nine decimals, which removes binary noise, and then to two; halves go away from zero.
 
-    Overflow gives null. Spark casts a double to a decimal by way of text, which is slow, so numbers of
-    ordinary size take a shortcut: add half a cent and half a unit of the ninth decimal, then truncate.
+    Overflow gives null. Spark casts a double to a decimal by way of text, which is slow. Adding half a cent
+    and half a unit of the ninth decimal and then truncating gives the same, unless the number is huge or so
+    near the tipping point that binary noise could decide; those numbers take the casts.
     """
-    cents = f"bigint(({number}) * 100 + sign({number}) * 0.50000005D)"
-    by_arithmetic = f"CAST(CAST({cents} AS DECIMAL(15, 0)) * 0.01 AS DECIMAL(18, 2))"
+    low, high = (f"bigint(({number}) * 100 + sign({number}) * {half}D)" for half in (0.50000004, 0.50000006))
+    by_arithmetic = f"CAST(CAST({low} AS DECIMAL(15, 0)) * 0.01 AS DECIMAL(18, 2))"
     by_casts = f"try_cast(try_cast({number} AS DECIMAL(27, 9)) AS DECIMAL(18, 2))"
-    return f"if(abs({number}) < 1e4, {by_arithmetic}, {by_casts})"
+    return f"if(if(abs({number}) < 1e4, {low} = {high}, false), {by_arithmetic}, {by_casts})"
 
 
 def pct_change(value: str, base: str) -> str:
@@ -42,3 +43,14 @@ def regime(gap: str, rules: Rules) -> str:
     """The most severe regime whose threshold the unrounded gap reaches."""
     steps = (f"WHEN {gap} >= {floor}D THEN '{name}'" for floor, name in zip(rules.regime_thresholds, REGIMES))
     return f"CASE {' '.join(steps)} ELSE '{REGIMES[-1]}' END"
+
+
+def trend_direction(change: str) -> str:
+    """The sign of a rounded change in words; no change and no known change are both flat."""
+    return f"CASE WHEN {change} > 0 THEN 'UP' WHEN {change} < 0 THEN 'DOWN' ELSE 'FLAT' END"
+
+
+def value_status(value: str, mean: str, rules: Rules) -> str:
+    """Where a value lies against the band around its rolling mean."""
+    above, below = f"{value} > {mean} * {rules.upper_band}D", f"{value} < {mean} * {rules.lower_band}D"
+    return f"CASE WHEN {above} THEN 'ABOVE_AVERAGE' WHEN {below} THEN 'BELOW_AVERAGE' ELSE 'NORMAL' END"

@@ -41,16 +41,12 @@ def list_gap(values: str, rules: Rules = DEFAULT_RULES) -> Column:
 
 def trend_direction(change: str) -> Column:
     """The sign of a rounded change in words; no change and no known change are both flat."""
-    return F.when(F.col(change) > 0, "UP").when(F.col(change) < 0, "DOWN").otherwise("FLAT")
+    return F.expr(formulas.trend_direction(change))
 
 
 def value_status(value: str, mean: str, rules: Rules = DEFAULT_RULES) -> Column:
     """Where a value lies against the band around its rolling mean."""
-    return (
-        F.when(F.col(value) > F.col(mean) * rules.upper_band, "ABOVE_AVERAGE")
-        .when(F.col(value) < F.col(mean) * rules.lower_band, "BELOW_AVERAGE")
-        .otherwise("NORMAL")
-    )
+    return F.expr(formulas.value_status(value, mean, rules))
 
 
 def quality_score(passed: str, total: str) -> Column:

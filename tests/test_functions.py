@@ -69,7 +69,7 @@ def test_a_key_tells_its_day_folder_and_the_id_for_the_log(spark):
 def test_two_decimals_equals_rounding_twice_in_decimal(spark):
     rng = random.Random(1)
     halves = [sign * (cents + 0.5) / 100 for cents in range(0, 2_000_000, 997) for sign in (1, -1)]
-    near_halves = [half + nudge for half in halves[::5] for nudge in (-6e-10, -4e-10, 4e-10, 6e-10)]
+    near_halves = [half + nudge for half in halves[::5] for nudge in (-6e-10, -5e-10, -4e-10, 4e-10, 5e-10, 6e-10)]
     numbers = [0.0, -0.0, *halves, *near_halves, *(rng.uniform(-1, 1) * 10 ** rng.randint(-4, 9) for _ in range(5000))]
     expected = [
         Decimal(repr(number)).quantize(Decimal("1e-9"), ROUND_HALF_UP).quantize(Decimal("0.01"), ROUND_HALF_UP)
