@@ -16,24 +16,25 @@ from bellwether.jobs import load
 from bellwether.jobs.cycle import run_cycle
 from bellwether.jobs.dimension import merge_catalog
 from bellwether.jobs.exports import CSV_OPTIONS
-from bellwether.jobs.flags import hold_decimal_slips
+from bellwether.jobs.flags import apply_reviews, hold_decimal_slips
 from bellwether.jobs.ingest import ingest
 from bellwether.plans.build import Layers, build_models, publish_warehouse
-from bellwether.plans.data_tests import run_model_tests
-from bellwether.plans.models import DASHBOARD_TABLE
+from bellwether.plans.data_tests import ModelTest, run_declared_tests, run_model_tests
+from bellwether.plans.models import DASHBOARD_TABLE, MODELS
 from bellwether.plans.refresh import LAST_REFRESH, RebuildNeededError, refresh_dashboard
 from bellwether.queries import QUERIES, purpose
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.session import build_session, checkpoint
+from bellwether.sources.catalog import TABLE, VIEW
 from bellwether.sources.landing import LandingFolder
-from bellwether.sources.stored import BROKEN_FILES, DIM, FACT, QUALITY_LOG, new_warehouse
+from bellwether.sources.stored import BROKEN_FILES, DIM, FACT, FILE_EFFECTS, LOADED_FILES, QUALITY_LOG, new_warehouse
 from bellwether.sources.tables import read_table, read_tables, stream_table, table_size
 from bellwether.sources.warehouse import ConcurrentWriteError, Warehouse
 from bellwether.streaming.feeds import FEED_STREAMS, STREAM_TABLES
 from bellwether.streaming.landing import landing_load
 
 TABLES = {table.name: table for table in (FACT, DIM, QUALITY_LOG, BROKEN_FILES, DASHBOARD_TABLE, LAST_REFRESH)}
-TABLES |= {table.name: table for table in STREAM_TABLES}
+TABLES |= {table.name: table for table in (LOADED_FILES, FILE_EFFECTS, *STREAM_TABLES)}
 
 _OPTIONS = {
     "query": dict(choices=QUERIES, metavar="QUERY", help="a name that `list` shows"),
@@ -44,12 +45,21 @@ _OPTIONS = {
     "--warehouse": dict(required=True, help="the root folder of the stored tables"),
     "--landing": dict(required=True, help="the root folder of the landed JSON files"),
     "--run-date": dict(type=date.fromisoformat, help="the day to load; by default today in UTC"),
+    "--record-effects": dict(action="store_true", help="keep what each file changed, in the table file_effects"),
+    "--since": dict(type=date.fromisoformat, default=date.min, help="the first day to look for files in"),
     "--through": dict(type=date.fromisoformat, default=date.max, help="the last day to load"),
     "--prefix": dict(default="", help="put before the database name of each layer"),
     "--focus-series": dict(default=DEFAULT_RULES.focus_series, help="the series that the regime follows"),
+    "--tables": dict(nargs="+", default=[], choices=[model.name for model in MODELS], help="models to store as tables"),
+    "--views": dict(nargs="+", default=[], choices=[model.name for model in MODELS], help="models to keep as views"),
+    "--tests": dict(
+        nargs="+",
+        type=lambda text: ModelTest(*text.split(":")),
+        metavar="MODEL:COLUMNS:TEST",
+        help="further tests, such as yoy_changes:series_id,obs_year:unique or economic_dashboard:units:not_null",
+    ),
     "--strict": dict(action="store_true", help="exit with status 1 if a test fails"),
     "--interval": dict(help="keep running with a batch every, say, '5 minutes'; by default stop once caught up"),
-    "--version": dict(type=int, help="read the table as this commit left it"),
     "--output": dict(help="a new folder for the whole result; by default the first rows are shown"),
     "--format": dict(choices=("parquet", "orc", "json", "csv"), default="parquet"),
 }
@@ -102,8 +112,9 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
-    """Load every landed day that is not loaded yet."""
-    _print_totals(*load.catch_up(_warehouse(spark, args), LandingFolder(spark, args.landing), args.through))
+    """Load every landed file that is new or was replaced since it was last loaded."""
+    warehouse, landing = _warehouse(spark, args), LandingFolder(spark, args.landing)
+    _print_totals(*load.catch_up(warehouse, landing, args.since, args.through, record_effects=args.record_effects))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -122,12 +133,21 @@ def _flag_slips(spark: SparkSession, args: Namespace) -> None:
     _deliver(hold_decimal_slips(_warehouse(spark, args)), args)
 
 
+def _apply_reviews(spark: SparkSession, args: Namespace) -> None:
+    """Set the quality flags that were decided in flag_reviews."""
+    apply_reviews(_warehouse(spark, args), read_table(spark, args.data, "flag_reviews"))
+
+
 def _build(spark: SparkSession, args: Namespace) -> int:
     """Build all models and run their data tests."""
     layers = _layers(spark, args)
-    build_models(layers, rules=Rules(args.focus_series))
-    report = checkpoint(run_model_tests(layers))
-    report.show(truncate=False)
+    stored_as = dict.fromkeys(args.views, VIEW) | dict.fromkeys(args.tables, TABLE)
+    build_models(layers, rules=Rules(args.focus_series), stored_as=stored_as)
+    report = run_model_tests(layers)
+    if args.tests:
+        report = report.unionByName(run_declared_tests(layers, args.tests), allowMissingColumns=True)
+    report = checkpoint(report)
+    report.show(report.count(), truncate=False)
     return int(args.strict and not report.where(F.col("failures") > 0).isEmpty())
 
 
@@ -158,7 +178,7 @@ def _stream_feed(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Show or export a stored table."""
-    _deliver(_warehouse(spark, args).snapshot(args.version).read(TABLES[args.table]), args)
+    _deliver(_warehouse(spark, args).read(TABLES[args.table]), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -168,11 +188,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge a table's appended folders, and list the folders that no table uses any more."""
-    warehouse = _warehouse(spark, args)
-    warehouse.compact(TABLES[args.table])
-    for folder in warehouse.unused_folders():
-        print(folder)
+    """Rewrite a table with its patches and appended folders folded in. After the fact table, build again."""
+    _warehouse(spark, args).compact(TABLES[args.table])
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -184,16 +201,17 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str]
     "init": (_init, "--data --warehouse"),
     "ingest": (_ingest, "--data --landing"),
     "load": (_load, "--landing --warehouse --run-date"),
-    "catch-up": (_catch_up, "--landing --warehouse --through"),
+    "catch-up": (_catch_up, "--landing --warehouse --since --through --record-effects"),
     "backfill": (_backfill, "--data --warehouse"),
     "merge-catalog": (_merge_catalog, "--data --warehouse"),
     "flag-slips": (_flag_slips, "--warehouse --output --format"),
-    "build": (_build, "--warehouse --prefix --focus-series --strict"),
+    "apply-reviews": (_apply_reviews, "--data --warehouse"),
+    "build": (_build, "--warehouse --prefix --focus-series --tables --views --tests --strict"),
     "refresh": (_refresh, "--warehouse --prefix"),
     "cycle": (_cycle, "--data --landing --warehouse --prefix --focus-series"),
     "stream-landing": (_stream_landing, "--landing --warehouse --interval"),
     "stream-feed": (_stream_feed, "stream --data --warehouse --interval"),
-    "export": (_export, "table --warehouse --version --output --format"),
+    "export": (_export, "table --warehouse --output --format"),
     "sql": (_sql, "statement --warehouse --prefix --output --format"),
     "compact": (_compact, "table --warehouse"),
     "query": (_query, "query --data --output --format"),

@@ -1,4 +1,4 @@
-"""Set quality flags in the stored fact table. Loads keep a row's flag, so only this job ever changes one."""
+"""Set quality flags in the stored fact table. Loads keep a row's flag, so only these jobs ever change one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,44 +6,55 @@ from pyspark.sql import functions as F
 from bellwether.operators.series import along_series, passed_rows
 from bellwether.rules import REVIEW
 from bellwether.schemas import FACT_KEY
-from bellwether.session import checkpoint
-from bellwether.sources.stored import FACT
+from bellwether.session import broadcast_if_small, checkpoint
+from bellwether.sources.stored import FACT, with_patch_notes
 from bellwether.sources.warehouse import Warehouse
 
 
-def decimal_slips(fact: DataFrame, tolerance: float = 0.2) -> DataFrame:
-    """Passed values that would fit both their neighbours, within `tolerance`, if their decimal point moved.
+def decimal_slips(fact: DataFrame, tolerance: float = 0.2, reach: int = 3) -> DataFrame:
+    """Passed values that would fit the rows around them, within `tolerance`, if their decimal point moved.
+
+    A value is measured against the median of its neighbourhood, `reach` rows to either side as far as there are
+    any, and must then fit most of those rows. So slips close together don't cover for each other, and a lasting
+    jump is no slip. A series' first and last value, seen from one side only, need `reach` rows that agree.
 
     `shift` is the number of places by which the value is too large, and `likely_value` is the value without it.
     """
-    value, before, after, likely = F.col("value"), F.col("before"), F.col("after"), F.col("likely_value")
-    neighbours = {"before": F.lag(value).over(along_series()), "after": F.lead(value).over(along_series())}
-    shift = F.rint(F.log10(F.try_divide(2 * value, before + after))).try_cast("int")
-    fits = [F.abs(likely - neighbour) <= tolerance * F.abs(neighbour) for neighbour in (before, after)]
+    value, around, likely = F.col("value"), F.col("around"), F.col("likely_value")
+    neighbourhood = {
+        "around": F.collect_list(value).over(along_series().rowsBetween(-reach, reach)),
+        "is_inner": F.lag(value).over(along_series()).isNotNull() & F.lead(value).over(along_series()).isNotNull(),
+    }
+    median = F.get(F.sort_array(around), F.floor(F.size(around) / 2).cast("int"))
+    agreeing = F.size(F.filter(around, lambda other: F.abs(likely - other) <= tolerance * F.abs(other)))
     return (
         passed_rows(fact)
-        .withColumns(neighbours)
-        .withColumn("shift", shift)
+        .withColumns(neighbourhood)
+        .withColumn("shift", F.rint(F.log10(F.try_divide(value, median))).try_cast("int"))
         .withColumn("likely_value", F.try_divide(value, F.pow(10, "shift")))
-        .where((F.col("shift") != 0) & fits[0] & fits[1])
-        .drop(*neighbours)
+        .where((F.col("shift") != 0) & (2 * agreeing > F.size(around)) & (F.col("is_inner") | (agreeing >= reach)))
+        .drop(*neighbourhood)
     )
 
 
-def set_quality_flag(warehouse: Warehouse, keys: DataFrame, flag: str) -> None:
-    """Give `flag` to the stored rows with these keys, rewriting only their partitions. Other keys are ignored."""
-
-    def flagged(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        marked = stored.join(changes, list(FACT_KEY), "left")
-        return marked.withColumn("quality_flag", F.coalesce("new_flag", "quality_flag"))
-
+def set_quality_flags(warehouse: Warehouse, flags: DataFrame) -> None:
+    """Give stored rows the `quality_flag`, null too, of their key in `flags`. Only rows that change are written."""
     transaction = warehouse.begin()
-    transaction.merge(FACT, keys.select(*FACT_KEY, F.lit(flag).alias("new_flag")).distinct(), flagged)
+    wanted = broadcast_if_small(flags.select(*FACT_KEY, F.col("quality_flag").alias("new_flag")))
+    stored = with_patch_notes(transaction.base.read(FACT)).join(wanted, list(FACT_KEY))
+    changed = stored.where(~F.col("new_flag").eqNullSafe(F.col("quality_flag")))
+    transaction.patch(FACT, changed.withColumn("quality_flag", F.col("new_flag")))
     transaction.commit()
 
 
+def apply_reviews(warehouse: Warehouse, reviews: DataFrame) -> None:
+    """Set each observation's flag to its latest decision in `flag_reviews`. Unknown keys change nothing."""
+    latest = F.max(F.struct("reviewed_ts", "review_id", "quality_flag"))["quality_flag"]
+    set_quality_flags(warehouse, reviews.groupBy(*FACT_KEY).agg(latest.alias("quality_flag")))
+
+
 def hold_decimal_slips(warehouse: Warehouse) -> DataFrame:
     """Flag the `decimal_slips` as REVIEW, which keeps them out of the models, and return them."""
     slips = checkpoint(decimal_slips(warehouse.read(FACT)))
-    set_quality_flag(warehouse, slips, REVIEW)
+    set_quality_flags(warehouse, slips.withColumn("quality_flag", F.lit(REVIEW)))
     return slips

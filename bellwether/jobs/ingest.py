@@ -66,7 +66,7 @@ def payload_files(outcomes: DataFrame, catalog: DataFrame) -> DataFrame:
     last = first_per_key(successes, ["series_id", "day"], [F.desc("run_ts"), F.desc("request_id")])
     payloads = envelope(last.select("series_id", F.col("run_ts").alias("captured_ts"), "observations"), catalog)
     key = keys.payload_key(F.col("series_id"), F.col("captured_date"))
-    return payloads.select(key.alias("object_key"), F.col("payload_json").alias("body"))
+    return payloads.select(key, "captured_ts", "payload_json").toDF("object_key", "landed_ts", "body")
 
 
 def run_summaries(outcomes: DataFrame) -> DataFrame:

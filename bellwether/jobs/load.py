@@ -1,7 +1,7 @@
 """The daily load: from landed files to the fact table, the quality log and the list of broken files.
 
-All three change in one commit, together with the record of which days are loaded. A load that stops
-anywhere before that commit has changed nothing.
+All three change in one commit, together with the record of which files are loaded. A load that stops
+anywhere before that commit has changed nothing. It writes only the keys that were delivered, as a patch.
 """
 
 import logging
@@ -18,13 +18,17 @@ from bellwether.functions.dates import utc_day
 from bellwether.operators.observations import usable, validated
 from bellwether.operators.upsert import upsert_in_order
 from bellwether.schemas import FACT_KEY
-from bellwether.session import cached, concurrently
+from bellwether.session import MAX_BROADCAST_ROWS, cached, concurrently
 from bellwether.sources.documents import BROKEN, PAYLOAD, listed_observations, loadable_documents
-from bellwether.sources.landing import Landing
-from bellwether.sources.stored import BROKEN_FILES, FACT, QUALITY_LOG
-from bellwether.sources.warehouse import Transaction, Warehouse
+from bellwether.sources.landing import FILE_VERSION, Landing
+from bellwether.sources.stored import BROKEN_FILES, FACT, FILE_EFFECTS, LOADED_FILES, QUALITY_LOG, with_patch_notes
+from bellwether.sources.warehouse import Snapshot, Transaction, Warehouse
 
-LOADED_DAYS = "loaded_days"
+# From the stored rows of some keys and the writes to those keys, their new rows.
+Upsert = Callable[[DataFrame, DataFrame], DataFrame]
+
+# Files apply in key order, which is oldest day first, and their observations in list order.
+_IN_FILE_ORDER: Upsert = partial(upsert_in_order, order=("source_key", "obs_index"))
 
 _log = logging.getLogger(__name__)
 
@@ -53,6 +57,7 @@ def deliveries(files: DataFrame) -> DataFrame:
     return validated(listed_observations(loadable_documents(files))).select(
         F.col("object_key").alias("source_key"),
         F.col("folder_date").alias("run_date"),
+        *files.drop("object_key", "body").columns,
         "kind",
         "series_id",
         "captured_date",
@@ -91,11 +96,15 @@ def broken_files(delivered: DataFrame) -> DataFrame:
     return delivered.where(F.col("kind") == BROKEN).select("run_date", F.col("source_key").alias("object_key"))
 
 
+def _opens_file() -> Column:
+    """Picks one row of each file among `deliveries`."""
+    return F.coalesce("obs_index", F.lit(0)) == 0
+
+
 def _delivery_counts() -> dict[str, Column]:
     """Aggregates over `deliveries` for the file and observation counts of `LoadTotals`."""
-    opens_file = F.coalesce("obs_index", F.lit(0)) == 0
     return {
-        "payload_files": F.count_if((F.col("kind") == PAYLOAD) & opens_file),
+        "payload_files": F.count_if((F.col("kind") == PAYLOAD) & _opens_file()),
         "broken_files": F.count_if(F.col("kind") == BROKEN),
         "total_inserted": F.count_if("is_usable"),
         "total_skipped": F.count("obs_index") - F.count_if("is_usable"),
@@ -112,80 +121,135 @@ def _count_and_locate(
     return totals, [row.partition for row in found if row.partition]
 
 
-def stage_deliveries(
-    transaction: Transaction, delivered: DataFrame, upsert: Callable[[DataFrame, DataFrame], DataFrame]
+def _stored_rows(snapshot: Snapshot, partitions: list[str], writes: DataFrame, count: int) -> DataFrame:
+    """The stored rows of the keys of `count` writes. Unless those are many, the table is only scanned."""
+    wanted = writes.select(*FACT_KEY)
+    wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted.distinct()
+    return with_patch_notes(snapshot.read(FACT, partitions).join(wanted, list(FACT_KEY), "left_semi"))
+
+
+def file_effects(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per payload: the observations loaded and skipped, and the writes that create a key or revise its value."""
+    value, before, is_usable = F.col("value"), F.col("before"), F.col("is_usable")
+    # A file's own repeats are settled first, so the window along a key sees one row per file.
+    in_file = Window.partitionBy("source_key", "observation_date", "is_usable").orderBy("obs_index")
+    per_file = (
+        delivered.where(F.col("kind") == PAYLOAD)
+        .withColumn("before", F.lag(value).over(in_file))
+        .groupBy("source_key", "captured_ts", *FACT_KEY, "is_usable")
+        .agg(
+            F.count("obs_index").alias("records"),
+            F.count_if(value != before).alias("revisions"),
+            F.min_by(value, "obs_index").alias("first_value"),
+            F.max_by(value, "obs_index").alias("value"),
+        )
+    )
+    in_turn = Window.partitionBy(*FACT_KEY, "is_usable").orderBy(F.asc_nulls_first("source_key"))
+    revisions = F.col("revisions") + F.when(F.col("first_value") != before, 1).otherwise(0)
+    return (
+        per_file.unionByName(stored.select(*FACT_KEY, value, F.lit(True).alias("is_usable")), allowMissingColumns=True)
+        .withColumns({"before": F.lag(value).over(in_turn), "is_first": F.row_number().over(in_turn) == 1})
+        .where(F.isnotnull("source_key"))
+        .groupBy(F.col("source_key").alias("object_key"), "series_id", "captured_ts")
+        .agg(
+            F.sum(F.when(is_usable, F.col("records")).otherwise(0)).alias("loaded_records"),
+            F.sum(F.when(is_usable, 0).otherwise(F.col("records"))).alias("skipped_records"),
+            F.count_if(is_usable & F.col("is_first")).alias("new_records"),
+            F.sum(F.when(is_usable, revisions).otherwise(0)).alias("revised_records"),
+        )
+    )
+
+
+def stage_files(
+    transaction: Transaction, files: DataFrame, upsert: Upsert = _IN_FILE_ORDER, record_effects: bool = False
 ) -> dict[str, int]:
-    """Stage the upsert, the quality rows and the broken files, parsing each file once. Returns the counts."""
-    with cached(delivered):
+    """Do all the work of loading versioned `files`, parsing each once, but leave it uncommitted. Returns the counts."""
+    with cached(deliveries(files)) as delivered:
         counts, partitions = _count_and_locate(transaction, delivered, _delivery_counts())
         writes = delivered.where("is_usable")
+        stored = _stored_rows(transaction.base, partitions, writes, counts["total_inserted"])
+        seen = delivered.where(_opens_file()).withColumnRenamed("source_key", "object_key")
         steps = [
-            lambda: transaction.rewrite(FACT, partitions, lambda stored: upsert(stored, writes), shuffled=True),
+            lambda: transaction.patch(FACT, upsert(stored, writes), shuffled=True),
             lambda: transaction.append(QUALITY_LOG, quality_rows(delivered)),
+            lambda: transaction.append(LOADED_FILES, seen),
         ]
         if counts["broken_files"]:
             _log.warning("%d broken files are not loaded; see the table %s", counts["broken_files"], BROKEN_FILES.name)
             steps.append(lambda: transaction.append(BROKEN_FILES, broken_files(delivered)))
-        concurrently(delivered.sparkSession, *steps)
+        if record_effects:
+            commit = F.lit(transaction.base.version + 1).cast("long")
+            effects = file_effects(delivered, stored).withColumn("commit", commit)
+            steps.append(lambda: transaction.append(FILE_EFFECTS, effects))
+        concurrently(files.sparkSession, *steps)
     return counts
 
 
-def stage_days(transaction: Transaction, landing: Landing, days: Sequence[date]) -> dict[str, int]:
-    """Do all the work of loading `days` but leave it uncommitted.
+def _fact_rows(snapshot: Snapshot) -> int:
+    """The fact table's size, without joining its patches to it."""
+    added = snapshot.read_base(FACT.patches).where(F.col("was_stored").isNull())
+    return snapshot.read_base(FACT).select().union(added.select()).count()
 
-    Files apply in key order, which is oldest day first, and their observations in list order.
-    """
-    in_file_order = partial(upsert_in_order, order=("source_key", "obs_index"))
-    counts = stage_deliveries(transaction, deliveries(landing.read(days)), in_file_order)
-    loaded = {*transaction.base.progress.get(LOADED_DAYS, []), *(day.isoformat() for day in days)}
-    transaction.progress[LOADED_DAYS] = sorted(loaded)
-    return counts
+
+def _load(transaction: Transaction, files: DataFrame, record_effects: bool = False) -> LoadTotals:
+    counts = stage_files(transaction, files, record_effects=record_effects)
+    totals = LoadTotals(**counts, fact_rows=_fact_rows(transaction.staged))
+    transaction.commit()
+    _log.info("loaded: %s", totals)
+    return totals
 
 
 def load_days(warehouse: Warehouse, landing: Landing, days: Sequence[date]) -> LoadTotals:
     """Load several days in one pass, with the same result as loading them one after another."""
-    transaction = warehouse.begin()
-    counts = stage_days(transaction, landing, days)
-    totals = LoadTotals(**counts, fact_rows=transaction.staged.read(FACT).count())
-    transaction.commit()
-    _log.info("loaded %s: %s", ", ".join(map(str, days)) or "no day", totals)
-    return totals
+    return _load(warehouse.begin(), landing.read_versions(days))
 
 
 def load_day(warehouse: Warehouse, landing: Landing, run_date: date) -> LoadTotals:
-    """Load one day's folder. Loading it again duplicates no facts, recomputes revision flags and logs anew.
-
-    A day that has no folder yet is not recorded as loaded, so a later `catch_up` still picks it up.
-    """
-    return load_days(warehouse, landing, [day for day in landing.days() if day == run_date])
+    """Load one day's whole folder. Loading it again duplicates no facts, recomputes revision flags and logs anew."""
+    return load_days(warehouse, landing, [run_date])
 
 
-def pending_days(warehouse: Warehouse, landing: Landing, through: date = date.max) -> list[date]:
-    """The landed days up to `through` that no commit has loaded, oldest first."""
-    loaded = set(warehouse.snapshot().progress.get(LOADED_DAYS, []))
-    return [day for day in landing.days() if day <= through and day.isoformat() not in loaded]
+def pending_files(snapshot: Snapshot, landing: Landing, days: Sequence[date]) -> DataFrame | None:
+    """The files of `days` that are new or were replaced since a load last saw them; None if there are none."""
+    files = landing.read_versions(days).where(keys.is_loadable(F.col("object_key")))
+    periods = tuple(day.isoformat() for day in days)
+    seen = snapshot.read(LOADED_FILES, [name for name in snapshot.partitions(LOADED_FILES) if name.startswith(periods)])
+    pending = files.join(seen, list(FILE_VERSION), "left_anti")
+    (earliest,) = pending.select(F.unix_micros(F.min("landed_ts"))).first()
+    # This filter reaches the scan, so files that landed before all pending ones are not opened.
+    return None if earliest is None else pending.where(F.col("landed_ts") >= F.timestamp_micros(F.lit(earliest)))
 
 
 def catch_up(
-    warehouse: Warehouse, landing: Landing, through: date = date.max, days_per_commit: int = 7
+    warehouse: Warehouse,
+    landing: Landing,
+    since: date = date.min,
+    through: date = date.max,
+    days_per_commit: int = 31,
+    record_effects: bool = False,
 ) -> list[LoadTotals]:
-    """Load the `pending_days`. Safe to stop and start at any time.
+    """Load each new, late or replaced file of the days in range exactly once. Safe to stop and start at any time.
 
-    A loaded day is not looked at again, so leave out with `through` a day on which files are still landing.
+    With `record_effects`, the `file_effects` are kept too, at the price of three more shuffles of the delivery.
     """
-    days = pending_days(warehouse, landing, through)
-    starts = range(0, len(days), days_per_commit)
-    return [load_days(warehouse, landing, days[start : start + days_per_commit]) for start in starts]
+    days, totals = [day for day in landing.days() if since <= day <= through], []
+    for start in range(0, len(days), days_per_commit):
+        transaction = warehouse.begin()
+        if (files := pending_files(transaction.base, landing, days[start : start + days_per_commit])) is not None:
+            totals.append(_load(transaction, files, record_effects))
+    return totals
 
 
 def backfill(warehouse: Warehouse, feed: DataFrame) -> BackfillTotals:
     """Replay the capture feed into the fact table in capture order, in one commit."""
     transaction = warehouse.begin()
     tallies = {"applied": F.count_if("is_usable"), "skipped": F.count_if(~F.col("is_usable"))}
-    counts, partitions = _count_and_locate(transaction, validated(feed), tallies)
     stamps = {"captured_date": utc_day("captured_ts"), "source_key": F.lit(None).cast("string")}
-    replay = partial(upsert_in_order, writes=usable(feed).withColumns(stamps), order=("captured_ts", "obs_index"))
-    transaction.rewrite(FACT, partitions, replay, shuffled=True)
+    with cached(validated(feed).select(*FACT_KEY, "value", "captured_ts", "obs_index", "is_usable")) as checked:
+        counts, partitions = _count_and_locate(transaction, checked, tallies)
+        writes = checked.where("is_usable").withColumns(stamps)
+        stored = _stored_rows(transaction.base, partitions, writes, counts["applied"])
+        transaction.patch(FACT, upsert_in_order(stored, writes, ("captured_ts", "obs_index")), shuffled=True)
     transaction.commit()
     totals = BackfillTotals(**counts)
     _log.info("backfilled: %s", totals)

@@ -3,6 +3,8 @@
 The data folder is only read. Each call works on its own copies, in a new folder of the shared folder.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +12,20 @@ from bellwether.jobs import exports, ingest, load
 from bellwether.jobs.cycle import run_cycle
 from bellwether.jobs.dimension import merge_catalog
 from bellwether.jobs.flags import hold_decimal_slips
+from bellwether.jobs.replay import replay_arrivals
 from bellwether.plans.build import working_layers
 from bellwether.plans.models import DASHBOARD
 from bellwether.schemas import CAPTURE_KEY
 from bellwether.session import checkpoint, run_folder
 from bellwether.sources.documents import PAYLOAD, loadable_documents, read_responses
 from bellwether.sources.landing import LandingFolder, landing_table, restore_landing
-from bellwether.sources.stored import DIM, FACT, QUALITY_LOG, stored_fact, working_site, working_warehouse
+from bellwether.sources.stored import DIM, FACT, FILE_EFFECTS, QUALITY_LOG, stored_fact, working_site, working_warehouse
 from bellwether.sources.tables import read_table, read_tables
 from bellwether.sources.warehouse import Warehouse
 
+# Moments at which the landing area is still filling.
+EARLY_LOADS = (datetime(2025, 7, 2, 7, tzinfo=UTC), datetime(2025, 7, 5, 12, tzinfo=UTC))
+
 
 def ingest_land_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the provider's responses, and list the payloads that the landing area then holds."""
@@ -89,13 +95,23 @@ def daily_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     days = landing.days()
     halfway = len(days) // 2
     load.load_days(warehouse, landing, days[:halfway])
-    load.stage_days(warehouse.begin(), landing, days[halfway : halfway + 1])
+    load.stage_files(warehouse.begin(), landing.read_versions(days[halfway : halfway + 1]))
 
     for _ in range(2):
         load.catch_up(Warehouse(spark, warehouse.root.path), landing)
     return stored_fact(warehouse)
 
 
+def load_new_and_replaced_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load three times while files are still landing and being replaced, and list what each file changed."""
+    landing = LandingFolder(spark, run_folder(spark, "landing"))
+    warehouse = working_warehouse(spark, data_dir, "load", FACT)
+    arrivals = read_tables(spark, data_dir, "landing_files", "fetch_responses", "series_catalog")
+    commits = replay_arrivals(*arrivals, landing, warehouse, EARLY_LOADS)
+    load_run = F.size(F.filter(F.lit(commits), lambda last: last < F.col("commit"))) + 1
+    return warehouse.read(FILE_EFFECTS).select(load_run.alias("load_run"), "*").drop("commit")
+
+
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the fact table from the whole capture feed, and return it."""
     warehouse = working_warehouse(spark, data_dir, "backfill", FACT)

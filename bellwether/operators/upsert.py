@@ -18,32 +18,30 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def replace_by_key(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`changes`, plus the stored rows of all other keys."""
-    return stored.join(changes.select(*key), list(key), "left_anti").unionByName(changes.select(stored.columns))
-
-
 def _upsert(fact: DataFrame, writes: DataFrame, order: Sequence[str], precedence: Sequence[Column]) -> DataFrame:
     """Keep each key's first version by `precedence`, out of its stored row and its last two writes in `order`.
 
-    The stored rows are shuffled once, by series, which is also how the table is laid out on disk.
+    The quality flag, like any other column of `fact` that the writes lack, keeps its stored value. The stored
+    rows are shuffled once, by series, which is also how the table is laid out on disk.
     """
+    written = [name for name in fact.columns if name in writes.columns]
     last_writes = (
         first_per_key(writes, FACT_KEY, [F.desc(name) for name in order], 2)
+        .select(*written, "place")
         .withColumns({"is_revised": F.lit(False), "quality_flag": F.lit(PASSED)})
-        .select(*fact.columns, "place")
     )
-    versions = fact.withColumn("place", F.lit(_STORED_PLACE)).unionByName(last_writes).repartition("series_id")
+    stored = fact.withColumn("place", F.lit(_STORED_PLACE))
+    versions = stored.unionByName(last_writes, allowMissingColumns=True).repartition("series_id")
 
     ranked = Window.partitionBy(*FACT_KEY).orderBy(*precedence)
     all_versions = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     revises = (F.col("place") != _STORED_PLACE) & (F.lead("value").over(ranked) != F.col("value"))
+    kept = {name: F.max_by(name, "place").over(all_versions) for name in fact.columns if name not in written}
     outcome = {
         "is_revised": F.when(revises, True).otherwise(F.col("is_revised")),
-        "quality_flag": F.max_by("quality_flag", "place").over(all_versions),
         "wins": F.lag("place").over(ranked).isNull(),
     }
-    return versions.withColumns(outcome).where("wins").select(fact.columns)
+    return versions.withColumns(kept | outcome).where("wins").select(fact.columns)
 
 
 def upsert_in_order(fact: DataFrame, writes: DataFrame, order: Sequence[str]) -> DataFrame:

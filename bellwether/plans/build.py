@@ -1,23 +1,40 @@
 """Publish the models in the Spark catalog, one database per layer."""
 
 import posixpath
+from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bellwether.functions.formulas import quoted
-from bellwether.plans.models import DASHBOARD, DASHBOARD_TABLE, VIEWS, Model, View, whole_dashboard
+from bellwether.plans.models import (
+    CHANGES,
+    DASHBOARD,
+    DASHBOARD_TABLE,
+    MODELS,
+    RECESSION,
+    VIEWS,
+    Model,
+    View,
+    dashboard_sql,
+    whole_dashboard,
+)
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import INPUT_SCHEMAS
 from bellwether.session import tuned
+from bellwether.sources import catalog
+from bellwether.sources.catalog import TABLE, VIEW
 from bellwether.sources.files import Folder
-from bellwether.sources.stored import DIM, FACT, QUALITY_LOG, working_warehouse
-from bellwether.sources.tables import read_table, table_path
-from bellwether.sources.warehouse import Table, Warehouse
+from bellwether.sources.stored import BY_DECADE, DIM, FACT, QUALITY_LOG, working_warehouse
+from bellwether.sources.tables import table_path
+from bellwether.sources.warehouse import FOLLOWERS, Snapshot, Table, Warehouse
 
 SOURCE_LAYER = "raw"
+LAYER_STORAGE = {"staging": VIEW, "intermediate": VIEW, "mart": TABLE}
 
-# The progress entry that tells which warehouse version, and which rules, the stored dashboard reflects.
+# The progress entry with the rules and the storage choices of the last build.
+LAST_BUILD = "last_build"
+# The progress entry that tells what the stored dashboard reflects: which base tables, and the patches up to when.
 DASHBOARD_BASIS = "dashboard_basis"
 
 
@@ -35,25 +52,20 @@ class Layers:
     def name(self, layer: str, name: str) -> str:
         return f"`{self.prefix}{layer}`.`{name}`"
 
-    def read(self, model: Model) -> DataFrame:
-        return self.spark.table(self.name(model.layer, model.name))
+    def name_of(self, model: Model) -> str:
+        return self.name(model.layer, model.name)
 
-    def publish_view(self, layer: str, name: str, sql: str) -> None:
-        self._create_database(layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} AS {sql}")
+    def read(self, model: Model) -> DataFrame:
+        return self.spark.table(self.name_of(model))
 
-    def publish_table(self, layer: str, name: str, schema: str, location: str) -> None:
-        self._create_database(layer)
-        table = self.name(layer, name)
-        if self.spark.catalog.tableExists(table):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {quoted(location)}")
-        else:
-            options = "OPTIONS (recursiveFileLookup 'true')"
-            self.spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet {options} LOCATION {quoted(location)}")
+    def stored_as(self, model: Model) -> str | None:
+        """Whether the catalog has the model as a `view` or as a `table`."""
+        return catalog.kind_of(self.spark, self.name_of(model))
 
-    def _create_database(self, layer: str) -> None:
-        location = quoted(self.warehouse.root / f"_layers/{layer}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{layer}` LOCATION {location}")
+    def create_databases(self) -> None:
+        for layer in (SOURCE_LAYER, *LAYER_STORAGE):
+            location = quoted(self.warehouse.root / f"_layers/{layer}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{layer}` LOCATION {location}")
 
 
 def working_layers(spark: SparkSession, data_dir: str, *tables: Table) -> Layers:
@@ -62,49 +74,104 @@ def working_layers(spark: SparkSession, data_dir: str, *tables: Table) -> Layers
     return Layers(warehouse, prefix=f"{posixpath.basename(warehouse.root.path)}_")
 
 
-def publish_views(layers: Layers, fact_location: str, rules: Rules = DEFAULT_RULES, up_to: View = VIEWS[-1]) -> None:
-    """Create or replace the staging and intermediate views over the fact table at `fact_location`."""
-    # A catalog would take a relative path as relative to the database.
-    absolute = Folder(layers.spark, fact_location).path
-    layers.publish_table(SOURCE_LAYER, FACT.name, INPUT_SCHEMAS[FACT.name], absolute)
-    source = layers.name(SOURCE_LAYER, FACT.name)
+def base_tables(snapshot: Snapshot) -> dict[str, list[str]]:
+    """The writes that the dashboard's sources consist of, patches aside."""
+    return {
+        table.name: sorted({write for writes in snapshot.partitions(table).values() for write in writes})
+        for table in (FACT, DIM)
+    }
+
+
+def _publish_sources(layers: Layers, source: Snapshot | str, *tables: Table) -> None:
+    """Fill the source layer from a warehouse or from a data folder."""
+    layers.create_databases()
+    for table in tables:
+        name = layers.name(SOURCE_LAYER, table.name)
+        if isinstance(source, Snapshot):
+            source.publish(table, name)
+        else:
+            # A catalog would take a relative path as relative to the database.
+            absolute = Folder(layers.spark, table_path(source, table.name)).path
+            catalog.publish_table(layers.spark, name, INPUT_SCHEMAS[table.name], absolute)
+
+
+def _model_sql(layers: Layers, model: Model, rules: Rules) -> str:
+    """A model's query over the published names of what it reads."""
+    if model is DASHBOARD:
+        dim = layers.name(SOURCE_LAYER, DIM.name)
+        return dashboard_sql(rules).format(changes=layers.name_of(CHANGES), recession=layers.name_of(RECESSION), dim=dim)
+    sources = [layers.name(SOURCE_LAYER, FACT.name), *map(layers.name_of, VIEWS)]
+    return model.sql(rules).format(source=sources[VIEWS.index(model)])
+
+
+def _model_table(layers: Layers, model: Model, rules: Rules) -> Table:
+    if model is DASHBOARD:
+        return DASHBOARD_TABLE
+    schema = ", ".join(f"{name} {kind}" for name, kind in layers.spark.sql(_model_sql(layers, model, rules)).dtypes)
+    return Table(model.name, schema, model.key, BY_DECADE, bucketed="series_id" in model.key)
+
+
+def publish_views(layers: Layers, data_dir: str, up_to: View, rules: Rules = DEFAULT_RULES) -> None:
+    """Create or replace a view, and those before it, over the fact table of `data_dir`."""
+    _publish_sources(layers, data_dir, FACT)
     for view in VIEWS[: VIEWS.index(up_to) + 1]:
-        layers.publish_view(view.layer, view.name, view.sql(rules).format(source=source))
-        source = layers.name(view.layer, view.name)
+        catalog.publish_view(layers.spark, layers.name_of(view), _model_sql(layers, view, rules))
 
 
-def publish_dashboard(layers: Layers) -> None:
-    """Point the mart's table at the dashboard as last committed."""
-    location = layers.warehouse.snapshot().location(DASHBOARD_TABLE)
-    layers.publish_table(DASHBOARD.layer, DASHBOARD.name, DASHBOARD_TABLE.schema, location)
+def _storage(overrides: Mapping[str, str]) -> dict[str, str]:
+    storage = {model.name: LAYER_STORAGE[model.layer] for model in MODELS}
+    for name, kind in overrides.items():
+        if name not in storage or kind not in (VIEW, TABLE):
+            raise ValueError(f"cannot store {name} as {kind}; the models are {', '.join(storage)}")
+    return storage | dict(overrides)
 
 
 def publish_warehouse(layers: Layers) -> None:
-    """Enter the stored tables and the models in the catalog as they are now, without computing anything."""
+    """Enter the stored tables and the models in a new catalog as they were last built, without computing anything."""
     now = layers.warehouse.snapshot()
-    basis = now.progress.get(DASHBOARD_BASIS)
-    publish_views(layers, now.location(FACT), Rules(**basis["rules"]) if basis else DEFAULT_RULES)
-    for table in filter(now.has, (DIM, QUALITY_LOG)):
-        layers.publish_table(SOURCE_LAYER, table.name, table.schema, now.location(table))
-    publish_dashboard(layers)
+    built = now.progress.get(LAST_BUILD, {})
+    rules, storage = Rules(**built.get("rules", {})), _storage(built.get("storage", {}))
+    _publish_sources(layers, now, FACT, DIM, QUALITY_LOG)
+    for model in MODELS:
+        if storage[model.name] == VIEW:
+            catalog.publish_view(layers.spark, layers.name_of(model), _model_sql(layers, model, rules))
+        else:
+            now.publish(_model_table(layers, model, rules), layers.name_of(model))
 
 
-def build_models(layers: Layers, data_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> None:
-    """Create or replace all models in dependency order. Readers keep the old dashboard until the new is whole.
+def build_models(
+    layers: Layers, data_dir: str | None = None, rules: Rules = DEFAULT_RULES, stored_as: Mapping[str, str] | None = None
+) -> None:
+    """Create or replace all models in dependency order. Readers keep a model's old table until the new is whole.
 
-    The models read the tables of `data_dir` if it is given. Otherwise they read the warehouse's own fact
-    table and metadata, and the dashboard can later be refreshed incrementally.
+    `stored_as` makes a model a `view` or a `table` against its layer's default. The models read the tables of
+    `data_dir` if it is given. Otherwise they read the warehouse's own: views then show every later load at once,
+    while tables wait for the next build, and a dashboard table can be refreshed incrementally.
     """
-    transaction = layers.warehouse.begin()
-    if data_dir is None:
-        fact_location, dim = transaction.base.location(FACT), transaction.base.read(DIM)
-        transaction.progress[DASHBOARD_BASIS] = {"version": transaction.base.version, "rules": asdict(rules)}
-    else:
-        fact_location, dim = table_path(data_dir, FACT.name), read_table(layers.spark, data_dir, DIM.name)
-        transaction.progress[DASHBOARD_BASIS] = None
-
-    publish_views(layers, fact_location, rules)
-    staging, changes, recession = map(layers.read, VIEWS)
-    transaction.replace(DASHBOARD_TABLE, whole_dashboard(staging, changes, recession, dim, rules), shuffled=True)
+    storage, transaction = _storage(stored_as or {}), layers.warehouse.begin()
+    base, is_own = transaction.base, data_dir is None
+    sources = (FACT, DIM, QUALITY_LOG) if is_own else (FACT, DIM)
+    _publish_sources(layers, base if is_own else data_dir, *sources)
+    for model in MODELS:
+        name, sql = layers.name_of(model), _model_sql(layers, model, rules)
+        if storage[model.name] == VIEW:
+            catalog.publish_view(layers.spark, name, sql)
+            continue
+        if model is DASHBOARD:
+            dim = layers.spark.table(layers.name(SOURCE_LAYER, DIM.name))
+            rows = whole_dashboard(*map(layers.read, VIEWS), dim, rules)
+        else:
+            rows = layers.spark.sql(sql)
+        from_windows = model is CHANGES or (model is DASHBOARD and storage[CHANGES.name] == VIEW)
+        table = _model_table(layers, model, rules)
+        transaction.replace(table, rows, shuffled=from_windows)
+        transaction.staged.publish(table, name)
+
+    followers = {layers.name(SOURCE_LAYER, table.name): table.name if is_own else None for table in sources}
+    can_refresh = is_own and storage[DASHBOARD.name] == TABLE
+    transaction.progress |= {
+        FOLLOWERS: base.progress.get(FOLLOWERS, {}) | followers,
+        LAST_BUILD: {"rules": asdict(rules), "storage": storage},
+        DASHBOARD_BASIS: {"tables": base_tables(base), "version": base.version} if can_refresh else None,
+    }
     transaction.commit()
-    publish_dashboard(layers)

@@ -1,6 +1,7 @@
 """Unique, not-null and accepted-values tests. A failing test is a row in a report; it stops nothing."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
 
@@ -29,6 +30,19 @@ ACCEPTED_VALUES = {
 }
 
 
+@dataclass(frozen=True)
+class ModelTest:
+    """A `unique` or `not_null` test of a model. Commas join the names of columns that are tested together."""
+
+    model: str
+    column_names: str
+    test_name: str
+
+    def __post_init__(self):
+        if self.test_name not in ("unique", "not_null") or self.model not in (model.name for model in MODELS):
+            raise ValueError(f"there is no {self.test_name} test for a model {self.model}")
+
+
 def _status() -> Column:
     return F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status")
 
@@ -124,3 +138,49 @@ def _model_report(model: Model, rows: DataFrame) -> DataFrame:
 def run_model_tests(layers: Layers, models: Sequence[Model] = MODELS) -> DataFrame:
     """Test the models as built: is the key unique, and is the required column filled? One pass per model."""
     return reduce(DataFrame.unionByName, (_model_report(model, layers.read(model)) for model in models))
+
+
+def _declared_report(rows: DataFrame, tests: Sequence[ModelTest]) -> DataFrame:
+    """One pass: each row is counted under one key per unique test, and once without a key for all other figures."""
+    columns = {test: test.column_names.split(",") for test in tests}
+    has_null = {test: reduce(or_, map(F.isnull, names)) for test, names in columns.items()}
+    unique = [test for test in tests if test.test_name == "unique"]
+    place, copies = F.col("place"), F.col("copies")
+
+    keys = [F.when((place == number) & ~has_null[test], F.struct(*columns[test])) for number, test in enumerate(unique)]
+    nulls = [F.count_if(has_null[test]).alias(f"nulls_{number}") for number, test in enumerate(tests)]
+    per_key = (
+        rows.withColumn("place", F.explode(F.sequence(F.lit(-1), F.lit(len(unique) - 1))))
+        .groupBy(place, *keys)
+        .agg(F.count("*").alias("copies"), *nulls)
+    )
+
+    def total(wanted: Column, amount: Column) -> Column:
+        return F.coalesce(F.sum(F.when(wanted, amount)), F.lit(0))
+
+    def outcome(number: int, test: ModelTest) -> Column:
+        null_rows = F.col(f"nulls_{number}")
+        failures = failing_rows = total(place == -1, null_rows)
+        if test in unique:
+            repeats = (place == unique.index(test)) & (null_rows == 0) & (copies > 1)
+            failures, failing_rows = F.count_if(repeats), total(repeats, copies)
+        return F.struct(
+            *(F.lit(value).alias(name) for name, value in vars(test).items()),
+            total(place == -1, copies).alias("model_rows"),
+            failures.alias("failures"),
+            failing_rows.alias("failing_rows"),
+        )
+
+    outcomes = F.array(*(outcome(number, test) for number, test in enumerate(tests)))
+    return per_key.agg(outcomes.alias("outcomes")).select(F.inline("outcomes")).select("*", _status())
+
+
+def run_declared_tests(layers: Layers, tests: Sequence[ModelTest]) -> DataFrame:
+    """Run one or more tests of the caller's choice on the models as built, in one pass per model.
+
+    A not-null test fails once per row with a null. A unique test ignores such rows; it fails once per repeated
+    value, and `failing_rows` counts the rows that hold those values.
+    """
+    per_model = {model: [test for test in dict.fromkeys(tests) if test.model == model.name] for model in MODELS}
+    reports = (_declared_report(layers.read(model), own) for model, own in per_model.items() if own)
+    return reduce(DataFrame.unionByName, reports)

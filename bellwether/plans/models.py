@@ -1,7 +1,7 @@
 """The four models: staging, two intermediate views and the dashboard mart.
 
-The views are SQL, because that is how a catalog stores them; each reads the one before it. The functions
-at the end apply the same SQL to DataFrames, for use without a catalog.
+Models are SQL, because that is how a catalog stores a view; each of the first three reads the one before it.
+The functions at the end apply the same SQL to DataFrames, for use without a catalog.
 """
 
 from collections.abc import Callable
@@ -103,6 +103,18 @@ DASHBOARD_TABLE = Table(
 )
 
 
+def dashboard_sql(rules: Rules) -> str:
+    """`dashboard_rows` as a query over `{changes}`, `{dim}` and `{recession}`, for a dashboard kept as a view."""
+    return f"""
+        SELECT {", ".join(DASHBOARD_TABLE.columns)}
+        FROM (SELECT *, {formulas.trend_direction("mom_change_pct")} AS trend_direction,
+                     {formulas.value_status("current_value", "rolling_12mo_avg", rules)} AS value_status
+              FROM {{changes}})
+        LEFT JOIN {{dim}} USING (series_id)
+        LEFT JOIN (SELECT *, {formulas.quoted(rules.focus_series)} AS series_id FROM {{recession}})
+            USING (series_id, observation_date)"""
+
+
 def dashboard_rows(changes: DataFrame, dim: DataFrame, recession: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rows of `yoy_changes` with their metadata, trend and status, and for the focus series its regime.
 

@@ -1,25 +1,60 @@
 """Entry points that build and test the models over the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
-from bellwether.jobs.load import catch_up
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bellwether.jobs.flags import apply_reviews
+from bellwether.jobs.load import catch_up, load_day
 from bellwether.plans import data_tests
-from bellwether.plans.build import build_models, publish_views, working_layers
-from bellwether.plans.models import CHANGES, DASHBOARD, RECESSION, STAGING, View
+from bellwether.plans.build import Layers, build_models, publish_views, working_layers
+from bellwether.plans.data_tests import ModelTest
+from bellwether.plans.models import CHANGES, DASHBOARD, MODELS, RECESSION, STAGING, Model, View
 from bellwether.plans.refresh import refresh_dashboard
+from bellwether.rules import DEFAULT_RULES
 from bellwether.schemas import FACT_KEY
-from bellwether.session import run_folder
+from bellwether.session import checkpoint, run_folder
+from bellwether.sources.catalog import TABLE, VIEW
 from bellwether.sources.landing import landing_table
 from bellwether.sources.stored import DIM, FACT
-from bellwether.sources.tables import read_table, table_path
+from bellwether.sources.tables import empty_frame, read_table
+
+DECLARED_TESTS = (
+    ModelTest(STAGING.name, "observation_value", "not_null"),
+    ModelTest(STAGING.name, "is_revised", "not_null"),
+    ModelTest(STAGING.name, "series_id,observation_date", "unique"),
+    ModelTest(CHANGES.name, "yoy_change_pct", "not_null"),
+    ModelTest(CHANGES.name, "mom_change_pct", "not_null"),
+    ModelTest(CHANGES.name, "series_id,obs_year,obs_month", "unique"),
+    ModelTest(RECESSION.name, "observation_date", "not_null"),
+    ModelTest(RECESSION.name, "observation_date", "unique"),
+    ModelTest(DASHBOARD.name, "frequency", "not_null"),
+    ModelTest(DASHBOARD.name, "source", "not_null"),
+    ModelTest(DASHBOARD.name, "series_name,observation_date", "unique"),
+)
+
+_MEASURES = ("current_value", "yoy_change_pct", "mom_change_pct", "rolling_12mo_avg", "rolling_3mo_avg")
 
 
 def _published(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
     layers = working_layers(spark, data_dir)
-    publish_views(layers, table_path(data_dir, FACT.name), up_to=view)
+    publish_views(layers, data_dir, up_to=view)
     return layers.read(view)
 
 
+def _built_on_copies(spark: SparkSession, data_dir: str) -> Layers:
+    layers = working_layers(spark, data_dir, FACT, DIM)
+    build_models(layers)
+    return layers
+
+
+def _figures(model: Model) -> list[Column]:
+    value = {STAGING: "observation_value", RECESSION: "unrate"}.get(model, "current_value")
+    last_date = F.max("observation_date").alias("last_date")
+    return [F.count("*").alias("model_rows"), last_date, F.sum(value).alias("value_sum")]
+
+
 def staging_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view: observations that passed quality, with calendar fields."""
     return _published(spark, data_dir, STAGING)
@@ -49,13 +84,64 @@ def model_build_with_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_tests.run_model_tests(layers)
 
 
+def declared_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all models and run a list of unique and not-null tests declared per model and column."""
+    layers = working_layers(spark, data_dir)
+    build_models(layers, data_dir)
+    return data_tests.run_declared_tests(layers, DECLARED_TESTS)
+
+
+def model_views_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build once, then read every model after each day's load: the views follow it and the table waits."""
+    layers, landing = _built_on_copies(spark, data_dir), landing_table(spark, data_dir)
+    schema = "run_date date, model string, series_id string, model_rows long, last_date date, value_sum double"
+    readings = [empty_frame(spark, schema)]
+    for day in landing.days():
+        load_day(layers.warehouse, landing, day)
+        shown = []
+        for model in MODELS:
+            series = F.lit(DEFAULT_RULES.focus_series) if model is RECESSION else "series_id"
+            shown.append(layers.read(model).groupBy(F.lit(day), F.lit(model.name), series).agg(*_figures(model)))
+        readings.append(checkpoint(reduce(DataFrame.union, shown)))
+    return reduce(DataFrame.union, readings)
+
+
+def model_storage_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the changes as a table and the dashboard as a view, and follow all models through a load and a rebuild."""
+    layers, choices = _built_on_copies(spark, data_dir), {CHANGES.name: TABLE, DASHBOARD.name: VIEW}
+    steps = {
+        "default": lambda: None,
+        "overridden": lambda: build_models(layers, stored_as=choices),
+        "loaded": lambda: catch_up(layers.warehouse, landing_table(spark, data_dir)),
+        "rebuilt": lambda: build_models(layers, stored_as=choices),
+    }
+    readings = []
+    for stage, step in steps.items():
+        step()
+        shown = []
+        for model in MODELS:
+            labels = {"stage": stage, "model": model.name, "stored_as": layers.stored_as(model)}
+            named = [F.lit(label).alias(name) for name, label in labels.items()]
+            shown.append(layers.read(model).select(*named, *_figures(model)))
+        readings.append(checkpoint(reduce(DataFrame.union, shown)))
+    return reduce(DataFrame.union, readings)
+
+
 def dashboard_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dashboard, load the landed files, and merge and list only the rows that the load reaches."""
-    layers = working_layers(spark, data_dir, FACT, DIM)
-    build_models(layers)
+    layers = _built_on_copies(spark, data_dir)
     catch_up(layers.warehouse, landing_table(spark, data_dir))
-    measures = ("current_value", "yoy_change_pct", "mom_change_pct", "rolling_12mo_avg", "rolling_3mo_avg")
-    return refresh_dashboard(layers).select(*FACT_KEY, "change_type", *measures)
+    return refresh_dashboard(layers).select(*FACT_KEY, "change_type", *_MEASURES)
+
+
+def dashboard_refresh_after_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the decided quality flags, and list the dashboard rows that leave, return or follow such rows."""
+    layers = _built_on_copies(spark, data_dir)
+    apply_reviews(layers.warehouse, read_table(spark, data_dir, "flag_reviews"))
+    keys = refresh_dashboard(layers).select(*FACT_KEY, "change_type")
+    figures = (F.max(name).alias(name) for name in (*_MEASURES, "sahm_rule_value", "economic_regime"))
+    stored = keys.join(layers.read(DASHBOARD), list(FACT_KEY), "left").groupBy(keys.columns)
+    return stored.agg(F.count("current_value").alias("dashboard_rows"), *figures)
 
 
 def data_test_unique(spark: SparkSession, data_dir: str) -> DataFrame:

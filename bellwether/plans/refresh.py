@@ -1,18 +1,16 @@
 """Bring the stored dashboard up to date with the fact table without rebuilding it."""
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bellwether.operators.metadata import only_series
+from bellwether.functions.metrics import is_passed
 from bellwether.operators.series import along_series, passed_rows
-from bellwether.plans.build import DASHBOARD_BASIS, Layers, publish_warehouse
-from bellwether.plans.models import DASHBOARD_TABLE, dashboard_rows, recession_indicator, yoy_changes
+from bellwether.operators.upsert import first_per_key
+from bellwether.plans.build import DASHBOARD_BASIS, LAST_BUILD, Layers, base_tables
+from bellwether.plans.models import CHANGES, DASHBOARD, DASHBOARD_TABLE, dashboard_rows, recession_indicator
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import FACT_KEY
-from bellwether.session import checkpoint
+from bellwether.session import broadcast_if_small, checkpoint
 from bellwether.sources.stored import BY_DECADE, DIM, FACT
 from bellwether.sources.warehouse import Table
 
@@ -31,68 +29,86 @@ class RebuildNeededError(RuntimeError):
     """The stored dashboard cannot be brought up to date row by row."""
 
 
-def _old_and_new(dashboard: DataFrame, fact: DataFrame) -> DataFrame:
-    """Per key, the value that the dashboard shows and the one it should show; null where there is none."""
-    old = dashboard.select(*FACT_KEY, F.col("current_value").alias("old_value"))
-    new = passed_rows(fact).withColumnRenamed("value", "new_value")
-    both = old.unionByName(new, allowMissingColumns=True)
-    return both.groupBy(*FACT_KEY).agg(F.max("old_value").alias("old_value"), F.max("new_value").alias("new_value"))
+def changed_keys(patches: DataFrame) -> DataFrame:
+    """The keys to which fact `patches` gave another passed value, or none, with the `old_value` they had before."""
+    return (
+        patches.groupBy(*FACT_KEY)
+        .agg(
+            F.min_by("passed_before", "patch").alias("old_value"),
+            F.max_by(F.when(is_passed(), F.col("value")), "patch").alias("new_value"),
+        )
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .drop("new_value")
+    )
 
 
-def changed_series(dashboard: DataFrame, fact: DataFrame) -> DataFrame:
-    """The series with a passed row that was added, removed or given another value."""
-    differs = ~F.col("new_value").eqNullSafe(F.col("old_value"))
-    return _old_and_new(dashboard, fact).where(differs).select("series_id").distinct()
+def _surroundings(fact: DataFrame, changes: DataFrame, rows: int) -> DataFrame:
+    """The changed keys and the `rows` passed rows before and after each, with their `old_value` and `value`."""
+    starts = changes.groupBy("series_id").agg(F.min("observation_date").alias("first_change"))
+    histories = passed_rows(fact).join(broadcast_if_small(starts), "series_id")
+    is_earlier = F.col("observation_date") < F.col("first_change")
+    # Most changes lie at a series' end, and this cuts the history before them ahead of the shuffle.
+    earlier = first_per_key(histories.where(is_earlier), ["series_id"], [F.desc("observation_date")], rows)
+    is_changed = F.count("is_changed") > 0
+    return (
+        earlier.unionByName(histories.where(~is_earlier), allowMissingColumns=True)
+        .unionByName(changes.withColumn("is_changed", F.lit(True)), allowMissingColumns=True)
+        .repartition("series_id")
+        .groupBy(*FACT_KEY)
+        .agg(
+            is_changed.alias("is_changed"),
+            F.when(is_changed, F.max("old_value")).otherwise(F.max("value")).alias("old_value"),
+            F.max("value").alias("value"),
+        )
+        .withColumn("is_near", F.max("is_changed").over(along_series().rowsBetween(-rows, rows)))
+        .where("is_near")
+    )
 
 
-def affected_keys(dashboard: DataFrame, fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The keys whose dashboard rows are out of date, each with its `change_type`.
+def affected_rows(fact: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The keys whose dashboard rows `changes` put out of date, each with its `change_type` and new figures.
 
-    A dashboard row depends on its own value and the year of values before it, and on nothing else.
+    A dashboard row depends on its own value and the year of values before it, and on nothing else. So a row that
+    is here only as another's context has the same trail of values on both sides, however short that is.
     """
-
-    def earlier(name: str, rows: int) -> Column:
-        return F.expr(f"lag({name}, {rows}) IGNORE NULLS").over(along_series())
-
-    old, new = F.col("old_value"), F.col("new_value")
-    year = range(1, rules.year_rows + 1)
-    is_current = reduce(
-        and_, (earlier("old_value", rows).eqNullSafe(earlier("new_value", rows)) for rows in year), old == new
+    near = checkpoint(_surroundings(fact, changes, rules.year_rows))
+    sides = near.select(*FACT_KEY, F.posexplode(F.array("old_value", "value")).alias("is_new", "observation_value"))
+    sides = sides.where(F.isnotnull("observation_value")).repartition("series_id")
+    year = Window.partitionBy("series_id", "is_new").orderBy("observation_date").rowsBetween(-rules.year_rows, 0)
+    old, new = (F.max(F.when(F.col("is_new") == side, F.col("trail"))) for side in (0, 1))
+    change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(old != new, "update")
+    return (
+        sides.withColumn("trail", F.collect_list("observation_value").over(year))
+        .groupBy(*FACT_KEY)
+        .agg(change_type.alias("change_type"))
+        .where(F.isnotnull("change_type"))
+        .join(CHANGES.over(sides.where("is_new = 1"), rules), list(FACT_KEY), "left")
     )
-    change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(~is_current, "update")
-    keys = _old_and_new(dashboard, fact).select(*FACT_KEY, change_type.alias("change_type"))
-    return keys.where(F.col("change_type").isNotNull())
 
 
 def refresh_dashboard(layers: Layers) -> DataFrame:
-    """Merge the rows that the changes since the last build or refresh reach, and return those rows.
+    """Patch the rows that the changes since the last build or refresh reach, and return those rows.
 
-    Only the fact partitions that were rewritten are compared, only the series that changed are
-    recomputed, and only the dashboard partitions that hold affected rows are rewritten.
+    The fact table's patches say which keys changed, so the stored dashboard is not even read. Until the next
+    build, the catalog shows it as a view of its table and patches. No other model is touched.
     """
     transaction = layers.warehouse.begin()
     now, basis = transaction.base, transaction.base.progress.get(DASHBOARD_BASIS)
     if basis is None:
-        raise RebuildNeededError("the dashboard has not been built from this warehouse's tables; build it first")
-    then, rules = layers.warehouse.snapshot(basis["version"]), Rules(**basis["rules"])
-    if now.partitions_changed_since(then, DIM):
-        raise RebuildNeededError("the series metadata has changed since the dashboard was built; build it again")
-
-    rewritten = now.partitions_changed_since(then, FACT)
-    series = checkpoint(changed_series(now.read(DASHBOARD_TABLE, rewritten), now.read(FACT, rewritten)))
-    histories = only_series(now.read(FACT), series)
-    keys = affected_keys(only_series(now.read(DASHBOARD_TABLE), series), histories, rules)
-    transaction.replace(LAST_REFRESH, keys.join(yoy_changes(histories, rules), list(FACT_KEY), "left"))
-
-    affected = transaction.staged.read(LAST_REFRESH)
-    present = affected.where(F.col("change_type") != "delete")
-    fresh = dashboard_rows(present, now.read(DIM), recession_indicator(now.read(FACT), rules), rules)
-    transaction.rewrite(
-        DASHBOARD_TABLE,
-        transaction.staged.partitions(LAST_REFRESH),
-        lambda stored: stored.join(affected, list(FACT_KEY), "left_anti").unionByName(fresh),
-    )
+        raise RebuildNeededError("the dashboard has not been built as a table from this warehouse; build it first")
+    if basis.get("tables") != base_tables(now):
+        raise RebuildNeededError("the fact table or the metadata was rewritten since the last build; build again")
+
+    rules, fact = Rules(**now.progress[LAST_BUILD]["rules"]), now.read(FACT)
+    changes = changed_keys(now.read_base(FACT.patches).where(F.col("patch") > basis["version"]))
+    transaction.replace(LAST_REFRESH, affected_rows(fact, changes, rules))
+
+    affected, is_deleted = transaction.staged.read(LAST_REFRESH), F.col("change_type") == "delete"
+    fresh = dashboard_rows(affected.where(~is_deleted), now.read(DIM), recession_indicator(fact, rules), rules)
+    patch = fresh.unionByName(affected.where(is_deleted).select(*FACT_KEY), allowMissingColumns=True)
+    transaction.patch(DASHBOARD_TABLE, patch.withColumn("is_deleted", F.isnull("current_value")))
     transaction.progress[DASHBOARD_BASIS] = basis | {"version": now.version}
     transaction.commit()
-    publish_warehouse(layers)
+    layers.create_databases()
+    transaction.staged.publish(DASHBOARD_TABLE, layers.name_of(DASHBOARD))
     return affected

@@ -25,4 +25,7 @@ INPUT_SCHEMAS = {
         "failed_records int, quality_score double, status string"
     ),
     "downturn_labels": "series_id string, start_date date, end_date date",
+    "flag_reviews": (
+        "review_id bigint, series_id string, observation_date date, quality_flag string, reviewed_ts timestamp"
+    ),
 }

@@ -4,6 +4,7 @@ Both forms give the same frames (`object_key`, `body`), so loads and audits run
 is the faster one for replaying history: it avoids listing and opening millions of small files.
 """
 
+import json
 import posixpath
 import re
 import uuid
@@ -23,7 +24,12 @@ from bellwether.sources.tables import KEEP_OLD_FILES, empty_frame, read_table
 
 FILE_SCHEMA = "object_key string, body string"
 
-_WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# What tells a file from an earlier one under the same key, without opening either.
+FILE_VERSION = ("object_key", "landed_ts", "file_size")
+_VERSIONED_SCHEMA = "object_key string, landed_ts timestamp, file_size long, body string"
+
+# One small record per `put`, of the days that got files. Spark's readers pass over this folder's name.
+_ARRIVALS = "_arrivals"
 
 # What a key may hold but a path may not: hidden or relative names, empty names and reserved characters.
 _UNSAFE_IN_PATH = re.compile(r"[%:\\\x00-\x1f]|(?:^|(?<=/))[._/]|[/_]\Z")
@@ -69,7 +75,7 @@ def _put_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
                 stream.write(body)
             if renames:
                 store.move(draft, target)
-        yield pa.record_batch({"files": [batch.num_rows]})
+        yield batch.select(["object_key"])
 
 
 def _list_empty_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,9 +83,10 @@ def _list_empty_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for batch in batches:
         for folder in batch["folder"].to_pylist():
             entries = store.get_file_info(arrow_fs.FileSelector(f"{root}/{folder}", recursive=True))
-            empty = (entry.path.removeprefix(f"{root}/") for entry in entries if entry.is_file and entry.size == 0)
-            visible = [name for name in empty if not _HIDDEN.search(name)]
-            yield pa.record_batch({"name": pa.array(visible, pa.string())})
+            empty = (entry for entry in entries if entry.is_file and entry.size == 0)
+            stamps = {entry.path.removeprefix(f"{root}/"): entry.mtime_ns // 1000 for entry in empty}
+            visible = [{"name": name, "micros": micros} for name, micros in stamps.items() if not _HIDDEN.search(name)]
+            yield pa.RecordBatch.from_pylist(visible, pa.schema({"name": pa.string(), "micros": pa.int64()}))
 
 
 class LandingFolder:
@@ -96,8 +103,16 @@ class LandingFolder:
         The executors write the files themselves, since Spark's writers cannot be told a file's name.
         """
         shares = spread(files.select("object_key", "body"), "object_key")
-        written = shares.mapInArrow(partial(_put_files, self.root.uri), "files long")
-        return written.agg(F.sum("files")).first()[0] or 0
+        written = shares.mapInArrow(partial(_put_files, self.root.uri), "object_key string")
+        per_day = dict(written.groupBy(keys.folder_date(F.col("object_key"))).count().collect())
+        self.announce([day for day in per_day if day])
+        return sum(per_day.values())
+
+    def announce(self, days: Sequence[date]) -> None:
+        """Tell the landing stream that these days have new or replaced files. `put` does so by itself."""
+        if days:
+            records = "\n".join(json.dumps({"day": day.isoformat()}) for day in days)
+            self.root.publish_text(f"{_ARRIVALS}/{uuid.uuid4().hex}.json", records)
 
     def days(self) -> list[date]:
         """The days that have a folder, oldest first."""
@@ -111,24 +126,31 @@ class LandingFolder:
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The files of the given days, or all files. Other days' folders are not even listed."""
+        return self.read_versions(days).select("object_key", "body")
+
+    def read_versions(self, days: Sequence[date] | None = None) -> DataFrame:
+        """`read` with the columns of `FILE_VERSION`. A filter on `landed_ts` spares opening the other files."""
         folders = self._folders(days)
         if not folders:
-            return empty_frame(self.spark, FILE_SCHEMA)
+            return empty_frame(self.spark, _VERSIONED_SCHEMA)
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         files = reader.load([self.root / folder for folder in folders])
-        return self._keyed(files).unionByName(self.empty_files(days))
+        return self._keyed(files).unionByName(self._empty_files(folders))
 
-    def stream(self, files_per_batch: int) -> DataFrame:
-        """Every non-empty file once, when its key first appears."""
-        reader = self.spark.readStream.format("binaryFile").schema(_WHOLE_FILE_SCHEMA)
-        reader = reader.options(recursiveFileLookup="true", maxFilesPerTrigger=files_per_batch, **KEEP_OLD_FILES)
-        return self._keyed(reader.load(self.root.path))
+    def arrivals(self, puts_per_batch: int) -> DataFrame:
+        """A stream with a row for each `day` of each `put` or `announce`."""
+        reader = self.spark.readStream.schema("day string").options(maxFilesPerTrigger=puts_per_batch, **KEEP_OLD_FILES)
+        return reader.json(self.root / f"{_ARRIVALS}/*.json").select(F.col("day").cast("date"))
 
-    def empty_files(self, days: Sequence[date] | None = None) -> DataFrame:
+    def _empty_files(self, folders: list[str]) -> DataFrame:
         """Files of length zero. Spark's readers pass over them, but they have to be reported as broken."""
-        folders = self.spark.createDataFrame(pa.table({"folder": pa.array(self._folders(days), pa.string())}))
-        found = folders.mapInArrow(partial(_list_empty_files, self.root.uri), "name string")
-        return found.select(_object_key(F.col("name")), F.lit("").alias("body"))
+        listed = self.spark.createDataFrame(pa.table({"folder": folders}))
+        return listed.mapInArrow(partial(_list_empty_files, self.root.uri), "name string, micros long").select(
+            _object_key(F.col("name")),
+            F.timestamp_micros("micros").alias("landed_ts"),
+            F.lit(0).alias("file_size"),
+            F.lit("").alias("body"),
+        )
 
     def _folders(self, days: Sequence[date] | None) -> list[str]:
         folders = [""] if days is None else sorted({keys.day_prefix(day) for day in days})
@@ -137,14 +159,17 @@ class LandingFolder:
     def _keyed(self, files: DataFrame) -> DataFrame:
         plain_path = F.regexp_replace("path", r"\A[\w+.-]+:(//[^/]*)?", "")
         name = F.substr(plain_path, F.lit(len(self.root.plain_path.rstrip("/")) + 2))
-        return files.select(_object_key(name), F.col("content").cast("string").alias("body"))
+        version = (F.col("modificationTime").alias("landed_ts"), F.col("length").alias("file_size"))
+        return files.select(_object_key(name), *version, F.col("content").cast("string").alias("body"))
 
 
 class LandingTable:
-    """Landed files kept as rows of a table."""
+    """Landed files kept as rows of a table: `object_key`, `body` and, if files are ever replaced, `landed_ts`."""
 
     def __init__(self, files: DataFrame):
-        self.files = files.select("object_key", "body")
+        landed = F.col("landed_ts") if "landed_ts" in files.columns else F.timestamp_seconds(F.lit(0))
+        size = F.octet_length("body").cast("long")
+        self.files = files.select("object_key", landed.alias("landed_ts"), size.alias("file_size"), "body")
 
     def days(self) -> list[date]:
         """The days that have a folder, oldest first."""
@@ -153,10 +178,14 @@ class LandingTable:
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The files of the given days, or all files. The range of their keys is pushed down to the scan."""
+        return self.read_versions(days).select("object_key", "body")
+
+    def read_versions(self, days: Sequence[date] | None = None) -> DataFrame:
+        """`read` with the columns of `FILE_VERSION`."""
         if days is None:
             return self.files
         if not days:
-            return empty_frame(self.files.sparkSession, FILE_SCHEMA)
+            return empty_frame(self.files.sparkSession, _VERSIONED_SCHEMA)
         key = F.col("object_key")
         prefixes = sorted(keys.day_prefix(day) for day in days)
         in_range = key.between(prefixes[0], prefixes[-1]) | key.startswith(prefixes[-1])

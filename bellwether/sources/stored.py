@@ -3,29 +3,61 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bellwether.functions.metrics import is_passed
 from bellwether.schemas import FACT_KEY, INPUT_SCHEMAS
 from bellwether.session import concurrently, run_folder
-from bellwether.sources.landing import LandingFolder, restore_landing
+from bellwether.sources.landing import FILE_VERSION, LandingFolder, restore_landing
 from bellwether.sources.tables import empty_frame, read_table, table_size
 from bellwether.sources.warehouse import Table, Warehouse, buckets_for
 
-# Deliveries cover recent years, so a load leaves the earlier decades alone. Few series reach back beyond
-# 2000, so those years share the first partition.
+# Deliveries mostly cover recent years. Few series reach back beyond 2000, so those years share the first partition.
 BY_DECADE = "greatest(year(observation_date) div 10 * 10, 2000)"
 
-# `source_key` is the landed file that last wrote the row; it is null for rows from anywhere else.
-FACT = Table("fact_observations", f"{INPUT_SCHEMAS['fact_observations']}, source_key string", FACT_KEY, BY_DECADE)
+# `source_key` is the landed file that last wrote the row; it is null for rows from anywhere else. A patch notes
+# whether its key was stored before, and the value that the models saw there.
+FACT = Table(
+    "fact_observations",
+    f"{INPUT_SCHEMAS['fact_observations']}, source_key string",
+    FACT_KEY,
+    BY_DECADE,
+    patch_notes=("was_stored boolean", "passed_before double"),
+)
 DIM = Table("dim_series", INPUT_SCHEMAS["dim_series"], ("series_id",), bucketed=False)
 QUALITY_LOG = Table(
     "quality_run_log", INPUT_SCHEMAS["quality_run_log"], ("run_date", "series_id"), "year(run_date)", bucketed=False
 )
 BROKEN_FILES = Table("broken_files", "run_date date, object_key string", ("object_key",), bucketed=False)
+# Every version of a file that a load has seen, broken ones too.
+LOADED_FILES = Table(
+    "loaded_files",
+    "run_date date, object_key string, landed_ts timestamp, file_size long",
+    FILE_VERSION,
+    "run_date",
+    bucketed=False,
+)
+FILE_EFFECTS = Table(
+    "file_effects",
+    "commit long, object_key string, series_id string, captured_ts timestamp, loaded_records long, "
+    "skipped_records long, new_records long, revised_records long",
+    ("object_key", "commit"),
+    bucketed=False,
+)
+
+
+def by_utc_day(instant: str) -> str:
+    """The period of a table that is split by the day of a timestamp column."""
+    return f"date_from_unix_date(int(unix_seconds({instant}) div 86400))"
 
 
 def by_utc_month(instant: str) -> str:
-    """The period of a table that is split by the month of a timestamp column."""
-    return f"trunc(date_from_unix_date(int(unix_seconds({instant}) div 86400)), 'month')"
+    return f"trunc({by_utc_day(instant)}, 'month')"
+
+
+def with_patch_notes(fact: DataFrame) -> DataFrame:
+    """Stored fact rows with the notes that a patch which replaces them must carry."""
+    return fact.withColumns({"was_stored": F.lit(True), "passed_before": F.when(is_passed(), F.col("value"))})
 
 
 def import_tables(warehouse: Warehouse, sources: dict[Table, DataFrame]) -> None:

@@ -1,9 +1,11 @@
 """Safe updates of plain Parquet tables: write new folders, then switch a pointer.
 
-Parquet has no MERGE and no atomic overwrite. So a job writes the partitions it changes to new folders,
-with Spark's own writer, and then publishes one small numbered file that names the current folders of every
-table, along with the job's progress. Readers follow the newest such file. A job that dies leaves only
-folders that nobody reads, and nothing is ever overwritten or deleted.
+Parquet has no MERGE and no atomic overwrite. So a job writes what it changes to new folders, with Spark's own
+writer, and then publishes one small numbered file that names the current folders of every table, along with
+the job's progress. Readers follow the newest such file. A job that dies leaves only folders that nobody reads.
+One job writes at a time; a second one fails at its commit.
+
+A few changed rows of a large table are appended to a side table of patches, which readers lay over it.
 """
 
 import dataclasses
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bellwether.session import gathered_for_writing, shuffle_partitions
+from bellwether.sources import catalog
 from bellwether.sources.files import Folder
 from bellwether.sources.tables import empty_frame
 
@@ -29,16 +32,20 @@ MAX_BUCKETS = 1024
 # A table's partitions, each with the ids of the writes that hold its rows.
 Partitions = dict[str, list[str]]
 
+# The progress entry of the catalog names that each commit keeps current, with the table that each shows.
+FOLLOWERS = "followers"
+
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job changed a table after this one read it. Nothing was committed; run the job again."""
+    """Another job committed after this one began. Nothing was committed; run the job again."""
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table, split by `period` (a SQL expression) and, if `bucketed`, by a hash of `series_id`.
 
-    Both must follow from `key`, so that all versions of a row fall into one partition.
+    Both must follow from `key`, so that all versions of a row fall into one partition. `patch_notes` declares
+    further columns in which a patch says something about the row that it replaces.
     """
 
     name: str
@@ -46,14 +53,32 @@ class Table:
     key: tuple[str, ...]
     period: str = "'all'"
     bucketed: bool = True
+    patch_notes: tuple[str, ...] = ()
 
     @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    @cached_property
+    def patches(self) -> "Table":
+        """The side table of newer rows. `patch` is the number of the commit that wrote each."""
+        schema = ", ".join([self.schema, "patch long", "is_deleted boolean", *self.patch_notes])
+        return Table(f"{self.name}_patches", schema, self.key, self.period, self.bucketed)
+
+    @property
+    def patched_sql(self) -> str:
+        """The current rows, from `{base}` and `{patches}`: a key's last patch replaces all its earlier rows."""
+        columns, key = ", ".join(self.columns), ", ".join(self.key)
+        return f"""
+            SELECT {columns} FROM {{base}} ANTI JOIN {{patches}} USING ({key})
+            UNION ALL
+            SELECT {columns}
+            FROM (SELECT *, rank() OVER (PARTITION BY {key} ORDER BY patch DESC) AS age FROM {{patches}})
+            WHERE age = 1 AND NOT is_deleted"""
+
 
 def buckets_for(size_in_bytes: int) -> int:
-    """A power of two of buckets at which a stray old observation makes a load rewrite little of a table."""
+    """A power of two of buckets that keeps a job on a few series from reading much of a table."""
     buckets = 1
     while buckets < MAX_BUCKETS and buckets * BYTES_PER_BUCKET < size_in_bytes:
         buckets *= 2
@@ -84,28 +109,45 @@ class Snapshot:
     progress: dict[str, Any]
 
     def has(self, table: Table) -> bool:
-        return table.name in self.tables
+        return table.name in self.tables or table.patches.name in self.tables
 
     def partitions(self, table: Table) -> Partitions:
         return self.tables.get(table.name, {})
 
     def read(self, table: Table, only: Iterable[str] | None = None) -> DataFrame:
         """The table, or `only` some of its partitions. A table that was never written is empty."""
-        stored = self.partitions(table)
-        wanted = stored if only is None else {name: stored[name] for name in only if name in stored}
-        if not wanted:
+        base = self.read_base(table, only)
+        if not self._paths(table.patches, only):
+            return base
+        return self.spark.sql(table.patched_sql, base=base, patches=self.read_base(table.patches, only))
+
+    def read_base(self, table: Table, only: Iterable[str] | None = None) -> DataFrame:
+        """The table without its patches."""
+        if not (paths := self._paths(table, only)):
             return empty_frame(self.spark, table.schema)
-        paths = [self.root / f"{table.name}/{folder}" for folder in _folders(wanted)]
         return self.spark.read.schema(table.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
-    def location(self, table: Table) -> str:
-        """The table as one path, for a catalog entry: a plain folder if one write made it all, else a pattern."""
-        folders = [f"{table.name}/{folder}" for folder in _folders(self.partitions(table))]
-        if not folders:
-            return self.root / f"{table.name}/empty"
-        write = posixpath.dirname(folders[0])
-        is_one_write = set(self.root.subfolders(f"{write}/part=*")) == set(folders)
-        return self.root / (write if is_one_write else "{" + ",".join(folders) + "}")
+    def _paths(self, table: Table, only: Iterable[str] | None) -> list[str]:
+        stored = self.partitions(table)
+        wanted = stored if only is None else {name: stored[name] for name in only if name in stored}
+        return [self.root / f"{table.name}/{folder}" for folder in _folders(wanted)]
+
+    def _location(self, table: Table) -> str:
+        writes = sorted({write for writes in self.partitions(table).values() for write in writes}) or ["empty"]
+        return self.root / f"{table.name}/" + (writes[0] if len(writes) == 1 else "{" + ",".join(writes) + "}")
+
+    def publish(self, table: Table, name: str) -> None:
+        """Show a table under the quoted catalog `name`: as it is, or as a view if it has patches.
+
+        An entry names whole writes, so it is not for tables whose partitions are rewritten one by one.
+        """
+        if not self.partitions(table.patches):
+            catalog.publish_table(self.spark, name, table.schema, self._location(table))
+            return
+        names = {role: f"{name[:-1]}_{role}`" for role in ("base", "patches")}
+        for part, part_name in zip((table, table.patches), names.values()):
+            catalog.publish_table(self.spark, part_name, part.schema, self._location(part))
+        catalog.publish_view(self.spark, name, table.patched_sql.format(**names))
 
     def partition_of(self, table: Table) -> Column:
         """The name of a row's partition. Buckets use the hash that Spark shuffles by."""
@@ -129,10 +171,6 @@ class Snapshot:
         """The part of the table that may hold the keys of `rows`."""
         return self.read(table, self.partitions_near(table, rows))
 
-    def partitions_changed_since(self, earlier: "Snapshot", table: Table) -> list[str]:
-        then, now = earlier.partitions(table), self.partitions(table)
-        return [name for name in then | now if then.get(name) != now.get(name)]
-
 
 class Warehouse:
     """The tables under one root folder. The first commit fixes `series_buckets` for good."""
@@ -142,10 +180,10 @@ class Warehouse:
         self.root = Folder(spark, root)
         self._series_buckets = series_buckets
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The newest state, or the state after an earlier commit; version 0 is the empty warehouse."""
-        name = self.root.last("_commits/[0-9]*.json") if version is None else _commit_name(version)
-        if name is None or version == 0:
+    def snapshot(self) -> Snapshot:
+        """The newest state; version 0 is the empty warehouse."""
+        name = self.root.last("_commits/[0-9]*.json")
+        if name is None:
             return Snapshot(self.spark, self.root, 0, self._series_buckets, {}, {})
         return Snapshot(self.spark, self.root, **json.loads(self.root.read_text(name)))
 
@@ -166,18 +204,10 @@ class Warehouse:
         transaction.commit()
 
     def compact(self, table: Table) -> None:
-        """Rewrite the partitions that appends have scattered over several folders."""
+        """Fold a table's patches into it, and gather what appends have scattered. This rewrites it whole."""
         transaction = self.begin()
-        scattered = [name for name, writes in transaction.base.partitions(table).items() if len(writes) > 1]
-        if scattered:
-            transaction.rewrite(table, scattered, lambda stored: stored)
-            transaction.commit()
-
-    def unused_folders(self) -> list[str]:
-        """Folders that the newest commit doesn't name: earlier versions, and failed or running writes."""
-        tables = self.snapshot().tables
-        used = {f"{name}/{folder}" for name, partitions in tables.items() for folder in _folders(partitions)}
-        return [self.root / folder for folder in self.root.subfolders("*/*/part=*") if folder not in used]
+        transaction.replace(table, transaction.base.read(table))
+        transaction.commit()
 
 
 class Transaction:
@@ -188,10 +218,10 @@ class Transaction:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
         self.base = warehouse.snapshot()
         self.progress: dict[str, Any] = {}
         self._changed: dict[str, Partitions] = {}
+        self._tables: dict[str, Table] = {}
 
     @property
     def staged(self) -> Snapshot:
@@ -199,6 +229,15 @@ class Transaction:
 
     def replace(self, table: Table, rows: DataFrame, shuffled: bool = False) -> None:
         self._stage(table, {}, rows, shuffled)
+        if self.staged.partitions(table.patches):
+            self._changed[table.patches.name] = {}
+
+    def patch(self, table: Table, rows: DataFrame, shuffled: bool = False) -> None:
+        """Let `rows` replace the stored rows of their keys, writing nothing else. One with `is_deleted` removes them."""
+        is_deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False)
+        stamps = {"patch": F.lit(self.base.version + 1).cast("long"), "is_deleted": is_deleted}
+        self.append(table.patches, rows.withColumns(stamps), shuffled)
+        self._tables[table.name] = table
 
     def append(self, table: Table, rows: DataFrame, shuffled: bool = False) -> None:
         self._stage(table, self.staged.partitions(table), rows, shuffled)
@@ -234,24 +273,15 @@ class Transaction:
         writer.partitionBy("part").parquet(base.root / folder)
         written = [name.rpartition("=")[2] for name in base.root.subfolders(f"{folder}/part=*")]
         self._changed[table.name] = kept | {name: [*kept.get(name, []), write] for name in written}
+        self._tables[table.name] = table
 
     def commit(self) -> None:
-        """Publish the staged tables and `progress`. Jobs that write different tables don't block each other."""
-        latest = self.base
-        while not self._publish_after(latest):
-            tried, latest = latest, self._warehouse.snapshot()
-            if latest.version == tried.version:
-                raise OSError(f"cannot publish a commit under {latest.root.path}")
-            clashes = [name for name in self._changed if latest.tables.get(name) != self.base.tables.get(name)]
-            if clashes or latest.series_buckets != self.base.series_buckets:
-                raise ConcurrentWriteError(f"changed by another job: {', '.join(clashes) or 'the layout'}")
-
-    def _publish_after(self, latest: Snapshot) -> bool:
-        """Write the commit that follows `latest`. False if another job got there first."""
-        commit = {
-            "version": latest.version + 1,
-            "series_buckets": latest.series_buckets,
-            "tables": latest.tables | self._changed,
-            "progress": latest.progress | self.progress,
-        }
-        return latest.root.publish_text(_commit_name(commit["version"]), json.dumps(commit))
+        """Publish the staged tables and `progress`, and move the catalog entries that follow those tables."""
+        now, progress = self.staged, self.base.progress | self.progress
+        version = now.version + 1
+        state = {"version": version, "series_buckets": now.series_buckets, "tables": now.tables, "progress": progress}
+        if not now.root.publish_text(_commit_name(version), json.dumps(state)):
+            raise ConcurrentWriteError(f"another job has committed to {now.root.path} meanwhile")
+        for name, table in progress.get(FOLLOWERS, {}).items():
+            if table in self._tables and now.spark.catalog.tableExists(name):
+                now.publish(self._tables[table], name)

@@ -15,8 +15,8 @@ from bellwether.operators.series import passed_rows
 from bellwether.operators.upsert import first_per_key
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import CAPTURE_KEY, FACT_KEY
-from bellwether.session import cached
-from bellwether.sources.stored import BY_DECADE, by_utc_month
+from bellwether.session import cached, checkpoint
+from bellwether.sources.stored import BY_DECADE, by_utc_day
 from bellwether.sources.warehouse import Table, Transaction, Warehouse
 from bellwether.streaming.runner import StreamJob
 
@@ -24,7 +24,7 @@ CLEAN_FEED = Table(
     "clean_feed",
     "series_id string, captured_ts timestamp, obs_index int, observation_date date, value double, landed_ts timestamp",
     (*CAPTURE_KEY, "obs_index"),
-    by_utc_month("captured_ts"),
+    by_utc_day("captured_ts"),
     bucketed=False,
 )
 ALERTS = Table(
@@ -52,7 +52,7 @@ SIGNALS = Table(
 def clean_feed(feed: DataFrame) -> StreamJob:
     """Append each usable observation once, however often and however late its copies arrive.
 
-    The output table itself is the memory of what was seen; a batch reads only its own capture months.
+    The output table itself is the memory of what was seen; a batch reads only its own capture days.
     """
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
@@ -118,7 +118,10 @@ def recession_signals(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> StreamJo
 
 
 def revision_alerts(feed: DataFrame, fact: DataFrame, tolerance: float = 0.01) -> StreamJob:
-    """One alert per observation and value that a later capture moves by more than `tolerance` of the stored."""
+    """One alert per observation and value that a later capture moves by more than `tolerance` of the stored.
+
+    A batch shrinks to its distinct values first, and meets only the stored rows within its own range of dates.
+    """
     stored = fact.select(*FACT_KEY, F.col("value").alias("stored_value"), F.col("captured_ts").alias("stored_ts"))
     moved = F.abs(F.col("new_value") - F.col("stored_value")) > tolerance * F.abs("stored_value")
 
@@ -126,9 +129,16 @@ def revision_alerts(feed: DataFrame, fact: DataFrame, tolerance: float = 0.01) -
         return alerts.groupBy(*ALERTS.key, "stored_value").agg(F.min("first_captured_ts").alias("first_captured_ts"))
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        # Joining here rather than in the stream lets adaptive execution split a flooded key.
-        alerts = batch.join(stored, list(FACT_KEY)).where(moved & (F.col("captured_ts") > F.col("stored_ts")))
-        with cached(earliest(alerts.withColumnRenamed("captured_ts", "first_captured_ts"))) as raised:
-            transaction.merge(ALERTS, raised, lambda known, new: earliest(known.unionByName(new)))
+        first, stored_ts, day = F.col("first_captured_ts"), F.col("stored_ts"), F.col("observation_date")
+        span = (F.min("captured_ts").alias("first_captured_ts"), F.max("captured_ts").alias("last_captured_ts"))
+        with cached(batch.groupBy(*ALERTS.key).agg(*span)) as values:
+            nearby = stored.where(day.between(*values.select(F.min(day), F.max(day)).first()))
+            raised = checkpoint(values.join(nearby, list(FACT_KEY)).where(moved & (F.col("last_captured_ts") > stored_ts)))
+        # Only a value that was also captured before the stored one needs a second look at the batch.
+        unsettled = raised.where(first <= stored_ts).drop("first_captured_ts")
+        captures = batch.withColumnRenamed("captured_ts", "first_captured_ts").join(unsettled, list(ALERTS.key))
+        alerts = (raised if unsettled.isEmpty() else raised.unionByName(captures)).where(first > stored_ts)
+        near = transaction.base.partitions_near(ALERTS, raised)
+        transaction.rewrite(ALERTS, near, lambda known: earliest(known.union(alerts.select(known.columns))))
 
     return StreamJob(ALERTS, usable(feed).select(*FACT_KEY, F.col("value").alias("new_value"), "captured_ts"), apply)

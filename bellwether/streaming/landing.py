@@ -2,24 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from bellwether.jobs.load import deliveries, stage_deliveries
+from bellwether.jobs.load import pending_files, stage_files
 from bellwether.operators.upsert import upsert_newest
 from bellwether.sources.landing import LandingFolder
-from bellwether.sources.stored import BROKEN_FILES, FACT
+from bellwether.sources.stored import FACT
 from bellwether.sources.warehouse import Transaction
 from bellwether.streaming.runner import StreamJob
 
 
-def landing_load(landing: LandingFolder, files_per_batch: int = 100_000) -> StreamJob:
+def landing_load(landing: LandingFolder, puts_per_batch: int = 1000) -> StreamJob:
     """Upsert the fact table, log each payload's quality once, and report broken files.
 
     Unlike in the daily load, the newest capture wins, so the order in which files arrive doesn't matter.
-    A stream reads each key once: a payload that is later replaced under the same key needs a daily load.
+    A stream of the files themselves would miss one that is replaced under its key. So this one follows the
+    landing area's arrival records, lists only the days that they name, and loads what no load has seen there.
     """
 
-    def apply(transaction: Transaction, files: DataFrame) -> None:
-        empty = landing.empty_files(landing.days())
-        unreported = empty.join(transaction.base.read(BROKEN_FILES), "object_key", "left_anti")
-        stage_deliveries(transaction, deliveries(files.unionByName(unreported)), upsert_newest)
+    def apply(transaction: Transaction, arrivals: DataFrame) -> None:
+        days = [day for (day,) in arrivals.distinct().collect()]
+        if (files := pending_files(transaction.base, landing, days)) is not None:
+            stage_files(transaction, files, upsert_newest)
 
-    return StreamJob(FACT, landing.stream(files_per_batch), apply)
+    return StreamJob(FACT, landing.arrivals(puts_per_batch), apply)

@@ -11,7 +11,6 @@ from bellwether.jobs.load import quality_scores
 from bellwether.operators.metadata import with_source
 from bellwether.operators.observations import validated
 from bellwether.operators.series import along_series, up_to_here
-from bellwether.operators.upsert import replace_by_key
 from bellwether.schemas import CAPTURE_KEY
 from bellwether.session import cached, concurrently
 from bellwether.sources.stored import by_utc_month
@@ -49,18 +48,25 @@ def _micros(span: timedelta) -> int:
 
 
 def quality_windows(feed: DataFrame) -> StreamJob:
-    """The daily load's score and pass bar, per series and capture day, as a running aggregation."""
-    counts = (
-        validated(feed)
-        .groupBy("series_id", utc_day("captured_ts").alias("captured_date"))
-        .agg(F.count("*").alias("total_records"), F.count_if("is_usable").alias("passed_records"))
-    )
+    """The daily load's score and pass bar, per series and capture day. Each batch adds its counts to the table."""
+
+    def added_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*QUALITY.key).agg(*(F.sum(name).alias(name) for name in ("total_records", "passed_records")))
+
+    def combine(stored: DataFrame, counts: DataFrame) -> DataFrame:
+        return quality_scores(added_up(stored.select(counts.columns).union(counts)))
 
-    def apply(transaction: Transaction, updated: DataFrame) -> None:
-        with cached(updated):
-            transaction.merge(QUALITY, updated, lambda stored, new: replace_by_key(stored, new, QUALITY.key))
+    def apply(transaction: Transaction, batch: DataFrame) -> None:
+        with cached(added_up(batch)) as counts:
+            transaction.merge(QUALITY, counts, combine)
 
-    return StreamJob(QUALITY, quality_scores(counts), apply, output_mode="update")
+    rows = validated(feed).select(
+        "series_id",
+        utc_day("captured_ts").alias("captured_date"),
+        F.lit(1).alias("total_records"),
+        F.col("is_usable").cast("int").alias("passed_records"),
+    )
+    return StreamJob(QUALITY, rows, apply)
 
 
 def _spanned(intervals: DataFrame, group: Column | str) -> DataFrame:

@@ -23,7 +23,6 @@ class StreamJob:
     output: Table
     rows: DataFrame
     apply: Callable[[Transaction, DataFrame], None]
-    output_mode: str = "append"
 
     @property
     def name(self) -> str:
@@ -38,7 +37,6 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.rows.writeStream.foreachBatch(partial(self._commit_batch, warehouse))
-            .outputMode(self.output_mode)
             .option("checkpointLocation", warehouse.root / folder)
             .trigger(**trigger)
             .start()
@@ -52,8 +50,6 @@ class StreamJob:
     def _commit_batch(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         transaction = warehouse.begin()
         if number == transaction.base.progress.get(self.name):
-            # Stateful operators upstream still have to see the replayed batch.
-            batch.write.format("noop").mode("append").save()
             return
         self.apply(transaction, batch)
         transaction.progress[self.name] = number

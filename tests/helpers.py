@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from bellwether.plain_sql import plain_sql
 from bellwether.schemas import INPUT_SCHEMAS
+from bellwether.sources.warehouse import Snapshot, Table
 
 STAMP = datetime(2025, 6, 29, 6, tzinfo=UTC)
 
@@ -72,6 +73,11 @@ def setting(spark, name: str, value: str):
         spark.conf.set(name, before)
 
 
+def changed_partitions(before: Snapshot, after: Snapshot, table: Table) -> list[str]:
+    then, now = before.partitions(table), after.partitions(table)
+    return sorted(name for name in then | now if then.get(name) != now.get(name))
+
+
 def write_tables(folder: Path, **tables) -> str:
     """A data folder with the given rows; the other input tables are empty."""
     for name in INPUT_SCHEMAS:

@@ -54,6 +54,8 @@ def _fact(rng: random.Random) -> list[tuple]:
     rows += monthly_fact("FLAT", [7] * 40) + monthly_fact("HUGE", [1e-12, 1e12, -1e12, 1e-12] * 4)
     rows += monthly_fact("TWIN1", range(14)) + monthly_fact("TWIN2", [-0.0, *range(1, 14)])
     rows += monthly_fact("LONGER", range(15))
+    for series_id, level in (("QUARTERLY", 9), ("BALANCE", -1)):
+        rows += [fact_row(series_id, month(3 * index), level + index % 3) for index in range(21) if index != 7]
     return rows + [fact_row("ONCE", date(1969, 12, 31), 1), fact_row("NEVER", month(0), None)]
 
 
@@ -153,6 +155,12 @@ def _labels(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def _reviews(rng: random.Random) -> list[tuple]:
+    keys = [(rng.choice((*ODD_IDS, "UNRATE ", None)), rng.choice((month(index % 40), None))) for index in range(500)]
+    decisions = [(*key, rng.choice(FLAGS[10:])) for key in keys] + [("TWIN1", month(index), "") for index in range(14)]
+    return [(number, *row, at(f"2025-07-0{rng.randint(1, 2)}T09:00:00")) for number, row in enumerate(decisions)]
+
+
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     tracked = (*ODD_IDS[1:], "UNASKED")
@@ -165,6 +173,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "dim_series": _metadata(rng),
         "quality_run_log": _quality_log(rng),
         "downturn_labels": _labels(rng),
+        "flag_reviews": _reviews(rng),
     }
 
 

@@ -33,7 +33,9 @@ def test_a_day_from_responses_to_an_exported_dashboard(command, tiny_dir, tmp_pa
     rest = json.loads(command("catch-up LANDING WAREHOUSE"))
     assert first["payload_files"] + rest["payload_files"] == landed["payload_files"]
     assert "insert" in command("refresh WAREHOUSE --prefix day_")
-    assert "quality_run_log/" in command("compact quality_run_log WAREHOUSE")
+    command("compact quality_run_log WAREHOUSE")
+    command("compact fact_observations WAREHOUSE")
+    command("refresh WAREHOUSE --prefix day_", status=1)
     assert "PASSED" in command("sql 'SELECT DISTINCT status FROM day_raw.quality_run_log' WAREHOUSE --prefix day_")
     command("export economic_dashboard WAREHOUSE OUTPUT")
     assert_same_rows(pq.read_table(tmp_path / "OUTPUT"), run_sql(tiny_dir, plain_sql("end_to_end_refresh")))
@@ -50,7 +52,9 @@ def test_a_warehouse_is_started_only_on_request_and_only_once(command, tmp_path)
 def test_a_strict_build_fails_on_series_without_metadata(command, tmp_path):
     command(f"init --data {tmp_path} WAREHOUSE")
     assert json.loads(command("backfill DATA WAREHOUSE"))["applied"] > 0
-    assert "fail" in command("build WAREHOUSE --prefix strict_ --strict", status=1)
+    choices = "--tables recession_indicator --tests yoy_changes:series_id,obs_year:unique"
+    report = command(f"build WAREHOUSE --prefix strict_ --strict {choices}", status=1)
+    assert "fail" in report and "series_id,obs_year" in report
     assert "inserted" in command("merge-catalog DATA WAREHOUSE")
 
 

@@ -9,10 +9,11 @@ from bellwether.jobs.cycle import run_cycle
 from bellwether.jobs.load import BackfillTotals, LoadTotals
 from bellwether.plans.models import DASHBOARD
 from bellwether.sources.files import Folder
-from bellwether.sources.landing import FILE_SCHEMA, LandingTable
-from bellwether.sources.stored import BROKEN_FILES, FACT, QUALITY_LOG, import_tables
+from bellwether.sources.landing import FILE_SCHEMA, LandingTable, landing_table
+from bellwether.sources.stored import BROKEN_FILES, FACT, FILE_EFFECTS, QUALITY_LOG, import_tables
+from bellwether.sources.tables import read_table
 from bellwether.sources.warehouse import Transaction, Warehouse
-from tests.helpers import at, fact_row, frame, rows_of
+from tests.helpers import at, changed_partitions, fact_row, frame, rows_of
 from tests.odd_data import payload, response
 
 MAY, JUNE, FIRST_DAY, SECOND_DAY = date(2025, 5, 1), date(2025, 6, 1), date(2025, 7, 1), date(2025, 7, 2)
@@ -54,13 +55,38 @@ def test_each_day_is_loaded_logged_and_totalled_without_touching_old_decades(war
         (FIRST_DAY, "raw/2025/07/01/cut.json"),
         (SECOND_DAY, "raw/2025/07/02/empty.json"),
     ]
-    assert [name[:4] for name in warehouse.snapshot().partitions_changed_since(before, FACT)] == ["2020"]
+    assert [name[:4] for name in changed_partitions(before, warehouse.snapshot(), FACT.patches)] == ["2020"]
+
+
+def test_a_load_writes_no_more_fact_rows_than_were_delivered(spark, warehouse, large_dir):
+    import_tables(warehouse, {FACT: read_table(spark, large_dir, FACT.name)})
+    before, landing = warehouse.snapshot(), landing_table(spark, large_dir)
+    totals = load.load_day(warehouse, landing, landing.days()[0])
+    assert changed_partitions(before, warehouse.snapshot(), FACT) == []
+    assert 0 < warehouse.read(FACT.patches).count() <= totals.total_inserted
+    assert totals.fact_rows == warehouse.read(FACT).count()
 
 
 def test_a_load_that_comes_before_its_files_does_not_hide_them_from_the_catch_up(warehouse, landing, files):
     load.load_day(warehouse, landing, FIRST_DAY)
     landing.put(files)
-    assert load.pending_days(warehouse, landing) == [FIRST_DAY, SECOND_DAY]
+    assert load.catch_up(warehouse, landing) == [LoadTotals(3, 2, 3, 1, 3)]
+    assert load.catch_up(warehouse, landing) == []
+
+
+def test_late_and_replaced_files_are_each_loaded_once(spark, warehouse, landing):
+    def arrive(name: str, *values: str) -> list[LoadTotals]:
+        body = payload(name, "2025-07-01T06:00:00", [("2025-05-01", value) for value in values])
+        landing.put(frame(spark, [(f"raw/2025/07/01/{name}_1.json", body)], FILE_SCHEMA))
+        return load.catch_up(warehouse, landing, record_effects=True)
+
+    assert arrive("A", "1", "1") == [LoadTotals(1, 0, 2, 0, 1)]
+    assert arrive("LATE", ".", "5") == [LoadTotals(1, 0, 1, 1, 2)]
+    assert arrive("A", "2", "3") == [LoadTotals(1, 0, 2, 0, 2)]
+    assert load.catch_up(warehouse, landing) == []
+    assert facts(warehouse) == [(MAY, 5.0, False, "PASSED"), (MAY, 3.0, True, "PASSED")]
+    assert [row[1] for row in log(warehouse)] == ["A", "A", "LATE"]
+    assert [row[4:] for row in rows_of(warehouse.read(FILE_EFFECTS))] == [(2, 0, 1, 0), (1, 1, 1, 0), (2, 0, 0, 2)]
 
 
 def test_a_rerun_resets_the_revision_flag_and_logs_again(warehouse, files):
@@ -70,7 +96,7 @@ def test_a_rerun_resets_the_revision_flag_and_logs_again(warehouse, files):
     assert log(warehouse) == sorted(LOGGED + LOGGED[1:])
 
 
-@pytest.mark.parametrize("step", [(Transaction, "rewrite"), (Transaction, "append"), (Folder, "publish_text")])
+@pytest.mark.parametrize("step", [(Transaction, "patch"), (Transaction, "append"), (Folder, "publish_text")])
 def test_a_load_that_stops_shows_nothing_and_is_made_up_by_the_restart(spark, warehouse, files, monkeypatch, step):
     def stop(*_, **__):
         raise InterruptedError
@@ -84,8 +110,7 @@ def test_a_load_that_stops_shows_nothing_and_is_made_up_by_the_restart(spark, wa
     assert (facts(warehouse), log(warehouse)) == committed
 
     restarted = Warehouse(spark, warehouse.root.path)
-    assert load.pending_days(restarted, landing) == [SECOND_DAY]
-    load.catch_up(restarted, landing)
+    assert load.catch_up(restarted, landing) == [LoadTotals(2, 1, 2, 0, 3)]
     assert load.catch_up(restarted, landing) == []
     assert (facts(restarted), log(restarted)) == (LOADED, LOGGED)
 

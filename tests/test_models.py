@@ -4,11 +4,12 @@ from decimal import Decimal
 
 import pytest
 
+from bellwether.jobs.load import backfill
 from bellwether.plans import data_tests, models
-from bellwether.plans.build import build_models
+from bellwether.plans.build import Layers, build_models, publish_warehouse
 from bellwether.rules import Rules
 from bellwether.sources.stored import DIM, FACT, import_tables
-from tests.helpers import assert_same_rows, column_of, fact_frame, fact_row, frame, month
+from tests.helpers import STAMP, assert_same_rows, column_of, fact_frame, fact_row, frame, month, rows_of
 
 
 def metadata(spark, *series_ids):
@@ -90,6 +91,36 @@ def test_a_build_makes_views_and_a_table_in_their_layers_and_a_rebuild_replaces_
     assert sorted(failed.collect()) == [("economic_dashboard", "not_null", 3), ("economic_dashboard", "unique", 2)]
 
 
+def test_views_show_a_load_at_once_and_tables_wait(spark, layers):
+    def sizes(published: Layers) -> list[tuple]:
+        return [(published.stored_as(model), published.read(model).count()) for model in models.MODELS]
+
+    import_tables(layers.warehouse, {FACT: fact_frame(spark, UNRATE=[4, 5]), DIM: metadata(spark, "UNRATE", "UNRATE")})
+    build_models(layers, stored_as={"yoy_changes": "table", "economic_dashboard": "view"})
+    built = models.economic_dashboard(layers.warehouse.read(FACT), layers.warehouse.read(DIM))
+    backfill(layers.warehouse, frame(spark, [("UNRATE", STAMP, 0, "2020-03-01", "6", STAMP)], "raw_observations"))
+    assert sizes(layers) == [("view", 3), ("table", 2), ("view", 2), ("view", 4)]
+    assert_same_rows(layers.read(models.DASHBOARD), built)
+
+    elsewhere = Layers(layers.warehouse, f"other_{layers.prefix}")
+    publish_warehouse(elsewhere)
+    assert sizes(elsewhere) == sizes(layers)
+    with pytest.raises(ValueError, match="cannot store"):
+        build_models(layers, stored_as={"yoy": "table"})
+
+
+def test_a_caller_declares_tests_for_any_columns(spark, layers):
+    import_tables(layers.warehouse, {FACT: fact_frame(spark, A=[1, 1, 1, 1], B=[2, 2])})
+    build_models(layers)
+    declared = [("value_1mo_ago", "not_null"), ("value_1mo_ago", "unique"), ("series_id,obs_month", "unique")]
+    report = data_tests.run_declared_tests(layers, [data_tests.ModelTest("yoy_changes", *test) for test in declared])
+    assert [row[1:] for row in rows_of(report)] == [
+        ("series_id,obs_month", "unique", 6, 0, 0, "pass"),
+        ("value_1mo_ago", "not_null", 6, 2, 2, "fail"),
+        ("value_1mo_ago", "unique", 6, 1, 3, "fail"),
+    ]
+
+
 def test_not_null_tests_keep_their_failing_rows(spark, tmp_path):
     dim = frame(spark, [("A", None, "", None, "null"), ("B", "Name", "Daily", None, "Office")], "dim_series")
     report = data_tests.run_not_null_tests({"dim_series": dim}, str(tmp_path))

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from bellwether.jobs.dimension import merge_catalog
-from bellwether.jobs.flags import hold_decimal_slips
+from bellwether.jobs.flags import apply_reviews, hold_decimal_slips
 from bellwether.jobs.load import backfill, load_day
 from bellwether.plans.build import Layers, build_models
 from bellwether.plans.models import CHANGES, DASHBOARD, DASHBOARD_TABLE, economic_dashboard, yoy_changes
@@ -14,7 +14,7 @@ from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.sources.landing import landing_table
 from bellwether.sources.stored import DIM, FACT, import_tables
 from bellwether.sources.tables import read_table
-from tests.helpers import STAMP, assert_same_rows, column_of, fact_frame, frame, month, monthly_fact, rows_of
+from tests.helpers import STAMP, assert_same_rows, changed_partitions, column_of, fact_frame, frame, month, monthly_fact, rows_of
 
 
 def assert_equals_rebuild(layers: Layers, rules: Rules = DEFAULT_RULES) -> None:
@@ -42,8 +42,8 @@ def test_a_revision_reaches_a_year_of_rows_across_partitions_under_the_rules_of_
     backfill(warehouse, frame(spark, [("A", STAMP, 0, "2009-11-01", "0.5", STAMP)], "raw_observations"))
 
     assert column_of(refresh_dashboard(layers), "observation_date") == [month(index, 2009) for index in range(10, 15)]
-    rewritten = warehouse.snapshot().partitions_changed_since(built, DASHBOARD_TABLE)
-    assert sorted(name[:4] for name in rewritten) == ["2000", "2010"]
+    assert changed_partitions(built, warehouse.snapshot(), DASHBOARD_TABLE) == []
+    assert warehouse.read(DASHBOARD_TABLE.patches).count() == 5
     assert_equals_rebuild(layers, rules)
 
 
@@ -57,6 +57,16 @@ def test_a_value_held_for_review_leaves_the_dashboard(spark, layers):
     assert_equals_rebuild(layers)
 
 
+def test_flags_take_rows_out_and_bring_them_back_and_apply_only_once(spark, layers, odd_dir):
+    import_tables(layers.warehouse, {table: read_table(spark, odd_dir, table.name) for table in (FACT, DIM)})
+    build_models(layers)
+    for changes in ({"delete", "insert", "update"}, set()):
+        apply_reviews(layers.warehouse, read_table(spark, odd_dir, "flag_reviews"))
+        assert set(column_of(refresh_dashboard(layers), "change_type")) == changes
+    assert layers.read(DASHBOARD).where("series_id = 'TWIN1'").isEmpty()
+    assert_equals_rebuild(layers)
+
+
 def test_a_refresh_refuses_without_a_build_or_after_a_change_of_metadata(spark, layers):
     import_tables(layers.warehouse, {FACT: fact_frame(spark, A=[1])})
     with pytest.raises(RebuildNeededError, match="not been built"):

@@ -1,17 +1,17 @@
 """Stored tables change whole or not at all, and only where they have to."""
 
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from bellwether.operators.upsert import replace_by_key
 from bellwether.session import WRITERS_PER_FOLDER, concurrently
 from bellwether.sources.stored import new_warehouse
 from bellwether.sources.warehouse import ConcurrentWriteError, Table, Warehouse, buckets_for
-from tests.helpers import frame, rows_of, setting
+from tests.helpers import changed_partitions, frame, rows_of, setting
 
 SCHEMA = "series_id string, year int, value int"
 YEARLY = Table("yearly", SCHEMA, ("series_id", "year"), "year")
@@ -42,38 +42,45 @@ def test_a_failed_write_leaves_the_old_table_readable(spark, warehouse):
     assert rows_of(warehouse.read(YEARLY)) == [("A", 2020, 1)]
 
 
-def test_a_merge_leaves_other_partitions_and_earlier_versions_alone(spark, warehouse):
+def test_a_merge_leaves_other_partitions_and_running_readers_alone(spark, warehouse):
     warehouse.replace(YEARLY, rows(spark, ("A", 2020, 1), ("A", 2021, 2)))
     before = warehouse.snapshot()
     transaction = warehouse.begin()
     changes = rows(spark, ("A", 2021, 3), ("A", 2022, 4))
-    transaction.merge(YEARLY, changes, lambda stored, new: replace_by_key(stored, new, YEARLY.key))
+    transaction.merge(YEARLY, changes, lambda stored, new: new)
     transaction.commit()
 
     after = warehouse.snapshot()
     assert rows_of(after.read(YEARLY)) == [("A", 2020, 1), ("A", 2021, 3), ("A", 2022, 4)]
-    assert sorted(name[:4] for name in after.partitions_changed_since(before, YEARLY)) == ["2021", "2022"]
-    assert rows_of(warehouse.snapshot(before.version).read(YEARLY)) == [("A", 2020, 1), ("A", 2021, 2)]
+    assert [name[:4] for name in changed_partitions(before, after, YEARLY)] == ["2021", "2022"]
+    assert rows_of(before.read(YEARLY)) == [("A", 2020, 1), ("A", 2021, 2)]
 
 
-def test_two_jobs_may_write_different_tables_but_not_the_same(spark, warehouse):
-    jobs = [warehouse.begin() for _ in range(3)]
-    for number, (job, table) in enumerate(zip(jobs, (YEARLY, OTHER, YEARLY))):
-        job.replace(table, rows(spark, ("A", 2020, number)))
-    jobs[0].commit()
-    jobs[1].commit()
-    with pytest.raises(ConcurrentWriteError, match="yearly"):
-        jobs[2].commit()
-    assert (rows_of(warehouse.read(YEARLY)), rows_of(warehouse.read(OTHER))) == ([("A", 2020, 0)], [("A", 2020, 1)])
+def test_of_jobs_that_race_exactly_one_commits(spark, warehouse):
+    def commits(job) -> bool:
+        try:
+            job.commit()
+        except ConcurrentWriteError:
+            return False
+        return True
 
-
-def test_no_commit_is_lost_when_many_jobs_race(spark, warehouse):
     jobs = [warehouse.begin() for _ in range(12)]
     for number, job in enumerate(jobs):
-        job.progress[f"job {number}"] = number
-    concurrently(spark, *[job.commit for job in jobs])
-    assert sorted(warehouse.snapshot().progress.values()) == list(range(12))
-    assert len(list(Path(warehouse.root.plain_path, "_commits").iterdir())) == 12
+        job.progress["winner"] = number
+    outcomes = concurrently(spark, *[partial(commits, job) for job in jobs])
+    assert outcomes.count(True) == 1 and warehouse.snapshot().progress == {"winner": outcomes.index(True)}
+
+
+def test_the_last_patch_of_a_key_replaces_or_deletes_all_its_rows(spark, warehouse):
+    warehouse.replace(YEARLY, rows(spark, ("A", 2020, 1), ("A", 2020, 1), ("B", 2020, 2), ("C", 2021, 3)))
+    for values in ([("A", 2020, 4), ("B", 2020, None), ("D", 2022, 5)], [("A", 2020, 6), ("A", 2020, 7), ("D", 2022, None)]):
+        transaction = warehouse.begin()
+        transaction.patch(YEARLY, rows(spark, *values).withColumn("is_deleted", F.isnull("value")))
+        transaction.commit()
+    current = [("A", 2020, 6), ("A", 2020, 7), ("C", 2021, 3)]
+    assert rows_of(warehouse.read(YEARLY)) == current
+    warehouse.compact(YEARLY)
+    assert (rows_of(warehouse.snapshot().read_base(YEARLY)), rows_of(warehouse.read(YEARLY.patches))) == (current, [])
 
 
 def test_compaction_keeps_the_rows_and_deletes_nothing(spark, warehouse):
@@ -81,12 +88,11 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(spark, warehouse):
         transaction = warehouse.begin()
         transaction.append(OTHER, rows(spark, ("A", 2020, value)))
         transaction.commit()
-    assert warehouse.unused_folders() == []
 
     warehouse.compact(OTHER)
     assert rows_of(warehouse.read(OTHER)) == [("A", 2020, value) for value in range(3)]
     assert len(warehouse.read(OTHER).inputFiles()) == 1
-    assert len(warehouse.unused_folders()) == 3
+    assert len(list(Path(warehouse.root.plain_path, OTHER.name).iterdir())) == 4
 
 
 @pytest.mark.parametrize(("tasks", "files_per_bucket"), [(8, 8 // 4), (31, WRITERS_PER_FOLDER)])
