@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellwether.functions.dates import month_start
+from bellwether.learning.convergence import warn_unsettled
 from bellwether.operators.matrices import as_lists, as_matrix, in_slices
 from bellwether.operators.series import monthly_changes, passed_rows, with_change_moments
 from bellwether.session import checkpoint
@@ -79,6 +80,8 @@ def leading_factors(scores: DataFrame, count: int, cells: int = MATRIX_CELLS) ->
             misfit = np.linalg.norm(product @ rotation - directions * strengths, axis=0)
             if misfit[-count:].max() <= 1e-5 * strengths[-1]:
                 break
+        else:
+            warn_unsettled("the search for the leading factors", _MAX_PASSES)
     strengths, directions = strengths[::-1][:count], directions[:, ::-1][:, :count]
     for direction in directions.T:
         direction *= np.sign(direction[np.abs(direction).argmax()])

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bellwether.session import cached, checkpoint
+from bellwether.learning.convergence import warn_unsettled
+from bellwether.session import cached
 
 _RIDGE = 1e-4
-_GRID = 0.1
+_MAX_PASSES = 100
 
 
 def clipped(number: Column, limit: float) -> Column:
@@ -20,8 +21,11 @@ def clipped(number: Column, limit: float) -> Column:
     return F.greatest(F.least(known, F.lit(limit)), F.lit(-limit))
 
 
-def _fitted_sum(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Column:
-    model = estimator.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
+def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Model:
+    return estimator.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
+
+
+def _weighted_sum(model: Model, features: Sequence[str]) -> Column:
     # Rounding hides the last-digit noise that the order of partial sums leaves, so that reruns agree.
     terms = (F.col(name) * round(float(weight), 7) for name, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(round(model.intercept, 7)))
@@ -33,20 +37,23 @@ def fit_regression(training: DataFrame, features: Sequence[str], label: Column)
         lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
         if lowest == highest:
             return F.lit(lowest or 0.0)
-        return _fitted_sum(LinearRegression(solver="normal", regParam=_RIDGE), examples, features)
+        return _weighted_sum(_fit(LinearRegression(solver="normal", regParam=_RIDGE), examples, features), features)
 
 
 def fit_probability(training: DataFrame, features: Sequence[str], label: Column) -> Column:
     """The logistic probability of a boolean `label`. With one class or none, it is Laplace's estimate.
 
-    The rows are read once, into counts on a grid of the features, which should therefore be `clipped`.
-    All passes of the fit then run over those counts.
+    Each class's target is Laplace's estimate too (Platt, 1999), so the weights stay finite even where the
+    features separate the classes.
     """
-    cells = [(F.rint(F.col(name) / _GRID) * _GRID).alias(name) for name in features]
-    counts = checkpoint(training.groupBy(*cells, label.cast("double").alias("label")).count())
-    classes = dict(counts.groupBy("label").sum("count").collect())
-    if len(classes) < 2:
-        return F.lit((classes.get(1.0, 0) + 1) / (sum(classes.values()) + 2))
-    # With this few features, Newton's method settles in a handful of passes where gradient steps take dozens.
-    newton = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=_RIDGE, maxIter=15, tol=1e-2)
-    return 1 / (1 + F.exp(-_fitted_sum(newton, counts, features)))
+    with cached(training.select(*features, label.alias("is_positive"))) as examples:
+        classes = dict(examples.groupBy("is_positive").count().collect())
+        if len(classes) < 2:
+            return F.lit((classes.get(True, 0) + 1) / (sum(classes.values()) + 2))
+        target = F.when(F.col("is_positive"), 1 - 1 / (classes[True] + 2)).otherwise(1 / (classes[False] + 2))
+        # With this few features, Newton's method settles in a dozen passes where gradient steps take a hundred.
+        newton = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, maxIter=_MAX_PASSES, tol=1e-6)
+        model = _fit(newton, examples.withColumn("label", target), features)
+    if model.summary.numIterations >= _MAX_PASSES:
+        warn_unsettled("the logistic regression", _MAX_PASSES)
+    return 1 / (1 + F.exp(-_weighted_sum(model, features)))

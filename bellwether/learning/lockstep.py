@@ -1,7 +1,8 @@
 """Groups of series that moved in lockstep, found exactly.
 
-The space of `movement_vectors` is divided into cells around a few pivots. A vector is a member of its
-nearest pivot's cell and visits the cells whose borders are near, so every link shows up in some cell.
+Vectors are laid out along their mean direction and packed into blocks. Two linked vectors are close along any
+direction, so blocks that lie further apart than a link are never compared. The others meet once per pair, as a
+matrix product inside a task. That is never more arithmetic than comparing every two series once.
 """
 
 import math
@@ -15,35 +16,13 @@ from pyspark.sql import functions as F
 from bellwether.learning.similarity import LOCKSTEP
 from bellwether.operators.components import least_connected
 from bellwether.operators.hot_keys import with_group_totals
-from bellwether.operators.matrices import as_lists, as_matrix, in_slices
-from bellwether.operators.tiles import TILE_ROWS, Matches, match_in_cells
-from bellwether.session import checkpoint
-from bellwether.sources.tables import empty_frame
+from bellwether.operators.matrices import as_matrix, in_slices
+from bellwether.session import checkpoint, spread
 
-# The upper bound keeps the broadcast pivots to a few megabytes.
-_MIN_PIVOTS, _MAX_PIVOTS = 4, 4096
+# A block is about 2 MB, and the products of two blocks take 130 MB.
+BLOCK_ROWS = 4096
 
-
-def _with_pivot_cells(vectors: DataFrame, pivots: np.ndarray, threshold: float) -> DataFrame:
-    """Add `home`, the nearest pivot, and `cells`: the pivots whose border with it is within half a link.
-
-    Two linked vectors with different homes can't both be further than that from the border between them,
-    so one of them always visits the other's home.
-    """
-    half_link = math.sqrt(2 - 2 * threshold) / 2 + 1e-9
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 1024):
-            closeness = as_matrix(batch["vector"]) @ shared.value.T
-            home = closeness.argmax(axis=1)
-            apart = np.sqrt(np.maximum(2 - 2 * shared.value[home] @ shared.value.T, 0) + 1e-12)
-            visits = closeness.max(axis=1, keepdims=True) - closeness <= half_link * apart
-            cells = as_lists(np.nonzero(visits)[1], visits.sum(axis=1))
-            yield batch.append_column("home", pa.array(home)).append_column("cells", cells)
-
-    schema = "series_id string, vector array<double>, copies long, home long, cells array<long>"
-    return vectors.mapInArrow(place, schema)
+_SLABS_PER_LINK = 4
 
 
 def _least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -56,54 +35,80 @@ def _least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return least
 
 
-def _summarise_links(found: Matches) -> pa.Table:
-    """Per linked row of a tile, its number of links and one row that it is connected to; never the pairs."""
-    rows, probe, member = found.rows, found.probe, found.member
-    home, copies = rows["home"].to_numpy(), rows["copies"].to_numpy()
-    lists = rows["cells"].combine_chunks()
-    visits = np.zeros((rows.num_rows, _MAX_PIVOTS), dtype=bool)
-    visits[np.repeat(np.arange(rows.num_rows), lists.value_lengths()), lists.flatten()] = True
-    # A link that two cells can see, or that one cell sees from both ends, is counted only once.
-    seen_twice = visits[member, home[probe]]
-    counted = ~seen_twice | (probe < member)
-    probe, member = probe[counted], member[counted]
-    links = np.bincount(probe, copies[member], rows.num_rows) + np.bincount(member, copies[probe], rows.num_rows)
-    linked = np.flatnonzero(links)
-    reached = _least_reachable(rows.num_rows, probe, member)[linked]
-    ids, counts = rows["series_id"], links[linked].astype(np.int64)
-    return pa.table({"series_id": ids.take(linked), "reaches": ids.take(reached), "links": counts})
-
-
-def _links_and_roots(originals: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+def _packed_blocks(originals: DataFrame, link: float, block_rows: int) -> DataFrame:
+    """One row per `block` of `members` from one `slab`, with their `low` and `high` place along the direction."""
+    sums = originals.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col")).collect()
+    direction = np.array([total for _, total in sorted(sums)])
+    # Any direction of at most unit length gives the same result; it only decides how much is skipped.
+    unit = F.lit((direction / (np.linalg.norm(direction) or 1)).tolist()).cast("array<double>")
+    place = F.aggregate(F.zip_with("vector", unit, lambda entry, weight: entry * weight), F.lit(0.0), lambda a, b: a + b)
+    placed = originals.withColumn("place", place).withColumn("slab", F.floor(F.col("place") * _SLABS_PER_LINK / link))
+    chunk = F.pmod(F.xxhash64("series_id"), F.ceil(F.col("slab_rows") / block_rows)).alias("chunk")
+    return (
+        with_group_totals(placed, ["slab"], "series_id", slab_rows=(F.sum, F.lit(1)))
+        .groupBy("slab", F.struct("slab", chunk).alias("block"))
+        .agg(
+            F.min("place").alias("low"),
+            F.max("place").alias("high"),
+            F.collect_list(F.struct("series_id", "copies", "vector")).alias("members"),
+        )
+    )
+
+
+def block_pairs(originals: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """The `members` of each two blocks that could hold a link; `others` is null where a block meets itself."""
+    link = math.sqrt(2 - 2 * threshold) + 1e-6
+    blocks = checkpoint(_packed_blocks(originals, link, block_rows))
+    ahead = blocks.select("block", "high", F.explode(F.sequence("slab", F.col("slab") + _SLABS_PER_LINK)).alias("slab"))
+    partners = blocks.select("slab", F.col("block").alias("partner"), "low", F.col("members").alias("others"))
+    within_reach = (F.col("block") < F.col("partner")) & (F.col("low") - F.col("high") <= link)
+    pairs = ahead.join(partners, "slab").where(within_reach).select("block", "partner")
+    packed = pairs.join(blocks.select("block", "members"), "block").join(partners.select("partner", "others"), "partner")
+    return packed.unionByName(blocks.select("block", "members"), allowMissingColumns=True)
+
+
+def _summarise_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Per linked series of a pair of blocks, its number of links and one series that it reaches; never the pairs."""
+    for pair in in_slices(batches, 1):
+        members, others = pair["members"].flatten(), pair["others"].flatten()
+        rows = pa.concat_arrays([members, others.cast(members.type)])
+        matrix, size = as_matrix(rows.field("vector")), len(members)
+        if len(others):
+            left, right = np.nonzero(matrix[:size] @ matrix[size:].T >= threshold)
+            right += size
+        else:
+            earlier = [np.flatnonzero(matrix[:row] @ matrix[row] >= threshold) for row in range(size)]
+            left, right = np.concatenate(earlier), np.repeat(np.arange(size), list(map(len, earlier)))
+        copies, ids = rows.field("copies").to_numpy(), rows.field("series_id")
+        links = np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
+        linked = np.flatnonzero(links)
+        reached = ids.take(_least_reachable(len(rows), left, right)[linked])
+        yield pa.record_batch({"series_id": ids.take(linked), "reaches": reached, "links": links[linked].astype(np.int64)})
+
+
+def _links_and_roots(originals: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Each linked vector's number of `links`, copies counted, and its group's `root` unless it is that root."""
-    wanted = min(max(originals.count() // (4 * tile_rows), _MIN_PIVOTS), _MAX_PIVOTS)
-    # Any pivots give the same result; these only decide how the work is divided.
-    pivots = originals.orderBy(F.xxhash64("series_id"), "series_id").limit(wanted).toArrow()["vector"]
-    if len(pivots) == 0:
-        return empty_frame(originals.sparkSession, "series_id string, links long, root string")
-
-    placed = checkpoint(_with_pivot_cells(originals, as_matrix(pivots), threshold))
-    visits = placed.select("series_id", "home", F.explode("cells").alias("cell"))
-    placements = visits.select("series_id", "cell", (F.col("cell") == F.col("home")).alias("is_member"))
+    pairs = spread(block_pairs(originals, threshold, block_rows), "block", "partner")
     schema = "series_id string, reaches string, links long"
-    forest = checkpoint(match_in_cells(placed, placements, threshold, _summarise_links, schema, tile_rows))
+    forest = checkpoint(pairs.mapInArrow(lambda batches: _summarise_links(batches, threshold), schema))
     roots = least_connected(forest.select("series_id", "reaches")).toDF("series_id", "root")
     return forest.groupBy("series_id").agg(F.sum("links").alias("links")).join(roots, "series_id", "left")
 
 
-def lockstep_groups(vectors: DataFrame, threshold: float = LOCKSTEP, tile_rows: int = TILE_ROWS) -> DataFrame:
+def lockstep_groups(vectors: DataFrame, threshold: float = LOCKSTEP, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Groups of series joined by chains of correlations of at least `threshold`. No link is missed.
 
-    Exact copies are folded into one vector, the rest are compared only within pivot cells, and each tile
-    hands on a spanning forest rather than its links. Rows therefore stay far below the number of links,
-    even if most series form one group. The arithmetic is quadratic at worst, as for any exact search.
+    Exact copies are folded into one vector, and each pair of blocks hands on a spanning forest rather than its
+    links. Rows therefore stay far below the number of links, even if most series form one group. At worst, as
+    for any exact search in many dimensions, nothing is skipped: n series then take n * (n - 1) / 2 products, and
+    each vector is shuffled about n / `block_rows` times.
     """
     digests = vectors.withColumn("digest", F.sha2(F.col("vector").cast("string"), 256))
     series = checkpoint(
         with_group_totals(digests, ["digest"], "series_id", original=(F.min, "series_id"), copies=(F.sum, F.lit(1)))
     )
     originals = series.where(F.col("series_id") == F.col("original")).select("series_id", "vector", "copies")
-    linked = _links_and_roots(originals, threshold, tile_rows)
+    linked = _links_and_roots(originals, threshold, block_rows)
 
     # Only originals have links and roots. Their copies take these over as group totals.
     shared = with_group_totals(

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from bellwether.functions.dates import month_number_of, quarter_number, quarter_start, utc_day
 from bellwether.learning.factors import leading_factors
 from bellwether.learning.linear import clipped
-from bellwether.operators.metadata import only_series, series_with_frequency
+from bellwether.operators.frequencies import working_frequencies
+from bellwether.operators.metadata import only_series
 from bellwether.operators.observations import usable
 from bellwether.operators.series import along_series, passed_rows, whole_series
 from bellwether.schemas import FACT_KEY
@@ -25,10 +26,11 @@ from bellwether.sources.tables import empty_frame
 
 SCHEMA = (
     "series_id string, as_of_date date, quarter_start date, is_current_quarter boolean, last_published date, "
-    "last_value double, nowcast double, standard_error double, indicators_reporting bigint"
+    "last_value double, nowcast double, standard_error double, indicators_reporting bigint, status string"
 )
 
-_TRAINING_QUARTERS, _MIN_QUARTERS = 60, 8
+# A quarterly series with fewer growth rates than this borrows the drift and deviation of the typical one.
+_OWN_MOMENTS_FROM = 8
 _CLIP = 3.0
 # In quarters of evidence: how firmly a series' response to each factor is pulled towards that of all series.
 _SHRINKAGE = 20.0
@@ -126,8 +128,7 @@ def _training_scores(levels: DataFrame, replay: _Replay) -> DataFrame:
         .where(growth.isNotNull())
         .withColumns({"drift": F.median(growth).over(series), "quarters": F.count("*").over(series)})
         .withColumn("deviation", F.percentile(F.abs(growth - F.col("drift")), 0.68).over(series))
-        .where((F.col("quarters") >= _MIN_QUARTERS) & (F.col("deviation") > 0))
-        .select(*_MOMENTS, "quarter", _score().alias("score"))
+        .select(*_MOMENTS, "quarters", "quarter", _score().alias("score"))
     )
 
 
@@ -144,16 +145,21 @@ def _loadings(indicators: DataFrame, past: _PastFactors) -> DataFrame:
     return indicators.join(past.values, "quarter").groupBy(*_MOMENTS).agg(F.count("*").alias("quarters"), *weights)
 
 
-def _bridges(targets: DataFrame, past: _PastFactors) -> DataFrame:
-    """Each quarterly series' response `on_` each factor, and the variance that they leave `unexplained`."""
+def _bridges(series: DataFrame, targets: DataFrame, past: _PastFactors) -> DataFrame:
+    """Each of `series`' response `on_` each factor, and the variance that they leave `unexplained`.
+
+    `targets` are their training scores. A series with few or none `is_pooled`: it responds as the others do.
+    """
 
     def evidence(name: str) -> Column:
         return F.coalesce(F.sum(F.col(name) ** 2), F.lit(0.0))
 
     # The factors are orthogonal, so each response can be estimated on its own.
-    history, square = targets.join(past.values, "quarter", "left"), F.col("score") ** 2
+    is_long, is_positive = F.col("quarters") >= _OWN_MOMENTS_FROM, F.col("is_positive")
+    history, square = targets.where(is_long).join(past.values, "quarter", "left"), F.col("score") ** 2
     pooled = [F.coalesce(F.try_divide(past.projection(name), evidence(name)), F.lit(0.0)) for name in past.strengths]
-    usual_square, *usual_responses = history.agg(F.avg(square), *pooled).first()
+    typical = [F.percentile_approx(F.when(is_positive, F.col(name)), 0.5) for name in ("drift", "deviation")]
+    usual_square, drift, deviation, *usual_responses = history.agg(F.avg(square), *typical, *pooled).first()
     pull = _SHRINKAGE / max(past.quarters, 1)
 
     responses, misfit = [], F.sum(square)
@@ -162,8 +168,18 @@ def _bridges(targets: DataFrame, past: _PastFactors) -> DataFrame:
         responses.append(response.alias(f"on_{name}"))
         misfit += response * (response * evidence(name) - 2 * past.projection(name))
     unexplained = F.greatest(misfit / F.count("*"), F.lit(0.0))
-    bridges = history.groupBy(*_MOMENTS).agg(unexplained.alias("unexplained"), *responses)
-    return bridges.withColumn("usual_square", F.lit(usual_square or 1.0))
+    own = history.groupBy("series_id").agg(unexplained.alias("unexplained"), *responses)
+    # Growth in percent is comparable between series. A series that reaches zero has only its own moments.
+    borrows = F.col("is_pooled") & is_positive
+    borrowed = {"drift": drift or 0.0, "deviation": deviation}
+    usual = {f"on_{name}": response for name, response in zip(past.strengths, usual_responses)}
+    return (
+        series.join(targets.select(*_MOMENTS).distinct(), "series_id", "left")
+        .join(own, "series_id", "left")
+        .withColumns({"is_pooled": F.isnull("unexplained"), "usual_square": F.lit(usual_square or 1.0)})
+        .fillna(usual | {"unexplained": usual_square or 1.0, "is_positive": True})
+        .withColumns({name: F.when(borrows, value).otherwise(F.col(name)) for name, value in borrowed.items()})
+    )
 
 
 def _daily_scores(levels: DataFrame, series: DataFrame) -> DataFrame:
@@ -203,8 +219,14 @@ def _daily_factors(indicators: DataFrame, names: list[str], replay: _Replay) ->
 
 
 def _quarters_since_release(targets: DataFrame, replay: _Replay, max_quarters: int) -> DataFrame:
-    """Per series and day, the quarters from its `last` published one up to that day's own."""
+    """Per series and day, the quarters from its `last` published one up to that day's own.
+
+    If there is nothing to estimate, there is only the day's own quarter, with the `reason`.
+    """
     by_day, own_quarter, last_quarter = along_series("day"), quarter_number("day"), F.col("last.quarter")
+    behind = own_quarter - last_quarter
+    reason = F.when(behind < 1, "published").when(behind > max_quarters, "discontinued")
+    quarters = F.when(reason.isNull(), F.sequence(last_quarter, own_quarter)).otherwise(F.array(own_quarter))
     published = (
         spread(targets, "series_id")
         .withColumns({"changed": F.col("day"), "day": replay.clamped("day")})
@@ -214,8 +236,7 @@ def _quarters_since_release(targets: DataFrame, replay: _Replay, max_quarters: i
     )
     return (
         replay.carried_forward(published, by_day)
-        .where((own_quarter - last_quarter).between(1, max_quarters))
-        .select("series_id", "day", "last", F.explode(F.sequence(last_quarter, own_quarter)).alias("quarter"))
+        .select("series_id", "day", "last", reason.alias("reason"), F.explode(quarters).alias("quarter"))
     )
 
 
@@ -226,6 +247,7 @@ def _estimates(quarters: DataFrame, names: list[str]) -> DataFrame:
     explained = sum((F.col(f"on_{name}") * F.coalesce(name, F.lit(0.0)) for name in names), F.lit(0.0))
     residual = F.coalesce(F.col("last.score") - F.first(explained).over(so_far), F.lit(0.0))
     score = explained + F.pow(_PERSISTENCE, ahead) * F.col("residual")
+    growth = F.col("drift") + F.coalesce("deviation", F.lit(0.0)) * score
 
     # Errors are wider in quarters in which the indicators themselves are far from their usual growth.
     reporting = F.coalesce("indicators_reporting", F.lit(0))
@@ -233,8 +255,8 @@ def _estimates(quarters: DataFrame, names: list[str]) -> DataFrame:
     error = F.col("deviation") * F.sqrt(F.col("unexplained") * turbulence * ahead)
     return (
         quarters.withColumn("residual", residual)
-        .where(ahead > 0)
-        .withColumn("growth", F.sum(F.col("drift") + F.col("deviation") * score).over(so_far))
+        .where((ahead > 0) | F.isnotnull("reason"))
+        .withColumn("growth", F.when(F.isnull("reason"), F.sum(growth).over(so_far)))
         .withColumn("nowcast", F.when(is_positive, last * F.exp("growth")).otherwise(last + F.col("growth")))
         .select(
             "series_id",
@@ -246,6 +268,7 @@ def _estimates(quarters: DataFrame, names: list[str]) -> DataFrame:
             "nowcast",
             F.when(is_positive, error * F.abs("nowcast")).otherwise(error).alias("standard_error"),
             reporting.alias("indicators_reporting"),
+            F.coalesce("reason", F.when(F.col("is_pooled"), "pooled"), F.lit("estimated")).alias("status"),
         )
     )
 
@@ -253,8 +276,10 @@ def _estimates(quarters: DataFrame, names: list[str]) -> DataFrame:
 def nowcasts(fact: DataFrame, feed: DataFrame, dim: DataFrame, factors: int = 3, max_quarters: int = 4) -> DataFrame:
     """Each quarterly series' unpublished quarters, estimated afresh for every day from the last load on.
 
-    A day's rows use only the captures that had landed by its end. A series that is more than
-    `max_quarters` behind counts as discontinued, and one with under two years of history as unknown.
+    A series is quarterly if its stored dates are. The models learn from the whole stored history, and a day's rows
+    use only the captures that had landed by its end. `status` is `estimated`, or `pooled` for a series with under
+    two years of history. Otherwise it says why there is no nowcast: the quarter is `published` already, the series
+    is `discontinued`, being over `max_quarters` behind, or it has `no values` at all, which gives a single row.
     """
     loads, arrivals = fact.select("captured_date"), feed.select(utc_day("landed_ts").alias("landed_date"))
     span = (F.max("captured_date"), F.greatest(F.max("captured_date"), F.max("landed_date")))
@@ -263,19 +288,23 @@ def nowcasts(fact: DataFrame, feed: DataFrame, dim: DataFrame, factors: int = 3,
         return empty_frame(fact.sparkSession, SCHEMA)
 
     quarters_back = replay.first_quarter - F.col("quarter")
-    levels = checkpoint(_quarter_levels(_known_values(fact, feed, replay).where(quarters_back <= _TRAINING_QUARTERS)))
-    scores = checkpoint(_training_scores(levels, replay))
-    targets = series_with_frequency(dim, "quarterly")
-    faster = series_with_frequency(dim, "daily", "weekly", "monthly").join(targets, "series_id", "left_anti")
-    indicators = only_series(scores, faster)
+    levels = checkpoint(_quarter_levels(_known_values(fact, feed, replay)))
+    scores, frequencies = checkpoint(_training_scores(levels, replay)), checkpoint(working_frequencies(fact, dim))
+    targets = frequencies.where(F.col("frequency") == "Quarterly").select("series_id")
+    faster = frequencies.where(F.col("frequency").isin("Daily", "Weekly", "Monthly"))
+    # Growth that never varies says nothing about a quarter.
+    indicators = only_series(scores, faster).where(F.col("deviation") > 0)
     past = _past_factors(indicators, factors)
 
+    # Daily factors are needed only for the quarters that can still be estimated.
     current, names = levels.where(quarters_back <= max_quarters + 1), list(past.strengths)
-    bridges = _bridges(only_series(scores, targets), past)
+    bridges = checkpoint(_bridges(targets, only_series(scores, targets), past))
     daily_factors = _daily_factors(_daily_scores(current, _loadings(indicators, past)), names, replay)
     quarters = (
-        _quarters_since_release(_daily_scores(only_series(current, targets), bridges), replay, max_quarters)
+        _quarters_since_release(_daily_scores(only_series(levels, targets), bridges), replay, max_quarters)
         .join(bridges, "series_id")
         .join(broadcast_if_small(daily_factors), ["quarter", "day"], "left")
     )
-    return _estimates(quarters, names)
+    unknown = {"as_of_date": F.lit(replay.last_day), "status": F.lit("no values")}
+    valueless = targets.join(levels, "series_id", "left_anti").withColumns(unknown)
+    return _estimates(quarters, names).unionByName(valueless, allowMissingColumns=True)

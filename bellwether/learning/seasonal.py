@@ -9,12 +9,10 @@ from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from bellwether.functions.dates import month_start
-from bellwether.operators.metadata import series_with_frequency
+from bellwether.operators.frequencies import working_frequencies
 from bellwether.operators.recursions import per_series
-from bellwether.operators.series import last_in_month, passed_rows
+from bellwether.operators.series import passed_rows
 
 CONFIDENCE_LEVELS = (80, 95)
 
@@ -27,6 +25,15 @@ _MODEL_FIELDS = "is_log, level_gain, has_trend, slope_gain, damping, has_season,
 
 _SPIKE_STEPS = 8.0
 
+# Per frequency: the calendar unit, the units per step, the steps per cycle of seasons and the steps per year.
+_CALENDARS = {
+    "Daily": ("D", 1, 7, 365),
+    "Weekly": ("D", 7, 52, 52),
+    "Monthly": ("M", 1, 12, 12),
+    "Quarterly": ("M", 3, 4, 4),
+    "Annual": ("M", 12, 1, 1),
+}
+
 
 def _without_spikes(values: np.ndarray) -> np.ndarray:
     """Blank out values that jump far away and straight back, as a misplaced decimal point does."""
@@ -41,11 +48,14 @@ def _without_spikes(values: np.ndarray) -> np.ndarray:
     return cleaned
 
 
-def _seasonal_shape(values: np.ndarray, period: int) -> np.ndarray:
+def _seasonal_shape(values: np.ndarray, seasons: np.ndarray, period: int) -> np.ndarray:
     """Each season's effect, from the typical change into it; robust to trends and level jumps."""
-    steps = np.concatenate([[np.nan], np.diff(values), np.full(-len(values) % period, np.nan)]).reshape(-1, period)
-    typical = np.array([np.median(step[np.isfinite(step)]) if np.isfinite(step).any() else 0.0 for step in steps.T])
-    shape = np.cumsum(typical - typical.mean())
+    known = np.flatnonzero(np.isfinite(values))
+    steps, into = np.diff(values[known]), seasons[known[1:]]
+    seen, typical = np.unique(into), np.zeros(period)
+    typical[seen] = [np.median(steps[into == season]) for season in seen]
+    typical[seen] -= typical.sum() / max(len(seen), 1)
+    shape = np.cumsum(typical)
     return shape - shape.mean()
 
 
@@ -58,21 +68,21 @@ def _candidates(known_values: np.ndarray, period: int) -> np.recarray:
     return np.rec.fromrecords(grid, names=_MODEL_FIELDS)
 
 
-def _run_all(values: np.ndarray, models: np.recarray, period: int) -> tuple[np.ndarray, ...]:
+def _run_all(values: np.ndarray, seasons: np.ndarray, models: np.recarray, period: int) -> tuple[np.ndarray, ...]:
     """Every model's final level, slope and seasons, and its one-step errors; a column per model."""
     is_log, level_gain, _, slope_gain, damping, has_season, season_gain = (models[name] for name in models.dtype.names)
     scales = [values, np.log(values)] if is_log.any() else [values]
     series = np.stack(scales, axis=1)[:, is_log]
-    season = np.stack([_seasonal_shape(scale, period) for scale in scales], axis=1)[:, is_log] * has_season
-    level, slope, errors = series[0] - season[0], np.zeros(len(models)), []
+    season = np.stack([_seasonal_shape(scale, seasons, period) for scale in scales], axis=1)[:, is_log] * has_season
+    level, slope, errors = series[0] - season[seasons[0]], np.zeros(len(models)), []
     for time, is_known in enumerate(np.isfinite(values[1:]), start=1):
         slope *= damping
         level += slope
         if is_known:
-            error = series[time] - level - season[time % period]
+            error = series[time] - level - season[seasons[time]]
             level += level_gain * error
             slope += slope_gain * error
-            season[time % period] += season_gain * error
+            season[seasons[time]] += season_gain * error
             errors.append(error)
     return level, slope, season, np.array(errors or [np.zeros(len(models))])
 
@@ -82,12 +92,13 @@ def _describe(model: np.record) -> str:
     return "+".join(parts) + (" (log)" if model.is_log else "")
 
 
-def choose_and_forecast(values: np.ndarray, period: int) -> dict:
-    """Forecast the `period` steps after `values`, which are evenly spaced and NaN where unknown."""
+def choose_and_forecast(values: np.ndarray, seasons: np.ndarray, period: int) -> dict:
+    """Forecast `values`, which are evenly spaced and NaN where unknown, for as long as their `seasons` go on."""
+    given = np.isfinite(values).sum()
     values = _without_spikes(values)
     known = values[np.isfinite(values)]
     models, count = _candidates(known, period), len(known)
-    level, slope, season, errors = _run_all(values, models, period)
+    level, slope, season, errors = _run_all(values, seasons, models, period)
 
     # One-off level jumps are capped, so that they neither choose the model nor set the intervals.
     sizes = np.abs(errors)
@@ -97,47 +108,58 @@ def choose_and_forecast(values: np.ndarray, period: int) -> dict:
     change_of_scale = 2 * models.is_log * np.log(known[1:]).sum() if models.is_log.any() else 0.0
     best = np.argmin((count - 1) * np.log(variance + 1e-300) + change_of_scale + penalty)
 
-    model, horizon = models[best], np.arange(1, period + 1)
+    model, horizon = models[best], np.arange(1, len(seasons) - len(values) + 1)
     damped = np.cumsum(model.damping**horizon)
-    path = level[best] + damped * slope[best] + season[(len(values) - 1 + horizon) % period, best]
+    path = level[best] + damped * slope[best] + season[seasons[len(values) :], best]
     echoes = np.concatenate([[1.0], (model.level_gain + model.slope_gain * damped[:-1]) ** 2])
+    # A step without a value, such as a Sunday, brings no shock.
+    echoes[1:] *= count / len(values)
     deviation = np.sqrt(variance[best] * np.cumsum(echoes) * count / max(count - parameters[best], 1))
     restore = np.exp if model.is_log else np.asarray
-    result = {"horizon": horizon, "model": [_describe(model)] * period, "forecast": restore(path)}
+    choice = {"model": _describe(model), "n_values": given, "n_spikes": given - count, "n_candidates": len(models)}
+    result = {name: np.full(len(horizon), value) for name, value in choice.items()}
+    result |= {"horizon": horizon, "forecast": restore(path)}
     for percent in CONFIDENCE_LEVELS:
         margin = NormalDist().inv_cdf(0.5 + percent / 200) * deviation if count >= 3 else np.nan
         result[f"lower_{percent}"], result[f"upper_{percent}"] = restore(path - margin), restore(path + margin)
     return result
 
 
-def _forecast_series(month: np.ndarray, value: np.ndarray, listed_step: np.ndarray) -> dict:
-    month, value = month[np.isfinite(value)], value[np.isfinite(value)]
-    if len(month) == 0:
+def _forecast_series(observation_date: np.ndarray, value: np.ndarray, frequency: np.ndarray) -> dict:
+    days, value = observation_date[np.isfinite(value)], value[np.isfinite(value)]
+    if len(days) == 0:
         return {}
-    spacing = np.median(np.diff(month)) if len(month) > 2 else listed_step[0]
-    step = max(months for months in (1, 3, 12) if months <= spacing)
-    places = month // step - month[0] // step
-    calendar = np.full(places[-1] + 1, np.nan)
-    calendar[places] = value
-    result = choose_and_forecast(calendar, 12 // step)
-    return result | {"month": (month[-1] // step + result["horizon"]) * step, "step_months": [step] * (12 // step)}
+    unit, step, period, year = _CALENDARS[frequency[0]]
+    times = days.astype(f"datetime64[{unit}]").astype(np.int64)
+    # Weeks keep the weekday of the last value. Stray values within one step are averaged.
+    anchor = times[-1] % step if unit == "D" else 0
+    slots = (times - anchor) // step
+    counts = np.bincount(slots - slots[0])
+    calendar = np.where(counts > 0, np.bincount(slots - slots[0], value) / np.maximum(counts, 1), np.nan)
+
+    slots = np.arange(slots[0], slots[-1] + 1 + year)
+    dates = (slots * step + anchor).astype(f"datetime64[{unit}]").astype("datetime64[D]")
+    week_of_year = np.minimum((dates - dates.astype("datetime64[Y]")).astype(np.int64) // 7, 51)
+    seasons = week_of_year if frequency[0] == "Weekly" else slots % period
+    result = choose_and_forecast(calendar, seasons, period)
+    result |= {"period_start": dates[-year:], "frequency": np.full(year, frequency[0])}
+    if frequency[0] == "Daily" and len(calendar) > 2 * period:
+        is_open = np.isin(seasons[-year:], times % period)
+        result = {name: column[is_open] for name, column in result.items()}
+    return result
 
 
 def seasonal_forecasts(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """A year of forecasts with prediction intervals for every series, in monthly, quarterly or yearly steps.
+    """A year of forecasts with prediction intervals for every series, from all its rows and at its own frequency.
 
-    Daily and weekly series are forecast at month ends. The step follows from a series' own dates, since
-    the listed frequency may be wrong; that decides only for series too short to tell, which get no intervals.
+    The seasons of a daily series are the weekdays, and it is forecast for those on which it has values. All other
+    seasons are yearly. Of a series' `n_values`, `n_spikes` were set aside as one-off errors. A short series is too
+    short for trends or seasons, which `n_candidates` shows, and one with under three values gets no intervals.
     """
-    quarterly = series_with_frequency(dim, "quarterly").withColumn("step", F.lit(3))
-    annual = series_with_frequency(dim, "annual").withColumn("step", F.lit(12))
-    listed = quarterly.unionByName(annual).groupBy("series_id").agg(F.min("step").alias("step"))
-    months = (
-        last_in_month(passed_rows(fact))
-        .join(listed, "series_id", "left")
-        .select("series_id", "month", "value", F.coalesce("step", F.lit(1)).alias("listed_step"))
-    )
     bounds = ", ".join(f"lower_{percent} double, upper_{percent} double" for percent in CONFIDENCE_LEVELS)
-    schema = f"month int, horizon int, step_months int, model string, forecast double, {bounds}"
-    forecasts = per_series(months, "month", _forecast_series, schema)
-    return forecasts.withColumn("month", month_start(F.col("month"))).withColumnRenamed("month", "period_start")
+    schema = (
+        f"period_start date, horizon int, frequency string, model string, forecast double, {bounds}, "
+        "n_values int, n_spikes int, n_candidates int"
+    )
+    rows = passed_rows(fact).join(working_frequencies(fact, dim), "series_id")
+    return per_series(rows, "observation_date", _forecast_series, schema)

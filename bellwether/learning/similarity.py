@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellwether.functions.dates import month_number_of
+from bellwether.learning.convergence import warn_unsettled
 from bellwether.operators.matrices import as_lists, as_matrix
 from bellwether.operators.series import monthly_changes, passed_rows, with_change_moments
 from bellwether.operators.tiles import TILE_ROWS, Matches, match_in_cells
@@ -28,7 +29,8 @@ LOCKSTEP = 0.9
 
 _SEED = 20200101
 _BUCKET_ROWS = 128
-_CLUSTERING_ROWS_PER_TASK = 200_000
+_CLUSTERING_ROWS_PER_TASK, _MIN_CLUSTERING_TASKS = 20_000, 4
+_MAX_PASSES = 500
 
 
 def movement_vectors(fact: DataFrame, first_month: date = FIRST_MONTH, last_month: date = LAST_MONTH) -> DataFrame:
@@ -92,13 +94,15 @@ def families(vectors: DataFrame, count: int = 8) -> DataFrame:
         return empty_frame(vectors.sparkSession, "series_id string, cluster int, distance double")
     # A layout that depends on the data alone makes the seeded start, and so the grouping, repeatable.
     points = (
-        vectors.repartition(math.ceil(size / _CLUSTERING_ROWS_PER_TASK), "series_id")
+        vectors.repartition(max(math.ceil(size / _CLUSTERING_ROWS_PER_TASK), _MIN_CLUSTERING_TASKS), "series_id")
         .sortWithinPartitions("series_id")
         .withColumn("features", array_to_vector(F.col("vector")))
     )
     # The default block solver fails when there are fewer distinct vectors than clusters.
-    k_means = KMeans(k=count, seed=_SEED, maxIter=100, solver="row", predictionCol="cluster")
-    assigned = k_means.fit(points).transform(points)
+    model = KMeans(k=count, seed=_SEED, maxIter=_MAX_PASSES, solver="row", predictionCol="cluster").fit(points)
+    if model.summary.numIter >= _MAX_PASSES:
+        warn_unsettled("k-means", _MAX_PASSES)
+    assigned = model.transform(points)
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     squares = F.zip_with("vector", "mean", lambda entry, mean: (entry - mean) * (entry - mean))
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)

@@ -18,7 +18,7 @@ _PRIOR_MEANS = np.array([0.0, 1.5])
 _PRIOR_WEIGHT = 4.0
 _PRIOR_MONTHS = np.array([60.0, 12.0])
 _OUTLIER_DEVIATIONS = 4.0
-_MAX_PASSES = 60
+_MAX_PASSES = 1000
 
 
 def _filter(odds_ratios: list[float], enter: float, leave: float) -> tuple[list[float], list[float]]:
@@ -54,7 +54,7 @@ def fit_switching(changes: np.ndarray) -> dict:
         evidence = ((scores - means[0]) ** 2 - (scores - means[1]) ** 2) / (2 * variance)
         before, after = _filter(np.exp(np.clip(evidence * known, -30, 30)).tolist(), enter, leave)
         earlier, downturn = downturn, _smooth(before, after, enter, leave)
-        if np.abs(downturn - earlier).max() < 1e-3:
+        if converged := np.abs(downturn - earlier).max() < 1e-3:
             break
         stayed = np.sum(np.array(after[:-1]) * (1 - leave) * downturn[1:] / np.array(before[1:]))
         enter = (downturn[1:].sum() - stayed + 1) / ((1 - downturn[:-1]).sum() + _PRIOR_MONTHS[0])
@@ -69,6 +69,7 @@ def fit_switching(changes: np.ndarray) -> dict:
         "downturn_change": centre + unit * means[1],
         "expansion_months": 1 / enter,
         "downturn_months": 1 / leave,
+        "converged": converged,
     }
 
 
@@ -77,6 +78,7 @@ def downturn_regimes(fact: DataFrame, dim: DataFrame) -> DataFrame:
 
     `downturn_probability` weighs all months, `filtered_probability` only those up to the row. The `change`
     columns are the states' mean monthly changes and the `months` columns their expected lengths.
+    `converged` is false for a series whose fit ran out of passes.
     """
 
     def fit(month, value):
@@ -90,7 +92,7 @@ def downturn_regimes(fact: DataFrame, dim: DataFrame) -> DataFrame:
     months = last_in_month(only_series(passed_rows(fact), jobless_series(dim))).select("series_id", "month", "value")
     schema = (
         "month int, value double, downturn_probability double, filtered_probability double, expansion_change double, "
-        "downturn_change double, expansion_months double, downturn_months double"
+        "downturn_change double, expansion_months double, downturn_months double, converged boolean"
     )
     fitted = per_series(months, "month", fit, schema)
     return fitted.withColumn("month", month_start(F.col("month"))).withColumnRenamed("month", "month_start")

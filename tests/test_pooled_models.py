@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from bellwether.learning import classifiers, factors, forecasts, nowcast
+from bellwether.learning.convergence import ConvergenceWarning
+from bellwether.learning.linear import fit_probability
 from bellwether.operators.series import passed_rows
+from bellwether.session import checkpoint
 from bellwether.sources.tables import read_table, read_tables
 from tests.helpers import (
     area_under_roc,
@@ -97,6 +100,13 @@ def test_rows_are_scored_even_if_no_value_has_ever_failed(spark):
     assert list(found.probability) == pytest.approx([0.1, 0.1])
 
 
+@pytest.mark.filterwarnings("error::bellwether.learning.convergence.ConvergenceWarning")
+def test_the_logistic_fit_sees_small_differences_and_settles_on_separable_classes(spark):
+    rows = frame(spark, [(step / 1000, step > 20) for step in range(40)], "x double, y boolean")
+    scored = pandas_of(rows.withColumn("probability", fit_probability(rows, ["x"], F.col("y"))), "x")
+    assert ((scored.probability > 0.5) == scored.y).all()
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_the_common_factor_is_the_first_singular_vector(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -110,7 +120,7 @@ def test_the_common_factor_is_the_first_singular_vector(spark, request, folder):
     np.testing.assert_allclose(found.factor, direction * np.sign(direction[np.abs(direction).argmax()]), atol=1e-8)
 
 
-def test_a_calendar_too_long_for_one_pass_gives_the_same_factors(spark):
+def test_a_calendar_too_long_for_one_pass_gives_the_same_factors(spark, monkeypatch):
     rng = np.random.default_rng(6)
     matrix = (rng.normal(size=(80, 2)) * [3, 2]) @ rng.normal(size=(2, 50)) + rng.normal(size=(80, 50))
     cells = [(f"S{row}", period, score) for (row, period), score in np.ndenumerate(matrix)]
@@ -118,6 +128,9 @@ def test_a_calendar_too_long_for_one_pass_gives_the_same_factors(spark):
     _, sizes, directions = np.linalg.svd(matrix)
     np.testing.assert_allclose(found.strengths, sizes[:2] ** 2, rtol=1e-6)
     np.testing.assert_allclose(np.abs(directions[:2] @ found.directions), np.eye(2), atol=1e-4)
+    monkeypatch.setattr(factors, "_MAX_PASSES", 1)
+    with pytest.warns(ConvergenceWarning):
+        factors.leading_factors(frame(spark, cells, "series_id string, period int, score double"), 2, cells=400)
 
 
 def test_a_nowcast_follows_the_indicators_as_they_arrive_and_ends_with_the_release(spark):
@@ -138,6 +151,8 @@ def test_a_nowcast_follows_the_indicators_as_they_arrive_and_ends_with_the_relea
     tables = {"fact_observations": stored, "raw_observations": feed, "dim_series": dim}
     found = pandas_of(nowcast.nowcasts(*[frame(spark, rows, name) for name, rows in tables.items()]), "as_of_date")
 
+    assert found.status.iloc[-1] == "published"
+    found = found.dropna(subset="nowcast")
     assert set(zip(found.series_id, found.quarter_start)) == {("GDP", date(2025, 4, 1))}
     assert list(found.as_of_date) == list(pd.date_range(last_load, release, inclusive="left").date)
     before, after = (found[(found.as_of_date >= arrival.date()) == side] for side in (False, True))
@@ -148,16 +163,42 @@ def test_a_nowcast_follows_the_indicators_as_they_arrive_and_ends_with_the_relea
 
 def final_misses(nowcasts, released: pd.DataFrame) -> pd.DataFrame:
     """How many standard errors each quarter's last nowcast, and the last published value, lay from its release."""
-    final = pandas_of(nowcasts, "as_of_date").groupby(["series_id", "quarter_start"]).last().reset_index()
+    final = pandas_of(nowcasts.dropna(), "as_of_date").groupby(["series_id", "quarter_start"]).last().reset_index()
     scored = final.merge(released, left_on=["series_id", "quarter_start"], right_on=list(KEY))
     assert len(scored) > 100
     return scored[["nowcast", "last_value"]].sub(scored.value, axis=0).abs().div(scored.standard_error, axis=0)
 
 
 @pytest.fixture(scope="module")
-def misses_on_the_feed(spark, large_dir) -> pd.DataFrame:
+def nowcasts_on_the_feed(spark, large_dir):
     tables = read_tables(spark, large_dir, "fact_observations", "raw_observations", "dim_series")
-    return final_misses(nowcast.nowcasts(*tables), sql_frame(large_dir, "current_readings", *KEY))
+    return checkpoint(nowcast.nowcasts(*tables))
+
+
+@pytest.fixture(scope="module")
+def misses_on_the_feed(nowcasts_on_the_feed, large_dir) -> pd.DataFrame:
+    return final_misses(nowcasts_on_the_feed, sql_frame(large_dir, "current_readings", *KEY))
+
+
+def test_exactly_the_series_with_quarterly_dates_have_a_nowcast_or_a_reason(nowcasts_on_the_feed, large_dir):
+    found, audit = pandas_of(nowcasts_on_the_feed, "series_id"), sql_frame(large_dir, "frequency_audit", "series_id")
+    regular = audit.dropna(subset="inferred_frequency")
+    assert (regular.series_id.isin(found.series_id) == (regular.inferred_frequency == "Quarterly")).all()
+    assert (found.nowcast.notna() == found.status.isin(["estimated", "pooled"])).all()
+    assert set(found.status) >= {"estimated", "discontinued"}
+
+
+def test_the_whole_history_shapes_the_fit_and_a_new_series_borrows_from_the_others(spark):
+    def latest(early_growth: float) -> pd.DataFrame:
+        growth = np.where(np.arange(141) < 40, early_growth, 0.01) + np.random.default_rng(3).normal(0, 0.01, 141)
+        rows = [fact_row("OLD", month(3 * index, 1990), level) for index, level in enumerate(np.exp(growth.cumsum()))]
+        rows += [fact_row("NEW", month(0, 2025), 100), fact_row("NEW", month(9, 2024), None)]
+        tables = {"fact_observations": rows, "raw_observations": [], "dim_series": []}
+        found = nowcast.nowcasts(*[frame(spark, rows, name) for name, rows in tables.items()])
+        return pandas_of(found.withColumn("growth", F.col("nowcast") / F.col("last_value")), "series_id")
+
+    slow, fast = latest(-0.02), latest(0.04)
+    assert list(slow.status) == ["pooled", "estimated"] and (fast.growth > slow.growth + 0.005).all()
 
 
 def test_nowcasts_beat_the_last_published_value_and_their_errors_hold(misses_on_the_feed):
@@ -165,7 +206,7 @@ def test_nowcasts_beat_the_last_published_value_and_their_errors_hold(misses_on_
     assert (misses_on_the_feed.nowcast < 2).mean() > 0.85
 
 
-@pytest.mark.xfail(reason="growth stalls in the feed's quarters, which suits the last value; the gain is about 9%")
+@pytest.mark.xfail(strict=True, reason="growth stalls in the feed's quarters, which suits the last value")
 def test_nowcasts_gain_a_tenth_on_the_last_published_value(misses_on_the_feed):
     assert misses_on_the_feed.nowcast.median() < 0.9 * misses_on_the_feed.last_value.median()
 

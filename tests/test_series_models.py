@@ -1,5 +1,7 @@
 """Models of a single series, against brute force or against series whose truth is known."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -137,7 +139,12 @@ def test_the_switching_model_finds_planted_downturns(spark):
     assert np.mean((found["RATE"].downturn_probability > 0.5) == is_downturn) > 0.97
     assert found["RATE"].downturn_change.iloc[0] == pytest.approx(0.25, abs=0.05)
     assert found["RATE"].downturn_months.iloc[0] == pytest.approx(12, abs=4)
-    assert found["FLAT"].downturn_probability.max() < 0.5
+    assert found["FLAT"].downturn_probability.max() < 0.5 and found["RATE"].converged.all()
+
+
+def test_the_switching_model_says_when_it_ran_out_of_passes(monkeypatch):
+    monkeypatch.setattr(switching, "_MAX_PASSES", 1)
+    assert not switching.fit_switching(np.repeat([0.0, 1.0], [40, 9]))["converged"]
 
 
 def test_the_switching_model_agrees_with_labels_that_it_never_saw(spark, small_dir):
@@ -164,13 +171,25 @@ def test_model_selection_picks_the_components_that_a_series_has(spark):
     assert list(found["SINGLE"].forecast) == [4] and found["SINGLE"].upper_95.isna().all()
 
 
+def test_daily_and_weekly_series_are_forecast_from_all_their_rows_at_their_own_step(spark):
+    days = [date(2024, 1, 1) + timedelta(offset) for offset in range(140)]
+    rows = [fact_row("DAILY", day, 900 if day == days[50] else 10 + day.weekday()) for day in days if day.weekday() < 5]
+    rows += [fact_row("WEEKLY", day, 3) for day in days[5::7]]
+    fact, dim = frame(spark, rows, "fact_observations"), frame(spark, [], "dim_series")
+    daily, weekly = by_series(seasonal.seasonal_forecasts(fact, dim), "horizon").values()
+    assert (set(daily.n_values), set(daily.n_spikes), len(daily)) == ({100}, {1}, 52 * 5)
+    np.testing.assert_allclose(daily.forecast, [10 + day.weekday() for day in daily.period_start], atol=0.01)
+    assert list(weekly.period_start) == [days[138] + timedelta(weeks=ahead) for ahead in range(1, 53)]
+    assert set(weekly.n_values) == {20} and weekly.n_candidates.max() < daily.n_candidates.min()
+
+
 def test_year_ahead_forecasts_beat_the_last_value_and_their_intervals_hold(spark, large_dir):
     fact, dim = read_tables(spark, large_dir, "fact_observations", "dim_series")
     cut_off = month(0, 2024)
     found = pandas_of(seasonal.seasonal_forecasts(fact.where(F.col("observation_date") < cut_off), dim), "series_id")
-    months = sql_frame(large_dir, "month_values", "series_id", "month_start")
-    last = months[months.month_start < cut_off].groupby("series_id").value.last().rename("last_value")
-    later = months[months.month_start >= cut_off].rename(columns={"month_start": "period_start"})
+    rows = sql_frame(large_dir, "passed_rows", "series_id", "observation_date")
+    last = rows[rows.observation_date < cut_off].groupby("series_id").value.last().rename("last_value")
+    later = rows[rows.observation_date >= cut_off].rename(columns={"observation_date": "period_start"})
     held_out = found.merge(later, on=["series_id", "period_start"]).join(last, on="series_id").dropna()
 
     misses = held_out[["forecast", "last_value"]].sub(held_out.value, axis=0).abs().groupby(held_out.series_id).mean()

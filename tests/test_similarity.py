@@ -52,7 +52,14 @@ def test_groups_equal_the_closure_of_all_links(case):
     for _ in range(10):
         reached = reached.astype(float) @ reached > 0
     expected = zip(known.index, known.index[reached.argmax(axis=1)], reached.sum(axis=1), linked.sum(axis=1) - 1)
-    assert rows_of(lockstep.lockstep_groups(vectors, tile_rows=tile_rows)) == list(expected)
+    assert rows_of(lockstep.lockstep_groups(vectors, block_rows=tile_rows)) == list(expected)
+
+
+def test_the_exact_search_takes_fewer_products_than_comparing_all_pairs(case):
+    vectors, known, tile_rows = case
+    pairs = lockstep.block_pairs(vectors.selectExpr("*", "1L AS copies"), 0.9, tile_rows)
+    (products,) = pairs.selectExpr("sum(size(members) * coalesce(size(others), (size(members) - 1) / 2))").first()
+    assert products < len(known) * (len(known) - 1) / 2
 
 
 def test_nearly_all_correlated_pairs_are_found_each_once_and_no_others(case):
@@ -85,7 +92,13 @@ def test_only_series_that_move_in_all_months_of_the_span_are_compared(spark):
 
 
 @pytest.mark.parametrize("shapes", [1, 3])
-def test_fewer_shapes_than_families_each_get_their_own(spark, shapes):
+def test_fewer_shapes_than_families_each_get_their_own_in_several_tasks(spark, shapes, monkeypatch):
+    def counting(k_means, points):
+        assert points.rdd.getNumPartitions() > 1
+        return fit(k_means, points)
+
+    fit = similarity.KMeans.fit
+    monkeypatch.setattr(similarity.KMeans, "fit", counting)
     copies = [(f"S{number}", np.eye(3)[number % shapes].tolist()) for number in range(12)]
     found = pandas_of(similarity.families(frame(spark, copies, VECTORS)), "series_id")
     assert (len(found), found.cluster.nunique(), found.distance.max()) == (12, shapes, 0)
