@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from bellwether.functions.dates import month_number, month_start
 from bellwether.functions.metrics import is_passed
 from bellwether.functions.parsing import respelt
+from bellwether.operators.frequencies import frequency_of_spacing, spacing
 from bellwether.operators.hot_keys import with_group_totals
 from bellwether.operators.metadata import only_series, series_with_frequency
 from bellwether.operators.series import along_series, passed_rows, up_to_here
 from bellwether.rules import FREQUENCIES
 from bellwether.session import checkpoint
 
-# The least and greatest usual spacing, in days, of each of the `FREQUENCIES`.
-_SPACINGS = ((1, 4), (5, 10), (28, 31), (89, 92), (365, 366))
-
 
 def coverage(catalog: DataFrame, dim: DataFrame, fact: DataFrame) -> DataFrame:
     """Every id of the catalogue, the metadata or the fact table, with the first `issue` that it has."""
@@ -60,23 +58,11 @@ def profile(fact: DataFrame) -> DataFrame:
     )
 
 
-def _spacing(fact: DataFrame) -> DataFrame:
-    """Each series' `last_date` and `usual_step_days`, the lower median of the days between its passed rows."""
-    step = F.datediff("observation_date", F.lag("observation_date").over(along_series()))
-    usual_step = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY step)").cast("int")
-    return (
-        passed_rows(fact)
-        .withColumn("step", step)
-        .groupBy("series_id")
-        .agg(F.max("observation_date").alias("last_date"), usual_step.alias("usual_step_days"))
-    )
-
-
 def freshness(fact: DataFrame, stale_after_steps: int = 3) -> DataFrame:
     """How far each series lags the newest capture day, against the median spacing of its own dates."""
     today = fact.select(F.max("captured_date")).scalar()
     return (
-        _spacing(fact)
+        spacing(fact)
         .select("series_id", "last_date", F.datediff(today, "last_date").alias("days_behind"), "usual_step_days")
         .withColumn("is_stale", F.col("days_behind") > stale_after_steps * F.col("usual_step_days"))
     )
@@ -84,9 +70,9 @@ def freshness(fact: DataFrame, stale_after_steps: int = 3) -> DataFrame:
 
 def frequency_audit(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """The frequency that each series' dates show against the (least) one that its metadata declares."""
-    step, inferred, declared = F.col("usual_step_days"), F.col("inferred_frequency"), F.col("declared_frequency")
-    by_spacing = F.coalesce(*[F.when(step.between(*days), name) for name, days in zip(FREQUENCIES, _SPACINGS)])
-    declarations = dim.groupBy("series_id").agg(
+    inferred, declared = F.col("inferred_frequency"), F.col("declared_frequency")
+    stated = dim.where(F.trim("frequency") != "")
+    declarations = stated.groupBy("series_id").agg(
         F.min("frequency").alias("declared_frequency"), F.max("frequency").alias("also_declared")
     )
     verdict = (
@@ -98,10 +84,10 @@ def frequency_audit(fact: DataFrame, dim: DataFrame) -> DataFrame:
         .otherwise("wrong")
     )
     return (
-        _spacing(fact)
-        .withColumn("inferred_frequency", by_spacing)
+        spacing(fact)
+        .withColumn("inferred_frequency", frequency_of_spacing())
         .join(declarations, "series_id", "left")
-        .select("series_id", step, inferred, declared, verdict.alias("verdict"))
+        .select("series_id", "usual_step_days", inferred, declared, verdict.alias("verdict"))
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bellwether.analytics import (
+    cycles,
     headlines,
     indices,
     inventory,
@@ -203,9 +204,14 @@ def granger_causality(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.granger_tests(read_table(spark, data_dir, FACT))
 
 
+def downturn_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series lined up on the start of each national downturn, beside its path in the earlier ones."""
+    return cycles.downturn_paths(*read_tables(spark, data_dir, FACT, "downturn_labels"))
+
+
 def turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' alternating cyclical peaks and troughs, with the length and size of the phases between."""
-    return timing.turning_points(read_table(spark, data_dir, FACT))
+    return cycles.turning_points(read_table(spark, data_dir, FACT))
 
 
 def composite_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from bellwether.functions import metrics
 from bellwether.functions.dates import utc_day
-from bellwether.operators.hot_keys import HOT_ROWS, hot_keys, sliced_value_runs, value_runs, with_previous_time
-from bellwether.operators.observations import last_entries, readings, usable
+from bellwether.operators.hot_keys import HOT_ROWS, hot_keys, sliced_value_runs, value_runs, with_previous
+from bellwether.operators.observations import last_entries, readings, usable, validated
 from bellwether.operators.series import whole_series, with_gap
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import CAPTURE_KEY, FACT_KEY
@@ -147,10 +147,14 @@ def revision_statistics(feed: DataFrame) -> DataFrame:
 
 def capture_changes(feed: DataFrame) -> DataFrame:
     """Each capture against its series' previous one: dates added, changed, unchanged and dropped."""
-    pairs = F.collect_list(F.struct("observation_date", "value"))
-    # The contents are as large as the feed, so they are never to be broadcast.
-    contents = readings(feed).groupBy(*CAPTURE_KEY).agg(F.map_from_entries(pairs).alias("content")).hint("merge")
-    captures = with_previous_time(feed.select(*CAPTURE_KEY).distinct(), ["series_id"], "captured_ts", "previous_ts")
+    day = F.col("observation_date")
+    # Unusable rows gather under a null date, so a capture with nothing else still gets its row.
+    contents = (
+        last_entries(validated(feed).withColumn("observation_date", F.when(F.col("is_usable"), day)))
+        .groupBy(*CAPTURE_KEY)
+        .agg(F.map_from_entries(F.collect_list(F.when(day.isNotNull(), F.struct(day, "value")))).alias("content"))
+    )
+    earlier = F.struct(F.col("captured_ts").alias("previous_ts"), F.col("content").alias("previous"))
 
     def size(collection: Column) -> Column:
         return F.when(collection.isNotNull(), F.size(collection)).otherwise(0).cast("long")
@@ -160,8 +164,8 @@ def capture_changes(feed: DataFrame) -> DataFrame:
     equal = F.col("equal")
     shared = F.col("changed") + F.col("unchanged")
     return (
-        captures.join(contents.toDF("series_id", "previous_ts", "previous"), ["series_id", "previous_ts"], "left")
-        .join(contents, list(CAPTURE_KEY), "left")
+        with_previous(contents, ["series_id"], "captured_ts", earlier, "earlier")
+        .select(*contents.columns, "earlier.*")
         .withColumn("equal", comparisons)
         .withColumn("changed", size(equal) - size(F.array_remove(equal, False)))
         .withColumn("unchanged", size(equal) - size(F.array_remove(equal, True)))

@@ -1,6 +1,7 @@
 WITH declarations AS (
     SELECT series_id, min(frequency) AS declared_frequency, count(DISTINCT frequency) AS spellings
     FROM dim_series
+    WHERE trim(frequency, ' ') <> ''
     GROUP BY ALL
 )
 SELECT series_id, usual_step_days,

@@ -1,17 +1,9 @@
-"""When series turn, and which of them move ahead of the national jobless rate."""
+"""Which series move ahead of the national jobless rate."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bellwether.functions.dates import month_start
-from bellwether.operators.series import (
-    MIN_MONTHLY_CHANGES,
-    along_series,
-    last_in_month,
-    monthly_changes,
-    passed_rows,
-    up_to_here,
-)
+from bellwether.operators.series import MIN_MONTHLY_CHANGES, along_series, monthly_changes, passed_rows
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.session import broadcast_if_small
 
@@ -73,33 +65,3 @@ def granger_tests(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .where(F.col("n_months") >= MIN_MONTHLY_CHANGES)
         .withColumn("f_statistic", f_statistic)
     )
-
-
-def turning_points(fact: DataFrame, reach: int = 5) -> DataFrame:
-    """Each series' cyclical peaks and troughs, after Bry and Boschan (1971), with the phase that led to each.
-
-    A peak is a month value above those of the `reach` months before it and not below those after it; a
-    trough is the reverse. Of several in a row the most extreme, then the earliest, stays, so they alternate.
-    """
-    by_month, value, turn = along_series("month"), F.col("value"), F.col("turn")
-    before, after = by_month.rangeBetween(-reach, -1), by_month.rangeBetween(1, reach)
-    is_peak = (value > F.max(value).over(before)) & (value >= F.max(value).over(after))
-    is_trough = (value < F.min(value).over(before)) & (value <= F.min(value).over(after))
-    most_extreme = F.min(F.struct(F.when(turn == "peak", -value).otherwise(value), "month", value))
-    turns = (
-        last_in_month(passed_rows(fact))
-        .withColumn("turn", F.when(is_peak, "peak").when(is_trough, "trough"))
-        .where(turn.isNotNull())
-        .withColumn("stretch", F.count_if(turn != F.lag(turn).over(by_month)).over(up_to_here("month")))
-        .groupBy("series_id", "stretch", turn)
-        .agg(most_extreme.alias("kept"))
-        .select("series_id", turn, "kept.month", "kept.value")
-    )
-    return turns.select(
-        "series_id",
-        month_start(F.col("month")).alias("month_start"),
-        turn,
-        value,
-        (F.col("month") - F.lag("month").over(by_month)).alias("phase_months"),
-        (value - F.lag(value).over(by_month)).alias("phase_change"),
-    )

@@ -61,17 +61,16 @@ def _sliced(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("slice", time_slot(time, MICROS_PER_MINUTE))
 
 
-def with_previous_time(rows: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:
-    """Add `name`: the key's next earlier `time`, null for its first. Rows must be unique by key and time."""
-    sliced = _sliced(rows, time)
-    slice_before = F.lag("slice_end").over(Window.partitionBy(*key).orderBy("slice"))
-    carried = (
-        sliced.groupBy(*key, "slice")
-        .agg(F.max(time).alias("slice_end"))
-        .select(*key, "slice", slice_before.alias("carried"))
-    )
-    inside = F.lag(time).over(Window.partitionBy(*key, "slice").orderBy(time))
-    return sliced.join(carried, [*key, "slice"]).select(*rows.columns, F.coalesce(inside, "carried").alias(name))
+def with_previous(rows: DataFrame, key: Sequence[str], time: str, carried: Column, name: str) -> DataFrame:
+    """Add `name`: `carried` of the key's row with the next earlier `time`, null for its first.
+
+    Rows must be unique by key and time. Only each slice's first and last row meet those of other slices.
+    """
+    in_slice = Window.partitionBy(*key, "slice").orderBy(time)
+    opens, closes = F.lag(time).over(in_slice).isNull(), F.lead(time).over(in_slice).isNull()
+    inside = {name: F.lag(carried).over(in_slice), "opens": opens, "slice": F.when(~opens & ~closes, F.col("slice"))}
+    across = F.when(F.col("opens"), F.lag(carried).over(in_slice)).otherwise(F.col(name))
+    return _sliced(rows, time).withColumns(inside).select(*rows.columns, across.alias(name))
 
 
 def _opens_run(value: str, in_order: WindowSpec) -> Column:

@@ -77,6 +77,11 @@ def test_a_load_parses_once_cuts_repeated_keys_early_and_shuffles_stored_rows_on
     assert len(shuffles(plan)) == 2
 
 
+def test_captures_are_compared_in_one_scan_and_without_a_join(spark, tiny_dir, plan_of):
+    plan = plan_of(QUERIES["capture_changes"](spark, tiny_dir))
+    assert (plan.count("FileScan"), plan.count("Join")) == (1, 0)
+
+
 def test_a_join_side_is_broadcast_only_up_to_its_limit(spark, plan_of):
     large, side = spark.range(1000), spark.range(10)
     assert "BroadcastHashJoin" in plan_of(large.join(session.broadcast_if_small(side, max_rows=10), "id"))

@@ -56,7 +56,7 @@ def test_the_history_is_the_same_when_some_series_count_as_hot(spark, odd_dir):
 def test_the_previous_time_equals_a_plain_lag(spark):
     events = frame(spark, bursty_events(), EVENTS)
     plain = events.withColumn("before", F.lag("time").over(Window.partitionBy("key").orderBy("time")))
-    assert_same_rows(hot_keys.with_previous_time(events, ["key"], "time", "before"), plain)
+    assert_same_rows(hot_keys.with_previous(events, ["key"], "time", F.col("time"), "before"), plain)
 
 
 def test_group_totals_equal_a_plain_window_but_spread_the_group(spark):

@@ -4,9 +4,11 @@ from datetime import date, timedelta
 
 import numpy as np
 
-from bellwether.analytics import inventory, load_quality, regimes, resampling, revisions, timing
+from bellwether.analytics import cycles, inventory, load_quality, regimes, resampling, revisions, timing
+from bellwether.jobs.flags import decimal_slips
 from bellwether.operators.series import passed_rows
-from tests.helpers import STAMP, at, column_of, fact_frame, fact_row, frame, month, rows_of
+from bellwether.sources.tables import read_table
+from tests.helpers import STAMP, at, column_of, fact_frame, fact_row, frame, month, pandas_of, rows_of, sql_frame
 
 
 def captures(spark, *contents: dict[str, str]):
@@ -88,10 +90,49 @@ def test_neither_the_first_capture_nor_a_filled_hole_is_a_release(spark):
 
 
 def test_turning_points_alternate_and_keep_the_higher_of_two_peaks(spark):
-    turns = timing.turning_points(fact_frame(spark, A=[0, 1, 5, 3, 4, 6, 2, 1, 1, 2, 3], FLAT=[1] * 9), reach=2)
+    fact = fact_frame(spark, A=[0, 1, 5, 3, 4, 6, 2, 1, 1, 2, 3], FLAT=[1] * 9)
+    turns = cycles.turning_points(fact, reach=2, min_phase=2, min_cycle=4)
     assert rows_of(turns) == [("A", month(5), "peak", 6.0, None, None), ("A", month(7), "trough", 1.0, 2, -5.0)]
 
 
+def test_slow_series_turn_too(spark):
+    years = [fact_row("A", month(12 * index), value) for index, value in enumerate([1, 3, 2, 4])]
+    quarters = [fact_row("Q", month(3 * index), value) for index, value in enumerate([1, 5, 2, 3, 4, 6, 5, 4])]
+    turns = cycles.turning_points(frame(spark, years + quarters, "fact_observations"))
+    assert [row[:3] for row in rows_of(turns)] == [("A", month(12), "peak"), ("A", month(24), "trough"), ("Q", month(15), "peak")]
+
+
+def test_dated_cycles_have_whole_windows_long_phases_and_the_right_sign(spark, small_dir):
+    turns = pandas_of(cycles.turning_points(read_table(spark, small_dir, "fact_observations")), "series_id", "month_start")
+    by_series, phases = turns.groupby("series_id"), turns.dropna()
+    assert len(phases) > 300 and (turns.turn != by_series.turn.shift()).all()
+    assert phases.phase_months.min() >= 5 and (turns.phase_months + by_series.phase_months.shift()).min() >= 15
+    assert (np.sign(phases.phase_change) == np.where(phases.turn == "peak", 1, -1)).all()
+    spans = sql_frame(small_dir, "month_values", "series_id").groupby("series_id").month_start.agg(["min", "max"])
+    for turn in turns.join(spans, on="series_id").itertuples():
+        assert min(turn.month_start - turn.min, turn.max - turn.month_start) >= timedelta(150)
+
+
+def test_slips_are_found_side_by_side_and_at_the_end_but_good_values_and_jumps_are_left(spark):
+    fact = fact_frame(
+        spark,
+        AROUND=[4, 4, 40, 4, 40, 4, 4],
+        JUMP=[4, 4, 4, 4, 40, 40, 40, 40],
+        LAST=[4, 4.1, 4, 41],
+        PAIR=[4, 4, 41, 40, 4, 4],
+        SMALL=[-4, -0.04, -4],
+        SPIKE=[4, 4, 20, 4, 0, 4],
+    )
+    assert rows_of(decimal_slips(fact).select("series_id", "observation_date", "shift")) == [
+        ("AROUND", month(2), 1),
+        ("AROUND", month(4), 1),
+        ("LAST", month(3), 1),
+        ("PAIR", month(2), 1),
+        ("PAIR", month(3), 1),
+        ("SMALL", month(1), -2),
+    ]
+
+
 def test_only_a_series_that_moves_first_helps_to_predict_the_national_rate(spark):
     rng = np.random.default_rng(1)
     walk = rng.normal(size=121).cumsum()
