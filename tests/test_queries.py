@@ -8,6 +8,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from bellwether.plain_sql import has_plain_sql, plain_sql
 from bellwether.queries import QUERIES, purpose
@@ -22,6 +24,16 @@ PARTLY_STATED = {
 STATED = [name for name in QUERIES if has_plain_sql(name) or name in PARTLY_STATED]
 UNSTATED = [name for name in QUERIES if name not in STATED]
 ACROSS_SERIES = ["composite_index", "common_factor", "series_clusters", "quality_flag_classifier"]
+# These add up huge values that nearly cancel, so the order of the sum shows in the result.
+CANCELLING_SUMS = {"seasonal_adjustment": 1e-6, "downturn_comparison": 1e-6, "model_storage_overrides": 1e-3}
+NEED_UNBROKEN_YEARS = ["comovement_groups", "approx_correlated_pairs", "series_clusters"]
+
+DOCS = Path(__file__).parents[1] / "docs"
+DECLARED_COLUMNS = dict(re.findall(r"^- `(\w+)`: `(.*)`$", (DOCS / "columns.md").read_text(), re.MULTILINE))
+
+
+def assert_declared_types(name: str, result: pa.Table) -> None:
+    assert from_arrow_schema(result.schema).simpleString() == StructType.fromDDL(DECLARED_COLUMNS[name]).simpleString()
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +57,8 @@ def results(request, spark):
 def test_query_equals_its_plain_sql(request, results, name, folder):
     statement, *open_columns = PARTLY_STATED.get(name, (name,))
     expected = run_sql(request.getfixturevalue(folder), plain_sql(statement))
-    # Seasonal effects are small differences between means of values in the millions.
-    tolerance = 1e-6 if name == "seasonal_adjustment" else 1e-9
+    tolerance = CANCELLING_SUMS.get(name, 1e-9)
+    assert_declared_types(name, results[name, folder].result())
     assert_same_rows(results[name, folder].result().drop_columns(open_columns), expected, tolerance)
     assert expected.num_rows > 0 or folder == "empty_dir"
 
@@ -62,10 +74,14 @@ def test_extreme_values_dates_and_ids_pass_through_the_jobs(extreme_dir, results
     [*product(UNSTATED, ["tiny_dir", "odd_dir", "empty_dir"]), *product(ACROSS_SERIES, ["extreme_dir"])],
 )
 def test_estimates_stay_finite_on_awkward_tables(results, name, folder):
-    numbers = [column for column in results[name, folder].result().columns if pa.types.is_floating(column.type)]
+    result = results[name, folder].result()
+    assert_declared_types(name, result)
+    if folder == "tiny_dir" or (folder == "odd_dir" and name not in NEED_UNBROKEN_YEARS):
+        assert all(column.null_count < result.num_rows for column in result.columns)
+    numbers = [column for column in result.columns if pa.types.is_floating(column.type)]
     assert all(pc.all(pc.is_finite(column), min_count=0).as_py() for column in numbers)
 
 
 def test_the_documentation_lists_every_query_with_its_purpose():
-    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    listing = (DOCS / "queries.md").read_text()
     assert dict(re.findall(r"\| `(\w+)` \| (.*) \|", listing)) == {name: purpose(name) for name in QUERIES}
