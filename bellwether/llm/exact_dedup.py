@@ -159,8 +159,8 @@ def mark_exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
     unique = unboxed(rows.where(~is_suspect), keep_id=doc_id, group_size=F.lit(1).cast("long"), kept=F.lit(True))
 
     suspects = stored(rows.where(is_suspect).select("row", F.monotonically_increasing_id().alias("tie")), "suspects")
-    keeper = (F.max, F.struct(doc_id, "tie"))
-    groups = with_group_totals(suspects.withColumn("text", _text()), ["text"], "tie", keeper=keeper, size=(F.sum, F.lit(1)))
+    totals = {"keeper": (F.max, F.struct(doc_id, "tie")), "size": (F.sum, F.lit(1))}
+    groups = with_group_totals(suspects.withColumn("text", _text()), ["text"], "tie", **totals)
     is_keeper = F.col("tie") == F.col("keeper.tie")
     return unique.union(unboxed(groups, keep_id=F.col("keeper.doc_id"), group_size=F.col("size"), kept=is_keeper))
 

@@ -5,7 +5,7 @@ linear in its length, and only by the automata whose mandatory words it contains
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -94,7 +94,8 @@ def find_licenses(
         words = license_words(text)
         present = set(words)
         possible = [entry for entry in automata if entry[0].mandatory <= present]
-        return len(words), sorted((*span, *kind) for automaton, *kind in possible for span in automaton.find(words).items())
+        found = [(*span, *kind) for automaton, *kind in possible for span in automaton.find(words).items()]
+        return len(words), sorted(found)
 
     @F.arrow_udf(from_arrow_type(_SCAN))
     def scan_all(texts: pa.Array) -> pa.Array:

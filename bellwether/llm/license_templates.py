@@ -64,6 +64,8 @@ _MOZILLA = """
 <<var;name=version;words=0-1>> 2.0
 """
 
+_RESERVED = "<<beginOptional>>Copyright <<var;name=holder;words=1-8>><<endOptional>> All rights reserved"
+
 _CREATIVE_COMMONS_TERMS = {
     "nc": "NonCommercial",
     "sa": "ShareAlike",
@@ -88,5 +90,5 @@ NOTICES = (
     ("cc-by", "Creative Commons Attribution"),
     *((f"cc-by-{code}", f"CC BY-{code}") for code in _CREATIVE_COMMONS_TERMS),
     *((f"cc-by-{code}", f"Creative Commons Attribution-{terms}") for code, terms in _CREATIVE_COMMONS_TERMS.items()),
-    ("all-rights-reserved", "<<beginOptional>>Copyright <<var;name=holder;words=1-8>><<endOptional>> All rights reserved"),
+    ("all-rights-reserved", _RESERVED),
 )

@@ -63,7 +63,8 @@ def line_fault(line: Column, rules: QualityRules = QualityRules()) -> Column:
     is_link = F.lower(F.btrim(line, F.lit(" \t\r<>«»‹›"))).isin(*rules.navigation_lines)
     phrases = F.lit(list(rules.boilerplate_phrases)).cast("array<string>")
     has_phrase = let(F.lower(line), lambda lowered: F.exists(phrases, lambda phrase: lowered.contains(phrase)))
-    is_noisy = let(count_matches(line, MARK_RUN), lambda runs: (runs > 1) & (runs > rules.max_mark_runs_per_word * words))
+    most_runs = rules.max_mark_runs_per_word * words
+    is_noisy = let(count_matches(line, MARK_RUN), lambda runs: (runs > 1) & (runs > most_runs))
     return (
         F.when(~line.rlike(WORD), None)
         .when(is_menu | (is_short & is_link), "navigation")

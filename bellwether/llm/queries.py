@@ -68,7 +68,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     shaped = _listed_spans(F.filter(secrets, lambda span: span.kind != RANDOM))
     return find_secrets(read_corpus(spark, data_dir).select("doc_id", "text")).select(
-        "doc_id", *map(count_of, SHAPES), F.sha2(shaped, 256).alias("base_sha256"), _listed_spans(secrets).alias("spans")
+        "doc_id",
+        *map(count_of, SHAPES),
+        F.sha2(shaped, 256).alias("base_sha256"),
+        _listed_spans(secrets).alias("spans"),
     )
 
 

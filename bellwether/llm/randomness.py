@@ -48,10 +48,13 @@ def _uniformity(digits: Column, base: Column) -> Column:
     length = F.size(digits)
     cells = F.greatest(F.least(F.floor(length / MIN_EXPECTED), F.lit(MAX_CELLS)), F.lit(2))
 
+    def count_between(ends: Column) -> Column:
+        return F.size(F.filter(digits, lambda digit: digit.between(ends[0], ends[1])))
+
     def deviation(cell: Column) -> Column:
         first, end = F.ceil(cell * base / cells), F.ceil((cell + 1) * base / cells)
         expected = length * (end - first) / base
-        observed = let(F.array(first, end - 1), lambda ends: F.size(F.filter(digits, lambda d: d.between(ends[0], ends[1]))))
+        observed = let(F.array(first, end - 1), count_between)
         return F.pow(observed - expected, 2) / expected
 
     variance = 2 / (9 * (cells - 1))

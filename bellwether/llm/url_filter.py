@@ -125,7 +125,8 @@ def train_url_model(
     thinned = labelled.where(lot / 2.0**64 + 0.5 <= 1.2 * max_rows / urls).distinct()
     sample = thinned.orderBy(lot).limit(max_rows).repartition(math.ceil(min(urls, max_rows) / TRAINING_ROWS_PER_TASK))
     examples = _with_features(_parsed(sample), suffixes, blocked / urls).sortWithinPartitions("row")
-    examples = examples.select(array_to_vector("features").alias("features"), F.col("row.blocked").cast("double").alias("label"))
+    label = F.col("row.blocked").cast("double").alias("label")
+    examples = examples.select(array_to_vector("features").alias("features"), label)
     with cached(examples):
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed).fit(examples)
     # The booster's margin is half the log-odds.

@@ -9,7 +9,7 @@ from tests.llm.corpus import AWKWARD, documents, prose, records, words_of
 
 SOURCED = "doc_id long, text string, source string"
 SIZES = {"Z": 3, "a": 200, "b": 30, "c": 12, "d": 40, "é": 1, "😀": 25, None: 9}
-ROWS = [(n, prose((source, n).__repr__(), 20 + n % 90), source) for source, count in SIZES.items() for n in range(count)]
+ROWS = [(n, prose(f"{source} {n}", 20 + n % 90), source) for source, count in SIZES.items() for n in range(count)]
 ROWS += [(*row, "b") for row in AWKWARD] + [(900, None, "empty")]
 
 
@@ -34,7 +34,7 @@ def test_quotas_equal_awarding_one_block_at_a_time(spark):
             winner = max(targets, key=lambda source: Fraction(targets[source], 2 * won[source] + 1))
             won[winner] += 1
             wanted[winner, shard] += 1
-    given = frame(spark, [(source, float(target)) for source, target in targets.items()], "source string, target double")
+    given = frame(spark, targets.items(), "source string, target double")
     quotas = records(shard_quotas(given, Mix(shards=7, block_words=10)))
     assert Counter({(row["source"], row["shard"]): row["quota"] for row in quotas}) == wanted
 

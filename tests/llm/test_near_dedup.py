@@ -47,7 +47,8 @@ def test_the_index_finds_every_link(spark, distance, segments, entry_size):
     centres = [chance.getrandbits(64) for _ in range(3)]
     flips = [sum({1 << chance.randrange(64) for _ in range(n % 5)}) for n in range(300)] + [1 << 63, 1 << 63 | 1]
     points = sorted({centres[n % 7 % 3] ^ flip for n, flip in enumerate(flips)})
-    given = frame(spark, [(n, point - (point >> 63 << 64)) for n, point in enumerate(points)], "node long, fingerprint long")
+    signed = [point - (point >> 63 << 64) for point in points]
+    given = frame(spark, enumerate(signed), "node long, fingerprint long")
     found = {tuple(sorted(link)) for link in hamming_links(given, distance, segments, entry_size).collect()}
     pairs = combinations(range(len(points)), 2)
-    assert found == {(one, other) for one, other in pairs if (points[one] ^ points[other]).bit_count() <= distance} != set()
+    assert found and found == {(a, b) for a, b in pairs if (points[a] ^ points[b]).bit_count() <= distance}

@@ -27,7 +27,8 @@ def test_shards_equal_cutting_one_running_sum(spark, ranges):
 def test_a_flood_of_one_id_is_spread_and_stays_in_order(spark):
     rows = [*ROWS, *AWKWARD, *((40, f"text {n}") for n in range(1000)), (41, "long " * 5000)]
     sharded = assign_shards(documents(spark, rows), 8)
-    result = sorted(records(sharded.selectExpr("*", "spark_partition_id() AS task")), key=lambda r: (r["shard"], r["slot"]))
+    result = records(sharded.selectExpr("*", "spark_partition_id() AS task"))
+    result.sort(key=lambda row: (row["shard"], row["slot"]))
     assert Counter((row["doc_id"], row["text"]) for row in result) == Counter(rows)
     assert [row["doc_id"] for row in result] == sorted((doc_id for doc_id, _ in rows), key=null_first)
     assert max(Counter(row["task"] for row in result).values()) < 500

@@ -18,7 +18,8 @@ def labelled_urls(seed: int, count: int) -> list[tuple]:
     for n in range(count):
         name, *path = invented_words(f"{seed} {n}", chance.randint(1, 4))
         flaw = chance.choice([None, None, None, "digits", "suffix", "parameters"])
-        host = f"{name}{chance.getrandbits(30) if flaw == 'digits' else ''}.{'invalid' if flaw == 'suffix' else 'example'}"
+        name += str(chance.getrandbits(30)) if flaw == "digits" else ""
+        host = name + (".invalid" if flaw == "suffix" else ".example")
         query = "&".join(f"{word}=1" for word in invented_words(n, 5 if flaw == "parameters" else n % 3))
         rows.append((f"https://{host}/{'/'.join(path)}?{query}", flaw is not None))
     return rows
