@@ -41,7 +41,7 @@ def _packed_blocks(originals: DataFrame, link: float, block_rows: int) -> DataFr
     direction = np.array([total for _, total in sorted(sums)])
     # Any direction of at most unit length gives the same result; it only decides how much is skipped.
     unit = F.lit((direction / (np.linalg.norm(direction) or 1)).tolist()).cast("array<double>")
-    place = F.aggregate(F.zip_with("vector", unit, lambda entry, weight: entry * weight), F.lit(0.0), lambda a, b: a + b)
+    place = F.aggregate(F.zip_with("vector", unit, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
     placed = originals.withColumn("place", place).withColumn("slab", F.floor(F.col("place") * _SLABS_PER_LINK / link))
     chunk = F.pmod(F.xxhash64("series_id"), F.ceil(F.col("slab_rows") / block_rows)).alias("chunk")
     return (
@@ -63,7 +63,8 @@ def block_pairs(originals: DataFrame, threshold: float, block_rows: int) -> Data
     partners = blocks.select("slab", F.col("block").alias("partner"), "low", F.col("members").alias("others"))
     within_reach = (F.col("block") < F.col("partner")) & (F.col("low") - F.col("high") <= link)
     pairs = ahead.join(partners, "slab").where(within_reach).select("block", "partner")
-    packed = pairs.join(blocks.select("block", "members"), "block").join(partners.select("partner", "others"), "partner")
+    packed = pairs.join(blocks.select("block", "members"), "block")
+    packed = packed.join(partners.select("partner", "others"), "partner")
     return packed.unionByName(blocks.select("block", "members"), allowMissingColumns=True)
 
 
@@ -83,7 +84,8 @@ def _summarise_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Ite
         links = np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
         linked = np.flatnonzero(links)
         reached = ids.take(_least_reachable(len(rows), left, right)[linked])
-        yield pa.record_batch({"series_id": ids.take(linked), "reaches": reached, "links": links[linked].astype(np.int64)})
+        counts = links[linked].astype(np.int64)
+        yield pa.record_batch({"series_id": ids.take(linked), "reaches": reached, "links": counts})
 
 
 def _links_and_roots(originals: DataFrame, threshold: float, block_rows: int) -> DataFrame:

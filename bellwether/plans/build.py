@@ -99,7 +99,8 @@ def _model_sql(layers: Layers, model: Model, rules: Rules) -> str:
     """A model's query over the published names of what it reads."""
     if model is DASHBOARD:
         dim = layers.name(SOURCE_LAYER, DIM.name)
-        return dashboard_sql(rules).format(changes=layers.name_of(CHANGES), recession=layers.name_of(RECESSION), dim=dim)
+        changes, recession = layers.name_of(CHANGES), layers.name_of(RECESSION)
+        return dashboard_sql(rules).format(changes=changes, recession=recession, dim=dim)
     sources = [layers.name(SOURCE_LAYER, FACT.name), *map(layers.name_of, VIEWS)]
     return model.sql(rules).format(source=sources[VIEWS.index(model)])
 
@@ -140,7 +141,10 @@ def publish_warehouse(layers: Layers) -> None:
 
 
 def build_models(
-    layers: Layers, data_dir: str | None = None, rules: Rules = DEFAULT_RULES, stored_as: Mapping[str, str] | None = None
+    layers: Layers,
+    data_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    stored_as: Mapping[str, str] | None = None,
 ) -> None:
     """Create or replace all models in dependency order. Readers keep a model's old table until the new is whole.
 

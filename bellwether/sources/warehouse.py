@@ -233,7 +233,7 @@ class Transaction:
             self._changed[table.patches.name] = {}
 
     def patch(self, table: Table, rows: DataFrame, shuffled: bool = False) -> None:
-        """Let `rows` replace the stored rows of their keys, writing nothing else. One with `is_deleted` removes them."""
+        """Let `rows` replace the stored rows of their keys, or with `is_deleted` remove them. Writes nothing else."""
         is_deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False)
         stamps = {"patch": F.lit(self.base.version + 1).cast("long"), "is_deleted": is_deleted}
         self.append(table.patches, rows.withColumns(stamps), shuffled)

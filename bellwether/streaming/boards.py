@@ -133,7 +133,8 @@ def revision_alerts(feed: DataFrame, fact: DataFrame, tolerance: float = 0.01) -
         span = (F.min("captured_ts").alias("first_captured_ts"), F.max("captured_ts").alias("last_captured_ts"))
         with cached(batch.groupBy(*ALERTS.key).agg(*span)) as values:
             nearby = stored.where(day.between(*values.select(F.min(day), F.max(day)).first()))
-            raised = checkpoint(values.join(nearby, list(FACT_KEY)).where(moved & (F.col("last_captured_ts") > stored_ts)))
+            is_later = F.col("last_captured_ts") > stored_ts
+            raised = checkpoint(values.join(nearby, list(FACT_KEY)).where(moved & is_later))
         # Only a value that was also captured before the stored one needs a second look at the batch.
         unsettled = raised.where(first <= stored_ts).drop("first_captured_ts")
         captures = batch.withColumnRenamed("captured_ts", "first_captured_ts").join(unsettled, list(ALERTS.key))

@@ -51,7 +51,8 @@ def quality_windows(feed: DataFrame) -> StreamJob:
     """The daily load's score and pass bar, per series and capture day. Each batch adds its counts to the table."""
 
     def added_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*QUALITY.key).agg(*(F.sum(name).alias(name) for name in ("total_records", "passed_records")))
+        sums = (F.sum(name).alias(name) for name in ("total_records", "passed_records"))
+        return counts.groupBy(*QUALITY.key).agg(*sums)
 
     def combine(stored: DataFrame, counts: DataFrame) -> DataFrame:
         return quality_scores(added_up(stored.select(counts.columns).union(counts)))

@@ -106,7 +106,8 @@ def test_nothing_may_follow_or_precede_a_document(spark):
     files = read_files(frame(spark, [(str(number), body) for number, body in enumerate(bodies)], FILE_SCHEMA))
     assert [kind for _, kind in rows_of(files.select("object_key", "kind"))] == ["broken"] * 9 + ["payload"]
     answers = [(number, MORNING, "A", 200, None, body) for number, body in enumerate(bodies)]
-    assert rows_of(read_responses(frame(spark, answers, "fetch_responses")).where("succeeded").select("request_id")) == [(9,)]
+    outcomes = read_responses(frame(spark, answers, "fetch_responses"))
+    assert rows_of(outcomes.where("succeeded").select("request_id")) == [(9,)]
 
 
 def test_a_bare_number_keeps_its_text(spark, landing):

@@ -14,7 +14,17 @@ from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.sources.landing import landing_table
 from bellwether.sources.stored import DIM, FACT, import_tables
 from bellwether.sources.tables import read_table
-from tests.helpers import STAMP, assert_same_rows, changed_partitions, column_of, fact_frame, frame, month, monthly_fact, rows_of
+from tests.helpers import (
+    STAMP,
+    assert_same_rows,
+    changed_partitions,
+    column_of,
+    fact_frame,
+    frame,
+    month,
+    monthly_fact,
+    rows_of,
+)
 
 
 def assert_equals_rebuild(layers: Layers, rules: Rules = DEFAULT_RULES) -> None:

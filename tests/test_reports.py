@@ -99,11 +99,13 @@ def test_slow_series_turn_too(spark):
     years = [fact_row("A", month(12 * index), value) for index, value in enumerate([1, 3, 2, 4])]
     quarters = [fact_row("Q", month(3 * index), value) for index, value in enumerate([1, 5, 2, 3, 4, 6, 5, 4])]
     turns = cycles.turning_points(frame(spark, years + quarters, "fact_observations"))
-    assert [row[:3] for row in rows_of(turns)] == [("A", month(12), "peak"), ("A", month(24), "trough"), ("Q", month(15), "peak")]
+    wanted = [("A", month(12), "peak"), ("A", month(24), "trough"), ("Q", month(15), "peak")]
+    assert [row[:3] for row in rows_of(turns)] == wanted
 
 
 def test_dated_cycles_have_whole_windows_long_phases_and_the_right_sign(spark, small_dir):
-    turns = pandas_of(cycles.turning_points(read_table(spark, small_dir, "fact_observations")), "series_id", "month_start")
+    fact = read_table(spark, small_dir, "fact_observations")
+    turns = pandas_of(cycles.turning_points(fact), "series_id", "month_start")
     by_series, phases = turns.groupby("series_id"), turns.dropna()
     assert len(phases) > 300 and (turns.turn != by_series.turn.shift()).all()
     assert phases.phase_months.min() >= 5 and (turns.phase_months + by_series.phase_months.shift()).min() >= 15

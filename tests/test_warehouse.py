@@ -73,7 +73,8 @@ def test_of_jobs_that_race_exactly_one_commits(spark, warehouse):
 
 def test_the_last_patch_of_a_key_replaces_or_deletes_all_its_rows(spark, warehouse):
     warehouse.replace(YEARLY, rows(spark, ("A", 2020, 1), ("A", 2020, 1), ("B", 2020, 2), ("C", 2021, 3)))
-    for values in ([("A", 2020, 4), ("B", 2020, None), ("D", 2022, 5)], [("A", 2020, 6), ("A", 2020, 7), ("D", 2022, None)]):
+    first = [("A", 2020, 4), ("B", 2020, None), ("D", 2022, 5)]
+    for values in (first, [("A", 2020, 6), ("A", 2020, 7), ("D", 2022, None)]):
         transaction = warehouse.begin()
         transaction.patch(YEARLY, rows(spark, *values).withColumn("is_deleted", F.isnull("value")))
         transaction.commit()

@@ -35,16 +35,17 @@ def captures(*contents: list[tuple]) -> list[tuple]:
     return [("A", later(day), place, month(index).isoformat(), text, STAMP) for day, place, index, text in entries]
 
 
-def logged(day: int, series_id: str, total: int, passed: int, hours: int = 0) -> tuple:
+def logged(day: int, total: int, passed: int, hours: int = 0) -> tuple:
     status = "PASSED" if passed == total else "WARNING"
-    return (TODAY + timedelta(day), STAMP + timedelta(day, hours=hours), series_id, total, passed, 0, 0.0, status)
+    return (TODAY + timedelta(day), STAMP + timedelta(day, hours=hours), "A", total, passed, 0, 0.0, status)
 
 
 CLAIMS = [("A_B_1.json", 1), ("A_B_1.json", 3), ("cut.json", 1), ("gone.json", 2)]
+RESULTS = [{"s3_key": FIRST + name, "records": records} for name, records in CLAIMS]
 LANDED = {
-    f"{FIRST}A_B_1.json": payload("A_B", "2025-06-29T06:00:00", [("2020-01-01", "1"), ("2020-02-01", "2"), ("2020", "3")]),
+    f"{FIRST}A_B_1.json": payload("A_B", "2025-06-29T06:00:00", [("2020-01-01", "1"), ("2020-02-01", "2"), ("", "3")]),
     f"{FIRST}cut.json": "{",
-    f"{FIRST}pipeline_summary.json": json.dumps({"series_results": [{"s3_key": FIRST + k, "records": n} for k, n in CLAIMS]}),
+    f"{FIRST}pipeline_summary.json": json.dumps({"series_results": RESULTS}),
     f"{SECOND}pipeline_summary.json": "{",
     "stray/C_1.json": payload("C", "2025-06-29T06:00:00", [("2020-01-01", "1")], record_count=None),
 }
@@ -54,7 +55,12 @@ FILES = {"landing_files": [(key, STAMP, body) for key, body in LANDED.items()]}
 RATES = {
     "fact_observations": facts(RATE=[4, 4, 7, 4, 4, 4], MILD=[4, 4.5], INDEX=[1]),
     "dim_series": [listed(name, units=JOBLESS_UNITS) for name in ("RATE", "RATE", "MILD")],
-    "downturn_labels": [("RATE", month(1), month(1)), ("RATE", month(1), month(2)), ("RATE", month(5), None), ("X", month(0), None)],
+    "downturn_labels": [
+        ("RATE", month(1), month(1)),
+        ("RATE", month(1), month(2)),
+        ("RATE", month(5), None),
+        ("X", month(0), None),
+    ],
 }
 # Twelve changes of +1 and twelve of -1 have this deviation.
 SEESAW = sqrt(24 / 23)
@@ -91,7 +97,9 @@ EXAMPLES = {
     ),
     "data_test_accepted_values": (
         {
-            "fact_observations": [fact_row("A", month(n), 1, flag) for n, flag in enumerate(["passed ", "passed ", None, "REVIEW"])],
+            "fact_observations": [
+                fact_row("A", month(n), 1, flag) for n, flag in enumerate(["passed ", "passed ", None, "REVIEW"])
+            ],
             "dim_series": [listed("A", "Montly"), listed("B", "Daily")],
         },
         [("dim_series", "frequency", "Montly", 1, None), ("fact_observations", "quality_flag", "passed ", 2, "PASSED")],
@@ -116,7 +124,7 @@ EXAMPLES = {
         ],
     ),
     "quality_daily_scorecard": (
-        {"quality_run_log": [logged(0, "A", 9, 9), logged(0, "A", 4, 0, 1), logged(0, "A", 4, 1, 1), logged(7, "A", 5, 5)]},
+        {"quality_run_log": [logged(0, 9, 9), logged(0, 4, 0, hours=1), logged(0, 4, 1, hours=1), logged(7, 5, 5)]},
         [
             (TODAY, 1, 1, 4, 1, 25, 25),
             *((TODAY + timedelta(day), 0, 0, 0, 0, None, 25) for day in range(1, 7)),
@@ -177,11 +185,15 @@ EXAMPLES = {
         [("B", "B", 2, 12), ("a", "B", 2, 12)],
     ),
     "rolling_outliers": (
-        {"fact_observations": facts(FAR=[-1, 1] * 6 + [-6], NEAR=[-1, 1] * 6 + [5], FLAT=[1] * 12 + [9], SHORT=[1, 2, 99])},
+        {"fact_observations": facts(FAR=[-1, 1] * 6 + [-6], NEAR=[-1, 1] * 6 + [5], FLAT=[1] * 12 + [9], X=[1, 2, 99])},
         [("FAR", month(12), -6, "PASSED", 0, sqrt(12 / 11), -6 / sqrt(12 / 11))],
     ),
     "revision_statistics": (
-        {"raw_observations": captures([(0, "1"), (1, "5"), (2, "7")], [(0, "99")], [(0, "8"), (0, "3"), (1, "3"), (2, "7"), (3, "1")])},
+        {
+            "raw_observations": captures(
+                [(0, "1"), (1, "5"), (2, "7")], [(0, "99")], [(0, "8"), (0, "3"), (1, "3"), (2, "7"), (3, "1")]
+            )
+        },
         [("A", 3, 1, 1, 0, 4 / 3, 2, month(0))],
     ),
     "realtime_signal_revisions": (
@@ -222,12 +234,20 @@ EXAMPLES = {
     ),
     "regime_transitions": (
         RATES,
-        [*((NORMAL, to, 1, 1 / 3) for to in (NORMAL, SIGNAL, "WATCH")), (SIGNAL, NORMAL, 1, 1 / 3), (SIGNAL, SIGNAL, 2, 2 / 3)],
+        [
+            *((NORMAL, regime, 1, 1 / 3) for regime in (NORMAL, SIGNAL, "WATCH")),
+            (SIGNAL, NORMAL, 1, 1 / 3),
+            (SIGNAL, SIGNAL, 2, 2 / 3),
+        ],
     ),
     "signal_backtest": (RATES, [("RATE", Decimal(level), 1, 2, 2, 1, 1 / 3, 1 / 3) for level in ("0.1", "0.3", "0.5")]),
     "signal_detection_lag": (
         RATES,
-        [("RATE", month(1), month(2), month(2), 29), ("RATE", month(5), None, None, None), ("X", month(0), None, None, None)],
+        [
+            ("RATE", month(1), month(2), month(2), 29),
+            ("RATE", month(5), None, None, None),
+            ("X", month(0), None, None, None),
+        ],
     ),
     "dashboard_latest_snapshot": (
         {"fact_observations": facts(A=[8, *[20] * 11, 10], B=[0, 5, None]), "series_catalog": [("A", "Name")]},
@@ -237,7 +257,10 @@ EXAMPLES = {
         ],
     ),
     "top_movers": (
-        {"fact_observations": facts(**dict.fromkeys("ABCDEFGHIJ", [1] * 12 + [2]), X=[1] * 13, Y=[4] * 12 + [3], Z=[1] * 12 + [3])},
+        {
+            "fact_observations": facts(**dict.fromkeys("ABCDEFGHIJ", [1] * 12 + [2]))
+            + facts(X=[1] * 13, Y=[4] * 12 + [3], Z=[1] * 12 + [3])
+        },
         [
             (month(12), "DOWN", 1, "Y", month(12), -25),
             (month(12), "UP", 1, "Z", month(12), 200),
@@ -267,7 +290,10 @@ EXAMPLES = {
     "seasonal_adjustment": (
         {"fact_observations": facts(A=[12, *[0] * 11] * 2, SHORT=[1] * 13)},
         [
-            *(("A", month(n), 0 if n % 12 else 12, 1 if 6 <= n < 18 else None, -1 if n % 12 else 11, 1) for n in range(24)),
+            *(
+                ("A", month(n), 0 if n % 12 else 12, 1 if 6 <= n < 18 else None, -1 if n % 12 else 11, 1)
+                for n in range(24)
+            ),
             *(("SHORT", month(n), 1, 1 if n == 6 else None, None, None) for n in range(13)),
         ],
     ),
@@ -309,8 +335,9 @@ def answers(request, spark, tmp_path_factory):
         return rows_of(QUERIES[name](spark, data_dir))
 
     names = [item.callspec.params["name"] for item in request.session.items if "answers" in item.fixturenames]
+    folders = {name: write_tables(tmp_path_factory.mktemp(name), **EXAMPLES[name][0]) for name in names}
     with ThreadPoolExecutor(5) as pool:
-        yield {name: pool.submit(run, name, write_tables(tmp_path_factory.mktemp(name), **EXAMPLES[name][0])) for name in names}
+        yield {name: pool.submit(run, name, folder) for name, folder in folders.items()}
 
 
 @pytest.mark.parametrize("name", EXAMPLES)
