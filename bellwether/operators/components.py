@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellwether.operators.hot_keys import with_group_totals
-from bellwether.session import checkpoint
+from bellwether.session import written
 
 
 def _downward(pairs: DataFrame) -> DataFrame:
-    """Distinct edges from the greater `node` to the lesser `root`."""
+    """Edges from the greater `node` to the lesser `root`."""
     ends = pairs.columns
     edges = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    return edges.where(F.col("node") != F.col("root")).distinct()
+    return edges.where(F.col("node") != F.col("root"))
 
 
 def _with_least_root(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def _with_least_root(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's greater neighbours on the least node of its neighbourhood."""
-    neighbours = _with_least_root(edges.union(edges.select("root", "node")))
+    reverse = F.struct(F.col("root").alias("node"), F.col("node").alias("root"))
+    neighbours = _with_least_root(edges.select(F.inline(F.array(F.struct("node", "root"), reverse))))
     return _downward(neighbours.where(F.col("root") > F.col("node")).select("root", "least"))
 
 
@@ -40,7 +41,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def least_connected(pairs: DataFrame) -> DataFrame:
     """For two columns of linked ids: each `node` with `root`, the least id it can reach. Roots get no row."""
-    edges = checkpoint(_downward(pairs))
+    edges = written(_downward(pairs).distinct(), "edges")
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = written(_small_star(_large_star(edges)).distinct(), "edges")
     return edges
