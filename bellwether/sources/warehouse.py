@@ -10,7 +10,6 @@ A few changed rows of a large table are appended to a side table of patches, whi
 
 import dataclasses
 import json
-import posixpath
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
