@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellwether.llm import golomb
-from bellwether.llm.frames import boxed, stored, unboxed
+from bellwether.llm.frames import boxed, given, stored, unboxed
 from bellwether.operators.hot_keys import with_group_totals
 from bellwether.session import run_folder
 
@@ -32,7 +32,7 @@ _ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3a": "s3", "gs": "gs"}
 
 
 def _text() -> Column:
-    return F.coalesce(F.col("row.text"), F.lit(""))
+    return F.coalesce(given("text"), F.lit(""))
 
 
 def send_fingerprints(rows: DataFrame, owned: int) -> DataFrame:
@@ -138,11 +138,11 @@ def _with_suspicion(docs: DataFrame, spare_bits: int) -> DataFrame:
     answers.repartition("sender").write.partitionBy("sender").parquet(path)
     answers = spark.read.schema(answers.schema).parquet(path)
     if location := _open_from_tasks(answers):
-        return from_senders(rows).select("row", _reads_own_answers(*location).alias("is_suspect"))
+        return from_senders(rows).withColumn("is_suspect", _reads_own_answers(*location))
     # Where only Spark can read the shared folder, the bitmaps reach the rows by a join.
     duplicates = answers.mapInArrow(_duplicate_fingerprints, "fingerprint long").distinct()
     joined = rows.join(duplicates.withColumn("found", F.lit(True)), "fingerprint", "left")
-    return joined.select("row", F.isnotnull("found").alias("is_suspect"))
+    return joined.withColumn("is_suspect", F.isnotnull("found"))
 
 
 def mark_exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
@@ -155,11 +155,12 @@ def mark_exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
     `docs` is read three times and should be split the same way each time, so pass a stored table.
     """
     rows = _with_suspicion(docs, spare_bits)
-    is_suspect, doc_id = F.col("is_suspect"), F.col("row.doc_id")
+    is_suspect, doc_id = F.col("is_suspect"), given("doc_id")
     unique = unboxed(rows.where(~is_suspect), keep_id=doc_id, group_size=F.lit(1).cast("long"), kept=F.lit(True))
 
-    suspects = stored(rows.where(is_suspect).select("row", F.monotonically_increasing_id().alias("tie")), "suspects")
-    totals = {"keeper": (F.max, F.struct(doc_id, "tie")), "size": (F.sum, F.lit(1))}
+    numbered = rows.where(is_suspect).drop("is_suspect").withColumn("tie", F.monotonically_increasing_id())
+    suspects = stored(numbered, "suspects")
+    totals = {"keeper": (F.max, F.struct(doc_id.alias("doc_id"), "tie")), "size": (F.sum, F.lit(1))}
     groups = with_group_totals(suspects.withColumn("text", _text()), ["text"], "tie", **totals)
     is_keeper = F.col("tie") == F.col("keeper.tie")
     return unique.union(unboxed(groups, keep_id=F.col("keeper.doc_id"), group_size=F.col("size"), kept=is_keeper))

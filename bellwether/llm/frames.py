@@ -4,22 +4,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellwether.llm.columns import record
-from bellwether.session import run_folder
+from bellwether.session import written
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A struct would hold the caller's columns more neatly, but Spark 4.1 fails to prune one across a generator.
+_GIVEN = "given__"
+
 
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:
-    """Put each row into the struct `row`, where its names cannot clash with the `working` columns beside it."""
-    return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
+    """Set the caller's columns aside under names that cannot clash with the `working` columns beside them."""
+    return rows.select("*", *working.values()).toDF(*(_GIVEN + name for name in rows.columns), *working)
+
+
+def given(name: str) -> Column:
+    """One of the columns that were `boxed`."""
+    return F.col(_GIVEN + name)
 
 
 def unboxed(frame: DataFrame, *kept: str, **added: Column) -> DataFrame:
     """The rows that were `boxed`, with the working columns `kept` and those `added` replacing their namesakes."""
-    row = F.col("row")
-    for name, column in ({name: F.col(name) for name in kept} | added).items():
-        row = row.withField(name, column)
-    return frame.select(row.alias("row")).select("row.*")
+    results = {name: F.col(name) for name in kept} | added
+    rows = frame.withColumns({_GIVEN + name: column for name, column in results.items()})
+    rows = rows.drop(*(name for name in rows.columns if not name.startswith(_GIVEN)))
+    return rows.toDF(*(name.removeprefix(_GIVEN) for name in rows.columns))
 
 
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -32,12 +40,10 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage, so Spark may release the shuffle files behind it at once.
     """
-    spark = frame.sparkSession
-    path = run_folder(spark, name)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    settings = frame.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        frame.write.parquet(path)
+        return written(frame, name)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(frame.schema).parquet(path)
+        settings.set(_RELEASE_SHUFFLES, before)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellwether.llm.columns import indices, matches, record, sum_of
-from bellwether.llm.frames import boxed, computed_once, stored, unboxed
+from bellwether.llm.frames import boxed, computed_once, given, stored, unboxed
 from bellwether.llm.simhash import BITS, bit_ranges, distance, mask, simhashes
 from bellwether.operators.components import least_connected
 from bellwether.operators.hot_keys import hot_keys, with_group_totals
@@ -177,7 +177,7 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     contents = F.col("contents")
     numbers = indices(F.size(contents))
     others = F.array_except(numbers, F.coalesce("firsts", F.array()))
-    rows = computed_once(rows, contents=F.split("row.text", "\n"))
+    rows = computed_once(rows, contents=F.split(given("text"), "\n"))
     rows = computed_once(rows, removed_lines=F.filter(others, lambda number: contents[number].rlike(LINE_WORD)))
     staying = F.transform(F.array_except(numbers, "removed_lines"), lambda number: contents[number])
     return unboxed(rows, "removed_lines", text=F.when(contents.isNotNull(), F.array_join(staying, "\n")))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellwether.llm.columns import WORD, count_matches, matches, record, sum_of, whole_text
-from bellwether.llm.frames import boxed, stored, unboxed
+from bellwether.llm.frames import boxed, given, stored, unboxed
 from bellwether.session import shuffle_partitions
 
 CELLS_PER_PARTITION = 8
@@ -171,7 +171,7 @@ def plan_mix(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
 
 def mix_documents(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
     """The mix itself: a row of `docs` per draw of `plan_mix`, with `shard`, `epoch` and the words drawn as `text`."""
-    rows = _with_draws(boxed(docs, **_measures(mix)), weights, mix).select("row", "size", F.inline("draws"))
-    text, start, length = F.col("row.text"), F.col("start"), F.col("end") - F.col("start")
+    rows = _with_draws(boxed(docs, **_measures(mix)), weights, mix).select("*", F.inline("draws"))
+    text, start, length = given("text"), F.col("start"), F.col("end") - F.col("start")
     part = F.array_join(F.slice(matches(text, rf"{WORD}\s*"), (start + 1).cast("int"), length.cast("int")), "")
     return unboxed(rows, "shard", "epoch", text=F.when(length == F.col("size"), text).otherwise(part))

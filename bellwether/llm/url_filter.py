@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellwether.llm.columns import ascii_lower, count_matches, record, sum_of
-from bellwether.llm.frames import boxed, computed_once, stored, unboxed
+from bellwether.llm.frames import boxed, computed_once, given, stored, unboxed
 from bellwether.session import cached
 
 ALLOW, BLOCK = "allow", "block"
@@ -114,7 +114,7 @@ def train_url_model(
     so a flood of one URL is one example. With one class only, the model gives that; with no rows, it allows.
     """
     labelled = labelled.select("url", "blocked").where(F.isnotnull("blocked"))
-    counts = (F.count("*").alias("suffix_urls"), F.count_if("row.blocked").alias("suffix_blocked"))
+    counts = (F.count("*").alias("suffix_urls"), F.count_if(given("blocked")).alias("suffix_blocked"))
     suffixes = stored(_parsed(labelled).groupBy("cell").agg(*counts), "suffixes")
     urls, blocked = (total or 0 for total in suffixes.select(F.sum("suffix_urls"), F.sum("suffix_blocked")).first())
     if blocked in (0, urls):
@@ -124,8 +124,8 @@ def train_url_model(
     # Thinning first keeps the rows that meet for the final cut near its size.
     thinned = labelled.where(lot / 2.0**64 + 0.5 <= 1.2 * max_rows / urls).distinct()
     sample = thinned.orderBy(lot).limit(max_rows).repartition(math.ceil(min(urls, max_rows) / TRAINING_ROWS_PER_TASK))
-    examples = _with_features(_parsed(sample), suffixes, blocked / urls).sortWithinPartitions("row")
-    label = F.col("row.blocked").cast("double").alias("label")
+    examples = _with_features(_parsed(sample), suffixes, blocked / urls).sortWithinPartitions("url", given("blocked"))
+    label = given("blocked").cast("double").alias("label")
     examples = examples.select(array_to_vector("features").alias("features"), label)
     with cached(examples):
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed).fit(examples)
