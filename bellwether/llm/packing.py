@@ -7,7 +7,6 @@ batch of texts and one pool at a time.
 
 import heapq
 import math
-import random
 from collections.abc import Iterable, Iterator
 from itertools import count, islice
 from typing import NamedTuple
@@ -20,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from bellwether.llm.columns import whole_text
 from bellwether.llm.tokens import ID_BYTES, Encoder, id_bytes
 
-POOL_PIECES = 1024
+POOL_PIECES = 512
 WINDOWS_PER_BATCH = 512
 
 _NUMBERS = ("doc_id", "row_id", "doc_tokens", "start", "length", "sequence_id", "offset")
@@ -42,45 +41,52 @@ class _Piece(NamedTuple):
         return self._replace(start=self.start + first, ids=self.ids[first * ID_BYTES : end * ID_BYTES])
 
 
-def difference(lengths: list[int], windows: int) -> list[tuple[int, tuple[int, ...]]]:
+def difference(lengths: list[int], windows: int) -> list[tuple[int, list[int]]]:
     """Split items into at most `windows` subsets of nearly equal sums: (sum, item numbers), fullest first.
 
     Each item starts as a partition of its own, with its empty subsets left out. The two most uneven partitions
     are merged, the fullest subset of one with the emptiest of the other, until one is left.
     """
-    heap = [(-length, item, [(length, (item,))]) for item, length in enumerate(lengths)]
+    # A subset is one integer, which sorts fast: its sum times the number of items, plus the item that names it.
+    size = len(lengths)
+    members = [[item] for item in range(size)]
+    heap = [(-length, item, [length * size + item]) for item, length in enumerate(lengths)]
     heapq.heapify(heap)
     while len(heap) > 1:
         (_, tie, one), (_, _, other) = heapq.heappop(heap), heapq.heappop(heap)
         beside_empty, beside_other_empty = windows - len(other), windows - len(one)
-        opposed = zip(one[beside_empty:], reversed(other[beside_other_empty:]))
-        merged = [(left + right, these + those) for (left, these), (right, those) in opposed]
-        merged = sorted(merged + one[:beside_empty] + other[:beside_other_empty], reverse=True)
-        emptiest = merged[-1][0] if len(merged) == windows else 0
-        heapq.heappush(heap, (emptiest - merged[0][0], tie, merged))
-    return heap[0][2] if heap else []
+        merged = one[:beside_empty] + other[:beside_other_empty]
+        for fuller, emptier in zip(one[beside_empty:], reversed(other[beside_other_empty:])):
+            members[fuller % size] += members[emptier % size]
+            merged.append(fuller + emptier - emptier % size)
+        merged.sort(reverse=True)
+        emptiest = merged[-1] // size if len(merged) == windows else 0
+        heapq.heappush(heap, (emptiest - merged[0] // size, tie, merged))
+    return [(subset // size, members[subset % size]) for *_, subsets in heap for subset in subsets]
 
 
 def _fitted(pool: list[_Piece], capacity: int, max_padding: float) -> list[list[_Piece]]:
-    """Raise the window count until none overflows. If that pads too much, cut the longest pieces and retry."""
+    """Raise the window count until none overflows. If that would pad too much, cut the pieces finer and retry."""
     tokens = sum(piece.length for piece in pool)
-    chance = random.Random(tokens)
     while pool:
         lengths = [piece.length for piece in pool]
         windows, most = math.ceil(tokens / capacity), math.ceil(tokens / capacity / (1 - max_padding))
+        attempts = []
         while windows <= most:
             subsets = difference(lengths, windows)
-            overflow = sum(max(total - capacity, 0) for total, _ in subsets)
-            if not overflow:
+            attempts.append([(total - capacity, items) for total, items in subsets if total > capacity])
+            if not attempts[-1]:
                 return [[pool[item] for item in items] for _, items in subsets]
-            windows += math.ceil(overflow / capacity)
-        pool = sorted(pool, key=lambda piece: -piece.length)
-        for place, piece in enumerate(pool[: len(pool) // 8 + 1]):
+            windows += math.ceil(sum(excess for excess, _ in attempts[-1]) / capacity)
+        # What stuck out of the fewest windows becomes short pieces, of just the sizes that differencing lacked.
+        for excess, items in attempts[0]:
+            item = max(items, key=lengths.__getitem__)
+            if lengths[item] == 1:
+                item = lengths.index(max(lengths))
+            piece, lengths[item] = pool[item], max(lengths[item] - excess, 1)
             if piece.length > 1:
-                # Uneven cuts yield the short pieces that differencing evens windows out with.
-                cut = chance.randrange(1, piece.length)
-                pool[place] = piece.part(0, cut)
-                pool.append(piece.part(cut, piece.length))
+                pool[item] = piece.part(0, lengths[item])
+                pool.append(piece.part(lengths[item], piece.length))
     return []
 
 
@@ -124,11 +130,11 @@ def pack_documents(
         def documents() -> Iterator[_Piece]:
             nonlocal sequence_ids
             for batch in batches:
-                for doc_id, row_id, text in zip(batch["doc_id"].to_pylist(), batch["row_id"].to_pylist(), batch["text"]):
+                keys = zip(batch["doc_id"].to_pylist(), batch["row_id"].to_pylist())
+                for (doc_id, row_id), ids in zip(keys, encoder.value.encode(batch["text"])):
                     # A partition's first row id opens a range of numbers that no other partition uses.
                     sequence_ids = sequence_ids or count(row_id)
-                    ids = encoder.value.encode(text.as_py()) + ending
-                    yield _Piece(doc_id, row_id, len(ids) // ID_BYTES, 0, ids)
+                    yield _Piece(doc_id, row_id, len(ids) // ID_BYTES + 1, 0, ids + ending)
 
         windows = _windows(documents(), capacity, max_padding)
         while some := list(islice(windows, WINDOWS_PER_BATCH)):

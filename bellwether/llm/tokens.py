@@ -1,20 +1,32 @@
-"""Turn texts into token ids inside tasks."""
+"""Turn texts into token ids inside tasks.
+
+A byte-level tokenizer never merges across words, and most words recur. So a batch is cut into words, and only
+those that the worker has not met lately go to the tokenizer, which is several times faster.
+"""
 
 import json
 import os
 import re
 import struct
-from functools import cached_property
+from collections.abc import Iterator
+from functools import cached_property, partial
+from itertools import chain, pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 ID_BYTES = 4
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_CHARS = 32
 
-# Cuts a text before each blank that follows a visible character. No byte-level pre-token spans such a place.
-_PIECE = re.compile(r"(?:\s*+\S++(?:[^\S ]\s*+\S++)*+(?:\s++\Z)?)|\s+")
+# These bound a worker's memory, to about 200 MB beside the batch itself.
+BYTES_PER_STEP = 12 << 20
+MAX_REMEMBERED_BYTES = 64 << 20
+
+_WORDS_PER_CALL = 512
+_KNOWN = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,19 +38,24 @@ def id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _KnownWords(dict):
-    """The ids of recent words. Looking a word up is several times faster than merging its bytes again."""
+def _parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a large string or binary array, and where in them each value starts and the last one ends."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
 
-    def __missing__(self, word: str) -> bytes:
-        ids = id_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        if len(self) >= MAX_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= MAX_REMEMBERED_CHARS:
-            self[word] = ids
-        return ids
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 texts that no byte-level pre-token spans and that no pre-token depends on."""
+    before, after, cuts = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
+    # Before a blank that opens a word. Wider kinds of space start with the bytes C2 and E1 to E3.
+    cuts[:-2] = (before == ord(" ")) & (after > ord(" ")) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
+    cuts[text_bounds - 1] = False
+    # Before a line break that follows a visible character, and between a letter and a stop or comma.
+    cuts[1:-1] |= (after == ord("\n")) & (before > ord(" ")) & (before <= ord("~"))
+    cuts[1:-1] |= ((after == ord(".")) | (after == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+    cuts[text_bounds] = True
+    return np.flatnonzero(cuts)
 
 
 class Encoder:
@@ -46,24 +63,64 @@ class Encoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
+        self._known = _KNOWN.empty_table()
         parts = json.loads(self._definition)
-        splitter = parts["pre_tokenizer"] or {}
-        self._words_are_independent = (
+        splitter, model, added = parts["pre_tokenizer"] or {}, parts["model"], parts["added_tokens"]
+        self._is_plain_byte_level = (
             parts["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and not any(token["rstrip"] or " " in token["content"] for token in parts["added_tokens"])
+            and (splitter.get("type"), splitter.get("use_regex", True), model.get("type")) == ("ByteLevel", True, "BPE")
+            and not (splitter["add_prefix_space"] or model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+            and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+            and all(re.fullmatch(r"(?a)[\w<|>/]+", t["content"]) and not (t["lstrip"] or t["rstrip"]) for t in added)
         )
 
     @cached_property
-    def _known(self) -> _KnownWords:
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return _KnownWords(tokenizer)
+        return tokenizer
 
-    def encode(self, text: str) -> bytes:
-        """The whole text's ids, with no special tokens added, as little-endian unsigned 32-bit integers."""
-        pieces = _PIECE.findall(text) if self._words_are_independent else [text]
-        return b"".join(map(self._known.__getitem__, pieces))
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+    def _tokenised(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Many words share a call, and the tokens' sizes tell where each word ends."""
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        calls = (listed[start : start + _WORDS_PER_CALL] for start in range(0, len(listed), _WORDS_PER_CALL))
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([some])[0].ids for some in calls), "<u4")
+        bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), _parts(words)[1], side="right") * ID_BYTES
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct `words`. Those used longest ago are forgotten first."""
+        places = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
+        is_used = places >= 0
+        missing = np.setdiff1d(np.arange(len(words)), places[is_used], assume_unique=True)
+        new = words.take(missing)
+        learnt = pa.table([new, self._tokenised(new)], schema=_KNOWN)
+        known = pa.concat_tables([self._known.filter(is_used), learnt, self._known.filter(~is_used)])
+        self._known = known.slice(0, known.num_rows * MAX_REMEMBERED_BYTES // max(known.nbytes, MAX_REMEMBERED_BYTES))
+        return known["ids"][: len(words)].take(np.argsort(np.concatenate([places[is_used], missing]))).combine_chunks()
+
+    def _by_words(self, texts: pa.Array) -> Iterator[bytes]:
+        data, text_bounds = _parts(texts.cast(pa.large_string()))
+        bounds = _word_bounds(data, text_bounds)
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+        words = words.dictionary_encode()
+        ids, id_bounds = _parts(self._look_up(words.dictionary).take(words.indices))
+        return (ids[start:end].tobytes() for start, end in pairwise(id_bounds[np.searchsorted(bounds, text_bounds)]))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Each whole text's ids, with no special tokens added, as little-endian unsigned 32-bit integers."""
+        if not self._is_plain_byte_level:
+            yield from (id_bytes(self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids) for text in texts)
+            return
+        _, starts = np.unique(np.cumsum(pc.binary_length(texts).to_numpy()) // BYTES_PER_STEP, return_index=True)
+        for start, end in pairwise([*starts, len(texts)]):
+            yield from self._by_words(texts[start:end])
