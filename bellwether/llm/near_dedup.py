@@ -51,10 +51,11 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _ball(points: DataFrame, segment: range, radius: int) -> DataFrame:
-    """Each point with every `value` that differs from its segment in at most `radius` bits, once."""
+    """Each point with every `value` that differs from its `own` segment in at most `radius` bits, once."""
     value, flipped = F.col("value"), F.col("flipped")
     own = F.col("fingerprint").bitwiseAND(mask(segment))
-    ball = points.withColumns({"segment": F.lit(segment.start), "value": own, "flipped": F.lit(segment.stop)})
+    start = {"segment": F.lit(segment.start), "own": own, "value": own, "flipped": F.lit(segment.stop)}
+    ball = points.withColumns(start)
     none = F.lit(segment.start - 1)
     for _ in range(radius):
         # Each step flips a bit below the last one, or none.
@@ -68,19 +69,23 @@ def _balls(points: DataFrame, radii: dict[range, int]) -> DataFrame:
     return reduce(DataFrame.union, [_ball(points, segment, radius) for segment, radius in radii.items()])
 
 
-def _lookup(queries: DataFrame, indexed: DataFrame, segments: list[range], max_distance: int) -> DataFrame:
-    """Pairs of a query's `node` and an indexed `partner` within `max_distance` bits."""
+def _lookup(queries: DataFrame, indexed: DataFrame | None, segments: list[range], max_distance: int) -> DataFrame:
+    """Pairs of a query's `node` and a `partner` within `max_distance` bits, among `indexed` or else the queries."""
     # If every segment differed by more than its radius, the distance would be above `max_distance`.
     radii = {segment: (max_distance - place) // len(segments) for place, segment in enumerate(segments)}
+    probes = _balls(queries, radii)
+    if indexed is None:
+        # Two points would find each other, so only the one with the greater segment looks.
+        indexed, probes = queries, probes.where(F.col("value") <= F.col("own"))
     table = _balls(indexed, dict.fromkeys(segments, 0)).withColumnsRenamed({"node": "partner", "fingerprint": "found"})
     is_near = distance(F.col("fingerprint"), F.col("found")).between(1, max_distance)
-    return _balls(queries, radii).join(table, _ENTRY).where(is_near).select("node", "partner")
+    return probes.join(table, _ENTRY).where(is_near).select("node", "partner")
 
 
 def hamming_links(
     points: DataFrame, max_distance: int, segments: int = 2, max_entry_size: int | None = None
 ) -> DataFrame:
-    """Every link (`node`, `partner`) between `points` at most `max_distance` bits apart, in either direction.
+    """Every link (`node`, `partner`) between `points` at most `max_distance` bits apart, at least once.
 
     `points` has a `node` and a distinct `fingerprint` per row. Points in a table entry of over `max_entry_size`
     would be compared with each other in one task. They are taken out of the tables and look up their whole
@@ -91,12 +96,11 @@ def hamming_links(
     cut = bit_ranges(min(segments, max_distance + 1))
     entries = _balls(points, dict.fromkeys(cut, 0))
     overfull = entries.groupBy(_ENTRY).count().where(F.col("count") > max_entry_size)
-    once = F.col("node") < F.col("partner")
     if overfull.isEmpty():
-        return _lookup(points, points, cut, max_distance).where(once)
+        return _lookup(points, None, cut, max_distance)
     crowded = stored(entries.join(overfull, _ENTRY, "left_semi").select(points.columns).distinct(), "crowded")
     others = points.join(crowded, "fingerprint", "left_anti")
-    among_others = _lookup(others, others, cut, max_distance).where(once)
+    among_others = _lookup(others, None, cut, max_distance)
     return among_others.union(_lookup(crowded, points, bit_ranges(1), max_distance))
 
 
