@@ -4,7 +4,9 @@ Any long run of key characters is a candidate, and the null hypothesis is that i
 path or an identifier. Such a string of n characters scores at least about `sqrt(n)` in the randomness battery,
 so the amount by which a candidate stays below that is a z-score against the null. A short token can never
 be as convincing as a long one. Candidates of one encoding and similar length form a family over the whole
-corpus, and in each the Benjamini-Hochberg rule sets how convincing is enough.
+corpus, and in each the Benjamini-Hochberg rule sets how convincing is enough. Plainly ordinary candidates would
+only dilute a family, so those with a p-value over a half are set aside and the other p-values doubled (Zhao,
+Small and Su, 2019).
 
 The corpus is read twice. Only a histogram of fixed size is shuffled.
 """
@@ -29,6 +31,8 @@ RANDOM = "random"
 KINDS = (*SHAPES, RANDOM)
 
 CANDIDATE = r"[\w+/-]{16,}={0,2}"
+# A key inside a path or behind a prefix would be diluted by them, so such parts are tested on their own too.
+CANDIDATE_PART = r"[A-Za-z0-9]{16,}"
 
 # A random token exceeds this about once in ten thousand times. A token above it fails the battery at any length.
 MAX_STRUCTURE = 4.6
@@ -39,16 +43,19 @@ MAX_Z = 10
 
 
 def _located(text: Column, pattern: str, group: int = 0) -> Column:
-    """Each match's `value`, `start` and `end` in code points. The `group` must end where its match does."""
+    """Each match's `start` and `end` in code points, with the text of its `group` as `value`."""
 
-    def lengths(gaps: Column) -> Column:
-        return F.transform(matches(text, pattern), lambda match, place: F.length(gaps[place]) + F.length(match))
+    def placed(found: Column) -> Column:
+        def lengths(gaps: Column) -> Column:
+            return F.transform(found, lambda match, place: F.length(gaps[place]) + F.length(match))
 
-    def placed(values: Column) -> Column:
-        ends = F.when(F.size(values) > 0, running_sums(let(F.split(text, pattern), lengths))).otherwise(F.array())
-        return F.zip_with(values, ends, lambda value, end: record(value=value, start=end - F.length(value), end=end))
+        ends = running_sums(let(F.split(text, pattern), lengths))
+        spans = F.zip_with(found, ends, lambda match, end: record(value=match, start=end - F.length(match), end=end))
+        if group:
+            spans = F.zip_with(spans, matches(text, pattern, group), lambda span, value: span.withField("value", value))
+        return F.when(F.size(found) > 0, spans).otherwise(F.array())
 
-    return let(matches(text, pattern, group), placed)
+    return let(matches(text, pattern), placed)
 
 
 def _evidence(candidate: Column) -> Column:
@@ -64,28 +71,35 @@ def _evidence(candidate: Column) -> Column:
     return let(F.rtrim(candidate, F.lit("=")), weighed)
 
 
+def _parts(candidate: Column) -> Column:
+    """The long parts of a candidate with separators, located within it."""
+    return _located(F.when(candidate.rlike("[_+/-]"), candidate).otherwise(""), CANDIDATE_PART)
+
+
 def discovery_thresholds(docs: DataFrame, false_discovery_rate: float) -> dict[str, int]:
     """For each family with discoveries, the least step at which the Benjamini-Hochberg rule holds."""
-    candidates = docs.select(F.explode(matches(whole_text(), CANDIDATE)).alias("candidate"))
-    tested = computed_once(candidates, evidence=_evidence(F.col("candidate"))).select("evidence.*").dropna()
-    histogram = sorted(tested.groupBy("family", "step").count().collect(), reverse=True)
+    runs, run = docs.select(F.explode(matches(whole_text(), CANDIDATE)).alias("run")), F.col("run")
+    candidates = runs.select(F.explode(F.array_append(_parts(run).value, run)).alias("candidate"))
+    tested = computed_once(candidates, evidence=_evidence(F.col("candidate"))).select("evidence.*")
+    histogram = sorted(tested.where("step > 0").groupBy("family", "step").count().collect(), reverse=True)
     tests, discoveries, thresholds = Counter(), Counter(), {}
     for family, _, count in histogram:
         tests[family] += count
     for family, step, count in histogram:
         discoveries[family] += count
-        expected_false = tests[family] * NormalDist().cdf(-step / STEPS_PER_Z)
-        if step > 0 and expected_false <= false_discovery_rate * discoveries[family]:
+        expected_false = 2 * tests[family] * NormalDist().cdf(-step / STEPS_PER_Z)
+        if expected_false <= false_discovery_rate * discoveries[family]:
             thresholds[family] = step
     return thresholds
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
-    """Every row with its `secrets`: (`kind`, `start`, `end`) in code points from 0, the end exclusive.
+    """Every row with its `secrets`: (`kind`, `start`, `end`, `value_start`) in code points from 0, the end exclusive.
 
     The kinds are those of `SHAPES`, each matched leftmost and without overlap, and `random` for the battery's
-    discoveries. An `assign` span covers the value alone. Spans are ordered by start and then as in `KINDS`, and
-    those of different kinds may overlap. A null text has none. Repeated rows each count as tests.
+    discoveries. The secret itself runs from `value_start`; an `assign` span starts earlier, at its name. Spans
+    are ordered by start and then as in `KINDS`, and those of different kinds may overlap. A null text has none.
+    Repeated rows each count as tests.
     """
     if not 0 <= false_discovery_rate < 0.5:
         raise ValueError("need a false discovery rate from 0 to below 0.5")
@@ -93,15 +107,27 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     thresholds = F.create_map(*(F.lit(part) for entry in found.items() for part in entry)).cast("map<string,int>")
     text = F.col("text")
 
-    def of_kind(kind: str) -> Column:
-        def holds(span: Column) -> Column:
-            if kind in SHAPES:
-                return F.length(span.value) >= SHAPES[kind][2]
-            return let(_evidence(span.value), lambda evidence: evidence.step >= thresholds[evidence.family])
+    def is_discovery(span: Column) -> Column:
+        return let(_evidence(span.value), lambda evidence: evidence.step >= thresholds[evidence.family])
 
-        spans = F.filter(_located(text, *SHAPES.get(kind, (CANDIDATE,))[:2]), holds)
-        return F.transform(spans, lambda span: record(start=span.start, rank=F.lit(KINDS.index(kind)), end=span.end))
+    def discoveries(run: Column) -> Column:
+        def in_text(part: Column) -> Column:
+            return record(value=part.value, start=run.start + part.start, end=run.start + part.end)
 
-    in_order = F.sort_array(F.concat(*map(of_kind, KINDS)))
-    named = F.transform(in_order, lambda span: record(kind=F.lit(list(KINDS))[span.rank], start=span.start, end=span.end))
-    return unboxed(computed_once(boxed(docs, text=whole_text()), secrets=named), "secrets")
+        parts = F.transform(F.filter(_parts(run.value), is_discovery), in_text)
+        return F.when(is_discovery(run), F.array(run)).otherwise(parts)
+
+    def of_kind(kind: str) -> Column:
+        if kind == RANDOM:
+            spans = F.flatten(F.transform(_located(text, CANDIDATE), discoveries))
+        else:
+            pattern, group, least = SHAPES[kind]
+            spans = F.filter(_located(text, pattern, group), lambda span: F.length(span.value) >= least)
+        return F.transform(spans, lambda span: ranked(kind, span))
+
+    def ranked(kind: str, span: Column) -> Column:
+        secret = record(kind=F.lit(kind), start=span.start, end=span.end, value_start=span.end - F.length(span.value))
+        return record(start=span.start, rank=F.lit(KINDS.index(kind)), secret=secret)
+
+    in_order = F.sort_array(F.concat(*map(of_kind, KINDS))).secret
+    return unboxed(computed_once(boxed(docs, text=whole_text()), secrets=in_order), "secrets")
