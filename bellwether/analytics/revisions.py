@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 
 from bellwether.functions import metrics
 from bellwether.functions.dates import utc_day
-from bellwether.operators.hot_keys import HOT_ROWS, hot_keys, sliced_value_runs, value_runs, with_previous
+from bellwether.operators.hot_keys import (
+    HOT_ROWS,
+    hot_keys,
+    sliced_value_runs,
+    value_runs,
+    with_group_totals,
+    with_previous,
+)
 from bellwether.operators.observations import last_entries, readings, usable, validated
 from bellwether.operators.series import whole_series, with_gap
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import CAPTURE_KEY, FACT_KEY
+from bellwether.session import checkpoint
 
 BACKTEST_CUT_OFFS = tuple(datetime(2025, month, 1, tzinfo=UTC) for month in (8, 10, 12))
 
@@ -188,8 +196,11 @@ def realtime_regimes(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         .select(*CAPTURE_KEY, "observation_date", regime.alias("realtime_regime"))
     )
     final = values.groupBy(*FACT_KEY).agg(F.max_by("value", "captured_ts").alias("value"))
-    in_hindsight = with_gap(final, rules).select(*FACT_KEY, regime.alias("revised_regime"))
-    return at_the_time.join(in_hindsight, list(FACT_KEY)).select(
+    in_hindsight = with_gap(final, rules).select(*FACT_KEY, regime.alias("final_regime"))
+    # All captures of a polled series may share their newest date, so its regime reaches them as a salted total.
+    both = checkpoint(at_the_time.unionByName(in_hindsight, allowMissingColumns=True))
+    shared = with_group_totals(both, FACT_KEY, "captured_ts", revised_regime=(F.max, "final_regime"))
+    return shared.where(F.isnotnull("captured_ts")).select(
         *at_the_time.columns,
         "revised_regime",
         (F.col("realtime_regime") != F.col("revised_regime")).alias("regime_changed"),

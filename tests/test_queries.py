@@ -71,12 +71,12 @@ def test_extreme_values_dates_and_ids_pass_through_the_jobs(extreme_dir, results
 
 @pytest.mark.parametrize(
     ("name", "folder"),
-    [*product(UNSTATED, ["tiny_dir", "odd_dir", "empty_dir"]), *product(ACROSS_SERIES, ["extreme_dir"])],
+    [*product(UNSTATED, ["small_dir", "odd_dir", "empty_dir"]), *product(ACROSS_SERIES, ["extreme_dir"])],
 )
 def test_estimates_stay_finite_on_awkward_tables(results, name, folder):
     result = results[name, folder].result()
     assert_declared_types(name, result)
-    if folder == "tiny_dir" or (folder == "odd_dir" and name not in NEED_UNBROKEN_YEARS):
+    if folder == "small_dir" or (folder == "odd_dir" and name not in NEED_UNBROKEN_YEARS):
         assert all(column.null_count < result.num_rows for column in result.columns)
     numbers = [column for column in result.columns if pa.types.is_floating(column.type)]
     assert all(pc.all(pc.is_finite(column), min_count=0).as_py() for column in numbers)
