@@ -18,6 +18,7 @@ from bellwether.jobs.dimension import merge_catalog
 from bellwether.jobs.exports import CSV_OPTIONS
 from bellwether.jobs.flags import apply_reviews, hold_decimal_slips
 from bellwether.jobs.ingest import ingest
+from bellwether.jobs.upkeep import fold_patches, tidy_up
 from bellwether.plans.build import Layers, build_models, publish_warehouse
 from bellwether.plans.data_tests import ModelTest, run_declared_tests, run_model_tests
 from bellwether.plans.models import DASHBOARD_TABLE, MODELS
@@ -107,14 +108,16 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load one day's landed files, whether or not they were loaded before."""
-    run_date = args.run_date or datetime.now(UTC).date()
-    _print_totals(load.load_day(_warehouse(spark, args), LandingFolder(spark, args.landing), run_date))
+    warehouse, run_date = _warehouse(spark, args), args.run_date or datetime.now(UTC).date()
+    _print_totals(load.load_day(warehouse, LandingFolder(spark, args.landing), run_date))
+    tidy_up(warehouse)
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Load every landed file that is new or was replaced since it was last loaded."""
     warehouse, landing = _warehouse(spark, args), LandingFolder(spark, args.landing)
     _print_totals(*load.catch_up(warehouse, landing, args.since, args.through, record_effects=args.record_effects))
+    tidy_up(warehouse)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -188,8 +191,11 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table with its patches and appended folders folded in. After the fact table, build again."""
-    _warehouse(spark, args).compact(TABLES[args.table])
+    """Rewrite a table with its patches and appended folders folded in."""
+    if TABLES[args.table] is FACT:
+        fold_patches(_warehouse(spark, args))
+    else:
+        _warehouse(spark, args).compact(TABLES[args.table])
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

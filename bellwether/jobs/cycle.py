@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from bellwether.jobs.ingest import ingest, run_days
 from bellwether.jobs.load import LoadTotals, load_days
+from bellwether.jobs.upkeep import tidy_up
 from bellwether.plans.build import Layers, build_models
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.sources.landing import LandingFolder
@@ -18,5 +19,6 @@ def run_cycle(
     """
     ingest(responses, catalog, landing)
     totals = load_days(layers.warehouse, landing, run_days(responses))
+    tidy_up(layers.warehouse)
     build_models(layers, rules=rules)
     return totals

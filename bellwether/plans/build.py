@@ -76,10 +76,7 @@ def working_layers(spark: SparkSession, data_dir: str, *tables: Table) -> Layers
 
 def base_tables(snapshot: Snapshot) -> dict[str, list[str]]:
     """The writes that the dashboard's sources consist of, patches aside."""
-    return {
-        table.name: sorted({write for writes in snapshot.partitions(table).values() for write in writes})
-        for table in (FACT, DIM)
-    }
+    return {table.name: snapshot.writes(table) for table in (FACT, DIM)}
 
 
 def _publish_sources(layers: Layers, source: Snapshot | str, *tables: Table) -> None:

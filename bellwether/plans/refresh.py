@@ -12,7 +12,7 @@ from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import FACT_KEY
 from bellwether.session import broadcast_if_small, checkpoint
 from bellwether.sources.stored import BY_DECADE, DIM, FACT
-from bellwether.sources.warehouse import Table
+from bellwether.sources.warehouse import Snapshot, Table
 
 # The rows that the latest refresh inserted, updated or deleted.
 LAST_REFRESH = Table(
@@ -29,10 +29,12 @@ class RebuildNeededError(RuntimeError):
     """The stored dashboard cannot be brought up to date row by row."""
 
 
-def changed_keys(patches: DataFrame) -> DataFrame:
-    """The keys to which fact `patches` gave another passed value, or none, with the `old_value` they had before."""
+def changed_keys(snapshot: Snapshot, since: int) -> DataFrame:
+    """The keys that got another passed value, or none, after the commit `since`, with their `old_value` of then."""
     return (
-        patches.groupBy(*FACT_KEY)
+        snapshot.read_base(FACT.patches)
+        .where(F.col("patch") > since)
+        .groupBy(*FACT_KEY)
         .agg(
             F.min_by("passed_before", "patch").alias("old_value"),
             F.max_by(F.when(is_passed(), F.col("value")), "patch").alias("new_value"),
@@ -97,11 +99,10 @@ def refresh_dashboard(layers: Layers) -> DataFrame:
     if basis is None:
         raise RebuildNeededError("the dashboard has not been built as a table from this warehouse; build it first")
     if basis.get("tables") != base_tables(now):
-        raise RebuildNeededError("the fact table or the metadata was rewritten since the last build; build again")
+        raise RebuildNeededError("the fact table or the metadata was replaced since the last build; build again")
 
     rules, fact = Rules(**now.progress[LAST_BUILD]["rules"]), now.read(FACT)
-    changes = changed_keys(now.read_base(FACT.patches).where(F.col("patch") > basis["version"]))
-    transaction.replace(LAST_REFRESH, affected_rows(fact, changes, rules))
+    transaction.replace(LAST_REFRESH, affected_rows(fact, changed_keys(now, basis["version"]), rules))
 
     affected, is_deleted = transaction.staged.read(LAST_REFRESH), F.col("change_type") == "delete"
     fresh = dashboard_rows(affected.where(~is_deleted), now.read(DIM), recession_indicator(fact, rules), rules)

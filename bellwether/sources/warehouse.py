@@ -113,6 +113,10 @@ class Snapshot:
     def partitions(self, table: Table) -> Partitions:
         return self.tables.get(table.name, {})
 
+    def writes(self, table: Table) -> list[str]:
+        """The ids of the writes that the table consists of, patches aside."""
+        return sorted({write for writes in self.partitions(table).values() for write in writes})
+
     def read(self, table: Table, only: Iterable[str] | None = None) -> DataFrame:
         """The table, or `only` some of its partitions. A table that was never written is empty."""
         base = self.read_base(table, only)
@@ -132,7 +136,7 @@ class Snapshot:
         return [self.root / f"{table.name}/{folder}" for folder in _folders(wanted)]
 
     def _location(self, table: Table) -> str:
-        writes = sorted({write for writes in self.partitions(table).values() for write in writes}) or ["empty"]
+        writes = self.writes(table) or ["empty"]
         return self.root / f"{table.name}/" + (writes[0] if len(writes) == 1 else "{" + ",".join(writes) + "}")
 
     def publish(self, table: Table, name: str) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from bellwether.jobs.load import pending_files, stage_files
+from bellwether.jobs.upkeep import tidy_up
 from bellwether.operators.upsert import upsert_newest
 from bellwether.sources.landing import LandingFolder
 from bellwether.sources.stored import FACT
@@ -23,4 +24,4 @@ def landing_load(landing: LandingFolder, puts_per_batch: int = 1000) -> StreamJo
         if (files := pending_files(transaction.base, landing, days)) is not None:
             stage_files(transaction, files, upsert_newest)
 
-    return StreamJob(FACT, landing.arrivals(puts_per_batch), apply)
+    return StreamJob(FACT, landing.arrivals(puts_per_batch), apply, after_batch=tidy_up)

@@ -23,6 +23,7 @@ class StreamJob:
     output: Table
     rows: DataFrame
     apply: Callable[[Transaction, DataFrame], None]
+    after_batch: Callable[[Warehouse], None] = lambda _: None
 
     @property
     def name(self) -> str:
@@ -54,3 +55,4 @@ class StreamJob:
         self.apply(transaction, batch)
         transaction.progress[self.name] = number
         transaction.commit()
+        self.after_batch(warehouse)

@@ -7,6 +7,7 @@ import pytest
 from bellwether.jobs.dimension import merge_catalog
 from bellwether.jobs.flags import apply_reviews, hold_decimal_slips
 from bellwether.jobs.load import backfill, load_day
+from bellwether.jobs.upkeep import tidy_up
 from bellwether.plans.build import Layers, build_models
 from bellwether.plans.models import CHANGES, DASHBOARD, DASHBOARD_TABLE, economic_dashboard, yoy_changes
 from bellwether.plans.refresh import RebuildNeededError, refresh_dashboard
@@ -77,6 +78,21 @@ def test_flags_take_rows_out_and_bring_them_back_and_apply_only_once(spark, laye
     assert_equals_rebuild(layers)
 
 
+@pytest.mark.parametrize(("months", "is_folded"), [(3, True), (3000, False)])
+def test_patches_are_gathered_or_folded_in_without_losing_track_of_changes(spark, layers, months, is_folded):
+    warehouse = layers.warehouse
+    import_tables(warehouse, {FACT: fact_frame(spark, UNRATE=range(months))})
+    build_models(layers)
+    built = warehouse.snapshot()
+    for value in ("7", "8"):
+        backfill(warehouse, frame(spark, [("UNRATE", STAMP, 0, "2020-02-01", value, STAMP)], "raw_observations"))
+        tidy_up(warehouse, max_writes=2)
+    assert len(warehouse.snapshot().writes(FACT.patches)) == 1
+    assert (warehouse.snapshot().writes(FACT) != built.writes(FACT)) == is_folded
+    assert refresh_dashboard(layers).count() == min(months - 1, 13)
+    assert_equals_rebuild(layers)
+
+
 def test_a_refresh_refuses_without_a_build_or_after_a_change_of_metadata(spark, layers):
     import_tables(layers.warehouse, {FACT: fact_frame(spark, A=[1])})
     with pytest.raises(RebuildNeededError, match="not been built"):
