@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bellwether.llm.columns import indices, matches, record, sum_of
+from bellwether.llm.columns import indices, let, matches, record, sum_of
 from bellwether.llm.frames import boxed, computed_once, given, stored, unboxed
 from bellwether.llm.simhash import BITS, bit_ranges, distance, mask, simhashes
 from bellwether.operators.components import least_connected
@@ -23,8 +23,8 @@ from bellwether.operators.hot_keys import hot_keys, with_group_totals
 # Letters, their marks and digits; everything else only separates words.
 LINE_WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# These three size the work and never change a result.
-CHANCE_LINES_PER_BUCKET = 4
+# These three size the work and never change a result. Shuffling a line costs as much as some hundred comparisons.
+CHANCE_LINES_PER_BUCKET = 64
 CROWDED_BUCKET_LINES = 10_000
 SLICE_LINES = 256
 
@@ -93,12 +93,13 @@ def _with_close_fingerprints(lines: DataFrame, masks: Column, max_distance: int)
 def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Fetch each line's normalised text, as `wording`, from the document of its first occurrence."""
     wanted = lines.groupBy("line.document").agg(F.collect_list(F.struct("line", "fingerprint")).alias("wanted"))
-    texts = docs.select(_document().alias("document"), "text").dropDuplicates(["document"]).join(wanted, "document")
+    texts = docs.select(_document().alias("document"), "text").join(wanted, "document")
 
     def fetched(found: Column) -> Column:
         return found.withField("wording", F.array_join(_words(F.col("contents")[found.line.number]), " "))
 
-    return computed_once(texts, contents=F.split("text", "\n")).select(F.inline(F.transform("wanted", fetched)))
+    found = computed_once(texts, contents=F.split("text", "\n")).select(F.inline(F.transform("wanted", fetched)))
+    return found.distinct()
 
 
 def _bucket_members(suspects: DataFrame, masks: Column) -> DataFrame:
@@ -119,31 +120,47 @@ def _pairs_across_groups(members: DataFrame, groups: DataFrame, max_distance: in
     """Close lines of different groups. One of them lies outside its bucket's largest group, and visits each slice."""
     roots = groups.withColumnRenamed("node", "line")
     grouped = stored(members.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line")), "grouped")
-    sizes = grouped.groupBy("bucket", "root").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root")).alias("largest"))
-    strays = grouped.join(largest, "bucket").where(F.col("root") != F.col("largest.root"))
-    visits = strays.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
-    met = visits.alias("a").join(grouped.alias("b"), ["bucket", "slice"])
+    every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
+    sizes = grouped.groupBy("bucket", "slices", "root").count()
+    largest = sizes.groupBy("bucket", "slices").agg(F.max(F.struct("count", "root")).alias("largest"))
+    largest = largest.select("bucket", every_slice.alias("slice"), "largest")
+    strays = grouped.join(largest, ["bucket", "slice"]).where(F.col("root") != F.col("largest.root"))
+    met = strays.withColumn("slice", every_slice).alias("a").join(grouped.alias("b"), ["bucket", "slice"])
     return met.where(_are_close(max_distance) & (F.col("a.root") != F.col("b.root")))
 
 
-def _verified(pairs: DataFrame, suspects: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs of `a` and `b` whose wordings are similar enough, as distinct rows of `one` and `other`."""
-    links = pairs.select(F.least("a.line", "b.line").alias("one"), F.greatest("a.line", "b.line").alias("other"))
-    links = links.distinct()
-    for end in ("one", "other"):
-        links = links.join(suspects.select(F.col("line").alias(end), F.col("wording").alias(f"{end}_wording")), end)
-    left, right = F.col("one_wording"), F.col("other_wording")
-    allowed = F.floor(F.greatest(F.length(left), F.length(right)) * (1 - min_similarity) + 1e-9).cast("int")
+def _edits_at_most(left: Column, right: Column) -> Column:
+    """An upper bound on the edit distance of two wordings, in linear time; null if this finds none.
+
+    If the word pairs that both have come in the same order, their first words can stay, and it is enough to
+    delete the rest of one wording and insert the rest of the other.
+    """
+
+    def word_pairs(wording: Column) -> Column:
+        return let(
+            F.split(wording, " "),
+            lambda words: F.transform(words, lambda word, place: F.concat_ws(" ", word, F.get(words, place + 1))),
+        )
 
-    def word_edits(one: Column, other: Column) -> Column:
-        unpaired = F.length(F.coalesce(one, other)) + 1
-        return F.when(one == other, 0).otherwise(F.coalesce(F.levenshtein(one, other), unpaired))
+    def bound(both: Column) -> Column:
+        shared = F.array_intersect(both[0], both[1])
+        staying = sum_of(shared, lambda pair: F.length(F.substring_index(pair, " ", 1)) + 1)
+        return F.when(shared == F.array_intersect(both[1], both[0]), F.length(left) + F.length(right) + 2 - 2 * staying)
 
-    # Editing word by word is one way to get there, and its cost is known in linear time.
-    upper_bound = sum_of(F.zip_with(F.split(left, " "), F.split(right, " "), word_edits), lambda edits: edits)
-    is_similar = (upper_bound <= allowed) | (F.call_function("levenshtein", left, right, allowed) >= 0)
-    return links.where(is_similar).select("one", "other")
+    return let(F.array(word_pairs(left), word_pairs(right)), bound)
+
+
+def _verified(pairs: DataFrame, ends: str, suspects: DataFrame, min_similarity: float) -> DataFrame:
+    """The field `ends` of `a` and of `b`, for the pairs whose wordings are similar enough."""
+    sides = [record(line=F.col(f"{side}.line"), end=F.col(f"{side}.{ends}")) for side in "ab"]
+    links = pairs.select(F.least(*sides).alias("one"), F.greatest(*sides).alias("other")).distinct()
+    for side in ("one", "other"):
+        wordings = suspects.select(F.col("line").alias(f"{side}_line"), F.col("wording").alias(f"{side}_wording"))
+        links = links.join(wordings, F.col(f"{side}.line") == F.col(f"{side}_line"))
+    left, right = F.col("one_wording"), F.col("other_wording")
+    allowed = F.floor(F.greatest(F.length(left), F.length(right)) * (1 - min_similarity) + 1e-9).cast("int")
+    is_similar = (_edits_at_most(left, right) <= allowed) | (F.call_function("levenshtein", left, right, allowed) >= 0)
+    return links.where(is_similar).select(F.col("one.end").alias("one"), F.col("other.end").alias("other"))
 
 
 def _first_of_each_group(docs: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
@@ -152,9 +169,9 @@ def _first_of_each_group(docs: DataFrame, max_distance: int, min_similarity: flo
     close = stored(_with_close_fingerprints(lines, masks, max_distance), "close_lines")
     suspects = stored(_with_wording(close, docs), "suspect_lines")
     members = stored(_bucket_members(suspects, masks), "bucket_members")
-    groups = least_connected(_verified(_adjacent_pairs(members, max_distance), suspects, min_similarity))
-    further = _verified(_pairs_across_groups(members, groups, max_distance), suspects, min_similarity)
-    later = least_connected(groups.union(further)).withColumnRenamed("node", "line")
+    groups = least_connected(_verified(_adjacent_pairs(members, max_distance), "line", suspects, min_similarity))
+    mergers = _verified(_pairs_across_groups(members, groups, max_distance), "root", suspects, min_similarity)
+    later = groups.union(least_connected(mergers)).withColumnRenamed("node", "line")
     return lines.select("line").join(later, "line", "left_anti")
 
 
@@ -167,7 +184,8 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     then line number; between different texts of one id, their hashes decide.
 
     Lines without a letter or digit always stay. A null text stays null, and a text may become empty. Rows equal
-    in id and text are one document and get the same result. The edit distance is quadratic in a line's length.
+    in id and text are one document and get the same result. Comparing two heavily edited lines takes time
+    quadratic in their length.
     """
     if not (0 <= max_distance < BITS // 4 and 0 <= min_similarity <= 1):
         raise ValueError(f"need a distance below {BITS // 4} and a similarity from 0 to 1")

@@ -16,7 +16,12 @@ def simhashes(features: DataFrame, key: Sequence[str], *totals: Column) -> DataF
 
     A bit is 1 if the hashes that have it hold over half the weight. Weights must add up to less than 2**31.
     """
-    votes = [f"sum((shiftright(hash, {bit}) & {_BOTH_HALVES}) * weight) AS votes_{bit}" for bit in range(32)]
+
+    def vote(bit: int) -> str:
+        # Spreading the bit into a mask is faster than a product, which Spark checks for overflow.
+        return f"(shiftright(shiftleft(hash, {BITS - 1 - bit}), {BITS - 1}) & weight)"
+
+    votes = [f"sum({vote(bit)} | shiftleft({vote(bit + 32)}, 32)) AS votes_{bit}" for bit in range(32)]
     # Adding this to a count carries into bit 30 exactly when the count is a majority.
     bias = f"({(1 << 30) - 1} - sum(weight) div 2) * {_BOTH_HALVES} AS bias"
     bits = [f"shiftleft(shiftright(votes_{bit} + bias, 30) & {_BOTH_HALVES}, {bit})" for bit in range(32)]
