@@ -45,15 +45,14 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     A line's features are its distinct words, weighted by length as an edit distance would weigh them.
     """
     words = F.col("words")
-    features = (
+    items = (
         docs.select(_document().alias("document"), "text")
         .select("document.*", F.posexplode(F.split("text", "\n")).alias("number", "content"))
         .select("doc_id", "text_hash", "number", _words(F.col("content")).alias("words"))
-        .withColumn("line_hash", F.xxhash64(F.array_join(words, " ")))
-        .withColumn("word", F.explode(F.array_distinct(words)))
-        .withColumns({"hash": F.xxhash64("word"), "weight": F.coalesce(F.octet_length("word"), F.lit(0))})
+        .withColumns({"line_hash": F.xxhash64(F.array_join(words, " ")), "features": F.array_distinct(words)})
+        .drop("words")
     )
-    occurrences = simhashes(features, ["doc_id", "text_hash", "number", "line_hash"])
+    occurrences = simhashes(items, hash_of=F.xxhash64, weight_of=F.octet_length).where(F.col("weight") > 0)
     place = record(document=F.struct("doc_id", "text_hash"), number=F.col("number"))
     return occurrences.groupBy("fingerprint", "line_hash").agg(F.min(place).alias("line"))
 
@@ -81,6 +80,7 @@ def _with_close_fingerprints(lines: DataFrame, masks: Column, max_distance: int)
     def placed(some: DataFrame) -> DataFrame:
         return some.select("fingerprint", "line_hash", F.explode(masks).alias("blocks"))
 
+    # The sample only spots crowded buckets. Every line is searched, whichever way it takes.
     sample = placed(lines.sample(_SAMPLED_SHARE, seed=0)).select(_bucket().alias("bucket"))
     is_crowded = _bucket().isin(hot_keys(sample, "bucket", int(CROWDED_BUCKET_LINES * _SAMPLED_SHARE)))
     ordinary = placed(lines).where(~is_crowded)
@@ -132,22 +132,19 @@ def _pairs_across_groups(members: DataFrame, groups: DataFrame, max_distance: in
 def _edits_at_most(left: Column, right: Column) -> Column:
     """An upper bound on the edit distance of two wordings, in linear time; null if this finds none.
 
-    If the word pairs that both have come in the same order, their first words can stay, and it is enough to
-    delete the rest of one wording and insert the rest of the other.
+    If the runs of three words that both have come in the same order, their first words can stay, and it is enough
+    to delete the rest of one wording and insert the rest of the other.
     """
 
-    def word_pairs(wording: Column) -> Column:
-        return let(
-            F.split(wording, " "),
-            lambda words: F.transform(words, lambda word, place: F.concat_ws(" ", word, F.get(words, place + 1))),
-        )
+    def runs(wording: Column) -> Column:
+        return matches(wording, r"(?=(\S++(?: \S++){0,2}))\S++", 1)
 
     def bound(both: Column) -> Column:
         shared = F.array_intersect(both[0], both[1])
-        staying = sum_of(shared, lambda pair: F.length(F.substring_index(pair, " ", 1)) + 1)
+        staying = sum_of(shared, lambda run: F.length(F.substring_index(run, " ", 1)) + 1)
         return F.when(shared == F.array_intersect(both[1], both[0]), F.length(left) + F.length(right) + 2 - 2 * staying)
 
-    return let(F.array(word_pairs(left), word_pairs(right)), bound)
+    return let(F.array(runs(left), runs(right)), bound)
 
 
 def _verified(pairs: DataFrame, ends: str, suspects: DataFrame, min_similarity: float) -> DataFrame:

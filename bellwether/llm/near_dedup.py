@@ -40,13 +40,8 @@ def _shingle_hashes(words: Column, length: int) -> Column:
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """One row per distinct id and text: `document`, `copies` (its rows) and `fingerprint`."""
     hashes = let(matches(ascii_lower(whole_text()), WORD), lambda words: _shingle_hashes(words, shingle_words))
-    features = (
-        docs.select(_document().alias("document"), hashes.alias("hashes"))
-        .select("document.*", F.posexplode_outer("hashes").alias("place", "found"))
-        .withColumns({"hash": F.coalesce("found", F.lit(0)), "weight": F.isnotnull("found").cast("long")})
-    )
-    copies = F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("copies")
-    fingerprints = simhashes(features, ["doc_id", "text_hash"], copies)
+    items = docs.select("doc_id", _document().text_hash.alias("text_hash"), hashes.alias("features"))
+    fingerprints = simhashes(items, hash_of=lambda found: found, weight_of=lambda _: F.lit(1))
     return fingerprints.select(F.struct("doc_id", "text_hash").alias("document"), "copies", "fingerprint")
 
 

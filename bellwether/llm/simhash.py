@@ -1,6 +1,6 @@
 """64-bit SimHash fingerprints (Charikar, 2002) as one aggregation over hashed features."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,23 +10,43 @@ BITS = 64
 # One sum counts two bits at once, bit i in its low half and bit i + 32 in its high half.
 _BOTH_HALVES = (1 << 32) | 1
 
+# Features are counted a few to a row, since finding and updating a row's group costs more than its arithmetic.
+_ABREAST = range(4)
 
-def simhashes(features: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
-    """One row per `key`, with any further `totals` and the `fingerprint` of its rows' `hash` and `weight`.
 
-    A bit is 1 if the hashes that have it hold over half the weight. Weights must add up to less than 2**31.
+def simhashes(
+    items: DataFrame, hash_of: Callable[[Column], Column], weight_of: Callable[[Column], Column]
+) -> DataFrame:
+    """Replace each item's array of `features` by its `fingerprint`, their total `weight` and the item's `copies`.
+
+    Items that are equal in all other columns must have the same features, and become one row. A bit is 1 if the
+    features whose hashes have it hold over half the weight, which must stay below 2**31.
     """
+    key = items.drop("features").columns
+    length = F.ceil(F.size("features") / len(_ABREAST)).cast("int")
+    abreast = F.arrays_zip(*(F.slice("features", lane * length + 1, length) for lane in _ABREAST))
+    rows = items.select(*key, F.posexplode_outer(abreast).alias("place", "some"))
+    for lane in _ABREAST:
+        feature = F.col("some")[str(lane)]
+        weight = F.coalesce(F.when(feature.isNotNull(), weight_of(feature)), F.lit(0)).cast("long")
+        rows = rows.withColumns({f"hash_{lane}": F.coalesce(hash_of(feature), F.lit(0)), f"weight_{lane}": weight})
 
-    def vote(bit: int) -> str:
+    def vote(lane: int, bit: int) -> str:
         # Spreading the bit into a mask is faster than a product, which Spark checks for overflow.
-        return f"(shiftright(shiftleft(hash, {BITS - 1 - bit}), {BITS - 1}) & weight)"
+        return f"(shiftright(shiftleft(hash_{lane}, {BITS - 1 - bit}), {BITS - 1}) & weight_{lane})"
+
+    def total(term: Callable[[int], str], name: str) -> Column:
+        return F.expr(f"sum({' + '.join(map(term, _ABREAST))}) AS {name}")
+
+    def votes(bit: int) -> Column:
+        return total(lambda lane: f"({vote(lane, bit)} | shiftleft({vote(lane, bit + 32)}, 32))", f"votes_{bit}")
 
-    votes = [f"sum({vote(bit)} | shiftleft({vote(bit + 32)}, 32)) AS votes_{bit}" for bit in range(32)]
+    copies = F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("copies")
+    counted = rows.groupBy(key).agg(copies, total("weight_{}".format, "weight"), *map(votes, range(32)))
     # Adding this to a count carries into bit 30 exactly when the count is a majority.
-    bias = f"({(1 << 30) - 1} - sum(weight) div 2) * {_BOTH_HALVES} AS bias"
+    bias = F.expr(f"({(1 << 30) - 1} - weight div 2) * {_BOTH_HALVES}")
     bits = [f"shiftleft(shiftright(votes_{bit} + bias, 30) & {_BOTH_HALVES}, {bit})" for bit in range(32)]
-    counted = features.groupBy(*key).agg(*totals, *map(F.expr, [bias, *votes]))
-    return counted.select(*counted.columns[: len(key) + len(totals)], F.expr(" | ".join(bits)).alias("fingerprint"))
+    return counted.withColumn("bias", bias).selectExpr(*key, "copies", "weight", f"{' | '.join(bits)} AS fingerprint")
 
 
 def distance(left: Column, right: Column) -> Column:
