@@ -33,6 +33,14 @@ def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def document_key() -> Column:
+    """What tells documents apart even where ids repeat or are null.
+
+    It has the type that it would get in a stored table, since a join that had to cast it would shuffle again.
+    """
+    return record(doc_id=F.col("doc_id"), text_hash=F.xxhash64("text")).cast("struct<doc_id:long,text_hash:long>")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once. Inside an array lambda it would be computed per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

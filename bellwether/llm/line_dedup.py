@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bellwether.llm.columns import indices, let, matches, record, sum_of
+from bellwether.llm.columns import document_key, indices, let, matches, record, sum_of
 from bellwether.llm.frames import boxed, computed_once, given, stored, unboxed
 from bellwether.llm.simhash import BITS, bit_ranges, distance, mask, simhashes
 from bellwether.operators.components import least_connected
@@ -31,10 +31,6 @@ SLICE_LINES = 256
 _SAMPLED_SHARE = 0.01
 
 
-def _document() -> Column:
-    return record(doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
-
-
 def _words(line: Column) -> Column:
     return matches(F.lower(line), LINE_WORD)
 
@@ -46,7 +42,7 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     """
     words = F.col("words")
     items = (
-        docs.select(_document().alias("document"), "text")
+        docs.select(document_key().alias("document"), "text")
         .select("document.*", F.posexplode(F.split("text", "\n")).alias("number", "content"))
         .select("doc_id", "text_hash", "number", _words(F.col("content")).alias("words"))
         .withColumns({"line_hash": F.xxhash64(F.array_join(words, " ")), "features": F.array_distinct(words)})
@@ -93,7 +89,7 @@ def _with_close_fingerprints(lines: DataFrame, masks: Column, max_distance: int)
 def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Fetch each line's normalised text, as `wording`, from the document of its first occurrence."""
     wanted = lines.groupBy("line.document").agg(F.collect_list(F.struct("line", "fingerprint")).alias("wanted"))
-    texts = docs.select(_document().alias("document"), "text").join(wanted, "document")
+    texts = docs.select(document_key().alias("document"), "text").join(wanted, "document")
 
     def fetched(found: Column) -> Column:
         return found.withField("wording", F.array_join(_words(F.col("contents")[found.line.number]), " "))
@@ -188,7 +184,7 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
         raise ValueError(f"need a distance below {BITS // 4} and a similarity from 0 to 1")
     firsts = _first_of_each_group(docs, max_distance, min_similarity)
     per_document = firsts.groupBy("line.document").agg(F.collect_list("line.number").alias("firsts"))
-    rows = boxed(docs, document=_document()).join(per_document, "document", "left")
+    rows = boxed(docs, document=document_key()).join(per_document, "document", "left")
     contents = F.col("contents")
     numbers = indices(F.size(contents))
     others = F.array_except(numbers, F.coalesce("firsts", F.array()))

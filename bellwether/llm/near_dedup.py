@@ -12,7 +12,7 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bellwether.llm.columns import WORD, ascii_lower, indices, let, matches, record, whole_text
+from bellwether.llm.columns import WORD, ascii_lower, document_key, indices, let, matches, whole_text
 from bellwether.llm.frames import boxed, stored, unboxed
 from bellwether.llm.simhash import BITS, bit_ranges, distance, mask, simhashes
 from bellwether.operators.components import least_connected
@@ -23,10 +23,6 @@ MAX_ENTRY_SIZE = 2048
 _ENTRY = ["segment", "value"]
 
 
-def _document() -> Column:
-    return record(doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
-
-
 def _shingle_hashes(words: Column, length: int) -> Column:
     def shingle_hash(start: Column) -> Column:
         spaced = [part for step in range(length) for part in (F.lit(" "), words[start + step])]
@@ -40,7 +36,7 @@ def _shingle_hashes(words: Column, length: int) -> Column:
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """One row per distinct id and text: `document`, `copies` (its rows) and `fingerprint`."""
     hashes = let(matches(ascii_lower(whole_text()), WORD), lambda words: _shingle_hashes(words, shingle_words))
-    items = docs.select("doc_id", _document().text_hash.alias("text_hash"), hashes.alias("features"))
+    items = docs.select(document_key().alias("document"), hashes.alias("features")).select("document.*", "features")
     fingerprints = simhashes(items, hash_of=lambda found: found, weight_of=lambda _: F.lit(1))
     return fingerprints.select(F.struct("doc_id", "text_hash").alias("document"), "copies", "fingerprint")
 
@@ -127,5 +123,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Keep exactly one row, unchanged, of each of the `near_duplicate_groups`: one with the least id."""
     keepers = _grouped(docs, shingle_words, max_distance).where(F.col("document") == F.col("root"))
     # Repeated rows are merged before the shuffle, which the join then shares.
-    rows = boxed(docs, document=_document()).dropDuplicates(["document"])
+    rows = boxed(docs, document=document_key()).dropDuplicates(["document"])
     return unboxed(rows.join(keepers.select("document"), "document"))

@@ -6,8 +6,19 @@ import pytest
 import xxhash
 
 from bellwether.llm.near_dedup import drop_near_duplicates, hamming_links, near_duplicate_groups
-from tests.helpers import frame
-from tests.llm.corpus import AWKWARD, components, documents, null_first, prose, records, reworded, simhash, words_of
+from tests.helpers import frame, setting
+from tests.llm.corpus import (
+    AWKWARD,
+    DOCUMENT,
+    components,
+    documents,
+    null_first,
+    prose,
+    records,
+    reworded,
+    simhash,
+    words_of,
+)
 
 ORIGINAL = prose("original", 400)
 ROWS = [*AWKWARD, (20, "ONE two"), (21, "a b c " * 12_000), *((100 + n, reworded(ORIGINAL, n)) for n in range(60))]
@@ -41,6 +52,13 @@ def test_exactly_one_row_of_each_group_stays(spark, plain_groups):
     assert Counter((group_of[row][0], row[0]) for row in kept) == Counter(set(group_of.values()))
 
 
+def test_dropping_shuffles_the_texts_once(spark, capsys):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        drop_near_duplicates(frame(spark, AWKWARD, DOCUMENT)).explain()
+    above_the_texts, _ = capsys.readouterr().out.split("LocalTableScan", 1)
+    assert above_the_texts.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("distance, segments, entry_size", [(2, 2, None), (2, 2, 12), (5, 3, None), (1, 4, None)])
 def test_the_index_finds_every_link(spark, distance, segments, entry_size):
     chance = random.Random(distance)
