@@ -9,7 +9,9 @@ in its buckets, which joins most of a family. Then only lines of different group
 could change a group is lost.
 """
 
+from functools import reduce
 from itertools import combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,15 +127,24 @@ def _pairs_across_groups(members: DataFrame, groups: DataFrame, max_distance: in
     return met.where(_are_close(max_distance) & (F.col("a.root") != F.col("b.root")))
 
 
-def _edits_at_most(left: Column, right: Column) -> Column:
-    """An upper bound on the edit distance of two wordings, in linear time; null if this finds none.
+def _edits_word_by_word(left: Column, right: Column) -> Column:
+    """An upper bound on the edit distance of two wordings, in linear time: rewrite each word that differs."""
 
-    If the runs of three words that both have come in the same order, their first words can stay, and it is enough
+    def rewritten(one: Column, other: Column) -> Column:
+        return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
+
+    return sum_of(F.zip_with(F.split(left, " "), F.split(right, " "), rewritten), lambda edits: edits)
+
+
+def _edits_around_shared_runs(left: Column, right: Column) -> Column:
+    """Another such bound, which survives inserted and deleted words; null if it finds none.
+
+    If the runs of two words that both have come in the same order, their first words can stay, and it is enough
     to delete the rest of one wording and insert the rest of the other.
     """
 
     def runs(wording: Column) -> Column:
-        return matches(wording, r"(?=(\S++(?: \S++){0,2}))\S++", 1)
+        return matches(wording, r"(?=(\S++(?: \S++)?))\S++", 1)
 
     def bound(both: Column) -> Column:
         shared = F.array_intersect(both[0], both[1])
@@ -152,7 +163,10 @@ def _verified(pairs: DataFrame, ends: str, suspects: DataFrame, min_similarity:
         links = links.join(wordings, F.col(f"{side}.line") == F.col(f"{side}_line"))
     left, right = F.col("one_wording"), F.col("other_wording")
     allowed = F.floor(F.greatest(F.length(left), F.length(right)) * (1 - min_similarity) + 1e-9).cast("int")
-    is_similar = (_edits_at_most(left, right) <= allowed) | (F.call_function("levenshtein", left, right, allowed) >= 0)
+    # From the cheapest proof to the full one. A narrow band is enough for most similar lines.
+    proofs = [bound(left, right) <= allowed for bound in (_edits_word_by_word, _edits_around_shared_runs)]
+    proofs += [F.call_function("levenshtein", left, right, band) >= 0 for band in (F.shiftright(allowed, 2), allowed)]
+    is_similar = reduce(or_, proofs)
     return links.where(is_similar).select(F.col("one.end").alias("one"), F.col("other.end").alias("other"))
 
 

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 import regex
 import xxhash
 from pyspark.sql import functions as F
@@ -42,10 +43,11 @@ def removed_by_brute_force(rows) -> dict[int, list[int]]:
     return removed
 
 
-def test_the_quick_bound_is_never_below_the_edit_distance(spark):
+@pytest.mark.parametrize("quick", [line_dedup._edits_word_by_word, line_dedup._edits_around_shared_runs])
+def test_a_quick_bound_is_never_below_the_edit_distance(spark, quick):
     chance = random.Random(4)
     pairs = [[" ".join(chance.choices(["a", "bb", "ccc"], k=chance.randint(1, 7))) for _ in "ab"] for _ in range(1000)]
-    bounds = evaluate(spark, line_dedup._edits_at_most(F.col("a"), F.col("b")), "a string, b string", pairs)
+    bounds = evaluate(spark, quick(F.col("a"), F.col("b")), "a string, b string", pairs)
     assert all(bound is None or bound >= edit_distance(*pair) for bound, pair in zip(bounds, pairs))
     assert bounds.count(None) < 500
 
