@@ -1,6 +1,9 @@
 """Carry a caller's rows through an operator, and keep intermediate results where they outlive executors."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellwether.llm.columns import record
@@ -35,15 +38,21 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(record(**columns))))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the block, and put it back."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write `frame` as a table in the shared folder and read it back.
 
     This cuts the lineage, so Spark may release the shuffle files behind it at once.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with setting(frame.sparkSession, _RELEASE_SHUFFLES, "true"):
         return written(frame, name)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)

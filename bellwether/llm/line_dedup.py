@@ -22,8 +22,8 @@ from bellwether.llm.simhash import BITS, bit_ranges, distance, mask, simhashes
 from bellwether.operators.components import least_connected
 from bellwether.operators.hot_keys import hot_keys, with_group_totals
 
-# Letters, their marks and digits; everything else only separates words.
-LINE_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Letters, their marks and digits; everything else only separates words. The first branch is a faster common case.
+LINE_WORD = r"\p{L}++(?=[ .,])|[\p{L}\p{M}\p{N}]++"
 
 # These three size the work and never change a result. Shuffling a line costs as much as some hundred comparisons.
 CHANCE_LINES_PER_BUCKET = 64
@@ -47,7 +47,7 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
         docs.select(document_key().alias("document"), "text")
         .select("document.*", F.posexplode(F.split("text", "\n")).alias("number", "content"))
         .select("doc_id", "text_hash", "number", _words(F.col("content")).alias("words"))
-        .withColumns({"line_hash": F.xxhash64(F.array_join(words, " ")), "features": F.array_distinct(words)})
+        .withColumns({"line_hash": F.xxhash64(words), "features": F.array_distinct(words)})
         .drop("words")
     )
     occurrences = simhashes(items, hash_of=F.xxhash64, weight_of=F.octet_length).where(F.col("weight") > 0)
@@ -63,9 +63,10 @@ def _bucket_masks(line_count: int, max_distance: int) -> Column:
     return F.array(*(mask(*chosen) for chosen in combinations(bit_ranges(blocks), blocks - max_distance)))
 
 
-def _bucket(side: str = "") -> Column:
-    blocks = F.col(f"{side}blocks")
-    return F.xxhash64(blocks, F.col(f"{side}fingerprint").bitwiseAND(blocks))
+def _in_buckets(lines: DataFrame, masks: Column, name: str) -> DataFrame:
+    """Each line's column `name` and its `fingerprint`, once for every `bucket` that it lies in."""
+    bucket = F.xxhash64("blocks", F.col("fingerprint").bitwiseAND(F.col("blocks")))
+    return lines.withColumn("blocks", F.explode(masks)).select(name, "fingerprint", bucket.alias("bucket"))
 
 
 def _are_close(max_distance: int) -> Column:
@@ -74,18 +75,16 @@ def _are_close(max_distance: int) -> Column:
 
 def _with_close_fingerprints(lines: DataFrame, masks: Column, max_distance: int) -> DataFrame:
     """The lines that may have a partner. Those in crowded buckets pass unchecked, so no join key is hot."""
-
-    def placed(some: DataFrame) -> DataFrame:
-        return some.select("fingerprint", "line_hash", F.explode(masks).alias("blocks"))
-
     # The sample only spots crowded buckets. Every line is searched, whichever way it takes.
-    sample = placed(lines.sample(_SAMPLED_SHARE, seed=0)).select(_bucket().alias("bucket"))
-    is_crowded = _bucket().isin(hot_keys(sample, "bucket", int(CROWDED_BUCKET_LINES * _SAMPLED_SHARE)))
-    ordinary = placed(lines).where(~is_crowded)
-    is_other = F.struct("a.line_hash", "a.fingerprint") != F.struct("b.line_hash", "b.fingerprint")
-    is_partner = (_bucket("a.") == _bucket("b.")) & _are_close(max_distance) & is_other
-    found = ordinary.alias("a").join(ordinary.alias("b"), is_partner, "left_semi")
-    return lines.join(found.union(placed(lines).where(is_crowded)), ["fingerprint", "line_hash"], "left_semi")
+    sample = _in_buckets(lines.sample(_SAMPLED_SHARE, seed=0), masks, "line_hash")
+    is_crowded = F.col("bucket").isin(hot_keys(sample, "bucket", int(CROWDED_BUCKET_LINES * _SAMPLED_SHARE)))
+    placed = _in_buckets(lines, masks, "line_hash")
+    # Both sides of the join are the same rows, so one shuffle serves them.
+    ordinary = placed.where(~is_crowded)
+    is_other = (F.col("a.line_hash") != F.col("b.line_hash")) | (F.col("a.fingerprint") != F.col("b.fingerprint"))
+    is_partner = (F.col("a.bucket") == F.col("b.bucket")) & _are_close(max_distance) & is_other
+    found = ordinary.alias("a").join(ordinary.alias("b"), is_partner, "left_semi").union(placed.where(is_crowded))
+    return lines.join(stored(found.drop("bucket"), "close_fingerprints"), ["fingerprint", "line_hash"], "left_semi")
 
 
 def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -102,7 +101,7 @@ def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _bucket_members(suspects: DataFrame, masks: Column) -> DataFrame:
     """Each line in each bucket that it shares, dealt into `slices` of about `SLICE_LINES`."""
-    placed = suspects.withColumn("blocks", F.explode(masks)).select("line", "fingerprint", _bucket().alias("bucket"))
+    placed = _in_buckets(suspects, masks, "line")
     sized = with_group_totals(placed, ["bucket"], "line", size=(F.sum, F.lit(1))).where(F.col("size") > 1)
     slices = F.ceil(F.col("size") / SLICE_LINES)
     return sized.withColumns({"slices": slices, "slice": F.pmod(F.xxhash64("line", "bucket"), slices)}).drop("size")

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bellwether.llm.frames import setting
+
 BITS = 64
 
 # One sum counts two bits at once, bit i in its low half and bit i + 32 in its high half.
@@ -23,30 +25,27 @@ def simhashes(
     features whose hashes have it hold over half the weight, which must stay below 2**31.
     """
     key = items.drop("features").columns
-    length = F.ceil(F.size("features") / len(_ABREAST)).cast("int")
-    abreast = F.arrays_zip(*(F.slice("features", lane * length + 1, length) for lane in _ABREAST))
-    rows = items.select(*key, F.posexplode_outer(abreast).alias("place", "some"))
+    places = F.sequence(F.lit(0), F.greatest(F.size("features") - 1, F.lit(0)), F.lit(len(_ABREAST)))
+    rows = items.withColumn("place", F.explode_outer(places))
     for lane in _ABREAST:
-        feature = F.col("some")[str(lane)]
+        feature = F.get("features", F.col("place") + lane)
         weight = F.coalesce(F.when(feature.isNotNull(), weight_of(feature)), F.lit(0)).cast("long")
         rows = rows.withColumns({f"hash_{lane}": F.coalesce(hash_of(feature), F.lit(0)), f"weight_{lane}": weight})
 
-    def vote(lane: int, bit: int) -> str:
-        # Spreading the bit into a mask is faster than a product, which Spark checks for overflow.
-        return f"(shiftright(shiftleft(hash_{lane}, {BITS - 1 - bit}), {BITS - 1}) & weight_{lane})"
-
     def total(term: Callable[[int], str], name: str) -> Column:
         return F.expr(f"sum({' + '.join(map(term, _ABREAST))}) AS {name}")
 
     def votes(bit: int) -> Column:
-        return total(lambda lane: f"({vote(lane, bit)} | shiftleft({vote(lane, bit + 32)}, 32))", f"votes_{bit}")
+        return total(lambda lane: f"(shiftright(hash_{lane}, {bit}) & {_BOTH_HALVES}) * weight_{lane}", f"votes_{bit}")
 
-    copies = F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("copies")
-    counted = rows.groupBy(key).agg(copies, total("weight_{}".format, "weight"), *map(votes, range(32)))
-    # Adding this to a count carries into bit 30 exactly when the count is a majority.
-    bias = F.expr(f"({(1 << 30) - 1} - weight div 2) * {_BOTH_HALVES}")
+    copies = F.count_if(F.col("place") == 0).alias("copies")
     bits = [f"shiftleft(shiftright(votes_{bit} + bias, 30) & {_BOTH_HALVES}, {bit})" for bit in range(32)]
-    return counted.withColumn("bias", bias).selectExpr(*key, "copies", "weight", f"{' | '.join(bits)} AS fingerprint")
+    # No count can overflow, so the checks are left out. An expression keeps the mode that it was built in.
+    with setting(items.sparkSession, "spark.sql.ansi.enabled", "false"):
+        counted = rows.groupBy(key).agg(copies, total("weight_{}".format, "weight"), *map(votes, range(32)))
+        # Adding this to a count carries into bit 30 exactly when the count is a majority.
+        biased = counted.withColumn("bias", F.expr(f"({(1 << 30) - 1} - weight div 2) * {_BOTH_HALVES}"))
+        return biased.selectExpr(*key, "copies", "weight", f"{' | '.join(bits)} AS fingerprint")
 
 
 def distance(left: Column, right: Column) -> Column:
