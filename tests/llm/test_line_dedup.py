@@ -43,6 +43,13 @@ def removed_by_brute_force(rows) -> dict[int, list[int]]:
     return removed
 
 
+def test_words_are_whole_runs_of_letters_marks_and_digits(spark):
+    chance = random.Random(2)
+    lines = ["".join(chance.choices("abé漢\u0301 7٣.,-😀", k=chance.randint(0, 12))) for _ in range(1000)]
+    found = evaluate(spark, line_dedup._words(F.col("line")), "line string", [(line,) for line in lines])
+    assert found == [regex.findall(r"[\p{L}\p{M}\p{N}]+", line) for line in lines]
+
+
 @pytest.mark.parametrize("quick", [line_dedup._edits_word_by_word, line_dedup._edits_around_shared_runs])
 def test_a_quick_bound_is_never_below_the_edit_distance(spark, quick):
     chance = random.Random(4)
