@@ -34,7 +34,7 @@ def _shingle_hashes(words: Column, length: int) -> Column:
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """One row per distinct id and text: `document`, `copies` (its rows) and `fingerprint`."""
+    """One row per distinct id and text of each partition: `document`, `copies` (its rows) and `fingerprint`."""
     hashes = let(matches(ascii_lower(whole_text()), WORD), lambda words: _shingle_hashes(words, shingle_words))
     items = docs.select(document_key().alias("document"), hashes.alias("features")).select("document.*", "features")
     fingerprints = simhashes(items, hash_of=lambda found: found, weight_of=lambda _: F.lit(1))
@@ -124,4 +124,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     keepers = _grouped(docs, shingle_words, max_distance).where(F.col("document") == F.col("root"))
     # Repeated rows are merged before the shuffle, which the join then shares.
     rows = boxed(docs, document=document_key()).dropDuplicates(["document"])
-    return unboxed(rows.join(keepers.select("document"), "document"))
+    return unboxed(rows.join(keepers.select("document").distinct(), "document"))

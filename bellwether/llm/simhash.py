@@ -19,12 +19,13 @@ def simhashes(
 ) -> DataFrame:
     """Replace each item's array of `features` by its `fingerprint`, their total `weight` and the item's `copies`.
 
-    Items that are equal in all other columns must have the same features, and become one row. A bit is 1 if the
-    features whose hashes have it hold over half the weight, which must stay below 2**31.
+    A bit is 1 if the features whose hashes have it hold over half the weight. Items that are equal in all other
+    columns must have the same features, and become one row per partition of `items`. Their joint weight there must
+    stay below 2**31; it is not added up across partitions, so a flood of one item cannot overflow it as data grows.
     """
     key = items.drop("features").columns
     places = F.sequence(F.lit(0), F.greatest(F.size("features") - 1, F.lit(0)), F.lit(len(_ABREAST)))
-    rows = items.withColumn("place", F.explode_outer(places))
+    rows = items.withColumn("part", F.spark_partition_id()).withColumn("place", F.explode_outer(places))
     for lane in _ABREAST:
         feature = F.get("features", F.col("place") + lane)
         weight = F.coalesce(F.when(feature.isNotNull(), weight_of(feature)), F.lit(0)).cast("long")
@@ -37,11 +38,12 @@ def simhashes(
         return total(lambda lane: f"(shiftright(hash_{lane}, {bit}) & {_BOTH_HALVES}) * weight_{lane}", f"votes_{bit}")
 
     copies = F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("copies")
-    counted = rows.groupBy(key).agg(copies, total("weight_{}".format, "weight"), *map(votes, range(32)))
+    counted = rows.groupBy(*key, "part").agg(copies, total("weight_{}".format, "weight"), *map(votes, range(32)))
     # Adding this to a count carries into bit 30 exactly when the count is a majority.
     bias = F.expr(f"({(1 << 30) - 1} - weight div 2) * {_BOTH_HALVES}")
     bits = [f"shiftleft(shiftright(votes_{bit} + bias, 30) & {_BOTH_HALVES}, {bit})" for bit in range(32)]
-    return counted.withColumn("bias", bias).selectExpr(*key, "copies", "weight", f"{' | '.join(bits)} AS fingerprint")
+    results = ("copies", "weight div copies AS weight", f"{' | '.join(bits)} AS fingerprint")
+    return counted.withColumn("bias", bias).selectExpr(*key, *results)
 
 
 def distance(left: Column, right: Column) -> Column:

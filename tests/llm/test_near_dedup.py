@@ -70,3 +70,9 @@ def test_the_index_finds_every_link(spark, distance, segments, entry_size):
     found = {tuple(sorted(link)) for link in hamming_links(given, distance, segments, entry_size).collect()}
     pairs = combinations(range(len(points)), 2)
     assert found and found == {(a, b) for a, b in pairs if (points[a] ^ points[b]).bit_count() <= distance}
+
+
+def test_one_row_repeated_in_every_partition_is_listed_each_time_and_kept_once(spark):
+    flood = spark.range(40, numPartitions=4).selectExpr("5L AS doc_id", "'The same row in every partition.' AS text")
+    assert [row["component_id"] for row in records(near_duplicate_groups(flood))] == [5] * 40
+    assert records(drop_near_duplicates(flood)) == records(flood.limit(1))
