@@ -204,4 +204,5 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     rows = computed_once(rows, contents=F.split(given("text"), "\n"))
     rows = computed_once(rows, removed_lines=F.filter(others, lambda number: contents[number].rlike(LINE_WORD)))
     staying = F.transform(F.array_except(numbers, "removed_lines"), lambda number: contents[number])
-    return unboxed(rows, "removed_lines", text=F.when(contents.isNotNull(), F.array_join(staying, "\n")))
+    text = F.when(F.size("removed_lines") > 0, F.array_join(staying, "\n")).otherwise(given("text"))
+    return unboxed(rows, "removed_lines", text=text)
