@@ -124,3 +124,5 @@ class Encoder:
         _, starts = np.unique(np.cumsum(pc.binary_length(texts).to_numpy()) // BYTES_PER_STEP, return_index=True)
         for start, end in pairwise([*starts, len(texts)]):
             yield from self._by_words(texts[start:end])
+            # Workers outlive their tasks, and would otherwise hold this memory through later jobs.
+            pa.default_memory_pool().release_unused()
