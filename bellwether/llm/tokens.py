@@ -21,9 +21,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 ID_BYTES = 4
 
-# These bound a worker's memory, to about 200 MB beside the batch itself.
-BYTES_PER_STEP = 12 << 20
-MAX_REMEMBERED_BYTES = 64 << 20
+# These bound a worker's memory beside the batch itself, and never change a result.
+BYTES_PER_STEP = 3 << 20
+MAX_REMEMBERED_BYTES = 16 << 20
 
 _WORDS_PER_CALL = 512
 _KNOWN = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
