@@ -1,16 +1,17 @@
 """Remove lines that repeat anywhere in a corpus, exactly or nearly. Built-in functions only.
 
-Equal lines are merged first. The distinct ones meet in pigeonhole buckets (Manku et al., 2007): of `b` blocks
-of bits, fingerprints `d` bits apart agree on `b - d`, so each choice of that many blocks is a join key. Only
-the lines that have a close fingerprint there are fetched as text, for the edit distance.
+Equal lines are merged first. The distinct ones meet in buckets: each of many small bands of a line's MinHash
+sketch is a join key, so lines that share half their words almost always share a bucket. Only the lines that have
+a close fingerprint there are fetched as text, for the edit distance.
 
 A family of similar lines is never compared pair by pair. Each line is first checked against the one beside it
 in its buckets, which joins most of a family. Then only lines of different groups are compared, so no link that
 could change a group is lost.
 """
 
+import math
+import random
 from functools import reduce
-from itertools import combinations
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,18 +19,28 @@ from pyspark.sql import functions as F
 
 from bellwether.llm.columns import document_key, indices, let, matches, record, sum_of
 from bellwether.llm.frames import boxed, computed_once, given, stored, unboxed
-from bellwether.llm.simhash import BITS, bit_ranges, distance, mask, simhashes
+from bellwether.llm.minhash import FINGERPRINT, PICKS, SKETCH, agreeing_picks, band_hash, fingerprint, sketches
 from bellwether.operators.components import least_connected
 from bellwether.operators.hot_keys import hot_keys, with_group_totals
 
 # Letters, their marks and digits; everything else only separates words. The first branch is a faster common case.
 LINE_WORD = r"\p{L}++(?=[ .,])|[\p{L}\p{M}\p{N}]++"
 
-# These three size the work and never change a result. Shuffling a line costs as much as some hundred comparisons.
+# Lines that agree on half their picks share no bucket this often, whatever the number of lines.
+MISSED_AT_HALF = 0.05
+
+# Lines that meet by chance agree on about ten picks, and those with every fifth word exchanged on over forty.
+MIN_AGREEING_PICKS = 24
+
+# Bands widen to stay below this. Shuffling a line costs as much as some hundred comparisons.
 CHANCE_LINES_PER_BUCKET = 64
+
+# These three size the work and never change a result.
+BANDS_PER_PASS = 8
 CROWDED_BUCKET_LINES = 10_000
 SLICE_LINES = 256
 
+_CHANCE_AGREEMENT = 0.02
 _SAMPLED_SHARE = 0.01
 
 
@@ -38,58 +49,65 @@ def _words(line: Column) -> Column:
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """One row per normalised line: its `fingerprint`, a `line_hash`, and `line`, the place of its first occurrence.
+    """One row per normalised line: its sketch, a `line_hash`, and `line`, the place of its first occurrence.
 
-    A line's features are its distinct words, weighted by length as an edit distance would weigh them.
+    The sketch is of a line's words, weighted by length as an edit distance would weigh them.
     """
-    words = F.col("words")
     items = (
         docs.select(document_key().alias("document"), "text")
         .select("document.*", F.posexplode(F.split("text", "\n")).alias("number", "content"))
         .select("doc_id", "text_hash", "number", _words(F.col("content")).alias("words"))
-        .withColumns({"line_hash": F.xxhash64(words), "features": F.array_distinct(words)})
-        .drop("words")
+        .withColumn("line_hash", F.xxhash64("words"))
     )
-    occurrences = simhashes(items, hash_of=F.xxhash64, weight_of=F.octet_length).where(F.col("weight") > 0)
     place = record(document=F.struct("doc_id", "text_hash"), number=F.col("number"))
-    return occurrences.groupBy("fingerprint", "line_hash").agg(F.min(place).alias("line"))
+    return sketches(items).groupBy("line_hash", *SKETCH).agg(F.min(place).alias("line"))
 
 
-def _bucket_masks(line_count: int, max_distance: int) -> Column:
-    """One mask per choice of blocks, with blocks enough that few lines share a bucket by chance."""
-    blocks = max_distance + 1
-    while blocks < BITS and line_count > CHANCE_LINES_PER_BUCKET * 2 ** (BITS * (blocks - max_distance) / blocks):
-        blocks += 1
-    return F.array(*(mask(*chosen) for chosen in combinations(bit_ranges(blocks), blocks - max_distance)))
+def _bands(line_count: int) -> list[Column]:
+    """A sketch's buckets: bands so wide that few lines share one by chance, and so many that few pairs are missed."""
+    width = 3
+    while line_count * _CHANCE_AGREEMENT**width > CHANCE_LINES_PER_BUCKET:
+        width += 1
+    count = math.ceil(math.log(MISSED_AT_HALF) / math.log(1 - 0.5**width))
+    chance, picks = random.Random(0), []
+    while len(picks) < count * width:
+        picks += chance.sample(range(PICKS), PICKS - PICKS % width)
+    return [band_hash(picks[band * width : (band + 1) * width]) for band in range(count)]
 
 
-def _in_buckets(lines: DataFrame, masks: Column, name: str) -> DataFrame:
-    """Each line's column `name` and its `fingerprint`, once for every `bucket` that it lies in."""
-    bucket = F.xxhash64("blocks", F.col("fingerprint").bitwiseAND(F.col("blocks")))
-    return lines.withColumn("blocks", F.explode(masks)).select(name, "fingerprint", bucket.alias("bucket"))
+def _in_buckets(lines: DataFrame, bands: list[Column], *kept: str | Column) -> DataFrame:
+    """Each line's columns `kept` and its fingerprint, once for every `bucket` that it lies in."""
+    return lines.select(*kept, *fingerprint(), F.explode(F.array(*bands)).alias("bucket"))
 
 
-def _are_close(max_distance: int) -> Column:
-    return distance(F.col("a.fingerprint"), F.col("b.fingerprint")) <= max_distance
+def _are_close() -> Column:
+    return agreeing_picks("a", "b") >= MIN_AGREEING_PICKS
 
 
-def _with_close_fingerprints(lines: DataFrame, masks: Column, max_distance: int) -> DataFrame:
-    """The lines that may have a partner. Those in crowded buckets pass unchecked, so no join key is hot."""
+def _with_partners(lines: DataFrame, bands: list[Column]) -> DataFrame:
+    """The hashes of lines that may have a partner. Those in crowded buckets pass unchecked, so no join key is hot."""
     # The sample only spots crowded buckets. Every line is searched, whichever way it takes.
-    sample = _in_buckets(lines.sample(_SAMPLED_SHARE, seed=0), masks, "line_hash")
+    sample = _in_buckets(lines.sample(_SAMPLED_SHARE, seed=0), bands, "line_hash")
     is_crowded = F.col("bucket").isin(hot_keys(sample, "bucket", int(CROWDED_BUCKET_LINES * _SAMPLED_SHARE)))
-    placed = _in_buckets(lines, masks, "line_hash")
+    placed = _in_buckets(lines, bands, "line_hash")
     # Both sides of the join are the same rows, so one shuffle serves them.
     ordinary = placed.where(~is_crowded)
-    is_other = (F.col("a.line_hash") != F.col("b.line_hash")) | (F.col("a.fingerprint") != F.col("b.fingerprint"))
-    is_partner = (F.col("a.bucket") == F.col("b.bucket")) & _are_close(max_distance) & is_other
+    is_other = F.col("a.line_hash") != F.col("b.line_hash")
+    is_partner = (F.col("a.bucket") == F.col("b.bucket")) & is_other & _are_close()
     found = ordinary.alias("a").join(ordinary.alias("b"), is_partner, "left_semi").union(placed.where(is_crowded))
-    return lines.join(stored(found.drop("bucket"), "close_fingerprints"), ["fingerprint", "line_hash"], "left_semi")
+    return stored(found.select("line_hash"), "close_fingerprints")
+
+
+def _with_close_fingerprints(lines: DataFrame, bands: list[Column]) -> DataFrame:
+    """The lines that may have a partner in any band. Only a few bands' shuffle is on disk at a time."""
+    starts = range(0, len(bands), BANDS_PER_PASS)
+    found = [_with_partners(lines, bands[start : start + BANDS_PER_PASS]) for start in starts]
+    return lines.join(reduce(DataFrame.union, found), "line_hash", "left_semi")
 
 
 def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Fetch each line's normalised text, as `wording`, from the document of its first occurrence."""
-    wanted = lines.groupBy("line.document").agg(F.collect_list(F.struct("line", "fingerprint")).alias("wanted"))
+    wanted = lines.groupBy("line.document").agg(F.collect_list(F.struct("line", *SKETCH)).alias("wanted"))
     texts = docs.select(document_key().alias("document"), "text").join(wanted, "document")
 
     def fetched(found: Column) -> Column:
@@ -99,21 +117,30 @@ def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return found.distinct()
 
 
-def _bucket_members(suspects: DataFrame, masks: Column) -> DataFrame:
+def _bucket_members(suspects: DataFrame, bands: list[Column]) -> DataFrame:
     """Each line in each bucket that it shares, dealt into `slices` of about `SLICE_LINES`."""
-    placed = _in_buckets(suspects, masks, "line")
+    placed = _in_buckets(suspects, bands, "line", F.length("wording").alias("length"))
     sized = with_group_totals(placed, ["bucket"], "line", size=(F.sum, F.lit(1))).where(F.col("size") > 1)
     slices = F.ceil(F.col("size") / SLICE_LINES)
     return sized.withColumns({"slices": slices, "slice": F.pmod(F.xxhash64("line", "bucket"), slices)}).drop("size")
 
 
-def _adjacent_pairs(members: DataFrame, max_distance: int) -> DataFrame:
-    own = F.struct("line", "fingerprint")
-    before = F.lag(own).over(Window.partitionBy("bucket", "slice").orderBy("fingerprint", "line"))
-    return members.select(own.alias("a"), before.alias("b")).where(_are_close(max_distance))
+def _allowed_edits(one_length: Column, other_length: Column, min_similarity: float) -> Column:
+    return F.floor(F.greatest(one_length, other_length) * (1 - min_similarity) + 1e-9).cast("int")
 
 
-def _pairs_across_groups(members: DataFrame, groups: DataFrame, max_distance: int) -> DataFrame:
+def _may_be_similar(min_similarity: float) -> Column:
+    one, other = F.col("a.length"), F.col("b.length")
+    return (F.abs(one - other) <= _allowed_edits(one, other, min_similarity)) & _are_close()
+
+
+def _adjacent_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
+    own = F.struct("line", "length", *FINGERPRINT)
+    before = F.lag(own).over(Window.partitionBy("bucket", "slice").orderBy(*FINGERPRINT, "line"))
+    return members.select(own.alias("a"), before.alias("b")).where(_may_be_similar(min_similarity))
+
+
+def _pairs_across_groups(members: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
     """Close lines of different groups. One of them lies outside its bucket's largest group, and visits each slice."""
     roots = groups.withColumnRenamed("node", "line")
     grouped = stored(members.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line")), "grouped")
@@ -123,7 +150,7 @@ def _pairs_across_groups(members: DataFrame, groups: DataFrame, max_distance: in
     largest = largest.select("bucket", every_slice.alias("slice"), "largest")
     strays = grouped.join(largest, ["bucket", "slice"]).where(F.col("root") != F.col("largest.root"))
     met = strays.withColumn("slice", every_slice).alias("a").join(grouped.alias("b"), ["bucket", "slice"])
-    return met.where(_are_close(max_distance) & (F.col("a.root") != F.col("b.root")))
+    return met.where(_may_be_similar(min_similarity) & (F.col("a.root") != F.col("b.root")))
 
 
 def _edits_word_by_word(left: Column, right: Column) -> Column:
@@ -161,7 +188,7 @@ def _verified(pairs: DataFrame, ends: str, suspects: DataFrame, min_similarity:
         wordings = suspects.select(F.col("line").alias(f"{side}_line"), F.col("wording").alias(f"{side}_wording"))
         links = links.join(wordings, F.col(f"{side}.line") == F.col(f"{side}_line"))
     left, right = F.col("one_wording"), F.col("other_wording")
-    allowed = F.floor(F.greatest(F.length(left), F.length(right)) * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = _allowed_edits(F.length(left), F.length(right), min_similarity)
     # From the cheapest proof to the full one. A narrow band is enough for most similar lines.
     proofs = [bound(left, right) <= allowed for bound in (_edits_word_by_word, _edits_around_shared_runs)]
     proofs += [F.call_function("levenshtein", left, right, band) >= 0 for band in (F.shiftright(allowed, 2), allowed)]
@@ -169,33 +196,36 @@ def _verified(pairs: DataFrame, ends: str, suspects: DataFrame, min_similarity:
     return links.where(is_similar).select(F.col("one.end").alias("one"), F.col("other.end").alias("other"))
 
 
-def _first_of_each_group(docs: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+def _first_of_each_group(docs: DataFrame, min_similarity: float) -> DataFrame:
     lines = stored(distinct_lines(docs), "lines")
-    masks = _bucket_masks(lines.count(), max_distance)
-    close = stored(_with_close_fingerprints(lines, masks, max_distance), "close_lines")
+    bands = _bands(lines.count())
+    close = stored(_with_close_fingerprints(lines, bands), "close_lines")
     suspects = stored(_with_wording(close, docs), "suspect_lines")
-    members = stored(_bucket_members(suspects, masks), "bucket_members")
-    groups = least_connected(_verified(_adjacent_pairs(members, max_distance), "line", suspects, min_similarity))
-    mergers = _verified(_pairs_across_groups(members, groups, max_distance), "root", suspects, min_similarity)
+    members = stored(_bucket_members(suspects, bands), "bucket_members")
+    groups = least_connected(_verified(_adjacent_pairs(members, min_similarity), "line", suspects, min_similarity))
+    mergers = _verified(_pairs_across_groups(members, groups, min_similarity), "root", suspects, min_similarity)
     later = groups.union(least_connected(mergers)).withColumnRenamed("node", "line")
     return lines.select("line").join(later, "line", "left_anti")
 
 
-def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Every row, with repeated lines taken out of `text` and their numbers, from 0, in `removed_lines`.
 
-    Lines end at `\\n` and are compared as their lower-cased words, without punctuation. Two are linked if their
-    fingerprints differ in at most `max_distance` bits and one minus their edit distance over the longer length
-    is at least `min_similarity`. Of each connected group the first occurrence stays, by id (null first) and
-    then line number; between different texts of one id, their hashes decide.
+    Lines end at `\\n` and are compared as their lower-cased words, without punctuation. Two are linked if one minus
+    their edit distance over the longer length is at least `min_similarity`. Of each connected group the first
+    occurrence stays, by id (null first) and then line number; between different texts of one id, their hashes decide.
+
+    Every link is verified, but pairs are found through their shared words. If those make up half of the two lines'
+    words, a pair is found about 95% of the time, and at two thirds almost always. Lines in which most words are
+    misspelt are mostly missed.
 
     Lines without a letter or digit always stay. A null text stays null, and a text may become empty. Rows equal
     in id and text are one document and get the same result. Comparing two heavily edited lines takes time
     quadratic in their length.
     """
-    if not (0 <= max_distance < BITS // 4 and 0 <= min_similarity <= 1):
-        raise ValueError(f"need a distance below {BITS // 4} and a similarity from 0 to 1")
-    firsts = _first_of_each_group(docs, max_distance, min_similarity)
+    if not 0 <= min_similarity <= 1:
+        raise ValueError("need a similarity from 0 to 1")
+    firsts = _first_of_each_group(docs, min_similarity)
     per_document = firsts.groupBy("line.document").agg(F.collect_list("line.number").alias("firsts"))
     rows = boxed(docs, document=document_key()).join(per_document, "document", "left")
     contents = F.col("contents")

@@ -1,15 +1,15 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 import regex
-import xxhash
 from pyspark.sql import functions as F
 
 from bellwether.llm import line_dedup
 from bellwether.llm.line_dedup import dedup_lines
 from tests.helpers import evaluate
-from tests.llm.corpus import AWKWARD, components, documents, invented_words, prose, records, reworded, simhash
+from tests.llm.corpus import AWKWARD, components, documents, invented_words, prose, records, reworded
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -22,19 +22,19 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def removed_by_brute_force(rows) -> dict[int, list[int]]:
-    places, wordings, fingerprints = [], [], []
+    places, wordings = [], []
     for doc_id, text in sorted(rows):
         for number, line in enumerate(text.split("\n")):
             if words := regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()):
                 places.append((doc_id, number))
                 wordings.append(" ".join(words))
-                features = {word.encode() for word in words}
-                fingerprints.append(simhash([(xxhash.xxh64_intdigest(word, 42), len(word)) for word in features]))
+    triples = [Counter(zip(wording, wording[1:], wording[2:])) for wording in wordings]
 
     def is_linked(one: int, other: int) -> bool:
         longer = max(len(wordings[one]), len(wordings[other]))
-        is_close = (fingerprints[one] ^ fingerprints[other]).bit_count() <= 3
-        return is_close and 5 * edit_distance(wordings[one], wordings[other]) <= longer
+        # An edit spoils three triples of letters at most, so this saves time and rules out no similar pair.
+        is_possible = (triples[one] & triples[other]).total() >= longer - 2 - 3 * (longer // 5)
+        return is_possible and 5 * edit_distance(wordings[one], wordings[other]) <= longer
 
     removed = {doc_id: [] for doc_id, _ in rows}
     for item, first in enumerate(components(len(places), is_linked)):
@@ -70,7 +70,7 @@ def test_groups_equal_those_of_all_pairs_even_in_crowded_buckets(spark, monkeypa
     rows = [(n, "\n".join([prose(n, 12), reworded(family, n), "", prose(n % 9, 7)])) for n in range(150)]
     rows += [(200 + n, f"{reworded(backwards, n)}\n{pair} {invented_words(n, 1)[0]}") for n in range(12)]
     wanted = removed_by_brute_force(rows)
-    assert 75 < sum(1 in wanted[n] for n in range(150)) < 150
+    assert sum(1 in wanted[n] for n in range(150)) == 149
 
     texts = dict(rows)
     result = records(dedup_lines(documents(spark, rows)))
@@ -80,6 +80,36 @@ def test_groups_equal_those_of_all_pairs_even_in_crowded_buckets(spark, monkeypa
         assert row["text"] == "\n".join(line for number, line in lines if number not in row["removed_lines"])
 
 
+def mistyped(line: str, seed, typos: int) -> str:
+    chance = random.Random(seed)
+    for _ in range(typos):
+        place = chance.randrange(len(line) - 1)
+        added, dropped = chance.choice([("z", 0), ("z", 1), ("", 1)])
+        line = line[:place] + added + line[place + dropped :]
+    return line
+
+
+def test_small_edits_are_found_in_lines_of_ordinary_length(spark):
+    # The lines and their typos are made up for the test.
+    edits = {
+        "exchanged word": reworded,
+        "added word": lambda line, seed: line.replace(" ", f" {seed} ", 1),
+        "one typo": lambda line, seed: mistyped(line, seed, 1),
+        "three typos": lambda line, seed: mistyped(line, seed, 3),
+    }
+    cases = [(edit, words) for edit in edits for words in (10, 20, 60) for _ in range(100)]
+    lines = [prose(n, words, words) for n, (_, words) in enumerate(cases)]
+    rows = [(n, f"{line}\n{edits[cases[n][0]](line, n)}") for n, line in enumerate(lines)]
+    wanted = {(row[0], number) for row in rows for number in removed_by_brute_force([row])[row[0]]}
+
+    result = records(dedup_lines(documents(spark, rows)))
+    removed = {(row["doc_id"], number) for row in result for number in row["removed_lines"]}
+    assert removed <= wanted
+    found, similar = (Counter(cases[n] for n, _ in places) for places in (removed, wanted))
+    recall = {case: found[case] / similar[case] for case in cases}
+    assert min(recall.values()) >= 0.9, f"{len(removed)} of {len(wanted)}: {recall}"
+
+
 def test_awkward_rows_and_very_long_lines(spark):
     long_line = prose("long", 30_000, 30_000)
     rows = [
