@@ -18,6 +18,7 @@ from bellwether.llm.license_templates import NAMES, NOTICES
 
 _MARKUP = re.compile(r"(<<.*?>>)")
 _REPLACEABLE = re.compile(r"<<var;name=\w+;words=(\d+)-(\d+)>>")
+_OPEN_ENDED = re.compile(r"<<var;name=\w+;words=(\d+)->>")
 
 # Lower-cases A to Z, and blanks every other ASCII character but the digits.
 _NORMAL_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
@@ -31,14 +32,17 @@ def license_words(text: str) -> list[bytes]:
 
 
 class WordAutomaton:
-    """A template as a chain of states. Each takes one given word or any word, and some may be skipped."""
+    """A template as a chain of states. Each takes one given word or any word, and some may be skipped or repeat."""
 
     def __init__(self, template: str):
         self.takes: list[bytes | None] = []
         self.mandatory: set[bytes] = set()
+        # Each repeating state, and the state after the wording that ends it.
+        self.loops: dict[int, int] = {}
         skips: list[tuple[int, int]] = []
         opened: list[int] = []
-        for part in _MARKUP.split(template):
+        parts = _MARKUP.split(template)
+        for number, part in enumerate(parts):
             here = len(self.takes)
             if part == "<<beginOptional>>":
                 opened.append(here)
@@ -48,6 +52,13 @@ class WordAutomaton:
                 least, most = map(int, region.groups())
                 self.takes += [None] * most
                 skips += [(here + taken, here + most) for taken in range(least, most)]
+            elif region := _OPEN_ENDED.fullmatch(part):
+                if not (ending := license_words(parts[number + 1])):
+                    raise ValueError(f"{part} must be followed by wording")
+                loop = here + int(region[1])
+                self.takes += [None] * (loop + 1 - here)
+                skips.append((loop, loop + 1))
+                self.loops[loop] = loop + 1 + len(ending)
             elif _MARKUP.fullmatch(part):
                 raise ValueError(f"unexpected markup {part}")
             else:
@@ -70,9 +81,13 @@ class WordAutomaton:
                 continue
             before, active = dict.fromkeys(self.reachable[0], place) | active, {}
             for state, start in before.items():
-                if self.takes[state] in (word, None):
+                if self.takes[state] in (word, None) and state not in self.loops:
                     for following in self.reachable[state + 1]:
                         active[following] = min(start, active.get(following, start))
+            for loop, ended in self.loops.items():
+                # A match that newly enters the loop takes it over, so that one licence never swallows the next.
+                if loop in before and ended not in active:
+                    active = dict.fromkeys(self.reachable[loop], before[loop]) | active
             if final in active:
                 found[active.pop(final)] = place + 1
         return found

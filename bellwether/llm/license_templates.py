@@ -2,7 +2,11 @@
 
 The markup is that of the SPDX matching guidelines, except that a replaceable region is bounded in words:
 `<<beginOptional>>…<<endOptional>>` may be left out, and `<<var;name=holder;words=1-8>>` stands for any one to
-eight words. Case and punctuation never matter.
+eight words. With `words=1-` it has no upper bound, and runs up to the wording that follows it. Case and
+punctuation never matter.
+
+The holder in an optional opening copyright line is bounded. It never decides a label, and without a bound any
+earlier "copyright" in a document would draw all the text between into the match.
 """
 
 # Bare names of licence families.
@@ -23,7 +27,7 @@ to do so, subject to the following conditions: The above copyright notice and th
 portions of the Software.
 <<beginOptional>>THE SOFTWARE IS PROVIDED <<var;name=as_is;words=2-2>>, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
-NONINFRINGEMENT. IN NO EVENT SHALL <<var;name=holder;words=1-12>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+NONINFRINGEMENT. IN NO EVENT SHALL <<var;name=holder;words=1->> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
 LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
 SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.<<endOptional>>
 """
@@ -43,7 +47,7 @@ documentation and/or other materials provided with the distribution. {third_clau
 """
 
 _NO_ENDORSEMENT = """
-<<var;name=bullet;words=0-1>> Neither the name of <<var;name=holder;words=1-12>> nor the names of its contributors
+<<var;name=bullet;words=0-1>> Neither the name of <<var;name=holder;words=1->> nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written permission.
 """
 
