@@ -104,7 +104,8 @@ class Encoder:
         missing = np.setdiff1d(np.arange(len(words)), places[is_used], assume_unique=True)
         new = words.take(missing)
         learnt = pa.table([new, self._tokenised(new)], schema=_KNOWN)
-        known = pa.concat_tables([self._known.filter(is_used), learnt, self._known.filter(~is_used)])
+        # Both filters keep their input's chunks, so without merging them their number would double with every step.
+        known = pa.concat_tables([self._known.filter(is_used), learnt, self._known.filter(~is_used)]).combine_chunks()
         self._known = known.slice(0, known.num_rows * MAX_REMEMBERED_BYTES // max(known.nbytes, MAX_REMEMBERED_BYTES))
         return known["ids"][: len(words)].take(np.argsort(np.concatenate([places[is_used], missing]))).combine_chunks()
 

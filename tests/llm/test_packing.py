@@ -1,3 +1,4 @@
+import random
 import struct
 from collections import Counter, defaultdict
 
@@ -11,7 +12,7 @@ from bellwether.llm import tokens
 from bellwether.llm.packing import assemble_sequences, difference, pack_documents
 from bellwether.llm.queries import VOCABULARY
 from bellwether.llm.tokens import Encoder, id_bytes, tokenizer_file
-from tests.llm.corpus import AWKWARD, documents, prose, records
+from tests.llm.corpus import AWKWARD, documents, invented_words, prose, records
 
 PATH = tokenizer_file(VOCABULARY)
 TOKENIZER, ENCODER = Tokenizer.from_file(PATH), Encoder(PATH)
@@ -47,6 +48,14 @@ def test_any_tokenizer_gives_its_own_ids_with_little_memory(monkeypatch, name):
     assert list(Encoder(path).encode(pa.array(texts))) == [id_bytes(encoding.ids) for encoding in wanted]
 
 
+def test_remembered_words_stay_in_one_piece_however_many_batches_pass():
+    encoder, words = Encoder(PATH), invented_words("recurring", 400)
+    for batch in range(12):
+        text = " ".join(random.Random(batch).sample(words, 200))
+        assert list(encoder.encode(pa.array([text]))) == [id_bytes(plain_ids(text))]
+    assert [column.num_chunks for column in encoder._known.columns] == [1, 1]
+
+
 def test_differencing_gives_the_textbook_partitions():
     # Greedy filling gives 17 and 13 for the first, and the best split is 15 and 15.
     assert [total for total, _ in difference([8, 7, 6, 5, 4], 2)] == [16, 14]
