@@ -18,6 +18,14 @@ MAX_BROADCAST_ROWS = 500_000
 
 WRITERS_PER_FOLDER = 8
 
+# Some hundred thousand observations in Parquet.
+STORED_BYTES_PER_PARTITION = 2 << 20
+# Beyond this many partitions, tracking a shuffle's blocks costs more than letting its tasks spill.
+AMPLE_PARTITIONS = 16_384
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_WIDENED_TO = "bellwether.shuffle.widenedTo"
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -35,6 +43,8 @@ TUNING = {
     # Landed files are a few kilobytes, and observations compress to a few bytes each but are costly to parse.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # In a sort or an aggregate, an observation takes 20 to 50 times its compressed size. So tasks get few bytes.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -63,6 +73,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def widen_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Start shuffles with enough partitions for a table of this size, unless the session's owner chose that number.
+
+    Adaptive execution merges small partitions, but cannot split those of a window or an aggregate. The number
+    only rises, and stays a multiple of the shuffle partitions, so that a task still writes to a single bucket.
+    """
+    chosen = spark.conf.get(_INITIAL_PARTITIONS, None)
+    if chosen not in (None, spark.conf.get(_WIDENED_TO, None)):
+        return
+    needed = max(min(stored_bytes / STORED_BYTES_PER_PARTITION, AMPLE_PARTITIONS), int(chosen or 0))
+    partitions = configured = shuffle_partitions(spark)
+    while partitions < needed:
+        partitions *= 2
+    if chosen or partitions > configured:
+        for setting in (_INITIAL_PARTITIONS, _WIDENED_TO):
+            spark.conf.set(setting, partitions)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bellwether.schemas import INPUT_SCHEMAS
-from bellwether.session import tuned
+from bellwether.session import tuned, widen_shuffles
 from bellwether.sources.files import Folder
 
 # By default a file stream ignores files a week older than the newest it has seen; late ones must count.
@@ -20,6 +20,7 @@ def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    widen_shuffles(spark, table_size(spark, data_dir, name))
     return tuned(spark).read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
