@@ -43,6 +43,9 @@ SLICE_LINES = 256
 _CHANCE_AGREEMENT = 0.02
 _SAMPLED_SHARE = 0.01
 
+# How long lines are cut for a quick proof of similarity, in characters. Where it fails, the full one follows.
+_ANCHOR_LENGTH, _ANCHOR_SPACING, _LONGEST_PIECE = 12, 128, 512
+
 
 def _words(line: Column) -> Column:
     return matches(F.lower(line), LINE_WORD)
@@ -180,6 +183,35 @@ def _edits_around_shared_runs(left: Column, right: Column) -> Column:
     return let(F.array(runs(left), runs(right)), bound)
 
 
+def _edits_between_anchors(left: Column, right: Column) -> Column:
+    """A third bound, which survives repeated and moved words: the sum of the edit distances of short pieces.
+
+    The wordings are cut wherever a few characters of one turn up near the same place in the other.
+    """
+
+    def edits_up_to(done: Column, one_end: Column, other_end: Column) -> Column:
+        one_size, other_size = one_end - done.one, other_end - done.other
+        one, other = F.substr(left, done.one, one_size), F.substr(right, done.other, other_size)
+        longer = F.greatest(one_size, other_size)
+        edits = F.when(one == other, 0).when(longer <= _LONGEST_PIECE, F.levenshtein(one, other)).otherwise(longer)
+        return done.edits + edits
+
+    def advance(done: Column, cut: Column) -> Column:
+        start = done.other + F.greatest(cut - done.one - _ANCHOR_SPACING, F.lit(0))
+        nearby = F.substr(right, start, F.lit(2 * _ANCHOR_SPACING + _ANCHOR_LENGTH))
+        found = start - 1 + F.position(F.substr(left, cut, F.lit(_ANCHOR_LENGTH)), nearby)
+
+        def cut_at(place: Column) -> Column:
+            further = record(one=cut, other=place, edits=edits_up_to(done, cut, place))
+            return F.when(place >= start, further).otherwise(done)
+
+        return let(found, cut_at)
+
+    cuts = F.sequence(F.lit(1), F.length(left), F.lit(_ANCHOR_SPACING))
+    outset = record(one=F.lit(1), other=F.lit(1), edits=F.lit(0))
+    return F.aggregate(cuts, outset, advance, lambda done: edits_up_to(done, F.length(left) + 1, F.length(right) + 1))
+
+
 def _verified(pairs: DataFrame, ends: str, suspects: DataFrame, min_similarity: float) -> DataFrame:
     """The field `ends` of `a` and of `b`, for the pairs whose wordings are similar enough."""
     sides = [record(line=F.col(f"{side}.line"), end=F.col(f"{side}.{ends}")) for side in "ab"]
@@ -191,6 +223,7 @@ def _verified(pairs: DataFrame, ends: str, suspects: DataFrame, min_similarity:
     allowed = _allowed_edits(F.length(left), F.length(right), min_similarity)
     # From the cheapest proof to the full one. A narrow band is enough for most similar lines.
     proofs = [bound(left, right) <= allowed for bound in (_edits_word_by_word, _edits_around_shared_runs)]
+    proofs.append((F.length(left) > 2 * _LONGEST_PIECE) & (_edits_between_anchors(left, right) <= allowed))
     proofs += [F.call_function("levenshtein", left, right, band) >= 0 for band in (F.shiftright(allowed, 2), allowed)]
     is_similar = reduce(or_, proofs)
     return links.where(is_similar).select(F.col("one.end").alias("one"), F.col("other.end").alias("other"))

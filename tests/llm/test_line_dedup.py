@@ -89,6 +89,21 @@ def mistyped(line: str, seed, typos: int) -> str:
     return line
 
 
+def test_the_bound_between_anchors_is_safe_and_settles_long_lines_with_moved_words(spark):
+    # The lines and their typos are made up for the test.
+    def muddled(line: str, seed: int) -> str:
+        words = line.split(" ")
+        return mistyped(" ".join(["new", *words[3:6], *words[:3], *words[6:]]), seed, 20)
+
+    lines = [prose(n, 200, 200) for n in range(8)]
+    similar = [(line, muddled(line, n)) for n, line in enumerate(lines)]
+    others = [(lines[0], lines[1]), (lines[0], lines[0][:300]), ("a", lines[0]), ("é😀 " * 400, "😀é " * 390)]
+    bound = line_dedup._edits_between_anchors(F.col("a"), F.col("b"))
+    bounds = evaluate(spark, bound, "a string, b string", similar + others)
+    assert all(bound >= edit_distance(*pair) for bound, pair in zip(bounds, similar + others))
+    assert all(5 * bound <= len(line) for bound, line in zip(bounds, lines))
+
+
 def test_small_edits_are_found_in_lines_of_ordinary_length(spark):
     # The lines and their typos are made up for the test.
     edits = {
