@@ -20,7 +20,7 @@ from bellwether.operators.upsert import upsert_in_order
 from bellwether.schemas import FACT_KEY
 from bellwether.session import MAX_BROADCAST_ROWS, cached, concurrently
 from bellwether.sources.documents import BROKEN, PAYLOAD, listed_observations, loadable_documents
-from bellwether.sources.landing import FILE_VERSION, Landing
+from bellwether.sources.landing import Landing
 from bellwether.sources.stored import BROKEN_FILES, FACT, FILE_EFFECTS, LOADED_FILES, QUALITY_LOG, with_patch_notes
 from bellwether.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -211,13 +211,9 @@ def load_day(warehouse: Warehouse, landing: Landing, run_date: date) -> LoadTota
 
 def pending_files(snapshot: Snapshot, landing: Landing, days: Sequence[date]) -> DataFrame | None:
     """The files of `days` that are new or were replaced since a load last saw them; None if there are none."""
-    files = landing.read_versions(days).where(keys.is_loadable(F.col("object_key")))
     periods = tuple(day.isoformat() for day in days)
     seen = snapshot.read(LOADED_FILES, [name for name in snapshot.partitions(LOADED_FILES) if name.startswith(periods)])
-    pending = files.join(seen, list(FILE_VERSION), "left_anti")
-    (earliest,) = pending.select(F.unix_micros(F.min("landed_ts"))).first()
-    # This filter reaches the scan, so files that landed before all pending ones are not opened.
-    return None if earliest is None else pending.where(F.col("landed_ts") >= F.timestamp_micros(F.lit(earliest)))
+    return landing.read_unseen(days, seen)
 
 
 def catch_up(

@@ -5,10 +5,12 @@ is the faster one for replaying history: it avoids listing and opening millions
 """
 
 import json
+import math
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from copy import copy
 from datetime import date
 from functools import partial
 
@@ -16,9 +18,10 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from bellwether.functions import keys
-from bellwether.session import run_folder, spread, tuned
+from bellwether.session import run_folder, spread, tuned, written
 from bellwether.sources.files import Folder
 from bellwether.sources.tables import KEEP_OLD_FILES, empty_frame, read_table
 
@@ -28,12 +31,20 @@ FILE_SCHEMA = "object_key string, body string"
 FILE_VERSION = ("object_key", "landed_ts", "file_size")
 _VERSIONED_SCHEMA = "object_key string, landed_ts timestamp, file_size long, body string"
 
+_LISTED = pa.schema({"name": pa.string(), "micros": pa.int64(), "file_size": pa.int64()})
+_OPENED = pa.struct({"micros": pa.int64(), "file_size": pa.int64(), "body": pa.binary()})
+
+# A task's share of the files to be read, on average. These never change a result.
+FILES_PER_TASK = 4096
+BYTES_PER_TASK = 16 << 20
+
 # One small record per `put`, of the days that got files. Spark's readers pass over this folder's name.
 _ARRIVALS = "_arrivals"
 
 # What a key may hold but a path may not: hidden or relative names, empty names and reserved characters.
 _UNSAFE_IN_PATH = re.compile(r"[%:\\\x00-\x1f]|(?:^|(?<=/))[._/]|[/_]\Z")
-_HIDDEN = re.compile(r"(?:^|/)[._]")
+# The names that Spark's readers pass over too: hidden files and folders, and unfinished copies.
+_HIDDEN = re.compile(r"(?:^|/)\.|(?:(?:^|/)_[^/=]*|\._COPYING_)(?:/|\Z)")
 # A name that is too long for a file system is cut into nested folders, with this mark at each cut.
 _MAX_NAME_BYTES, _CONTINUED = 255, "%/%"
 
@@ -78,15 +89,37 @@ def _put_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield batch.select(["object_key"])
 
 
-def _list_empty_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _version(entry: arrow_fs.FileInfo) -> dict[str, int]:
+    # Warehouses know the files that they have loaded by the millisecond, and empty ones by the microsecond.
+    micros = entry.mtime_ns // 1000
+    return {"micros": micros - micros % 1000 if entry.size else micros, "file_size": entry.size}
+
+
+def _list_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = _open_store(uri)
     for batch in batches:
         for folder in batch["folder"].to_pylist():
             entries = store.get_file_info(arrow_fs.FileSelector(f"{root}/{folder}", recursive=True))
-            empty = (entry for entry in entries if entry.is_file and entry.size == 0)
-            stamps = {entry.path.removeprefix(f"{root}/"): entry.mtime_ns // 1000 for entry in empty}
-            visible = [{"name": name, "micros": micros} for name, micros in stamps.items() if not _HIDDEN.search(name)]
-            yield pa.RecordBatch.from_pylist(visible, pa.schema({"name": pa.string(), "micros": pa.int64()}))
+            for start in range(0, len(entries), FILES_PER_TASK):
+                files = (entry for entry in entries[start : start + FILES_PER_TASK] if entry.is_file)
+                rows = ({"name": entry.path.removeprefix(f"{root}/"), **_version(entry)} for entry in files)
+                yield pa.RecordBatch.from_pylist([row for row in rows if not _HIDDEN.search(row["name"])], _LISTED)
+
+
+def _opened(uri: str, name: Column) -> Column:
+    """A file's `body` and its version, which is taken anew in case the file was replaced after it was listed."""
+
+    @F.arrow_udf(from_arrow_type(_OPENED))
+    def open_files(names: pa.Array) -> pa.Array:
+        store, root = _open_store(uri)
+        rows = []
+        for path in (f"{root}/{name}" for name in names.to_pylist()):
+            entry = store.get_file_info(path)
+            with store.open_input_file(path) as file:
+                rows.append({**_version(entry), "body": file.read()})
+        return pa.array(rows, _OPENED)
+
+    return open_files(name)
 
 
 class LandingFolder:
@@ -96,6 +129,7 @@ class LandingFolder:
         self.spark = tuned(spark)
         self.root = Folder(spark, root)
         self.root.create()
+        self._seen: DataFrame | None = None
 
     def put(self, files: DataFrame) -> int:
         """Store rows under their unique keys, replacing those files and no others. Returns the count.
@@ -103,8 +137,8 @@ class LandingFolder:
         The executors write the files themselves, since Spark's writers cannot be told a file's name.
         """
         shares = spread(files.select("object_key", "body"), "object_key")
-        written = shares.mapInArrow(partial(_put_files, self.root.uri), "object_key string")
-        per_day = dict(written.groupBy(keys.folder_date(F.col("object_key"))).count().collect())
+        landed = shares.mapInArrow(partial(_put_files, self.root.uri), "object_key string")
+        per_day = dict(landed.groupBy(keys.folder_date(F.col("object_key"))).count().collect())
         self.announce([day for day in per_day if day])
         return sum(per_day.values())
 
@@ -129,39 +163,45 @@ class LandingFolder:
         return self.read_versions(days).select("object_key", "body")
 
     def read_versions(self, days: Sequence[date] | None = None) -> DataFrame:
-        """`read` with the columns of `FILE_VERSION`. A filter on `landed_ts` spares opening the other files."""
+        """`read` with the columns of `FILE_VERSION`. Executors list the folders at once, and open files on demand."""
         folders = self._folders(days)
         if not folders:
             return empty_frame(self.spark, _VERSIONED_SCHEMA)
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        files = reader.load([self.root / folder for folder in folders])
-        return self._keyed(files).unionByName(self._empty_files(folders))
+        listed = written(self._listing(folders), "listing")
+        count, size = listed.select(F.count("*"), F.sum("file_size")).first()
+        if not count:
+            return empty_frame(self.spark, _VERSIONED_SCHEMA)
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = math.ceil(max(min(count, cores), count / FILES_PER_TASK, size / BYTES_PER_TASK))
+        # Files are dealt out by key, so later work per file needs no shuffle of their observations.
+        files = listed.repartition(tasks, "object_key").withColumn("file", _opened(self.root.uri, F.col("name")))
+        landed, body = F.timestamp_micros("file.micros"), F.col("file.body").cast("string")
+        return files.select("object_key", landed.alias("landed_ts"), "file.file_size", body.alias("body"))
+
+    def read_unseen(self, days: Sequence[date], seen: DataFrame) -> DataFrame | None:
+        """`read_versions` of the loadable files whose version is not in `seen`, or None. No other file is opened."""
+        narrowed = copy(self)
+        narrowed._seen = seen
+        files = narrowed.read_versions(days).where(keys.is_loadable(F.col("object_key")))
+        return None if files.isEmpty() else files
 
     def arrivals(self, puts_per_batch: int) -> DataFrame:
         """A stream with a row for each `day` of each `put` or `announce`."""
         reader = self.spark.readStream.schema("day string").options(maxFilesPerTrigger=puts_per_batch, **KEEP_OLD_FILES)
         return reader.json(self.root / f"{_ARRIVALS}/*.json").select(F.col("day").cast("date"))
 
-    def _empty_files(self, folders: list[str]) -> DataFrame:
-        """Files of length zero. Spark's readers pass over them, but they have to be reported as broken."""
-        listed = self.spark.createDataFrame(pa.table({"folder": folders}))
-        return listed.mapInArrow(partial(_list_empty_files, self.root.uri), "name string, micros long").select(
-            _object_key(F.col("name")),
-            F.timestamp_micros("micros").alias("landed_ts"),
-            F.lit(0).alias("file_size"),
-            F.lit("").alias("body"),
+    def _listing(self, folders: list[str]) -> DataFrame:
+        """Each file's `name` and version. Files of length zero count, since they have to be reported as broken."""
+        wanted = self.spark.createDataFrame(pa.table({"folder": folders}))
+        listed = wanted.mapInArrow(partial(_list_files, self.root.uri), from_arrow_schema(_LISTED)).select(
+            "name", _object_key(F.col("name")), F.timestamp_micros("micros").alias("landed_ts"), "file_size"
         )
+        return listed if self._seen is None else listed.join(self._seen, list(FILE_VERSION), "left_anti")
 
     def _folders(self, days: Sequence[date] | None) -> list[str]:
         folders = [""] if days is None else sorted({keys.day_prefix(day) for day in days})
         return [folder for folder in folders if self.root.exists(folder)]
 
-    def _keyed(self, files: DataFrame) -> DataFrame:
-        plain_path = F.regexp_replace("path", r"\A[\w+.-]+:(//[^/]*)?", "")
-        name = F.substr(plain_path, F.lit(len(self.root.plain_path.rstrip("/")) + 2))
-        version = (F.col("modificationTime").alias("landed_ts"), F.col("length").alias("file_size"))
-        return files.select(_object_key(name), *version, F.col("content").cast("string").alias("body"))
-
 
 class LandingTable:
     """Landed files kept as rows of a table: `object_key`, `body` and, if files are ever replaced, `landed_ts`."""
@@ -191,6 +231,14 @@ class LandingTable:
         in_range = key.between(prefixes[0], prefixes[-1]) | key.startswith(prefixes[-1])
         return self.files.where(in_range & F.substring(key, 1, len(prefixes[0])).isin(prefixes))
 
+    def read_unseen(self, days: Sequence[date], seen: DataFrame) -> DataFrame | None:
+        """`read_versions` of the loadable files whose version is not in `seen`; None if there are none."""
+        files = self.read_versions(days).where(keys.is_loadable(F.col("object_key")))
+        unseen = files.join(seen, list(FILE_VERSION), "left_anti")
+        (earliest,) = unseen.select(F.unix_micros(F.min("landed_ts"))).first()
+        # This filter reaches the scan, so rows that landed before all unseen ones are not read again.
+        return None if earliest is None else unseen.where(F.col("landed_ts") >= F.timestamp_micros(F.lit(earliest)))
+
 
 Landing = LandingFolder | LandingTable
 

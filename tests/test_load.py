@@ -89,6 +89,18 @@ def test_late_and_replaced_files_are_each_loaded_once(spark, warehouse, landing)
     assert [row[4:] for row in rows_of(warehouse.read(FILE_EFFECTS))] == [(2, 0, 1, 0), (1, 1, 1, 0), (2, 0, 0, 2)]
 
 
+def test_pending_files_are_listed_in_tasks_and_dealt_out_by_their_number(spark, warehouse, landing, monkeypatch):
+    monkeypatch.setattr("bellwether.sources.landing.FILES_PER_TASK", 2)
+    tasks, body = spark.sparkContext.defaultParallelism + 1, payload("A", "2025-07-01T06:00:00", [])
+    landing.put(frame(spark, [(f"raw/2025/07/01/A_seen{n}.json", body) for n in range(4)], FILE_SCHEMA))
+    load.catch_up(warehouse, landing)
+    late = [(f"raw/2025/07/01/A_{n}.json", body) for n in range(2 * tasks)]
+    landing.put(frame(spark, late, FILE_SCHEMA))
+    pending = load.pending_files(warehouse.snapshot(), landing, [FIRST_DAY])
+    assert (pending.inputFiles()[0].endswith(".parquet"), pending.rdd.getNumPartitions()) == (True, tasks)
+    assert rows_of(pending.select("object_key", "body")) == sorted(late)
+
+
 def test_a_rerun_resets_the_revision_flag_and_logs_again(warehouse, files):
     load.catch_up(warehouse, LandingTable(files))
     load.load_day(warehouse, LandingTable(files), SECOND_DAY)
