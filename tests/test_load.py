@@ -1,6 +1,7 @@
 """Loads, reruns and restarts. All payloads, the cut one included, are made up for these tests."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -101,6 +102,20 @@ def test_pending_files_are_listed_in_tasks_and_dealt_out_by_their_number(spark,
     assert rows_of(pending.select("object_key", "body")) == sorted(late)
 
 
+def test_a_day_has_the_files_and_versions_that_sparks_own_reader_sees(spark, landing):
+    landing.put(frame(spark, [("raw/2025/07/01/a.json", "{}")], FILE_SCHEMA))
+    folder = Path(landing.root.plain_path, "raw/2025/07/01")
+    for name in (".draft", "_SUCCESS", "_work/b.json", "_k=v/c.json", "d.json._COPYING_", "sub/e_.json"):
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_text(name)
+    wanted = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(folder))
+    files = landing.read_versions([FIRST_DAY])
+    assert not any(path.endswith(".json") for path in files.inputFiles())
+    assert rows_of(files.drop("object_key")) == rows_of(
+        wanted.selectExpr("modificationTime", "length", "string(content)")
+    )
+
+
 def test_a_rerun_resets_the_revision_flag_and_logs_again(warehouse, files):
     load.catch_up(warehouse, LandingTable(files))
     load.load_day(warehouse, LandingTable(files), SECOND_DAY)
