@@ -45,6 +45,7 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # In a sort or an aggregate, an observation takes 20 to 50 times its compressed size. So tasks get few bytes.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.files.maxPartitionBytes": "8m",
     # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -61,3 +61,18 @@ def test_shuffles_never_narrow_and_keep_a_width_that_the_owner_chose(own):
     own.conf.set(INITIAL_PARTITIONS, "10")
     session.widen_shuffles(own, 1 << 40)
     assert own.conf.get(INITIAL_PARTITIONS) == "10"
+
+
+def test_stored_rows_are_not_read_in_large_tasks(own):
+    assert session.written(noise(own), "noise").rdd.getNumPartitions() >= 5
+
+
+FEED_QUERIES = [
+    "capture_changes",
+]
+
+
+@pytest.mark.parametrize("name", FEED_QUERIES)
+def test_shuffles_of_the_feed_widen_with_it(own, folder, monkeypatch, name):
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", table_size(own, folder, "raw_observations") // 50)
+    assert ", 64), " in plan_of(QUERIES[name](own, folder))
