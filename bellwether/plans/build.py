@@ -21,12 +21,12 @@ from bellwether.plans.models import (
 )
 from bellwether.rules import DEFAULT_RULES, Rules
 from bellwether.schemas import INPUT_SCHEMAS
-from bellwether.session import tuned
+from bellwether.session import tuned, widen_shuffles
 from bellwether.sources import catalog
 from bellwether.sources.catalog import TABLE, VIEW
 from bellwether.sources.files import Folder
 from bellwether.sources.stored import BY_DECADE, DIM, FACT, QUALITY_LOG, working_warehouse
-from bellwether.sources.tables import table_path
+from bellwether.sources.tables import table_path, table_size
 from bellwether.sources.warehouse import FOLLOWERS, Snapshot, Table, Warehouse
 
 SOURCE_LAYER = "raw"
@@ -79,8 +79,16 @@ def base_tables(snapshot: Snapshot) -> dict[str, list[str]]:
     return {table.name: snapshot.writes(table) for table in (FACT, DIM)}
 
 
+def _fact_size(spark: SparkSession, source: Snapshot | str) -> int:
+    """The bytes of the fact table in a warehouse, patches aside, or in a data folder."""
+    if isinstance(source, Snapshot):
+        return sum(source.root.size(f"{FACT.name}/{write}") for write in source.writes(FACT))
+    return table_size(spark, source, FACT.name)
+
+
 def _publish_sources(layers: Layers, source: Snapshot | str, *tables: Table) -> None:
     """Fill the source layer from a warehouse or from a data folder."""
+    widen_shuffles(layers.spark, _fact_size(layers.spark, source))
     layers.create_databases()
     for table in tables:
         name = layers.name(SOURCE_LAYER, table.name)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bellwether import session
+from bellwether.plans import build
 from bellwether.plans.models import yoy_changes
 from bellwether.queries import QUERIES
 from bellwether.sources.tables import read_table, table_size
@@ -76,3 +77,21 @@ FEED_QUERIES = [
 def test_shuffles_of_the_feed_widen_with_it(own, folder, monkeypatch, name):
     monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", table_size(own, folder, "raw_observations") // 50)
     assert ", 64), " in plan_of(QUERIES[name](own, folder))
+
+
+BUILD_QUERIES = [
+    "dashboard_refresh_after_flags",
+]
+
+
+@pytest.mark.parametrize("name", BUILD_QUERIES)
+def test_the_dashboard_is_built_in_shuffles_that_widen_with_the_fact_table(own, folder, monkeypatch, name):
+    def stop_with_plan(*arguments):
+        raise InterruptedError(plan_of(whole_dashboard(*arguments)))
+
+    whole_dashboard = build.whole_dashboard
+    monkeypatch.setattr(build, "whole_dashboard", stop_with_plan)
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 1)
+    monkeypatch.setattr(session, "AMPLE_PARTITIONS", 32)
+    with pytest.raises(InterruptedError, match=r"hashpartitioning\(series_id#\d+, 32\)"):
+        QUERIES[name](own, folder)
