@@ -81,6 +81,7 @@ def test_shuffles_of_the_feed_widen_with_it(own, folder, monkeypatch, name):
 
 BUILD_QUERIES = [
     "dashboard_refresh_after_flags",
+    "declared_model_tests",
 ]
 
 
