@@ -86,6 +86,7 @@ BUILD_QUERIES = [
     "end_to_end_refresh",
     "model_build_with_tests",
     "dashboard_incremental_refresh",
+    "model_storage_overrides",
 ]
 
 
