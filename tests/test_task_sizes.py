@@ -71,6 +71,7 @@ def test_stored_rows_are_not_read_in_large_tasks(own):
 FEED_QUERIES = [
     "capture_changes",
     "revision_statistics",
+    "point_in_time_snapshot",
 ]
 
 
