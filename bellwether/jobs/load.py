@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 from bellwether.functions import keys, metrics
 from bellwether.functions.dates import utc_day
 from bellwether.operators.observations import validated
-from bellwether.operators.upsert import upsert_in_order
+from bellwether.operators.upsert import current_rows, upsert_in_order
 from bellwether.schemas import FACT_KEY
-from bellwether.session import MAX_BROADCAST_ROWS, cached, concurrently
+from bellwether.session import cached, concurrently
 from bellwether.sources.documents import BROKEN, PAYLOAD, listed_observations, loadable_documents
 from bellwether.sources.landing import Landing
 from bellwether.sources.stored import BROKEN_FILES, FACT, FILE_EFFECTS, LOADED_FILES, QUALITY_LOG, with_patch_notes
 from bellwether.sources.warehouse import Snapshot, Transaction, Warehouse
 
-# From the stored rows of some keys and the writes to those keys, their new rows.
-Upsert = Callable[[DataFrame, DataFrame], DataFrame]
+# From the stored history of some keys and the writes to them, their new rows. Takes the options of `upsert_in_order`.
+Upsert = Callable[..., DataFrame]
+
+# If a series has more writes, their repeats are cut before they meet in one task. This never changes a result.
+CROWDED_SERIES_WRITES = 200_000
 
 # Files apply in key order, which is oldest day first, and their observations in list order.
 _IN_FILE_ORDER: Upsert = partial(upsert_in_order, order=("source_key", "obs_index"))
@@ -78,18 +81,27 @@ def quality_scores(counts: DataFrame) -> DataFrame:
     return counts.withColumns(scores).withColumn("status", metrics.quality_status("quality_score"))
 
 
-def quality_rows(delivered: DataFrame) -> DataFrame:
-    """One quality log row per payload, listed under the id in its file name."""
-    counts = (
-        delivered.where(F.col("kind") == PAYLOAD)
-        .groupBy("run_date", "source_key")
-        .agg(
-            F.count("obs_index").cast("int").alias("total_records"),
-            F.count_if("is_usable").cast("int").alias("passed_records"),
-        )
+def _record_totals(rows: DataFrame, *key: str) -> DataFrame:
+    """Per `key`, how many validated observations there are, how many are usable, and the dates that those span."""
+    usable_date = F.when(F.col("is_usable"), F.col("observation_date"))
+    return rows.groupBy(*key).agg(
+        F.count("obs_index").alias("total_records"),
+        F.count_if("is_usable").alias("passed_records"),
+        F.min(usable_date).alias("first_date"),
+        F.max(usable_date).alias("last_date"),
     )
+
+
+def _log_rows(per_file: DataFrame) -> DataFrame:
+    counts = {name: F.col(name).cast("int") for name in ("total_records", "passed_records")}
     stamps = {"run_ts": F.current_timestamp(), "series_id": keys.name_series_id(F.col("source_key"))}
-    return quality_scores(counts).withColumns(stamps).select(QUALITY_LOG.columns)
+    payloads = per_file.where(F.col("kind") == PAYLOAD).withColumns(counts)
+    return quality_scores(payloads).withColumns(stamps).select(QUALITY_LOG.columns)
+
+
+def quality_rows(delivered: DataFrame) -> DataFrame:
+    """One quality log row per payload, listed under the id in its file name."""
+    return _log_rows(_record_totals(delivered, "run_date", "source_key", "kind"))
 
 
 def broken_files(delivered: DataFrame) -> DataFrame:
@@ -112,20 +124,24 @@ def _delivery_counts() -> dict[str, Column]:
 
 
 def _count_and_locate(
-    transaction: Transaction, rows: DataFrame, counts: dict[str, Column]
-) -> tuple[dict[str, int], list[str]]:
-    """The counts, and the fact partitions that the usable rows touch, from one pass with a row per partition."""
-    partition = F.when(F.col("is_usable"), transaction.base.partition_of(FACT)).alias("partition")
-    found = rows.groupBy(partition).agg(*[count.alias(name) for name, count in counts.items()]).collect()
-    totals = {name: sum(row[name] for row in found) for name in counts}
-    return totals, [row.partition for row in found if row.partition]
+    snapshot: Snapshot, totals: DataFrame, **more_counts: Column
+) -> tuple[dict[str, int], DataFrame, bool]:
+    """From a delivery's `_record_totals`: its counts, the stored history it may touch, and whether a series is crowded.
 
+    The fact table and its patches are only scanned for that history, however large the delivery is.
+    """
+    passed = F.sum("passed_records")
+    counts = more_counts | {"total_inserted": passed, "total_skipped": F.sum("total_records") - passed}
+    per_series = totals.groupBy("series_id").agg(*[count.alias(name) for name, count in counts.items()])
+    overall = per_series.agg(F.max("total_inserted"), *map(F.sum, counts))
+    years = totals.select("series_id", F.explode(F.sequence(F.year("first_date"), F.year("last_date"))).alias("year"))
+    dated = years.withColumn("observation_date", F.make_date("year", F.lit(1), F.lit(1)))
+    touched = dated.select(snapshot.partition_of(FACT)).distinct()
+    (most_writes, *sums), partitions = concurrently(snapshot.spark, overall.first, touched.collect)
 
-def _stored_rows(snapshot: Snapshot, partitions: list[str], writes: DataFrame, count: int) -> DataFrame:
-    """The stored rows of the keys of `count` writes. Unless those are many, the table is only scanned."""
-    wanted = writes.select(*FACT_KEY)
-    wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted.distinct()
-    return with_patch_notes(snapshot.read(FACT, partitions).join(wanted, list(FACT_KEY), "left_semi"))
+    ends = totals.select("series_id", F.explode(F.array("first_date", "last_date")).alias("observation_date"))
+    history = with_patch_notes(snapshot.read_history(FACT, ends, [name for (name,) in partitions]))
+    return {name: total or 0 for name, total in zip(counts, sums)}, history, (most_writes or 0) > CROWDED_SERIES_WRITES
 
 
 def file_effects(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -164,22 +180,23 @@ def stage_files(
     transaction: Transaction, files: DataFrame, upsert: Upsert = _IN_FILE_ORDER, record_effects: bool = False
 ) -> dict[str, int]:
     """Do all the work of loading versioned `files`, parsing each once, but leave it uncommitted. Returns the counts."""
-    with cached(deliveries(files)) as delivered:
-        counts, partitions = _count_and_locate(transaction, delivered, _delivery_counts())
-        writes = delivered.where("is_usable")
-        stored = _stored_rows(transaction.base, partitions, writes, counts["total_inserted"])
-        seen = delivered.where(_opens_file()).withColumnRenamed("source_key", "object_key")
+    header = ("source_key", "run_date", "landed_ts", "file_size", "kind", "series_id")
+    kind = F.col("kind")
+    with cached(deliveries(files)) as delivered, cached(_record_totals(delivered, *header)) as per_file:
+        file_counts = {"payload_files": F.count_if(kind == PAYLOAD), "broken_files": F.count_if(kind == BROKEN)}
+        counts, history, crowded = _count_and_locate(transaction.base, per_file, **file_counts)
+        changed = upsert(history, delivered.where("is_usable"), as_patch=True, crowded=crowded)
         steps = [
-            lambda: transaction.patch(FACT, upsert(stored, writes), shuffled=True),
-            lambda: transaction.append(QUALITY_LOG, quality_rows(delivered)),
-            lambda: transaction.append(LOADED_FILES, seen),
+            lambda: transaction.patch(FACT, changed, shuffled=True),
+            lambda: transaction.append(QUALITY_LOG, _log_rows(per_file)),
+            lambda: transaction.append(LOADED_FILES, per_file.withColumnRenamed("source_key", "object_key")),
         ]
         if counts["broken_files"]:
             _log.warning("%d broken files are not loaded; see the table %s", counts["broken_files"], BROKEN_FILES.name)
-            steps.append(lambda: transaction.append(BROKEN_FILES, broken_files(delivered)))
+            steps.append(lambda: transaction.append(BROKEN_FILES, broken_files(per_file)))
         if record_effects:
             commit = F.lit(transaction.base.version + 1).cast("long")
-            effects = file_effects(delivered, stored).withColumn("commit", commit)
+            effects = file_effects(delivered, current_rows(history)).withColumn("commit", commit)
             steps.append(lambda: transaction.append(FILE_EFFECTS, effects))
         concurrently(files.sparkSession, *steps)
     return counts
@@ -239,15 +256,18 @@ def catch_up(
 def backfill(warehouse: Warehouse, feed: DataFrame) -> BackfillTotals:
     """Replay the capture feed into the fact table in capture order, in one commit."""
     transaction = warehouse.begin()
-    tallies = {"applied": F.count_if("is_usable"), "skipped": F.count_if(~F.col("is_usable"))}
     stamps = {"captured_date": utc_day("captured_ts"), "source_key": F.lit(None).cast("string")}
-    with cached(validated(feed).select(*FACT_KEY, "value", "captured_ts", "obs_index", "is_usable")) as checked:
-        counts, partitions = _count_and_locate(transaction, checked, tallies)
+    with (
+        cached(validated(feed).select(*FACT_KEY, "value", "captured_ts", "obs_index", "is_usable")) as checked,
+        # Every row of a feed is an observation, even one without an index.
+        cached(_record_totals(checked.fillna(0, "obs_index"), "series_id")) as per_series,
+    ):
+        counts, history, crowded = _count_and_locate(transaction.base, per_series)
         writes = checked.where("is_usable").withColumns(stamps)
-        stored = _stored_rows(transaction.base, partitions, writes, counts["applied"])
-        transaction.patch(FACT, upsert_in_order(stored, writes, ("captured_ts", "obs_index")), shuffled=True)
+        changed = upsert_in_order(history, writes, ("captured_ts", "obs_index"), as_patch=True, crowded=crowded)
+        transaction.patch(FACT, changed, shuffled=True)
     transaction.commit()
-    totals = BackfillTotals(**counts)
+    totals = BackfillTotals(applied=counts["total_inserted"], skipped=counts["total_skipped"])
     _log.info("backfilled: %s", totals)
     return totals
 

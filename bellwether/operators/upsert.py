@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from bellwether.rules import PASSED
 from bellwether.schemas import FACT_KEY
 
-# A key's last write has place 1 and the write before it place 2. Nothing earlier matters but the stored row.
-_STORED_PLACE = 3
+# The `patch` of a write, which no commit has numbered yet.
+_UNSTORED = -1
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
@@ -18,43 +18,71 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _upsert(fact: DataFrame, writes: DataFrame, order: Sequence[str], precedence: Sequence[Column]) -> DataFrame:
-    """Keep each key's first version by `precedence`, out of its stored row and its last two writes in `order`.
+def current_rows(fact: DataFrame) -> DataFrame:
+    """Each key's current row, if `fact` is a history with `patch` and `is_deleted`; else `fact` itself."""
+    if "patch" not in fact.columns:
+        return fact
+    newest = first_per_key(fact, FACT_KEY, [F.desc("patch")])
+    return newest.where(~F.col("is_deleted")).drop("place", "patch", "is_deleted")
+
+
+def _upsert(
+    fact: DataFrame, writes: DataFrame, order: Sequence[str], recency: Sequence[str], as_patch: bool, crowded: bool
+) -> DataFrame:
+    """Keep each key's greatest version by `recency`; among equals its last write in `order`, else its stored row.
 
     The quality flag, like any other column of `fact` that the writes lack, keeps its stored value. The stored
     rows are shuffled once, by series, which is also how the table is laid out on disk.
     """
-    written = [name for name in fact.columns if name in writes.columns]
-    last_writes = (
-        first_per_key(writes, FACT_KEY, [F.desc(name) for name in order], 2)
-        .select(*written, "place")
-        .withColumns({"is_revised": F.lit(False), "quality_flag": F.lit(PASSED)})
-    )
-    stored = fact.withColumn("place", F.lit(_STORED_PLACE))
-    versions = stored.unionByName(last_writes, allowMissingColumns=True).repartition("series_id")
-
-    ranked = Window.partitionBy(*FACT_KEY).orderBy(*precedence)
+    columns, patch = fact.drop("patch", "is_deleted").columns, F.col("patch")
+    written = [name for name in columns if name in writes.columns]
+    fresh = {"is_revised": F.lit(False), "quality_flag": F.lit(PASSED)}
+    if "patch" in fact.columns:
+        # A deleted key passes on what a new key starts with.
+        blank = {name: F.when(F.col("is_deleted"), fresh.get(name)) for name in columns if name not in FACT_KEY}
+        stored = fact.withColumns({name: value.otherwise(F.col(name)) for name, value in blank.items()})
+    else:
+        stored = fact.withColumns({"patch": F.lit(0), "is_deleted": F.lit(False)})
+    if as_patch and not recency:
+        # No stored row can come out, so the columns that a write replaces need not be read.
+        stored = stored.drop(*(name for name in (*written, "is_revised") if name not in (*FACT_KEY, "value")))
+    if crowded:
+        writes = first_per_key(writes, FACT_KEY, [F.desc(name) for name in order], 2)
+    stamps = fresh | {"patch": F.lit(_UNSTORED), "is_deleted": F.lit(False)}
+    writes = writes.select(*dict.fromkeys([*written, *order])).withColumns(stamps)
+    versions = stored.unionByName(writes, allowMissingColumns=True).repartition("series_id")
+
+    # As a column of its own, it lets all window functions share one sort.
+    versions = versions.withColumn("is_write", patch == _UNSTORED)
+    is_write, ties = F.col("is_write"), [name for name in order if name not in recency]
+    ranked = Window.partitionBy(*FACT_KEY).orderBy(*map(F.desc, [*recency, is_write, patch, *ties]))
     all_versions = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    revises = (F.col("place") != _STORED_PLACE) & (F.lead("value").over(ranked) != F.col("value"))
-    kept = {name: F.max_by(name, "place").over(all_versions) for name in fact.columns if name not in written}
+    revises = is_write & (F.lead("value").over(ranked) != F.col("value"))
+    kept = {name: F.max_by(name, patch).over(all_versions) for name in columns if name not in written}
+    is_wanted = F.min(patch).over(all_versions) == _UNSTORED if as_patch else ~F.col("is_deleted")
     outcome = {
         "is_revised": F.when(revises, True).otherwise(F.col("is_revised")),
-        "wins": F.lag("place").over(ranked).isNull(),
+        "wins": F.lag(patch).over(ranked).isNull() & is_wanted,
     }
-    return versions.withColumns(kept | outcome).where("wins").select(fact.columns)
+    return versions.withColumns(kept | outcome).where("wins").select(columns)
 
 
-def upsert_in_order(fact: DataFrame, writes: DataFrame, order: Sequence[str]) -> DataFrame:
+def upsert_in_order(
+    fact: DataFrame, writes: DataFrame, order: Sequence[str], as_patch: bool = False, crowded: bool = True
+) -> DataFrame:
     """The fact table as if `writes` had been applied one at a time in `order`.
 
     The last write sets a key's value and capture stamps. `is_revised` tells whether it changed the
     value just before it, so an equal reload resets the flag. New keys are PASSED; stored keys keep
     their quality flag.
+
+    `fact` may be a history with `patch` and `is_deleted`. With `as_patch`, only the written keys are returned.
+    A caller who knows that no series is `crowded` with writes saves the shuffle that cuts their repeats.
     """
-    return _upsert(fact, writes, order, [F.asc("place")])
+    return _upsert(fact, writes, order, (), as_patch, crowded)
 
 
-def upsert_newest(fact: DataFrame, writes: DataFrame) -> DataFrame:
+def upsert_newest(fact: DataFrame, writes: DataFrame, as_patch: bool = False, crowded: bool = True) -> DataFrame:
     """Like `upsert_in_order`, but the newest capture wins whenever it arrives; then the greatest file key."""
-    newest_first = [F.desc("captured_ts"), F.desc_nulls_last("source_key"), F.asc("place")]
-    return _upsert(fact, writes, ("captured_ts", "source_key", "obs_index"), newest_first)
+    recency = ("captured_ts", "source_key")
+    return _upsert(current_rows(fact), writes, (*recency, "obs_index"), recency, as_patch, crowded)

@@ -11,7 +11,7 @@ A few changed rows of a large table are appended to a side table of patches, whi
 import dataclasses
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bellwether.session import gathered_for_writing, shuffle_partitions
+from bellwether.session import MAX_BROADCAST_ROWS, gathered_for_writing, shuffle_partitions
 from bellwether.sources import catalog
 from bellwether.sources.files import Folder
 from bellwether.sources.tables import empty_frame
@@ -64,6 +64,25 @@ class Table:
         schema = ", ".join([self.schema, "patch long", "is_deleted boolean", *self.patch_notes])
         return Table(f"{self.name}_patches", schema, self.key, self.period, self.bucketed)
 
+    @property
+    def _slot_sql(self) -> str:
+        return f"pmod(xxhash64({', '.join(self.key[:-1] or self.key)}), {MAX_BROADCAST_ROWS})"
+
+    def near_sql(self, kind: str, rows: str, keys: str) -> str:
+        """A `SEMI` or `ANTI` join: the `rows` that may have one of `keys`, or those that cannot. No row is shuffled.
+
+        A row may if its key's last column, such as a date, lies in the span that `keys` cover for its series. Series
+        share a fixed number of slots, so the spans are few enough to broadcast however large the table is.
+        """
+        last, is_whole = self.key[-1], " AND ".join(f"{name} IS NOT NULL" for name in self.key)
+        # Spark adds the tests for null to a semi join only. Spelt out, they let both kinds share a broadcast.
+        return f"""
+            SELECT /*+ BROADCAST(spans) */ * FROM {rows} {kind} JOIN (
+                SELECT * FROM (SELECT {self._slot_sql} AS span_slot, min({last}) AS span_start, max({last}) AS span_end
+                               FROM {keys} GROUP BY ALL)
+                WHERE span_slot IS NOT NULL AND span_start IS NOT NULL AND span_end IS NOT NULL) AS spans
+            ON {self._slot_sql} = span_slot AND {last} >= span_start AND {last} <= span_end AND {is_whole}"""
+
     @property
     def patched_sql(self) -> str:
         """The current rows, from `{base}` and `{patches}`: a key's last patch replaces all its earlier rows."""
@@ -124,6 +143,12 @@ class Snapshot:
             return base
         return self.spark.sql(table.patched_sql, base=base, patches=self.read_base(table.patches, only))
 
+    def read_history(self, table: Table, keys: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+        """All stored versions of `keys`, and of some keys near them, with `is_deleted` and `patch` (0 for none)."""
+        base = self.read_base(table, only).withColumns({"patch": F.lit(0), "is_deleted": F.lit(False)})
+        rows = base.union(self.read_base(table.patches, only).select(base.columns))
+        return self.spark.sql(table.near_sql("SEMI", "{rows}", "{keys}"), rows=rows, keys=keys)
+
     def read_base(self, table: Table, only: Iterable[str] | None = None) -> DataFrame:
         """The table without its patches."""
         if not (paths := self._paths(table, only)):

@@ -164,3 +164,17 @@ def test_running_the_cycle_again_gives_the_same_dashboard(spark, landing, layers
         dashboard = layers.read(DASHBOARD).select("observation_date", "economic_regime")
         assert rows_of(dashboard) == [(MAY, "NORMAL"), (JUNE, "RECESSION SIGNAL")]
         assert len(log(layers.warehouse)) == runs
+
+
+@pytest.mark.parametrize(("crowded_writes", "shuffles"), [(100, 1), (1, 2)])
+def test_a_load_shuffles_once_unless_a_series_is_crowded(warehouse, files, monkeypatch, crowded_writes, shuffles):
+    def note_plan(transaction, table, rows, shuffled):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        patch(transaction, table, rows, shuffled)
+
+    plans, patch = [], Transaction.patch
+    monkeypatch.setattr(load, "CROWDED_SERIES_WRITES", crowded_writes)
+    monkeypatch.setattr(Transaction, "patch", note_plan)
+    for day in (FIRST_DAY, SECOND_DAY):
+        load.load_day(warehouse, LandingTable(files), day)
+    assert (plans[-1].count("Exchange hashpartitioning(series_id"), facts(warehouse)) == (shuffles, LOADED)

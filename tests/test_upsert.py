@@ -60,3 +60,14 @@ def test_the_newest_capture_wins_however_the_files_arrive(spark, seed, arrivals)
     in_capture_order = sorted(writes, key=lambda write: write[4:])
     expected = one_at_a_time(stored, in_capture_order, lambda old, captured_ts: captured_ts >= old["captured_ts"])
     assert_same_rows(fact.drop("is_revised"), arrow_table(expected, FACT.schema).drop_columns("is_revised"))
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_a_patch_over_a_history_equals_applying_each_write_to_the_current_rows(spark, crowded):
+    (outdated, _), (newer, writes) = random_case(5), random_case(6)
+    history = [(*row, 0, False) for row in outdated] + [(*row, 3, n % 4 == 0) for n, row in enumerate(newer)]
+    current = [row[:-2] for row in {row[:2]: row for row in history}.values() if not row[-1]]
+    fact, order = frame(spark, history, f"{FACT.schema}, patch long, is_deleted boolean"), ("source_key", "obs_index")
+    patch = upsert_in_order(fact, frame(spark, writes, WRITES), order, as_patch=True, crowded=crowded)
+    table, written = one_at_a_time(current, sorted(writes, key=lambda write: write[5:])), {row[:2] for row in writes}
+    assert_same_rows(patch, arrow_table([row for row in table if row[:2] in written], FACT.schema))
