@@ -114,6 +114,11 @@ def run_accepted_values_tests(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def _in_small_tasks(layers: Layers, model: Model) -> DataFrame:
+    """A model's rows. A unique test holds all of a task's keys, and a scan task may have many millions of them."""
+    return layers.read(model).hint("rebalance", model.key[0])
+
+
 def _model_report(model: Model, rows: DataFrame) -> DataFrame:
     per_key = rows.groupBy(*model.key).agg(
         F.count("*").alias("rows"), F.count_if(F.col(model.required).isNull()).alias("nulls")
@@ -182,5 +187,5 @@ def run_declared_tests(layers: Layers, tests: Sequence[ModelTest]) -> DataFrame:
     value, and `failing_rows` counts the rows that hold those values.
     """
     per_model = {model: [test for test in dict.fromkeys(tests) if test.model == model.name] for model in MODELS}
-    reports = (_declared_report(layers.read(model), own) for model, own in per_model.items() if own)
+    reports = (_declared_report(_in_small_tasks(layers, model), own) for model, own in per_model.items() if own)
     return reduce(DataFrame.unionByName, reports)

@@ -1,5 +1,6 @@
 """A larger table must give more tasks, not larger ones."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -103,3 +104,13 @@ def test_the_dashboard_is_built_in_shuffles_that_widen_with_the_fact_table(own,
     monkeypatch.setattr(session, "AMPLE_PARTITIONS", 32)
     with pytest.raises(InterruptedError, match=r"hashpartitioning\(series_id#\d+, 32\)"):
         QUERIES[name](own, folder)
+
+
+def held_in_scan_tasks(rows) -> list[str]:
+    """The sorts and aggregates that get a scan's rows before any shuffle."""
+    stages = (part.rpartition("Exchange ")[2] for part in plan_of(rows).split("FileScan")[:-1])
+    return [step for stage in stages for step in re.findall(r"- (Sort|\w+Aggregate)\b", stage)]
+
+
+def test_declared_tests_do_not_hold_the_keys_of_a_whole_scan_task(own, folder):
+    assert held_in_scan_tasks(QUERIES["declared_model_tests"](own, folder)) == []
