@@ -1,10 +1,10 @@
 """How values change from capture to capture: the history that the overwriting upsert loses.
 
-One series may hold much of the feed, so nothing here sorts a whole series or a whole date's captures in
+One series may hold much of the feed, so nothing here sorts all of a large series or of its date's captures in
 one task. A single capture is bounded: it has one reading per calendar day at most.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from bellwether.functions import metrics
 from bellwether.functions.dates import utc_day
 from bellwether.operators.hot_keys import (
     HOT_ROWS,
+    SALTS,
     hot_keys,
     sliced_value_runs,
     value_runs,
@@ -28,6 +29,9 @@ from bellwether.session import checkpoint
 
 BACKTEST_CUT_OFFS = tuple(datetime(2025, month, 1, tzinfo=UTC) for month in (8, 10, 12))
 
+# A series with more rows in the feed is dealt out by capture. This never changes a result.
+LARGE_SERIES_ROWS = 200_000
+
 
 def _in_capture_order() -> Column:
     """Compares rows by capture order, and carries the value along."""
@@ -111,6 +115,22 @@ def release_lags(feed: DataFrame) -> DataFrame:
     )
 
 
+def _extremes(feed: DataFrame, **wanted: tuple[Callable[[Column | str], Column], Column]) -> DataFrame:
+    """Aggregates over each observation's usable rows, given as `name=(F.min | F.max, column)`.
+
+    Spark sorts rows to aggregate structs. So they are shuffled first: a shuffle's tasks stay small as the feed grows,
+    whereas a scan task holds as many rows as the files' compression and row groups give it.
+    """
+    large = hot_keys(feed, "series_id", LARGE_SERIES_ROWS)
+    found = [extreme(column).alias(name) for name, (extreme, column) in wanted.items()]
+    if not large:
+        return usable(feed).repartition("series_id").groupBy(*FACT_KEY).agg(*found)
+    salt = F.when(F.col("series_id").isin(large), F.pmod(F.xxhash64("captured_ts"), F.lit(SALTS)))
+    shares = usable(feed).withColumn("salt", salt).repartition("series_id", "salt").groupBy(*FACT_KEY, "salt")
+    merged = [extreme(name).alias(name) for name, (extreme, _) in wanted.items()]
+    return shares.agg(*found).groupBy(*FACT_KEY).agg(*merged)
+
+
 def known_at(feed: DataFrame, cut_offs: Sequence[datetime] = BACKTEST_CUT_OFFS) -> DataFrame:
     """The newest capture's value of each observation, among the rows that had landed before each cut-off."""
     known = [
@@ -132,12 +152,10 @@ def known_at(feed: DataFrame, cut_offs: Sequence[datetime] = BACKTEST_CUT_OFFS)
 
 def revision_statistics(feed: DataFrame) -> DataFrame:
     """Per series, how its dates' latest readings differ from their first."""
-    earliest = F.min(F.struct("captured_ts", F.bitwise_not("obs_index").alias("from_end"), "value"))
+    earliest = F.struct("captured_ts", F.bitwise_not("obs_index").alias("from_end"), "value")
     revision, size = F.col("revision"), F.abs("revision")
     return (
-        usable(feed)
-        .groupBy(*FACT_KEY)
-        .agg(earliest.alias("first"), F.max(_in_capture_order()).alias("last"))
+        _extremes(feed, first=(F.min, earliest), last=(F.max, _in_capture_order()))
         .where(F.col("first.captured_ts") < F.col("last.captured_ts"))
         .withColumn("revision", F.col("last.value") - F.col("first.value"))
         .groupBy("series_id")

@@ -11,7 +11,7 @@ from bellwether.plans import build
 from bellwether.plans.models import yoy_changes
 from bellwether.queries import QUERIES
 from bellwether.sources.tables import read_table, table_size
-from tests.helpers import at, fact_row, write_tables
+from tests.helpers import assert_matches_sql, at, fact_row, write_tables
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -114,3 +114,23 @@ def held_in_scan_tasks(rows) -> list[str]:
 
 def test_declared_tests_do_not_hold_the_keys_of_a_whole_scan_task(own, folder):
     assert held_in_scan_tasks(QUERIES["declared_model_tests"](own, folder)) == []
+
+
+@pytest.fixture(scope="module")
+def revised_folder(tmp_path_factory) -> str:
+    stamps = [at("2025-07-01T06:00:00") + timedelta(9 * n) for n in range(20)]
+    feed = [
+        (series, stamp, index, f"2025-0{index % 3 + 1}-01", str(stamp.day * index), stamp)
+        for series, captures in (("LARGE", stamps), ("SMALL", stamps[::8]))
+        for stamp in captures
+        for index in range(5)
+    ]
+    return write_tables(tmp_path_factory.mktemp("revised"), raw_observations=feed)
+
+
+@pytest.mark.parametrize("large_rows", [50, 500])
+def test_revisions_are_measured_without_sorting_a_whole_scan_task(own, revised_folder, monkeypatch, large_rows):
+    monkeypatch.setattr("bellwether.analytics.revisions.LARGE_SERIES_ROWS", large_rows)
+    result = QUERIES["revision_statistics"](own, revised_folder)
+    assert (held_in_scan_tasks(result), "salt" in plan_of(result)) == ([], large_rows == 50)
+    assert_matches_sql(result, revised_folder, "revision_statistics")
