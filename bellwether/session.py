@@ -74,6 +74,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def ample_tasks(spark: SparkSession) -> int:
+    """Enough tasks for all cores, and for the largest table that shuffles were widened for."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_INITIAL_PARTITIONS, None) or 0))
+
+
 def widen_shuffles(spark: SparkSession, stored_bytes: int) -> None:
     """Start shuffles with enough partitions for a table of this size, unless the session's owner chose that number.
 

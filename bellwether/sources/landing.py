@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from bellwether.functions import keys
-from bellwether.session import run_folder, spread, tuned, written
+from bellwether.session import ample_tasks, run_folder, spread, tuned, written
 from bellwether.sources.files import Folder
 from bellwether.sources.tables import KEEP_OLD_FILES, empty_frame, read_table
 
@@ -218,10 +218,13 @@ class LandingTable:
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The files of the given days, or all files. The range of their keys is pushed down to the scan."""
-        return self.read_versions(days).select("object_key", "body")
+        return self._scan(days).select("object_key", "body")
 
     def read_versions(self, days: Sequence[date] | None = None) -> DataFrame:
-        """`read` with the columns of `FILE_VERSION`."""
+        """`read` with the columns of `FILE_VERSION`. A day lies in few scan tasks, so its files are dealt out anew."""
+        return self._scan(days).repartition(ample_tasks(self.files.sparkSession), "object_key")
+
+    def _scan(self, days: Sequence[date] | None) -> DataFrame:
         if days is None:
             return self.files
         if not days:
@@ -233,7 +236,7 @@ class LandingTable:
 
     def read_unseen(self, days: Sequence[date], seen: DataFrame) -> DataFrame | None:
         """`read_versions` of the loadable files whose version is not in `seen`; None if there are none."""
-        files = self.read_versions(days).where(keys.is_loadable(F.col("object_key")))
+        files = self._scan(days).where(keys.is_loadable(F.col("object_key")))
         unseen = files.join(seen, list(FILE_VERSION), "left_anti")
         (earliest,) = unseen.select(F.unix_micros(F.min("landed_ts"))).first()
         # This filter reaches the scan, so rows that landed before all unseen ones are not read again.

@@ -85,13 +85,21 @@ class Table:
 
     @property
     def patched_sql(self) -> str:
-        """The current rows, from `{base}` and `{patches}`: a key's last patch replaces all its earlier rows."""
-        columns, key = ", ".join(self.columns), ", ".join(self.key)
+        """The current rows, from `{base}` and `{patches}`: a key's last patch replaces all its earlier rows.
+
+        Only the patches and the rows near them are shuffled, once, and a series' rows stay together.
+        """
+        columns, key, series = (", ".join(names) for names in (self.columns, self.key, self.key[:-1] or self.key))
+        near, untouched = (self.near_sql(kind, "{base}", "{patches}") for kind in ("SEMI", "ANTI"))
         return f"""
-            SELECT {columns} FROM {{base}} ANTI JOIN {{patches}} USING ({key})
+            SELECT {columns} FROM ({untouched})
             UNION ALL
             SELECT {columns}
-            FROM (SELECT *, rank() OVER (PARTITION BY {key} ORDER BY patch DESC) AS age FROM {{patches}})
+            FROM (SELECT *, rank() OVER (PARTITION BY {key} ORDER BY patch DESC) AS age
+                  FROM (SELECT /*+ REPARTITION({series}) */ *
+                        FROM (SELECT {columns}, 0 AS patch, false AS is_deleted FROM ({near})
+                              UNION ALL
+                              SELECT {columns}, patch, is_deleted FROM {{patches}})))
             WHERE age = 1 AND NOT is_deleted"""
 
 

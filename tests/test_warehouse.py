@@ -1,6 +1,7 @@
 """Stored tables change whole or not at all, and only where they have to."""
 
 from collections import Counter
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bellwether.session import WRITERS_PER_FOLDER, concurrently
+from bellwether.sources.landing import FILE_SCHEMA, LandingTable
 from bellwether.sources.stored import new_warehouse
 from bellwether.sources.warehouse import ConcurrentWriteError, Table, Warehouse, buckets_for
 from tests.helpers import changed_partitions, frame, rows_of, setting
@@ -117,3 +119,23 @@ def test_a_new_warehouse_never_replaces_an_old_one(spark, warehouse, tiny_dir):
     warehouse.replace(OTHER, rows(spark))
     with pytest.raises(FileExistsError):
         new_warehouse(spark, warehouse.root.path, tiny_dir)
+
+
+def test_a_patched_table_is_read_without_shuffling_the_rows_far_from_its_patches(spark, warehouse):
+    stored = [(series, year, 0) for series in ("A", "B", None) for year in (2018, 2019, 2020, 2021, None)]
+    patches = [("A", 2019, 1), ("A", 2021, 1), ("B", None, 1), (None, 2020, 1)]
+    warehouse.replace(YEARLY, rows(spark, *stored))
+    transaction = warehouse.begin()
+    transaction.patch(YEARLY, rows(spark, *patches))
+    transaction.commit()
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        current = warehouse.read(YEARLY)
+        plan = current._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange hashpartitioning(series_id"), plan.count("SortMergeJoin")) == (1, 0)
+    assert Counter(rows_of(current)) == Counter(stored + patches) - Counter([("A", 2019, 0), ("A", 2021, 0)])
+
+
+def test_a_day_that_one_task_scans_is_loaded_by_all_cores(spark):
+    files = frame(spark, [(f"raw/2025/07/01/S{number}.json", "{}") for number in range(50)], FILE_SCHEMA).coalesce(1)
+    day = LandingTable(files).read_versions([date(2025, 7, 1)])
+    assert day.count() == 50 and day.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
