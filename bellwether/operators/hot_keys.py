@@ -28,16 +28,20 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_ROWS) -> list:
     return [row[key] for row in large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
-def left_join_repeats(rows: DataFrame, lookup: DataFrame, key: str, max_repeats: int = 100) -> DataFrame:
+def left_join_repeats(
+    rows: DataFrame, lookup: DataFrame, key: str, max_repeats: int = 100, keep_order: bool = False
+) -> DataFrame:
     """A left join with a `lookup` whose keys may repeat any number of times, each repeat multiplying rows.
 
     Adaptive execution cannot split the right side of a left join, nor foresee how much a join will emit.
     So the lookup rows of keys with over `max_repeats` are dealt out over salts, and only those keys' `rows`
     are copied to each salt in use. Without such keys this is the plain join.
+
+    Pass `keep_order` for sorted rows that are partitioned by `key`: a hash join then spares them another sort.
     """
     hot = hot_keys(lookup, key, max_repeats)
     if not hot:
-        return rows.join(lookup, key, "left")
+        return rows.join(lookup.hint("shuffle_hash") if keep_order else lookup, key, "left")
     is_hot = F.isnotnull(key) & F.col(key).isin(hot)
     copies, hand = F.col("count"), F.col("hand")
     # Equal rows hash alike, so they are counted and the count is dealt out.

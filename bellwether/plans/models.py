@@ -115,7 +115,9 @@ def dashboard_sql(rules: Rules) -> str:
             USING (series_id, observation_date)"""
 
 
-def dashboard_rows(changes: DataFrame, dim: DataFrame, recession: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def dashboard_rows(
+    changes: DataFrame, dim: DataFrame, recession: DataFrame, rules: Rules = DEFAULT_RULES, keep_order: bool = False
+) -> DataFrame:
     """Rows of `yoy_changes` with their metadata, trend and status, and for the focus series its regime.
 
     A series without metadata keeps its rows, and one that is listed twice has them twice. The metadata
@@ -123,7 +125,7 @@ def dashboard_rows(changes: DataFrame, dim: DataFrame, recession: DataFrame, rul
     """
     described, regimes = concurrently(
         changes.sparkSession,
-        lambda: left_join_repeats(changes, dim, "series_id"),
+        lambda: left_join_repeats(changes, dim, "series_id", keep_order=keep_order),
         lambda: broadcast_if_small(recession.withColumn("series_id", F.lit(rules.focus_series))),
     )
     labels = {
@@ -144,7 +146,7 @@ def whole_dashboard(
     """The `dashboard_rows` of all series. Any series with over `long_rows` rows is spread over many tasks."""
     rows, long_series = concurrently(
         staging.sparkSession,
-        lambda: dashboard_rows(changes, dim, recession, rules),
+        lambda: dashboard_rows(changes, dim, recession, rules, keep_order=True),
         lambda: hot_keys(staging, "series_id", long_rows),
     )
     if not long_series:

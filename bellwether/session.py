@@ -17,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 500_000
 
 WRITERS_PER_FOLDER = 8
+OPEN_FILES_PER_TASK = 12
 
 # Some hundred thousand observations in Parquet.
 STORED_BYTES_PER_PARTITION = 2 << 20
@@ -25,6 +26,7 @@ AMPLE_PARTITIONS = 16_384
 
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _WIDENED_TO = "bellwether.shuffle.widenedTo"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -162,6 +164,18 @@ def gathered_for_writing(frame: DataFrame, folder: str, together: Sequence[str])
     return frame.withColumn("writer", writer).hint("rebalance", folder, "writer").drop("writer")
 
 
+def sorted_for_writing(frame: DataFrame, folder: str, key: Sequence[str]) -> DataFrame:
+    """Order rows so that the files under each value of `folder` are sorted by `key`.
+
+    Unless the session's owner has ruled it out, a task keeps a file open in each of a few folders. Rows that
+    leave a window in key order then stream into their files, instead of all being held for a sort by folder.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_OPEN_WRITERS, None) is None:
+        settings.set(_OPEN_WRITERS, OPEN_FILES_PER_TASK)
+    return frame.sortWithinPartitions(*(key if int(settings.get(_OPEN_WRITERS)) else (folder, *key)))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions side by side, so that small jobs fill the gaps in a large one. Waits for all."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bellwether.session import MAX_BROADCAST_ROWS, gathered_for_writing, shuffle_partitions
+from bellwether.session import MAX_BROADCAST_ROWS, gathered_for_writing, shuffle_partitions, sorted_for_writing
 from bellwether.sources import catalog
 from bellwether.sources.files import Folder
 from bellwether.sources.tables import empty_frame
@@ -305,7 +305,7 @@ class Transaction:
             rows = gathered_for_writing(rows, "part", table.key[:-1] or table.key)
         # Measurements seldom repeat, so a dictionary of them makes the write slower and the files no smaller.
         no_dictionary = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
-        writer = rows.sortWithinPartitions("part", *table.key).write.options(**no_dictionary)
+        writer = sorted_for_writing(rows, "part", table.key).write.options(**no_dictionary)
         writer.partitionBy("part").parquet(base.root / folder)
         written = [name.rpartition("=")[2] for name in base.root.subfolders(f"{folder}/part=*")]
         self._changed[table.name] = kept | {name: [*kept.get(name, []), write] for name in written}

@@ -1,6 +1,7 @@
 """A larger table must give more tasks, not larger ones."""
 
 import re
+import time
 from datetime import date, timedelta
 
 import pytest
@@ -106,6 +107,28 @@ def test_the_dashboard_is_built_in_shuffles_that_widen_with_the_fact_table(own,
         QUERIES[name](own, folder)
 
 
+def written_plans(own, folder, name: str, table: str) -> list[str]:
+    """The plans by which a query wrote a table, as they were before adaptive execution."""
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    start = int(time.time() * 1000)
+    QUERIES[name](own, folder)
+    own.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    listed = own._jsparkSession.sharedState().statusStore().executionsList()
+    runs = (listed.apply(number) for number in range(listed.size()))
+    plans = (run.physicalPlanDescription() for run in runs if run.submissionTime() >= start)
+    writes = [plan for plan in plans if re.search(rf"Arguments: file:\S+/{table}/", plan)]
+    return [plan.partition("\n\n")[0].rpartition("== Initial Plan ==")[2] for plan in writes]
+
+
+def sorts_its_result(plan: str) -> bool:
+    return re.search(r"WriteFiles.*\n(.*Project.*\n)*.*- Sort ", plan) is not None
+
+
+def test_the_dashboard_streams_from_its_windows_into_its_files(own, folder):
+    (plan,) = written_plans(own, folder, "economic_dashboard", "economic_dashboard")
+    assert "Window" in plan and not sorts_its_result(plan)
+
+
 def held_in_scan_tasks(rows) -> list[str]:
     """The sorts and aggregates that get a scan's rows before any shuffle."""
     stages = (part.rpartition("Exchange ")[2] for part in plan_of(rows).split("FileScan")[:-1])
