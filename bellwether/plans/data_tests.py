@@ -142,7 +142,7 @@ def _model_report(model: Model, rows: DataFrame) -> DataFrame:
 
 def run_model_tests(layers: Layers, models: Sequence[Model] = MODELS) -> DataFrame:
     """Test the models as built: is the key unique, and is the required column filled? One pass per model."""
-    return reduce(DataFrame.unionByName, (_model_report(model, layers.read(model)) for model in models))
+    return reduce(DataFrame.unionByName, (_model_report(model, _in_small_tasks(layers, model)) for model in models))
 
 
 def _declared_report(rows: DataFrame, tests: Sequence[ModelTest]) -> DataFrame:

@@ -139,6 +139,10 @@ def test_declared_tests_do_not_hold_the_keys_of_a_whole_scan_task(own, folder):
     assert held_in_scan_tasks(QUERIES["declared_model_tests"](own, folder)) == []
 
 
+def test_model_tests_do_not_hold_the_keys_of_a_whole_scan_task(own, folder):
+    assert held_in_scan_tasks(QUERIES["model_build_with_tests"](own, folder)) == []
+
+
 @pytest.fixture(scope="module")
 def revised_folder(tmp_path_factory) -> str:
     stamps = [at("2025-07-01T06:00:00") + timedelta(9 * n) for n in range(20)]
