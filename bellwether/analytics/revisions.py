@@ -133,17 +133,17 @@ def _extremes(feed: DataFrame, **wanted: tuple[Callable[[Column | str], Column],
 
 def known_at(feed: DataFrame, cut_offs: Sequence[datetime] = BACKTEST_CUT_OFFS) -> DataFrame:
     """The newest capture's value of each observation, among the rows that had landed before each cut-off."""
+    newest = {
+        f"newest_{number}": (F.max, F.when(F.col("landed_ts") < cut_off, _in_capture_order()))
+        for number, cut_off in enumerate(cut_offs)
+    }
     known = [
-        F.struct(
-            F.lit(cut_off).alias("as_of_ts"),
-            F.max(F.when(F.col("landed_ts") < cut_off, _in_capture_order())).alias("newest"),
-        )
-        for cut_off in cut_offs
+        F.struct(F.lit(cut_off).alias("as_of_ts"), F.col(name).alias("newest"))
+        for cut_off, name in zip(cut_offs, newest)
     ]
     return (
-        usable(feed.where(F.col("landed_ts") < max(cut_offs)))
-        .groupBy(*FACT_KEY)
-        .agg(F.array(*known).alias("known"))
+        _extremes(feed.where(F.col("landed_ts") < max(cut_offs)), **newest)
+        .withColumn("known", F.array(*known))
         .select(*FACT_KEY, F.inline("known"))
         .where(F.col("newest").isNotNull())
         .select("as_of_ts", *FACT_KEY, "newest.value", "newest.captured_ts")

@@ -161,3 +161,11 @@ def test_revisions_are_measured_without_sorting_a_whole_scan_task(own, revised_f
     result = QUERIES["revision_statistics"](own, revised_folder)
     assert (held_in_scan_tasks(result), "salt" in plan_of(result)) == ([], large_rows == 50)
     assert_matches_sql(result, revised_folder, "revision_statistics")
+
+
+@pytest.mark.parametrize("large_rows", [50, 500])
+def test_snapshots_are_taken_without_sorting_a_whole_scan_task(own, revised_folder, monkeypatch, large_rows):
+    monkeypatch.setattr("bellwether.analytics.revisions.LARGE_SERIES_ROWS", large_rows)
+    result = QUERIES["point_in_time_snapshot"](own, revised_folder)
+    assert (held_in_scan_tasks(result), "salt" in plan_of(result)) == ([], large_rows == 50)
+    assert_matches_sql(result, revised_folder, "point_in_time_snapshot")
