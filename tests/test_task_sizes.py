@@ -169,3 +169,8 @@ def test_snapshots_are_taken_without_sorting_a_whole_scan_task(own, revised_fold
     result = QUERIES["point_in_time_snapshot"](own, revised_folder)
     assert (held_in_scan_tasks(result), "salt" in plan_of(result)) == ([], large_rows == 50)
     assert_matches_sql(result, revised_folder, "point_in_time_snapshot")
+
+
+def test_the_daily_cycle_streams_the_dashboard_into_its_files(own, folder):
+    (plan,) = written_plans(own, folder, "end_to_end_refresh", "economic_dashboard")
+    assert "Window" in plan and not sorts_its_result(plan)
