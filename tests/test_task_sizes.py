@@ -174,3 +174,8 @@ def test_snapshots_are_taken_without_sorting_a_whole_scan_task(own, revised_fold
 def test_the_daily_cycle_streams_the_dashboard_into_its_files(own, folder):
     (plan,) = written_plans(own, folder, "end_to_end_refresh", "economic_dashboard")
     assert "Window" in plan and not sorts_its_result(plan)
+
+
+def test_the_dashboard_that_a_refresh_starts_from_streams_into_its_files(own, folder):
+    (plan,) = written_plans(own, folder, "dashboard_incremental_refresh", "economic_dashboard")
+    assert "Window" in plan and not sorts_its_result(plan)
