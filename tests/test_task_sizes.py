@@ -179,3 +179,8 @@ def test_the_daily_cycle_streams_the_dashboard_into_its_files(own, folder):
 def test_the_dashboard_that_a_refresh_starts_from_streams_into_its_files(own, folder):
     (plan,) = written_plans(own, folder, "dashboard_incremental_refresh", "economic_dashboard")
     assert "Window" in plan and not sorts_its_result(plan)
+
+
+def test_changes_kept_as_a_table_stream_into_their_files(own, folder):
+    plans = written_plans(own, folder, "model_storage_overrides", "yoy_changes")
+    assert [("Window" in plan, sorts_its_result(plan)) for plan in plans] == [(True, False)] * 2
