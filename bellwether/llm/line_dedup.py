@@ -12,7 +12,6 @@ could change a group is lost.
 import math
 import random
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,8 +42,11 @@ SLICE_LINES = 256
 _CHANCE_AGREEMENT = 0.02
 _SAMPLED_SHARE = 0.01
 
-# How long lines are cut for a quick proof of similarity, in characters. Where it fails, the full one follows.
-_ANCHOR_LENGTH, _ANCHOR_SPACING, _LONGEST_PIECE = 12, 128, 512
+# How lines are cut for a quick proof of similarity, in characters. Where it fails, the full one follows.
+_ANCHOR_LENGTH, _ANCHOR_REACH, _LONGEST_PIECE = 12, 128, 512
+
+# Unrelated texts need an edit for about every 1.3 characters. This sizes a quick disproof and never changes a result.
+_END_LENGTH_PER_EDIT = 1.5
 
 
 def _words(line: Column) -> Column:
@@ -197,8 +199,8 @@ def _edits_between_anchors(left: Column, right: Column) -> Column:
         return done.edits + edits
 
     def advance(done: Column, cut: Column) -> Column:
-        start = done.other + F.greatest(cut - done.one - _ANCHOR_SPACING, F.lit(0))
-        nearby = F.substr(right, start, F.lit(2 * _ANCHOR_SPACING + _ANCHOR_LENGTH))
+        start = done.other + F.greatest(cut - done.one - _ANCHOR_REACH, F.lit(0))
+        nearby = F.substr(right, start, F.lit(2 * _ANCHOR_REACH + _ANCHOR_LENGTH))
         found = start - 1 + F.position(F.substr(left, cut, F.lit(_ANCHOR_LENGTH)), nearby)
 
         def cut_at(place: Column) -> Column:
@@ -207,25 +209,53 @@ def _edits_between_anchors(left: Column, right: Column) -> Column:
 
         return let(found, cut_at)
 
-    cuts = F.sequence(F.lit(1), F.length(left), F.lit(_ANCHOR_SPACING))
+    # A cut walks the whole wording, and a piece costs the square of its size.
+    spacing = F.least(F.sqrt(F.length(left)).cast("int") + _ANCHOR_LENGTH // 2, F.lit(_ANCHOR_REACH))
+    cuts = F.sequence(F.lit(1), F.length(left), spacing)
     outset = record(one=F.lit(1), other=F.lit(1), edits=F.lit(0))
     return F.aggregate(cuts, outset, advance, lambda done: edits_up_to(done, F.length(left) + 1, F.length(right) + 1))
 
 
-def _verified(pairs: DataFrame, ends: str, suspects: DataFrame, min_similarity: float) -> DataFrame:
+def _ends_are_within(left: Column, right: Column, allowed: Column) -> Column:
+    """False if the openings or the endings alone need more edits than `allowed`, as around a shared passage.
+
+    Taking equally many characters off the same end of two wordings never raises their edit distance.
+    """
+    kept = (allowed * _END_LENGTH_PER_EDIT).cast("int") + 4
+    cut = F.greatest(F.greatest(F.length(left), F.length(right)) - kept, F.lit(0))
+    openings = (F.left(wording, F.length(wording) - cut) for wording in (left, right))
+    endings = (F.substr(wording, cut + 1) for wording in (left, right))
+    return (F.levenshtein(*openings) <= allowed) & (F.levenshtein(*endings) <= allowed)
+
+
+def _are_similar(left: Column, right: Column, min_similarity: float, likely: bool) -> Column:
+    """The exact verdict on two wordings. Whether similarity is `likely` only decides which shortcut is tried first."""
+    allowed = _allowed_edits(F.length(left), F.length(right), min_similarity)
+    is_long = F.length(left) > 2 * _LONGEST_PIECE
+
+    def within(edits: Column) -> Column:
+        return F.call_function("levenshtein", left, right, edits) >= 0
+
+    # The cheapest proof comes first. A narrow band is enough for most similar lines.
+    is_proved = (
+        (_edits_word_by_word(left, right) <= allowed)
+        | (is_long & (_edits_around_shared_runs(left, right) <= allowed))
+        | (_edits_between_anchors(left, right) <= allowed)
+        | (is_long & within(F.shiftright(allowed, 2)))
+    )
+    is_possible = _ends_are_within(left, right, allowed)
+    proof_first = is_proved | (is_possible & within(allowed))
+    return proof_first if likely else F.when(is_long, proof_first).otherwise(is_possible & within(allowed))
+
+
+def _verified(pairs: DataFrame, ends: str, suspects: DataFrame, min_similarity: float, likely: bool) -> DataFrame:
     """The field `ends` of `a` and of `b`, for the pairs whose wordings are similar enough."""
     sides = [record(line=F.col(f"{side}.line"), end=F.col(f"{side}.{ends}")) for side in "ab"]
     links = pairs.select(F.least(*sides).alias("one"), F.greatest(*sides).alias("other")).distinct()
     for side in ("one", "other"):
         wordings = suspects.select(F.col("line").alias(f"{side}_line"), F.col("wording").alias(f"{side}_wording"))
         links = links.join(wordings, F.col(f"{side}.line") == F.col(f"{side}_line"))
-    left, right = F.col("one_wording"), F.col("other_wording")
-    allowed = _allowed_edits(F.length(left), F.length(right), min_similarity)
-    # From the cheapest proof to the full one. A narrow band is enough for most similar lines.
-    proofs = [bound(left, right) <= allowed for bound in (_edits_word_by_word, _edits_around_shared_runs)]
-    proofs.append((F.length(left) > 2 * _LONGEST_PIECE) & (_edits_between_anchors(left, right) <= allowed))
-    proofs += [F.call_function("levenshtein", left, right, band) >= 0 for band in (F.shiftright(allowed, 2), allowed)]
-    is_similar = reduce(or_, proofs)
+    is_similar = _are_similar(F.col("one_wording"), F.col("other_wording"), min_similarity, likely)
     return links.where(is_similar).select(F.col("one.end").alias("one"), F.col("other.end").alias("other"))
 
 
@@ -235,8 +265,10 @@ def _first_of_each_group(docs: DataFrame, min_similarity: float) -> DataFrame:
     close = stored(_with_close_fingerprints(lines, bands), "close_lines")
     suspects = stored(_with_wording(close, docs), "suspect_lines")
     members = stored(_bucket_members(suspects, bands), "bucket_members")
-    groups = least_connected(_verified(_adjacent_pairs(members, min_similarity), "line", suspects, min_similarity))
-    mergers = _verified(_pairs_across_groups(members, groups, min_similarity), "root", suspects, min_similarity)
+    adjacent = _adjacent_pairs(members, min_similarity)
+    groups = least_connected(_verified(adjacent, "line", suspects, min_similarity, likely=True))
+    across = _pairs_across_groups(members, groups, min_similarity)
+    mergers = _verified(across, "root", suspects, min_similarity, likely=False)
     later = groups.union(least_connected(mergers)).withColumnRenamed("node", "line")
     return lines.select("line").join(later, "line", "left_anti")
 

@@ -104,6 +104,31 @@ def test_the_bound_between_anchors_is_safe_and_settles_long_lines_with_moved_wor
     assert all(5 * bound <= len(line) for bound, line in zip(bounds, lines))
 
 
+def test_lines_that_only_share_a_passage_are_told_apart_by_their_ends(spark):
+    # The lines are made up for the test.
+    passage = invented_words("passage", 60)
+    lines = [" ".join([*invented_words(n, n), *passage, *invented_words(-n - 100, 60 - n)]) for n in range(0, 60, 4)]
+    pairs = [(one, other) for one in lines for other in lines]
+    allowed = line_dedup._allowed_edits(F.length("a"), F.length("b"), 0.8)
+    is_possible = line_dedup._ends_are_within(F.col("a"), F.col("b"), allowed)
+    assert evaluate(spark, is_possible, "a string, b string", pairs) == [one == other for one, other in pairs]
+
+
+@pytest.mark.parametrize("likely", [True, False])
+@pytest.mark.parametrize("percent", [0, 50, 80, 100])
+def test_shortcuts_never_change_the_verdict_of_the_edit_distance(spark, percent, likely):
+    # The lines and their typos are made up for the test.
+    chance = random.Random(6)
+    lines = [" ".join(chance.choices(["a", "bé", "c😀c"], k=chance.randint(2, 30))) for _ in range(300)]
+    lines += [prose(n, 200, 200) for n in range(10)]
+    pairs = [(line, mistyped(line, n, chance.randint(0, len(line) // 3))) for n, line in enumerate(lines)]
+    pairs += zip(lines, lines[1:])
+    is_similar = line_dedup._are_similar(F.col("a"), F.col("b"), percent / 100, likely)
+    verdicts = evaluate(spark, is_similar, "a string, b string", pairs)
+    wanted = [100 * edit_distance(*pair) <= (100 - percent) * max(map(len, pair)) for pair in pairs]
+    assert list(map(bool, verdicts)) == wanted
+
+
 def test_small_edits_are_found_in_lines_of_ordinary_length(spark):
     # The lines and their typos are made up for the test.
     edits = {
