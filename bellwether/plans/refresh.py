@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from bellwether.functions.metrics import is_passed
 from bellwether.operators.series import along_series, passed_rows
-from bellwether.operators.upsert import first_per_key
 from bellwether.plans.build import DASHBOARD_BASIS, LAST_BUILD, Layers, base_tables
 from bellwether.plans.models import CHANGES, DASHBOARD, DASHBOARD_TABLE, dashboard_rows, recession_indicator
 from bellwether.rules import DEFAULT_RULES, Rules
@@ -34,6 +33,7 @@ def changed_keys(snapshot: Snapshot, since: int) -> DataFrame:
     return (
         snapshot.read_base(FACT.patches)
         .where(F.col("patch") > since)
+        .repartition("series_id")
         .groupBy(*FACT_KEY)
         .agg(
             F.min_by("passed_before", "patch").alias("old_value"),
@@ -45,17 +45,21 @@ def changed_keys(snapshot: Snapshot, since: int) -> DataFrame:
 
 
 def _surroundings(fact: DataFrame, changes: DataFrame, rows: int) -> DataFrame:
-    """The changed keys and the `rows` passed rows before and after each, with their `old_value` and `value`."""
+    """The changed keys and the `rows` passed rows before and after each, with their `old_value` and `value`.
+
+    Histories are cut only after the shuffle, since a sort before it would hold all the rows of a scan task.
+    """
     starts = changes.groupBy("series_id").agg(F.min("observation_date").alias("first_change"))
     histories = passed_rows(fact).join(broadcast_if_small(starts), "series_id")
     is_earlier = F.col("observation_date") < F.col("first_change")
-    # Most changes lie at a series' end, and this cuts the history before them ahead of the shuffle.
-    earlier = first_per_key(histories.where(is_earlier), ["series_id"], [F.desc("observation_date")], rows)
+    backwards = Window.partitionBy("series_id").orderBy(F.desc_nulls_first("observation_date"))
+    steps_back = F.count_if(is_earlier).over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     is_changed = F.count("is_changed") > 0
     return (
-        earlier.unionByName(histories.where(~is_earlier), allowMissingColumns=True)
+        histories.where(is_earlier.isNotNull())
         .unionByName(changes.withColumn("is_changed", F.lit(True)), allowMissingColumns=True)
-        .repartition("series_id")
+        .withColumn("steps_back", steps_back)
+        .where(F.col("steps_back") <= rows)
         .groupBy(*FACT_KEY)
         .agg(
             is_changed.alias("is_changed"),

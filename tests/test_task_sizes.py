@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from bellwether import session
-from bellwether.plans import build
+from bellwether.jobs.load import backfill
+from bellwether.plans import build, refresh
 from bellwether.plans.models import yoy_changes
 from bellwether.queries import QUERIES
+from bellwether.sources.stored import FACT, working_warehouse
 from bellwether.sources.tables import read_table, table_size
-from tests.helpers import assert_matches_sql, at, fact_row, write_tables
+from tests.helpers import assert_matches_sql, at, column_of, fact_row, frame, write_tables
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -181,6 +183,15 @@ def test_the_dashboard_that_a_refresh_starts_from_streams_into_its_files(own, fo
     assert "Window" in plan and not sorts_its_result(plan)
 
 
+def test_a_refresh_cuts_histories_without_holding_a_whole_scan_task(own, folder):
+    warehouse, stamp = working_warehouse(own, folder, "refresh", FACT), at("2025-07-02T06:00:00")
+    backfill(warehouse, frame(own, [("A", stamp, 0, "2025-01-20", "2", stamp)], "raw_observations"))
+    now = warehouse.snapshot()
+    near = refresh._surroundings(now.read_base(FACT), refresh.changed_keys(now, 0), 3)
+    assert held_in_scan_tasks(near) == []
+    assert column_of(near, "observation_date") == [date(2025, 1, day) for day in range(17, 24)]
+
+
 def test_changes_kept_as_a_table_stream_into_their_files(own, folder):
     plans = written_plans(own, folder, "model_storage_overrides", "yoy_changes")
     assert [("Window" in plan, sorts_its_result(plan)) for plan in plans] == [(True, False)] * 2
