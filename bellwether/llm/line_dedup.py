@@ -7,6 +7,9 @@ a close fingerprint there are fetched as text, for the edit distance.
 A family of similar lines is never compared pair by pair. Each line is first checked against the one beside it
 in its buckets, which joins most of a family. Then only lines of different groups are compared, so no link that
 could change a group is lost.
+
+To spare the disk, each step stores a narrow result and releases its shuffle before the next one starts. Rows with
+a fingerprint per bucket are never stored, and the two steps that multiply their input most run in passes.
 """
 
 import math
@@ -18,9 +21,10 @@ from pyspark.sql import functions as F
 
 from bellwether.llm.columns import document_key, indices, let, matches, record, sum_of
 from bellwether.llm.frames import boxed, computed_once, given, stored, unboxed
-from bellwether.llm.minhash import FINGERPRINT, PICKS, SKETCH, agreeing_picks, band_hash, fingerprint, sketches
+from bellwether.llm.minhash import FINGERPRINT, PICKS, SKETCH, agreeing_picks, band_key, fingerprint, sketches
 from bellwether.operators.components import least_connected
-from bellwether.operators.hot_keys import hot_keys, with_group_totals
+from bellwether.operators.hot_keys import hot_keys
+from bellwether.session import broadcast_if_small, spread
 
 # Letters, their marks and digits; everything else only separates words. The first branch is a faster common case.
 LINE_WORD = r"\p{L}++(?=[ .,])|[\p{L}\p{M}\p{N}]++"
@@ -34,10 +38,11 @@ MIN_AGREEING_PICKS = 24
 # Bands widen to stay below this. Shuffling a line costs as much as some hundred comparisons.
 CHANCE_LINES_PER_BUCKET = 64
 
-# These three size the work and never change a result.
+# These four size the work and never change a result.
 BANDS_PER_PASS = 8
 CROWDED_BUCKET_LINES = 10_000
 SLICE_LINES = 256
+MIN_CHARACTERS_PER_PASS = 250_000_000
 
 _CHANCE_AGREEMENT = 0.02
 _SAMPLED_SHARE = 0.01
@@ -58,10 +63,14 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
 
     The sketch is of a line's words, weighted by length as an edit distance would weigh them.
     """
+    # An unfinished sketch is larger than most lines, so the texts are shuffled and each task finishes its sketches.
+    # Their partition of origin keeps the repeats of one row from meeting in one task.
+    key = ["doc_id", "text_hash", "origin"]
+    texts = docs.select(document_key().alias("document"), F.spark_partition_id().alias("origin"), "text")
     items = (
-        docs.select(document_key().alias("document"), "text")
-        .select("document.*", F.posexplode(F.split("text", "\n")).alias("number", "content"))
-        .select("doc_id", "text_hash", "number", _words(F.col("content")).alias("words"))
+        spread(texts.select("document.*", "origin", "text"), *key)
+        .select(*key, F.posexplode(F.split("text", "\n")).alias("number", "content"))
+        .select(*key, "number", _words(F.col("content")).alias("words"))
         .withColumn("line_hash", F.xxhash64("words"))
     )
     place = record(document=F.struct("doc_id", "text_hash"), number=F.col("number"))
@@ -77,12 +86,12 @@ def _bands(line_count: int) -> list[Column]:
     chance, picks = random.Random(0), []
     while len(picks) < count * width:
         picks += chance.sample(range(PICKS), PICKS - PICKS % width)
-    return [band_hash(picks[band * width : (band + 1) * width]) for band in range(count)]
+    return [band_key(band, picks[band * width : (band + 1) * width]) for band in range(count)]
 
 
-def _in_buckets(lines: DataFrame, bands: list[Column], *kept: str | Column) -> DataFrame:
-    """Each line's columns `kept` and its fingerprint, once for every `bucket` that it lies in."""
-    return lines.select(*kept, *fingerprint(), F.explode(F.array(*bands)).alias("bucket"))
+def _in_buckets(lines: DataFrame, bands: list[Column]) -> DataFrame:
+    """Each line's hash and fingerprint, once for every `bucket` that it lies in."""
+    return lines.select("line_hash", *fingerprint(), F.explode(F.array(*bands)).alias("bucket"))
 
 
 def _are_close() -> Column:
@@ -90,44 +99,57 @@ def _are_close() -> Column:
 
 
 def _with_partners(lines: DataFrame, bands: list[Column]) -> DataFrame:
-    """The hashes of lines that may have a partner. Those in crowded buckets pass unchecked, so no join key is hot."""
+    """The buckets in which each line may have a partner. Crowded ones pass unchecked, so no join key is hot."""
     # The sample only spots crowded buckets. Every line is searched, whichever way it takes.
-    sample = _in_buckets(lines.sample(_SAMPLED_SHARE, seed=0), bands, "line_hash")
+    sample = _in_buckets(lines.sample(_SAMPLED_SHARE, seed=0), bands)
     is_crowded = F.col("bucket").isin(hot_keys(sample, "bucket", int(CROWDED_BUCKET_LINES * _SAMPLED_SHARE)))
-    placed = _in_buckets(lines, bands, "line_hash")
+    placed = _in_buckets(lines, bands)
     # Both sides of the join are the same rows, so one shuffle serves them.
     ordinary = placed.where(~is_crowded)
     is_other = F.col("a.line_hash") != F.col("b.line_hash")
     is_partner = (F.col("a.bucket") == F.col("b.bucket")) & is_other & _are_close()
     found = ordinary.alias("a").join(ordinary.alias("b"), is_partner, "left_semi").union(placed.where(is_crowded))
-    return stored(found.select("line_hash"), "close_fingerprints")
+    return stored(found.select("line_hash", "bucket"), "close_fingerprints")
 
 
 def _with_close_fingerprints(lines: DataFrame, bands: list[Column]) -> DataFrame:
-    """The lines that may have a partner in any band. Only a few bands' shuffle is on disk at a time."""
+    """The lines that may have a partner, the `buckets` where they do, and a `serial` number that sorts like `line`.
+
+    Only a few bands' shuffle is on disk at a time.
+    """
     starts = range(0, len(bands), BANDS_PER_PASS)
     found = [_with_partners(lines, bands[start : start + BANDS_PER_PASS]) for start in starts]
-    return lines.join(reduce(DataFrame.union, found), "line_hash", "left_semi")
+    buckets = reduce(DataFrame.union, found).groupBy("line_hash").agg(F.collect_list("bucket").alias("buckets"))
+    close = lines.select("line_hash", "line", *fingerprint()).join(buckets, "line_hash").drop("line_hash")
+    return close.orderBy("line").withColumn("serial", F.monotonically_increasing_id())
 
 
 def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Fetch each line's normalised text, as `wording`, from the document of its first occurrence."""
-    wanted = lines.groupBy("line.document").agg(F.collect_list(F.struct("line", *SKETCH)).alias("wanted"))
+    """Replace each `line` by its normalised text, as `wording`, and its `length`."""
+    wanted = lines.groupBy("line.document").agg(F.collect_list(F.struct(*lines.columns)).alias("wanted"))
     texts = docs.select(document_key().alias("document"), "text").join(wanted, "document")
 
     def fetched(found: Column) -> Column:
         return found.withField("wording", F.array_join(_words(F.col("contents")[found.line.number]), " "))
 
     found = computed_once(texts, contents=F.split("text", "\n")).select(F.inline(F.transform("wanted", fetched)))
-    return found.distinct()
+    return found.drop("line").distinct().withColumn("length", F.length("wording"))
+
+
+def _per_bucket(suspects: DataFrame) -> DataFrame:
+    return suspects.withColumn("bucket", F.explode("buckets")).drop("buckets", "wording")
 
 
-def _bucket_members(suspects: DataFrame, bands: list[Column]) -> DataFrame:
-    """Each line in each bucket that it shares, dealt into `slices` of about `SLICE_LINES`."""
-    placed = _in_buckets(suspects, bands, "line", F.length("wording").alias("length"))
-    sized = with_group_totals(placed, ["bucket"], "line", size=(F.sum, F.lit(1))).where(F.col("size") > 1)
-    slices = F.ceil(F.col("size") / SLICE_LINES)
-    return sized.withColumns({"slices": slices, "slice": F.pmod(F.xxhash64("line", "bucket"), slices)}).drop("size")
+def _large_buckets(suspects: DataFrame) -> DataFrame:
+    """The buckets that need several `slices` of about `SLICE_LINES`."""
+    slices = _per_bucket(suspects).groupBy("bucket").agg(F.ceil(F.count("*") / SLICE_LINES).alias("slices"))
+    return broadcast_if_small(stored(slices.where(F.col("slices") > 1), "large_buckets"))
+
+
+def _bucket_members(suspects: DataFrame, large: DataFrame) -> DataFrame:
+    """Each line in one `slice` of each of its buckets."""
+    members = _per_bucket(suspects).join(large, "bucket", "left").fillna({"slices": 1})
+    return members.withColumn("slice", F.pmod(F.xxhash64("serial", "bucket"), F.col("slices")))
 
 
 def _allowed_edits(one_length: Column, other_length: Column, min_similarity: float) -> Column:
@@ -139,23 +161,35 @@ def _may_be_similar(min_similarity: float) -> Column:
     return (F.abs(one - other) <= _allowed_edits(one, other, min_similarity)) & _are_close()
 
 
+def _distinct_pairs(met: DataFrame, group: str) -> DataFrame:
+    """Each pair of `a` and `b` once, as `one` and `other`: the serial number, length and `group` of both."""
+    sides = [F.struct(f"{side}.serial", f"{side}.length", F.col(f"{side}.{group}").alias("group")) for side in "ab"]
+    return met.select(F.least(*sides).alias("one"), F.greatest(*sides).alias("other")).distinct()
+
+
 def _adjacent_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
-    own = F.struct("line", "length", *FINGERPRINT)
-    before = F.lag(own).over(Window.partitionBy("bucket", "slice").orderBy(*FINGERPRINT, "line"))
-    return members.select(own.alias("a"), before.alias("b")).where(_may_be_similar(min_similarity))
+    own = F.struct("serial", "length", *FINGERPRINT)
+    before = F.lag(own).over(Window.partitionBy("bucket", "slice").orderBy(*FINGERPRINT, "serial"))
+    met = members.select(own.alias("a"), before.alias("b"))
+    return _distinct_pairs(met.where(_may_be_similar(min_similarity)), "serial")
 
 
-def _pairs_across_groups(members: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
-    """Close lines of different groups. One of them lies outside its bucket's largest group, and visits each slice."""
-    roots = groups.withColumnRenamed("node", "line")
-    grouped = stored(members.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line")), "grouped")
+def _pairs_across_groups(members: DataFrame, min_similarity: float) -> DataFrame:
+    """Close lines of different groups. A line visits each slice, unless it is in a large bucket's largest group."""
+    sizes = members.where(F.col("slices") > 1).groupBy("bucket", "root").count()
+    largest = sizes.groupBy("bucket").agg(F.max_by("root", "count").alias("largest"))
+    visitors = members.join(broadcast_if_small(stored(largest, "largest_groups")), "bucket", "left")
     every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
-    sizes = grouped.groupBy("bucket", "slices", "root").count()
-    largest = sizes.groupBy("bucket", "slices").agg(F.max(F.struct("count", "root")).alias("largest"))
-    largest = largest.select("bucket", every_slice.alias("slice"), "largest")
-    strays = grouped.join(largest, ["bucket", "slice"]).where(F.col("root") != F.col("largest.root"))
-    met = strays.withColumn("slice", every_slice).alias("a").join(grouped.alias("b"), ["bucket", "slice"])
-    return met.where(_may_be_similar(min_similarity) & (F.col("a.root") != F.col("b.root")))
+    visits = visitors.where(~F.col("root").eqNullSafe(F.col("largest"))).withColumn("slice", every_slice)
+    # Spark's size estimate ignores that a line lies in many buckets, and might broadcast them all.
+    met = visits.alias("a").join(members.alias("b").hint("merge"), ["bucket", "slice"])
+    is_new = (F.col("a.root") < F.col("b.root")) | (F.col("b.root") == F.col("a.largest"))
+    return _distinct_pairs(met.where(is_new & _may_be_similar(min_similarity)), "root")
+
+
+def _without(pairs: DataFrame, checked: DataFrame) -> DataFrame:
+    is_same = [F.col(f"new.{side}.serial") == F.col(f"old.{side}.serial") for side in ("one", "other")]
+    return pairs.alias("new").join(checked.alias("old"), is_same, "left_anti")
 
 
 def _edits_word_by_word(left: Column, right: Column) -> Column:
@@ -248,28 +282,42 @@ def _are_similar(left: Column, right: Column, min_similarity: float, likely: boo
     return proof_first if likely else F.when(is_long, proof_first).otherwise(is_possible & within(allowed))
 
 
-def _verified(pairs: DataFrame, ends: str, suspects: DataFrame, min_similarity: float, likely: bool) -> DataFrame:
-    """The field `ends` of `a` and of `b`, for the pairs whose wordings are similar enough."""
-    sides = [record(line=F.col(f"{side}.line"), end=F.col(f"{side}.{ends}")) for side in "ab"]
-    links = pairs.select(F.least(*sides).alias("one"), F.greatest(*sides).alias("other")).distinct()
+def _links(pairs: DataFrame, suspects: DataFrame, min_similarity: float, likely: bool) -> DataFrame:
+    """The two groups of each pair whose wordings are similar enough."""
     for side in ("one", "other"):
-        wordings = suspects.select(F.col("line").alias(f"{side}_line"), F.col("wording").alias(f"{side}_wording"))
-        links = links.join(wordings, F.col(f"{side}.line") == F.col(f"{side}_line"))
-    is_similar = _are_similar(F.col("one_wording"), F.col("other_wording"), min_similarity, likely)
-    return links.where(is_similar).select(F.col("one.end").alias("one"), F.col("other.end").alias("other"))
+        wordings = suspects.select(F.col("serial").alias(f"{side}_serial"), F.col("wording").alias(f"{side}_wording"))
+        pairs = pairs.join(wordings, F.col(f"{side}.serial") == F.col(f"{side}_serial"))
+    similar = pairs.where(_are_similar(F.col("one_wording"), F.col("other_wording"), min_similarity, likely))
+    return stored(similar.select(F.col("one.group").alias("one"), F.col("other.group").alias("other")), "links")
+
+
+def _verified(pairs: DataFrame, suspects: DataFrame, min_similarity: float, likely: bool) -> DataFrame:
+    """The links among all pairs. Each pair takes a wording through a shuffle, and pairs may far outnumber lines.
+
+    So they are checked in passes that carry about as much text as the suspects have themselves.
+    """
+    carried = pairs.agg(F.sum("one.length")).first()[0] or 1
+    own = suspects.agg(F.sum("length")).first()[0] or 1
+    passes = math.ceil(carried / max(own, MIN_CHARACTERS_PER_PASS))
+    parts = (pairs.where(F.pmod(F.xxhash64("one", "other"), F.lit(passes)) == part) for part in range(passes))
+    return reduce(DataFrame.union, (_links(part, suspects, min_similarity, likely) for part in parts))
 
 
 def _first_of_each_group(docs: DataFrame, min_similarity: float) -> DataFrame:
     lines = stored(distinct_lines(docs), "lines")
-    bands = _bands(lines.count())
-    close = stored(_with_close_fingerprints(lines, bands), "close_lines")
+    close = stored(_with_close_fingerprints(lines, _bands(lines.count())), "close_lines")
     suspects = stored(_with_wording(close, docs), "suspect_lines")
-    members = stored(_bucket_members(suspects, bands), "bucket_members")
-    adjacent = _adjacent_pairs(members, min_similarity)
-    groups = least_connected(_verified(adjacent, "line", suspects, min_similarity, likely=True))
-    across = _pairs_across_groups(members, groups, min_similarity)
-    mergers = _verified(across, "root", suspects, min_similarity, likely=False)
-    later = groups.union(least_connected(mergers)).withColumnRenamed("node", "line")
+    large = _large_buckets(suspects)
+
+    adjacent = stored(_adjacent_pairs(_bucket_members(suspects, large), min_similarity), "adjacent_pairs")
+    groups = least_connected(_verified(adjacent, suspects, min_similarity, likely=True)).toDF("serial", "root")
+
+    grouped = suspects.join(groups, "serial", "left").withColumn("root", F.coalesce("root", "serial"))
+    across = _pairs_across_groups(_bucket_members(grouped, large), min_similarity)
+    unchecked = stored(_without(across, adjacent), "pairs_across_groups")
+    mergers = least_connected(_verified(unchecked, suspects, min_similarity, likely=False))
+
+    later = close.join(groups.union(mergers), "serial", "left_semi")
     return lines.select("line").join(later, "line", "left_anti")
 
 

@@ -52,10 +52,12 @@ def sketches(items: DataFrame) -> DataFrame:
     return picked.selectExpr(*key, *(f"{packed(part)} AS {name}" for part, name in enumerate(SKETCH)))
 
 
-def band_hash(picks: Sequence[int]) -> Column:
-    """A hash that is equal for sketches that agree on all of `picks`."""
-    parts = (f"{256 * pick} | (shiftright({SKETCH[pick // 8]}, {8 * (pick % 8)}) & 255)" for pick in picks)
-    return F.expr(f"xxhash64({', '.join(parts)})")
+def band_key(number: int, picks: Sequence[int]) -> Column:
+    """A band's `number` followed by a sketch's bytes at its `picks`, as one integer."""
+    key = f"{number}L"
+    for pick in picks:
+        key = f"shiftleft({key}, 8) | (shiftright({SKETCH[pick // 8]}, {8 * (pick % 8)}) & 255)"
+    return F.expr(key)
 
 
 def fingerprint() -> list[Column]:

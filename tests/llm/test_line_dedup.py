@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bellwether.llm import line_dedup
 from bellwether.llm.line_dedup import dedup_lines
+from bellwether.session import shared_folder
 from tests.helpers import evaluate
 from tests.llm.corpus import AWKWARD, components, documents, invented_words, prose, records, reworded
 
@@ -162,3 +164,48 @@ def test_awkward_rows_and_very_long_lines(spark):
     result = [(row["doc_id"], row["text"]) for row in records(dedup_lines(documents(spark, rows)))]
     changed = {20: "Keep me.\n\n---\n---\nEnd", 22: "", 23: "Again.\n", 2**63 - 1: ""}
     assert sorted(result, key=repr) == sorted(((n, changed.get(n, text)) for n, text in rows), key=repr)
+
+
+def files_in(*folders: str) -> set[str]:
+    return {os.path.join(parent, name) for folder in folders for parent, _, names in os.walk(folder) for name in names}
+
+
+def test_unfinished_sketches_never_reach_the_disk(spark):
+    shuffle_folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+    before = files_in(*shuffle_folders)
+    lines = line_dedup.distinct_lines(documents(spark, [(n, prose(n, 600, 6)) for n in range(100)]))
+    assert len(lines.collect()) == 10_000
+    bytes_per_line = sum(map(os.path.getsize, files_in(*shuffle_folders) - before)) / 10_000
+    # A finished sketch takes 64 bytes, and an unfinished one 512.
+    assert 64 < bytes_per_line < 256
+
+
+def test_near_copies_are_not_stored_once_per_bucket(spark):
+    lines = [prose(n, 20) for n in range(3000)]
+    docs = documents(spark, [(n, f"{line}\n{line} {n % 10}") for n, line in enumerate(lines)])
+    before = files_in(shared_folder(spark))
+    assert [row["removed_lines"] for row in records(dedup_lines(docs))] == [[1]] * 3000
+    bytes_per_line = sum(map(os.path.getsize, files_in(shared_folder(spark)) - before)) / 6000
+    # A fingerprint for each of a line's 23 buckets would add 736 bytes.
+    assert bytes_per_line < 1000
+
+
+def test_pairs_that_outnumber_their_lines_are_checked_in_passes(spark, monkeypatch):
+    # The lines are made up for the test. With the same words in other orders, all are close but few are similar.
+    words = invented_words("shuffled", 30)
+    orders = [" ".join(random.Random(n).sample(words, 30)) for n in range(7)]
+    rows = list(enumerate([*orders, *(reworded(line, n) for n, line in enumerate(orders))]))
+    passes, links = [], line_dedup._links
+
+    def watched(pairs, *others):
+        passes.append([(pair.one.serial, pair.other.serial) for pair in pairs.collect()])
+        return links(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_links", watched)
+    monkeypatch.setattr(line_dedup, "MIN_CHARACTERS_PER_PASS", 1)
+    monkeypatch.setattr(line_dedup, "SLICE_LINES", 4)
+    result = records(dedup_lines(documents(spark, rows)))
+    assert {row["doc_id"]: row["removed_lines"] for row in result} == removed_by_brute_force(rows)
+    checked = Counter(pair for pairs in passes for pair in pairs)
+    assert list(checked.values()) == [1] * (14 * 13 // 2)
+    assert max(map(len, passes)) <= 2 * len(rows)
